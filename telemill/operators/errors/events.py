@@ -113,6 +113,7 @@ def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFram
         *event_columns(
             **{name: f"texts[{index}]" for index, name in enumerate(texts)},
             backtrace=f"transform(frames, (parsed, i) -> {backtrace_entry})",
+            occurred_at="occurred_at",
             context="coalesce(IF(scrub_pii, scrubbed_context, context_json), '{}')",
             tags="'{}'",
             breadcrumbs="""IF(size(trail) > 0,

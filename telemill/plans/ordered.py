@@ -41,6 +41,11 @@ class Scan:
     value: str
     frame: str
 
+    def combine(self, own_block: str, other_blocks: str) -> Column:
+        """The result over the group, from that within the row's block and that of `_other_blocks`."""
+        template = "coalesce({1}, {0})" if self.frame == _WHOLE_GROUP else _COMBINE[self.function]
+        return F.expr(template.format(own_block, other_blocks))
+
 
 def running(function: str, value: str) -> Scan:
     """Over the group's rows up to and including this one."""
@@ -111,12 +116,12 @@ class OrderedGroups:
         if self.is_split:
             # There is a row per block of a large group, so at most 2 * MAX_CUTS are broadcast.
             rows = lookup(rows, F.broadcast(self._other_blocks(scans)), block)
-            combined = {n: F.expr(_COMBINE[s.function].format(n, f"_other.{n}")) for n, s in scans.items()}
+            combined = {name: scan.combine(name, f"_other.{name}") for name, scan in scans.items()}
             rows = rows.withColumns(combined).drop("_other")
         return replace(self, rows_with_block=rows)
 
     def _other_blocks(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each block must add to its own results from the rest of its group."""
+        """Per block, each scan over the blocks before it, or over all blocks for a whole-group scan."""
         totals = aggregate(
             self.rows_with_block.where("_block IS NOT NULL"),
             [*self.by, "_block"],

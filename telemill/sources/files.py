@@ -15,6 +15,9 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -43,4 +46,4 @@ class StoragePath:
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"{self._path} was created by another writer.")
+            raise FileExistsError(f"{self} was created by another writer.")

@@ -6,25 +6,25 @@ from collections.abc import Sequence
 
 from telemill.functions.pii import EMAIL, scrub_text
 from telemill.functions.rule import let, quote, rule
-from telemill.functions.text import replace_in_order, standalone
+from telemill.functions.text import Replacement, containing, replace_in_order, standalone
 
 # What varies between two messages of one issue, with its placeholder, in order of replacement.
 FREE_VALUES = (
-    (EMAIL, "<email>"),
-    (r'"[^"\r\n]*+"', "<str>"),
-    (standalone(r"'[^'\r\n]*+'"), "<str>"),
+    Replacement(EMAIL, "<email>", containing("@")),
+    Replacement(r'"[^"\r\n]*+"', "<str>", containing('"')),
+    Replacement(standalone("'", r"[^'\r\n]*+'"), "<str>", containing("'")),
 )
 IDS_AND_NUMBERS = (
-    ("0x[0-9a-fA-F]{4,}", "0x"),
-    (standalone("[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"), "<uuid>"),
-    (standalone("[0-9]++"), "<n>"),
+    Replacement(r"0x\p{XDigit}{4,}", "0x", containing("0x")),
+    Replacement(standalone(r"\p{XDigit}", r"\p{XDigit}{7}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"), "<uuid>", containing("-")),
+    Replacement(standalone(r"\d", r"\d*+"), "<n>"),
 )
 
 _FINGERPRINT_FORM = quote(r"\A[0-9a-fA-F]{32}\z")
 
 
 @rule
-def normalize_message(message: str, *, values: Sequence[tuple[str, str]] = FREE_VALUES + IDS_AND_NUMBERS) -> str:
+def normalize_message(message: str, *, values: Sequence[Replacement] = FREE_VALUES + IDS_AND_NUMBERS) -> str:
     """The message with placeholders for its values. Null counts as empty."""
     return replace_in_order(f"coalesce({message}, '')", values)
 

@@ -6,7 +6,7 @@ from telemill.functions.rule import each, quote, rule
 
 MAX_FRAMES = 500
 
-_FRAME = r"(?U)\A\s*\d+\s+(\S+)\s+0x[0-9a-fA-F]+\s+(.+?)\s+\+\s+\d+\s*\z"
+_FRAME = r"(?U)\A\s*\d+\s+(\S+)\s+0x(?-U:\p{XDigit}+)\s+(.*\S|.)\s+\+\s+\d+\s*\z"
 # Matches every line once, so that one pass leaves "image symbol" of a frame and " " of the rest.
 _FRAME_OR_ANYTHING = quote(f"{_FRAME}|(?s:.+)")
 

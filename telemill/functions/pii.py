@@ -6,7 +6,7 @@ Projects cannot add patterns of their own: one badly written expression would st
 from __future__ import annotations
 
 from telemill.functions.rule import each, let, quote, rule
-from telemill.functions.text import ASCII_WORD, replace_in_order, rewrite_matches, standalone
+from telemill.functions.text import Replacement, containing, replace_in_order, standalone
 
 # Fragments of field names whose values are always hidden.
 SENSITIVE_KEY_PARTS = (
@@ -15,38 +15,37 @@ SENSITIVE_KEY_PARTS = (
     "ssn", "socialsecurity", "privatekey",
 )
 
-# An address can only start where the last one ended or where a word starts. Saying so keeps the
-# search linear in long words that have no '@'.
-EMAIL = r"(?:\G|(?<![a-zA-Z0-9._%+-]))[a-zA-Z0-9._%+-]++@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
-
-# Values that are recognised by their form alone, by label, in the order in which they are replaced.
-PATTERNS = {
-    "EMAIL": EMAIL,
-    "SSN": r"(?U)\b\d{3}-\d{2}-\d{4}\b",
-    "CREDIT CARD": r"(?U)\b(?:\d{4}[ -]){3}\d{1,4}\b",
-    "BEARER TOKEN": r"(?iU)\bBearer\s+[A-Za-z0-9._~+/-]+=*",
-    "JWT": r"(?U)\bey[A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]{10,}){2}\b",
-    "AWS KEY": r"(?U)\bAKIA[0-9A-Z]{16}\b",
-    "STRIPE KEY": r"(?U)\b[sr]k_(?:live|test)_[A-Za-z0-9]{10,}\b",
-    "GITHUB TOKEN": r"(?U)\bgh[pousr]_[A-Za-z0-9]{20,}\b",
-}
-LABELS = ("IBAN", *PATTERNS)
-
 # Leading digits of the card networks' numbers.
 CARD_PREFIXES = (
     "4", "51-55", "2221-2720", "34", "36", "37", "300-305", "3528-3589", "6011", "62", "644-649", "65",
 )
 
-_IBAN_FORM = standalone("[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,4})?)")
-# Digit groups with room for a card number. Possessive, so that no length overflows the stack.
-_DIGIT_GROUPS = (
-    f"(?<!{ASCII_WORD})(?=(?:[0-9][ -]?){{13}})[0-9]++(?!{ASCII_WORD})(?:[ -][0-9]++(?!{ASCII_WORD}))*+"
-)
-# Every value above holds one of these. Most texts hold none and skip all ten passes.
-_HINT = (
-    r"@|\p{Nd}(?:\p{Nd}-\p{Nd}{4}|(?:[ -]?\p{Nd}){12})|[A-Z]{2}[0-9]{2}|(?i:bearer)"
-    r"|ey[A-Za-z0-9_-]{10}|AKIA|k_(?:live|test)_|gh[pousr]_"
+# An address can only start where the last one ended or where a word starts. Saying so keeps the
+# search linear in long words that have no '@'.
+EMAIL = r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
+
+# Found in every account number, tax number and card number, in that order, and in few other texts.
+_NUMBER_HINT = quote(r"\p{Nd}(?:(?<=(?<!\w)[A-Z]{2}\d)\d|-\p{Nd}{2}-\p{Nd}{4}|(?:[ -]?\p{Nd}){12})")
+
+# Values that are recognised by their form alone, in order of replacement: label, form and a quick
+# test. Numbers have no test of their own: they share `_NUMBER_HINT`.
+FORMS = (
+    ("EMAIL", EMAIL, containing("@")),
+    ("SSN", r"(?U)\b\d{3}-\d{2}-\d{4}\b", None),
+    ("CREDIT CARD", r"(?U)\b(?:\d{4}[ -]){3}\d{1,4}\b", None),
+    ("BEARER TOKEN", r"(?iU)\bBearer\s+[A-Za-z0-9._~+/-]+=*", "contains(lower({0}), 'bearer')"),
+    ("JWT", r"(?U)\bey[A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]{10,}){2}\b", containing("ey", ".")),
+    ("AWS KEY", r"(?U)\bAKIA[0-9A-Z]{16}\b", containing("AKIA")),
+    ("STRIPE KEY", r"(?U)\b[sr]k_(?:live|test)_[A-Za-z0-9]{10,}\b", containing("k_")),
+    ("GITHUB TOKEN", r"(?U)\bgh[pousr]_[A-Za-z0-9]{20,}\b", containing("gh", "_")),
 )
+LABELS = ("IBAN", *(label for label, _, _ in FORMS))
+
+_IBAN_FORM = standalone("[A-Z]", r"[A-Z]\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,4})?)")
+# Digit groups with room for a card number. Possessive, so that no length overflows the stack.
+_DIGIT_GROUPS = standalone(r"\d", r"(?=(?:[ -]?\d){12})\d*+(?:[ -]\d++(?!\w))*+")
+# At the start of every group in such a run, the longest stretch of groups that has a card's length.
+_STRETCHES = quote(r"(?<!\d)(?=(\d(?:[ -]?\d){12,18}(?!\d))|)\d")
 
 
 def marker(label: str) -> str:
@@ -65,67 +64,68 @@ def is_iban(text: str) -> str:
     """Whether upper-case letters, digits and spaces make an account number that passes mod 97."""
 
     def check(compact: str) -> str:
-        rotated = f"split(concat(substr({compact}, 5), left({compact}, 4)), '')"
-        step = "(_rest, _sign) -> (_rest * IF(_sign > '9', 100, 10) + int(conv(_sign, 36, 10))) % 97"
-        return f"length({compact}) >= 15 AND length({compact}) <= 34 AND aggregate({rotated}, 0, {step}) = 1"
+        rotated = f"split(concat(substr({compact}, 5), substr({compact}, 1, 4)), '')"
+        # A digit counts as itself, and the letters from A on as 10, 11 and so on.
+        step = "(_rest, _sign) -> (IF(_sign > '9', _rest * 100 - 55, _rest * 10 - 48) + ascii(_sign)) % 97"
+        return f"{compact} RLIKE '^.{{15,34}}$' AND aggregate({rotated}, 0, {step}) = 1"
 
     return let(f"replace({text}, ' ', '')", check)
 
 
 @rule
-def is_card_number(digits: str) -> str:
-    """Whether the digits have a card's length, pass the Luhn check and belong to a network."""
-
-    def check(number: str) -> str:
-        ranges = [prefix.split("-") for prefix in CARD_PREFIXES]
-        # As text, every number with a prefix sorts before that prefix followed by a letter.
-        issued = " OR ".join(f"{number} >= '{ends[0]}' AND {number} < '{ends[-1]}z'" for ends in ranges)
-        return f"length({number}) >= 13 AND length({number}) <= 19 AND ({issued}) AND luhn_check({number})"
+def is_card_number(text: str) -> str:
+    """Whether digits, perhaps in groups, have a card's length and prefix and pass the Luhn check."""
+    # As text, every number with a prefix sorts before that prefix followed by a letter.
+    ranges = ", ".join(f"array('{ends[0]}', '{ends[-1]}z')" for ends in (prefix.split("-") for prefix in CARD_PREFIXES))
+    return let(
+        f"replace(replace({text}, ' ', ''), '-', '')",
+        lambda digits: f"""{digits} RLIKE '^.{{13,19}}$' AND luhn_check({digits})
+            AND exists(array({ranges}), _range -> {digits} >= _range[0] AND {digits} < _range[1])""",
+    )
 
-    return let(digits, check)
 
-
-def _card_stretches(groups: str) -> str:
-    """For every digit group at which a card starts: its index, and the groups in the longest one."""
-    digits = f"array_join(slice({groups}, _first, _count), '')"
-    longest = f"""array_max(filter(sequence(1, least(19, size({groups}) - _first + 1)),
-        _count -> {is_card_number.sql(digits)}))"""
-    stretches = f"transform(sequence(1, size({groups})), _first -> struct(_first AS first, {longest} AS count))"
-    return f"filter({stretches}, {each(lambda stretch: f'{stretch}.count IS NOT NULL')})"
+def _longest_card(stretch: str) -> str:
+    """SQL for the length of the longest card that whole groups at the start of `stretch` make, or 0."""
+    is_card = is_card_number.sql(f"substr({stretch}, 1, _length)")
+    return f"""IF({stretch} = '', 0, aggregate(sequence(13, length({stretch})), 0, (_best, _length) ->
+        IF(substr({stretch}, _length + 1, 1) IN ('', ' ', '-') AND {is_card}, _length, _best)))"""
 
 
 def _hide_cards(run: str) -> str:
-    """Replace the cards in a run of digit groups from left to right, skipping those that overlap."""
-    stretches = let(f"regexp_extract_all({run}, '[0-9]+', 0)", _card_stretches)
-
-    def rebuild(pieces: str) -> str:
-        # Groups and separators alternate in `pieces`, so group i is piece 2i - 1.
-        return f"""aggregate({stretches}, struct(1 AS next, '' AS text),
-            (_done, _card) -> IF(2 * _card.first - 1 < _done.next, _done, struct(
-                2 * (_card.first + _card.count - 1) AS next,
-                concat(_done.text, array_join(slice({pieces}, _done.next, 2 * _card.first - 1 - _done.next), ''),
-                    {quote(marker("CREDIT CARD"))}) AS text)),
-            _done -> concat(_done.text, array_join(slice({pieces}, _done.next, size({pieces})), '')))"""
+    """SQL that replaces the cards in a run of digit groups, from left to right.
 
-    return let(f"regexp_extract_all({run}, '[0-9]+|[ -]', 0)", rebuild)
+    A group is copied unless a card starts there or `covered` characters of one are still to come.
+    """
+    cards = f"transform(regexp_extract_all({run}, {_STRETCHES}, 1), {each(_longest_card)})"
+    groups = f"zip_with(regexp_extract_all({run}, '[0-9]+.?', 0), {cards}, (_g, _c) -> struct(_g AS text, _c AS card))"
+    covered = "IF(_done.covered > 0, _done.covered, _group.card)"
+    return f"""aggregate({groups}, struct('' AS text, 0 AS covered), (_done, _group) -> struct(
+        concat(_done.text, IF(_done.covered <= 0 AND _group.card > 0, {quote(marker("CREDIT CARD"))}, ''),
+            substr(_group.text, {covered} + 1)) AS text,
+        {covered} - octet_length(_group.text) AS covered), _done -> _done.text)"""
 
 
 def _hide_iban(match: str) -> str:
     return f"IF({is_iban.sql(match)}, {quote(marker('IBAN'))}, {match})"
 
 
+# Account numbers go first because their middle groups look like a card.
+_PASSES = (
+    Replacement(_IBAN_FORM, _hide_iban),
+    *(Replacement(form, marker(label), test) for label, form, test in FORMS),
+    Replacement(_DIGIT_GROUPS, _hide_cards),
+)
+
+
 @rule
 def scrub_text(text: str) -> str:
     """Replace personal data and secrets by markers like [EMAIL FILTERED]; null stays null.
 
     Account and card numbers must pass their check digits, so that harmless long ids stay readable.
-    Account numbers go first because their middle groups look like a card.
     """
 
     def scrub(source: str) -> str:
-        result = rewrite_matches(source, _IBAN_FORM, _hide_iban)
-        result = replace_in_order(result, ((pattern, marker(label)) for label, pattern in PATTERNS.items()))
-        result = rewrite_matches(result, _DIGIT_GROUPS, _hide_cards)
-        return f"IF({source} RLIKE {quote(_HINT)}, {result}, {source})"
+        hints = [*(step.applies_to(source) for step in _PASSES if step.only_if), f"{source} RLIKE {_NUMBER_HINT}"]
+        return f"IF({' OR '.join(hints)}, {replace_in_order(source, _PASSES)}, {source})"
 
     return let(text, scrub)

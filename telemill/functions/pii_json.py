@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from telemill.functions.pii import SENSITIVE_KEY_PARTS, scrub_text
-from telemill.functions.rule import each, let, rule
+from telemill.functions.rule import bind, each, let, rule
 
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,3 +102,8 @@ def scrub_json(text: Column | str) -> Column:
     It is null unless the text is one JSON object or array: nothing is passed on unscrubbed.
     """
     return _put_together(F.arrow_udf(_document_parts, from_arrow_type(_PARTS))(text))
+
+
+def scrub_object(text: Column | str) -> Column:
+    """The scrubbed text of a JSON object; null for anything else."""
+    return bind(scrub_json(text), lambda result: f"IF(startswith({result}.json, '{{'), {result}.json, NULL)")

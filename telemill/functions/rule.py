@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_NAME = re.compile(r"[\w.]+")
+_NO_STEP = "(_kept, _none) -> _kept"
 _variable_numbers = itertools.count()
 
 
@@ -34,8 +35,7 @@ class Rule:
             return F.expr(self.sql(*arguments, **options))
         columns = [F.expr(argument) if isinstance(argument, str) else argument for argument in arguments]
         packed = F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
-        body = self.sql(*(f"_arguments._{index}" for index in range(len(columns))), **options)
-        return F.call_function("transform", F.array(packed), F.expr(f"_arguments -> {body}"))[0]
+        return bind(packed, lambda row: self.sql(*(f"{row}._{index}" for index in range(len(columns))), **options))
 
 
 def rule(template: Callable[..., str]) -> Rule:
@@ -53,7 +53,13 @@ def let(value: str, body: Callable[[str], str]) -> str:
     """Evaluate `value` once, however often `body` mentions it."""
     if _PLAIN_NAME.fullmatch(value):
         return body(value)
-    return f"transform(array({value}), {each(body)})[0]"
+    # A fold over nothing passes its start value to its last step. It is Spark's cheapest binding.
+    return f"aggregate(array(), {value}, {_NO_STEP}, {each(body)})"
+
+
+def bind(value: Column, body: Callable[[str], str]) -> Column:
+    """As `let`, for a value that is a Column."""
+    return F.call_function("aggregate", F.array(), value, F.expr(_NO_STEP), F.expr(each(body)))
 
 
 def quote(text: str) -> str:

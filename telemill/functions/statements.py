@@ -36,14 +36,17 @@ def _quoted(mark: str) -> str:
 
 
 # The kinds of literal. One that is never closed runs to the end of the statement.
-_STRING = r"(?:(?<![A-Za-z0-9_$])(?:[EXNBexnb]|[Uu]&))?" + _quoted("'")
+_STRING = r"(?:(?<![\w$])(?:[EXNBexnb]|[Uu]&))?" + _quoted("'")
 _DOUBLE_QUOTED = _quoted('"')
 _DOLLAR_QUOTED = r"(\$[A-Za-z_]*\$).*?(?:\1|\z)"
-_NUMBER = (
-    r"(?<![A-Za-z0-9_$.])(?:0[xX][0-9A-Fa-f]+|0[bB][01]+|(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-    r"(?![A-Za-z0-9_])"
-)
-_LITERALS = f"(?s){_STRING}|{_DOLLAR_QUOTED}|{_NUMBER}"
+_NUMBER = r"(?<![\w$.])(?i:0x\p{XDigit}+|0b[01]+|(?:\d+(?:\.\d+)?|\.\d+)(?:e[+-]?\d+)?)(?!\w)"
+# Ruling out most positions by their first characters halves the time of the search.
+_LITERAL_START = r"""(?s)(?=['"$.0123456789]|.['&])"""
+
+
+def _any_literal(*kinds: str) -> str:
+    return quote(f"{_LITERAL_START}(?:{'|'.join((_STRING, _DOLLAR_QUOTED, _NUMBER, *kinds))})")
+
 
 _NAME_PART = r'(?:[\w$#@]++|"[^"]++"|\[[^\]]++\]|`[^`]++`)'
 _NAME = rf"{_NAME_PART}(?:\.{_NAME_PART})*+"
@@ -66,8 +69,8 @@ def mask_sql(statement: str, system: str = "''") -> str:
 
     def mask(text: str) -> str:
         masked = f"""IF(lower({system}) IN ({quote_all(DOUBLE_QUOTE_SYSTEMS)}),
-            regexp_replace({text}, {quote(f"{_LITERALS}|{_DOUBLE_QUOTED}")}, '?'),
-            regexp_replace({text}, {quote(_LITERALS)}, '?'))"""
+            regexp_replace({text}, {_any_literal(_DOUBLE_QUOTED)}, '?'),
+            regexp_replace({text}, {_any_literal()}, '?'))"""
         return f"IF({is_blank.sql(text)}, NULL, {let(masked, cut)})"
 
     def cut(text: str) -> str:

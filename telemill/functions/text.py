@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from telemill.functions.rule import let, quote, quote_all, rule
-
-ASCII_WORD = "[A-Za-z0-9_]"
+from telemill.functions.rule import quote, quote_all, rule
 
 _VISIBLE = quote(r"(?U)\S")
 _OUTER_SPACE = quote(r"(?U)\A\s++|(?<!\s)\s++\z")
 
 
-def standalone(pattern: str) -> str:
-    """`pattern` where no ASCII letter, digit or underscore touches it."""
-    return f"(?<!{ASCII_WORD}){pattern}(?!{ASCII_WORD})"
+def standalone(first: str, rest: str) -> str:
+    """A pattern of one `first` character and the `rest` that no ASCII letter, digit or '_' touches.
+
+    Looking back only once the first character has matched makes the search several times faster.
+    """
+    return rf"{first}(?<!\w.){rest}(?!\w)"
 
 
 @rule
@@ -35,20 +37,39 @@ def known_or_other(text: str, *, known: Iterable[str]) -> str:
     return f"IF({text} IN ({quote_all(known)}), {text}, 'other')"
 
 
-def replace_in_order(text: str, replacements: Iterable[tuple[str, str]]) -> str:
-    """SQL that applies (pattern, replacement) pairs one after another, each to the whole text."""
-    for pattern, replacement in replacements:
-        text = f"regexp_replace({text}, {quote(pattern)}, {quote(replacement)})"
-    return text
+@dataclass(frozen=True)
+class Replacement:
+    """One pass over a text, which replaces every match of `pattern`.
+
+    `by` is a fixed text, or a function from a match to SQL. `only_if` is a cheap SQL test of the
+    text `{0}` that holds wherever the pattern matches, and spares most texts the search.
+    """
+
+    pattern: str
+    by: str | Callable[[str], str]
+    only_if: str | None = None
+
+    def applies_to(self, text: str) -> str:
+        return self.only_if.format(text) if self.only_if else "true"
+
+    def apply(self, text: str) -> str:
+        regex = quote(self.pattern)
+        if isinstance(self.by, str):
+            return f"regexp_replace({text}, {regex}, {quote(self.by)})"
+        pieces = f"""zip_with(split({text}, {regex}, -1), regexp_extract_all({text}, {regex}, 0),
+            (_gap, _match) -> IF(_match IS NULL, _gap, concat(_gap, {self.by("_match")})))"""
+        return f"IF({text} RLIKE {regex}, array_join({pieces}, ''), {text})"
+
+
+def containing(*parts: str) -> str:
+    """The `only_if` of a pattern whose matches hold all of `parts`."""
+    return " AND ".join(f"contains({{0}}, {quote(part)})" for part in parts)
 
 
-def rewrite_matches(text: str, pattern: str, rewrite: Callable[[str], str]) -> str:
-    """SQL that replaces every match by an expression of it, which `regexp_replace` cannot do."""
-    regex = quote(pattern)
-    return let(
-        text,
-        lambda whole: f"""IF({whole} RLIKE {regex},
-            array_join(zip_with(split({whole}, {regex}, -1), regexp_extract_all({whole}, {regex}, 0),
-                (_gap, _match) -> IF(_match IS NULL, _gap, concat(_gap, {rewrite("_match")}))), ''),
-            {whole})""",
+def replace_in_order(text: str, replacements: Sequence[Replacement]) -> str:
+    """SQL that applies the replacements one after another, each to the whole text."""
+    passes = " ".join(
+        f"WHEN _pass = {number} AND {replacement.applies_to('_text')} THEN {replacement.apply('_text')}"
+        for number, replacement in enumerate(replacements)
     )
+    return f"aggregate(sequence(0, {len(replacements) - 1}), {text}, (_text, _pass) -> CASE {passes} ELSE _text END)"

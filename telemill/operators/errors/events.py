@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from telemill.functions.events import EVENT_FIELDS, event_columns, frame
 from telemill.functions.frames import in_app, parse_frames
-from telemill.functions.json_values import object_text
 from telemill.functions.pii import scrub_text
-from telemill.functions.pii_json import scrub_json
+from telemill.functions.pii_json import scrub_object
 from telemill.functions.statements import failing_statement, mask_sql, sql_objects
 from telemill.functions.times import utc_day
 from telemill.operators.errors.users import with_user
 from telemill.operators.privacy.strict import reduce_events
-from telemill.operators.settings import KEEPS_BREADCRUMBS, enabled, with_settings
+from telemill.operators.settings import KEEPS_BREADCRUMBS, enabled
 from telemill.operators.trails.attach import attach_trails
 from telemill.operators.trails.entries import trail_entries
 from telemill.plans.columns import compute_once
@@ -45,48 +44,14 @@ def as_event_rows(events: DataFrame, source: str, id_column: str) -> DataFrame:
     )
 
 
-def _scrubbed(texts: str) -> str:
-    """SQL for an array of texts, scrubbed if the project asks for it."""
-    return f"transform({texts}, text -> IF(scrub_pii, {scrub_text.sql('text')}, text))"
-
-
-def _with_trail_and_user(
-    captures: DataFrame, projects: DataFrame, breadcrumbs: DataFrame, switches: DataFrame
-) -> DataFrame:
-    """Both are looked up on narrow rows, so that the wide captures are shuffled only once."""
-    accepted = enabled(captures, projects)
-    tracked = enabled(captures, projects.where(KEEPS_BREADCRUMBS)).select("capture_id", "install_id", "occurred_at")
-    # A breadcrumb is scrubbed once rather than in every trail, and doubled only if that changed it.
-    crumbs = trail_entries(breadcrumbs.drop("received_at").distinct()).selectExpr(
-        "install_id", "recorded_at", "crumb_id", "is_clear", "entry", "IF(scrubbed = entry, NULL, scrubbed) AS scrubbed"
-    )
-    return (
-        drop_copies(accepted, "capture_id")
-        .join(with_user(accepted, switches).select("capture_id", "user"), "capture_id")
-        .join(attach_trails(tracked.distinct(), crumbs).select("capture_id", "trail"), "capture_id", "left")
-    )
-
-
-def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFrame, switches: DataFrame) -> DataFrame:
-    """One event per capture from an enabled environment, under its project's settings.
-
-    The order matters. Scrubbing spares the user, who is meant to be identifiable, and the trace id.
-    Strict privacy comes last, so that the fingerprint is that of the scrubbed message.
-    """
-    rows = with_settings(
-        _with_trail_and_user(captures, projects, breadcrumbs, switches),
-        projects,
-        "scrub_pii",
-        "executable_name",
-        "capture_sql_objects",
-        "capture_sql_statement",
-    )
+def _describe(captures: DataFrame) -> DataFrame:
+    """Each capture as an event without trail and user, scrubbed if its project asks for it."""
     parsed = compute_once(
-        rows,
+        captures,
         frames=parse_frames("call_stack"),
         masked=mask_sql(f"{failing_statement.sql('sql_text', 'message', 'causes')}.statement"),
-        context_json=object_text("context_json"),
     )
+    named = compute_once(parsed, objects=sql_objects("IF(capture_sql_objects, masked, NULL)"))
     texts = {
         "exception_class": "exception_class",
         "message": "coalesce(message, '')",
@@ -95,18 +60,22 @@ def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFram
         "server_name": "server_name",
         "sql_statement": "IF(capture_sql_statement, masked, NULL)",
     }
-    named = compute_once(parsed, objects=sql_objects("IF(capture_sql_objects, masked, NULL)"))
+    lists = {
+        "texts": f"array({', '.join(texts.values())})",
+        "images": "frames.image",
+        "symbols": "frames.symbol",
+        "procedures": "objects.procedures",
+        "relations": "objects.relations",
+    }
+    # All texts go through one copy of the scrubbing expression, which keeps the plan small.
+    scrub = f"list -> IF(scrub_pii, transform(list, text -> {scrub_text.sql('text')}), list)"
     scrubbed = compute_once(
         named,
-        texts=F.expr(_scrubbed(f"array({', '.join(texts.values())})")),
-        images=F.expr(_scrubbed("frames.image")),
-        symbols=F.expr(_scrubbed("frames.symbol")),
-        procedures=F.expr(_scrubbed("objects.procedures")),
-        relations=F.expr(_scrubbed("objects.relations")),
-        scrubbed_context=scrub_json(F.expr("IF(scrub_pii, context_json, NULL)"))["json"],
-    )
+        lists=F.expr(f"transform(array({', '.join(lists.values())}), {scrub})"),
+        clean_context=scrub_object("context_json"),
+    ).selectExpr("*", *(f"lists[{index}] AS {name}" for index, name in enumerate(lists)))
     backtrace_entry = frame.sql("images[i]", "symbols[i]", in_app.sql("parsed.image", "executable_name"))
-    events = scrubbed.selectExpr(
+    return scrubbed.selectExpr(
         "capture_id",
         "project_id",
         "install_id",
@@ -114,17 +83,39 @@ def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFram
             **{name: f"texts[{index}]" for index, name in enumerate(texts)},
             backtrace=f"transform(frames, (parsed, i) -> {backtrace_entry})",
             occurred_at="occurred_at",
-            context="coalesce(IF(scrub_pii, scrubbed_context, context_json), '{}')",
+            context="IF(clean_context IS NULL, '{}', IF(scrub_pii, clean_context, context_json))",
             tags="'{}'",
-            breadcrumbs="""IF(size(trail) > 0,
-                transform(trail, crumb -> coalesce(IF(scrub_pii, crumb.scrubbed, NULL), crumb.entry)), NULL)""",
             sql_objects="""IF(objects.operation IS NOT NULL OR size(procedures) > 0 OR size(relations) > 0,
                 struct(objects.operation, procedures, relations), NULL)""",
-            user="user",
             trace_id="trace_id",
         ),
     )
-    return reduce_events(events, projects)
+
+
+def _trails(captures: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
+    """Each capture's non-empty trail as `breadcrumbs`, scrubbed if its project asks for it."""
+    errors = captures.select("capture_id", "install_id", "occurred_at", "scrub_pii").distinct()
+    # A breadcrumb is scrubbed once rather than in every trail, and doubled only if that changed it.
+    crumbs = trail_entries(breadcrumbs.drop("project_id", "received_at").distinct()).selectExpr(
+        "install_id", "recorded_at", "crumb_id", "is_clear", "entry", "IF(scrubbed = entry, NULL, scrubbed) AS scrubbed"
+    )
+    entries = "transform(trail, crumb -> coalesce(IF(scrub_pii, crumb.scrubbed, NULL), crumb.entry))"
+    return attach_trails(errors, crumbs).selectExpr("capture_id", f"IF(size(trail) > 0, {entries}, NULL) AS breadcrumbs")
+
+
+def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFrame, switches: DataFrame) -> DataFrame:
+    """One event per capture from an enabled environment, under its project's settings.
+
+    The order matters. Scrubbing spares the user, who is meant to be identifiable, and the trace id.
+    Strict privacy comes last, so that the fingerprint is that of the scrubbed message. Trail and
+    user are looked up on narrow rows and joined by capture, which no busy install can skew.
+    """
+    accepted = enabled(captures, projects, "scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement")
+    trails = _trails(enabled(captures, projects.where(KEEPS_BREADCRUMBS), "scrub_pii"), breadcrumbs)
+    users = with_user(accepted, switches).select("capture_id", "user")
+    described = _describe(drop_copies(accepted, "capture_id"))
+    events = described.drop("user", "breadcrumbs").join(users.join(trails, "capture_id", "left"), "capture_id")
+    return reduce_events(events, projects).select(*described.columns)
 
 
 def store_events(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemill.functions.fingerprints import hash_shape, message_shape
 from telemill.functions.pii import LABELS
 from telemill.functions.rule import quote
-from telemill.functions.text import replace_in_order
+from telemill.functions.text import Replacement, replace_in_order
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
 from telemill.session import materialize
@@ -22,11 +22,11 @@ WILDCARD = "<*>"
 
 # Words that are values by their form: placeholders, scrub markers and anything with a digit.
 _EVIDENT_VALUES = (
-    (rf"\[(?:{'|'.join(LABELS)}) FILTERED\]|<(?:n|str|uuid|email)>", WILDCARD),
-    (r"(?U)\b(?=[^\W\d]*+\d)\w++", WILDCARD),
+    Replacement(rf"\[(?:{'|'.join(LABELS)}) FILTERED\]|<(?:n|str|uuid|email)>", WILDCARD),
+    Replacement(r"(?U)\b(?=[^\W\d]*+\d)\w++", WILDCARD),
 )
 # Lists and compound values of any length become a single wildcard.
-_VALUE_RUNS = ((r"(?U)<\*>(?:[\s,.:/_+-]*+<\*>)++", WILDCARD),)
+_VALUE_RUNS = (Replacement(r"(?U)<\*>(?:[\s,.:/_+-]*+<\*>)++", WILDCARD),)
 _WORDS = quote(r"(?U)\S+")
 # The neighbours that make a word's context, as offsets. The wider ones look past a second value.
 _CONTEXTS = ((-1, 1), (-1, 2), (-2, 1))

@@ -55,7 +55,7 @@ def rank_transactions(timings: DataFrame, top: int = 20) -> DataFrame:
     )
     leading = materialize(top_per_group(totals, ["project_id"], ["round(total_ms, 3) DESC", "transaction_name"], top))
     percentiles = aggregate(
-        value_ranks(calls.join(leading, _TRANSACTION, "left_semi"), _TRANSACTION, "duration_ms"),
+        value_ranks(lookup(calls, leading, _TRANSACTION, "left_semi"), _TRANSACTION, "duration_ms"),
         _TRANSACTION,
         *(f"{nearest_rank('duration_ms', percent)} AS p{percent}_ms" for percent in PERCENTS),
     )

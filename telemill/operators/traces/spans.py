@@ -17,7 +17,8 @@ HAS_DURATION = is_finite.sql("duration_ms")
 
 def first_spans(spans: DataFrame) -> DataFrame:
     """Each span as it was first recorded: finishing a span a second time changes nothing."""
-    return first_per_group(spans, SPAN, ["record_id"])
+    # Sorting is fastest when the first key is the one that rarely repeats.
+    return first_per_group(spans, ["span_id", "trace_id"], ["record_id"])
 
 
 def flow_roots(spans: DataFrame) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions.events import DEFAULT_CATEGORY, DEFAULT_SEVERITY
-from telemill.functions.json_values import object_text
 from telemill.functions.pii import scrub_text
-from telemill.functions.pii_json import scrub_json
+from telemill.functions.pii_json import scrub_object
 from telemill.functions.rule import each, let, rule
-from telemill.plans.columns import compute_once
 
 TRAIL_LENGTH = 30
 
@@ -32,14 +30,17 @@ def trail_entries(breadcrumbs: DataFrame) -> DataFrame:
     Data that is not a JSON object is replaced by an empty one.
     """
     texts = f"array(coalesce(category, '{DEFAULT_CATEGORY}'), message, coalesce(severity, '{DEFAULT_SEVERITY}'))"
-    checked = compute_once(breadcrumbs, texts=F.expr(texts), data=object_text("data_json"))
-    both = compute_once(
-        checked, clean_texts=F.expr(f"transform(texts, {each(scrub_text.sql)})"), clean_data=scrub_json("data")["json"]
+    # Plain projections, so that Spark drops the scrubbing wherever only the order of rows is needed.
+    cleaned = breadcrumbs.select(
+        "*",
+        F.expr(f"{texts} AS texts"),
+        F.expr(f"transform({texts}, {each(scrub_text.sql)}) AS clean_texts"),
+        scrub_object("data_json").alias("clean_data"),
     )
     entry = """struct({0}[0] AS category, {0}[1] AS message, {0}[2] AS level, recorded_at AS timestamp,
-        coalesce({1}, '{{}}') AS data)"""
-    return both.selectExpr(
+        IF(clean_data IS NULL, '{{}}', {1}) AS data)"""
+    return cleaned.selectExpr(
         *breadcrumbs.columns,
-        f"{entry.format('texts', 'data')} AS entry",
+        f"{entry.format('texts', 'data_json')} AS entry",
         f"{entry.format('clean_texts', 'clean_data')} AS scrubbed",
     )

@@ -2,11 +2,12 @@
 
 Both methods here use pointer doubling: each node's pointer to an ancestor reaches twice as far
 after every pass, so a chain of n spans takes log n passes. Traces of ordinary size are shuffled
-once and solved many at a time with NumPy. A trace counted above `max_local_nodes` never comes
-together in a task; its passes are Spark joins.
+once and solved many at a time with NumPy. A trace counted above a limit never comes together in a
+task; its passes are Spark joins.
 """
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
-from telemill.session import materialize
+from telemill.session import materialize_as_table
 
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,8 +31,8 @@ PATH_SEPARATOR = " > "
 def climb(nodes: DataFrame, sizes_from: DataFrame) -> DataFrame:
     """Follow every node's parents to the top of its tree.
 
-    `nodes` has one row per `trace_id` and `span_id`, with `parent_span_id`, a `fallback_id` to hang
-    from if that parent does not exist, a `tag` and a `label`. Other columns are passed through.
+    `nodes` has one row per `trace_id` and `span_id`, with `parent_span_id`, a `tag`, a `label` and a
+    `fallback_id`: the node, if any, to hang from if the parent is missing. Other columns pass through.
     `sizes_from` has at least as many rows per `trace_id` and is cheap to count. Added columns:
 
     - `tree_parent_id`: the node that it hangs from, null for a top
@@ -42,9 +43,10 @@ def climb(nodes: DataFrame, sizes_from: DataFrame) -> DataFrame:
     All but the first are null for nodes in or below a loop.
     """
     limit = int(nodes.sparkSession.conf.get(LOCAL_TRACE_ROWS_SETTING, str(DEFAULT_LOCAL_TRACE_ROWS)))
-    oversized = materialize(sizes_from.groupBy("trace_id").count().where(f"count > {limit}").select("trace_id"))
-    if oversized.isEmpty():
+    oversized = sizes_from.groupBy("trace_id").count().where(f"count > {limit}").select("trace_id")
+    if oversized.count() == 0:
         return _climb_in_tasks(nodes)
+    nodes, oversized = materialize_as_table(nodes), materialize_as_table(oversized)
     ordinary = _climb_in_tasks(lookup(nodes, oversized, ["trace_id"], "left_anti"))
     return ordinary.unionByName(_climb_by_joins(lookup(nodes, oversized, ["trace_id"], "left_semi")))
 
@@ -108,51 +110,46 @@ def _climb_batch(nodes):
 
 
 def _climb_by_joins(nodes: DataFrame) -> DataFrame:
-    nodes = materialize(nodes)
-    linked = nodes
-    for pointer in ("parent_span_id", "fallback_id"):
-        present = nodes.selectExpr("trace_id", f"span_id AS {pointer}", f"span_id AS _present_{pointer}")
-        linked = lookup(linked, present, ["trace_id", pointer])
-    state = materialize(
-        linked.selectExpr(
-            "trace_id",
-            "span_id",
-            "coalesce(_present_parent_span_id, _present_fallback_id) AS tree_parent_id",
-            "tree_parent_id AS above",
-            "1 AS length",
-            "tag AS top_tag",
-            "label AS path",
-            "1L AS subtree_size",
-        )
+    """Each pass takes on only the nodes that are still climbing, so passes shrink quickly."""
+    present = nodes.selectExpr("trace_id", "span_id AS parent_span_id", "true AS _has_parent")
+    linked = lookup(nodes, present, ["trace_id", "parent_span_id"]).selectExpr(
+        *nodes.columns, "IF(_has_parent, parent_span_id, fallback_id) AS tree_parent_id"
     )
-    # A pass in which no node reaches its top leaves only nodes in or below loops.
-    climbing_before = None
-    while (climbing := state.where("above IS NOT NULL").count()) not in (0, climbing_before):
-        state, climbing_before = materialize(_double_reach(state)), climbing
-    results = state.selectExpr(
-        "trace_id",
-        "span_id",
-        "tree_parent_id",
-        "IF(above IS NULL, length - 1, NULL) AS depth",
-        *(f"IF(above IS NULL, {name}, NULL) AS {name}" for name in ("top_tag", "path", "subtree_size")),
+    start = "struct(tree_parent_id AS above, 1 AS length, tag AS top_tag, label AS path) AS _reach"
+    state = materialize_as_table(linked.selectExpr("*", start, "1L AS _size"))
+    arrived, handed_up, climbing_before = [], [], None
+    while True:
+        climbing = state.where("_reach.above IS NOT NULL")
+        arrived.append(state.where("_reach.above IS NULL"))
+        handed_up.append(climbing.selectExpr("trace_id", "_reach.above AS span_id", "_size"))
+        # A pass in which no node reaches its top leaves only nodes in or below loops.
+        if (count := climbing.count()) in (0, climbing_before):
+            break
+        everyone = reduce(DataFrame.union, [*arrived[:-1], state])
+        state, climbing_before = materialize_as_table(_double_reach(climbing, everyone, handed_up[-1])), count
+
+    results = {
+        "depth": "_reach.length - 1",
+        "top_tag": "_reach.top_tag",
+        "path": "_reach.path",
+        "subtree_size": "1 + coalesce(_below, 0)",
+    }
+    return _with_sizes_below(reduce(DataFrame.union, [*arrived, climbing]), reduce(DataFrame.union, handed_up)).selectExpr(
+        *linked.columns, *(f"IF(_reach.above IS NULL, {value}, NULL) AS {name}" for name, value in results.items())
     )
-    return nodes.join(results, ["trace_id", "span_id"])
-
-
-def _double_reach(state: DataFrame) -> DataFrame:
-    ancestors = state.selectExpr("trace_id", "struct(above, length, top_tag, path) AS ancestor", "span_id AS above")
-    from_below = aggregate(
-        state.where("above IS NOT NULL"), ["trace_id", "above"], "sum(subtree_size) AS descendants"
-    ).withColumnRenamed("above", "span_id")
-    climbed = lookup(state.where("above IS NOT NULL"), ancestors, ["trace_id", "above"]).selectExpr(
-        "trace_id",
-        "span_id",
-        "tree_parent_id",
-        "ancestor.above AS above",
-        "length + ancestor.length AS length",
-        "ancestor.top_tag AS top_tag",
-        f"concat(ancestor.path, '{PATH_SEPARATOR}', path) AS path",
-        "subtree_size",
+
+
+def _with_sizes_below(nodes: DataFrame, handed_up: DataFrame) -> DataFrame:
+    node = ["span_id", "trace_id"]
+    return nodes.join(aggregate(handed_up, node, "sum(_size) AS _below"), node, "left")
+
+
+def _double_reach(climbing: DataFrame, everyone: DataFrame, handed_up: DataFrame) -> DataFrame:
+    ancestors = everyone.selectExpr("span_id AS _above", "trace_id", "_reach AS _next")
+    pointing = _with_sizes_below(climbing, handed_up).selectExpr("*", "_reach.above AS _above")
+    return lookup(pointing, ancestors, ["_above", "trace_id"], "inner").selectExpr(
+        *climbing.drop("_reach", "_size").columns,
+        f"""struct(_next.above, _reach.length + _next.length AS length, _next.top_tag,
+            concat(_next.path, '{PATH_SEPARATOR}', _reach.path) AS path) AS _reach""",
+        "_size + coalesce(_below, 0) AS _size",
     )
-    merged = climbed.unionByName(state.where("above IS NULL")).join(from_below, ["trace_id", "span_id"], "left")
-    return merged.selectExpr(*state.columns[:-1], "subtree_size + coalesce(descendants, 0) AS subtree_size")

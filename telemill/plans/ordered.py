@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from telemill.functions.rule import bind
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
 
@@ -87,10 +88,13 @@ def _block_number(sample_from: DataFrame, by: Sequence[str], order: Sequence[str
     cut_list = F.lit("[" + ",".join(text for _, text in cuts) + "]")
     cut_array = F.sort_array(F.from_json(cut_list, ArrayType(places.schema["place"].dataType), _JSON_OPTIONS))
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    binary_search = f"""_cuts -> aggregate(array({strides}), 0,
-        (_passed, _stride) -> IF(get(_cuts, _passed + _stride - 1) <= {place}, _passed + _stride, _passed))"""
+
+    def binary_search(points: str) -> str:
+        return f"""aggregate(array({strides}), 0,
+            (_passed, _stride) -> IF(get({points}, _passed + _stride - 1) <= {place}, _passed + _stride, _passed))"""
+
     is_large = F.expr(f"{group} IN ({', '.join(sorted({f'{hashed}L' for hashed, _ in cuts}))})")
-    return F.when(is_large, F.call_function("transform", F.array(cut_array), F.expr(binary_search))[0])
+    return F.when(is_large, bind(cut_array, binary_search))
 
 
 @dataclass(frozen=True)
@@ -101,6 +105,7 @@ class OrderedGroups:
     by: Sequence[str]
     order: Sequence[str]
     is_split: bool
+    needs_shuffle: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -110,7 +115,9 @@ class OrderedGroups:
         """Add a column per scan. A further call can build on them, and needs no further sort."""
         block = [*self.by, "_block"] if self.is_split else list(self.by)
         window = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(self.order)}"
-        rows = self.rows_with_block.selectExpr(
+        # Left to itself, Spark would keep an earlier partitioning by the group, hot key and all.
+        rows = self.rows_with_block.repartition(*block) if self.needs_shuffle else self.rows_with_block
+        rows = rows.selectExpr(
             "*", *(f"{s.function}({s.value}) OVER ({window} ROWS BETWEEN {s.frame}) AS {n}" for n, s in scans.items())
         )
         if self.is_split:
@@ -118,7 +125,7 @@ class OrderedGroups:
             rows = lookup(rows, F.broadcast(self._other_blocks(scans)), block)
             combined = {name: scan.combine(name, f"_other.{name}") for name, scan in scans.items()}
             rows = rows.withColumns(combined).drop("_other")
-        return replace(self, rows_with_block=rows)
+        return replace(self, rows_with_block=rows, needs_shuffle=False)
 
     def _other_blocks(self, scans: dict[str, Scan]) -> DataFrame:
         """Per block, each scan over the blocks before it, or over all blocks for a whole-group scan."""
@@ -146,7 +153,7 @@ def in_order(
     block = _block_number(rows if sample_from is None else sample_from, by, order)
     if block is None:
         return OrderedGroups(rows, by, order, is_split=False)
-    return OrderedGroups(rows.withColumn("_block", block), by, order, is_split=True)
+    return OrderedGroups(rows.withColumn("_block", block), by, order, is_split=True, needs_shuffle=True)
 
 
 def as_of(

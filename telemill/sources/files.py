@@ -25,6 +25,9 @@ class StoragePath:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []

@@ -13,7 +13,7 @@ from telemill.sources.schemas import INPUT_SCHEMAS
 
 MAX_BROADCAST_SETTINGS_BYTES = 16 << 20
 # Below the first size, spreading rows costs more than it gains; above the second, files split well.
-SPREAD_BYTES = range(512 << 10, 1 << 30)
+SPREAD_BYTES = range(512 << 10, 256 << 20)
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -23,12 +23,14 @@ def _path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read an input table with its declared schema.
 
-    `spread` is for jobs that do heavy work per row: a table too small to be split into a task per
-    core is dealt out over the cores first. A large table is never shuffled for this.
+    `spread` is for jobs that do heavy work per row: a small table with fewer files than there
+    are cores is dealt out over them first. A large table is never shuffled for this.
     """
     rows = configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(_path(data_dir, name))
-    if spread and StoragePath(spark, _path(data_dir, name)).size() in SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+    if spread:
+        files, cores = StoragePath(spark, _path(data_dir, name)), spark.sparkContext.defaultParallelism
+        if files.size() in SPREAD_BYTES and files.file_count() < cores:
+            return rows.repartition(cores)
     return rows
 
 

@@ -64,6 +64,13 @@ def test_a_hot_key_is_cut_into_even_blocks_even_within_one_instant(spark, settin
     assert ordered.rows.where("seen != IF(key = 0, id / 3 + 1, 1)").isEmpty()
 
 
+def test_a_hot_key_is_split_even_if_its_rows_are_already_together(spark, settings):
+    settings({BLOCK_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ordered = in_order(skewed(spark, 150_000).repartition("key"), ["key"], ["id"]).scan(seen=running("sum", "1"))
+    tasks = ordered.rows.withColumn("task", F.spark_partition_id()).where("seen > 1").select("task").distinct()
+    assert tasks.count() > 4
+
+
 def test_as_of_includes_events_at_the_same_time(spark, small_blocks):
     events = [(n % 2, n // 4 * 2, n) for n in range(400)]
     probes = [(key, time) for key in range(3) for time in range(-1, 205)]

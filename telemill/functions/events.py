@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from telemill.functions.json_values import as_integer, as_object_text, as_string, record
-from telemill.functions.rule import let, rule
-from telemill.functions.times import parse_utc
+from telemill.functions.json_values import as_integer, as_object_text, as_string, or_json_null, record, with_member
+from telemill.functions.rule import each, let, rule
+from telemill.functions.times import format_seconds, parse_utc
 
 SOURCE_LINE_FIELDS = ("context_line", "pre_context", "post_context")
 DEFAULT_CATEGORY, DEFAULT_SEVERITY = "custom", "info"
@@ -23,7 +23,8 @@ EVENT_FIELDS = {
     "context": "STRING",
     "tags": "STRING",
     "sdk_name": "STRING",
-    "breadcrumbs": "ARRAY<STRUCT<category: STRING, message: STRING, level: STRING, timestamp: TIMESTAMP, data: STRING>>",
+    "breadcrumbs": """ARRAY<STRUCT<category: STRING, message: STRING, level: STRING,
+        timestamp: TIMESTAMP, data: STRING>>""",
     "sql_objects": "STRUCT<operation: STRING, procedures: ARRAY<STRING>, relations: ARRAY<STRING>>",
     "sql_statement": "STRING",
     "user": "STRUCT<id: STRING, email: STRING, username: STRING>",
@@ -82,3 +83,36 @@ def stored_event(document: str) -> str:
         return f"IF({fields} IS NULL, NULL, struct({', '.join(event_columns(**values))}))"
 
     return let(record.sql(document, fields=EVENT_FIELDS), convert)
+
+
+@rule
+def trail_document(entries: str) -> str:
+    """Breadcrumb entries as one JSON array."""
+
+    def document(entry: str) -> str:
+        fields = f"""to_json(struct({entry}.category, {or_json_null.sql(f"{entry}.message")} AS message,
+            {entry}.level, {format_seconds.sql(f"{entry}.timestamp")} AS timestamp))"""
+        return with_member.sql(fields, f"{entry}.data", key="data")
+
+    return f"concat('[', array_join(transform({entries}, {each(document)}), ','), ']')"
+
+
+def event_document(*leading: str) -> str:
+    """SQL for a row's event columns, after the `leading` ones, as one line of JSON in wire shape.
+
+    A missing release, server name, file or line is written as null. Anything else is left out.
+    """
+    frames = f"""transform(backtrace, f -> struct({or_json_null.sql("f.file")} AS file,
+        {or_json_null.sql("f.line")} AS line, f.method, f.in_app, f.context_line, f.pre_context, f.post_context))"""
+    spliced = {"context": "context", "tags": "tags", "breadcrumbs": trail_document.sql("breadcrumbs")}
+    converted = {
+        "backtrace": frames,
+        "occurred_at": format_seconds.sql("occurred_at"),
+        "release": or_json_null.sql("release"),
+        "server_name": or_json_null.sql("server_name"),
+    }
+    fields = [f"{converted.get(name, name)} AS {name}" for name in [*leading, *EVENT_FIELDS] if name not in spliced]
+    document = f"to_json(struct({', '.join(fields)}), map('ignoreNullFields', 'true'))"
+    for key, json_text in spliced.items():
+        document = with_member.sql(document, json_text, key=key)
+    return document

@@ -16,7 +16,9 @@ FREE_VALUES = (
 )
 IDS_AND_NUMBERS = (
     Replacement(r"0x\p{XDigit}{4,}", "0x", containing("0x")),
-    Replacement(standalone(r"\p{XDigit}", r"\p{XDigit}{7}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"), "<uuid>", containing("-")),
+    Replacement(
+        standalone(r"\p{XDigit}", r"\p{XDigit}{7}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"), "<uuid>", containing("-")
+    ),
     Replacement(standalone(r"\d", r"\d*+"), "<n>"),
 )
 

@@ -128,6 +128,6 @@ def or_json_null(value: str) -> str:
 
 @rule
 def with_member(document: str, json_text: str, *, key: str) -> str:
-    """Splice valid JSON text into a non-empty JSON object, on one line and otherwise as written."""
-    opening = quote(f'{{"{key}":')
-    return rf"concat({opening}, translate({json_text}, '\r\n', '  '), ',', substr({document}, 2))"
+    """Splice valid JSON text, unless null, into a non-empty JSON object: on one line, else as written."""
+    entry = rf"""concat('"{key}":', replace(replace({json_text}, '\r', ' '), '\n', ' '), ',')"""
+    return f"concat('{{', coalesce({entry}, ''), substr({document}, 2))"

@@ -15,41 +15,76 @@ from telemill.functions.times import HOUR, period_number
 from telemill.operators.changes.log import kept_changes
 from telemill.operators.errors.issues import issue_events
 from telemill.plans.columns import aggregate
-from telemill.plans.ordered import as_of, running
+from telemill.plans.joins import lookup
+from telemill.plans.ordered import Scan, as_of, running
 from telemill.session import materialize
 from telemill.sources.inputs import read_input, read_projects
 
 _PLACE = ["project_id", "environment"]
+_CHANGE = ["change_id", *_PLACE, "occurred_at"]
+# The edge at which each side of a change starts, in windows from the change.
+_SIDES = {"before": -1, "after": 0}
+
+
+def _look_ahead(changes: DataFrame, events: DataFrame, time: str, window: int, **scans: Scan) -> DataFrame:
+    """A row per change and `edge` (-1, 0, 1), with the scans over all events at or after that edge."""
+    edges = changes.selectExpr(*_CHANGE, "explode(array(-1, 0, 1)) AS edge")
+    edge_at = f"unix_micros(occurred_at) + edge * {window}L"
+    return as_of(edges, events, _PLACE, probe_at=f"-({edge_at})", event_at=f"-unix_micros({time})", **scans)
+
+
+def _between_edges(total: str, edge: int) -> str:
+    """SQL that aggregates a change's rows to the part of `total` from `edge` up to the next."""
+    return f"sum(coalesce(CASE edge WHEN {edge} THEN {total} WHEN {edge + 1} THEN -{total} END, 0))"
 
 
 def count_errors_around(changes: DataFrame, captures: DataFrame, window: int = HOUR) -> DataFrame:
     """Each change's errors in the `window` before it and in the one that starts with it."""
-    change = ["change_id", *_PLACE, "occurred_at"]
-    edges = changes.selectExpr(*change, "explode(array(-1, 0, 1)) AS edge")
-    # Time runs backwards here, so each edge learns of the errors at or after it.
-    ahead = as_of(
-        edges,
-        captures.select("capture_id", *_PLACE, "occurred_at").distinct(),
-        _PLACE,
-        probe_at=f"-(unix_micros(occurred_at) + edge * {window}L)",
-        event_at="-unix_micros(occurred_at)",
-        errors=running("sum", "1"),
-        next_error=running("min", "struct(occurred_at, capture_id)"),
-    )
-    return aggregate(
-        ahead,
-        change,
-        "sum(coalesce(errors, 0) * CASE edge WHEN -1 THEN 1 WHEN 0 THEN -1 ELSE 0 END) AS errors_before",
-        "sum(coalesce(errors, 0) * CASE edge WHEN 0 THEN 1 WHEN 1 THEN -1 ELSE 0 END) AS errors_after",
+    errors = captures.select("capture_id", *_PLACE, "occurred_at").distinct()
+    scans = {"errors": running("sum", "1"), "next_error": running("min", "struct(occurred_at, capture_id)")}
+    totals = aggregate(
+        _look_ahead(changes, errors, "occurred_at", window, **scans),
+        _CHANGE,
+        *(f"{_between_edges('errors', edge)} AS errors_{side}" for side, edge in _SIDES.items()),
         "min(next_error.occurred_at) FILTER (WHERE edge = 0) AS next_error_at",
-    ).selectExpr(*change, "errors_before", "errors_after", "IF(errors_after > 0, next_error_at, NULL) AS first_error_at")
+    )
+    first_error_at = "IF(errors_after > 0, next_error_at, NULL) AS first_error_at"
+    return totals.selectExpr(*_CHANGE, "errors_before", "errors_after", first_error_at)
+
+
+def compare_latency_around(changes: DataFrame, timings: DataFrame, window: int = HOUR) -> DataFrame:
+    """Each change's calls in the `window` before and after it, and how much slower they became.
+
+    Every call is measured against the geometric mean of its transaction, so a shift in the mix of
+    transactions does not pass for a slowdown. A `slowdown` of 2 means twice as slow.
+    """
+    transaction = [*_PLACE, "transaction_name"]
+    calls = timings.where(f"{is_finite.sql('duration_ms')} AND duration_ms > 0")
+    usual = aggregate(calls, transaction, "avg(ln(duration_ms)) AS usual")
+    instants = aggregate(
+        lookup(calls, usual, transaction),
+        [*_PLACE, "recorded_at"],
+        "count(*) AS calls",
+        # Decimals, because the difference of two large floating-point totals would be mostly noise.
+        "sum(CAST(ln(duration_ms) - usual AS DECIMAL(18, 12))) AS excess",
+    )
+    scans = {name: running("sum", name) for name in ("calls", "excess")}
+    totals = aggregate(
+        _look_ahead(changes, materialize(instants), "recorded_at", window, **scans),
+        _CHANGE,
+        *(f"{_between_edges(name, edge)} AS {name}_{side}" for name in scans for side, edge in _SIDES.items()),
+    )
+    before, after = (f"try_divide(double(excess_{side}), calls_{side})" for side in _SIDES)
+    return totals.selectExpr(*_CHANGE, "calls_before", "calls_after", f"exp({after} - {before}) AS slowdown")
 
 
 def find_suspects(captures: DataFrame, changes: DataFrame, window: int = HOUR) -> DataFrame:
     """Each issue and environment with the changes in the `window` up to its first error, and the last."""
     issue = [*_PLACE, "exception_class", "fingerprint"]
     issues = materialize(
-        aggregate(issue_events(captures, "environment"), issue, "count(*) AS event_count", "min(occurred_at) AS first_seen")
+        aggregate(
+            issue_events(captures, "environment"), issue, "count(*) AS event_count", "min(occurred_at) AS first_seen"
+        )
     )
     behind = as_of(
         issues.selectExpr("*", "explode(array(true, false)) AS at_end"),
@@ -96,7 +131,8 @@ def hourly_timeline(captures: DataFrame, changes: DataFrame, timings: DataFrame)
         kinds,
         [*_PLACE, "hour_number"],
         """struct(sum(errors) AS error_count, sum(changes) AS change_count, sum(calls) AS call_count,
-            try_divide(sum(total_ms), sum(calls)) AS mean_ms, sort_array(collect_list(kind)) AS change_kinds) AS activity""",
+            try_divide(sum(total_ms), sum(calls)) AS mean_ms,
+            sort_array(collect_list(kind)) AS change_kinds) AS activity""",
     )
     # Each hour with activity also produces the empty hours up to the next one.
     next_hour = "lead(hour_number) OVER (PARTITION BY project_id, environment ORDER BY hour_number)"
@@ -120,6 +156,11 @@ def change_error_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_errors_around(_read_changes(spark, data_dir), read_input(spark, data_dir, "error_captures"))
 
 
+def change_latency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower or faster calls were in the hour after every change than in the hour before."""
+    return compare_latency_around(_read_changes(spark, data_dir), read_input(spark, data_dir, "timings"))
+
+
 def issue_suspect_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each issue, the change that came just before its first error."""
     return find_suspects(read_input(spark, data_dir, "error_captures", spread=True), _read_changes(spark, data_dir))

@@ -24,10 +24,14 @@ SENDER = ("install_id", "endpoint")
 
 def classify_attempts(attempts: DataFrame) -> DataFrame:
     """Add `outcome`, `attempt_no` within the sender, `failure_streak` and any `drop_reason`."""
-    ordered = in_order(attempts.withColumn("outcome", delivery_outcome("http_status")), SENDER, ["attempted_at", "attempt_id"])
+    ordered = in_order(
+        attempts.withColumn("outcome", delivery_outcome("http_status")), SENDER, ["attempted_at", "attempt_id"]
+    )
     numbered = ordered.scan(attempt_no=running("sum", "1"))
     settled = numbered.scan(last_settled=running("max", "IF(outcome = 'failed', 0, attempt_no)"))
-    streaks = settled.rows.selectExpr(*attempts.columns, "outcome", "attempt_no", "attempt_no - last_settled AS failure_streak")
+    streaks = settled.rows.selectExpr(
+        *attempts.columns, "outcome", "attempt_no", "attempt_no - last_settled AS failure_streak"
+    )
     return streaks.selectExpr(
         "*",
         f"""CASE WHEN outcome != 'failed' THEN nullif(outcome, 'delivered')
@@ -40,8 +44,9 @@ def account_for_drops(attempts: DataFrame, files: DataFrame, projects: DataFrame
     """Dropped batches and dropped reports per project, endpoint, day and reason."""
     batches = classify_attempts(attempts.where("endpoint != 'events'")).where("drop_reason IS NOT NULL")
     reports = report_fates(files, projects, attempts).where("fate NOT IN ('delivered', 'pending')")
-    drops = batches.selectExpr("project_id", "install_id", "endpoint", "attempted_at AS at", "drop_reason AS reason").union(
-        reports.selectExpr("project_id", "install_id", "'events'", "launched_at", "fate")
+    source = ["project_id", "install_id"]
+    drops = batches.selectExpr(*source, "endpoint", "attempted_at AS at", "drop_reason AS reason").union(
+        reports.selectExpr(*source, "'events'", "launched_at", "fate")
     )
     return aggregate(
         drops,
@@ -60,7 +65,8 @@ def reconcile_timings(timings: DataFrame, attempts: DataFrame) -> DataFrame:
         "install_id", "attempted_at", "attempt_id", "IF(outcome = 'delivered', outcome, drop_reason) AS result"
     )
     cell = ["project_id", "transaction_name", "bucket"]
-    calls = timings.withColumn("bucket", bucket_label("duration_ms")).groupBy("install_id", "recorded_at", *cell).count()
+    bucketed = timings.withColumn("bucket", bucket_label("duration_ms"))
+    calls = bucketed.groupBy("install_id", "recorded_at", *cell).count()
     flushed = as_of(
         calls,
         materialize(flushes.where("result IS NOT NULL")),
@@ -81,12 +87,18 @@ def reconcile_timings(timings: DataFrame, attempts: DataFrame) -> DataFrame:
 def find_outages(attempts: DataFrame, slot_length: int = 10 * MINUTE, min_attempts: int = 5) -> DataFrame:
     """Runs of adjacent time slots in which more than half of the answered attempts were refused."""
     answered = attempts.where("http_status != 0").select(
-        "install_id", period_number("attempted_at", length=slot_length).alias("slot"), is_refusal("http_status").alias("refused")
+        "install_id",
+        period_number("attempted_at", length=slot_length).alias("slot"),
+        is_refusal("http_status").alias("refused"),
     )
     slots = aggregate(answered, ["slot"], "count(*) AS attempts", "count_if(refused) AS refusals")
-    bad = materialize(slots.where(f"attempts >= {min_attempts} AND refusals * 2 > attempts").selectExpr("*", "true AS bad"))
+    bad = materialize(
+        slots.where(f"attempts >= {min_attempts} AND refusals * 2 > attempts").selectExpr("*", "true AS bad")
+    )
     # Along a run of adjacent slots, slot number and position rise together.
-    runs = in_order(bad, ["bad"], ["slot"]).scan(position=running("sum", "1")).rows.selectExpr("*", "slot - position AS run")
+    runs = in_order(bad, ["bad"], ["slot"]).scan(position=running("sum", "1")).rows.selectExpr(
+        "*", "slot - position AS run"
+    )
     outages = aggregate(
         runs,
         ["run"],

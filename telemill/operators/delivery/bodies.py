@@ -148,7 +148,12 @@ def refusals(bodies: DataFrame) -> DataFrame:
 def skipped(items: DataFrame) -> DataFrame:
     """The items that cannot be stored, as quarantine rows."""
     return items.where("NOT storable").selectExpr(
-        "request_id", "position", "project_id", "endpoint", "'missing_or_mistyped_field' AS reason", "to_json(item) AS text"
+        "request_id",
+        "position",
+        "project_id",
+        "endpoint",
+        "'missing_or_mistyped_field' AS reason",
+        "to_json(item) AS text",
     )
 
 
@@ -166,7 +171,9 @@ def ingest_bodies(requests: DataFrame, out_dir: str) -> DataFrame:
     write_all({KeyedTable(spark, f"{out_dir}/quarantine/request_bodies", item_key): quarantined, **writes})
 
     storable = " ".join(f"WHEN '{name}' THEN {endpoint.storable}" for name, endpoint in ENDPOINTS.items())
-    accepted = bodies.selectExpr("request_id", "endpoint", "outcome", "IF(outcome = 'accepted', items, array()) AS items")
+    accepted = bodies.selectExpr(
+        "request_id", "endpoint", "outcome", "IF(outcome = 'accepted', items, array()) AS items"
+    )
     counted = compute_once(accepted, stored_count=F.expr(f"size(filter(items, item -> CASE endpoint {storable} END))"))
     return counted.withColumn("skipped_count", F.expr("size(items) - stored_count")).drop("items")
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemill.functions.events import user_or_null
-from telemill.functions.json_values import members, object_text, or_json_null, parse_object, with_member
-from telemill.functions.times import format_seconds, utc_day
+from telemill.functions.events import event_columns, event_document, user_or_null
+from telemill.functions.json_values import members, object_text, parse_object
+from telemill.functions.times import utc_day
 from telemill.plans.columns import compute_once
 from telemill.plans.ranking import drop_copies
 from telemill.session import output_folder
@@ -19,19 +19,23 @@ DOCUMENT_SCHEMA = f"""STRUCT<capture_id: BIGINT, exception_class: STRING, messag
     user: {USER}, trace_id: STRING>"""
 
 
-def to_documents(captures: DataFrame) -> DataFrame:
-    """Each capture, unscrubbed, as one line of JSON in `value`, with its `day`.
+def to_documents(events: DataFrame, id_column: str = "capture_id") -> DataFrame:
+    """Each event as one line of JSON in `value`, with its `day`."""
+    return events.selectExpr(f"{event_document(id_column)} AS value", f"{utc_day.sql('occurred_at')} AS day")
 
-    A missing release or server name is written as null. A missing user or trace id is left out.
-    """
-    fields = f"""to_json(struct(
-        capture_id, exception_class, coalesce(message, '') AS message,
-        {format_seconds.sql("occurred_at")} AS occurred_at, environment,
-        {or_json_null.sql("release_version")} AS release, {or_json_null.sql("server_name")} AS server_name,
-        map() AS tags, {user_or_null.sql("explicit_user")} AS user, trace_id), map('ignoreNullFields', 'true'))"""
-    context = f"coalesce({object_text.sql('context_json')}, '{{}}')"
-    return drop_copies(captures, "capture_id").select(
-        with_member(fields, context, key="context").alias("value"), utc_day("occurred_at").alias("day")
+
+def bare_events(captures: DataFrame) -> DataFrame:
+    """Each capture as an event of just what was passed with it, unscrubbed and without frames."""
+    return drop_copies(captures, "capture_id").selectExpr(
+        "capture_id",
+        *event_columns(
+            **{name: name for name in ("exception_class", "occurred_at", "environment", "server_name", "trace_id")},
+            message="coalesce(message, '')",
+            release="release_version",
+            context=f"coalesce({object_text.sql('context_json')}, '{{}}')",
+            tags="'{}'",
+            user=user_or_null.sql("explicit_user"),
+        ),
     )
 
 
@@ -55,7 +59,7 @@ def read_event_store(spark: SparkSession, out_dir: str) -> DataFrame:
 def event_store_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write captures to the JSON event store, and return what is read back from it."""
     out = output_folder(spark, out_dir)
-    documents = to_documents(read_input(spark, data_dir, "error_captures"))
+    documents = to_documents(bare_events(read_input(spark, data_dir, "error_captures")))
     DailyTable(spark, f"{out}/event_documents", text=True).write(documents)
     return read_event_store(spark, out).selectExpr(
         "capture_id",

@@ -100,7 +100,9 @@ def _trails(captures: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
         "install_id", "recorded_at", "crumb_id", "is_clear", "entry", "IF(scrubbed = entry, NULL, scrubbed) AS scrubbed"
     )
     entries = "transform(trail, crumb -> coalesce(IF(scrub_pii, crumb.scrubbed, NULL), crumb.entry))"
-    return attach_trails(errors, crumbs).selectExpr("capture_id", f"IF(size(trail) > 0, {entries}, NULL) AS breadcrumbs")
+    return attach_trails(errors, crumbs).selectExpr(
+        "capture_id", f"IF(size(trail) > 0, {entries}, NULL) AS breadcrumbs"
+    )
 
 
 def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFrame, switches: DataFrame) -> DataFrame:
@@ -110,7 +112,9 @@ def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFram
     Strict privacy comes last, so that the fingerprint is that of the scrubbed message. Trail and
     user are looked up on narrow rows and joined by capture, which no busy install can skew.
     """
-    accepted = enabled(captures, projects, "scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement")
+    accepted = enabled(
+        captures, projects, "scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement"
+    )
     trails = _trails(enabled(captures, projects.where(KEEPS_BREADCRUMBS), "scrub_pii"), breadcrumbs)
     users = with_user(accepted, switches).select("capture_id", "user")
     described = _describe(drop_copies(accepted, "capture_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemill.functions.fingerprints import (
     IDS_AND_NUMBERS,
@@ -11,12 +12,16 @@ from telemill.functions.fingerprints import (
     message_shape,
     normalize_message,
 )
-from telemill.functions.pii import scrub_text
+from telemill.functions.json_values import parse_object
+from telemill.functions.pii import is_sensitive_key, scrub_text
+from telemill.functions.pii_json import HIDDEN
 from telemill.operators.errors.users import with_user
+from telemill.operators.privacy.strict import allowed_fields
+from telemill.operators.settings import with_settings
 from telemill.plans.columns import aggregate, compute_once
 from telemill.plans.joins import lookup
 from telemill.session import materialize, output_folder
-from telemill.sources.inputs import read_input
+from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import Table
 
 ISSUE_KEY = ("project_id", "exception_class", "fingerprint")
@@ -33,7 +38,7 @@ def group_issues(captures: DataFrame, switches: DataFrame) -> DataFrame:
     users = with_user(captures, switches).selectExpr("capture_id", "user.id AS user_id")
     return aggregate(
         issue_events(captures, "install_id", "release_version").join(users, "capture_id"),
-        list(ISSUE_KEY),
+        ISSUE_KEY,
         "count(*) AS event_count",
         "count(DISTINCT user_id) AS affected_users",
         "count(DISTINCT install_id) AS affected_installs",
@@ -87,6 +92,25 @@ def issue_status_by_release(captures: DataFrame) -> DataFrame:
     )
 
 
+def break_down_by_context(captures: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per issue, allowed context key and scrubbed value: its events, and their share of the key's.
+
+    Only the plain values of a project's allow-list are used, so this works under strict privacy too.
+    """
+    known = with_settings(captures.where("context_json IS NOT NULL"), projects, "privacy_allowed_fields", how="inner")
+    fields = allowed_fields.sql(parse_object.sql("context_json"), "privacy_allowed_fields")
+    allowed = compute_once(known, fields=F.expr(f"map_entries(CAST({fields} AS MAP<STRING, STRING>))"))
+    values = (
+        issue_events(allowed.where("fields IS NOT NULL"), "fields")
+        .selectExpr(*ISSUE_KEY, "inline(fields) AS (context_key, value)")
+        .withColumn("context_value", F.when(is_sensitive_key("context_key"), HIDDEN).otherwise(scrub_text("value")))
+    )
+    key = [*ISSUE_KEY, "context_key"]
+    counts = materialize(aggregate(values, [*key, "context_value"], "count(*) AS event_count"))
+    totals = aggregate(counts, key, "sum(event_count) AS key_events")
+    return lookup(counts, totals, key).selectExpr(*counts.columns, "event_count / key_events AS share")
+
+
 def message_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error message reduced to its shape and a one-way fingerprint."""
     captures = read_input(spark, data_dir, "error_captures", spread=True)
@@ -110,3 +134,9 @@ def fingerprint_migration_map(spark: SparkSession, data_dir: str, out_dir: str |
 def release_issue_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which issues each release introduced, inherited or brought back."""
     return issue_status_by_release(read_input(spark, data_dir, "error_captures", spread=True))
+
+
+def issue_context_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that each issue's allowed context fields take, to see whom or what it hits."""
+    captures = read_input(spark, data_dir, "error_captures", spread=True)
+    return break_down_by_context(captures, read_projects(spark, data_dir))

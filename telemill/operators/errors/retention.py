@@ -22,7 +22,9 @@ def judge_reports(reports: DataFrame, now: Column) -> DataFrame:
         "occurred_at",
         f"{micros_between.sql('occurred_at', 'now')} > {MAX_REPORT_AGE} AS expired",
     )
-    newest = top_per_group(aged.where("NOT expired"), ["install_id"], ["occurred_at DESC", "capture_id DESC"], MAX_REPORTS)
+    newest = top_per_group(
+        aged.where("NOT expired"), ["install_id"], ["occurred_at DESC", "capture_id DESC"], MAX_REPORTS
+    )
     return aged.join(newest.select("capture_id", "rank"), "capture_id", "left").selectExpr(
         "capture_id",
         "install_id",

@@ -28,7 +28,10 @@ def list_frames(captures: DataFrame, projects: DataFrame) -> DataFrame:
         .selectExpr("capture_id", "executable_name", "posexplode_outer(frames) AS (index, frame)")
         .where("index IS NOT NULL")
         .selectExpr(
-            "capture_id", "index + 1 AS position", "frame.*", f"{in_app.sql('frame.image', 'executable_name')} AS in_app"
+            "capture_id",
+            "index + 1 AS position",
+            "frame.*",
+            f"{in_app.sql('frame.image', 'executable_name')} AS in_app",
         )
     )
 

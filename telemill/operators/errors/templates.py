@@ -41,7 +41,8 @@ def _slots(shapes: DataFrame) -> DataFrame:
         return f"IF({anchored}, xxhash64(exception_class, {before}, {left}, {after}, {right}), NULL)"
 
     contexts = ", ".join(context(*offsets) for offsets in _CONTEXTS)
-    described = f"transform(words, (word, position) -> struct(position, xxhash64(word) AS word, array({contexts}) AS contexts))"
+    described = f"""transform(words,
+        (word, position) -> struct(position, xxhash64(word) AS word, array({contexts}) AS contexts))"""
     return (
         shapes.selectExpr("exception_class", "fingerprint", f"inline({described})")
         .selectExpr("exception_class", "fingerprint", "position", "word", "explode(contexts) AS context")
@@ -55,11 +56,15 @@ def mine_templates(captures: DataFrame, min_variants: int = 4, min_fixed_share:
     A word becomes a wildcard once `min_variants` different words were seen in one of its contexts.
     A message that would keep less than `min_fixed_share` of its words keeps them all instead.
     """
-    shaped = captures.select("capture_id", "project_id", "exception_class", message_shape("message").alias("normalized"))
+    shaped = captures.select(
+        "capture_id", "project_id", "exception_class", message_shape("message").alias("normalized")
+    )
     evident = replace_in_order("normalized", _EVIDENT_VALUES + _VALUE_RUNS)
     issues = materialize(
         aggregate(shaped, shaped.columns[1:], "count(DISTINCT capture_id) AS event_count").selectExpr(
-            "*", f"{hash_shape.sql('normalized')} AS fingerprint", f"regexp_extract_all({evident}, {_WORDS}, 0) AS words"
+            "*",
+            f"{hash_shape.sql('normalized')} AS fingerprint",
+            f"regexp_extract_all({evident}, {_WORDS}, 0) AS words",
         )
     )
     slots = _slots(issues)
@@ -71,7 +76,9 @@ def mine_templates(captures: DataFrame, min_variants: int = 4, min_fixed_share:
     assigned = materialize(
         lookup(issues, values, shape)
         .selectExpr("*", f"{replace_in_order(chosen, _VALUE_RUNS)} AS template")
-        .select("project_id", *shape, "normalized", "event_count", hash_shape("template").alias("template_id"), "template")
+        .select(
+            "project_id", *shape, "normalized", "event_count", hash_shape("template").alias("template_id"), "template"
+        )
     )
     template = ["project_id", "exception_class", "template_id"]
     totals = aggregate(assigned, template, "count(*) AS template_issues", "sum(event_count) AS template_events")

@@ -75,7 +75,9 @@ def _prior_calls(groups: DataFrame) -> float | None:
 def fit_latency_model(cells: DataFrame) -> DataFrame:
     """Fit the model to `latency_cells`. It is a table of `level`, `group_name` and `effect`."""
     overall = materialize(
-        cells.selectExpr("'overall' AS level", "'{}' AS group_name", "sum(call_count * mean) / sum(call_count) AS effect")
+        cells.selectExpr(
+            "'overall' AS level", "'{}' AS group_name", "sum(call_count * mean) / sum(call_count) AS effect"
+        )
     )
     model, cells = [overall], cells.withColumn("predicted", overall.select("effect").scalar())
     for level in LEVELS:
@@ -90,7 +92,9 @@ def fit_latency_model(cells: DataFrame) -> DataFrame:
         )
         prior = _prior_calls(groups)
         if prior is not None:
-            effects = groups.selectExpr(f"'{level}' AS level", "group_name", f"residual / (calls + {prior!r}D) AS effect")
+            effects = groups.selectExpr(
+                f"'{level}' AS level", "group_name", f"residual / (calls + {prior!r}D) AS effect"
+            )
             model.append(effects)
             cells = _with_effect(cells, effects, level)
     return reduce(DataFrame.union, model)

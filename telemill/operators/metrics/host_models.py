@@ -35,7 +35,7 @@ def forecast_disks(readings: DataFrame) -> DataFrame:
 
 def learn_baselines(readings: DataFrame) -> DataFrame:
     """Each series' `level` (median) and `spread` (median distance from it), which spikes do not move."""
-    valid, series = valid_readings(readings), list(SERIES)
+    valid, series = valid_readings(readings), SERIES
     levels = materialize(aggregate(value_ranks(valid, series, "reading"), series, f"{median('reading')} AS level"))
     distances = lookup(valid, levels, series).selectExpr(*series, "level", "abs(reading - level) AS distance")
     return aggregate(
@@ -57,7 +57,12 @@ def score_hours(readings: DataFrame, baselines: DataFrame) -> DataFrame:
     )
     usable = baselines.where(f"readings >= {MIN_READINGS} AND spread > 0")
     return lookup(hours, usable, SERIES, "inner").selectExpr(
-        *SERIES, "hour", "reading_count", "level", "spread", "greatest(highest - level, level - lowest) / spread AS score"
+        *SERIES,
+        "hour",
+        "reading_count",
+        "level",
+        "spread",
+        "greatest(highest - level, level - lowest) / spread AS score",
     )
 
 

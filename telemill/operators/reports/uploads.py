@@ -69,13 +69,12 @@ def upload_reports(files: DataFrame, projects: DataFrame, attempts: DataFrame, o
     spark = files.sparkSession
     fates = materialize(report_fates(files, projects, attempts))
     reports = files.join(fates.select("file_id", "fate", "upload_order"), "file_id")
-    outgoing = parse_reports(reports.where("upload_order IS NOT NULL")).select(
-        *fates.columns, "event.*", utc_day("launched_at").alias("day")
-    )
+    sent = parse_reports(reports.where("upload_order IS NOT NULL"))
+    outgoing = reduce_events(sent.select(*fates.columns, "event.*", utc_day("launched_at").alias("day")), projects)
     write_all(
         {
             KeyedTable(spark, f"{out_dir}/quarantine/reports", ["file_id"]): reports.where("fate = 'corrupt'"),
-            KeyedTable(spark, f"{out_dir}/outgoing_events", ["file_id"], by_day=True): reduce_events(outgoing, projects),
+            KeyedTable(spark, f"{out_dir}/outgoing_events", ["file_id"], by_day=True): outgoing,
             Table(spark, f"{out_dir}/pending_reports"): reports.where("fate = 'pending'").select(*files.columns),
         }
     )

@@ -42,7 +42,7 @@ def _repeats_and_orphans(spans: DataFrame) -> DataFrame:
 
 def audit_spans(spans: DataFrame) -> DataFrame:
     """Per project, the number of span rows with each defect. A row can have several."""
-    finishes = aggregate(spans.where("is_root"), list(FLOW), "min(record_id) AS finished_by")
+    finishes = aggregate(spans.where("is_root"), FLOW, "min(record_id) AS finished_by")
     counts = aggregate(
         lookup(spans, finishes, FLOW),
         ["project_id"],

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from telemill.functions.histogram import BOUNDS_MS
 from telemill.functions.json_values import members, or_json_null, parse_object, with_member
 from telemill.functions.numbers import to_hundredths
 from telemill.functions.routes import request_name, route_name
@@ -23,7 +26,7 @@ from telemill.sources.tables import DailyTable, write_all
 
 def keep_slow_flows(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> DataFrame:
     """The root (`position` 0) and first 499 earlier spans of every slow flow, with the root's `day`."""
-    own_span = [*FLOW, "span_id"]
+    own_span = ["span_id", *FLOW]
     # Roots are found on a few narrow columns; the wide rows of fast flows then pass one join only.
     slow_roots = (
         flow_roots(first_per_group(spans, own_span, ["record_id"]))
@@ -87,6 +90,32 @@ def export_slow_traces(
     return table.read()
 
 
+def weigh_thresholds(spans: DataFrame, captures: DataFrame, thresholds_ms: Sequence[int] = BOUNDS_MS) -> DataFrame:
+    """Per project and candidate threshold: the finished flows, span rows and traced errors it keeps."""
+    flows = aggregate(
+        spans.where(HAS_DURATION),
+        FLOW,
+        "count(*) AS span_rows",
+        "min_by(duration_ms, record_id) FILTER (WHERE is_root) AS root_ms",
+    ).where("root_ms IS NOT NULL")
+    errors = aggregate(captures.where("trace_id IS NOT NULL"), FLOW, "count(DISTINCT capture_id) AS errors")
+    candidates = f"explode(array({', '.join(map(str, thresholds_ms))})) AS threshold_ms"
+    weighed = flows.join(errors, list(FLOW), "left").selectExpr("*", candidates)
+    return aggregate(
+        weighed.selectExpr("*", "int(root_ms >= threshold_ms) AS kept"),
+        ["project_id", "threshold_ms"],
+        "count(*) AS flow_count",
+        "sum(kept) AS flows_kept",
+        "sum(kept * span_rows) / sum(span_rows) AS span_share",
+        "sum(kept * errors) / sum(errors) AS error_share",
+    )
+
+
+def trace_threshold_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each slow-trace threshold would cost in spans, and how many errors would keep their trace."""
+    return weigh_thresholds(read_input(spark, data_dir, "spans"), read_input(spark, data_dir, "error_captures"))
+
+
 def slow_trace_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble spans into finished traces and export the slow ones, bounded and safe to send."""
     spans, projects = read_input(spark, data_dir, "spans"), read_projects(spark, data_dir)

@@ -68,13 +68,13 @@ def pair_errors(captures: DataFrame, projects: DataFrame) -> DataFrame:
 def find_error_origins(spans: DataFrame, captures: DataFrame) -> DataFrame:
     """For each trace that failed in several projects, the first error of the deepest of them."""
     first_errors = aggregate(
-        captures.where("trace_id IS NOT NULL"), list(FLOW), "min(struct(occurred_at, capture_id, exception_class)) AS error"
+        captures.where("trace_id IS NOT NULL"), FLOW, "min(struct(occurred_at, capture_id, exception_class)) AS error"
     )
     # Trees are built only for the few traces that have errors in more than one project.
     shared = first_errors.groupBy("trace_id").count().where("count > 1")
     links = spans.select("record_id", *FLOW, "span_id", "parent_span_id", "is_root")
     trees = span_trees(materialize(lookup(links, shared, ["trace_id"], "left_semi")), "project_id", "is_root")
-    depths = aggregate(trees.where("is_root AND depth IS NOT NULL"), list(FLOW), "max(depth) AS depth")
+    depths = aggregate(trees.where("is_root AND depth IS NOT NULL"), FLOW, "max(depth) AS depth")
     traces = aggregate(
         first_errors.join(depths, list(FLOW)),
         ["trace_id"],

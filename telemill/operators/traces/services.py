@@ -53,7 +53,9 @@ def map_dependencies(spans: DataFrame, captures: DataFrame) -> DataFrame:
         )
     )
     edge = ["caller_project_id", "callee_project_id"]
-    totals = aggregate(calls, edge, "count(*) AS call_count", "count(failed) AS error_calls", "avg(finite_ms) AS mean_ms")
+    totals = aggregate(
+        calls, edge, "count(*) AS call_count", "count(failed) AS error_calls", "avg(finite_ms) AS mean_ms"
+    )
     ranks = value_ranks(calls.where("finite_ms IS NOT NULL"), edge, "finite_ms")
     return totals.join(aggregate(ranks, edge, f"{nearest_rank('finite_ms', 95)} AS p95_ms"), edge, "left")
 

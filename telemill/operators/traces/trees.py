@@ -71,7 +71,9 @@ def critical_paths(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> Dat
     return (
         climb(chains, sizes_from=spans)
         .where("top_tag IS NOT NULL")
-        .selectExpr("trace_id", "top_tag AS root_span_id", "depth AS step", "span_id", "project_id", "span_name", "duration_ms")
+        .selectExpr(
+            "trace_id", "top_tag AS root_span_id", "depth AS step", "span_id", "project_id", "span_name", "duration_ms"
+        )
     )
 
 
@@ -109,7 +111,7 @@ def self_times(spans: DataFrame) -> DataFrame:
     )
     return aggregate(
         clipped,
-        list(SPAN),
+        SPAN,
         "count_if(NOT is_head) AS child_count",
         "max(IF(is_head, total_us, 0)) AS total_us",
         "sum(IF(is_head OR new_until <= new_from, 0, new_until - new_from)) AS covered_us",

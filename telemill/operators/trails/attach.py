@@ -106,7 +106,12 @@ def error_breadcrumb_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error with the last thirty breadcrumbs that led up to it."""
     errors = read_input(spark, data_dir, "error_captures").select("capture_id", "install_id", "occurred_at")
     crumbs = read_input(spark, data_dir, "breadcrumbs").selectExpr(
-        "install_id", "recorded_at", "crumb_id", "is_clear", f"coalesce(category, '{DEFAULT_CATEGORY}') AS category", "message"
+        "install_id",
+        "recorded_at",
+        "crumb_id",
+        "is_clear",
+        f"coalesce(category, '{DEFAULT_CATEGORY}') AS category",
+        "message",
     )
     return attach_trails(errors.distinct(), crumbs.distinct()).selectExpr(
         "capture_id",

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemill.functions.json_values import or_json_null, with_member
-from telemill.functions.times import format_seconds
+from telemill.functions.events import trail_document
 from telemill.operators.settings import KEEPS_BREADCRUMBS, with_settings
 from telemill.operators.trails.entries import TRAIL_LENGTH, after_last_clear, trail_entries
 from telemill.plans.columns import aggregate
@@ -23,18 +22,14 @@ def current_trails(breadcrumbs: DataFrame, projects: DataFrame, length: int = TR
     An install whose trail was just cleared keeps its row, with an empty trail.
     """
     tracked = with_settings(breadcrumbs, projects.where(KEEPS_BREADCRUMBS), "scrub_pii", how="inner")
-    newest = top_per_group(tracked.drop("received_at").distinct(), _INSTALL, ["recorded_at DESC", "crumb_id DESC"], length)
+    once = tracked.drop("received_at").distinct()
+    newest = top_per_group(once, _INSTALL, ["recorded_at DESC", "crumb_id DESC"], length)
     crumb = "struct(rank, crumb_id, is_clear, IF(scrub_pii, scrubbed, entry) AS entry)"
-    trails = aggregate(
-        trail_entries(newest), _INSTALL, f"{after_last_clear.sql(f'sort_array(collect_list({crumb}), false)')} AS crumbs"
-    )
-    fields = f"""to_json(struct(entry.category, {or_json_null.sql("entry.message")} AS message, entry.level,
-        {format_seconds.sql("entry.timestamp")} AS timestamp))"""
-    documents = f"transform(crumbs.entry, entry -> {with_member.sql(fields, 'entry.data', key='data')})"
-    return trails.selectExpr(
+    trail = after_last_clear.sql(f"sort_array(collect_list({crumb}), false)")
+    return aggregate(trail_entries(newest), _INSTALL, f"{trail} AS crumbs").selectExpr(
         *_INSTALL,
         "transform(crumbs, crumb -> struct(crumb.crumb_id, crumb.entry)) AS crumbs",
-        f"concat('[', array_join({documents}, ','), ']') AS trail_json",
+        f"{trail_document.sql('crumbs.entry')} AS trail_json",
     )
 
 

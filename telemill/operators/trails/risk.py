@@ -40,7 +40,9 @@ class RiskModel:
         return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        return spark.range(0, 1, 1, 1).select(F.inline(F.array(F.from_json(F.lit(json.dumps(asdict(self))), _MODEL_SCHEMA))))
+        return spark.range(0, 1, 1, 1).select(
+            F.inline(F.array(F.from_json(F.lit(json.dumps(asdict(self))), _MODEL_SCHEMA)))
+        )
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> RiskModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,6 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline_outer(F.array(computed)))
 
 
-def aggregate(rows: DataFrame, by: list[str | Column], *measures: str) -> DataFrame:
+def aggregate(rows: DataFrame, by: Sequence[str | Column], *measures: str) -> DataFrame:
     """Group `rows` and compute `measures`, each a SQL aggregate with its alias."""
     return rows.groupBy(*by).agg(*map(F.expr, measures))

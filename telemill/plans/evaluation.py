@@ -23,7 +23,7 @@ def area_under_roc(rows: DataFrame, by: Sequence[str], score: str, label: str) -
     tallies = aggregate(rows, [*by, score], f"count_if({label}) AS positives", f"count_if(NOT {label}) AS negatives")
     return aggregate(
         in_order(tallies, by, [score]).scan(not_above=running("sum", "negatives")).rows,
-        list(by),
+        by,
         "sum(positives) AS positives",
         "sum(negatives) AS negatives",
         "try_divide(sum(positives * (not_above - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc",

@@ -134,7 +134,8 @@ def _climb_by_joins(nodes: DataFrame) -> DataFrame:
         "path": "_reach.path",
         "subtree_size": "1 + coalesce(_below, 0)",
     }
-    return _with_sizes_below(reduce(DataFrame.union, [*arrived, climbing]), reduce(DataFrame.union, handed_up)).selectExpr(
+    everyone = reduce(DataFrame.union, [*arrived, climbing])
+    return _with_sizes_below(everyone, reduce(DataFrame.union, handed_up)).selectExpr(
         *linked.columns, *(f"IF(_reach.above IS NULL, {value}, NULL) AS {name}" for name, value in results.items())
     )
 

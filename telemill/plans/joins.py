@@ -33,7 +33,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     sides = left.selectExpr(*on, "true AS _left").unionByName(right.selectExpr(*on, "false AS _left"))
     grids = aggregate(
         sides,
-        list(on),
+        on,
         f"int(ceil(count_if(_left) / {tile_rows})) AS _height",
         f"int(ceil(count_if(NOT _left) / {tile_rows})) AS _width",
     ).where("least(_height, _width) > 0 AND greatest(_height, _width) > 1")

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, rank: str = "rank") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, rank: str = "rank"
+) -> DataFrame:
     """The first `count` rows of each group by the SQL sort keys `order`, numbered from 1 in `rank`."""
     numbering = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}) AS {rank}"
     return rows.selectExpr("*", numbering).where(f"{rank} <= {count}")

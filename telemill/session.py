@@ -22,12 +22,19 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Applied only where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # Telemetry compresses well and is costly per row, so even a small shuffle partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library depends on. The readers in `sources` call this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -5,13 +5,14 @@ that make up the table from then on. A job that stops half-way therefore changes
 reader sees, and nothing is ever overwritten or deleted: `unused_folders` names what a storage
 lifecycle rule may remove. A table has one writer at a time.
 
-    <table>/write=00000002-1f3a9c0e/day=2026-03-02/part-....parquet
+    <table>/write=00000002-0-1f3a9c0e/day=2026-03-02/part-....parquet
     <table>/_commits/00000002.json
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
 import json
 import uuid
 from collections import Counter
@@ -46,6 +47,10 @@ def _day_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _merges_of(folder: str) -> int:
+    return int(folder.split("-")[1])
+
+
 class Table:
     """A table that every write replaces whole.
 
@@ -113,8 +118,8 @@ class Table:
     def _days_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._at(write).names() if name.startswith("day=")]
 
-    def _stage(self, before: Commit, rows: DataFrame) -> list[str]:
-        write = f"write={before.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+    def _stage(self, before: Commit, rows: DataFrame, merges: int = 0) -> list[str]:
+        write = f"write={before.number + 1:08d}-{merges}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives each day few files, and still splits a heavy day over many tasks.
         writer = rows.hint("rebalance", "day").write.partitionBy("day") if self.by_day else rows.write
         writer.format(self.file_format).save(f"{self.path}/{write}")
@@ -155,34 +160,39 @@ class DailyTable(Table):
 
 
 class AppendTable(Table):
-    """A table that every write adds to. Number the loads to make a repeated one harmless."""
+    """A table that every write adds to. Number the loads to make a repeated one harmless.
+
+    So that a stream does not leave ever more small folders, `merge_every` writes to a day are
+    merged into one, as many of those into one again, and so on.
+    """
+
+    merge_every = 24
 
     def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
         return folders
 
+    def _after_write(self) -> None:
+        for merges in itertools.count():
+            before = self.last_commit()
+            newest = [folder for folder in before.folders if _merges_of(folder) <= merges]
+            per_day = Counter(map(_day_of, newest))
+            crowded = [folder for folder in newest if per_day[_day_of(folder)] >= self.merge_every]
+            if not crowded:
+                return
+            rows = self._read(before, crowded)
+            others = [folder for folder in before.folders if folder not in crowded]
+            self._commit(before, rows, others + self._stage(before, rows, merges + 1))
+
 
 class KeyedTable(AppendTable):
     """A table with one row per `key`, in which a write is an upsert. A key must keep its day.
 
-    A write costs only the rows that change, and readers take the newest row of each key. Once
-    `max_writes` have piled up in a day, or in a table without days, they are merged into one.
+    A write costs only the rows that change; readers take the newest row of each key.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], *, by_day: bool = False, max_writes: int = 24
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, by_day: bool = False):
         super().__init__(spark, path, by_day=by_day)
         self.key = key
-        self.max_writes = max_writes
-
-    def _after_write(self) -> None:
-        before = self.last_commit()
-        writes = Counter(map(_day_of, before.folders))
-        crowded = [folder for folder in before.folders if writes[_day_of(folder)] >= self.max_writes]
-        if crowded:
-            rows = self._read(before, crowded)
-            others = [folder for folder in before.folders if folder not in crowded]
-            self._commit(before, rows, others + self._stage(before, rows))
 
 
 def write_all(writes: Mapping[Table, DataFrame], load: int | None = None) -> None:

@@ -11,15 +11,15 @@ from telemill.operators.changes.log import IDENTITY, clean_changes
 from telemill.operators.delivery.bodies import ENDPOINTS, open_bodies, refusals, skipped, unpack_items
 from telemill.operators.reports.files import IS_REPORT, parse_reports
 from telemill.plans.columns import aggregate
-from telemill.plans.joins import lookup
-from telemill.plans.ranking import first_per_group
 from telemill.session import cached, output_folder
 from telemill.sources.inputs import stream_input
 from telemill.sources.tables import AppendTable, KeyedTable, read_table, write_all
-from telemill.streaming.runner import first_sightings, start_stream, wait_for
+from telemill.streaming.runner import first_sightings, side_by_side, start_stream, unpack_sides, wait_for
 
 METRIC_ENDPOINTS = ("custom_metrics", "infrastructure_metrics")
 
+_FILE = ["install_id", "file_path"]
+
 
 def start_metric_ingest(requests: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the valid entries of posted metric batches to `live/metrics`, and quarantine the rest."""
@@ -39,45 +39,43 @@ def start_metric_ingest(requests: DataFrame, out_dir: str, every: str | None = N
 
 
 def start_report_files(files: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep one event per install and file in `live/reports`, from its sighting with the lowest id.
+    """Keep one event per install and file in `live/reports`, and count its sightings beside it.
 
-    Events are large, so the stored table is the memory of what was seen, not the state store.
+    The state holds only each file's count and lowest id. The rows themselves bypass it, and one is
+    parsed only if it has that id.
     """
-    spark, file = files.sparkSession, ["install_id", "file_path"]
-    reports = KeyedTable(spark, f"{out_dir}/live/reports", file)
+    spark, reports = files.sparkSession, files.where(IS_REPORT)
+    events = KeyedTable(spark, f"{out_dir}/live/reports", _FILE)
+    sightings = KeyedTable(spark, f"{out_dir}/live/report_sightings", _FILE)
     quarantine = AppendTable(spark, f"{out_dir}/quarantine/live_reports")
+    seen = aggregate(reports, _FILE, "min(file_id) AS file_id", "count(*) AS sightings")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        with cached(parse_reports(batch)) as parsed:
-            seen = parsed.selectExpr(*file, "1L AS sightings", "file_id", "project_id", "report_kind", "event")
-            if reports.exists():
-                seen = seen.unionByName(reports.read().join(seen.select(*file).distinct(), file, "left_semi"))
-            merged = aggregate(
-                seen,
-                file,
-                "sum(sightings) AS sightings",
-                "min_by(struct(file_id, project_id, report_kind, event), file_id) AS first",
-            ).select(*file, "sightings", "first.*")
-            write_all({quarantine: parsed.where("report_kind = 'corrupt'").drop("event"), reports: merged}, number)
+        with cached(batch):
+            counts, rows = unpack_sides(batch)
+            parsed = parse_reports(rows.join(counts, "file_id", "left_semi"))
+            corrupt = parsed.where("report_kind = 'corrupt'").drop("event")
+            taken = parsed.select(*_FILE, "project_id", "report_kind", "event")
+            write_all({quarantine: corrupt, events: taken, sightings: counts}, number)
 
-    return start_stream(files.where(IS_REPORT), out_dir, "reports", take_in, every=every)
+    return start_stream(side_by_side(seen, reports), out_dir, "reports", take_in, every=every, mode="update")
 
 
 def start_change_dedupe(records: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append the first received copy of each change to `live/changes`.
+    """Keep the first received copy of each change in `live/changes`.
 
-    `dropDuplicates` would keep any copy within a batch, so each batch is ranked and then checked
-    against the keys in the table, which thereby also remembers them across restarts.
+    `dropDuplicates` would keep any copy within a batch, so the state holds each key's first one.
+    Changes without a key have no copies and bypass it.
     """
-    changes = AppendTable(records.sparkSession, f"{out_dir}/live/changes")
-
-    def append_new(batch: DataFrame, number: int) -> None:
-        firsts = first_per_group(batch, IDENTITY, ["received_at", "change_id"])
-        if changes.exists():
-            firsts = lookup(firsts, changes.read().select(*IDENTITY), IDENTITY, "left_anti")
-        changes.write(firsts, number)
-
-    return start_stream(clean_changes(records), out_dir, "changes", append_new, every=every)
+    changes = clean_changes(records)
+    firsts = aggregate(
+        changes.where("idempotency_key IS NOT NULL"),
+        ["project_id", "idempotency_key"],
+        "min_by(struct(*), struct(received_at, change_id)) AS first",
+    ).select("first.*")
+    table = KeyedTable(records.sparkSession, f"{out_dir}/live/changes", IDENTITY)
+    kept = firsts.union(changes.where("idempotency_key IS NULL"))
+    return start_stream(kept, out_dir, "changes", table.write, every=every, mode="update")
 
 
 def stream_metric_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,9 +89,9 @@ def stream_report_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Take in report files as they appear, both kinds into one event table and none twice."""
     out = output_folder(spark, out_dir)
     wait_for(start_report_files(stream_input(spark, data_dir, "report_files"), out))
-    return read_table(spark, f"{out}/live/reports").selectExpr(
-        "install_id",
-        "file_path",
+    sightings, events = read_table(spark, f"{out}/live/report_sightings"), read_table(spark, f"{out}/live/reports")
+    return sightings.join(events, _FILE).selectExpr(
+        *_FILE,
         "file_id",
         "sightings",
         "report_kind",

@@ -10,7 +10,7 @@ from telemill.functions.times import MINUTE, period_number
 from telemill.session import cached, output_folder
 from telemill.sources.inputs import stream_input
 from telemill.sources.tables import AppendTable, read_table, write_all
-from telemill.streaming.runner import first_sightings, start_stream, wait_for
+from telemill.streaming.runner import first_sightings, side_by_side, start_stream, unpack_sides, wait_for
 
 REACH_MINUTES = 10
 
@@ -53,15 +53,14 @@ def start_error_trace_link(
     seen = AppendTable(spark, f"{out_dir}/live/traced_errors")
     traced = captures.where("trace_id IS NOT NULL").select("capture_id", "trace_id", "project_id", "received_at")
     errors = first_sightings(traced.withWatermark("received_at", "1 minute"), ["capture_id", "received_at"])
-    decided = _join_to_roots(errors, spans).withColumn("is_link", F.lit(True))
-    noted = traced.selectExpr("capture_id", "trace_id", "false AS is_link")
+    rows = side_by_side(_join_to_roots(errors, spans), traced.select("capture_id", "trace_id"))
 
     def append(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            arrivals = batch.where("NOT is_link").select("capture_id", "trace_id")
-            write_all({links: batch.where("is_link").drop("is_link"), seen: arrivals}, number)
+            decided, arrived = unpack_sides(batch)
+            write_all({links: decided, seen: arrived}, number)
 
-    return start_stream(decided.unionByName(noted, allowMissingColumns=True), out_dir, "error_links", append, every=every)
+    return start_stream(rows, out_dir, "error_links", append, every=every)
 
 
 def read_error_links(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -45,6 +45,17 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two streams as one, so that a single query hands their batches to its handler together."""
+    sides = first.selectExpr("struct(*) AS first"), second.selectExpr("struct(*) AS second")
+    return DataFrame.unionByName(*sides, allowMissingColumns=True)
+
+
+def unpack_sides(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of a batch of `side_by_side`."""
+    return batch.where("first IS NOT NULL").select("first.*"), batch.where("second IS NOT NULL").select("second.*")
+
+
 def with_carried(batch: DataFrame, carry: Table) -> DataFrame:
     """A batch together with the rows that the batch before it left in `carry`."""
     return batch.unionByName(carry.read().select(*batch.columns)) if carry.exists() else batch

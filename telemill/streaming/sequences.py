@@ -21,10 +21,10 @@ from telemill.operators.trails.entries import TRAIL_LENGTH
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group, top_per_group
-from telemill.session import cached, output_folder
+from telemill.session import cached, materialize, output_folder
 from telemill.sources.inputs import stream_input
 from telemill.sources.tables import AppendTable, Table, read_table, write_all
-from telemill.streaming.runner import start_stream, wait_for, with_carried
+from telemill.streaming.runner import first_sightings, side_by_side, start_stream, unpack_sides, wait_for, with_carried
 
 
 def _slow_flows(roots: DataFrame, members: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def _slow_flows(roots: DataFrame, members: DataFrame) -> DataFrame:
     once = aggregate(earlier, [*FLOW, "span_id"], "min(arrival) AS arrival")
     listed = aggregate(
         top_per_group(once, FLOW, ["arrival"], MAX_FLOW_SPANS - 1),
-        list(FLOW),
+        FLOW,
         "sort_array(collect_list(struct(rank, span_id))).span_id AS span_ids",
     )
     return (
@@ -52,28 +52,37 @@ def _slow_flows(roots: DataFrame, members: DataFrame) -> DataFrame:
 def start_trace_assembly(
     spans: DataFrame, out_dir: str, every: str | None = None, threshold_ms: float = SLOW_TRACE_MS
 ) -> StreamingQuery:
-    """Collect each flow's spans until its root arrives, and append the slow flows to `live/slow_traces`."""
+    """Collect each flow's spans until its root arrives, and append the slow flows to `live/slow_traces`.
+
+    The state store remembers every flow's first root, so that a straggler never starts it again.
+    """
     spark = spans.sparkSession
     traces = AppendTable(spark, f"{out_dir}/live/slow_traces")
     unfinished = Table(spark, f"{out_dir}/carry/unfinished_spans")
-    finished = AppendTable(spark, f"{out_dir}/carry/finished_flows")
     is_slow = f"root.duration_ms >= {threshold_ms}"
 
     def assemble(batch: DataFrame, number: int) -> None:
-        if finished.exists():
-            batch = lookup(batch, finished.read(), FLOW, "left_anti")
-        first_roots = aggregate(batch.where("is_root"), list(FLOW), "min(struct(arrival, span_id, duration_ms)) AS root")
-        with cached(first_roots) as roots:
-            children = batch.where("NOT is_root").select(*FLOW, "span_id", "arrival")
+        with cached(batch):
+            roots, rows = unpack_sides(batch)
+            children = rows.where("NOT is_root").select(*FLOW, "span_id", "arrival")
             members = lookup(with_carried(children, unfinished), roots, FLOW)
             waiting = first_per_group(members.where("root IS NULL").drop("root"), [*FLOW, "span_id"], ["arrival"])
-            slow = _slow_flows(roots.where(is_slow), members.where(is_slow))
-            write_all({traces: slow, unfinished: waiting, finished: roots.select(*FLOW)}, number)
+            new_roots = rows.where("is_root").select("arrival.record_id")
+            just_finished = roots.where(is_slow).join(new_roots, F.expr("root.arrival.record_id = record_id"), "semi")
+            write_all({traces: _slow_flows(just_finished, members.where(is_slow)), unfinished: waiting}, number)
 
-    rows = spans.where(HAS_DURATION).selectExpr(
+    timed = spans.where(HAS_DURATION).selectExpr(
         *FLOW, "span_id", "is_root", "duration_ms", "struct(received_at, record_id) AS arrival"
     )
-    return start_stream(rows, out_dir, "slow_traces", assemble, every=every)
+    first_root = "min(struct(arrival, span_id, duration_ms)) FILTER (WHERE is_root) AS root"
+    finished = aggregate(timed, FLOW, first_root).where("root IS NOT NULL")
+    return start_stream(side_by_side(finished, timed), out_dir, "slow_traces", assemble, every=every, mode="update")
+
+
+def _passed_by(rows: DataFrame) -> str:
+    """SQL for whether a stream that has delivered `rows` is strictly past a row's time of arrival."""
+    newest = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    return "false" if newest is None else f"(unix_micros(received_at) < {newest})"
 
 
 def start_breadcrumb_trails(
@@ -88,28 +97,27 @@ def start_breadcrumb_trails(
     settled = AppendTable(spark, f"{out_dir}/live/error_trails")
     waiting = Table(spark, f"{out_dir}/carry/waiting_errors")
     recent = Table(spark, f"{out_dir}/carry/recent_breadcrumbs")
-    crumb_columns = ["install_id", "received_at", "crumb_id", "is_clear", "message"]
-    error_columns = ["install_id", "received_at", "capture_id"]
-
-    def passed_by(rows: DataFrame) -> str:
-        newest = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        return "false" if newest is None else f"(unix_micros(received_at) < {newest})"
 
     def attach(batch: DataFrame, number: int) -> None:
-        crumbs = with_carried(batch.where("crumb_id IS NOT NULL").select(*crumb_columns), recent).distinct()
-        errors = with_carried(batch.where("capture_id IS NOT NULL").select(*error_columns), waiting).distinct()
-        is_final, is_history = passed_by(crumbs), passed_by(errors)
-        if settled.exists():
-            errors = errors.join(settled.read(), "capture_id", "left_anti")
-        history = top_per_group(crumbs.where(is_history), ["install_id"], ["received_at DESC", "crumb_id DESC"], TRAIL_LENGTH)
-        needed = history.drop("rank").union(crumbs.where(f"NOT {is_history}"))
-        trails = attach_trails(errors, crumbs, "received_at", "received_at").selectExpr(
-            *error_columns, "trail.crumb_id AS crumb_ids", "try_element_at(trail, -1).message AS last_message"
-        )
-        with cached(trails):
-            write_all({settled: trails.where(is_final), waiting: trails.where(f"NOT {is_final}"), recent: needed}, number)
+        with cached(batch):
+            new_crumbs, new_errors = unpack_sides(batch)
+            crumbs, errors = with_carried(new_crumbs, recent).distinct(), with_carried(new_errors, waiting)
+            is_final, is_history = _passed_by(crumbs), _passed_by(errors)
+            newest_first = ["received_at DESC", "crumb_id DESC"]
+            history = top_per_group(crumbs.where(is_history), ["install_id"], newest_first, TRAIL_LENGTH)
+            needed = history.drop("rank").union(crumbs.where(f"NOT {is_history}"))
+            trails = materialize(
+                attach_trails(errors, crumbs, "received_at", "received_at").selectExpr(
+                    *errors.columns, "trail.crumb_id AS crumb_ids", "try_element_at(trail, -1).message AS last_message"
+                )
+            )
+            done, undecided = trails.where(is_final), trails.where(f"NOT {is_final}")
+            write_all({settled: done, waiting: undecided, recent: needed}, number)
 
-    rows = breadcrumbs.select(*crumb_columns).unionByName(captures.select(*error_columns), allowMissingColumns=True)
+    rows = side_by_side(
+        breadcrumbs.select("install_id", "received_at", "crumb_id", "is_clear", "message"),
+        first_sightings(captures.select("install_id", "received_at", "capture_id"), ["capture_id"]),
+    )
     return start_stream(rows, out_dir, "error_trails", attach, every=every)
 
 
@@ -160,7 +168,9 @@ def stream_trace_assembly(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_breadcrumb_trails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach the current breadcrumb trail to each error as both arrive."""
     out = output_folder(spark, out_dir)
-    breadcrumbs, captures = stream_input(spark, data_dir, "breadcrumbs"), stream_input(spark, data_dir, "error_captures")
+    breadcrumbs, captures = stream_input(spark, data_dir, "breadcrumbs"), stream_input(
+        spark, data_dir, "error_captures"
+    )
     wait_for(start_breadcrumb_trails(breadcrumbs, captures, out))
     return read_error_trails(spark, out)
 

@@ -20,7 +20,7 @@ MAX_TITLE_LENGTH = 200
 def start_host_latest(readings: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each host's latest and peak reading per metric in `live/hosts`."""
     current = aggregate(
-        valid_readings(readings), list(SERIES), *LATEST, "count(*) AS reading_count", "max(reading) AS peak_reading"
+        valid_readings(readings), SERIES, *LATEST, "count(*) AS reading_count", "max(reading) AS peak_reading"
     )
     hosts = KeyedTable(readings.sparkSession, f"{out_dir}/live/hosts", SERIES)
     return start_stream(current, out_dir, "hosts", hosts.write, every=every, mode="update")

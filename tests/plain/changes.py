@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from datetime import timedelta
+from statistics import geometric_mean
 
 from tests.plain import rules
 from tests.plain.errors import first_seen
@@ -23,7 +25,8 @@ def _kept(data) -> list:
 
 
 def _kind(change) -> str:
-    return change.kind if change.kind in ("feature_flag", "config", "migration", "dependency", "infrastructure") else "other"
+    known = ("feature_flag", "config", "migration", "dependency", "infrastructure")
+    return change.kind if change.kind in known else "other"
 
 
 def change_log_merge(data):
@@ -52,12 +55,14 @@ def change_error_impact(data):
         times = [error.occurred_at for error in errors[by(PLACE)(change)]]
         before = [time for time in times if change.occurred_at - HOUR <= time < change.occurred_at]
         after = [time for time in times if change.occurred_at <= time < change.occurred_at + HOUR]
-        yield change.change_id, *by(PLACE)(change), change.occurred_at, len(before), len(after), min(after, default=None)
+        counts = len(before), len(after)
+        yield change.change_id, *by(PLACE)(change), change.occurred_at, *counts, min(after, default=None)
 
 
 def issue_suspect_change(data):
     changes = groups(sorted(_kept(data), key=by("occurred_at change_id")), PLACE)
-    for key, errors in groups(data.errors, lambda e: (*by(PLACE)(e), e.exception_class, rules.fingerprint(e.message))).items():
+    issues = groups(data.errors, lambda e: (*by(PLACE)(e), e.exception_class, rules.fingerprint(e.message)))
+    for key, errors in issues.items():
         first = first_seen(errors)
         near = [change for change in changes[key[:2]] if first - HOUR <= change.occurred_at <= first]
         suspect = (near[-1].change_id, strip(near[-1].title)[:200]) if near else (None, None)
@@ -76,3 +81,18 @@ def project_timeline(data):
             times = rules.finite_ms(calls[key])
             mean = sum(times) / len(times) if times else None
             yield *key, len(errors[key]), len(changes[key]), len(times), mean, sorted(set(map(_kind, changes[key])))
+
+
+def change_latency_impact(data):
+    excess = defaultdict(list)
+    calls = [timing for timing in data.timings if 0 < timing.duration_ms < math.inf]
+    for key, timings in groups(calls, f"{PLACE} transaction_name").items():
+        usual = geometric_mean(timing.duration_ms for timing in timings)
+        excess[key[:2]] += [(timing.recorded_at, timing.duration_ms / usual) for timing in timings]
+    for change in _kept(data):
+        before, after = (
+            [ratio for time, ratio in excess[by(PLACE)(change)] if start <= time < start + HOUR]
+            for start in (change.occurred_at - HOUR, change.occurred_at)
+        )
+        slowdown = geometric_mean(after) / geometric_mean(before) if before and after else None
+        yield change.change_id, *by(PLACE)(change), change.occurred_at, len(before), len(after), slowdown

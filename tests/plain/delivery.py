@@ -12,7 +12,12 @@ from tests.plain import rules
 from tests.plain.reports import pending_report_upload
 from tests.plain.rules import by, groups, is_number, string
 
-ITEM_KEYS = {"performance_samples": "samples", "custom_metrics": "metrics", "infrastructure_metrics": "metrics", "spans": "spans"}
+ITEM_KEYS = {
+    "performance_samples": "samples",
+    "custom_metrics": "metrics",
+    "infrastructure_metrics": "metrics",
+    "spans": "spans",
+}
 
 
 def _results(data):
@@ -57,7 +62,8 @@ def performance_delivery_ledger(data):
     def fate(timing):
         return next((result for a, result in flushes[timing.install_id] if a.attempted_at >= timing.recorded_at), None)
 
-    for key, timings in groups(data.timings, lambda t: (t.project_id, t.transaction_name, rules.bucket(t.duration_ms))).items():
+    cells = groups(data.timings, lambda t: (t.project_id, t.transaction_name, rules.bucket(t.duration_ms)))
+    for key, timings in cells.items():
         fates = Counter(map(fate, timings))
         yield *key, len(timings), fates["delivered"], fates["rejected"], fates["gave_up"], fates[None]
 
@@ -68,7 +74,8 @@ def items_of(request) -> list[dict] | None:
 
 
 def _is_storable(endpoint: str, item: dict) -> bool:
-    name, number = ("transaction_name", "request_count") if endpoint == "performance_samples" else ("metric_name", "value")
+    is_sample = endpoint == "performance_samples"
+    name, number = ("transaction_name", "request_count") if is_sample else ("metric_name", "value")
     has_host = endpoint != "infrastructure_metrics" or bool(string(item.get("hostname")))
     return endpoint == "spans" or isinstance(item.get(name), str) and is_number(item.get(number)) and has_host
 
@@ -101,5 +108,6 @@ def stream_metric_ingest(data):
     for request in [request for request in data.requests if ITEM_KEYS.get(request.endpoint) == "metrics"]:
         for position, item in enumerate(items_of(request) or [], 1):
             if _is_storable(request.endpoint, item) and math.isfinite(item["value"]):
-                entry = item["metric_name"], float(item["value"]), string(item.get("hostname")), _time(item.get("recorded_at"))
+                host, time = string(item.get("hostname")), _time(item.get("recorded_at"))
+                entry = item["metric_name"], float(item["value"]), host, time
                 yield request.request_id, position, request.project_id, request.endpoint, *entry

@@ -122,7 +122,9 @@ def culprit_frames(data):
 
 def stacks_by_id(data) -> dict[int, tuple]:
     """Project, symbols and number of captures."""
-    stacks = groups(data.errors, lambda e: (e.project_id, frozenset(symbol for _, symbol in rules.frames(e.call_stack))))
+    stacks = groups(
+        data.errors, lambda e: (e.project_id, frozenset(symbol for _, symbol in rules.frames(e.call_stack)))
+    )
     return {min(e.capture_id for e in errors): (*key, len(errors)) for key, errors in stacks.items() if key[1]}
 
 

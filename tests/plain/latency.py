@@ -15,7 +15,8 @@ RELEASE = by("project_id environment release_version")
 
 def performance_sample_flush(data):
     def sample(timing):
-        name = route(timing.transaction_name) if data.project[timing.project_id].strict_privacy else timing.transaction_name
+        strict = data.project[timing.project_id].strict_privacy
+        name = route(timing.transaction_name) if strict else timing.transaction_name
         minute = timing.recorded_at.replace(second=0, microsecond=0)
         return *RELEASE(timing), name, minute, minute + timedelta(minutes=1)
 
@@ -27,7 +28,9 @@ def performance_sample_flush(data):
 
 
 def latency_drilldown(data):
-    timed = [(*RELEASE(t), route(t.transaction_name), t.duration_ms) for t in data.timings if math.isfinite(t.duration_ms)]
+    timed = [
+        (*RELEASE(t), route(t.transaction_name), t.duration_ms) for t in data.timings if math.isfinite(t.duration_ms)
+    ]
     for level in (1, 2, 3, 4):
         for key, rows in groups(timed, lambda row, level=level: row[:level]).items():
             times = [row[-1] for row in rows]

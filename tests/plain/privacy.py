@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 
 import regex
 
@@ -72,6 +73,17 @@ def allowed_members(fields, project) -> dict:
     return {key: value for key, value in members if key in project.privacy_allowed_fields and _is_plain(value)}
 
 
+def issue_context_breakdown(data):
+    values = defaultdict(Counter)
+    for error in [error for error in data.errors if error.project_id in data.project]:
+        fields = allowed_members(parse(error.context_json), data.project[error.project_id])
+        for key, value in fields.items():
+            text = value if isinstance(value, str) else json.dumps(value).removesuffix(".0")
+            issue = error.project_id, error.exception_class, rules.fingerprint(error.message)
+            values[*issue, key][rules.scrub_value({key: text})[key]] += 1
+    return [(*key, text, n, n / counts.total()) for key, counts in values.items() for text, n in counts.items()]
+
+
 def strict_event_publish(data):
     for file in data.report_files:
         project, event = data.project.get(file.project_id), parse(file.file_text)
@@ -85,7 +97,9 @@ def strict_event_publish(data):
             "message_fingerprint": fingerprint,
             "context": sorted(allowed_members(event.get("context"), project)),
             "tags": sorted(allowed_members(event.get("tags"), project)),
-            "user": rules.pseudonym(str(user_id) if type(user_id) is int else string(user_id), project.privacy_user_key),
+            "user": rules.pseudonym(
+                str(user_id) if type(user_id) is int else string(user_id), project.privacy_user_key
+            ),
         }
         untouched = set(event) - {"message", "breadcrumbs", "sql_statement", "endpoint", *left}
         yield file.file_id, *left.values(), sorted(untouched | {key for key, value in left.items() if value})

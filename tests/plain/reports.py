@@ -41,7 +41,9 @@ def pending_report_upload(data):
 
 def signal_crash_recovery(data):
     switches = groups(data.user_switches, "install_id")
-    trail_files = [file for file in data.report_files if file.file_path == "pending.breadcrumbs.json" and file.written_at]
+    trail_files = [
+        file for file in data.report_files if file.file_path == "pending.breadcrumbs.json" and file.written_at
+    ]
     launches = groups(sorted(trail_files, key=by("file_id")), "install_id launched_at")
     for crash in _crashes(data):
         signal, *lines = crash.file_text.split("\n")
@@ -68,11 +70,14 @@ def signal_crash_groups(data):
     def place(crash):
         signal, *lines = crash.file_text.split("\n")
         own = getattr(data.project.get(crash.project_id), "executable_name", None)
-        return crash.project_id, signal, " < ".join([symbol for image, symbol in rules.frames(lines) if image == own][:3])
+        return crash.project_id, signal, " < ".join(
+            [symbol for image, symbol in rules.frames(lines) if image == own][:3]
+        )
 
     for key, crashes in groups(rules.firsts(_crashes(data), "install_id file_path", "file_id"), place).items():
         times = [crash.written_at for crash in crashes if crash.written_at]
-        yield *key, len(crashes), rules.distinct(crashes, "install_id"), min(times, default=None), max(times, default=None)
+        period = min(times, default=None), max(times, default=None)
+        yield *key, len(crashes), rules.distinct(crashes, "install_id"), *period
 
 
 def stream_report_files(data):
@@ -86,5 +91,6 @@ def stream_report_files(data):
         else:
             event = parse(file.file_text)
             frames = event.get("backtrace")
-            content = "event", rules.string(event.get("exception_class")), len(frames) if isinstance(frames, list) else 0
+            frame_count = len(frames) if isinstance(frames, list) else 0
+            content = "event", rules.string(event.get("exception_class")), frame_count
         yield *key, file.file_id, len(sightings), *content

@@ -197,7 +197,8 @@ def path(text: str) -> str:
     parts = [part for part in text.split("/") if part]
     if any(regex.fullmatch(r"\*.*|:.+|\{.+\}|<.+>|\[.+\]", part) for part in parts):
         return text
-    kept = [":id" if regex.search("(?s)[0-9]|.{41}", part) else part for part in parts[:1]] + [":path"] * (len(parts) > 1)
+    kept = [":id" if regex.search("(?s)[0-9]|.{41}", part) else part for part in parts[:1]]
+    kept += [":path"] * (len(parts) > 1)
     return "/" * (text.startswith("/") or not parts) + "/".join(kept)
 
 
@@ -237,7 +238,8 @@ def mask(statement: str | None, system: str | None = None) -> str | None:
         "(?:(?<![A-Za-z0-9_$])(?i:[EXNB]|U&))?" + quoted.replace("Q", "'"),
         quoted.replace("Q", '"') if system in ("mysql", "mariadb") else "(?!)",
         r"(?P<tag>\$[A-Za-z_]*\$).*?(?:(?P=tag)|\Z)",
-        r"(?<![A-Za-z0-9_$.])(?:0[xX][0-9A-Fa-f]+|0[bB][01]+|(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + AFTER,
+        r"(?<![A-Za-z0-9_$.])(?:0[xX][0-9A-Fa-f]+|0[bB][01]+|(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+        + AFTER,
     ]
     masked = regex.sub("(?s)" + "|".join(literals), "?", statement)
     return masked[:4000] + "..." * (len(masked) > 4000)
@@ -265,7 +267,9 @@ def objects(masked: str) -> tuple[str | None, list[str], list[str]]:
         return list(dict.fromkeys(found[:200] for found in names if regex.fullmatch(name, found[:200])))[:10]
 
     word = regex.match(r"\s*(\w*)", text)[1].upper()
-    return word if word in OPERATIONS else None, tidy(procedures), tidy(found for found, is_call in sources if not is_call)
+    return word if word in OPERATIONS else None, tidy(procedures), tidy(
+        found for found, is_call in sources if not is_call
+    )
 
 
 def frames(lines) -> list[tuple[str, str]]:

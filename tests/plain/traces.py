@@ -31,7 +31,9 @@ def _timed(spans) -> list:
 
 
 def slow_trace_export(data):
-    traced = [span for span in _timed(data.spans) if data.is_enabled(span) and data.project[span.project_id].track_tracing]
+    traced = [
+        span for span in _timed(data.spans) if data.is_enabled(span) and data.project[span.project_id].track_tracing
+    ]
     for flow, rows in groups(traced, "trace_id project_id").items():
         rows = sorted(firsts(rows, "span_id", "record_id"), key=by("record_id"))
         root = next((row for row in rows if row.is_root), None)
@@ -68,7 +70,8 @@ def outbound_host_health(data):
         host = rules.url_host(span.url)
         return span.project_id, host and host.lower(), span.started_at.date()
 
-    for key, calls in groups([span for span in spans_by_id(data).values() if span.kind == "http"], host_and_day).items():
+    requests = [span for span in spans_by_id(data).values() if span.kind == "http"]
+    for key, calls in groups(requests, host_and_day).items():
         statuses = [(rules.parse(call.data_json) or {}).get("status") for call in calls]
         classes = [status // 100 if type(status) is int else None for status in statuses]
         times = finite_ms(calls)

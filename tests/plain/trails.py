@@ -22,7 +22,9 @@ def _replay(crumbs) -> list:
 def trails_by_capture(data, error_at: str = "occurred_at", crumb_at: str = "recorded_at") -> dict[int, list]:
     installs = groups(sorted(data.crumbs, key=by(f"{crumb_at} crumb_id")), "install_id")
     return {
-        error.capture_id: _replay(c for c in installs[error.install_id] if getattr(c, crumb_at) <= getattr(error, error_at))
+        error.capture_id: _replay(
+            c for c in installs[error.install_id] if getattr(c, crumb_at) <= getattr(error, error_at)
+        )
         for error in data.errors
     }
 
@@ -43,7 +45,8 @@ def stream_breadcrumb_trails(data):
     trails = trails_by_capture(data, "received_at", "received_at")
     for error in data.errors:
         trail = trails[error.capture_id]
-        yield error.capture_id, error.install_id, [crumb.crumb_id for crumb in trail], trail[-1].message if trail else None
+        last_message = trail[-1].message if trail else None
+        yield error.capture_id, error.install_id, [crumb.crumb_id for crumb in trail], last_message
 
 
 def breadcrumb_trail_persist(data):

@@ -35,7 +35,11 @@ def crowded(spark, tmp_path_factory) -> Data:
     return Data.build(
         tmp_path_factory.mktemp("crowded"),
         timings=[
-            {"install_id": n // 2, "transaction_name": f"/carts/{n}" if n % 2 else "load", "duration_ms": draw.expovariate(0.01)}
+            {
+                "install_id": n // 2,
+                "transaction_name": f"/carts/{n}" if n % 2 else "load",
+                "duration_ms": draw.expovariate(0.01),
+            }
             for n in range(80_000)
         ],
         error_captures=[
@@ -77,7 +81,9 @@ def test_name_cardinality(spark, any_data):
 
 
 def test_latency_percentiles(spark, any_data):
-    days = groups(any_data.timings, lambda timing: (timing.project_id, timing.transaction_name, timing.recorded_at.date()))
+    days = groups(
+        any_data.timings, lambda timing: (timing.project_id, timing.transaction_name, timing.recorded_at.date())
+    )
     rows = rows_of(approx_latency_percentiles(spark, any_data.folder))
     assert sorted(row[:3] for row in rows) == sorted(key for key in days if finite_ms(days[key]))
     for row in rows:
@@ -106,7 +112,9 @@ def latency_errors(spark, data, out) -> tuple[float, float]:
 
     cells = groups(sides[True], lambda call: (*TIMING_CELL(call), hour_of(call.recorded_at)))
     rows = rows_of(expected_latency_model(spark, data.folder, out))
-    assert_same_rows([row[:7] for row in rows], [(*key, len(each), math.exp(mean_log(each))) for key, each in cells.items()])
+    assert_same_rows(
+        [row[:7] for row in rows], [(*key, len(each), math.exp(mean_log(each))) for key, each in cells.items()]
+    )
     usual = {key: mean_log(each) for key, each in groups(sides[False], "project_id transaction_name").items()}
     overall = mean_log(sides[False])
 
@@ -155,16 +163,22 @@ def area_under_curve(scored: list[tuple[float, bool]]) -> float:
 @pytest.mark.parametrize("size", ["sample", "large_sample"])
 def test_error_risk_ranks_held_out_hours_as_well_as_problem_counts(spark, request, out, size):
     data = request.getfixturevalue(size)
-    hours = groups([c for c in data.crumbs if not c.is_clear], lambda crumb: (crumb.install_id, hour_of(crumb.recorded_at)))
+    hours = groups(
+        [c for c in data.crumbs if not c.is_clear], lambda crumb: (crumb.install_id, hour_of(crumb.recorded_at))
+    )
     failed = {(error.install_id, hour_of(error.occurred_at)) for error in data.errors}
     last_days = sorted({hour.date() for _, hour in hours})[-3:]
     rows = rows_of(error_risk_model(spark, data.folder, out))
-    assert_same_rows([row[:5] for row in rows], [(*k, len(v), k in failed, k[1].date() in last_days) for k, v in hours.items()])
+    assert_same_rows(
+        [row[:5] for row in rows], [(*k, len(v), k in failed, k[1].date() in last_days) for k, v in hours.items()]
+    )
     assert all(0 <= row[5] <= 1 for row in rows)
 
     held_out = [row for row in rows if row[4]]
     model = area_under_curve([(row[5], row[3]) for row in held_out])
-    baseline = area_under_curve([(sum(c.severity in ("warning", "error") for c in hours[row[:2]]), row[3]) for row in held_out])
+    baseline = area_under_curve(
+        [(sum(c.severity in ("warning", "error") for c in hours[row[:2]]), row[3]) for row in held_out]
+    )
     assert model >= baseline - 0.02
     reported = {row["predictor"]: row["auc"] for row in table(spark, out, "models/error_risk_quality")}
     assert reported == pytest.approx({"model": model, "baseline": baseline})
@@ -172,7 +186,9 @@ def test_error_risk_ranks_held_out_hours_as_well_as_problem_counts(spark, reques
 
 def test_a_stored_risk_model_gives_the_same_scores(spark, awkward, out):
     scored = error_risk_model(spark, awkward.folder, out).select("install_id", "hour", "risk")
-    hours = install_hours(read_input(spark, awkward.folder, "breadcrumbs"), read_input(spark, awkward.folder, "error_captures"))
+    hours = install_hours(
+        read_input(spark, awkward.folder, "breadcrumbs"), read_input(spark, awkward.folder, "error_captures")
+    )
     stored = RiskModel.from_table(read_table(spark, f"{out}/models/error_risk"))
     assert_same_rows(hours.select("install_id", "hour", stored.risk()), scored)
 
@@ -184,7 +200,9 @@ def test_error_risk_is_constant_if_training_has_no_errors(spark, build):
 
 
 def test_stored_baselines_score_later_readings(spark, build, out):
-    host_anomaly_scores(spark, build(host_readings=[{"hostname": "web", "reading": r} for r in (0.25, 0.5, 0.75) * 10]).folder, out)
+    host_anomaly_scores(
+        spark, build(host_readings=[{"hostname": "web", "reading": r} for r in (0.25, 0.5, 0.75) * 10]).folder, out
+    )
     later = read_input(spark, build(host_readings=[{"hostname": "web", "reading": 3.0}]).folder, "host_readings")
     assert score_hours(later, read_table(spark, f"{out}/models/host_baselines")).first().score == 10
 
@@ -192,11 +210,15 @@ def test_stored_baselines_score_later_readings(spark, build, out):
 def test_templates_cover_every_issue_once_and_merge_many(spark, data):
     rows = message_template_mining(spark, data.folder).collect()
     issues = groups(data.errors, issue_of)
-    assert_same_rows([(*row[:3], row.event_count) for row in rows], [(*key, len(errors)) for key, errors in issues.items()])
+    assert_same_rows(
+        [(*row[:3], row.event_count) for row in rows], [(*key, len(errors)) for key, errors in issues.items()]
+    )
     templates = groups(rows, "project_id exception_class template_id")
     assert len(templates) < len(issues)
     for members in templates.values():
-        assert set(map(by("template_issues template_events"), members)) == {(len(members), sum(m.event_count for m in members))}
+        assert set(map(by("template_issues template_events"), members)) == {
+            (len(members), sum(m.event_count for m in members))
+        }
 
 
 def test_templates_recover_the_forms_that_messages_were_made_from(spark, build):

@@ -9,10 +9,12 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from telemill.functions.events import EVENT_FIELDS, stored_event
+from telemill.functions.json_values import parse_object
 from telemill.operators.changes.log import change_log_merge, merge_changes
 from telemill.operators.daily_run import telemetry_daily_run
 from telemill.operators.delivery.bodies import ENDPOINTS, request_body_ingest
-from telemill.operators.errors.documents import event_store_round_trip, read_event_store
+from telemill.operators.errors.documents import event_store_round_trip, read_event_store, to_documents
 from telemill.operators.errors.events import error_event_build
 from telemill.operators.errors.issue_loads import issue_table_upsert, load_issues
 from telemill.operators.errors.retention import prune_store, report_store_retention
@@ -59,7 +61,13 @@ def test_events_are_scrubbed_throughout_and_reduced_last(spark, build, out):
     assert json.loads(scrubbed["context"]) == rules.scrub_value(context)
     assert [(f["method"], f["in_app"]) for f in scrubbed["backtrace"]] == [(f"send({HIDDEN_MAIL})", True)]
     assert scrubbed["breadcrumbs"] == [
-        {"category": "custom", "message": HIDDEN_MAIL, "level": "info", "timestamp": at(), "data": '{"token":"[FILTERED]"}'}
+        {
+            "category": "custom",
+            "message": HIDDEN_MAIL,
+            "level": "info",
+            "timestamp": at(),
+            "data": '{"token":"[FILTERED]"}',
+        }
     ]
     assert scrubbed["user"]["email"] == MAIL
     assert json.loads(strict["context"]) == {"tier": HIDDEN_MAIL, "pwd": "[FILTERED]"}
@@ -67,6 +75,9 @@ def test_events_are_scrubbed_throughout_and_reduced_last(spark, build, out):
     assert json.loads(raw["context"]) == context and raw["breadcrumbs"][0]["message"] == MAIL
     events = read_table(spark, f"{out}/events")
     assert_same_rows(reduce_events(events, read_projects(spark, data.folder)), events)
+    read_back = to_documents(events, "source_id").select(stored_event(parse_object.sql("value")).alias("event"))
+    same_key_order = [name for name in EVENT_FIELDS if name != "context"]
+    assert_same_rows(read_back.select("event.*").select(same_key_order), events.select(same_key_order))
 
 
 def test_reports_go_out_once_and_pending_ones_stay(spark, build, out):
@@ -74,14 +85,17 @@ def test_reports_go_out_once_and_pending_ones_stay(spark, build, out):
     texts = {"a.json": event, "b.txt": "SIGBUS\nframe", "c.json": event[:-1]}
     data = build(
         projects=[STRICT],
-        report_files=[{"file_id": n, "file_path": f"pending/{name}", "file_text": texts[name]} for n, name in enumerate(texts)],
+        report_files=[
+            {"file_id": n, "file_path": f"pending/{name}", "file_text": texts[name]} for n, name in enumerate(texts)
+        ],
         delivery_attempts=[{"attempt_id": 1, "endpoint": "events", "http_status": 202, "file_id": 0}],
     )
     with stopped_before_commit("pending_reports"):
         pending_report_upload(spark, data.folder, out)
     pending_report_upload(spark, data.folder, out)
     stored, crash = sorted(table(spark, out, "outgoing_events"), key=lambda event: event["upload_order"])
-    assert stored["user"]["id"] == rules.pseudonym("7", "made-up") and "secret" not in str(stored) and MAIL not in str(stored)
+    assert stored["user"]["id"] == rules.pseudonym("7", "made-up")
+    assert "secret" not in str(stored) and MAIL not in str(stored)
     assert (crash["exception_class"], crash["message"]) == ("Signal: SIGBUS", None)
     assert table(spark, out, "pending_reports") == [vars(data.report_files[1])]
     assert [file["file_id"] for file in table(spark, out, "quarantine/reports")] == [2]
@@ -93,15 +107,24 @@ def test_report_jobs_accept_a_folder_of_files(spark, build, out, tmp_path):
     (pending.parent / "pending.breadcrumbs.json").write_text('[{"message":"tapped"}]')
     (pending / "signal-11-1772409600.txt").write_text("SIGSEGV\n0 raw frame\n")
     (pending / "signal-6-1.txt").write_bytes(b"\xff")
-    files = read_report_folder(spark, str(tmp_path / "devices"), launched_at=at(), environment="production", server_name="web")
+    files = read_report_folder(
+        spark, str(tmp_path / "devices"), launched_at=at(), environment="production", server_name="web"
+    )
     data = build()
     store_crashes(files, read_input(spark, data.folder, "user_switches"), out)
     [event] = table(spark, out, "events")
-    assert [event[key] for key in ("environment", "server_name", "context", "tags")] == ["production", "web", "{}", "{}"]
+    assert [event[key] for key in ("environment", "server_name", "context", "tags")] == [
+        "production",
+        "web",
+        "{}",
+        "{}",
+    ]
     assert [list(frame.values())[:4] for frame in event["backtrace"]] == [[None, None, "0 raw frame", False]]
     assert event["crashed_at"] == at() and event["breadcrumbs"][0]["message"] == "tapped"
     assert [file["file_path"] for file in table(spark, out, "quarantine/signal_reports")] == ["pending/signal-6-1.txt"]
-    fates = upload_reports(files, read_projects(spark, data.folder), read_input(spark, data.folder, "delivery_attempts"), out)
+    fates = upload_reports(
+        files, read_projects(spark, data.folder), read_input(spark, data.folder, "delivery_attempts"), out
+    )
     assert_same_rows(fates.select("fate"), [("pending",), ("corrupt",)])
 
 
@@ -123,7 +146,9 @@ def test_a_new_run_replaces_the_trails_of_its_installs_whole(spark, build, out):
 
 
 def test_sample_batches_leave_out_sums_that_json_cannot_hold(spark, build, out):
-    data = build(timings=[{"duration_ms": 50.0}, {"duration_ms": 70.0}, {"transaction_name": "odd", "duration_ms": math.inf}])
+    data = build(
+        timings=[{"duration_ms": 50.0}, {"duration_ms": 70.0}, {"transaction_name": "odd", "duration_ms": math.inf}]
+    )
     for _ in range(2):
         assert performance_sample_flush(spark, data.folder, out).count() == 2
     sample = {
@@ -144,7 +169,13 @@ def test_metrics_are_stored_one_by_one_and_not_doubled(spark, build, out):
     data = build(metric_captures=[{}, {}, {"value_text": '"3"'}, {"install_id": 2, "value_text": "-2"}])
     for _ in range(2):
         custom_metric_flush(spark, data.folder, out)
-    entry = {"metric_name": "cpu", "value": 1, "environment": "production", "release": None, "recorded_at": "2026-03-02T00:00:00Z"}
+    entry = {
+        "metric_name": "cpu",
+        "value": 1,
+        "environment": "production",
+        "release": None,
+        "recorded_at": "2026-03-02T00:00:00Z",
+    }
     batches = sorted((batch["metrics"] for batch in documents(spark, out, "batches/custom_metrics")), key=len)
     assert batches == [[entry | {"value": -2}], [entry, entry]]
     assert sorted(row["value"] for row in table(spark, out, "custom_metrics")) == [-2, 1, 1]
@@ -164,12 +195,22 @@ def test_dropped_readings_carry_their_reason(spark, build, out):
 
 def test_exported_flows_start_with_their_root_and_hold_no_literal(spark, build, out):
     query = {"span_id": "q", "kind": "database", "db_statement": "SELECT 'secret'", "data_json": '{"rows":3}'}
-    root = {"span_id": "r", "is_root": True, "duration_ms": 1000.0, "started_at": at(microseconds=1999), "span_name": "/a/1"}
+    root = {
+        "span_id": "r",
+        "is_root": True,
+        "duration_ms": 1000.0,
+        "started_at": at(microseconds=1999),
+        "span_name": "/a/1",
+    }
     rows = [span | {"trace_id": f"t{project}", "project_id": project} for project in (1, 2) for span in (query, root)]
-    data = build(projects=[{}, {"project_id": 2, **STRICT}], spans=[row | {"record_id": n} for n, row in enumerate(rows)])
+    data = build(
+        projects=[{}, {"project_id": 2, **STRICT}], spans=[row | {"record_id": n} for n, row in enumerate(rows)]
+    )
     for _ in range(2):
         assert slow_trace_export(spark, data.folder, out).count() == 4
-    usual, strict = (flow["spans"] for flow in sorted(documents(spark, out, "batches/spans"), key=lambda f: f["trace_id"]))
+    usual, strict = (
+        flow["spans"] for flow in sorted(documents(spark, out, "batches/spans"), key=lambda f: f["trace_id"])
+    )
     assert usual[0] == {
         "span_id": "r",
         "parent_span_id": None,
@@ -200,14 +241,20 @@ def test_posted_items_are_stored_or_quarantined_once(spark, awkward, out):
     for _ in range(2):
         receipts = request_body_ingest(spark, awkward.folder, out).collect()
     for endpoint in ENDPOINTS:
-        assert len(table(spark, out, f"received/{endpoint}")) == sum(r.stored_count for r in receipts if r.endpoint == endpoint)
-    assert len(table(spark, out, "quarantine/request_bodies")) == sum(r.skipped_count + (r.outcome != "accepted") for r in receipts)
+        assert len(table(spark, out, f"received/{endpoint}")) == sum(
+            r.stored_count for r in receipts if r.endpoint == endpoint
+        )
+    assert len(table(spark, out, "quarantine/request_bodies")) == sum(
+        r.skipped_count + (r.outcome != "accepted") for r in receipts
+    )
 
 
 def test_written_sample_batches_are_read_back_unchanged(spark, sample, build, out):
     written = performance_sample_flush(spark, sample.folder, out).where("abs(duration_sum_ms) < double('inf')")
     bodies = [row["value"] for row in table(spark, out, "batches/performance_samples")]
-    requests = [{"request_id": n, "endpoint": "performance_samples", "body_text": body} for n, body in enumerate(bodies)]
+    requests = [
+        {"request_id": n, "endpoint": "performance_samples", "body_text": body} for n, body in enumerate(bodies)
+    ]
     request_body_ingest(spark, build(request_bodies=requests).folder, out)
     columns = written.columns[1:]
     assert_same_rows(read_table(spark, f"{out}/received/performance_samples").select(columns), written.select(columns))
@@ -233,7 +280,9 @@ def test_pruning_survives_a_stop_and_then_deletes_nothing_more(spark, awkward, o
     assert store.read().count() == len(awkward.errors)
     expected = expected_rows("report_store_retention", awkward)
     assert_same_rows(prune_store(store, log), expected)
-    assert_same_rows(prune_store(store, log), [(install, 0, 0, kept) for install, _, _, kept in rows_of(expected) if kept])
+    assert_same_rows(
+        prune_store(store, log), [(install, 0, 0, kept) for install, _, _, kept in rows_of(expected) if kept]
+    )
     assert log.read().count() + store.read().count() == len(awkward.errors)
 
 
@@ -255,14 +304,23 @@ def test_publishing_events_twice_changes_nothing(spark, awkward, build, out):
     texts = [file.file_text for file in awkward.report_files if "unheard_of" in (file.file_text or "")]
     once = publish([*texts, "{", None], out)
     assert len(once) == len(texts) and len(table(spark, out, "quarantine/unpublished_events")) == 2
-    assert not any(word in "".join(once) for word in ("context_line", "pre_context", "mail.example", "username", '"u1"'))
+    assert not any(
+        word in "".join(once) for word in ("context_line", "pre_context", "mail.example", "username", '"u1"')
+    )
     assert '"backtrace": [{"file": "a", "line": 3}, 4]' in "".join(once)
     assert publish(once, f"{out}/again") == once
 
 
 def test_shared_spans_hold_no_raw_statement_whatever_their_kind(spark, build, out):
-    span = {"trace_id": "t", "span_id": "s", "url": "https://secret.example", "data_json": '{"db.statement":"\'secret\'"}'}
-    strict_span_publish(spark, build(spans=[span | {"record_id": 1}, span | {"record_id": 2, "kind": "database"}]).folder, out)
+    span = {
+        "trace_id": "t",
+        "span_id": "s",
+        "url": "https://secret.example",
+        "data_json": '{"db.statement":"\'secret\'"}',
+    }
+    strict_span_publish(
+        spark, build(spans=[span | {"record_id": 1}, span | {"record_id": 2, "kind": "database"}]).folder, out
+    )
     shared = table(spark, out, "shareable/spans")
     assert [row["db_statement"] for row in shared] == ["?", "?"] and "secret" not in str(shared)
 
@@ -276,7 +334,9 @@ def _leaves(value, key=""):
 
 def test_contexts_are_scrubbed_or_quarantined(spark, data, out):
     results = {row.capture_id: row for row in pii_scrub_json(spark, data.folder, out).collect()}
-    contexts = {e.capture_id: rules.parse(e.context_json, (dict, list)) for e in data.errors if e.context_json is not None}
+    contexts = {
+        e.capture_id: rules.parse(e.context_json, (dict, list)) for e in data.errors if e.context_json is not None
+    }
     assert results.keys() == {capture for capture, context in contexts.items() if context is not None}
     assert {row["capture_id"] for row in table(spark, out, "quarantine/contexts")} == contexts.keys() - results.keys()
     for capture, row in results.items():
@@ -287,7 +347,10 @@ def test_contexts_are_scrubbed_or_quarantined(spark, data, out):
 
 
 def test_findings_come_with_scrubbed_copies(spark, build, out):
-    data = build(error_captures=[{"capture_id": 1, "message": MAIL, "sql_text": MAIL}], breadcrumbs=[{"crumb_id": 1, "message": MAIL}])
+    data = build(
+        error_captures=[{"capture_id": 1, "message": MAIL, "sql_text": MAIL}],
+        breadcrumbs=[{"crumb_id": 1, "message": MAIL}],
+    )
     pii_findings_report(spark, data.folder, out)
     copies = str(table(spark, out, "scrubbed_error_captures") + table(spark, out, "scrubbed_breadcrumbs"))
     assert MAIL not in copies and copies.count(HIDDEN_MAIL) == 3

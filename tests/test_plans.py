@@ -22,7 +22,6 @@ from telemill.plans.percentiles import median, nearest_rank, value_ranks
 from telemill.plans.ranking import drop_copies, top_per_group
 from telemill.plans.similarity import SimilarSets
 from tests.plain.errors import similar_pairs
-from tests.plain.rules import groups
 from tests.plain.users import merge_overlapping
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.data import frame
@@ -52,7 +51,9 @@ def test_scans_are_exact_with_and_without_cuts(spark, settings, block_rows):
         frames = [v for m, v in values if m <= n], [v for m, v in values if m < n], [v for _, v in values]
         return [function(frame) if frame else None for frame in frames for function in (sum, max, min)]
 
-    scans = {f"{kind.__name__}_{f}": kind(f, "v") for kind in (running, preceding, overall) for f in ("sum", "max", "min")}
+    scans = {
+        f"{kind.__name__}_{f}": kind(f, "v") for kind in (running, preceding, overall) for f in ("sum", "max", "min")
+    }
     assert_same_rows(ordered.scan(**scans).rows, [(*row, *expected(*row[:2])) for row in rows])
 
 
@@ -91,11 +92,15 @@ def test_percentiles_are_exact(spark, small_blocks):
     values = {size: sorted(float(draw.randrange(size)) for _ in range(size)) for size in (1, 2, 19, 20, 21, 700)}
     rows = frame(spark, "size INT, v DOUBLE", [(size, value) for size in values for value in values[size]])
     found = aggregate(value_ranks(rows, ["size"], "v"), ["size"], nearest_rank("v", 95), median("v"))
-    assert_same_rows(found, [(n, v[math.ceil(n * Fraction(95, 100)) - 1], statistics.median(v)) for n, v in values.items()])
+    assert_same_rows(
+        found, [(n, v[math.ceil(n * Fraction(95, 100)) - 1], statistics.median(v)) for n, v in values.items()]
+    )
 
 
 def test_area_under_roc_counts_ties_half(spark):
-    rows = frame(spark, "g INT, score DOUBLE, y BOOLEAN", [(1, 0.1, False), (1, 0.5, False), (1, 0.5, True), (2, 0.3, True)])
+    rows = frame(
+        spark, "g INT, score DOUBLE, y BOOLEAN", [(1, 0.1, False), (1, 0.5, False), (1, 0.5, True), (2, 0.3, True)]
+    )
     assert_same_rows(area_under_roc(rows, ["g"], "score", "y"), [(1, 1, 2, 0.75), (2, 1, 0, None)])
 
 
@@ -113,7 +118,9 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark, settin
     assert "skew=true" in final_plan(joined.groupBy("count").agg(F.sum("id")), capsys)
 
 
-@pytest.mark.parametrize("limit", [lambda rows: drop_copies(rows, "key"), lambda rows: top_per_group(rows, ["key"], ["id"], 500)])
+@pytest.mark.parametrize(
+    "limit", [lambda rows: drop_copies(rows, "key"), lambda rows: top_per_group(rows, ["key"], ["id"], 500)]
+)
 def test_groups_are_limited_before_the_shuffle(spark, capsys, limit):
     below_shuffle = final_plan(limit(skewed(spark, 3000)), capsys).partition("Exchange")[2]
     assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
@@ -145,7 +152,9 @@ def test_components_of_chains_stars_and_loops(spark, edges_per_merge):
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(4, 5)])
 def test_similar_sets_miss_nothing_in_a_small_vocabulary(spark, threshold):
     draw = random.Random(4)
-    drawn = dict.fromkeys((draw.randrange(2), frozenset(draw.sample(range(16), draw.randint(1, 11)))) for _ in range(700))
+    drawn = dict.fromkeys(
+        (draw.randrange(2), frozenset(draw.sample(range(16), draw.randint(1, 11)))) for _ in range(700)
+    )
     sets, pairs = dict(enumerate(drawn)), similar_pairs(dict(enumerate(drawn)), threshold)
     rows = [(number, scope, list(items)) for number, (scope, items) in sets.items()]
     matcher = SimilarSets(frame(spark, "set_id BIGINT, scope INT, items ARRAY<INT>", rows), threshold)
@@ -157,7 +166,9 @@ def test_similar_sets_miss_nothing_in_a_small_vocabulary(spark, threshold):
 
 
 def test_a_huge_family_of_near_copies_needs_no_pairwise_comparison(spark):
-    family = spark.range(60_000).selectExpr("id AS set_id", "1 AS scope", "array_append(sequence(-12L, -1L), id) AS items")
+    family = spark.range(60_000).selectExpr(
+        "id AS set_id", "1 AS scope", "array_append(sequence(-12L, -1L), id) AS items"
+    )
     assert_same_rows(SimilarSets(family, Fraction(4, 5)).clusters().groupBy("cluster_id").count(), [(0, 59_999)])
 
 

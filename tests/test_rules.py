@@ -72,9 +72,26 @@ EXAMPLES = {
 TEXT_PIECES = [*awkward.SECRETS, *awkward.VALUES, *" -_.@'\"\n4a", "1111", "4111 ", "  "]
 ADDRESS_PIECES = [*"//?#@::.*{}<>[]\n a7", "GET ", "put\t", "https://", "localhost", ":80", "shop"]
 SQL_PIECES = [
-    *"''\"\"\\$$.()`[] \neExU&_01", "$a$", "1.5", "0x", " FROM ", " join ", "SELECT ", "CALL ", "INTO ", "t", "TRIM(", "only",
+    *"''\"\"\\$$.()`[] \neExU&_01", "$a$", "1.5", "0x", " FROM ", " join ", "SELECT ", "CALL ", "INTO ", "t",
+    "TRIM(", "only",
+]
+JSON_PIECES = [
+    '{"a":',
+    '{"pwd":1,"b":',
+    "{}",
+    "}",
+    "}",
+    "[",
+    "]",
+    ",",
+    "1",
+    '"ada@mail.example"',
+    "null",
+    "NaN",
+    " ",
+    "-",
+    "e",
 ]
-JSON_PIECES = ['{"a":', '{"pwd":1,"b":', "{}", "}", "}", "[", "]", ",", "1", '"ada@mail.example"', "null", "NaN", " ", "-", "e"]
 
 
 def apply(spark, rule, values, ddl="value STRING") -> list:
@@ -104,7 +121,11 @@ def test_examples(spark, rule):
         (url_host, rules.url_host, ADDRESS_PIECES),
         (mask_sql, rules.mask, SQL_PIECES),
         (lambda text: mask_sql(text, "'MySQL'"), lambda text: rules.mask(text, "mysql"), SQL_PIECES),
-        (sql_objects, lambda text: dict(zip(["operation", "procedures", "relations"], rules.objects(text))), SQL_PIECES),
+        (
+            sql_objects,
+            lambda text: dict(zip(["operation", "procedures", "relations"], rules.objects(text))),
+            SQL_PIECES,
+        ),
         (object_text, lambda text: None if rules.parse(text) is None else text, JSON_PIECES),
     ],
 )
@@ -138,7 +159,8 @@ def test_pseudonyms_are_hmacs_for_keys_of_any_length_and_are_not_hashed_twice(sp
     pairs = [(user, key) for user in (None, " ", "u1", " Ü ") for key in keys]
     once = apply(spark, pseudonym, pairs, "id STRING, key STRING")
     assert once == [rules.pseudonym(*pair) for pair in pairs]
-    assert apply(spark, pseudonym, [(hashed, key) for hashed, (_, key) in zip(once, pairs)], "id STRING, key STRING") == once
+    hashed_pairs = [(hashed, key) for hashed, (_, key) in zip(once, pairs)]
+    assert apply(spark, pseudonym, hashed_pairs, "id STRING, key STRING") == once
 
 
 def test_buckets_include_their_bound(spark):
@@ -148,7 +170,9 @@ def test_buckets_include_their_bound(spark):
 
 def test_histogram_percentile_is_a_bound_or_the_maximum(spark):
     rows = [([19, 1, 0, 0, 0, 0, 0, 0, 0], 80.0), ([18, 2, 0, 0, 0, 0, 0, 0, 0], 80.0), ([0] * 8 + [1], 2e4)]
-    p95 = apply(spark, lambda *names: histogram_percentile(*names, percent=95), rows, "counts ARRAY<BIGINT>, top DOUBLE")
+    p95 = apply(
+        spark, lambda *names: histogram_percentile(*names, percent=95), rows, "counts ARRAY<BIGINT>, top DOUBLE"
+    )
     assert p95 == [50.0, 80.0, 2e4]
 
 

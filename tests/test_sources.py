@@ -41,7 +41,8 @@ def test_a_rerun_replaces_only_the_days_that_it_covers(spark, out, rows):
 
 @pytest.mark.parametrize("by_day", [False, True])
 def test_upserts_keep_the_newest_row_and_are_merged_in_time(spark, out, rows, by_day):
-    table = KeyedTable(spark, out, ["id"], by_day=by_day, max_writes=3).write(rows((MONDAY, 1, "kept")))
+    table = KeyedTable(spark, out, ["id"], by_day=by_day).write(rows((MONDAY, 1, "kept")))
+    table.merge_every = 2
     for load in range(6):
         table.write(rows((TUESDAY, 2, f"v{load}")), load)
         assert_same_rows(read_table(spark, out), [(MONDAY, 1, "kept"), (TUESDAY, 2, f"v{load}")])
@@ -89,7 +90,9 @@ def test_inputs_are_checked_against_their_schemas(spark, build):
     inputs.check_inputs(spark, data.folder, ["timings", "error_captures"])
     changed = data.arrow("timings").drop_columns("environment").rename_columns({"duration_ms": "environment"})
     pq.write_table(changed, f"{data.folder}/timings.parquet")
-    with pytest.raises(ValueError, match="timings.environment is double, expected string; timings.duration_ms is missing"):
+    with pytest.raises(
+        ValueError, match="timings.environment is double, expected string; timings.duration_ms is missing"
+    ):
         inputs.check_inputs(spark, data.folder, ["timings"])
 
 
@@ -97,7 +100,8 @@ def test_settings_are_broadcast_only_while_they_are_small(spark, sample, setting
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     for limit, expected in [(1 << 20, True), (10, False)]:
         monkeypatch.setattr(inputs, "MAX_BROADCAST_SETTINGS_BYTES", limit)
-        inputs.read_input(spark, sample.folder, "spans").join(inputs.read_projects(spark, sample.folder), "project_id").explain()
+        spans = inputs.read_input(spark, sample.folder, "spans")
+        spans.join(inputs.read_projects(spark, sample.folder), "project_id").explain()
         assert ("Broadcast" in capsys.readouterr().out) == expected
 
 
@@ -109,7 +113,8 @@ def test_filters_and_columns_reach_the_scan(spark, sample, capsys):
 
 def test_report_folders_are_read_like_the_table(spark, tmp_path):
     (tmp_path / "3/44/pending").mkdir(parents=True)
-    for name, content in {"pending/a b.json": b"{}", "pending/c.txt": b"\xff\xfe", "pending.breadcrumbs.json": b"[]", "x": b"1"}.items():
+    contents = {"pending/a b.json": b"{}", "pending/c.txt": b"\xff\xfe", "pending.breadcrumbs.json": b"[]", "x": b"1"}
+    for name, content in contents.items():
         (tmp_path / "3/44" / name).write_bytes(content)
         os.utime(tmp_path / "3/44" / name, (0, at().timestamp()))
     files = read_report_folder(spark, str(tmp_path), launched_at=at(days=1), environment="production")

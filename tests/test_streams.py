@@ -28,7 +28,7 @@ STREAMS = {
     "stream_report_files": (["report_files"], "written_at", "live/reports"),
     "stream_change_dedupe": (["change_records"], "received_at", "live/changes"),
     "stream_error_trace_link": (["error_captures", "spans"], "received_at", "live/traced_errors"),
-    "stream_trace_assembly": (["spans"], "received_at", "carry/finished_flows"),
+    "stream_trace_assembly": (["spans"], "received_at", "carry/unfinished_spans"),
     "stream_breadcrumb_trails": (["breadcrumbs", "error_captures"], "received_at", "carry/recent_breadcrumbs"),
     "stream_delivery_give_ups": (["delivery_attempts"], "attempted_at", "carry/recent_failures"),
 }
@@ -95,10 +95,16 @@ def test_only_a_trail_of_breadcrumbs_is_carried(spark, landing, arrive, out):
 def test_bad_input_is_quarantined_without_stopping_a_stream(spark, landing, arrive, out):
     # The cut-off JSON is made up for the test.
     bodies = ['{"metrics":[{"metric_name":"a","value":"1"},{"metric_name":"a","value":1}]}', '{"metrics":']
-    arrive("request_bodies", [{"request_id": n, "endpoint": "custom_metrics", "body_text": t} for n, t in enumerate(bodies)])
+    arrive(
+        "request_bodies",
+        [{"request_id": n, "endpoint": "custom_metrics", "body_text": t} for n, t in enumerate(bodies)],
+    )
     arrive("report_files", [{"file_id": 1, "file_path": "pending/a.json", "file_text": "{"}])
     assert JOBS["stream_metric_ingest"](spark, str(landing), out).count() == 1
-    assert sorted(row["reason"] for row in table(spark, out, "quarantine/live_metrics")) == ["malformed", "missing_or_mistyped_field"]
+    assert sorted(row["reason"] for row in table(spark, out, "quarantine/live_metrics")) == [
+        "malformed",
+        "missing_or_mistyped_field",
+    ]
     JOBS["stream_report_files"](spark, str(landing), out)
     assert [row["file_text"] for row in table(spark, out, "quarantine/live_reports")] == ["{"]
 

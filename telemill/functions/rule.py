@@ -63,7 +63,7 @@ def bind(value: Column, body: Callable[[str], str]) -> Column:
 
 
 def quote(text: str) -> str:
-    """`text` as a SQL string literal."""
+    """A constant as a SQL string literal. Pass data with `lit`: Spark expands ${...} in SQL text."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

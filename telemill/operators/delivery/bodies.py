@@ -128,13 +128,9 @@ def unpack_items(bodies: DataFrame, endpoint: Endpoint) -> DataFrame:
     items = bodies.where(f"endpoint = '{endpoint.name}' AND outcome = 'accepted'").selectExpr(
         "*", "posexplode(items) AS (index, item)"
     )
-    typed = compute_once(
-        items,
-        **{name: F.expr(value) for name, value in endpoint.columns.items()},
-        storable=F.expr(f"coalesce({endpoint.storable}, false)"),
-    )
-    return typed.selectExpr(
-        "request_id", "index + 1 AS position", "project_id", "endpoint", *endpoint.columns, "day", "item", "storable"
+    columns = [f"{value} AS {name}" for name, value in endpoint.columns.items()]
+    return compute_once(items, storable=F.expr(f"coalesce({endpoint.storable}, false)")).selectExpr(
+        "request_id", "index + 1 AS position", "project_id", "endpoint", *columns, "day", "item", "storable"
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemill.functions.histogram import LABELS, histogram_percentile, merge_buckets, ordered_counts
 from telemill.functions.numbers import is_finite
 from telemill.functions.rule import quote_all
 from telemill.functions.times import utc_day
 from telemill.operators.delivery.bodies import ENDPOINTS, open_bodies, unpack_items
-from telemill.plans.columns import aggregate
+from telemill.plans.columns import aggregate, compute_once
 from telemill.plans.joins import lookup
 from telemill.plans.percentiles import nearest_rank, value_ranks
 from telemill.plans.ranking import drop_copies, top_per_group
@@ -29,14 +30,14 @@ def merge_histograms(samples: DataFrame) -> DataFrame:
     A sample counts only if its histogram has known labels and adds up to its request count.
     """
     counts = "map_values(histogram)"
-    consistent = samples.where(
+    consistent = F.expr(
         f"""transaction_name IS NOT NULL AND max_duration_ms IS NOT NULL AND request_count > 0
         AND forall(map_keys(histogram), label -> label IN ({quote_all(LABELS)}))
         AND forall({counts}, count -> count >= 0)
         AND aggregate({counts}, 0L, (total, count) -> try_add(total, count)) = request_count"""
     )
     merged = aggregate(
-        consistent.withColumn("counts", ordered_counts("histogram")),
+        compute_once(samples, consistent=consistent, counts=ordered_counts("histogram")).where("consistent"),
         _TRANSACTION,
         "count(*) AS sample_count",
         "sum(request_count) AS request_count",

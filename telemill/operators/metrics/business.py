@@ -9,7 +9,7 @@ from telemill.functions.numbers import metric_value
 from telemill.functions.times import MINUTE, format_seconds, period_start, utc_day
 from telemill.operators.settings import enabled
 from telemill.plans.columns import aggregate, compute_once
-from telemill.session import materialize, output_folder
+from telemill.session import output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import DailyTable, write_all
@@ -20,14 +20,8 @@ _FLUSH = ["project_id", "install_id", "flush_minute"]
 def flush_metrics(captures: DataFrame, projects: DataFrame, out_dir: str) -> DataFrame:
     """Write valid entries as a table and as JSON batches, quarantine the rest, and sum up each flush."""
     spark = captures.sparkSession
-    checked = materialize(
-        enabled(captures, projects).withColumns(
-            {
-                "value": metric_value("value_text"),
-                "flush_minute": period_start("recorded_at", length=MINUTE),
-                "day": utc_day("recorded_at"),
-            }
-        )
+    checked = compute_once(enabled(captures, projects), value=metric_value("value_text")).withColumns(
+        {"flush_minute": period_start("recorded_at", length=MINUTE), "day": utc_day("recorded_at")}
     )
     entries = checked.where("value IS NOT NULL").drop("value_text")
     dropped = checked.where("value IS NULL").selectExpr(*captures.columns, "'not_a_finite_number' AS reason", "day")

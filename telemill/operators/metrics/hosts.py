@@ -19,7 +19,7 @@ from telemill.functions.times import (
 from telemill.operators.settings import enabled
 from telemill.plans.columns import aggregate
 from telemill.plans.ordered import as_of, running
-from telemill.session import materialize, output_folder
+from telemill.session import output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import DailyTable, write_all
@@ -46,7 +46,7 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 def flush_readings(readings: DataFrame, projects: DataFrame, out_dir: str) -> DataFrame:
     """Write valid readings as a table and as JSON batches and quarantine the rest; return the table."""
     spark = readings.sparkSession
-    accepted = materialize(enabled(readings, projects).withColumn("day", utc_day("recorded_at")))
+    accepted = enabled(readings, projects).withColumn("day", utc_day("recorded_at"))
     dropped = accepted.where(f"NOT ({_HAS_HOST} AND {_HAS_READING})").selectExpr(
         "*", f"IF({_HAS_HOST}, 'not_a_finite_number', 'no_host') AS reason"
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemill.functions.json_values import as_integer, member, parse_object
 from telemill.functions.numbers import finite_or_null
 from telemill.functions.routes import request_name, url_host
-from telemill.functions.rule import quote_all
 from telemill.functions.times import utc_day
 from telemill.functions.tracing import traceparent
 from telemill.operators.settings import with_settings
@@ -41,10 +41,10 @@ def propagate_headers(spans: DataFrame, projects: DataFrame) -> DataFrame:
     """
     requests = with_settings(
         compute_once(spans.where("kind = 'http'"), host=url_host("url")),
-        projects.where("propagate_traces"),
+        projects.where("propagate_traces").withColumn("invalid", F.lit(invalid_patterns(projects))),
         "propagation_targets IS NULL AS everywhere",
         f"array_remove(transform({_targets('host')}, name -> regexp_replace(lower(name), '^[.]', '')), '') AS domains",
-        f"array_except({_targets('pattern')}, array({quote_all(invalid_patterns(projects))})) AS patterns",
+        f"array_except({_targets('pattern')}, invalid) AS patterns",
     )
     allowed = """everywhere OR exists(domains, domain -> endswith(concat('.', lower(host)), concat('.', domain)))
         OR exists(patterns, pattern -> lower(host) RLIKE pattern)"""

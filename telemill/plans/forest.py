@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from telemill.plans.columns import aggregate
-from telemill.plans.joins import lookup
+from telemill.plans.joins import crowded_keys, lookup
 from telemill.session import materialize_as_table
 
 # The worker-side code travels with the job, so executors need not have the package installed.
@@ -43,10 +43,10 @@ def climb(nodes: DataFrame, sizes_from: DataFrame) -> DataFrame:
     All but the first are null for nodes in or below a loop.
     """
     limit = int(nodes.sparkSession.conf.get(LOCAL_TRACE_ROWS_SETTING, str(DEFAULT_LOCAL_TRACE_ROWS)))
-    oversized = sizes_from.groupBy("trace_id").count().where(f"count > {limit}").select("trace_id")
-    if oversized.count() == 0:
+    oversized = crowded_keys(sizes_from, ["trace_id"], limit)
+    if oversized is None:
         return _climb_in_tasks(nodes)
-    nodes, oversized = materialize_as_table(nodes), materialize_as_table(oversized)
+    nodes = materialize_as_table(nodes)
     ordinary = _climb_in_tasks(lookup(nodes, oversized, ["trace_id"], "left_anti"))
     return ordinary.unionByName(_climb_by_joins(lookup(nodes, oversized, ["trace_id"], "left_semi")))
 

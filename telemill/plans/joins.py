@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.plans.columns import aggregate
+from telemill.session import concurrently, materialize_as_table
 
 TILE_ROWS = 2000
 
@@ -24,29 +26,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(packed, F.expr(f"struct({key}) = _key"), how).drop("_key")
 
 
+def crowded_keys(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more than `limit` rows and their `key_rows`; None if there are none, as is usual."""
+    crowded = aggregate(rows, by, "count(*) AS key_rows").where(f"key_rows > {limit}")
+    return materialize_as_table(crowded) if crowded.count() else None
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that can have many rows on both sides.
 
     Its cost lies in the output, which adaptive execution cannot see. The matches of a crowded key
     are cut into a grid of tiles with about `tile_rows` rows a side, each with a join key of its own.
     """
-    sides = left.selectExpr(*on, "true AS _left").unionByName(right.selectExpr(*on, "false AS _left"))
-    grids = aggregate(
-        sides,
-        on,
-        f"int(ceil(count_if(_left) / {tile_rows})) AS _height",
-        f"int(ceil(count_if(NOT _left) / {tile_rows})) AS _width",
-    ).where("least(_height, _width) > 0 AND greatest(_height, _width) > 1")
-
-    def tiles(rows: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
-        return lookup(rows, grids, on).selectExpr(
-            *rows.columns,
-            f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce({own_size}, 1))) AS {own}",
-            f"explode_outer(sequence(0, coalesce({other_size}, 1) - 1)) AS {other}",
-        )
-
-    tile = [*on, "_row", "_column"]
+    spark = left.sparkSession
+    tall, wide = concurrently(spark, [partial(crowded_keys, side, on, tile_rows) for side in (left, right)])
+
+    def strips(rows: DataFrame, crowded: DataFrame, name: str, pick: str) -> DataFrame:
+        count = f"int(ceil(coalesce(key_rows, 1) / {tile_rows}))"
+        return lookup(rows, crowded, on).selectExpr(*rows.columns, f"{pick.format(count)} AS {name}")
+
+    # A side's rows each go to one of its own strips, and to every strip of the other side.
+    one, every = "int(pmod(xxhash64(struct(*)), {}))", "explode(sequence(0, {} - 1))"
+    tile = list(on)
+    if tall is not None:
+        left, right, tile = strips(left, tall, "_row", one), strips(right, tall, "_row", every), [*tile, "_row"]
+    if wide is not None:
+        left, right, tile = strips(left, wide, "_col", every), strips(right, wide, "_col", one), [*tile, "_col"]
     # A fixed number of partitions, or tiles that are small as input would be merged into one task.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = tiles(left, "_row", "_height", "_column", "_width").repartition(partitions, *tile)
-    return left_tiles.join(tiles(right, "_column", "_width", "_row", "_height"), tile).drop("_row", "_column")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *tile).join(right.repartition(partitions, *tile), tile).drop("_row", "_col")

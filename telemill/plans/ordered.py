@@ -26,6 +26,7 @@ DEFAULT_BLOCK_ROWS = 200_000
 # Once there would be more cuts than this, blocks grow instead. It bounds the collected sample.
 MAX_CUTS = 16_383
 _SAMPLES_PER_BLOCK = 8
+_SAMPLE_TASKS = 32
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _THROUGH_ROW = "UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -72,6 +73,7 @@ def _block_number(sample_from: DataFrame, by: Sequence[str], order: Sequence[str
     sample = (
         places.where(f"pmod(xxhash64(place), {max(1, block_rows // _SAMPLES_PER_BLOCK)}) = 0")
         .distinct()
+        .coalesce(_SAMPLE_TASKS)
         .orderBy(F.hash("place"))
         .limit(MAX_CUTS * _SAMPLES_PER_BLOCK)
         .orderBy("place")

@@ -5,27 +5,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from telemill.plans.joins import lookup
+from telemill.plans.columns import aggregate
+from telemill.plans.joins import crowded_keys, lookup
 
 MAX_ITEMS_PER_DOCUMENT = 100_000
 
 
-def pack_batches(
-    items: DataFrame, by: Sequence[str], field: str, max_items: int = MAX_ITEMS_PER_DOCUMENT
-) -> DataFrame:
+def pack_batches(items: DataFrame, by: Sequence[str], field: str, max_items: int = MAX_ITEMS_PER_DOCUMENT) -> DataFrame:
     """Pack the JSON texts in `item` into one document per `day` and group, as `day` and `value`.
 
     A group beyond `max_items` would not fit in one value. It becomes as many documents as it
-    needs, of about that size, and loses no item. Those are dealt out by position, so `items` must
-    come straight from files, where a retried task finds every row in the same place.
+    needs, of about that size, and loses no item.
     """
-    group = ["day", *by]
-    oversized = items.groupBy(*group).agg(F.expr(f"ceil(count(*) / {max_items}) AS parts")).where("parts > 1")
-    return (
-        lookup(items.withColumn("position", F.monotonically_increasing_id()), oversized, group)
-        .groupBy(*group, F.expr("pmod(xxhash64(position), coalesce(parts, 1))"))
-        .agg(F.expr("array_join(sort_array(collect_list(item)), ',') AS items"))
-        .selectExpr("day", f"""concat('{{"{field}":[', items, ']}}') AS value""")
+    document = ["day", *by]
+    oversized = crowded_keys(items, document, max_items)
+    if oversized is not None:
+        parts = _deal_out(lookup(items, oversized, document, "inner"), document, max_items)
+        whole = lookup(items, oversized, document, "left_anti").select(*document, "item")
+        items, document = whole.unionByName(parts, allowMissingColumns=True), [*document, "part"]
+    packed = aggregate(items, document, "array_join(sort_array(collect_list(item)), ',') AS items")
+    return packed.selectExpr("day", f"""concat('{{"{field}":[', items, ']}}') AS value""")
+
+
+def _deal_out(items: DataFrame, group: Sequence[str], max_items: int) -> DataFrame:
+    """Give items a `part` by their content, so that a retried task deals them out the same way.
+
+    Equal items would all hash alike, so they are counted and dealt out in small numbered bundles.
+    """
+    size = max(1, max_items // 100)
+    counted = aggregate(items, [*group, "key_rows", "item"], "count(*) AS copies")
+    return counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS dealt").selectExpr(
+        *group,
+        f"array_join(array_repeat(item, int(least(copies - dealt, {size}))), ',') AS item",
+        f"pmod(xxhash64(item, dealt), ceil(key_rows / {max_items})) AS part",
     )

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemill.functions.times import MINUTE, SECOND, micros_between
-from telemill.session import configure
+from telemill.session import cached, configure
 from telemill.sources.tables import Table
 
 MAX_DELAY = 10 * MINUTE
+
 _COPY_LANES = 64
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Spark turns it off for a stateful stream, but a handler's own joins need it to split hot keys."""
+    of_stream = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, of_stream)
 
 
 def start_stream(
@@ -28,11 +42,21 @@ def start_stream(
     """Call `on_batch(rows, number)` per batch. After a stop, the last batch may come a second time.
 
     Handlers pass the number as the `load` of their writes, so that each table takes it in once.
+    The rows are cached, and may be used any number of times.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # This merges nothing. It hides the batch's sort order, which Spark 4.1 can fail to cache.
+        unordered = batch.coalesce(2**31 - 1)
+        with _adaptive_execution(batch.sparkSession), cached(unordered) as rows:
+            # State is committed only by reading the batch, and a repeated one may write nothing.
+            rows.count()
+            on_batch(rows, number)
+
     configure(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

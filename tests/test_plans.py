@@ -17,7 +17,7 @@ from telemill.plans.components import connected_components
 from telemill.plans.evaluation import area_under_roc
 from telemill.plans.forest import LOCAL_TRACE_ROWS_SETTING
 from telemill.plans.joins import lookup, tiled_join
-from telemill.plans.ordered import BLOCK_ROWS_SETTING, as_of, in_order, overall, preceding, running
+from telemill.plans.ordered import BLOCK_ROWS_SETTING, MAX_CUTS, as_of, in_order, overall, preceding, running
 from telemill.plans.percentiles import median, nearest_rank, value_ranks
 from telemill.plans.ranking import drop_copies, top_per_group
 from telemill.plans.similarity import SimilarSets
@@ -65,6 +65,13 @@ def test_a_hot_key_is_cut_into_even_blocks_even_within_one_instant(spark, settin
     assert ordered.rows.where("seen != IF(key = 0, id / 3 + 1, 1)").isEmpty()
 
 
+def test_blocks_grow_once_there_would_be_too_many_cuts(spark, settings):
+    settings({BLOCK_ROWS_SETTING: 8})
+    ordered = in_order(spark.range(400_000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"])
+    assert MAX_CUTS / 2 < ordered.rows_with_block.select("_block").distinct().count() <= MAX_CUTS + 1
+    assert ordered.scan(seen=running("sum", "1")).rows.where("seen != id DIV 2 + 1").count() == 0
+
+
 def test_a_hot_key_is_split_even_if_its_rows_are_already_together(spark, settings):
     settings({BLOCK_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ordered = in_order(skewed(spark, 150_000).repartition("key"), ["key"], ["id"]).scan(seen=running("sum", "1"))

@@ -9,9 +9,9 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from telemill.sources.inputs import stream_folder
-from telemill.sources.tables import read_table
-from telemill.streaming.runner import wait_for
+from telemill.sources.inputs import stream_folder, stream_input
+from telemill.sources.tables import KeyedTable, read_table
+from telemill.streaming.runner import start_stream, wait_for
 from telemill.streaming.totals import start_host_latest
 from tests.support.compare import assert_same_rows
 from tests.support.data import DEFAULTS, at, input_table
@@ -120,3 +120,25 @@ def test_a_running_stream_takes_in_json_lines(spark, landing, out):
     query.stop()
     wait_for(query)
     assert_same_rows(read_table(spark, f"{out}/live/hosts"), [(1, "web", "cpu", at(minutes=1), 0.4, 2, 0.9)])
+
+
+def test_batch_handlers_of_stateful_streams_can_split_hot_keys(spark, landing, arrive, out, capsys):
+    def show_plan(batch, _):
+        batch.count()
+        batch.distinct().explain()
+
+    arrive("timings", [{}])
+    counts = stream_input(spark, str(landing), "timings").groupBy("install_id").count().select("count")
+    wait_for(start_stream(counts, out, "counts", show_plan, every=None, mode="update"))
+    assert "AdaptiveSparkPlan" in capsys.readouterr().out
+
+
+def test_state_survives_a_stop_between_the_last_write_and_the_end_of_the_batch(spark, landing, arrive, out):
+    reading = {"hostname": "web", "reading": 0.5}
+    arrive("host_readings", [reading])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(KeyedTable, "_after_write", lambda _: 1 / 0)
+        JOBS["stream_host_latest"](spark, str(landing), out)
+    JOBS["stream_host_latest"](spark, str(landing), out)
+    arrive("host_readings", [reading])
+    assert JOBS["stream_host_latest"](spark, str(landing), out).first().reading_count == 2

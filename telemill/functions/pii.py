@@ -46,6 +46,8 @@ _IBAN_FORM = standalone("[A-Z]", r"[A-Z]\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,
 _DIGIT_GROUPS = standalone(r"\d", r"(?=(?:[ -]?\d){12})\d*+(?:[ -]\d++(?!\w))*+")
 # At the start of every group in such a run, the longest stretch of groups that has a card's length.
 _STRETCHES = quote(r"(?<!\d)(?=(\d(?:[ -]?\d){12,18}(?!\d))|)\d")
+# 13 to 19 digits, with up to 18 separators among them.
+_TAGGED_CARD = quote("<(?:" + "|".join(rf"{length}>(?:(?:<\d+>)?.){{{length}}}" for length in range(13, 38)) + ")")
 
 
 def marker(label: str) -> str:
@@ -84,25 +86,22 @@ def is_card_number(text: str) -> str:
     )
 
 
-def _longest_card(stretch: str) -> str:
-    """SQL for the length of the longest card that whole groups at the start of `stretch` make, or 0."""
+def _card_tag(stretch: str) -> str:
+    """SQL for '<n>' if the longest card in whole groups at the start of `stretch` has n characters."""
     is_card = is_card_number.sql(f"substr({stretch}, 1, _length)")
-    return f"""IF({stretch} = '', 0, aggregate(sequence(13, length({stretch})), 0, (_best, _length) ->
-        IF(substr({stretch}, _length + 1, 1) IN ('', ' ', '-') AND {is_card}, _length, _best)))"""
+    return f"""IF({stretch} = '', '', aggregate(sequence(13, length({stretch})), '', (_best, _length) ->
+        IF(substr({stretch}, _length + 1, 1) IN ('', ' ', '-') AND {is_card}, concat('<', _length, '>'), _best)))"""
 
 
 def _hide_cards(run: str) -> str:
-    """SQL that replaces the cards in a run of digit groups, from left to right.
+    """SQL that replaces the cards in a run of digit groups.
 
-    A group is copied unless a card starts there or `covered` characters of one are still to come.
+    Every group at which a card starts is tagged first. One pass from left to right then replaces
+    them, and swallows the tags of those that start inside another.
     """
-    cards = f"transform(regexp_extract_all({run}, {_STRETCHES}, 1), {each(_longest_card)})"
-    groups = f"zip_with(regexp_extract_all({run}, '[0-9]+.?', 0), {cards}, (_g, _c) -> struct(_g AS text, _c AS card))"
-    covered = "IF(_done.covered > 0, _done.covered, _group.card)"
-    return f"""aggregate({groups}, struct('' AS text, 0 AS covered), (_done, _group) -> struct(
-        concat(_done.text, IF(_done.covered <= 0 AND _group.card > 0, {quote(marker("CREDIT CARD"))}, ''),
-            substr(_group.text, {covered} + 1)) AS text,
-        {covered} - octet_length(_group.text) AS covered), _done -> _done.text)"""
+    tags = f"transform(regexp_extract_all({run}, {_STRETCHES}, 1), {each(_card_tag)})"
+    tagged = f"zip_with({tags}, regexp_extract_all({run}, '[0-9]+.?', 0), (_tag, _group) -> concat(_tag, _group))"
+    return f"regexp_replace(array_join({tagged}, ''), {_TAGGED_CARD}, {quote(marker('CREDIT CARD'))})"
 
 
 def _hide_iban(match: str) -> str:

@@ -55,7 +55,7 @@ _FUNCTIONS_WITH_FROM = quote(r"(?iU)\b(?:EXTRACT|SUBSTRING|TRIM|OVERLAY)\s*\([^(
 _CALLED = quote(rf"(?iU)\b(?:CALL|EXEC(?:UTE)?|PERFORM)\s+(?!(?:IMMEDIATE|FUNCTION|PROCEDURE)\b)({_NAME})")
 # Groups: 1 a table function, 2 a table or view.
 _SOURCES = quote(rf"(?iU)\b(?:(?:FROM|JOIN)\s+({_NAME})\s*\(|(?:FROM|JOIN|INTO|UPDATE|TABLE)\s+({_NAME}))")
-_SELECTED_FUNCTION = quote(rf"(?isU)\A(?!.*\bFROM\b)\s*SELECT\s+({_NAME})\s*\(")
+_SELECTED_FUNCTION = quote(rf"(?isU)\A(?=\s*SELECT\s+({_NAME})\s*\()(?!.*\bFROM\b)")
 _LEADING_WORD = quote(r"(?U)\A\s*(\w+)")
 
 # How database libraries quote the failing statement in an error message.

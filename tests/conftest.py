@@ -6,9 +6,7 @@ from pathlib import Path
 import pytest
 
 from telemill import create_session
-from telemill.plans.forest import LOCAL_TRACE_ROWS_SETTING
-from telemill.plans.ordered import BLOCK_ROWS_SETTING
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import SMALL_BLOCKS, awkward_tables
 from tests.support.data import Data
 
 
@@ -21,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Off UTC by a fraction of an hour and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -51,8 +51,7 @@ def settings(spark):
 
 @pytest.fixture
 def small_blocks(settings):
-    """Treat a few dozen rows as a hot key, so that small tables take the paths meant for huge ones."""
-    settings({BLOCK_ROWS_SETTING: 24, LOCAL_TRACE_ROWS_SETTING: 24, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    settings(SMALL_BLOCKS)
 
 
 @pytest.fixture(scope="session")

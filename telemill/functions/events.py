@@ -39,10 +39,10 @@ def event_columns(**values: str) -> list[str]:
 
 
 @rule
-def frame(file: str, method: str, in_app: str) -> str:
-    """A backtrace entry. Native stacks give no line numbers and no source lines."""
+def frame(file: str, method: str, in_app: str, line: str = "NULL") -> str:
+    """A backtrace entry without source lines. Native stacks do not give a line number either."""
     no_source = ", ".join(f"NULL AS {name}" for name in SOURCE_LINE_FIELDS)
-    return f"struct({file} AS file, NULL AS line, {method} AS method, {in_app} AS in_app, {no_source})"
+    return f"struct({file} AS file, {line} AS line, {method} AS method, {in_app} AS in_app, {no_source})"
 
 
 @rule

@@ -8,6 +8,9 @@ from __future__ import annotations
 from telemill.functions.rule import each, let, quote, rule
 from telemill.functions.text import Replacement, containing, replace_in_order, standalone
 
+# What stands in place of the value of a sensitive field.
+HIDDEN = "[FILTERED]"
+
 # Fragments of field names whose values are always hidden.
 SENSITIVE_KEY_PARTS = (
     "password", "passwd", "pwd", "secret", "token", "apikey", "authorization", "bearer",

@@ -15,14 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from telemill.functions.pii import SENSITIVE_KEY_PARTS, scrub_text
+from telemill.functions.pii import HIDDEN, SENSITIVE_KEY_PARTS, scrub_text
 from telemill.functions.rule import bind, each, let, rule
 
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HIDDEN = "[FILTERED]"
-
 _PARTS = pa.struct(
     [("syntax", pa.list_(pa.string())), ("strings", pa.list_(pa.string())), ("redacted_keys", pa.int32())]
 )

@@ -89,6 +89,7 @@ def telemetry_daily_run(
 
     Nothing is written unless all inputs match their schemas. Families run side by side. Starting a
     run of the same `run_name` again redoes only its unfinished families; give each day's run its own.
+    Samples, metrics, readings and slow traces are replaced by day, so the input must hold whole days.
     """
     tables = {"projects", *(name for family in FAMILIES for name in (family.name, *family.also_reads))}
     check_inputs(spark, data_dir, sorted(tables))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.statements import database_call, failing_statement, sql_objects
 from telemill.plans.columns import compute_once
+from telemill.plans.joins import lookup
+from telemill.session import materialize
 from telemill.sources.inputs import read_input
 
 
@@ -22,6 +24,13 @@ def mask_span_statements(spans: DataFrame) -> DataFrame:
     return calls.selectExpr("record_id", "call.system AS db_system", "call.masked")
 
 
+def name_span_objects(spans: DataFrame) -> DataFrame:
+    """Each database span's operation, procedures and relations. Every shape is examined only once."""
+    masked = materialize(mask_span_statements(spans).where("masked IS NOT NULL").drop("db_system"))
+    shapes = compute_once(masked.select("masked").distinct(), objects=sql_objects("masked"))
+    return lookup(masked, shapes, ["masked"]).select("record_id", "objects.*")
+
+
 def error_sql_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL behind each database error: on the error, in its text or in its causes."""
     return find_error_statements(read_input(spark, data_dir, "error_captures"))
@@ -34,5 +43,4 @@ def sql_literal_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_object_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation, procedures, tables and views of each database span's statement."""
-    masked = mask_span_statements(read_input(spark, data_dir, "spans", spread=True)).where("masked IS NOT NULL")
-    return compute_once(masked, objects=sql_objects("masked")).select("record_id", "objects.*")
+    return name_span_objects(read_input(spark, data_dir, "spans", spread=True))

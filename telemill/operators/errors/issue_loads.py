@@ -45,11 +45,12 @@ def _ledger_rows(merged: DataFrame, earlier: DataFrame | None) -> DataFrame:
     history = changes.withColumn("is_new", F.lit(True))
     if earlier is not None:
         history = history.unionByName(earlier.select(*changes.columns), allowMissingColumns=True)
-    return history.selectExpr(
+    totalled = history.selectExpr(
         "*",
         "sum(issues_inserted) OVER (PARTITION BY project_id ORDER BY load_day) AS issues_total",
         "sum(events_loaded) OVER (PARTITION BY project_id ORDER BY load_day) AS events_total",
-    ).where("is_new").drop("is_new")
+    )
+    return totalled.where("is_new").drop("is_new")
 
 
 def load_issues(captures: DataFrame, out_dir: str, days_per_commit: int = 7) -> DataFrame:

@@ -13,8 +13,7 @@ from telemill.functions.fingerprints import (
     normalize_message,
 )
 from telemill.functions.json_values import parse_object
-from telemill.functions.pii import is_sensitive_key, scrub_text
-from telemill.functions.pii_json import HIDDEN
+from telemill.functions.pii import HIDDEN, is_sensitive_key, scrub_text
 from telemill.operators.errors.users import with_user
 from telemill.operators.privacy.strict import allowed_fields
 from telemill.operators.settings import with_settings

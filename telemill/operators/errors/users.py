@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.functions.events import user_or_null
+from telemill.functions.sketches import distinct_sketch
 from telemill.functions.text import is_blank
 from telemill.functions.times import utc_day
 from telemill.plans.columns import aggregate
@@ -16,9 +17,6 @@ from telemill.session import output_folder
 from telemill.sources.inputs import read_input
 from telemill.sources.tables import DailyTable
 
-# 2^14 registers: a standard error below 1%, in at most 16 KB per summary.
-SKETCH_PRECISION = 14
-
 
 def with_signed_in_user(rows: DataFrame, switches: DataFrame, at: str) -> DataFrame:
     """Add the `signed_in_user` of each row's install at the time `at`; null after a sign-out."""
@@ -39,12 +37,11 @@ def with_user(captures: DataFrame, switches: DataFrame, *columns: str) -> DataFr
 
 def daily_user_summaries(captures: DataFrame, switches: DataFrame) -> DataFrame:
     """Per project, class and day: the events, and a mergeable sketch of their users' hashed ids."""
-    hashed_id = "IF(user.id IS NULL, NULL, xxhash64(user.id))"
     return aggregate(
         with_user(captures, switches, "project_id", "exception_class"),
         ["project_id", "exception_class", utc_day("occurred_at").alias("day")],
         "count(*) AS event_count",
-        f"hll_sketch_agg({hashed_id}, {SKETCH_PRECISION}) AS users",
+        f"{distinct_sketch.sql('user.id')} AS users",
     )
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from telemill.functions.histogram import count_buckets, merge_buckets
 from telemill.functions.numbers import is_finite
 from telemill.functions.routes import route_name
+from telemill.functions.sketches import distinct_sketch
 from telemill.plans.columns import aggregate
 from telemill.sources.inputs import read_input
 
 DRILL_PATH = ("project_id", "environment", "release_version", "route")
-# 2^14 registers: a standard error below 1%, and exact for the small counts of most routes.
-SKETCH_PRECISION = 14
 
 
 def drill_down(timings: DataFrame) -> DataFrame:
@@ -40,18 +39,13 @@ def drill_down(timings: DataFrame) -> DataFrame:
 
 def estimate_name_cardinality(timings: DataFrame) -> DataFrame:
     """Per route: its calls, an example name, and estimates of its raw names and installs."""
-
-    def distinct(column: str) -> str:
-        # Hashed first, because the sketch skips empty strings.
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({column}), {SKETCH_PRECISION}))"
-
     return aggregate(
         timings.withColumn("route", route_name("transaction_name")),
         ["project_id", "route"],
         "count(*) AS call_count",
         "min(transaction_name) AS example_name",
-        f"{distinct('transaction_name')} AS raw_names",
-        f"{distinct('install_id')} AS installs",
+        f"hll_sketch_estimate({distinct_sketch.sql('transaction_name')}) AS raw_names",
+        f"hll_sketch_estimate({distinct_sketch.sql('install_id')}) AS installs",
     )
 
 

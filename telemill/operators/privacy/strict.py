@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.functions.events import SOURCE_LINE_FIELDS, user_id_text
+from telemill.functions.events import SOURCE_LINE_FIELDS, frame, user_id_text
 from telemill.functions.fingerprints import keep_or_make_fingerprint
 from telemill.functions.json_values import as_string, elements, is_plain, member, members, parse_object
 from telemill.functions.pseudonyms import pseudonym_from_pads
@@ -41,14 +41,13 @@ def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
         pseudonym_from_pads.sql("user.id", "user_key_pads"),
         lambda hashed: f"IF({hashed} IS NULL, NULL, struct({hashed} AS id, NULL AS email, NULL AS username))",
     )
-    no_source = ", ".join(f"NULL AS {name}" for name in SOURCE_LINE_FIELDS)
     reduced = {
         **dict.fromkeys(REMOVED_FIELDS, "NULL"),
         "message_fingerprint": keep_or_make_fingerprint.sql("message_fingerprint", "message"),
         "context": f"to_json({allowed_fields.sql('try_parse_json(context)', 'privacy_allowed_fields')})",
         "tags": f"to_json({allowed_fields.sql('try_parse_json(tags)', 'privacy_allowed_fields')})",
         "user": user,
-        "backtrace": f"transform(backtrace, f -> struct(f.file, f.line, f.method, f.in_app, {no_source}))",
+        "backtrace": f"transform(backtrace, f -> {frame.sql('f.file', 'f.method', 'f.in_app', 'f.line')})",
     }
     return (
         with_settings(events, projects, *STRICT_SETTINGS)

@@ -101,7 +101,10 @@ def _block_number(sample_from: DataFrame, by: Sequence[str], order: Sequence[str
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each in a fixed order. Made by `in_order`."""
+    """Rows in groups, each in a fixed order. Made by `in_order`.
+
+    If any group `is_split`, the rows have a `_block` column, which is null in the other groups.
+    """
 
     rows_with_block: DataFrame
     by: Sequence[str]

@@ -21,8 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, such as local[8]; under spark-submit, leave it out")
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in sorted(jobs.items()):
-            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:<30}{inspect.getdoc(jobs[name]).splitlines()[0]}" for name in sorted(jobs)))
         return
     if options.data is None:
         parser.error("--data is required to run a job")

@@ -9,7 +9,7 @@ from telemill.functions.times import SECOND, micros_between
 from telemill.functions.tracing import is_trace_id
 from telemill.operators.settings import with_settings
 from telemill.operators.traces.spans import FLOW, SLOW_TRACE_MS, flow_roots
-from telemill.operators.traces.trees import span_trees
+from telemill.operators.traces.trees import TREE_COLUMNS, span_trees
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup, tiled_join
 from telemill.session import materialize
@@ -72,8 +72,7 @@ def find_error_origins(spans: DataFrame, captures: DataFrame) -> DataFrame:
     )
     # Trees are built only for the few traces that have errors in more than one project.
     shared = first_errors.groupBy("trace_id").count().where("count > 1")
-    links = spans.select("record_id", *FLOW, "span_id", "parent_span_id", "is_root")
-    trees = span_trees(materialize(lookup(links, shared, ["trace_id"], "left_semi")), "project_id", "is_root")
+    trees = span_trees(materialize(lookup(spans.select(*TREE_COLUMNS), shared, ["trace_id"], "left_semi")))
     depths = aggregate(trees.where("is_root AND depth IS NOT NULL"), FLOW, "max(depth) AS depth")
     traces = aggregate(
         first_errors.join(depths, list(FLOW)),

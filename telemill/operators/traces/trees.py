@@ -6,33 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.numbers import finite_or_null
 from telemill.functions.routes import route_name
-from telemill.operators.traces.spans import FLOW, HAS_DURATION, SLOW_TRACE_MS, SPAN, first_spans, flow_roots
+from telemill.operators.traces.spans import HAS_DURATION, SLOW_TRACE_MS, SPAN, first_spans
 from telemill.plans.columns import aggregate
 from telemill.plans.forest import climb
-from telemill.plans.joins import lookup
 from telemill.plans.ordered import in_order, overall, preceding
 from telemill.plans.ranking import first_per_group
 from telemill.sources.inputs import read_input
 
+TREE_COLUMNS = (*SPAN, "parent_span_id", "project_id", "is_root", "record_id")
+
 _MAX_MICROS = 2**63 - 1
 
 
 def span_trees(spans: DataFrame, *columns: str, tag: str = "span_id", label: str = "string(NULL)") -> DataFrame:
-    """Each span with `columns` and its place in its trace's tree, as `climb` describes it.
+    """Each span with `columns` and its place in its trace's tree, as `climb` describes it."""
 
-    A span whose parent is missing hangs from the root of its flow, unless it is a root itself.
-    """
-    once = first_spans(spans)
-    roots = flow_roots(once).selectExpr(*FLOW, "span_id AS root_span_id")
-    nodes = lookup(once, roots, FLOW).selectExpr(
-        *SPAN,
-        "parent_span_id",
-        "IF(is_root, NULL, root_span_id) AS fallback_id",
-        f"{tag} AS tag",
-        f"{label} AS label",
-        *columns,
-    )
-    return climb(nodes, sizes_from=spans)
+    def nodes(traces: DataFrame) -> DataFrame:
+        return first_spans(traces).selectExpr(*TREE_COLUMNS, f"{tag} AS tag", f"{label} AS label", *columns)
+
+    return climb(spans, nodes, adopt_orphans=True)
 
 
 def merge_call_paths(spans: DataFrame) -> DataFrame:
@@ -40,8 +32,8 @@ def merge_call_paths(spans: DataFrame) -> DataFrame:
     label = f"coalesce({route_name.sql('span_name')}, kind)"
     trees = span_trees(spans, f"{finite_or_null.sql('duration_ms')} AS finite_ms", tag="project_id", label=label)
     return aggregate(
-        trees.where("depth IS NOT NULL").withColumnsRenamed({"top_tag": "project_id", "path": "call_path"}),
-        ["project_id", "depth", "call_path"],
+        trees.where("depth IS NOT NULL"),
+        [trees.top_tag.alias("project_id"), "depth", trees.path.alias("call_path")],
         "count(*) AS span_count",
         "count(DISTINCT trace_id) AS trace_count",
         "sum(finite_ms) AS total_ms",
@@ -54,27 +46,20 @@ def critical_paths(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> Dat
 
     Keeping only every span's last child leaves chains, and a span's depth in its chain is its step.
     """
-    timed = first_spans(spans).where(HAS_DURATION)
-    candidates = timed.where(f"parent_span_id IS NOT NULL OR is_root AND duration_ms >= {threshold_ms}")
+    copied = ["span_id", "project_id", "span_name", "duration_ms"]
     ends_at = "CAST(unix_micros(started_at) AS DECIMAL(20, 0)) + floor(duration_ms * 1000D)"
-    siblings = ["trace_id", "parent_span_id", "IF(parent_span_id IS NULL, span_id, NULL)"]
-    chains = first_per_group(candidates, siblings, [f"{ends_at} DESC", "record_id"]).selectExpr(
-        *SPAN,
-        "parent_span_id",
-        "string(NULL) AS fallback_id",
-        "IF(parent_span_id IS NULL, span_id, NULL) AS tag",
-        "string(NULL) AS label",
-        "project_id",
-        "span_name",
-        "duration_ms",
-    )
-    return (
-        climb(chains, sizes_from=spans)
-        .where("top_tag IS NOT NULL")
-        .selectExpr(
-            "trace_id", "top_tag AS root_span_id", "depth AS step", "span_id", "project_id", "span_name", "duration_ms"
+
+    def chains(traces: DataFrame) -> DataFrame:
+        timed = first_spans(traces).where(HAS_DURATION)
+        # Only the start of a path is tagged, which also keeps starts from competing as siblings.
+        candidates = timed.where(f"parent_span_id IS NOT NULL OR is_root AND duration_ms >= {threshold_ms}").selectExpr(
+            "*", "IF(parent_span_id IS NULL, span_id, NULL) AS tag", "string(NULL) AS label"
         )
-    )
+        last = first_per_group(candidates, ["parent_span_id", "trace_id", "tag"], [f"{ends_at} DESC", "record_id"])
+        return last.select("trace_id", "parent_span_id", "tag", "label", *copied)
+
+    on_paths = climb(spans, chains, adopt_orphans=False).where("top_tag IS NOT NULL")
+    return on_paths.selectExpr("trace_id", "top_tag AS root_span_id", "depth AS step", *copied)
 
 
 def _family_intervals(spans: DataFrame) -> DataFrame:

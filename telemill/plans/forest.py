@@ -7,6 +7,7 @@ task; its passes are Spark joins.
 """
 
 import sys
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -27,13 +28,16 @@ LOCAL_TRACE_ROWS_SETTING = "spark.telemill.localTraceRows"
 DEFAULT_LOCAL_TRACE_ROWS = 20_000
 PATH_SEPARATOR = " > "
 
+_FIRST_ROOT = "min_by(span_id, IF(is_root, record_id, NULL))"
 
-def climb(nodes: DataFrame, sizes_from: DataFrame) -> DataFrame:
+
+def climb(spans: DataFrame, to_nodes: Callable[[DataFrame], DataFrame], adopt_orphans: bool) -> DataFrame:
     """Follow every node's parents to the top of its tree.
 
-    `nodes` has one row per `trace_id` and `span_id`, with `parent_span_id`, a `tag`, a `label` and a
-    `fallback_id`: the node, if any, to hang from if the parent is missing. Other columns pass through.
-    `sizes_from` has at least as many rows per `trace_id` and is cheap to count. Added columns:
+    `to_nodes` turns whole traces into one row per `trace_id` and `span_id`, with `parent_span_id`,
+    a `tag` and a `label`; other columns pass through. For ordinary traces its groupings reuse the one
+    shuffle. With `adopt_orphans`, a span whose parent is missing hangs from its flow's first root,
+    unless it is a root itself; nodes then need `project_id`, `is_root` and `record_id`. Added columns:
 
     - `tree_parent_id`: the node that it hangs from, null for a top
     - `depth` and `top_tag`: the steps to its top, and that top's `tag`
@@ -42,16 +46,19 @@ def climb(nodes: DataFrame, sizes_from: DataFrame) -> DataFrame:
 
     All but the first are null for nodes in or below a loop.
     """
-    limit = int(nodes.sparkSession.conf.get(LOCAL_TRACE_ROWS_SETTING, str(DEFAULT_LOCAL_TRACE_ROWS)))
-    oversized = crowded_keys(sizes_from, ["trace_id"], limit)
-    if oversized is None:
-        return _climb_in_tasks(nodes)
-    nodes = materialize_as_table(nodes)
-    ordinary = _climb_in_tasks(lookup(nodes, oversized, ["trace_id"], "left_anti"))
-    return ordinary.unionByName(_climb_by_joins(lookup(nodes, oversized, ["trace_id"], "left_semi")))
-
-
-def _climb_in_tasks(nodes: DataFrame) -> DataFrame:
+    limit = int(spans.sparkSession.conf.get(LOCAL_TRACE_ROWS_SETTING, str(DEFAULT_LOCAL_TRACE_ROWS)))
+    oversized = crowded_keys(spans, ["trace_id"], limit)
+    ordinary = spans if oversized is None else lookup(spans, oversized, ["trace_id"], "left_anti")
+    climbed = _climb_in_tasks(to_nodes(ordinary.repartition("trace_id")), adopt_orphans)
+    if oversized is not None:
+        nodes = materialize_as_table(to_nodes(lookup(spans, oversized, ["trace_id"], "left_semi")))
+        climbed = climbed.unionByName(_climb_by_joins(nodes, adopt_orphans))
+    return climbed
+
+
+def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
+    adopter = f"IF(is_root, NULL, {_FIRST_ROOT} OVER (PARTITION BY trace_id, project_id))"
+    nodes = nodes.selectExpr("*", f"{adopter if adopt_orphans else 'string(NULL)'} AS _adopter")
     schema = (
         StructType(list(nodes.schema))
         .add("tree_parent_id", "string")
@@ -61,7 +68,7 @@ def _climb_in_tasks(nodes: DataFrame) -> DataFrame:
         .add("subtree_size", "long")
     )
     by_trace = nodes.repartition("trace_id").sortWithinPartitions("trace_id")
-    return by_trace.mapInArrow(lambda batches: map(_climb_batch, _whole_traces(batches)), schema)
+    return by_trace.mapInArrow(lambda batches: map(_climb_batch, _whole_traces(batches)), schema).drop("_adopter")
 
 
 def _whole_traces(batches):
@@ -78,10 +85,10 @@ def _whole_traces(batches):
 
 def _climb_batch(nodes):
     trace = nodes["trace_id"].dictionary_encode().indices.cast(nodes["span_id"].type)
-    own, parent, fallback = (
-        pc.binary_join_element_wise(trace, nodes[name], ":") for name in ("span_id", "parent_span_id", "fallback_id")
+    own, parent, adopter = (
+        pc.binary_join_element_wise(trace, nodes[name], ":") for name in ("span_id", "parent_span_id", "_adopter")
     )
-    parent_row = pc.coalesce(pc.index_in(parent, own), pc.index_in(fallback, own))
+    parent_row = pc.coalesce(pc.index_in(parent, own), pc.index_in(adopter, own))
 
     above = parent_row.fill_null(-1).to_numpy().copy()
     top = np.arange(len(nodes))
@@ -109,12 +116,19 @@ def _climb_batch(nodes):
     )
 
 
-def _climb_by_joins(nodes: DataFrame) -> DataFrame:
-    """Each pass takes on only the nodes that are still climbing, so passes shrink quickly."""
+def _link_by_joins(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
     present = nodes.selectExpr("trace_id", "span_id AS parent_span_id", "true AS _has_parent")
-    linked = lookup(nodes, present, ["trace_id", "parent_span_id"]).selectExpr(
-        *nodes.columns, "IF(_has_parent, parent_span_id, fallback_id) AS tree_parent_id"
-    )
+    linked, adopter = lookup(nodes, present, ["parent_span_id", "trace_id"]), "NULL"
+    if adopt_orphans:
+        flow = ["trace_id", "project_id"]
+        linked = lookup(linked, aggregate(nodes, flow, f"{_FIRST_ROOT} AS _root"), flow)
+        adopter = "IF(is_root, NULL, _root)"
+    return linked.selectExpr(*nodes.columns, f"IF(_has_parent, parent_span_id, {adopter}) AS tree_parent_id")
+
+
+def _climb_by_joins(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
+    """Each pass takes on only the nodes that are still climbing, so passes shrink quickly."""
+    linked = _link_by_joins(nodes, adopt_orphans)
     start = "struct(tree_parent_id AS above, 1 AS length, tag AS top_tag, label AS path) AS _reach"
     state = materialize_as_table(linked.selectExpr("*", start, "1L AS _size"))
     arrived, handed_up, climbing_before = [], [], None

@@ -133,20 +133,22 @@ class Table:
         self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
 
     def _read(self, commit: Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+        """Only days with several writes can hold a key twice, so only they are shuffled."""
+        writes = Counter(map(_day_of, folders))
+        rewritten = [folder for folder in folders if commit.key and writes[_day_of(folder)] > 1]
+        rows = self._scan(commit, sorted(set(folders) - set(rewritten)))
+        if rewritten:
+            # With the day in the grouping, a filter on it still prunes folders.
+            key = [*commit.key, "day"] if _day_of(rewritten[0]) else commit.key
+            rows = rows.union(first_per_group(self._scan(commit, rewritten), key, ["write DESC"]))
+        return rows.drop("write")
+
+    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("write", "string")
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        rows = self.spark.read.load(
-            [f"{self.path}/{folder}" for folder in folders],
-            format=commit.file_format,
-            schema=StructType(list(schema)).add("write", "string"),
-            basePath=self.path,
-        )
-        days = set(map(_day_of, folders))
-        if commit.key and len(days) < len(folders):
-            # With the day in the grouping, a filter on it still prunes folders.
-            rows = first_per_group(rows, [*commit.key, *(["day"] if any(days) else [])], ["write DESC"])
-        return rows.select(*schema.names)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, commit.file_format, schema, basePath=self.path).select(*schema.names)
 
 
 class DailyTable(Table):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemill.functions.pii import scrub_text
-from telemill.operators.traces.trees import span_tree_depth
+from telemill.operators.traces.trees import span_tree_depth, trace_critical_path
 from telemill.plans.columns import aggregate, compute_once
 from telemill.plans.components import connected_components
 from telemill.plans.evaluation import area_under_roc
@@ -185,3 +185,8 @@ def test_a_very_deep_trace_with_both_methods(spark, settings, build, local_rows)
     chain = [{"record_id": n, "trace_id": "t", "span_id": str(n), "parent_span_id": str(n - 1)} for n in range(1025)]
     expected = [("t", str(n), str(n - 1) if n else None, n, "0", 1025 - n) for n in range(1025)]
     assert_same_rows(span_tree_depth(spark, build(spans=chain).folder), expected)
+
+
+@pytest.mark.parametrize("job", [span_tree_depth, trace_critical_path])
+def test_ordinary_traces_are_shuffled_once(spark, sample, capsys, job):
+    assert final_plan(job(spark, sample.folder), capsys).count("Exchange") == 1

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
-from telemill.session import materialize
+from telemill.session import materialize, materialize_as_table
 
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
         )
         if _only_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        # A checkpoint keeps its plan's size estimate, which every join squares until planning stalls.
+        links = _small_star(materialize_as_table(_large_star(links)))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -156,6 +156,11 @@ def test_components_of_chains_stars_and_loops(spark, edges_per_merge):
     assert_same_rows(found, [(node, min(cluster)) for node, cluster in clusters.items() if node != min(cluster)])
 
 
+def test_a_chain_that_takes_many_passes_does_not_stall_planning(spark):
+    chain = spark.range(20_000).selectExpr("id", "id + 1")
+    assert_same_rows(connected_components(chain, edges_per_merge=20).groupBy("component").count(), [(0, 20_000)])
+
+
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(4, 5)])
 def test_similar_sets_miss_nothing_in_a_small_vocabulary(spark, threshold):
     draw = random.Random(4)

@@ -6,7 +6,9 @@ from telemill.functions.json_values import as_integer, as_object_text, as_string
 from telemill.functions.rule import each, let, rule
 from telemill.functions.times import format_seconds, parse_utc
 
+# The fields of a frame that quote source code.
 SOURCE_LINE_FIELDS = ("context_line", "pre_context", "post_context")
+# What a breadcrumb has unless it was given a category or a severity.
 DEFAULT_CATEGORY, DEFAULT_SEVERITY = "custom", "info"
 
 # Open-ended JSON (context, tags and a breadcrumb's data) is kept as text.

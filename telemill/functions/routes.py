@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from telemill.functions.rule import let, quote, rule
 
+# The request methods that a call name can start with.
 HTTP_METHODS = ("GET", "POST", "PUT", "PATCH", "DELETE", "HEAD", "OPTIONS")
+# A longer first segment of a path is taken for an id.
 MAX_SEGMENT_LENGTH = 40
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+://"

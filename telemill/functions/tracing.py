@@ -5,6 +5,7 @@ from __future__ import annotations
 from telemill.functions.rule import let, quote, quote_all, rule
 from telemill.functions.text import known_or_other
 
+# The kinds of span that the receiving side knows.
 SPAN_KINDS = ("controller", "service", "database", "redis", "http", "job", "other")
 
 

@@ -14,6 +14,7 @@ from telemill.session import output_folder
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import KeyedTable, write_all
 
+# The kinds of change that are told apart; any other is logged as 'other'.
 CHANGE_KINDS = ("feature_flag", "config", "migration", "dependency", "infrastructure")
 MAX_TITLE_LENGTH = 200
 # Copies of a change share their project and key. A change without a key is identified by its own id.

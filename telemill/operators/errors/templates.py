@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.fingerprints import hash_shape, message_shape
 from telemill.functions.pii import LABELS
-from telemill.functions.rule import quote
+from telemill.functions.rule import quote, rule
 from telemill.functions.text import Replacement, replace_in_order
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
@@ -50,39 +50,47 @@ def _slots(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _issue_words(captures: DataFrame) -> DataFrame:
+    """One row per issue, with the `words` of its message once the evident values are wildcards."""
+    issue = ["project_id", "exception_class", "normalized"]
+    shaped = captures.withColumn("normalized", message_shape("message"))
+    evident = replace_in_order("normalized", _EVIDENT_VALUES + _VALUE_RUNS)
+    return aggregate(shaped, issue, "count(DISTINCT capture_id) AS event_count").selectExpr(
+        "*",
+        f"{hash_shape.sql('normalized')} AS fingerprint",
+        f"regexp_extract_all({evident}, {_WORDS}, 0) AS words",
+    )
+
+
+@rule
+def _template(words: str, positions: str, *, min_fixed_share: float) -> str:
+    fixed = f"array_except(transform({words}, (_word, _at) -> _at), {positions})"
+    learnt = f"""sort_array(concat(transform({fixed}, _at -> struct(_at AS position, {words}[_at] AS word)),
+        transform({positions}, _at -> struct(_at AS position, '{WILDCARD}' AS word)))).word"""
+    chosen = f"IF(array_size({positions}) <= size({words}) * {1 - min_fixed_share}, {learnt}, {words})"
+    return replace_in_order(f"array_join({chosen}, ' ')", _VALUE_RUNS)
+
+
 def mine_templates(captures: DataFrame, min_variants: int = 4, min_fixed_share: float = 0.4) -> DataFrame:
     """One row per issue with its `template`, and the project's issues and events under that template.
 
     A word becomes a wildcard once `min_variants` different words were seen in one of its contexts.
     A message that would keep less than `min_fixed_share` of its words keeps them all instead.
     """
-    shaped = captures.select(
-        "capture_id", "project_id", "exception_class", message_shape("message").alias("normalized")
-    )
-    evident = replace_in_order("normalized", _EVIDENT_VALUES + _VALUE_RUNS)
-    issues = materialize(
-        aggregate(shaped, shaped.columns[1:], "count(DISTINCT capture_id) AS event_count").selectExpr(
-            "*",
-            f"{hash_shape.sql('normalized')} AS fingerprint",
-            f"regexp_extract_all({evident}, {_WORDS}, 0) AS words",
-        )
-    )
+    shape = ["exception_class", "fingerprint"]
+    issues = materialize(_issue_words(captures))
     slots = _slots(issues)
     varied = aggregate(slots, ["context"], "count(DISTINCT word) AS variants").where(f"variants >= {min_variants}")
-    shape = ["exception_class", "fingerprint"]
     values = aggregate(lookup(slots, varied, ["context"], "left_semi"), shape, "collect_set(position) AS positions")
-    learnt = f"transform(words, (word, position) -> IF(array_contains(positions, position), '{WILDCARD}', word))"
-    chosen = f"array_join(IF(size(positions) <= size(words) * {1 - min_fixed_share}, {learnt}, words), ' ')"
+    template = _template("words", "positions", min_fixed_share=min_fixed_share)
     assigned = materialize(
         lookup(issues, values, shape)
-        .selectExpr("*", f"{replace_in_order(chosen, _VALUE_RUNS)} AS template")
-        .select(
-            "project_id", *shape, "normalized", "event_count", hash_shape("template").alias("template_id"), "template"
-        )
+        .select("project_id", *shape, "normalized", "event_count", template.alias("template"))
+        .withColumn("template_id", hash_shape("template"))
     )
-    template = ["project_id", "exception_class", "template_id"]
-    totals = aggregate(assigned, template, "count(*) AS template_issues", "sum(event_count) AS template_events")
-    return lookup(assigned, totals, template)
+    merged = ["project_id", "exception_class", "template_id"]
+    totals = aggregate(assigned, merged, "count(*) AS template_issues", "sum(event_count) AS template_events")
+    return lookup(assigned, totals, merged)
 
 
 def message_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ TILE_ROWS = 2000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` with one row per key. A null key matches a null key, as in a grouping.
+    """Join `rows` to a `table` with one or a few rows per key. Null keys match, as in a grouping.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
     table just grouped by that key does not. Joining on the key packed in a struct gives it one.

@@ -64,17 +64,21 @@ class SimilarSets:
         """A row per set and bucket. `reach` is the most it can share if these are the first two."""
         items = self._sets.selectExpr("set_id", "scope", "explode(items) AS item")
         counts = aggregate(items, ["scope", "item"], "count(*) AS holders")
+        # Items that no other set holds count towards a set's size, but make no bucket.
+        token = "IF(holders > 1, struct(holders, xxhash64(scope, item) AS token), NULL)"
         rarest_first = aggregate(
             lookup(items, counts, ["scope", "item"]),
             ["set_id"],
-            "sort_array(collect_list(struct(holders, xxhash64(scope, item) AS token))).token AS tokens",
+            "int(count(*)) AS size",
+            f"sort_array(collect_list({token})).token AS tokens",
         )
-        spare = f"size(tokens) * {self._either - self._shared} DIV {self._either}"
+        must_share = f"int(ceil(size * {self._shared} / {self._either}))"
+        front = f"slice(tokens, 1, greatest(size(tokens) - {must_share} + 2, 0)) AS front"
         return (
-            rarest_first.selectExpr("set_id", "size(tokens) AS size", f"slice(tokens, 1, int({spare}) + 2) AS front")
-            .selectExpr("set_id", "size", "front", "posexplode(front) AS (skipped, second)")
-            .selectExpr("set_id", "size", "skipped", "second", "explode(slice(front, 1, skipped)) AS first")
-            .selectExpr("xxhash64(first, second) AS bucket", "set_id", "size", "size - skipped + 1 AS reach")
+            rarest_first.selectExpr("set_id", "size", "size(tokens) AS shareable", front)
+            .selectExpr("*", "posexplode(front) AS (skipped, second)")
+            .selectExpr("*", "explode(slice(front, 1, skipped)) AS first")
+            .selectExpr("xxhash64(first, second) AS bucket", "set_id", "size", "shareable - skipped + 1 AS reach")
         )
 
     def _nearby_matches(self) -> DataFrame:
@@ -86,9 +90,16 @@ class SimilarSets:
         return self._verify(pairs.where("other_id < set_id"))
 
     def _feasible_pairs(self, members: DataFrame, others: DataFrame) -> DataFrame:
-        """Members of one bucket whose sizes and positions leave room for enough shared items."""
-        pairs = tiled_join(members, others.selectExpr("bucket", "struct(*) AS other"), ["bucket"])
-        return pairs.where(self._is_enough("least(reach, other.reach)", "size + other.size"))
+        """Members of one bucket whose sizes and reaches leave room for enough shared items.
+
+        That is decided once per size and reach in a bucket, so hopeless pairs are never formed.
+        """
+        kind = ["bucket", "other_size", "other_reach"]
+        others = others.selectExpr("bucket", "size AS other_size", "reach AS other_reach", "struct(*) AS other")
+        hopeful = lookup(members, others.select(*kind).distinct(), ["bucket"], "inner").where(
+            self._is_enough("least(reach, other_reach)", "size + other_size")
+        )
+        return tiled_join(materialize(hopeful), others, kind)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         own = self._sets.select("set_id", "items")

@@ -184,6 +184,13 @@ def test_a_huge_family_of_near_copies_needs_no_pairwise_comparison(spark):
     assert_same_rows(SimilarSets(family, Fraction(4, 5)).clusters().groupBy("cluster_id").count(), [(0, 59_999)])
 
 
+def test_a_huge_family_that_just_misses_the_threshold_needs_no_pairwise_comparison(spark):
+    # Neighbours share one more item, so that the tails cannot be set aside as unique.
+    items = "concat(sequence(-12L, -1L), array(2 * id, 2 * id + 1, 2 * id + 2)) AS items"
+    family = spark.range(100_000).selectExpr("id AS set_id", "1 AS scope", items)
+    assert SimilarSets(family, Fraction(4, 5)).clusters().count() == 0
+
+
 @pytest.mark.parametrize("local_rows", [10, 10**6])
 def test_a_very_deep_trace_with_both_methods(spark, settings, build, local_rows):
     settings({LOCAL_TRACE_ROWS_SETTING: local_rows})

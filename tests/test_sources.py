@@ -113,6 +113,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample, capsys):
 
 def test_report_folders_are_read_like_the_table(spark, tmp_path):
     (tmp_path / "3/44/pending").mkdir(parents=True)
+    # The bytes that are not UTF-8 are made up for the test.
     contents = {"pending/a b.json": b"{}", "pending/c.txt": b"\xff\xfe", "pending.breadcrumbs.json": b"[]", "x": b"1"}
     for name, content in contents.items():
         (tmp_path / "3/44" / name).write_bytes(content)

@@ -65,14 +65,15 @@ def _merge(batches, edges_per_merge):
         count += len(batch)
         if count >= edges_per_merge:
             edges = pa.concat_batches(held)
-            yield from (_stars(edges.slice(start, edges_per_merge)) for start in range(0, count, edges_per_merge))
+            for start in range(0, count, edges_per_merge):
+                yield spanning_stars(edges.slice(start, edges_per_merge))
             held, count = [], 0
     if count:
-        yield _stars(pa.concat_batches(held))
+        yield spanning_stars(pa.concat_batches(held))
 
 
-def _stars(edges):
-    """Replace edges by stars that connect the same nodes."""
+def spanning_stars(edges):
+    """In a task, replace a batch of edges by stars (`node`, `component`) that connect the same nodes."""
     nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
     ends = ends.reshape(2, -1)
     lowest = np.arange(len(nodes))

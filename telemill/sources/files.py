@@ -18,6 +18,10 @@ class StoragePath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    def qualified(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

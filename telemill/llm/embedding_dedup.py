@@ -13,7 +13,7 @@ No bucket's pairs are listed as rows:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from telemill.llm.arrays import as_lists, owners
 from telemill.llm.cap_filters import CapFilters, padded_dimension, unit
-from telemill.llm.corpus import prepare, read_corpus, shuffle_partitions, store, unwrap, whole_row, with_components
-from telemill.llm.exchange import columns, in_blocks, sorted_groups
+from telemill.llm.corpus import prepare, read_corpus, store, unwrap, whole_row, with_components
+from telemill.llm.exchange import columns
+from telemill.llm.tiles import map_tiles
 from telemill.plans.columns import aggregate
 from telemill.plans.components import spanning_stars
 from telemill.plans.joins import lookup
@@ -133,10 +134,7 @@ def _balls(nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links_across_balls(nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
-    """Rows of a `node` with either a number of `links` or a `partner` in a spanning forest.
-
-    A bucket's grid has the nodes outside its main ball down the side and all its nodes along the top.
-    """
+    """Rows of a `node` with either a number of `links` or a `partner` in a spanning forest."""
     members = nodes.selectExpr("node", "ball", "explode(filters) AS filter")
     grids = aggregate(
         aggregate(members, ["filter", "ball"], "count(*) AS members"),
@@ -145,35 +143,26 @@ def _links_across_balls(nodes: DataFrame, threshold: float, tile_vectors: int) -
         f"ceil((sum(members) - max(members)) / {tile_vectors}) AS height",
         f"ceil(sum(members) / {tile_vectors}) AS width",
     )
-    placed = members.join(store(grids.where("height > 0")), "filter").selectExpr(
-        "*", "ball != main AS is_outsider", "pmod(xxhash64(node), height) AS y", "pmod(xxhash64(node), width) AS x"
-    )
-    tiles = placed.selectExpr(
-        "*",
-        """explode(array_union(sequence(x, height * width - 1, width),
-            IF(is_outsider, sequence(y * width, (y + 1) * width - 1), array()))) AS tile""",
-    )
-    sides = ("is_outsider AND tile DIV width = y AS down", "tile % width = x AS along")
+    mixed = members.join(store(grids.where("height > 0")), "filter")
     return store(
-        tiles.selectExpr("filter", "tile", "node", "is_outsider", *sides)
-        .join(nodes.drop("first_id"), "node")
-        .repartition(shuffle_partitions(nodes.sparkSession), "filter", "tile")
-        .sortWithinPartitions("filter", "tile")
-        .mapInArrow(lambda rows: in_blocks(_verify_tiles(rows, threshold)), "node BIGINT, links BIGINT, partner BIGINT")
+        map_tiles(
+            mixed.selectExpr("filter AS group", "node", "ball != main AS is_outsider", "height", "width"),
+            nodes.drop("first_id"),
+            lambda tile: _verify_tile(tile, threshold),
+            "node BIGINT, links BIGINT, partner BIGINT",
+        )
     )
 
 
-def _verify_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for (key, _), pieces in sorted_groups(batches, "filter", "tile"):
-        tile = pa.concat_batches(list(pieces))
-        node, weight = columns(tile, "node", "weight")
-        for _, rows in _by_length(tile["embedding"]):
-            left, right = _linked_pairs(tile, rows, key, threshold)
-            if len(left):
-                links = np.bincount(left, weight[right], len(tile)) + np.bincount(right, weight[left], len(tile))
-                stars = spanning_stars(pa.record_batch({"left": node[left], "right": node[right]}))
-                yield _link_rows(node[links > 0], links=links[links > 0].astype(np.int64))
-                yield _link_rows(stars["node"], partner=stars["component"])
+def _verify_tile(tile: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
+    node, weight = columns(tile, "node", "weight")
+    for _, rows in _by_length(tile["embedding"]):
+        left, right = _linked_pairs(tile, rows, tile["group"][0].as_py(), threshold)
+        if len(left):
+            links = np.bincount(left, weight[right], len(tile)) + np.bincount(right, weight[left], len(tile))
+            stars = spanning_stars(pa.record_batch({"left": node[left], "right": node[right]}))
+            yield _link_rows(node[links > 0], links=links[links > 0].astype(np.int64))
+            yield _link_rows(stars["node"], partner=stars["component"])
 
 
 def _link_rows(node, **given) -> pa.RecordBatch:

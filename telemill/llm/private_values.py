@@ -165,8 +165,8 @@ _NUMBER_END = r"(?![0-9A-Za-z]|[.-][0-9])"
 CANDIDATES = re.compile(
     rf"""(?<![0-9A-Za-z])(?:
         (?<!\w)(?P<email> \w[\w.%+-]{{0,63}}+ @ (?:[\w-]{{1,63}}+\.){{1,8}} [^\W\d_]{{2,24}} )
-      | (?i: token | secret | password | passwd | (?:api|access|private)[_-]?key ) ["']? [ ]{{0,3}} [=:] [ ]{{0,3}} ["']?
-        (?P<secret> [0-9A-Za-z_+/-]{{16,}}+ )
+      | (?i: token | secret | password | passwd | (?:api|access|private)[_-]?key )
+        ["']? [ ]{{0,3}} [=:] [ ]{{0,3}} ["']? (?P<secret> [0-9A-Za-z_+/-]{{16,}}+ )
       | (?P<iban> [A-Z]{{2}}[0-9]{{2}} (?: [0-9A-Z]{{11,30}} | (?:[ ][0-9A-Z]{{4}}){{2,7}} (?:[ ][0-9A-Z]{{1,3}})? ) )
         {_NUMBER_END}
       | (?=[0-9+(A-S]) (?<![0-9][.-]) (?:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 TEXTS = "doc_id BIGINT, text STRING"
 # Names that the operators use for their own work and results, and one that needs quoting.
 CLASHING = """row row_key key digest node bucket shard marked spans size class stratum chance level weight filter ball
-    excerpt sketch component kept score leaks host verdict copies n_words kept_bytes pseudonyms start odd.name""".split()
+    excerpt sketch component kept score leaks host verdict copies n_words kept_bytes pseudonyms
+    start odd.name""".split()
 
 _SYLLABLES = "ka lo mi ren tu vas ö né zu pa dor ish el qua ny".split()
 

@@ -7,9 +7,11 @@ Texts that share a band are candidates, but a bucket's pairs are never listed:
    That gathers a family of near copies, however large, with one comparison per member.
 3. Only buckets that still hold several families are looked at again. A node can share with another
    family no more shingles than it has in common with all other families together, which rules out
-   texts that merely carry the same boilerplate. The pairs that this bound leaves are verified.
+   texts that merely carry the same boilerplate.
+4. What is left of the buckets around one family is verified once, in tiles that intersect full sets
+   as a matrix product and return a spanning forest.
 
-So the components are those that verifying every candidate pair would give.
+So every candidate pair that is similar ends up in one component, and no other link is made.
 """
 
 from __future__ import annotations
@@ -25,12 +27,20 @@ from pyspark.sql import functions as F
 
 from telemill.llm.arrays import as_lists, as_structs, owners, runs
 from telemill.llm.corpus import doc_id, prepare, read_corpus, store, unwrap, whole_row, with_components
+from telemill.llm.exchange import columns
 from telemill.llm.hashing import mix, window_hashes
 from telemill.llm.texts import WORD_PATTERN, Words, as_binary, map_texts
+from telemill.llm.tiles import map_tiles
 from telemill.plans.columns import aggregate
-from telemill.plans.joins import lookup, tiled_join
+from telemill.plans.components import spanning_stars
+from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group
 
+# A side of a tile has about this many shingles, and at most about this many texts.
+TILE_SHINGLES, TILE_TEXTS = 250_000, 500
+
+_SHINGLES_PER_PRODUCT = 4096
+
 
 @dataclass(frozen=True)
 class CirculantMinHash:
@@ -155,9 +165,7 @@ def _text_groups(docs: DataFrame, method: CirculantMinHash) -> DataFrame:
     links = _verified(partners.where("node != partner"), texts, method)
     undecided = _undecided_members(members, links)
     if not undecided.isEmpty():
-        hopeful = _with_overlap_bound(undecided, texts, method)
-        if not hopeful.where("is_outsider").isEmpty():
-            links = links.union(_verified(_pairs_across_families(hopeful, method), texts, method))
+        links = links.union(_links_across_families(undecided, _hopeful_sets(undecided, texts, method), method))
     return with_components(nodes.drop("buckets"), links)
 
 
@@ -185,33 +193,52 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: CirculantMinHash) -> D
 
 
 def _undecided_members(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets with several families. An outsider is not of the family of the bucket's leader."""
+    """The nodes in buckets with several families. All such buckets that one family leads form a `group`."""
     members = members.join(links, "node", "left").withColumn("family", F.coalesce("partner", "node"))
     buckets = aggregate(
-        members, ["bucket"], "max_by(family, struct(centrality, node)) AS main", "min(family) != max(family) AS mixed"
+        members, ["bucket"], "max_by(family, struct(centrality, node)) AS group", "min(family) != max(family) AS mixed"
     )
     mixed = lookup(members, buckets.where("mixed"), ["bucket"], "inner")
-    return store(mixed.selectExpr("bucket", "node", "family", "family != main AS is_outsider"))
+    return store(mixed.select("group", "node", "family").distinct())
 
 
-def _with_overlap_bound(members: DataFrame, texts: DataFrame, method: CirculantMinHash) -> DataFrame:
-    """Add each node's `size` and how many of its shingles other families have; leave out those with too few."""
+def _hopeful_sets(members: DataFrame, texts: DataFrame, method: CirculantMinHash) -> DataFrame:
+    """The `shingles` and `size` of the nodes that have enough of them in common with other families."""
 
     def listed(texts: pa.Array) -> pa.Array:
         sets = method.shingle_sets(texts)
         return as_lists(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
 
     nodes = members.select("node", "family").distinct().join(texts, "node")
-    sets = store(nodes.select("node", "family", map_texts(listed, "ARRAY<BIGINT>").alias("shingles")))
-    shingles = sets.selectExpr("node", "family", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    sets = nodes.select("node", "family", map_texts(listed, "ARRAY<BIGINT>").alias("shingles"))
+    sets = store(sets.selectExpr("*", "bigint(size(shingles)) AS size"))
+    shingles = sets.selectExpr("node", "family", "size", "explode(shingles) AS shingle")
     spread = aggregate(shingles, ["shingle"], "min(family) != max(family) AS spread").where("spread")
     bounds = aggregate(shingles.join(store(spread), "shingle"), ["node", "size"], "count(*) AS overlap")
-    return store(members.join(bounds.where(f"100 * overlap >= {method.percent} * size"), "node"))
+    return sets.join(store(bounds.where(f"100 * overlap >= {method.percent} * size").select("node")), "node")
 
 
-def _pairs_across_families(members: DataFrame, method: CirculantMinHash) -> DataFrame:
-    others = members.selectExpr("bucket", "struct(node, family, size, overlap, is_outsider) AS other")
-    possible = f"""family != other.family AND (node < other.node OR NOT other.is_outsider)
-        AND {100 + method.percent} * least(overlap, other.overlap) >= {method.percent} * (size + other.size)"""
-    pairs = tiled_join(members.where("is_outsider"), others, ["bucket"]).where(possible)
-    return pairs.selectExpr("least(node, other.node) AS node", "greatest(node, other.node) AS partner").distinct()
+def _links_across_families(members: DataFrame, sets: DataFrame, method: CirculantMinHash) -> DataFrame:
+    members = members.join(sets.select("node", "size"), "node").selectExpr(
+        "*", "family != group AS is_outsider", f"least(1, greatest(size / {TILE_SHINGLES}, 1 / {TILE_TEXTS})) AS share"
+    )
+    grids = aggregate(
+        members, ["group"], "ceil(sum(share) FILTER (WHERE is_outsider)) AS height", "ceil(sum(share)) AS width"
+    )
+    members = lookup(members, grids.where("height > 0"), ["group"], "inner")
+    return store(map_tiles(members, sets, lambda tile: _join_families(tile, method), "node BIGINT, component BIGINT"))
+
+
+def _join_families(tile: pa.RecordBatch, method: CirculantMinHash) -> Iterator[pa.RecordBatch]:
+    family, size, down, along = columns(tile, "family", "size", "down", "along")
+    row, shingle = owners(size), tile["shingles"].flatten().dictionary_encode().indices.to_numpy()
+    can_meet = (np.bincount(shingle) > 1) & (np.bincount(shingle, down[row]) > 0)
+    row, column = row[can_meet[shingle]], (np.cumsum(can_meet) - 1)[shingle[can_meet[shingle]]]
+    common = np.zeros((down.sum(), along.sum()))
+    for first in range(0, can_meet.sum(), _SHINGLES_PER_PRODUCT):
+        holds = np.zeros((len(tile), min(_SHINGLES_PER_PRODUCT, can_meet.sum() - first)), np.float32)
+        inside = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
+        holds[row[inside], column[inside] - first] = 1
+        common += holds[down] @ holds[along].T
+    left, right = np.nonzero(100 * common >= method.percent * (size[down, None] + size[along] - common))
+    yield spanning_stars(pa.record_batch({"left": family[down][left], "right": family[along][right]}))

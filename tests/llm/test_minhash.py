@@ -57,19 +57,28 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 
 def test_large_families_and_boilerplate_cost_about_one_comparison_a_document(spark, monkeypatch):
-    draw, compared, verified = random.Random(5), [], minhash._verified
+    draw, work = random.Random(5), {}
     original, boilerplate = samples.prose(draw, 200), samples.prose(draw, 80)
     texts = [samples.edited(draw, original, 2) for _ in range(1000)]
     texts += [f"{samples.prose(draw, 40)} {boilerplate}" for _ in range(1000)]
 
-    def counted(pairs, *others):
-        compared.append(pairs.count())
-        return verified(pairs, *others)
+    def counted(step):
+        return lambda rows, *others: work.update({step.__name__: rows.count()}) or step(rows, *others)
 
-    monkeypatch.setattr(minhash, "_verified", counted)
+    for name in ("_verified", "map_tiles"):
+        monkeypatch.setattr(minhash, name, counted(getattr(minhash, name)))
     result = mark_near_duplicates(spark.createDataFrame(list(enumerate(texts)), samples.TEXTS))
     assert result.where("kept").count() == 1001
-    assert sum(compared) < 1.2 * len(texts)
+    assert work["_verified"] < len(texts) and work["map_tiles"] < 20
+
+
+def test_a_family_around_the_threshold_equals_brute_force_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE_TEXTS", 20)
+    draw = random.Random(6)
+    original = samples.prose(draw, 50)
+    rows = list(enumerate(samples.edited(draw, original, draw.randint(1, 4)) for _ in range(300)))
+    result = mark_near_duplicates(spark.createDataFrame(rows, samples.TEXTS)).collect()
+    assert verdicts(result) == Counter(brute_force(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -6,7 +6,9 @@ from telemill.functions.rule import each, quote, rule
 
 MAX_FRAMES = 500
 
-_FRAME = r"(?U)\A\s*\d+\s+(\S+)\s+0x(?-U:\p{XDigit}+)\s+(.*\S|.)\s+\+\s+\d+\s*\z"
+_OFFSET = r"\s++\+\s++\d++\s*+\z"
+# White space is given back to the symbol only if nothing else is left for it, which keeps the search linear.
+_FRAME = rf"(?U)\A\s*+\d++\s++(\S++)\s++0x[0-9a-fA-F]++(?:\s++|(?={_OFFSET})\s+)(.*\S|.){_OFFSET}"
 # Matches every line once, so that one pass leaves "image symbol" of a frame and " " of the rest.
 _FRAME_OR_ANYTHING = quote(f"{_FRAME}|(?s:.+)")
 

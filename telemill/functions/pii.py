@@ -27,6 +27,10 @@ CARD_PREFIXES = (
 # search linear in long words that have no '@'.
 EMAIL = r"(?:\G|(?<![\w.%+-]))[\w.%+-]++@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
+# If no token begins at the first 'ey' of a run of its characters, none begins at a later one. So each
+# run is tried once, and the group keeps what comes before that 'ey'.
+_JWT = r"(?<![\w-])(?>([\w-]*?)(?U:\b)ey)[\w-]{10,}+\.[\w-]{10,}+\.[\w-]{10,}(?U:\b)"
+
 # Found in every account number, tax number and card number, in that order, and in few other texts.
 _NUMBER_HINT = quote(r"\p{Nd}(?:(?<=(?<!\w)[A-Z]{2}\d)\d|-\p{Nd}{2}-\p{Nd}{4}|(?:[ -]?\p{Nd}){12})")
 
@@ -37,7 +41,7 @@ FORMS = (
     ("SSN", r"(?U)\b\d{3}-\d{2}-\d{4}\b", None),
     ("CREDIT CARD", r"(?U)\b(?:\d{4}[ -]){3}\d{1,4}\b", None),
     ("BEARER TOKEN", r"(?iU)\bBearer\s+[A-Za-z0-9._~+/-]+=*", "contains(lower({0}), 'bearer')"),
-    ("JWT", r"(?U)\bey[A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]{10,}){2}\b", containing("ey", ".")),
+    ("JWT", _JWT, containing("ey", ".")),
     ("AWS KEY", r"(?U)\bAKIA[0-9A-Z]{16}\b", containing("AKIA")),
     ("STRIPE KEY", r"(?U)\b[sr]k_(?:live|test)_[A-Za-z0-9]{10,}\b", containing("k_")),
     ("GITHUB TOKEN", r"(?U)\bgh[pousr]_[A-Za-z0-9]{20,}\b", containing("gh", "_")),
@@ -114,7 +118,7 @@ def _hide_iban(match: str) -> str:
 # Account numbers go first because their middle groups look like a card.
 _PASSES = (
     Replacement(_IBAN_FORM, _hide_iban),
-    *(Replacement(form, marker(label), test) for label, form, test in FORMS),
+    *(Replacement(form, ("$1" if form is _JWT else "") + marker(label), test) for label, form, test in FORMS),
     Replacement(_DIGIT_GROUPS, _hide_cards),
 )
 

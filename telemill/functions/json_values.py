@@ -6,6 +6,7 @@ and ignore what follows the first value. These rules return null for anything of
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from telemill.functions.rule import each, let, quote, rule
@@ -14,6 +15,9 @@ _NUMBER_TYPES = quote(r"\A(?:BIGINT|DOUBLE|DECIMAL)")
 _PLAIN_TYPES = quote(r"\A(?:BIGINT|DOUBLE|DECIMAL|STRING|BOOLEAN)")
 # An integer too long for BIGINT is held as a decimal of 19 to 38 digits.
 _INTEGER_TYPES = quote(r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))")
+# No sender can know it, so no string of theirs is taken for a number.
+_NUMBER_MARK = uuid.uuid4().hex
+_NEXT_NUMBER = quote(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)')
 
 
 def _parse_whole(text: str, opening: str) -> str:
@@ -50,6 +54,18 @@ def object_text(text: str) -> str:
     return let(text, lambda source: f"IF({parse_object.sql(source)} IS NULL, NULL, {source})")
 
 
+@rule
+def shield_numbers(json_text: str) -> str:
+    """Valid JSON with its numbers as marked strings, which parsing cannot round or turn into infinity."""
+    return f"""regexp_replace({json_text}, {_NEXT_NUMBER}, '$1"{_NUMBER_MARK}$2"')"""
+
+
+@rule
+def restore_numbers(json_text: str) -> str:
+    """JSON with the numbers that `shield_numbers` took, exactly as they were written."""
+    return f"""regexp_replace({json_text}, '"{_NUMBER_MARK}([^"]*)"', '$1')"""
+
+
 @rule
 def member(value: str, *, key: str) -> str:
     """The variant under a top-level key of an object."""

@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from telemill.functions.deep_json import decode_deep, within_parser_depth
+from telemill.functions.json_values import parse_object
 from telemill.functions.pii import HIDDEN, SENSITIVE_KEY_PARTS, scrub_text
 from telemill.functions.rule import bind, each, let, rule
 
@@ -69,10 +71,16 @@ def _document_parts(texts: pa.Array) -> pa.Array:
     decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse).decode
     describe_key = functools.cache(_describe_key)
 
+    def decode_any(text):
+        try:
+            return decode(text)
+        except RecursionError:
+            return decode_deep(text)
+
     def parts(text):
         try:
-            document = decode(text)
-        except (ValueError, RecursionError):
+            document = decode_any(text)
+        except ValueError:
             return None
         return _take_apart(document, describe_key) if isinstance(document, (dict, list)) else None
 
@@ -105,3 +113,10 @@ def scrub_json(text: Column | str) -> Column:
 def scrub_object(text: Column | str) -> Column:
     """The scrubbed text of a JSON object; null for anything else."""
     return bind(scrub_json(text), lambda result: f"IF(startswith({result}.json, '{{'), {result}.json, NULL)")
+
+
+def object_or_empty(text: str, scrub: str) -> Column:
+    """The JSON object in the column `text`, scrubbed only where `scrub` holds; '{}' for anything else."""
+    is_raw_object = parse_object(within_parser_depth(f"IF({scrub}, NULL, {text})")).isNotNull()
+    scrubbed = scrub_object(F.when(F.expr(scrub), F.col(text)))
+    return F.coalesce(scrubbed, F.when(is_raw_object, F.col(text)), F.lit("{}"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.json_values import is_plain, members, parse_object
 from telemill.functions.pii import LABELS, is_sensitive_key, marker, scrub_text
 from telemill.functions.pii_json import scrub_json
@@ -54,9 +55,8 @@ def summarize_findings(scrubbed: DataFrame) -> DataFrame:
 def inventory_context_keys(captures: DataFrame, projects: DataFrame) -> DataFrame:
     """Per project and top-level context key: its use, and what scrubbing and strict privacy do to it."""
     contexts = captures.select("capture_id", "project_id", "occurred_at", "context_json").dropna().distinct()
-    keys = contexts.selectExpr(
-        "project_id", "occurred_at", f"explode({members.sql(parse_object.sql('context_json'))}) AS (context_key, value)"
-    )
+    fields = members(parse_object(within_parser_depth("context_json")))
+    keys = contexts.select("project_id", "occurred_at", F.explode(fields).alias("context_key", "value"))
     usage = aggregate(
         keys,
         ["project_id", "context_key"],
@@ -102,6 +102,11 @@ def pii_findings_report(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     captures = drop_copies(read_input(spark, data_dir, "error_captures"), "capture_id")
     crumbs = drop_copies(read_input(spark, data_dir, "breadcrumbs"), "crumb_id")
+    # The report does not count these columns, but a copy that is called scrubbed must not hold them raw.
+    cause = ", ".join(f"{scrub_text.sql(f'cause.{name}')} AS {name}" for name in ("sql_text", "message"))
+    captures = captures.withColumn("causes", F.expr(f"transform(causes, cause -> struct({cause}))"))
+    captures = captures.withColumn("context_json", scrub_json("context_json").json)
+    crumbs = crumbs.withColumn("data_json", scrub_json("data_json").json)
     capture_copy = Table(spark, f"{out}/scrubbed_error_captures")
     crumb_copy = Table(spark, f"{out}/scrubbed_breadcrumbs")
     write_all(

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from telemill.functions.events import SOURCE_LINE_FIELDS, frame, user_id_text
 from telemill.functions.fingerprints import keep_or_make_fingerprint
-from telemill.functions.json_values import as_string, elements, is_plain, member, members, parse_object
+from telemill.functions.json_values import (
+    as_string,
+    elements,
+    is_plain,
+    member,
+    members,
+    parse_object,
+    restore_numbers,
+    shield_numbers,
+)
 from telemill.functions.pseudonyms import pseudonym_from_pads
 from telemill.functions.routes import route_name
 from telemill.functions.rule import each, let, quote_all, rule
@@ -18,7 +27,7 @@ from telemill.functions.statements import STATEMENT_KEY, SYSTEM_KEY, database_ca
 from telemill.operators.reports.files import IS_STORED_EVENT
 from telemill.operators.settings import STRICT_SETTINGS, with_settings
 from telemill.plans.columns import compute_once
-from telemill.session import cached, materialize, output_folder
+from telemill.session import cached, output_folder
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import Table, write_all
 
@@ -35,6 +44,11 @@ def allowed_fields(fields: str, allow_list: str) -> str:
     return let(kept, lambda entries: f"IF(size({entries}) > 0, to_variant_object({entries}), NULL)")
 
 
+def _allowed_json(column: str) -> str:
+    allowed = allowed_fields.sql(f"try_parse_json({shield_numbers.sql(column)})", "privacy_allowed_fields")
+    return restore_numbers.sql(f"to_json({allowed})")
+
+
 def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
     """Apply strict privacy to the events of projects that ask for it. Other events stay as they are."""
     user = let(
@@ -44,8 +58,8 @@ def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
     reduced = {
         **dict.fromkeys(REMOVED_FIELDS, "NULL"),
         "message_fingerprint": keep_or_make_fingerprint.sql("message_fingerprint", "message"),
-        "context": f"to_json({allowed_fields.sql('try_parse_json(context)', 'privacy_allowed_fields')})",
-        "tags": f"to_json({allowed_fields.sql('try_parse_json(tags)', 'privacy_allowed_fields')})",
+        "context": _allowed_json("context"),
+        "tags": _allowed_json("tags"),
         "user": user,
         "backtrace": f"transform(backtrace, f -> {frame.sql('f.file', 'f.method', 'f.in_app', 'f.line')})",
     }
@@ -66,14 +80,14 @@ def _without_source_lines(backtrace: str) -> str:
 
 
 @rule
-def reduce_document(document: str, allow_list: str, user_key_pads: str) -> str:
-    """A stored JSON event under strict privacy, as a map. Members that it does not know stay."""
+def reduce_document(text: str, allow_list: str, user_key_pads: str) -> str:
+    """A stored JSON event under strict privacy, as a map for `document_text`. Unknown members stay."""
 
-    def reduce(fields: str) -> str:
+    def reduce(typed: str, fields: str) -> str:
         fingerprint = keep_or_make_fingerprint.sql(
-            as_string.sql(f"{fields}['message_fingerprint']"), as_string.sql(f"{fields}['message']")
+            as_string.sql(f"{typed}['message_fingerprint']"), as_string.sql(f"{typed}['message']")
         )
-        user_id = user_id_text.sql(member.sql(f"{fields}['user']", key="id"))
+        user_id = user_id_text.sql(member.sql(f"{typed}['user']", key="id"))
         user = let(
             let(user_id, lambda raw: pseudonym_from_pads.sql(raw, user_key_pads)),
             lambda hashed: f"IF({hashed} IS NULL, NULL, to_variant_object(map('id', {hashed})))",
@@ -88,7 +102,17 @@ def reduce_document(document: str, allow_list: str, user_key_pads: str) -> str:
             map_filter({fields}, (_name, _value) -> _name NOT IN ({quote_all(REMOVED_FIELDS + REDUCED_FIELDS)})),
             map_filter({reduced}, (_name, _value) -> _value IS NOT NULL))"""
 
-    return let(members.sql(document), reduce)
+    shielded = members.sql(f"try_parse_json({shield_numbers.sql(text)})")
+    return let(
+        members.sql(parse_object.sql(text)),
+        lambda typed: f"IF({typed} IS NULL, NULL, {let(shielded, lambda fields: reduce(typed, fields))})",
+    )
+
+
+@rule
+def document_text(reduced: str) -> str:
+    """The result of `reduce_document` as JSON, with every number as its sender wrote it."""
+    return restore_numbers.sql(f"to_json({reduced})")
 
 
 def reduce_spans(spans: DataFrame) -> DataFrame:
@@ -117,12 +141,13 @@ def strict_event_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     files = read_input(spark, data_dir, "report_files", spread=True).where(IS_STORED_EVENT)
     known = with_settings(files, read_projects(spark, data_dir), *STRICT_SETTINGS, how="inner")
-    document = reduce_document(parse_object.sql("file_text"), "privacy_allowed_fields", "user_key_pads")
+    document = reduce_document("file_text", "privacy_allowed_fields", "user_key_pads")
     context, tags = (members.sql(f"document['{name}']") for name in ("context", "tags"))
     index = Table(spark, f"{out}/published_event_index")
-    with cached(known.select("file_id", "file_path", document.alias("document"))) as rows:
+    with cached(known.select("project_id", "file_id", "file_path", document.alias("document"))) as rows:
         published = rows.where("document IS NOT NULL")
         unreadable = rows.where("document IS NULL").selectExpr("file_id", "file_path", "'not_a_json_object' AS reason")
+        shareable = published.select("project_id", document_text("document").alias("value"))
         contents = published.selectExpr(
             "file_id",
             "string(document['message_fingerprint']) AS message_fingerprint",
@@ -134,7 +159,7 @@ def strict_event_publish(spark: SparkSession, data_dir: str, out_dir: str | None
         write_all(
             {
                 Table(spark, f"{out}/quarantine/unpublished_events"): unreadable,
-                Table(spark, f"{out}/shareable/events", text=True): published.selectExpr("to_json(document) AS value"),
+                Table(spark, f"{out}/shareable/events"): shareable,
                 index: contents,
             }
         )
@@ -147,7 +172,7 @@ def strict_span_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     A statement in the data of a span of another kind than 'database' is returned as it was sent.
     In the shareable table it is masked like any other.
     """
-    reduced = materialize(reduce_spans(read_input(spark, data_dir, "spans", spread=True)))
+    reduced = reduce_spans(read_input(spark, data_dir, "spans", spread=True))
     masked = F.expr(f"IF(kind = 'database', db_statement, {mask_sql.sql('db_statement', 'trim(db_system)')})")
     shareable = reduced.withColumn("db_statement", masked).drop("kind")
     Table(spark, f"{output_folder(spark, out_dir)}/shareable/spans").write(shareable)

@@ -18,13 +18,14 @@ TREE_COLUMNS = (*SPAN, "parent_span_id", "project_id", "is_root", "record_id")
 _MAX_MICROS = 2**63 - 1
 
 
-def span_trees(spans: DataFrame, *columns: str, tag: str = "span_id", label: str = "string(NULL)") -> DataFrame:
+def span_trees(spans: DataFrame, *columns: str, tag: str = "span_id", label: str | None = None) -> DataFrame:
     """Each span with `columns` and its place in its trace's tree, as `climb` describes it."""
+    labels = [f"{label} AS label"] if label else []
 
     def nodes(traces: DataFrame) -> DataFrame:
-        return first_spans(traces).selectExpr(*TREE_COLUMNS, f"{tag} AS tag", f"{label} AS label", *columns)
+        return first_spans(traces).selectExpr(*TREE_COLUMNS, f"{tag} AS tag", *labels, *columns)
 
-    return climb(spans, nodes, adopt_orphans=True)
+    return climb(spans, nodes, adopt_orphans=True, with_paths=bool(label))
 
 
 def merge_call_paths(spans: DataFrame) -> DataFrame:
@@ -32,13 +33,14 @@ def merge_call_paths(spans: DataFrame) -> DataFrame:
     label = f"coalesce({route_name.sql('span_name')}, kind)"
     trees = span_trees(spans, f"{finite_or_null.sql('duration_ms')} AS finite_ms", tag="project_id", label=label)
     return aggregate(
-        trees.where("depth IS NOT NULL"),
-        [trees.top_tag.alias("project_id"), "depth", trees.path.alias("call_path")],
+        trees,
+        [trees.top_tag.alias("project_id"), "depth", "path_id"],
+        "max(path) AS call_path",
         "count(*) AS span_count",
         "count(DISTINCT trace_id) AS trace_count",
         "sum(finite_ms) AS total_ms",
         "max(finite_ms) AS max_ms",
-    )
+    ).drop("path_id")
 
 
 def critical_paths(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> DataFrame:
@@ -53,10 +55,10 @@ def critical_paths(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> Dat
         timed = first_spans(traces).where(HAS_DURATION)
         # Only the start of a path is tagged, which also keeps starts from competing as siblings.
         candidates = timed.where(f"parent_span_id IS NOT NULL OR is_root AND duration_ms >= {threshold_ms}").selectExpr(
-            "*", "IF(parent_span_id IS NULL, span_id, NULL) AS tag", "string(NULL) AS label"
+            "*", "IF(parent_span_id IS NULL, span_id, NULL) AS tag"
         )
         last = first_per_group(candidates, ["parent_span_id", "trace_id", "tag"], [f"{ends_at} DESC", "record_id"])
-        return last.select("trace_id", "parent_span_id", "tag", "label", *copied)
+        return last.select("trace_id", "parent_span_id", "tag", *copied)
 
     on_paths = climb(spans, chains, adopt_orphans=False).where("top_tag IS NOT NULL")
     return on_paths.selectExpr("trace_id", "top_tag AS root_span_id", "depth AS step", *copied)

@@ -6,7 +6,9 @@ once and solved many at a time with NumPy. A trace counted above a limit never c
 task; its passes are Spark joins.
 """
 
+import hashlib
 import sys
+from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
@@ -28,35 +30,45 @@ LOCAL_TRACE_ROWS_SETTING = "spark.telemill.localTraceRows"
 DEFAULT_LOCAL_TRACE_ROWS = 20_000
 PATH_SEPARATOR = " > "
 
+_PATH_BYTES_PER_BATCH = 8 << 20
 _FIRST_ROOT = "min_by(span_id, IF(is_root, record_id, NULL))"
 
 
-def climb(spans: DataFrame, to_nodes: Callable[[DataFrame], DataFrame], adopt_orphans: bool) -> DataFrame:
+def climb(
+    spans: DataFrame, to_nodes: Callable[[DataFrame], DataFrame], adopt_orphans: bool, with_paths: bool = False
+) -> DataFrame:
     """Follow every node's parents to the top of its tree.
 
-    `to_nodes` turns whole traces into one row per `trace_id` and `span_id`, with `parent_span_id`,
-    a `tag` and a `label`; other columns pass through. For ordinary traces its groupings reuse the one
+    `to_nodes` turns whole traces into one row per `trace_id` and `span_id`, with `parent_span_id`
+    and a `tag`; other columns pass through. For ordinary traces its groupings reuse the one
     shuffle. With `adopt_orphans`, a span whose parent is missing hangs from its flow's first root,
     unless it is a root itself; nodes then need `project_id`, `is_root` and `record_id`. Added columns:
 
     - `tree_parent_id`: the node that it hangs from, null for a top
     - `depth` and `top_tag`: the steps to its top, and that top's `tag`
-    - `path`: the labels from the top down to the node; null if any of them is
     - `subtree_size`: the node and its descendants
 
-    All but the first are null for nodes in or below a loop.
+    All but the first are null for nodes in or below a loop. `with_paths` leaves those nodes out, and
+    gives the others a `path_id`: the SHA-256 of the `label`s from the top down, joined. That text is the
+    `path` of at least one node per `top_tag`, `depth` and `path_id`, and may be null in the others.
     """
     limit = int(spans.sparkSession.conf.get(LOCAL_TRACE_ROWS_SETTING, str(DEFAULT_LOCAL_TRACE_ROWS)))
     oversized = crowded_keys(spans, ["trace_id"], limit)
     ordinary = spans if oversized is None else lookup(spans, oversized, ["trace_id"], "left_anti")
-    climbed = _climb_in_tasks(to_nodes(ordinary.repartition("trace_id")), adopt_orphans)
+    climbed = _climb_in_tasks(to_nodes(ordinary.repartition("trace_id")), adopt_orphans, with_paths)
     if oversized is not None:
         nodes = materialize_as_table(to_nodes(lookup(spans, oversized, ["trace_id"], "left_semi")))
-        climbed = climbed.unionByName(_climb_by_joins(nodes, adopt_orphans))
+        joined = _climb_by_joins(nodes, adopt_orphans, "string(NULL)").drop("path")
+        if with_paths:
+            # Only now that the loops are known do the passes carry any text.
+            rooted = materialize_as_table(joined.where("depth IS NOT NULL").select(nodes.columns))
+            with_text = _climb_by_joins(rooted, adopt_orphans, "label")
+            joined = with_text.selectExpr("*", "unhex(sha2(path, 256)) AS path_id")
+        climbed = climbed.unionByName(joined)
     return climbed
 
 
-def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
+def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool, with_paths: bool) -> DataFrame:
     adopter = f"IF(is_root, NULL, {_FIRST_ROOT} OVER (PARTITION BY trace_id, project_id))"
     nodes = nodes.selectExpr("*", f"{adopter if adopt_orphans else 'string(NULL)'} AS _adopter")
     schema = (
@@ -64,11 +76,16 @@ def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
         .add("tree_parent_id", "string")
         .add("depth", "integer")
         .add("top_tag", nodes.schema["tag"].dataType)
-        .add("path", "string")
         .add("subtree_size", "long")
     )
-    by_trace = nodes.repartition("trace_id").sortWithinPartitions("trace_id")
-    return by_trace.mapInArrow(lambda batches: map(_climb_batch, _whole_traces(batches)), schema).drop("_adopter")
+    if with_paths:
+        schema.add("path_id", "binary").add("path", "string")
+
+    def solve(batches):
+        for climbed, parents in map(_climb_batch, _whole_traces(batches)):
+            yield from _descend(climbed, parents) if with_paths else [climbed]
+
+    return nodes.repartition("trace_id").sortWithinPartitions("trace_id").mapInArrow(solve, schema).drop("_adopter")
 
 
 def _whole_traces(batches):
@@ -94,13 +111,10 @@ def _climb_batch(nodes):
     top = np.arange(len(nodes))
     length = np.ones(len(nodes), np.int32)
     size = np.ones(len(nodes), np.int64)
-    path = nodes["label"]
     climbing = np.flatnonzero(above >= 0)
     while len(climbing):
         ancestor = above[climbing]
         np.add.at(size, ancestor, size[climbing])
-        joined = pc.binary_join_element_wise(path.take(pa.array(above, mask=above < 0)), path, PATH_SEPARATOR)
-        path = pc.if_else(above >= 0, joined, path)
         length[climbing] += length[ancestor]
         top[climbing] = top[ancestor]
         above[climbing] = above[ancestor]
@@ -109,11 +123,39 @@ def _climb_batch(nodes):
         climbing = climbing[above[climbing] >= 0]
 
     rooted = pa.array(np.arange(len(nodes)), mask=above >= 0)
-    results = (pa.array(length - 1), nodes["tag"].take(top), path, pa.array(size))
-    return pa.record_batch(
+    results = (pa.array(length - 1), nodes["tag"].take(top), pa.array(size))
+    climbed = pa.record_batch(
         [*nodes.columns, nodes["span_id"].take(parent_row), *(column.take(rooted) for column in results)],
-        names=[*nodes.schema.names, "tree_parent_id", "depth", "top_tag", "path", "subtree_size"],
+        names=[*nodes.schema.names, "tree_parent_id", "depth", "top_tag", "subtree_size"],
     )
+    return climbed, parent_row.to_pylist()
+
+
+def _descend(nodes, parents):
+    """Walk down from every top with the text of one path at a time, and give out batches of bounded size."""
+    labels, tags, depths = (nodes[name].to_pylist() for name in ("label", "top_tag", "depth"))
+    children = defaultdict(list)
+    for row, parent in enumerate(parents):
+        children[parent].append(row)
+    text, written, held, held_bytes = bytearray(), set(), [], 0
+    todo = [(top, 0, hashlib.sha256()) for top in children[None]]
+    while todo:
+        row, parent_bytes, parent_hash = todo.pop()
+        text[parent_bytes:] = step = f"{PATH_SEPARATOR if depths[row] else ''}{labels[row]}".encode()
+        own_hash = parent_hash.copy()
+        own_hash.update(step)
+        todo += [(child, len(text), own_hash) for child in children.get(row, ())]
+
+        key = (tags[row], depths[row], own_hash.digest())
+        path = None if key in written else text.decode()
+        written.add(key)
+        held.append((row, key[2], path))
+        held_bytes += len(path or "")
+        if held_bytes >= _PATH_BYTES_PER_BATCH or not todo:
+            rows, ids, paths = zip(*held)
+            found = nodes.take(pa.array(rows)).append_column("path_id", pa.array(ids, pa.binary()))
+            yield found.append_column("path", pa.array(paths, pa.string()))
+            held, held_bytes = [], 0
 
 
 def _link_by_joins(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
@@ -126,10 +168,10 @@ def _link_by_joins(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
     return linked.selectExpr(*nodes.columns, f"IF(_has_parent, parent_span_id, {adopter}) AS tree_parent_id")
 
 
-def _climb_by_joins(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
+def _climb_by_joins(nodes: DataFrame, adopt_orphans: bool, label: str) -> DataFrame:
     """Each pass takes on only the nodes that are still climbing, so passes shrink quickly."""
     linked = _link_by_joins(nodes, adopt_orphans)
-    start = "struct(tree_parent_id AS above, 1 AS length, tag AS top_tag, label AS path) AS _reach"
+    start = f"struct(tree_parent_id AS above, 1 AS length, tag AS top_tag, {label} AS path) AS _reach"
     state = materialize_as_table(linked.selectExpr("*", start, "1L AS _size"))
     arrived, handed_up, climbing_before = [], [], None
     while True:

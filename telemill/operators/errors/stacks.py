@@ -79,14 +79,14 @@ def distinct_stacks(captures: DataFrame) -> DataFrame:
     )
 
 
-def _matcher(stacks: DataFrame, threshold: Fraction) -> SimilarSets:
-    return SimilarSets(stacks.selectExpr("stack_id AS set_id", "project_id AS scope", "symbols AS items"), threshold)
+def _as_sets(stacks: DataFrame) -> DataFrame:
+    return stacks.selectExpr("stack_id AS set_id", "project_id AS scope", "symbols AS items")
 
 
 def cluster_stacks(captures: DataFrame, threshold: Fraction = SAME_BUG) -> DataFrame:
     """Each stack's cluster: all stacks that chains of similar ones connect. No link is missed."""
     stacks = materialize(distinct_stacks(captures))
-    joined = _matcher(stacks, threshold).clusters().withColumnRenamed("set_id", "stack_id")
+    joined = SimilarSets(_as_sets(stacks), threshold).clusters().withColumnRenamed("set_id", "stack_id")
     members = stacks.join(joined, "stack_id", "left").selectExpr(
         "stack_id", "project_id", "coalesce(cluster_id, stack_id) AS cluster_id", "events"
     )
@@ -95,9 +95,10 @@ def cluster_stacks(captures: DataFrame, threshold: Fraction = SAME_BUG) -> DataF
 
 
 def earlier_look_alikes(captures: DataFrame, threshold: Fraction = LOOK_ALIKE) -> DataFrame:
-    """For every stack that resembles an earlier one: one such stack, not always the closest."""
+    """For nearly every stack that resembles an earlier one: one such stack, not always the closest."""
     stacks = materialize(distinct_stacks(captures))
-    matches = _matcher(stacks, threshold).earlier_matches().toDF("stack_id", "similar_stack_id", "similarity")
+    matcher = SimilarSets(_as_sets(stacks), threshold, approximate=True)
+    matches = matcher.earlier_matches().toDF("stack_id", "similar_stack_id", "similarity")
     return stacks.select("stack_id", "project_id").join(matches, "stack_id")
 
 

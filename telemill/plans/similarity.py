@@ -1,10 +1,14 @@
-"""Exact Jaccard matching of sets, without comparing all pairs.
+"""Jaccard matching of sets, without comparing all pairs.
 
 With items ordered rarest first, two similar sets must share two items near the front of both
 (prefix filtering; Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"). Each
 such pair of items is a bucket. A set is first compared with just two earlier members of each of
 its buckets. That settles a family of near-copies in linear time, however large it is. Only the
 comparisons that could still change the answer are made after that, in tiles.
+
+Where no item is rare, as with the symbols of one app, prefix buckets grow with the data. So every set
+also has buckets that hash many of its items at once, and is searched for in whichever of the two
+kinds holds fewer candidates. Either kind alone finds all its matches.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from telemill.plans.columns import aggregate
 from telemill.plans.components import connected_components
@@ -19,35 +24,48 @@ from telemill.plans.joins import lookup, tiled_join
 from telemill.plans.ordered import in_order, preceding
 from telemill.session import materialize
 
+# A pair with a similarity of 7/10 shares none of these bands once in 400 times.
+BANDS, BAND_ROWS = 48, 6
+
+_MASK_BITS = 5
+# So few candidates are always taken from the prefix buckets.
+_FEW_CANDIDATES = 16
+
 
 class SimilarSets:
     """Sets prepared for matching: rows of `set_id`, `scope` and an array of distinct `items`.
 
-    Only sets of one scope are compared, and no two of a scope may be equal.
+    Only sets of one scope are compared, and no two of a scope may be equal. No pair below the
+    threshold is ever matched. With `approximate`, the hashed buckets are MinHash bands, which stay
+    selective at low thresholds but can miss a pair; without it nothing is missed.
     """
 
-    def __init__(self, sets: DataFrame, threshold: Fraction):
+    def __init__(self, sets: DataFrame, threshold: Fraction, approximate: bool = False):
         if not Fraction(1, 2) < threshold <= 1:
             raise ValueError("The threshold must lie above one half, so that similar sets share two items.")
         self._sets = sets
         self._shared, self._either = threshold.numerator, threshold.denominator
-        self._members = materialize(self._bucket_members())
+        hashes = sets.selectExpr("set_id", "scope", "size(items) AS size", "transform(items, x -> xxhash64(x)) AS own")
+        hashed = self._band_members(hashes) if approximate else self._covering_members(hashes)
+        self._members = materialize(
+            self._prefix_members()
+            .selectExpr("*", "true AS is_prefix")
+            .union(hashed.selectExpr("bucket", "set_id", "size", "size AS reach", "false AS is_prefix"))
+        )
 
     def clusters(self) -> DataFrame:
         """`set_id` and `cluster_id` for each set that a chain of similar ones joins to a lower id."""
         found = connected_components(self._nearby_matches().select("set_id", "other_id"))
-        members = lookup(self._members, found.toDF("set_id", "component"), ["set_id"]).selectExpr(
-            *self._members.columns, "coalesce(component, set_id) AS component"
-        )
-        # Members of a bucket's largest component need not be compared with each other.
-        sizes = aggregate(members, ["bucket", "component"], "count(*) AS members")
-        mixed = aggregate(
-            sizes, ["bucket"], "max(struct(members, component)).component AS largest", "count(*) AS components"
-        ).where("components > 1")
-        members = materialize(lookup(members, mixed, ["bucket"], "inner"))
-        pairs = self._feasible_pairs(members.where("component != largest"), members).where(
-            "other.component = largest OR other.component < component"
+        sizes = aggregate(found, ["component"], "count(*) + 1 AS sets")
+        labelled = found.union(sizes.selectExpr("component AS node", "component"))
+        families = lookup(labelled, sizes, ["component"]).selectExpr("node AS set_id", "sets", "component")
+        members = lookup(self._members, families, ["set_id"]).selectExpr(
+            *self._members.columns, "struct(coalesce(sets, 1) AS sets, coalesce(component, set_id) AS id) AS family"
         )
+        # A set searches only for members of larger families, so the largest in a bucket search for nobody.
+        mixed = aggregate(members, ["bucket"], "max(family) AS largest", "min(family) AS smallest")
+        members = materialize(lookup(members, mixed.where("smallest < largest"), ["bucket"], "inner"))
+        pairs = self._feasible_pairs(members.where("family < largest"), members).where("family < other.family")
         links = self._verify(pairs.selectExpr("set_id", "other.set_id AS other_id"))
         return connected_components(links.select("set_id", "other_id").union(found)).toDF("set_id", "cluster_id")
 
@@ -60,7 +78,32 @@ class SimilarSets:
         best = aggregate(matches, ["set_id"], "max(struct(similarity, other_id)) AS best")
         return best.select("set_id", "best.other_id", "best.similarity")
 
-    def _bucket_members(self) -> DataFrame:
+    def _band_members(self, hashes: DataFrame) -> DataFrame:
+        minima = ", ".join(f"array_min(transform(own, x -> xxhash64(x, band, {row})))" for row in range(BAND_ROWS))
+        bands = hashes.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
+        return bands.selectExpr("*", f"xxhash64(scope, {minima}) AS bucket")
+
+    def _covering_members(self, hashes: DataFrame) -> DataFrame:
+        """Buckets that hash half of a part of a set, after Pagh, "Locality-sensitive Hashing without False Negatives".
+
+        The items are dealt into so many parts that similar sets differ in under `_MASK_BITS` items of
+        one. Each item has a bit vector, and some mask is orthogonal to so few of them. The items to
+        which it is not orthogonal are the same in both sets. The smaller set fixes the number of parts.
+        """
+        masks = (1 << _MASK_BITS) - 1
+        parts_for = f"int(ceil({{}}) * {self._either - self._shared} DIV {self._shared * _MASK_BITS}) + 1"
+        fewest, most = parts_for.format(f"size * {self._shared} / {self._either}"), parts_for.format("size")
+        covered = f"IF(bit_count((pmod(x, {masks}) + 1) & mask) % 2 = 1, x, 0L)"
+        signature = f"aggregate(own, 0L, (all_so_far, x) -> all_so_far ^ {covered})"
+        return (
+            hashes.selectExpr("*", f"explode(sequence({fewest}, {most})) AS parts")
+            .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+            .withColumn("own", F.expr("filter(own, x -> pmod(shiftright(x, 32), parts) = part)"))
+            .selectExpr("*", f"explode(sequence(1, {masks})) AS mask")
+            .selectExpr("*", f"xxhash64(scope, parts, part, mask, {signature}) AS bucket")
+        )
+
+    def _prefix_members(self) -> DataFrame:
         """A row per set and bucket. `reach` is the most it can share if these are the first two."""
         items = self._sets.selectExpr("set_id", "scope", "explode(items) AS item")
         counts = aggregate(items, ["scope", "item"], "count(*) AS holders")
@@ -82,8 +125,8 @@ class SimilarSets:
         )
 
     def _nearby_matches(self) -> DataFrame:
-        """Compare each set with the first and the previous member of each of its buckets."""
-        neighbours = in_order(self._members, ["bucket"], ["set_id"]).scan(
+        """Compare each set with the first and the previous member of each of its prefix buckets."""
+        neighbours = in_order(self._members.where("is_prefix").select("bucket", "set_id"), ["bucket"], ["set_id"]).scan(
             first_id=preceding("min", "set_id"), previous_id=preceding("max", "set_id")
         )
         pairs = neighbours.rows.selectExpr("set_id", "explode(array(first_id, previous_id)) AS other_id")
@@ -92,14 +135,18 @@ class SimilarSets:
     def _feasible_pairs(self, members: DataFrame, others: DataFrame) -> DataFrame:
         """Members of one bucket whose sizes and reaches leave room for enough shared items.
 
-        That is decided once per size and reach in a bucket, so hopeless pairs are never formed.
+        That is decided once per size and reach in a bucket, so hopeless pairs are never formed. Each
+        set then keeps only the kind of buckets in which fewer are left.
         """
         kind = ["bucket", "other_size", "other_reach"]
         others = others.selectExpr("bucket", "size AS other_size", "reach AS other_reach", "struct(*) AS other")
-        hopeful = lookup(members, others.select(*kind).distinct(), ["bucket"], "inner").where(
+        hopeful = lookup(members, others.groupBy(*kind).count(), ["bucket"], "inner").where(
             self._is_enough("least(reach, other_reach)", "size + other_size")
         )
-        return tiled_join(materialize(hopeful), others, kind)
+        candidates = "sum(IF({}, count, 0)) OVER (PARTITION BY set_id)"
+        by_prefix, by_hash = candidates.format("is_prefix"), candidates.format("NOT is_prefix")
+        chosen = hopeful.selectExpr("*", f"{by_prefix} <= greatest({by_hash}, {_FEW_CANDIDATES}) AS by_prefix")
+        return tiled_join(materialize(chosen.where("is_prefix = by_prefix")), others, kind)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         own = self._sets.select("set_id", "items")

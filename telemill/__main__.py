@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from telemill.catalog import entry_points
 from telemill.session import create_session
 from telemill.sources.tables import Table
 
+_SETTINGS = ("run_name", "days", "through", "flush_seconds", "threshold_ms", "trail_length")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = entry_points()
@@ -17,7 +20,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB", help="leave out to list the jobs")
     parser.add_argument("--data", help="folder with the input tables")
     parser.add_argument("--out", help="folder for the job's tables and its result; without it the result is shown")
-    parser.add_argument("--run-name", default="daily", help="for telemetry_daily_run: the run to start or resume")
+    parser.add_argument("--run-name", help="for telemetry_daily_run: the run to start or resume")
+    parser.add_argument("--days", nargs="+", type=date.fromisoformat, help="UTC days that the input holds whole")
+    parser.add_argument("--through", type=date.fromisoformat, help="the last complete day of arrival")
+    parser.add_argument("--flush-seconds", type=int, help="the period of samples and metric batches")
+    parser.add_argument("--threshold-ms", type=float, help="the duration from which a trace is slow")
+    parser.add_argument("--trail-length", type=int, help="the most breadcrumbs in a trail")
     parser.add_argument("--master", help="Spark master, such as local[8]; under spark-submit, leave it out")
     options = parser.parse_args(arguments)
     if options.job is None:
@@ -26,10 +34,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.data is None:
         parser.error("--data is required to run a job")
 
-    spark, job = create_session(options.master), jobs[options.job]
-    offered = {"out_dir": options.out, "run_name": options.run_name}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, options.data, **accepted)
+    job = jobs[options.job]
+    parameters = inspect.signature(job).parameters
+    settings = {name: getattr(options, name) for name in _SETTINGS if getattr(options, name) is not None}
+    if unknown := sorted(settings.keys() - parameters):
+        parser.error(f"{options.job} takes no --{unknown[0].replace('_', '-')}")
+
+    spark = create_session(options.master)
+    result = job(spark, options.data, **settings, **({"out_dir": options.out} if "out_dir" in parameters else {}))
     if options.out:
         Table(spark, f"{options.out}/results/{options.job}").write(result)
     else:

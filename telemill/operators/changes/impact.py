@@ -21,6 +21,7 @@ from telemill.session import materialize
 from telemill.sources.inputs import read_input, read_projects
 
 _PLACE = ["project_id", "environment"]
+_HOURS_PER_STRETCH = 1000
 _CHANGE = ["change_id", *_PLACE, "occurred_at"]
 # The edge at which each side of a change starts, in windows from the change.
 _SIDES = {"before": -1, "after": 0}
@@ -136,8 +137,13 @@ def hourly_timeline(captures: DataFrame, changes: DataFrame, timings: DataFrame)
     )
     # Each hour with activity also produces the empty hours up to the next one.
     next_hour = "lead(hour_number) OVER (PARTITION BY project_id, environment ORDER BY hour_number)"
-    filled = hours.selectExpr("*", f"coalesce({next_hour} - 1, hour_number) AS quiet_through").selectExpr(
-        "*", "explode(sequence(hour_number, quiet_through)) AS filled_number"
+    stretches = hours.selectExpr("*", f"coalesce({next_hour} - 1, hour_number) AS quiet_through").selectExpr(
+        "*", f"explode(sequence(hour_number, quiet_through, {_HOURS_PER_STRETCH}L)) AS stretch"
+    )
+    # A wrong clock can open a gap of centuries, whose stretches are small as input but not as output.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = stretches.repartition(tasks, *_PLACE, "stretch").selectExpr(
+        "*", f"explode(sequence(stretch, least(stretch + {_HOURS_PER_STRETCH - 1}, quiet_through))) AS filled_number"
     )
     quiet = "struct(0L AS error_count, 0L AS change_count, 0L AS call_count, NULL AS mean_ms, array() AS change_kinds)"
     return filled.selectExpr(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.json_values import object_text
@@ -10,7 +12,7 @@ from telemill.functions.times import utc_day
 from telemill.operators.settings import enabled
 from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group
-from telemill.session import output_folder
+from telemill.session import materialize_as_table, output_folder
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import KeyedTable, write_all
 
@@ -55,7 +57,8 @@ def merge_changes(records: DataFrame, projects: DataFrame, out_dir: str) -> Keye
     log = KeyedTable(spark, f"{out_dir}/change_log", IDENTITY)
     changes = kept_changes(records, projects)
     if log.exists():
-        stored = log.read().selectExpr(*IDENTITY, "struct(occurred_at, change_id) AS stored")
+        changes = materialize_as_table(changes)
+        stored = log.read(changes.select(*IDENTITY)).selectExpr(*IDENTITY, "struct(occurred_at, change_id) AS stored")
         is_earlier = "stored IS NULL OR struct(occurred_at, change_id) < stored"
         changes = lookup(changes, stored, IDENTITY).where(is_earlier).drop("stored")
     untitled = enabled(records, projects).where(is_blank("title")).selectExpr("*", "'no_title' AS reason")
@@ -63,12 +66,17 @@ def merge_changes(records: DataFrame, projects: DataFrame, out_dir: str) -> Keye
     return log
 
 
+def weekly_loads(records: DataFrame) -> list[DataFrame]:
+    """The records by UTC week of arrival, as ranges that a scan can skip files by."""
+    mondays = records.selectExpr(f"trunc({utc_day.sql('received_at')}, 'week')").distinct().collect()
+    arrived = "received_at >= TIMESTAMP'{} 00:00:00Z' AND received_at < TIMESTAMP'{} 00:00:00Z'"
+    return [records.where(arrived.format(monday, monday + timedelta(weeks=1))) for (monday,) in sorted(mondays)]
+
+
 def change_log_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge recorded changes into the change log, one week of arrival per load, and return the log."""
     out = output_folder(spark, out_dir)
     records, projects = read_input(spark, data_dir, "change_records"), read_projects(spark, data_dir)
-    week = f"trunc({utc_day.sql('received_at')}, 'week')"
-    weeks = sorted(row[0] for row in records.selectExpr(week).distinct().collect())
-    for load in [records.where(f"{week} = DATE'{monday}'") for monday in weeks] or [records]:
+    for load in weekly_loads(records) or [records]:
         log = merge_changes(load, projects, out)
     return log.read().drop("keyless_id", "received_at")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import inspect
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +17,15 @@ from telemill.operators.errors.events import store_events
 from telemill.operators.latency.samples import flush_samples
 from telemill.operators.metrics.business import flush_metrics
 from telemill.operators.metrics.hosts import flush_readings
-from telemill.operators.settings import ENVIRONMENT_ENABLED, KEEPS_BREADCRUMBS, with_settings
+from telemill.operators.settings import ENVIRONMENT_ENABLED, FLUSH_SECONDS, KEEPS_BREADCRUMBS, with_settings
 from telemill.operators.traces.export import export_slow_traces
+from telemill.operators.traces.spans import SLOW_TRACE_MS
+from telemill.operators.trails.entries import TRAIL_LENGTH
 from telemill.operators.trails.persist import store_trails
 from telemill.plans.columns import aggregate
 from telemill.session import concurrently, output_folder
 from telemill.sources.inputs import check_inputs, read_input, read_projects
+from telemill.sources.loads import input_load
 from telemill.sources.schemas import EVENT_TIMES
 from telemill.sources.tables import Table
 
@@ -30,7 +36,8 @@ VERDICTS = ("unknown_project", "disabled", "switched_off", "accepted")
 class Family:
     """An input table, its gate, and its job, which applies that gate to the rows that it is given.
 
-    The job is called with the table, the projects, the tables in `also_reads` and the output folder.
+    The job is called with the table, the projects, the tables in `also_reads` and the output folder,
+    and with the `load` and those of the run's settings for which it has a parameter.
     """
 
     name: str
@@ -72,28 +79,47 @@ def account_for_rows(family: Family, rows: DataFrame, projects: DataFrame) -> Da
     )
 
 
-def _run_family(spark: SparkSession, data_dir: str, out_dir: str, run_dir: str, family: Family) -> DataFrame:
-    """Run the family unless its counts are there: they are written last and mark it as finished."""
-    counts = Table(spark, f"{run_dir}/finished/{family.name}")
+def _run_family(
+    spark: SparkSession, data_dir: str, out_dir: str, run_dir: str, days: list[date], settings: dict, family: Family
+) -> DataFrame:
+    """Run the family unless its counts are there: they are written last and mark it as finished.
+
+    Their folder is named after the input files and settings, so a mark holds for nothing else.
+    """
+    load, *others = (input_load(spark, data_dir, name, days) for name in (family.name, "projects", *family.also_reads))
+    covered = repr([load.name, *(other.name for other in others), days, settings])
+    counts = Table(spark, f"{run_dir}/finished/{family.name}/{hashlib.sha256(covered.encode()).hexdigest()[:16]}")
     if not counts.exists():
         rows, projects = read_input(spark, data_dir, family.name), read_projects(spark, data_dir)
-        family.job(rows, projects, *(read_input(spark, data_dir, name) for name in family.also_reads), out_dir)
+        parameters = inspect.signature(family.job).parameters
+        options = {name: value for name, value in (settings | {"load": load}).items() if name in parameters}
+        also_read = (read_input(spark, data_dir, name) for name in family.also_reads)
+        family.job(rows, projects, *also_read, out_dir, **options)
         counts.write(account_for_rows(family, rows, projects))
     return counts.read()
 
 
 def telemetry_daily_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_name: str = "daily"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_name: str = "daily",
+    days: Collection[date] = (),
+    flush_seconds: int = FLUSH_SECONDS,
+    threshold_ms: float = SLOW_TRACE_MS,
+    trail_length: int = TRAIL_LENGTH,
 ) -> DataFrame:
     """Run the job of every telemetry family, and report what became of every input row.
 
     Nothing is written unless all inputs match their schemas. Families run side by side. Starting a
-    run of the same `run_name` again redoes only its unfinished families; give each day's run its own.
-    Samples, metrics, readings and slow traces are replaced by day, so the input must hold whole days.
+    run of the same `run_name` again redoes only the families that are unfinished or whose input has
+    changed. Samples, metrics, readings and slow traces of `days` are replaced; those of others added.
     """
     tables = {"projects", *(name for family in FAMILIES for name in (family.name, *family.also_reads))}
     check_inputs(spark, data_dir, sorted(tables))
     out = output_folder(spark, out_dir)
     run_dir = f"{out}/runs/{run_name}"
-    counts = concurrently(spark, [partial(_run_family, spark, data_dir, out, run_dir, family) for family in FAMILIES])
+    settings = {"flush_seconds": flush_seconds, "threshold_ms": threshold_ms, "trail_length": trail_length}
+    run = partial(_run_family, spark, data_dir, out, run_dir, sorted(days), settings)
+    counts = concurrently(spark, [partial(run, family) for family in FAMILIES])
     return Table(spark, f"{run_dir}/report").write(reduce(DataFrame.union, counts)).read()

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.events import event_columns, event_document, user_or_null
-from telemill.functions.json_values import members, object_text, parse_object
+from telemill.functions.json_values import members, parse_object
 from telemill.functions.times import utc_day
 from telemill.plans.columns import compute_once
 from telemill.plans.ranking import drop_copies
 from telemill.session import output_folder
 from telemill.sources.inputs import read_input
+from telemill.sources.loads import input_load
 from telemill.sources.schemas import USER
 from telemill.sources.tables import DailyTable, Table
 
@@ -26,13 +31,14 @@ def to_documents(events: DataFrame, id_column: str = "capture_id") -> DataFrame:
 
 def bare_events(captures: DataFrame) -> DataFrame:
     """Each capture as an event of just what was passed with it, unscrubbed and without frames."""
-    return drop_copies(captures, "capture_id").selectExpr(
+    has_context = parse_object(within_parser_depth("context_json")).isNotNull()
+    return compute_once(drop_copies(captures, "capture_id"), has_context=has_context).selectExpr(
         "capture_id",
         *event_columns(
             **{name: name for name in ("exception_class", "occurred_at", "environment", "server_name", "trace_id")},
             message="coalesce(message, '')",
             release="release_version",
-            context=f"coalesce({object_text.sql('context_json')}, '{{}}')",
+            context="IF(has_context, context_json, '{}')",
             tags="'{}'",
             user=user_or_null.sql("explicit_user"),
         ),
@@ -41,7 +47,8 @@ def bare_events(captures: DataFrame) -> DataFrame:
 
 def from_documents(lines: DataFrame) -> DataFrame:
     """Add each line's `document` and sorted `document_keys`; both are null if it is unreadable."""
-    return compute_once(lines, parsed=parse_object("value")).selectExpr(
+    parsed = parse_object(within_parser_depth("value", keep_as_strings=True))
+    return compute_once(lines, parsed=parsed).selectExpr(
         *lines.columns,
         f"try_cast(parsed AS {DOCUMENT_SCHEMA}) AS document",
         f"sort_array(map_keys({members.sql('parsed')})) AS document_keys",
@@ -56,11 +63,14 @@ def read_event_store(spark: SparkSession, out_dir: str) -> DataFrame:
     return lines.where("document IS NOT NULL").select("document.*", "document_keys")
 
 
-def event_store_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_store_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Collection[date] = ()
+) -> DataFrame:
     """Write captures to the JSON event store, and return what is read back from it."""
     out = output_folder(spark, out_dir)
     documents = to_documents(bare_events(read_input(spark, data_dir, "error_captures")))
-    DailyTable(spark, f"{out}/event_documents", text=True).write(documents)
+    load = input_load(spark, data_dir, "error_captures", days)
+    DailyTable(spark, f"{out}/event_documents", load, text=True).write(documents)
     return read_event_store(spark, out).selectExpr(
         "capture_id",
         "document_keys",

@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.functions.events import EVENT_FIELDS, event_columns, frame
+from telemill.functions.events import EVENT_FIELDS, event_columns, frame, user_or_null
 from telemill.functions.frames import in_app, parse_frames
 from telemill.functions.pii import scrub_text
-from telemill.functions.pii_json import scrub_object
+from telemill.functions.pii_json import object_or_empty
 from telemill.functions.statements import failing_statement, mask_sql, sql_objects
 from telemill.functions.times import utc_day
-from telemill.operators.errors.users import with_user
 from telemill.operators.privacy.strict import reduce_events
 from telemill.operators.settings import KEEPS_BREADCRUMBS, enabled
 from telemill.operators.trails.attach import attach_trails
-from telemill.operators.trails.entries import trail_entries
-from telemill.plans.columns import compute_once
+from telemill.operators.trails.entries import TRAIL_LENGTH, trail_entries
+from telemill.plans.columns import aggregate, compute_once
+from telemill.plans.joins import lookup
 from telemill.plans.ranking import drop_copies
-from telemill.session import output_folder
+from telemill.session import materialize_as_table, output_folder
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import KeyedTable
 
+SDK_NAME = "telemill"
+
 _CRASH_FIELDS = {"signal_number": "INT", "crashed_at": "TIMESTAMP"}
 
 
@@ -72,7 +74,7 @@ def _describe(captures: DataFrame) -> DataFrame:
     scrubbed = compute_once(
         named,
         lists=F.expr(f"transform(array({', '.join(lists.values())}), {scrub})"),
-        clean_context=scrub_object("context_json"),
+        clean_context=object_or_empty("context_json", "scrub_pii"),
     ).selectExpr("*", *(f"lists[{index}] AS {name}" for index, name in enumerate(lists)))
     backtrace_entry = frame.sql("images[i]", "symbols[i]", in_app.sql("parsed.image", "executable_name"))
     return scrubbed.selectExpr(
@@ -83,8 +85,9 @@ def _describe(captures: DataFrame) -> DataFrame:
             **{name: f"texts[{index}]" for index, name in enumerate(texts)},
             backtrace=f"transform(frames, (parsed, i) -> {backtrace_entry})",
             occurred_at="occurred_at",
-            context="IF(clean_context IS NULL, '{}', IF(scrub_pii, clean_context, context_json))",
+            context="clean_context",
             tags="'{}'",
+            sdk_name=f"'{SDK_NAME}'",
             sql_objects="""IF(objects.operation IS NOT NULL OR size(procedures) > 0 OR size(relations) > 0,
                 struct(objects.operation, procedures, relations), NULL)""",
             trace_id="trace_id",
@@ -92,45 +95,64 @@ def _describe(captures: DataFrame) -> DataFrame:
     )
 
 
-def _trails(captures: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
-    """Each capture's non-empty trail as `breadcrumbs`, scrubbed if its project asks for it."""
-    errors = captures.select("capture_id", "install_id", "occurred_at", "scrub_pii").distinct()
-    # A breadcrumb is scrubbed once rather than in every trail, and doubled only if that changed it.
-    crumbs = trail_entries(breadcrumbs.drop("project_id", "received_at").distinct()).selectExpr(
-        "install_id", "recorded_at", "crumb_id", "is_clear", "entry", "IF(scrubbed = entry, NULL, scrubbed) AS scrubbed"
-    )
-    entries = "transform(trail, crumb -> coalesce(IF(scrub_pii, crumb.scrubbed, NULL), crumb.entry))"
-    return attach_trails(errors, crumbs).selectExpr(
-        "capture_id", f"IF(size(trail) > 0, {entries}, NULL) AS breadcrumbs"
-    )
+def _trails(owners: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
+    """The `breadcrumbs` behind each capture's `crumb_ids`. Each is scrubbed once, and only if a trail asks for it."""
+    crumb = ["crumb_id", "scrub_pii"]
+    places = owners.selectExpr("capture_id", "scrub_pii", "posexplode(crumb_ids) AS (position, crumb_id)")
+    content = breadcrumbs.select("crumb_id", "recorded_at", "category", "severity", "message", "data_json")
+    wanted = drop_copies(content, "crumb_id").join(places.select(*crumb).distinct(), "crumb_id")
+    entries = lookup(places, trail_entries(wanted).select(*crumb, "entry"), crumb, "inner")
+    return aggregate(entries, ["capture_id"], "sort_array(collect_list(struct(position, entry))).entry AS breadcrumbs")
 
 
-def build_events(captures: DataFrame, projects: DataFrame, breadcrumbs: DataFrame, switches: DataFrame) -> DataFrame:
+def build_events(
+    captures: DataFrame,
+    projects: DataFrame,
+    breadcrumbs: DataFrame,
+    switches: DataFrame,
+    trail_length: int = TRAIL_LENGTH,
+) -> DataFrame:
     """One event per capture from an enabled environment, under its project's settings.
 
     The order matters. Scrubbing spares the user, who is meant to be identifiable, and the trace id.
-    Strict privacy comes last, so that the fingerprint is that of the scrubbed message. Trail and
-    user are looked up on narrow rows and joined by capture, which no busy install can skew.
+    Strict privacy comes last, so that the fingerprint is that of the scrubbed message. The user and
+    the ids of the trail are found in one pass over narrow rows; texts are fetched only after that.
     """
-    accepted = enabled(
-        captures, projects, "scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement"
+    settings = ("scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement")
+    accepted = enabled(captures, projects, *settings, f"{KEEPS_BREADCRUMBS} AS keeps_trail")
+    errors = accepted.select("capture_id", "install_id", "occurred_at", "explicit_user", "scrub_pii", "keeps_trail")
+    crumbs = breadcrumbs.select("install_id", "recorded_at", "crumb_id", "is_clear")
+    owners = materialize_as_table(
+        attach_trails(errors.distinct(), crumbs.distinct(), length=trail_length, switches=switches).selectExpr(
+            "capture_id",
+            "scrub_pii",
+            f"{user_or_null.sql('coalesce(explicit_user, signed_in_user)')} AS user",
+            "IF(keeps_trail, trail.crumb_id, NULL) AS crumb_ids",
+        )
     )
-    trails = _trails(enabled(captures, projects.where(KEEPS_BREADCRUMBS), "scrub_pii"), breadcrumbs)
-    users = with_user(accepted, switches).select("capture_id", "user")
+    attached = owners.select("capture_id", "user").join(_trails(owners, breadcrumbs), "capture_id", "left")
     described = _describe(drop_copies(accepted, "capture_id"))
-    events = described.drop("user", "breadcrumbs").join(users.join(trails, "capture_id", "left"), "capture_id")
+    events = described.drop("user", "breadcrumbs").join(attached, "capture_id")
     return reduce_events(events, projects).select(*described.columns)
 
 
 def store_events(
-    captures: DataFrame, projects: DataFrame, breadcrumbs: DataFrame, switches: DataFrame, out_dir: str
+    captures: DataFrame,
+    projects: DataFrame,
+    breadcrumbs: DataFrame,
+    switches: DataFrame,
+    out_dir: str,
+    trail_length: int = TRAIL_LENGTH,
 ) -> DataFrame:
     """Upsert the captures' events into the event table, and return its captured events."""
-    events = as_event_rows(build_events(captures, projects, breadcrumbs, switches), "capture", "capture_id")
+    built = build_events(captures, projects, breadcrumbs, switches, trail_length)
+    events = as_event_rows(built, "capture", "capture_id")
     return event_table(captures.sparkSession, out_dir).write(events).read().where("source = 'capture'")
 
 
-def error_event_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def error_event_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trail_length: int = TRAIL_LENGTH
+) -> DataFrame:
     """Build captures into finished events in the event table, and return a digest of each."""
     events = store_events(
         read_input(spark, data_dir, "error_captures"),
@@ -138,6 +160,7 @@ def error_event_build(spark: SparkSession, data_dir: str, out_dir: str | None =
         read_input(spark, data_dir, "breadcrumbs"),
         read_input(spark, data_dir, "user_switches"),
         output_folder(spark, out_dir),
+        trail_length,
     )
     return events.selectExpr(
         "source_id AS capture_id",

@@ -16,6 +16,9 @@ from telemill.session import materialize, output_folder
 from telemill.sources.inputs import read_input
 from telemill.sources.tables import KeyedTable, write_all
 
+# Tells one set of captures from another.
+_CHECKSUM = "bit_xor(xxhash64(capture_id)) AS checksum"
+
 
 def _merge_days(loads: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Each loaded issue as it stands after each of its loads, and when it was first seen before."""
@@ -24,6 +27,7 @@ def _merge_days(loads: DataFrame, stored: DataFrame | None) -> DataFrame:
     return history.selectExpr(
         *ISSUE_KEY,
         "load_day",
+        "checksum",
         "event_count AS events_loaded",
         "first_seen AS first_loaded",
         f"min(first_seen) OVER ({so_far} 1 PRECEDING) AS first_seen_before",
@@ -37,6 +41,7 @@ def _ledger_rows(merged: DataFrame, earlier: DataFrame | None) -> DataFrame:
     changes = aggregate(
         merged,
         ["project_id", "load_day"],
+        "bit_xor(checksum) AS checksum",
         "sum(events_loaded) AS events_loaded",
         "count_if(first_seen_before IS NULL) AS issues_inserted",
         "count(first_seen_before) AS issues_updated",
@@ -53,21 +58,35 @@ def _ledger_rows(merged: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return totalled.where("is_new").drop("is_new")
 
 
-def load_issues(captures: DataFrame, out_dir: str, days_per_commit: int = 7) -> DataFrame:
+def _refuse_changed_days(arrivals: DataFrame, ledger: DataFrame) -> None:
+    load = ["project_id", "load_day"]
+    given = aggregate(arrivals.select(*load, "capture_id").distinct(), load, _CHECKSUM)
+    if changed := given.join(ledger, [*load, "checksum"], "left_anti").orderBy("load_day").first():
+        raise ValueError(
+            f"The captures of project {changed.project_id} that arrived on {changed.load_day} are not those that "
+            "were loaded. Load a day only once it is complete, or build the table anew in another folder."
+        )
+
+
+def load_issues(captures: DataFrame, out_dir: str, days_per_commit: int = 7, through: date = date.max) -> DataFrame:
     """Merge every day of arrival after the last finished one into the issue table; return the ledger.
 
-    Pass only days that are complete. Days are merged oldest first. A backlog is worked off
+    Days after `through` are left for a later run. A finished day may be given again; if its captures
+    have changed, a ValueError is raised and nothing is written. A backlog is worked off oldest first,
     `days_per_commit` days at a time, which gives the same table and ledger as one day at a time.
     """
     spark = captures.sparkSession
     issues = KeyedTable(spark, f"{out_dir}/issue_totals", ISSUE_KEY)
     ledger = KeyedTable(spark, f"{out_dir}/issue_loads", ["project_id", "load_day"])
     finished = date.fromordinal(issues.last_commit().last_load or 1)
-    arrivals = captures.withColumn("load_day", utc_day("received_at")).where(f"load_day > DATE'{finished}'")
+    arrivals = captures.withColumn("load_day", utc_day("received_at"))
+    if issues.exists():
+        _refuse_changed_days(arrivals.where(f"load_day <= DATE'{finished}'"), ledger.read())
     loads = materialize(
         aggregate(
-            issue_events(arrivals, "load_day"),
+            issue_events(arrivals.where(f"load_day > DATE'{finished}' AND load_day <= DATE'{through}'"), "load_day"),
             [*ISSUE_KEY, "load_day"],
+            _CHECKSUM,
             "count(*) AS event_count",
             "min(occurred_at) AS first_seen",
             "max(occurred_at) AS last_seen",
@@ -80,12 +99,15 @@ def load_issues(captures: DataFrame, out_dir: str, days_per_commit: int = 7) ->
         started = issues.exists()
         merged = _merge_days(step, issues.read() if started else None)
         earlier = ledger.read().where(f"load_day < DATE'{days[0]}'") if started else None
-        latest = first_per_group(merged, ISSUE_KEY, ["load_day DESC"]).select(*step.drop("load_day").columns)
+        latest = first_per_group(merged, ISSUE_KEY, ["load_day DESC"]).select(step.drop("load_day", "checksum").columns)
         # The issue table becomes visible last: its load number is what marks the days as finished.
         write_all({ledger: _ledger_rows(merged, earlier), issues: latest}, load=days[-1].toordinal())
-    return ledger.read()
+    return ledger.read().drop("checksum")
 
 
-def issue_table_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def issue_table_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, through: date = date.max
+) -> DataFrame:
     """Keep the issue table current from daily loads, and report what each load changed."""
-    return load_issues(read_input(spark, data_dir, "error_captures", spread=True), output_folder(spark, out_dir))
+    captures = read_input(spark, data_dir, "error_captures", spread=True)
+    return load_issues(captures, output_folder(spark, out_dir), through=through)

@@ -34,12 +34,12 @@ def issue_events(captures: DataFrame, *columns: str) -> DataFrame:
 
 def group_issues(captures: DataFrame, switches: DataFrame) -> DataFrame:
     """One row per issue, with its events, users and installs and its first and latest sighting."""
-    users = with_user(captures, switches).selectExpr("capture_id", "user.id AS user_id")
+    fingerprinted = captures.withColumn("fingerprint", message_fingerprint("message"))
     return aggregate(
-        issue_events(captures, "install_id", "release_version").join(users, "capture_id"),
+        with_user(fingerprinted, switches, *ISSUE_KEY, "release_version"),
         ISSUE_KEY,
         "count(*) AS event_count",
-        "count(DISTINCT user_id) AS affected_users",
+        "count(DISTINCT user.id) AS affected_users",
         "count(DISTINCT install_id) AS affected_installs",
         "min(occurred_at) AS first_seen",
         "max(occurred_at) AS last_seen",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +18,16 @@ from telemill.plans.joins import lookup
 from telemill.plans.ordered import as_of, running
 from telemill.session import output_folder
 from telemill.sources.inputs import read_input
+from telemill.sources.loads import input_load
 from telemill.sources.tables import DailyTable
 
+# The greatest of these up to a time is the switch that is in force.
+SWITCH = "struct(switched_at, switch_id, new_user)"
+
 
-def with_signed_in_user(rows: DataFrame, switches: DataFrame, at: str) -> DataFrame:
+def with_signed_in_user(rows: DataFrame, switches: DataFrame, at: str, row_id: str) -> DataFrame:
     """Add the `signed_in_user` of each row's install at the time `at`; null after a sign-out."""
-    latest = running("max", "struct(switched_at, switch_id, new_user)")
-    matched = as_of(rows, switches, ["install_id"], probe_at=at, event_at="switched_at", latest=latest)
+    matched = as_of(rows, switches, ["install_id"], at, "switched_at", row_id, latest=running("max", SWITCH))
     return matched.select(*rows.columns, user_or_null("latest.new_user").alias("signed_in_user"))
 
 
@@ -32,7 +38,8 @@ def with_user(captures: DataFrame, switches: DataFrame, *columns: str) -> DataFr
     """
     once = captures.select("capture_id", "install_id", "occurred_at", "explicit_user", *columns).distinct()
     user = user_or_null("coalesce(explicit_user, signed_in_user)")
-    return with_signed_in_user(once, switches, "occurred_at").withColumn("user", user).drop("signed_in_user")
+    signed_in = with_signed_in_user(once, switches, "occurred_at", "capture_id")
+    return signed_in.withColumn("user", user).drop("signed_in_user")
 
 
 def daily_user_summaries(captures: DataFrame, switches: DataFrame) -> DataFrame:
@@ -88,10 +95,13 @@ def error_current_user(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_affected_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_affected_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Collection[date] = ()
+) -> DataFrame:
     """Estimated users per error class, by day and trailing week, from stored mergeable summaries."""
     captures, switches = read_input(spark, data_dir, "error_captures"), read_input(spark, data_dir, "user_switches")
-    summaries = DailyTable(spark, f"{output_folder(spark, out_dir)}/affected_user_summaries")
+    load = input_load(spark, data_dir, "error_captures", days)
+    summaries = DailyTable(spark, f"{output_folder(spark, out_dir)}/affected_user_summaries", load)
     return trailing_week_users(summaries.write(daily_user_summaries(captures, switches)).read())
 
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemill.functions.histogram import count_buckets, labelled_counts
 from telemill.functions.json_values import or_json_null
 from telemill.functions.numbers import is_finite
 from telemill.functions.routes import route_name
-from telemill.functions.times import MINUTE, format_seconds, period_start, utc_day
-from telemill.operators.settings import enabled
+from telemill.functions.times import SECOND, format_seconds, period_start, utc_day
+from telemill.operators.settings import FLUSH_SECONDS, enabled
 from telemill.plans.columns import aggregate
 from telemill.session import materialize, output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
+from telemill.sources.loads import Load, input_load
 from telemill.sources.tables import DailyTable, write_all
 
 # What a sample says about its calls.
@@ -25,13 +30,21 @@ TALLY = (
 )
 
 
-def tally_samples(timings: DataFrame, projects: DataFrame, period: int = MINUTE) -> DataFrame:
+def tracked_calls(timings: DataFrame, projects: DataFrame) -> DataFrame:
+    """The timings that their projects track, with names reduced to routes under strict privacy."""
+    name = F.expr(f"IF(strict_privacy, {route_name.sql('transaction_name')}, transaction_name)")
+    tracked = enabled(timings, projects.where("track_performance"), "strict_privacy")
+    return tracked.withColumn("transaction_name", name).select(*timings.columns)
+
+
+def tally_samples(timings: DataFrame, projects: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
     """One sample per project, environment, release, transaction and period, under project settings."""
-    calls = enabled(timings, projects.where("track_performance"), "strict_privacy").selectExpr(
+    period = flush_seconds * SECOND
+    calls = tracked_calls(timings, projects).selectExpr(
         "project_id",
         "environment",
         "release_version",
-        f"IF(strict_privacy, {route_name.sql('transaction_name')}, transaction_name) AS transaction_name",
+        "transaction_name",
         f"{period_start.sql('recorded_at', length=period)} AS period_started_at",
         "duration_ms",
     )
@@ -46,25 +59,36 @@ def tally_samples(timings: DataFrame, projects: DataFrame, period: int = MINUTE)
     )
 
 
-def flush_samples(timings: DataFrame, projects: DataFrame, out_dir: str) -> DataFrame:
+def flush_samples(
+    timings: DataFrame, projects: DataFrame, out_dir: str, load: Load, flush_seconds: int = FLUSH_SECONDS
+) -> DataFrame:
     """Write the samples as a table and as a JSON batch per project and minute; return the table.
 
-    JSON has no NaN or infinity, so a sample with such a sum is in the table only.
+    JSON has no NaN or infinity, so a sample with such a sum is in the table only. Calls that come
+    in a later load give their minute a further sample, which adds up with the first.
     """
     spark = timings.sparkSession
-    samples = materialize(tally_samples(timings, projects).withColumn("day", utc_day("period_started_at")))
+    tallies = tally_samples(timings, projects, flush_seconds)
+    samples = materialize(tallies.withColumn("day", utc_day("period_started_at")))
     item = f"""to_json(struct(transaction_name, environment, {or_json_null.sql("release_version")} AS release,
         {format_seconds.sql("period_started_at")} AS period_started_at,
         {format_seconds.sql("period_ended_at")} AS period_ended_at,
         request_count, duration_sum_ms, max_duration_ms, histogram)) AS item"""
     items = samples.where(is_finite("duration_sum_ms")).selectExpr("*", item)
-    batches = pack_batches(items, ["project_id", "period_started_at"], "samples")
-    table = DailyTable(spark, f"{out_dir}/performance_samples")
-    write_all({DailyTable(spark, f"{out_dir}/batches/performance_samples", text=True): batches, table: samples})
+    batches = pack_batches(items, ["project_id", "period_started_at"], "samples", load)
+    table = DailyTable(spark, f"{out_dir}/performance_samples", load)
+    write_all({DailyTable(spark, f"{out_dir}/batches/performance_samples", load): batches, table: samples})
     return table.read()
 
 
-def performance_sample_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def performance_sample_flush(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Collection[date] = (),
+    flush_seconds: int = FLUSH_SECONDS,
+) -> DataFrame:
     """Tally timed calls into per-minute samples with count, sum, maximum and histogram."""
     timings = read_input(spark, data_dir, "timings", spread=True)
-    return flush_samples(timings, read_projects(spark, data_dir), output_folder(spark, out_dir)).drop("day")
+    projects, load = read_projects(spark, data_dir), input_load(spark, data_dir, "timings", days)
+    return flush_samples(timings, projects, output_folder(spark, out_dir), load, flush_seconds).drop("day")

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.json_values import or_json_null
 from telemill.functions.numbers import metric_value
-from telemill.functions.times import MINUTE, format_seconds, period_start, utc_day
-from telemill.operators.settings import enabled
+from telemill.functions.times import SECOND, format_seconds, period_start, utc_day
+from telemill.operators.settings import FLUSH_SECONDS, enabled
 from telemill.plans.columns import aggregate, compute_once
 from telemill.session import output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
+from telemill.sources.loads import Load, input_load
 from telemill.sources.tables import DailyTable, write_all
 
 _FLUSH = ["project_id", "install_id", "flush_minute"]
 
 
-def flush_metrics(captures: DataFrame, projects: DataFrame, out_dir: str) -> DataFrame:
+def flush_metrics(
+    captures: DataFrame, projects: DataFrame, out_dir: str, load: Load, flush_seconds: int = FLUSH_SECONDS
+) -> DataFrame:
     """Write valid entries as a table and as JSON batches, quarantine the rest, and sum up each flush."""
     spark = captures.sparkSession
     checked = compute_once(enabled(captures, projects), value=metric_value("value_text")).withColumns(
-        {"flush_minute": period_start("recorded_at", length=MINUTE), "day": utc_day("recorded_at")}
+        {"flush_minute": period_start("recorded_at", length=flush_seconds * SECOND), "day": utc_day("recorded_at")}
     )
     entries = checked.where("value IS NOT NULL").drop("value_text")
     dropped = checked.where("value IS NULL").selectExpr(*captures.columns, "'not_a_finite_number' AS reason", "day")
     item = f"""to_json(struct(metric_name, value, environment, {or_json_null.sql("release_version")} AS release,
         {format_seconds.sql("recorded_at")} AS recorded_at)) AS item"""
-    batches = pack_batches(entries.selectExpr("*", item), _FLUSH, "metrics")
+    batches = pack_batches(entries.selectExpr("*", item), _FLUSH, "metrics", load)
     write_all(
         {
-            DailyTable(spark, f"{out_dir}/quarantine/metric_captures"): dropped,
-            DailyTable(spark, f"{out_dir}/batches/custom_metrics", text=True): batches,
-            DailyTable(spark, f"{out_dir}/custom_metrics"): entries,
+            DailyTable(spark, f"{out_dir}/quarantine/metric_captures", load): dropped,
+            DailyTable(spark, f"{out_dir}/batches/custom_metrics", load): batches,
+            DailyTable(spark, f"{out_dir}/custom_metrics", load): entries,
         }
     )
     return aggregate(
@@ -60,10 +66,17 @@ def daily_totals(captures: DataFrame) -> DataFrame:
     return days.selectExpr("*", f"sum(value_sum) OVER (PARTITION BY {', '.join(metric)} ORDER BY day) AS running_sum")
 
 
-def custom_metric_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def custom_metric_flush(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Collection[date] = (),
+    flush_seconds: int = FLUSH_SECONDS,
+) -> DataFrame:
     """Validate and store business metrics, packed into one batch per install and minute."""
     captures = read_input(spark, data_dir, "metric_captures")
-    return flush_metrics(captures, read_projects(spark, data_dir), output_folder(spark, out_dir))
+    load = input_load(spark, data_dir, "metric_captures", days)
+    return flush_metrics(captures, read_projects(spark, data_dir), output_folder(spark, out_dir), load, flush_seconds)
 
 
 def metric_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

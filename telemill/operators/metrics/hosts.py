@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,13 @@ from telemill.functions.times import (
     period_start,
     utc_day,
 )
-from telemill.operators.settings import enabled
+from telemill.operators.settings import FLUSH_SECONDS, enabled
 from telemill.plans.columns import aggregate
 from telemill.plans.ordered import as_of, running
 from telemill.session import output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
+from telemill.sources.loads import Load, input_load
 from telemill.sources.tables import DailyTable, write_all
 
 SERIES = ("project_id", "host", "metric_name")
@@ -43,7 +47,9 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     return readings.where(f"{_HAS_HOST} AND {_HAS_READING}").selectExpr("*", f"{_HOST} AS host")
 
 
-def flush_readings(readings: DataFrame, projects: DataFrame, out_dir: str) -> DataFrame:
+def flush_readings(
+    readings: DataFrame, projects: DataFrame, out_dir: str, load: Load, flush_seconds: int = FLUSH_SECONDS
+) -> DataFrame:
     """Write valid readings as a table and as JSON batches and quarantine the rest; return the table."""
     spark = readings.sparkSession
     accepted = enabled(readings, projects).withColumn("day", utc_day("recorded_at"))
@@ -55,16 +61,16 @@ def flush_readings(readings: DataFrame, projects: DataFrame, out_dir: str) -> Da
     )
     items = valid.selectExpr(
         "*",
-        f"{period_start.sql('recorded_at', length=MINUTE)} AS minute",
+        f"{period_start.sql('recorded_at', length=flush_seconds * SECOND)} AS flush_minute",
         f"""to_json(struct(metric_name, reading AS value, host AS hostname,
             {format_seconds.sql("recorded_at")} AS recorded_at)) AS item""",
     )
-    batches = pack_batches(items, ["project_id", "install_id", "minute"], "metrics")
-    table = DailyTable(spark, f"{out_dir}/infrastructure_metrics")
+    batches = pack_batches(items, ["project_id", "install_id", "flush_minute"], "metrics", load)
+    table = DailyTable(spark, f"{out_dir}/infrastructure_metrics", load)
     write_all(
         {
-            DailyTable(spark, f"{out_dir}/quarantine/host_readings"): dropped,
-            DailyTable(spark, f"{out_dir}/batches/infrastructure_metrics", text=True): batches,
+            DailyTable(spark, f"{out_dir}/quarantine/host_readings", load): dropped,
+            DailyTable(spark, f"{out_dir}/batches/infrastructure_metrics", load): batches,
             table: valid,
         }
     )
@@ -126,10 +132,17 @@ def attach_host_load(captures: DataFrame, readings: DataFrame, lifetime: int = R
     return matched.selectExpr("capture_id", "server_name", *map(if_fresh, LOAD_METRICS))
 
 
-def infrastructure_metric_flush(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def infrastructure_metric_flush(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Collection[date] = (),
+    flush_seconds: int = FLUSH_SECONDS,
+) -> DataFrame:
     """Validate host readings, give each its host name and store them one by one."""
-    readings = read_input(spark, data_dir, "host_readings")
-    stored = flush_readings(readings, read_projects(spark, data_dir), output_folder(spark, out_dir))
+    readings, projects = read_input(spark, data_dir, "host_readings"), read_projects(spark, data_dir)
+    load = input_load(spark, data_dir, "host_readings", days)
+    stored = flush_readings(readings, projects, output_folder(spark, out_dir), load, flush_seconds)
     return stored.drop("install_id", "day")
 
 

@@ -44,7 +44,7 @@ def recover_crashes(files: DataFrame, switches: DataFrame) -> DataFrame:
     """
     crashes = files.where(f"{IS_SIGNAL_REPORT} AND file_text IS NOT NULL")
     launches = crashes.select("file_id", "install_id", "launched_at", "written_at")
-    users = with_signed_in_user(launches, switches, "launched_at").select("file_id", "signed_in_user")
+    users = with_signed_in_user(launches, switches, "launched_at", "file_id").select("file_id", "signed_in_user")
     trails = as_of(
         launches.where("written_at IS NOT NULL"),
         read_trails(files.where("written_at IS NOT NULL")),

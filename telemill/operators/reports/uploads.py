@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from telemill.functions.events import event_document
 from telemill.functions.outcomes import delivery_outcome
 from telemill.functions.times import DAY, micros_between, utc_day
-from telemill.operators.privacy.strict import reduce_events
+from telemill.operators.privacy.strict import document_text, reduce_document, reduce_events
 from telemill.operators.reports.files import IS_CORRUPT, IS_REPORT, parse_reports
-from telemill.operators.settings import enabled
+from telemill.operators.settings import STRICT_SETTINGS, enabled, with_settings
 from telemill.plans.columns import aggregate
-from telemill.plans.ranking import top_per_group
+from telemill.plans.ranking import first_per_group, top_per_group
 from telemill.session import materialize, output_folder
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import KeyedTable, Table, write_all
@@ -60,6 +62,26 @@ def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) ->
     )
 
 
+def _outgoing_events(sent: DataFrame, projects: DataFrame, *columns: str) -> DataFrame:
+    """Reports as typed events, and as the JSON `document` to post, which keeps members of any name."""
+    events = parse_reports(sent).select(*columns, "event.*", "report_kind", "file_text")
+    strict = document_text.sql(reduce_document.sql("file_text", "privacy_allowed_fields", "user_key_pads"))
+    document = f"""CASE WHEN report_kind = 'signal' THEN {event_document()}
+        WHEN strict_privacy THEN {strict} ELSE file_text END AS document"""
+    reduced = with_settings(reduce_events(events, projects), projects, *STRICT_SETTINGS)
+    return reduced.selectExpr(*events.columns[:-2], document, f"{utc_day.sql('launched_at')} AS day")
+
+
+def _still_pending(reports: DataFrame, stored: Table) -> DataFrame:
+    """Each install's files, stored or new, whose latest sweep left them pending."""
+    sightings = reports.withColumn("is_new", F.lit(True))
+    if stored.exists():
+        earlier = stored.read().selectExpr("*", "'pending' AS fate", "false AS is_new")
+        sightings = sightings.unionByName(earlier, allowMissingColumns=True)
+    latest_first = ["launched_at DESC", "is_new DESC", "file_id DESC"]
+    return first_per_group(sightings, ["install_id", "file_path"], latest_first).where("fate = 'pending'")
+
+
 def upload_reports(files: DataFrame, projects: DataFrame, attempts: DataFrame, out_dir: str) -> DataFrame:
     """Write the outgoing events, the reports that stay and the corrupt files; return the fates.
 
@@ -69,13 +91,13 @@ def upload_reports(files: DataFrame, projects: DataFrame, attempts: DataFrame, o
     spark = files.sparkSession
     fates = materialize(report_fates(files, projects, attempts))
     reports = files.join(fates.select("file_id", "fate", "upload_order"), "file_id")
-    sent = parse_reports(reports.where("upload_order IS NOT NULL"))
-    outgoing = reduce_events(sent.select(*fates.columns, "event.*", utc_day("launched_at").alias("day")), projects)
+    outgoing = _outgoing_events(reports.where("upload_order IS NOT NULL"), projects, *fates.columns)
+    pending = Table(spark, f"{out_dir}/pending_reports")
     write_all(
         {
             KeyedTable(spark, f"{out_dir}/quarantine/reports", ["file_id"]): reports.where("fate = 'corrupt'"),
             KeyedTable(spark, f"{out_dir}/outgoing_events", ["file_id"], by_day=True): outgoing,
-            Table(spark, f"{out_dir}/pending_reports"): reports.where("fate = 'pending'").select(*files.columns),
+            pending: _still_pending(reports, pending).select(*files.columns),
         }
     )
     return fates.drop("project_id")

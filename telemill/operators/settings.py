@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from telemill.functions.pseudonyms import key_pads
 
+FLUSH_SECONDS = 60
+
 ENVIRONMENT_ENABLED = "coalesce(array_contains(enabled_environments, environment), false)"
 KEEPS_BREADCRUMBS = "track_breadcrumbs AND NOT strict_privacy"
 USER_KEY_PADS = f"{key_pads.sql('privacy_user_key')} AS user_key_pads"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,28 +16,40 @@ from telemill.functions.statements import STATEMENT_KEY, SYSTEM_KEY, database_ca
 from telemill.functions.times import format_millis, utc_day
 from telemill.functions.tracing import span_kind
 from telemill.operators.settings import enabled
-from telemill.operators.traces.spans import FLOW, HAS_DURATION, MAX_FLOW_SPANS, SLOW_TRACE_MS, flow_roots
+from telemill.operators.traces.spans import FLOW, HAS_DURATION, MAX_FLOW_SPANS, SLOW_TRACE_MS
 from telemill.plans.columns import aggregate, compute_once
 from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group, top_per_group
 from telemill.session import materialize, output_folder
 from telemill.sources.inputs import read_input, read_projects
+from telemill.sources.loads import Load, input_load
 from telemill.sources.tables import DailyTable, write_all
 
 
-def keep_slow_flows(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> DataFrame:
-    """The root (`position` 0) and first 499 earlier spans of every slow flow, with the root's `day`."""
-    own_span = ["span_id", *FLOW]
-    # Roots are found on a few narrow columns; the wide rows of fast flows then pass one join only.
-    slow_roots = (
-        flow_roots(first_per_group(spans, own_span, ["record_id"]))
-        .where(f"duration_ms >= {threshold_ms}")
-        .selectExpr(*FLOW, "record_id AS root_record_id", f"{utc_day.sql('started_at')} AS day")
+def traced_spans(spans: DataFrame, projects: DataFrame) -> DataFrame:
+    """The spans with a duration that their projects track, and each project's `strict_privacy`."""
+    return enabled(spans.where(HAS_DURATION), projects.where("track_tracing"), "strict_privacy")
+
+
+def finished_flows(spans: DataFrame) -> DataFrame:
+    """The root (`position` 0) and first 499 earlier spans of every flow, with `root_ms` and the root's `day`."""
+    once = first_per_group(spans, ["span_id", *FLOW], ["record_id"])
+    # Roots and other spans are limited apart, before any window sees a whole flow.
+    first = top_per_group(once, [*FLOW, "is_root"], ["record_id"], MAX_FLOW_SPANS - 1)
+    root = f"min(IF(is_root, struct(record_id, duration_ms, started_at), NULL)) OVER (PARTITION BY {', '.join(FLOW)})"
+    in_time = first.selectExpr("*", f"{root} AS root").where("record_id <= root.record_id")
+    return in_time.selectExpr(
+        *spans.columns,
+        "IF(is_root, 0, rank) AS position",
+        "root.duration_ms AS root_ms",
+        f"{utc_day.sql('root.started_at')} AS day",
     )
-    in_time = lookup(spans, slow_roots, FLOW, "inner").where("record_id <= root_record_id")
-    once = first_per_group(in_time, own_span, ["record_id"])
-    kept = top_per_group(once, FLOW, ["record_id = root_record_id DESC", "record_id"], MAX_FLOW_SPANS)
-    return kept.selectExpr(*spans.columns, "rank - 1 AS position", "day")
+
+
+def keep_slow_flows(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> DataFrame:
+    """The `finished_flows` whose root took at least `threshold_ms`. Rows of fast flows pass one join only."""
+    may_be_slow = spans.where(f"is_root AND duration_ms >= {threshold_ms}").select(*FLOW).distinct()
+    return finished_flows(lookup(spans, may_be_slow, FLOW, "left_semi")).where(f"root_ms >= {threshold_ms}")
 
 
 def _make_sendable(kept: DataFrame) -> DataFrame:
@@ -68,36 +81,34 @@ def _make_sendable(kept: DataFrame) -> DataFrame:
 
 
 def flow_documents(exported: DataFrame) -> DataFrame:
-    """One {"trace_id","spans":[...]} document per exported flow, root first, as `day` and `value`."""
+    """One {"trace_id","spans":[...]} document per exported flow, root first, as `value`."""
     fields = f"""to_json(struct(span_id, {or_json_null.sql("parent_span_id")} AS parent_span_id,
         span_name AS name, kind, {format_millis.sql("started_at")} AS started_at, duration_ms, environment,
         {or_json_null.sql("release_version")} AS release))"""
     span = f"struct(position, {with_member.sql(fields, 'data', key='data')} AS text)"
     flows = aggregate(exported, ["day", *FLOW], f"array_join(sort_array(collect_list({span})).text, ',') AS spans")
     document = with_member("to_json(struct(trace_id))", "concat('[', spans, ']')", key="spans")
-    return flows.select("day", document.alias("value"))
+    return flows.select("day", *FLOW, document.alias("value"))
 
 
 def export_slow_traces(
-    spans: DataFrame, projects: DataFrame, out_dir: str, threshold_ms: float = SLOW_TRACE_MS
+    spans: DataFrame, projects: DataFrame, out_dir: str, load: Load, threshold_ms: float = SLOW_TRACE_MS
 ) -> DataFrame:
-    """Write the slow flows as a span table and as JSON documents; return the table."""
+    """Write the slow flows as a span table and as JSON documents; return the table.
+
+    A flow is made of the spans of one load. For spans that straggle, see `start_trace_assembly`.
+    """
     spark = spans.sparkSession
-    traced = enabled(spans.where(HAS_DURATION), projects.where("track_tracing"), "strict_privacy")
-    exported = materialize(_make_sendable(keep_slow_flows(traced, threshold_ms)))
-    table = DailyTable(spark, f"{out_dir}/slow_spans")
-    write_all({DailyTable(spark, f"{out_dir}/batches/spans", text=True): flow_documents(exported), table: exported})
+    exported = materialize(_make_sendable(keep_slow_flows(traced_spans(spans, projects), threshold_ms)))
+    table = DailyTable(spark, f"{out_dir}/slow_spans", load)
+    write_all({DailyTable(spark, f"{out_dir}/batches/spans", load): flow_documents(exported), table: exported})
     return table.read()
 
 
 def weigh_thresholds(spans: DataFrame, captures: DataFrame, thresholds_ms: Sequence[int] = BOUNDS_MS) -> DataFrame:
-    """Per project and candidate threshold: the finished flows, span rows and traced errors it keeps."""
-    flows = aggregate(
-        spans.where(HAS_DURATION),
-        FLOW,
-        "count(*) AS span_rows",
-        "min_by(duration_ms, record_id) FILTER (WHERE is_root) AS root_ms",
-    ).where("root_ms IS NOT NULL")
+    """Per project and candidate threshold: what the export keeps of the finished flows, their rows and errors."""
+    exported = aggregate(finished_flows(spans), FLOW, "count(*) AS exported_rows", "max(root_ms) AS root_ms")
+    flows = exported.join(aggregate(spans, FLOW, "count(*) AS span_rows"), list(FLOW))
     errors = aggregate(captures.where("trace_id IS NOT NULL"), FLOW, "count(DISTINCT capture_id) AS errors")
     candidates = f"explode(array({', '.join(map(str, thresholds_ms))})) AS threshold_ms"
     weighed = flows.join(errors, list(FLOW), "left").selectExpr("*", candidates)
@@ -106,18 +117,27 @@ def weigh_thresholds(spans: DataFrame, captures: DataFrame, thresholds_ms: Seque
         ["project_id", "threshold_ms"],
         "count(*) AS flow_count",
         "sum(kept) AS flows_kept",
-        "sum(kept * span_rows) / sum(span_rows) AS span_share",
+        "sum(kept * exported_rows) AS spans_kept",
+        "sum(kept * exported_rows) / sum(span_rows) AS span_share",
         "sum(kept * errors) / sum(errors) AS error_share",
     )
 
 
 def trace_threshold_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each slow-trace threshold would cost in spans, and how many errors would keep their trace."""
-    return weigh_thresholds(read_input(spark, data_dir, "spans"), read_input(spark, data_dir, "error_captures"))
+    spans = traced_spans(read_input(spark, data_dir, "spans"), read_projects(spark, data_dir))
+    return weigh_thresholds(spans, read_input(spark, data_dir, "error_captures"))
 
 
-def slow_trace_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def slow_trace_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Collection[date] = (),
+    threshold_ms: float = SLOW_TRACE_MS,
+) -> DataFrame:
     """Assemble spans into finished traces and export the slow ones, bounded and safe to send."""
     spans, projects = read_input(spark, data_dir, "spans"), read_projects(spark, data_dir)
-    exported = export_slow_traces(spans, projects, output_folder(spark, out_dir))
+    load = input_load(spark, data_dir, "spans", days)
+    exported = export_slow_traces(spans, projects, output_folder(spark, out_dir), load, threshold_ms)
     return exported.drop("environment", "release_version", "data", "day")

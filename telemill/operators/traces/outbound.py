@@ -14,6 +14,7 @@ from telemill.functions.tracing import traceparent
 from telemill.operators.settings import with_settings
 from telemill.operators.traces.spans import first_spans
 from telemill.plans.columns import aggregate, compute_once
+from telemill.plans.joins import lookup
 from telemill.sources.inputs import read_input, read_projects
 
 
@@ -25,7 +26,7 @@ def invalid_patterns(projects: DataFrame) -> list[str]:
     """The projects' target patterns that Spark's regex engine refuses; one would fail a whole job."""
     compile_pattern = getattr(projects.sparkSession._jvm, "java.util.regex.Pattern").compile
     invalid = []
-    for row in projects.selectExpr(f"explode({_targets('pattern')}) AS pattern").toLocalIterator():
+    for row in projects.selectExpr(f"explode({_targets('pattern')}) AS pattern").distinct().toLocalIterator():
         try:
             compile_pattern(row.pattern)
         except IllegalArgumentException:
@@ -39,8 +40,10 @@ def propagate_headers(spans: DataFrame, projects: DataFrame) -> DataFrame:
     A project without targets sends it everywhere. A 'host' target covers that host and its
     subdomains, and a 'pattern' any host in which it is found. An invalid pattern covers nothing.
     """
-    requests = with_settings(
-        compute_once(spans.where("kind = 'http'"), host=url_host("url")),
+    requests = compute_once(spans.where("kind = 'http'"), host=url_host("url"))
+    # A pattern from a column is compiled for every row, so each host of a project is judged only once.
+    hosts = with_settings(
+        requests.select("project_id", "host").distinct(),
         projects.where("propagate_traces").withColumn("invalid", F.lit(invalid_patterns(projects))),
         "propagation_targets IS NULL AS everywhere",
         f"array_remove(transform({_targets('host')}, name -> regexp_replace(lower(name), '^[.]', '')), '') AS domains",
@@ -48,11 +51,12 @@ def propagate_headers(spans: DataFrame, projects: DataFrame) -> DataFrame:
     )
     allowed = """everywhere OR exists(domains, domain -> endswith(concat('.', lower(host)), concat('.', domain)))
         OR exists(patterns, pattern -> lower(host) RLIKE pattern)"""
-    return requests.selectExpr(
+    verdicts = hosts.selectExpr("project_id", "host", f"{allowed} AS allowed")
+    return lookup(requests, verdicts, ["project_id", "host"]).selectExpr(
         "record_id",
         "host",
         f"coalesce(span_name, {request_name.sql('http_method', 'url')}) AS span_name",
-        f"IF({allowed}, {traceparent.sql('trace_id', 'span_id')}, NULL) AS traceparent",
+        f"IF(allowed, {traceparent.sql('trace_id', 'span_id')}, NULL) AS traceparent",
     )
 
 

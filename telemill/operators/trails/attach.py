@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemill.functions.events import DEFAULT_CATEGORY
+from telemill.functions.events import DEFAULT_CATEGORY, user_or_null
+from telemill.operators.errors.users import SWITCH
 from telemill.operators.trails.entries import TRAIL_LENGTH, after_last_clear
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
@@ -16,14 +17,21 @@ from telemill.sources.inputs import read_input
 PROBLEM_SEVERITIES = "('warning', 'error')"
 
 
-def _timeline(errors: DataFrame, crumbs: DataFrame, error_at: str, crumb_at: str) -> OrderedGroups:
-    """Each install's errors and breadcrumbs (as `_crumb`) in order; at one time, breadcrumbs first."""
+def _timeline(
+    errors: DataFrame, crumbs: DataFrame, error_at: str, crumb_at: str, switches: DataFrame | None = None
+) -> OrderedGroups:
+    """Each install's errors, breadcrumbs (`_crumb`) and user switches (`_switch`); at one time, errors last."""
     fields = ", ".join(name for name in crumbs.columns if name not in ("install_id", crumb_at))
     crumb_rows = crumbs.selectExpr(
         "install_id", f"{crumb_at} AS _at", "false AS _is_error", "crumb_id AS _id", f"struct({fields}) AS _crumb"
     )
     error_rows = errors.selectExpr("*", f"{error_at} AS _at", "true AS _is_error", "capture_id AS _id")
     rows = crumb_rows.unionByName(error_rows, allowMissingColumns=True)
+    if switches is not None:
+        switch_rows = switches.selectExpr(
+            "install_id", "switched_at AS _at", "false AS _is_error", "switch_id AS _id", f"{SWITCH} AS _switch"
+        )
+        rows = rows.unionByName(switch_rows, allowMissingColumns=True)
     return in_order(rows, ["install_id"], ["_at", "_is_error", "_id"])
 
 
@@ -33,17 +41,23 @@ def attach_trails(
     error_at: str = "occurred_at",
     crumb_at: str = "recorded_at",
     length: int = TRAIL_LENGTH,
+    switches: DataFrame | None = None,
 ) -> DataFrame:
     """Add each error's `trail`: its install's last `length` breadcrumbs since a clear, oldest first.
 
     Both inputs must be free of copies. A trail's structs hold the other columns of `crumbs`.
     Breadcrumbs are numbered and packed into overlapping pages of twice the length. Any trail lies
-    within one page, so an error joins a single bounded row, however busy its install is.
+    within one page, so an error joins a single bounded row, however busy its install is. With
+    `switches`, the same pass also adds each error's `signed_in_user`.
     """
-    numbered = _timeline(errors, crumbs, error_at, crumb_at).scan(_number=running("sum", "int(NOT _is_error)")).rows
+    scans, added = {"_number": running("sum", "int(_crumb IS NOT NULL)")}, []
+    if switches is not None:
+        scans["_latest"] = running("max", "_switch")
+        added = [f"{user_or_null.sql('_latest.new_user')} AS signed_in_user"]
+    numbered = _timeline(errors, crumbs, error_at, crumb_at, switches).scan(**scans).rows
     page = f"_number DIV {length}"
     pages = aggregate(
-        numbered.where("NOT _is_error").selectExpr("*", f"explode(array({page}, {page} + 1)) AS _page"),
+        numbered.where("_crumb IS NOT NULL").selectExpr("*", f"explode(array({page}, {page} + 1)) AS _page"),
         ["install_id", "_page"],
         "sort_array(collect_list(struct(_number, _crumb)))._crumb AS _crumbs",
         "min(_number) AS _first",
@@ -51,7 +65,7 @@ def attach_trails(
     count = f"int(least(_number, {length}))"
     recent = f"slice(_crumbs, int(_number - _first) + 2 - {count}, {count})"
     paged = lookup(numbered.where("_is_error").selectExpr("*", f"{page} AS _page"), pages, ["install_id", "_page"])
-    return paged.selectExpr(*errors.columns, f"coalesce({after_last_clear.sql(recent)}, array()) AS trail")
+    return paged.selectExpr(*errors.columns, f"coalesce({after_last_clear.sql(recent)}, array()) AS trail", *added)
 
 
 def split_work_units(breadcrumbs: DataFrame, captures: DataFrame) -> DataFrame:
@@ -102,7 +116,7 @@ def find_precursors(captures: DataFrame, breadcrumbs: DataFrame, top: int = 5) -
     )
 
 
-def error_breadcrumb_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_breadcrumb_trails(spark: SparkSession, data_dir: str, trail_length: int = TRAIL_LENGTH) -> DataFrame:
     """Every error with the last thirty breadcrumbs that led up to it."""
     errors = read_input(spark, data_dir, "error_captures").select("capture_id", "install_id", "occurred_at")
     crumbs = read_input(spark, data_dir, "breadcrumbs").selectExpr(
@@ -113,7 +127,7 @@ def error_breadcrumb_trails(spark: SparkSession, data_dir: str) -> DataFrame:
         f"coalesce(category, '{DEFAULT_CATEGORY}') AS category",
         "message",
     )
-    return attach_trails(errors.distinct(), crumbs.distinct()).selectExpr(
+    return attach_trails(errors.distinct(), crumbs.distinct(), length=trail_length).selectExpr(
         "capture_id",
         "trail.crumb_id AS crumb_ids",
         "trail.category AS categories",

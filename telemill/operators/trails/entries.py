@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from telemill.functions.events import DEFAULT_CATEGORY, DEFAULT_SEVERITY
 from telemill.functions.pii import scrub_text
-from telemill.functions.pii_json import scrub_object
-from telemill.functions.rule import each, let, rule
+from telemill.functions.pii_json import object_or_empty
+from telemill.functions.rule import let, rule
+from telemill.plans.columns import compute_once
 
 TRAIL_LENGTH = 30
 
@@ -25,22 +26,15 @@ def after_last_clear(crumbs: str) -> str:
 
 
 def trail_entries(breadcrumbs: DataFrame) -> DataFrame:
-    """Add each breadcrumb as an event carries it: its `entry` with defaults, and that `scrubbed`.
+    """Add each breadcrumb's `entry` as an event carries it: with defaults, and scrubbed if `scrub_pii`.
 
     Data that is not a JSON object is replaced by an empty one.
     """
     texts = f"array(coalesce(category, '{DEFAULT_CATEGORY}'), message, coalesce(severity, '{DEFAULT_SEVERITY}'))"
-    # Plain projections, so that Spark drops the scrubbing wherever only the order of rows is needed.
-    cleaned = breadcrumbs.select(
-        "*",
-        F.expr(f"{texts} AS texts"),
-        F.expr(f"transform({texts}, {each(scrub_text.sql)}) AS clean_texts"),
-        scrub_object("data_json").alias("clean_data"),
-    )
-    entry = """struct({0}[0] AS category, {0}[1] AS message, {0}[2] AS level, recorded_at AS timestamp,
-        IF(clean_data IS NULL, '{{}}', {1}) AS data)"""
-    return cleaned.selectExpr(
-        *breadcrumbs.columns,
-        f"{entry.format('texts', 'data_json')} AS entry",
-        f"{entry.format('clean_texts', 'clean_data')} AS scrubbed",
+    cleaned = compute_once(
+        breadcrumbs,
+        texts=F.expr(f"transform({texts}, text -> IF(scrub_pii, {scrub_text.sql('text')}, text))"),
+        data=object_or_empty("data_json", "scrub_pii"),
     )
+    entry = "struct(texts[0] AS category, texts[1] AS message, texts[2] AS level, recorded_at AS timestamp, data)"
+    return cleaned.selectExpr(*breadcrumbs.columns, f"{entry} AS entry")

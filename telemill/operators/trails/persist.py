@@ -24,7 +24,7 @@ def current_trails(breadcrumbs: DataFrame, projects: DataFrame, length: int = TR
     tracked = with_settings(breadcrumbs, projects.where(KEEPS_BREADCRUMBS), "scrub_pii", how="inner")
     once = tracked.drop("received_at").distinct()
     newest = top_per_group(once, _INSTALL, ["recorded_at DESC", "crumb_id DESC"], length)
-    crumb = "struct(rank, crumb_id, is_clear, IF(scrub_pii, scrubbed, entry) AS entry)"
+    crumb = "struct(rank, crumb_id, is_clear, entry)"
     trail = after_last_clear.sql(f"sort_array(collect_list({crumb}), false)")
     return aggregate(trail_entries(newest), _INSTALL, f"{trail} AS crumbs").selectExpr(
         *_INSTALL,
@@ -33,16 +33,20 @@ def current_trails(breadcrumbs: DataFrame, projects: DataFrame, length: int = TR
     )
 
 
-def store_trails(breadcrumbs: DataFrame, projects: DataFrame, out_dir: str) -> DataFrame:
+def store_trails(
+    breadcrumbs: DataFrame, projects: DataFrame, out_dir: str, trail_length: int = TRAIL_LENGTH
+) -> DataFrame:
     """Replace the stored trail of every install in `breadcrumbs`, and return all stored trails."""
     table = KeyedTable(breadcrumbs.sparkSession, f"{out_dir}/trails", _INSTALL)
-    return table.write(current_trails(breadcrumbs, projects)).read()
+    return table.write(current_trails(breadcrumbs, projects, trail_length)).read()
 
 
-def breadcrumb_trail_persist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def breadcrumb_trail_persist(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trail_length: int = TRAIL_LENGTH
+) -> DataFrame:
     """Store each install's current trail, bounded and scrubbed, and list the stored breadcrumbs."""
     breadcrumbs = read_input(spark, data_dir, "breadcrumbs")
-    trails = store_trails(breadcrumbs, read_projects(spark, data_dir), output_folder(spark, out_dir))
+    trails = store_trails(breadcrumbs, read_projects(spark, data_dir), output_folder(spark, out_dir), trail_length)
     return trails.selectExpr(*_INSTALL, "posexplode(crumbs) AS (index, crumb)").selectExpr(
         *_INSTALL,
         "index + 1 AS position",

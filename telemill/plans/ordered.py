@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 from telemill.functions.rule import bind
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
+from telemill.session import materialize_as_table
 
 BLOCK_ROWS_SETTING = "spark.telemill.blockRows"
 DEFAULT_BLOCK_ROWS = 200_000
@@ -110,7 +111,6 @@ class OrderedGroups:
     by: Sequence[str]
     order: Sequence[str]
     is_split: bool
-    needs_shuffle: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -120,9 +120,7 @@ class OrderedGroups:
         """Add a column per scan. A further call can build on them, and needs no further sort."""
         block = [*self.by, "_block"] if self.is_split else list(self.by)
         window = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(self.order)}"
-        # Left to itself, Spark would keep an earlier partitioning by the group, hot key and all.
-        rows = self.rows_with_block.repartition(*block) if self.needs_shuffle else self.rows_with_block
-        rows = rows.selectExpr(
+        rows = self.rows_with_block.selectExpr(
             "*", *(f"{s.function}({s.value}) OVER ({window} ROWS BETWEEN {s.frame}) AS {n}" for n, s in scans.items())
         )
         if self.is_split:
@@ -130,7 +128,7 @@ class OrderedGroups:
             rows = lookup(rows, F.broadcast(self._other_blocks(scans)), block)
             combined = {name: scan.combine(name, f"_other.{name}") for name, scan in scans.items()}
             rows = rows.withColumns(combined).drop("_other")
-        return replace(self, rows_with_block=rows, needs_shuffle=False)
+        return replace(self, rows_with_block=rows)
 
     def _other_blocks(self, scans: dict[str, Scan]) -> DataFrame:
         """Per block, each scan over the blocks before it, or over all blocks for a whole-group scan."""
@@ -153,24 +151,33 @@ def in_order(
     """Group `rows` and sort each group by the columns `order`, ascending. Runs one sampling job.
 
     Rows that tie in `order` stay in one block, so it should end in something close to unique.
-    If `rows` are costly to compute, pass similar, cheaper rows as `sample_from`.
+    If `rows` are costly to compute, pass similar, cheaper rows as `sample_from`. If any group is
+    split, the rows are stored once for the scans and block totals to read, so keep them narrow.
     """
     block = _block_number(rows if sample_from is None else sample_from, by, order)
     if block is None:
         return OrderedGroups(rows, by, order, is_split=False)
-    return OrderedGroups(rows.withColumn("_block", block), by, order, is_split=True, needs_shuffle=True)
+    blocked = materialize_as_table(rows.withColumn("_block", block))
+    return OrderedGroups(blocked, by, order, is_split=True)
 
 
 def as_of(
-    probes: DataFrame, events: DataFrame, on: Sequence[str], probe_at: str, event_at: str, **scans: Scan
+    probes: DataFrame,
+    events: DataFrame,
+    on: Sequence[str],
+    probe_at: str,
+    event_at: str,
+    probe_id: str | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """Give every probe running totals over its key's events with `event_at` <= `probe_at`.
 
     The scans' expressions are over the events. For the latest event, take the running max of a
-    struct that starts with its time; to look forward, negate both times.
+    struct that starts with its time; to look forward, negate both times. Naming a `probe_id` spares
+    the sampling job the probes' other columns.
     """
     others = [name for name in probes.columns if name not in on]
-    values = ", ".join(scan.value for scan in scans.values())
+    values, identity = ", ".join(scan.value for scan in scans.values()), probe_id or ", ".join(others)
     timeline = events.selectExpr(
         *on,
         f"{event_at} AS _at",
@@ -178,9 +185,7 @@ def as_of(
         f"xxhash64({values}) AS _tie",
         *(f"{scan.value} AS _{name}" for name, scan in scans.items()),
     ).unionByName(
-        probes.selectExpr(
-            *on, f"{probe_at} AS _at", "true AS _is_probe", f"xxhash64({', '.join(others)}) AS _tie", *others
-        ),
+        probes.selectExpr(*on, f"{probe_at} AS _at", "true AS _is_probe", f"xxhash64({identity}) AS _tie", *others),
         allowMissingColumns=True,
     )
     groups = in_order(timeline, on, ["_at", "_is_probe", "_tie"])

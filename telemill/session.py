@@ -27,6 +27,7 @@ PREFERRED_SETTINGS = {
     # Telemetry compresses well and is costly per row, so even a small shuffle partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
+_CONFIGURED = "spark.telemill.configured"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -34,13 +35,16 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library depends on. The readers in `sources` call this."""
+    """Apply the settings that the library depends on, once per session. The readers in `sources` call this."""
+    if spark.conf.get(_CONFIGURED, None):
+        return spark
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     # Streams keep state per shuffle partition, and Spark's 200 are far too many for one machine.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for name, value in (PREFERRED_SETTINGS | (one_per_core if _is_local(spark) else {})).items():
         spark.conf.set(name, spark.conf.get(name, value))
+    spark.conf.set(_CONFIGURED, "true")
     return spark
 
 

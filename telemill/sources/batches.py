@@ -7,36 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from telemill.plans.columns import aggregate
-from telemill.plans.joins import crowded_keys, lookup
+from telemill.plans.ordered import in_order, overall, running
+from telemill.sources.loads import Load
 
-MAX_ITEMS_PER_DOCUMENT = 100_000
+ITEMS_PER_PART = 10_000
 
 
-def pack_batches(items: DataFrame, by: Sequence[str], field: str, max_items: int = MAX_ITEMS_PER_DOCUMENT) -> DataFrame:
-    """Pack the JSON texts in `item` into one document per `day` and group, as `day` and `value`.
+def pack_batches(
+    items: DataFrame, by: Sequence[str], field: str, load: Load, part_items: int = ITEMS_PER_PART
+) -> DataFrame:
+    """Pack the JSON texts in `item` into one document per `day` and group, however many there are.
 
-    A group beyond `max_items` would not fit in one value. It becomes as many documents as it
-    needs, of about that size, and loses no item.
+    Gives the group's columns, `day`, `load`, `part` and `value`. A document is its values in the
+    order of their parts, which count from 0 and hold at most `part_items` items each. So it can be
+    streamed to its receiver, and no task ever holds a large one whole.
     """
-    document = ["day", *by]
-    oversized = crowded_keys(items, document, max_items)
-    if oversized is not None:
-        parts = _deal_out(lookup(items, oversized, document, "inner"), document, max_items)
-        whole = lookup(items, oversized, document, "left_anti").select(*document, "item")
-        items, document = whole.unionByName(parts, allowMissingColumns=True), [*document, "part"]
-    packed = aggregate(items, document, "array_join(sort_array(collect_list(item)), ',') AS items")
-    return packed.selectExpr("day", f"""concat('{{"{field}":[', items, ']}}') AS value""")
-
-
-def _deal_out(items: DataFrame, group: Sequence[str], max_items: int) -> DataFrame:
-    """Give items a `part` by their content, so that a retried task deals them out the same way.
-
-    Equal items would all hash alike, so they are counted and dealt out in small numbered bundles.
-    """
-    size = max(1, max_items // 100)
-    counted = aggregate(items, [*group, "key_rows", "item"], "count(*) AS copies")
-    return counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {size}L)) AS dealt").selectExpr(
-        *group,
-        f"array_join(array_repeat(item, int(least(copies - dealt, {size}))), ',') AS item",
-        f"pmod(xxhash64(item, dealt), ceil(key_rows / {max_items})) AS part",
+    batch = ["day", *by]
+    # Equal items cannot be told apart by any order, so they are counted and numbered together.
+    counted = aggregate(items, [*batch, "item"], "count(*) AS copies")
+    numbered = in_order(counted, batch, ["item"]).scan(through=running("sum", "copies"), total=overall("sum", "copies"))
+    parts = f"explode(sequence((through - copies) DIV {part_items}, (through - 1) DIV {part_items})) AS part"
+    in_part = f"int(least(through, (part + 1) * {part_items}) - greatest(through - copies, part * {part_items}))"
+    packed = aggregate(
+        numbered.rows.selectExpr("*", parts),
+        [*batch, "part", "total"],
+        f"array_join(flatten(sort_array(collect_list(array_repeat(item, {in_part})))), ',') AS items",
     )
+    opening, closing = f"""IF(part = 0, '{{"{field}":[', ',')""", f"IF(total <= (part + 1) * {part_items}, ']}}', '')"
+    return packed.selectExpr(*batch, f"'{load.name}' AS load", "part", f"concat({opening}, items, {closing}) AS value")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ class StoragePath:
         """The path in full, with the scheme of its file system."""
         return self._system.makeQualified(self._path).toString()
 
+    def arrow_uri(self) -> str:
+        """The URI under which PyArrow finds the same place."""
+        return quote(self.qualified(), ":/@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -37,6 +43,14 @@ class StoragePath:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self) -> Iterator[tuple[int, str, int]]:
+        """The time of change, path and size of the file, or of each file below the folder that is not hidden."""
+        entries = self._system.listFiles(self._path, True)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield entry.getModificationTime(), entry.getPath().toString(), entry.getLen()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

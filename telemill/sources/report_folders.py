@@ -1,15 +1,32 @@
-"""Report files as devices leave them, read into the shape of the `report_files` table."""
+"""Report files as devices leave them, read into the shape of the `report_files` table.
+
+Spark's file sources skip empty files, which is just what a crash tends to leave, and they list all
+files in one place. Here tasks list the installs of each project, and then read each install's files.
+"""
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from telemill.session import configure
+from telemill.sources.files import StoragePath
+
+# The worker-side code travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LAYOUT = r"/(-?[0-9]+)/(-?[0-9]+)/(pending/[^/]+|pending\.breadcrumbs\.json)\z"
+_ID = re.compile("-?[0-9]+")
+_REPORT_PATH = re.compile(r"pending/[^/]+|pending\.breadcrumbs\.json")
+_FILES = pa.schema({"install": pa.string(), "file_path": pa.string(), "micros": pa.int64(), "content": pa.binary()})
 
 
 def read_report_folder(
@@ -23,20 +40,46 @@ def read_report_folder(
 ) -> DataFrame:
     """Read `<folder>/<project_id>/<install_id>/pending/*` and each `pending.breadcrumbs.json`.
 
-    The keywords describe the launch that found the files. A file's id is a hash of its place below
-    `folder`, so it stays the same from run to run. Content that is not UTF-8 gives a null text.
-    Like all of Spark's file sources, this one does not list files of zero bytes.
+    `folder` must be on a file system that PyArrow reaches from every executor. The keywords describe
+    the launch that found the files. A file's id is a hash of its place below `folder`, so it stays
+    the same from run to run. An empty file gives an empty text, and one that is not UTF-8 a null.
     """
-    files = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.where(F.col("path").rlike(_LAYOUT)).select(
-        F.xxhash64(F.regexp_extract("path", _LAYOUT, 0)).alias("file_id"),
-        F.regexp_extract("path", _LAYOUT, 1).cast("bigint").alias("project_id"),
-        F.regexp_extract("path", _LAYOUT, 2).cast("bigint").alias("install_id"),
+    root = StoragePath(configure(spark), folder)
+    if not root.exists():
+        raise FileNotFoundError(f"No folder of reports at {folder}.")
+    uri, tasks = root.arrow_uri(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    projects = spark.createDataFrame(pa.table({"project": pa.array(filter(_ID.fullmatch, root.names()), pa.string())}))
+    installs = projects.mapInArrow(lambda batches: _list_installs(batches, uri), "install STRING")
+    files = installs.repartition(tasks, "install").mapInArrow(
+        lambda batches: _read_installs(batches, uri), from_arrow_schema(_FILES)
+    )
+    return files.select(
+        F.xxhash64(F.concat_ws("/", F.lit(""), "install", "file_path")).alias("file_id"),
+        F.substring_index("install", "/", 1).cast("bigint").alias("project_id"),
+        F.substring_index("install", "/", -1).cast("bigint").alias("install_id"),
         F.lit(launched_at).alias("launched_at"),
         F.lit(environment).alias("environment"),
         F.lit(release_version).cast("string").alias("release_version"),
         F.lit(server_name).cast("string").alias("server_name"),
-        F.regexp_extract("path", _LAYOUT, 3).alias("file_path"),
-        F.col("modificationTime").alias("written_at"),
+        "file_path",
+        F.timestamp_micros("micros").alias("written_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )
+
+
+def _list_installs(projects: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for project in (name for batch in projects for name in batch["project"].to_pylist()):
+        entries = system.get_file_info(fs.FileSelector(f"{root}/{project}"))
+        names = [entry.base_name for entry in entries if not entry.is_file and _ID.fullmatch(entry.base_name)]
+        yield pa.record_batch({"install": pa.array([f"{project}/{name}" for name in names], pa.string())})
+
+
+def _read_installs(installs: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for install in (name for batch in installs for name in batch["install"].to_pylist()):
+        for entry in system.get_file_info(fs.FileSelector(f"{root}/{install}", recursive=True)):
+            file_path = entry.path.removeprefix(f"{root}/{install}/")
+            if entry.is_file and _REPORT_PATH.fullmatch(file_path):
+                with system.open_input_file(entry.path) as file:
+                    yield pa.record_batch([[install], [file_path], [entry.mtime_ns // 1000], [file.read()]], _FILES)

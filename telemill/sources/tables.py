@@ -18,14 +18,20 @@ import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group
 from telemill.session import concurrently
 from telemill.sources.files import StoragePath
+from telemill.sources.loads import Load
+
+# A row of a keyed table in which this column is true takes its key out of the table.
+REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,14 @@ def _merges_of(folder: str) -> int:
     return int(folder.split("-")[1])
 
 
+def _load_of(folder: str) -> str:
+    return "".join(folder.partition("/")[0].split("-")[3:])
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {REMOVED}") if REMOVED in rows.columns else rows
+
+
 class Table:
     """A table that every write replaces whole.
 
@@ -59,6 +73,7 @@ class Table:
     """
 
     key: Sequence[str] = ()
+    _folder_suffix = ""
 
     def __init__(self, spark: SparkSession, path: str, *, by_day: bool = False, text: bool = False):
         self.spark = spark
@@ -77,12 +92,16 @@ class Table:
     def exists(self) -> bool:
         return self._commit_file(1).exists()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change what the result holds."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change what the result holds.
+
+        `among` keeps the rows that match one of its own, before anything else is done with them.
+        Its columns must be ones that never change for a key.
+        """
         commit = self.last_commit()
         if commit.number == 0:
             raise FileNotFoundError(f"No finished write at {self.path}.")
-        return self._read(commit, commit.folders)
+        return _present(self._read(commit, commit.folders, among)).drop(REMOVED)
 
     def write(self, rows: DataFrame, load: int | None = None) -> Table:
         """Write `rows`. Loads are numbered in rising order, and one already taken in is skipped."""
@@ -103,7 +122,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in sorted(present - set(commit.folders))]
 
     def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
-        """The folders that stay in the table when a run that covers `days` writes to it."""
+        """The folders that stay in the table when a run with rows of `days` writes to it."""
         return []
 
     def _after_write(self) -> None:
@@ -119,7 +138,7 @@ class Table:
         return [f"{write}/{name}" for name in self._at(write).names() if name.startswith("day=")]
 
     def _stage(self, before: Commit, rows: DataFrame, merges: int = 0) -> list[str]:
-        write = f"write={before.number + 1:08d}-{merges}-{uuid.uuid4().hex[:8]}"
+        write = f"write={before.number + 1:08d}-{merges}-{uuid.uuid4().hex[:8]}{self._folder_suffix}"
         # Rebalancing gives each day few files, and still splits a heavy day over many tasks.
         writer = rows.hint("rebalance", "day").write.partitionBy("day") if self.by_day else rows.write
         writer.format(self.file_format).save(f"{self.path}/{write}")
@@ -132,15 +151,20 @@ class Table:
         )
         self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
 
-    def _read(self, commit: Commit, folders: list[str]) -> DataFrame:
+    def _read(self, commit: Commit, folders: list[str], among: DataFrame | None = None) -> DataFrame:
         """Only days with several writes can hold a key twice, so only they are shuffled."""
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(commit, folders)
+            return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
+
         writes = Counter(map(_day_of, folders))
         rewritten = [folder for folder in folders if commit.key and writes[_day_of(folder)] > 1]
-        rows = self._scan(commit, sorted(set(folders) - set(rewritten)))
+        rows = scan(sorted(set(folders) - set(rewritten)))
         if rewritten:
             # With the day in the grouping, a filter on it still prunes folders.
             key = [*commit.key, "day"] if _day_of(rewritten[0]) else commit.key
-            rows = rows.union(first_per_group(self._scan(commit, rewritten), key, ["write DESC"]))
+            rows = rows.union(first_per_group(scan(rewritten), key, ["write DESC"]))
         return rows.drop("write")
 
     def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
@@ -152,13 +176,20 @@ class Table:
 
 
 class DailyTable(Table):
-    """A table in which a run replaces the UTC days that it covers. Feed it whole days."""
+    """A table of rows without a key, by UTC day, which takes in each `Load` once."""
 
-    def __init__(self, spark: SparkSession, path: str, *, text: bool = False):
+    def __init__(self, spark: SparkSession, path: str, load: Load, *, text: bool = False):
         super().__init__(spark, path, by_day=True, text=text)
+        self._load, self._folder_suffix = load, f"-{load.name}"
 
     def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
-        return [folder for folder in folders if _day_of(folder) not in days]
+        kept = [f for f in folders if not self._load.replaces(_load_of(f), date.fromisoformat(f.rpartition("=")[2]))]
+        if unsure := {_day_of(f) for f in kept if _day_of(f) in days and self._load.may_repeat(_load_of(f))}:
+            raise ValueError(
+                f"{self.path} holds {', '.join(sorted(unsure))} from input files that were rewritten since. "
+                "Name the days that the input holds whole."
+            )
+        return kept
 
 
 class AppendTable(Table):
@@ -181,8 +212,8 @@ class AppendTable(Table):
             crowded = [folder for folder in newest if per_day[_day_of(folder)] >= self.merge_every]
             if not crowded:
                 return
-            rows = self._read(before, crowded)
             others = [folder for folder in before.folders if folder not in crowded]
+            rows = self._read(before, crowded) if others else _present(self._read(before, crowded))
             self._commit(before, rows, others + self._stage(before, rows, merges + 1))
 
 
@@ -198,19 +229,15 @@ class KeyedTable(AppendTable):
 
 
 def write_all(writes: Mapping[Table, DataFrame], load: int | None = None) -> None:
-    """Write the tables of one run side by side, then make them visible in the given order.
-
-    The run covers every day that any of its tables has rows for, so a day's old quarantine goes
-    even if the rerun has nothing to quarantine.
-    """
+    """Write the tables of one run side by side, then make them visible in the given order."""
     spark = next(iter(writes)).spark
     commits = {table: table.last_commit() for table in writes}
     due = [table for table in writes if not commits[table].includes(load)]
     staged = concurrently(spark, [lambda t=table: t._stage(commits[t], writes[t]) for table in due])
     days = {_day_of(folder) for folders in staged for folder in folders}
-    for table, folders in zip(due, staged):
-        before = commits[table]
-        table._commit(before, writes[table], table._surviving(before.folders, days) + folders, load)
+    surviving = [table._surviving(commits[table].folders, days) for table in due]
+    for table, earlier, folders in zip(due, surviving, staged):
+        table._commit(commits[table], writes[table], earlier + folders, load)
     for table in due:
         table._after_write()
 

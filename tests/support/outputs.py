@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from contextlib import contextmanager
 
 import pytest
 
 from telemill.sources.files import StoragePath
-from telemill.sources.tables import read_table
+from telemill.sources.tables import Table, read_table
 
 
 def table(spark, out: str, name: str) -> list[dict]:
@@ -16,7 +17,21 @@ def table(spark, out: str, name: str) -> list[dict]:
 
 
 def documents(spark, out: str, name: str) -> list:
-    return [json.loads(row["value"], parse_constant=pytest.fail) for row in table(spark, out, name)]
+    return whole_documents(table(spark, out, name))
+
+
+def whole_documents(rows: list[dict]) -> list:
+    """The JSON documents in `value`, put together from their parts where the rows have any."""
+    texts = defaultdict(str)
+    for number, row in enumerate(sorted(rows, key=lambda row: row.get("part", 0))):
+        batch = tuple(value for name, value in row.items() if name not in ("part", "value"))
+        texts[batch if "part" in row else number] += row["value"]
+    return [json.loads(text, parse_constant=pytest.fail) for text in texts.values()]
+
+
+def last_write(spark, out: str, name: str) -> list:
+    """The rows in the files of a table's newest write."""
+    return spark.read.parquet(f"{out}/{name}/{Table(spark, f'{out}/{name}').last_commit().folders[-1]}").collect()
 
 
 @contextmanager

@@ -1,6 +1,5 @@
 """Readers, output tables, the shared folder and the command line."""
 
-import json
 import os
 from datetime import date
 from pathlib import Path
@@ -11,15 +10,16 @@ import pytest
 
 from telemill.__main__ import main
 from telemill.operators.latency.percentiles import approx_latency_percentiles
-from telemill.session import output_folder, shared_folder
+from telemill.session import configure, output_folder, shared_folder
 from telemill.sources import inputs
 from telemill.sources.batches import pack_batches
 from telemill.sources.files import StoragePath
+from telemill.sources.loads import Load
 from telemill.sources.report_folders import read_report_folder
-from telemill.sources.tables import AppendTable, DailyTable, KeyedTable, Table, read_table, write_all
+from telemill.sources.tables import REMOVED, AppendTable, DailyTable, KeyedTable, Table, read_table, write_all
 from tests.support.compare import assert_same_rows
 from tests.support.data import at, frame
-from tests.support.outputs import stopped_before_commit
+from tests.support.outputs import last_write, stopped_before_commit, whole_documents
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 
@@ -30,9 +30,10 @@ def rows(spark):
 
 
 def test_a_rerun_replaces_only_the_days_that_it_covers(spark, out, rows):
-    good, bad = DailyTable(spark, f"{out}/good"), DailyTable(spark, f"{out}/bad")
+    good, bad = (DailyTable(spark, f"{out}/{name}", Load("first")) for name in ("good", "bad"))
     both_days = rows((MONDAY, 1, "old"), (TUESDAY, 2, "old"))
     write_all({good: both_days, bad: both_days})
+    good, bad = (DailyTable(spark, f"{out}/{name}", Load("second", [TUESDAY])) for name in ("good", "bad"))
     write_all({good: rows((TUESDAY, 3, "new")), bad: rows()})
     assert_same_rows(good.read(), [(MONDAY, 1, "old"), (TUESDAY, 3, "new")])
     assert_same_rows(bad.read(), [(MONDAY, 1, "old")])
@@ -49,6 +50,16 @@ def test_upserts_keep_the_newest_row_and_are_merged_in_time(spark, out, rows, by
     assert len(table.last_commit().folders) <= 3 and table.last_commit().last_load == 5
 
 
+def test_a_removed_key_stays_removed_through_merges(spark, out, rows):
+    table = KeyedTable(spark, out, ["id"])
+    table.merge_every = 2
+    for key, removed, left in [(1, False, {1}), (2, False, {1, 2}), (1, True, {2}), (3, False, {2, 3})]:
+        table.write(rows((MONDAY, key, "")).selectExpr("*", f"{removed} AS {REMOVED}"))
+        assert {row.id for row in table.read().collect()} == left
+    assert len(last_write(spark, out, ".")) == 2
+    assert_same_rows(table.read(rows((MONDAY, 3, "")).select("id")), [(MONDAY, 3, "")])
+
+
 def test_a_repeated_load_is_skipped(spark, out, rows):
     table = AppendTable(spark, out)
     for load in (0, 0, 1, 0):
@@ -78,11 +89,13 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, out):
     assert path.read_text() == "first ü"
 
 
-def test_an_oversized_batch_is_split_and_loses_nothing(spark):
-    items = spark.range(1010).selectExpr("DATE'2026-03-02' AS day", "id < 1000 AS busy", "string(int(busy)) AS item")
-    batches = [json.loads(row.value)["metrics"] for row in pack_batches(items, ["busy"], "metrics", 100).collect()]
-    assert [0] * 10 in batches
-    assert sum(map(sum, batches)) == 1000 and max(map(len, batches)) < 150
+def test_a_batch_of_any_size_is_one_document_in_bounded_parts(spark, small_blocks):
+    item = "string(IF(id < 450, 7, id)) AS item"
+    items = spark.range(1010).selectExpr("DATE'2026-03-02' AS day", "id < 1000 AS busy", item)
+    parts = pack_batches(items, ["busy"], "metrics", Load("only"), 100).toArrow().to_pylist()
+    batches = sorted(sorted(batch["metrics"]) for batch in whole_documents(parts))
+    assert batches == [[7] * 450 + list(range(450, 1000)), list(range(1000, 1010))]
+    assert len(parts) == 11 and max(part["value"].count(",") for part in parts) == 100
 
 
 def test_inputs_are_checked_against_their_schemas(spark, build):
@@ -146,3 +159,17 @@ def test_command_line_lists_and_runs_jobs(spark, build, out, capsys):
     assert "issue_groups" in capsys.readouterr().out
     main(["issue_groups", "--data", build(error_captures=[{"capture_id": 1}]).folder, "--out", out])
     assert_same_rows(read_table(spark, f"{out}/results/issue_groups"), read_table(spark, f"{out}/issues"))
+
+
+def test_command_line_passes_settings_on_and_refuses_those_that_a_job_lacks(spark, build, out):
+    data = build(spans=[{"record_id": 1, "trace_id": "t", "span_id": "s", "is_root": True, "duration_ms": 20.0}])
+    main(["slow_trace_export", "--data", data.folder, "--out", out, "--threshold-ms", "20", "--days", "2026-03-02"])
+    assert read_table(spark, f"{out}/slow_spans").count() == 1
+    with pytest.raises(SystemExit):
+        main(["issue_groups", "--data", data.folder, "--threshold-ms", "20"])
+
+
+def test_a_session_is_configured_only_once(spark):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert configure(session).conf.get("spark.sql.adaptive.enabled") == "false"

@@ -13,12 +13,13 @@ from telemill.sources.tables import AppendTable, read_table, write_all
 from telemill.streaming.runner import first_sightings, side_by_side, start_stream, unpack_sides, wait_for
 
 REACH_MINUTES = 10
+LANES = 8
 
 
-def _join_to_roots(errors: DataFrame, spans: DataFrame) -> DataFrame:
-    """An error joins in its time slot, and a root in every slot within its reach.
+def _join_to_roots(errors: DataFrame, spans: DataFrame, lanes: int) -> DataFrame:
+    """An error joins in its time slot and one lane, and a root in every lane of the slots within its reach.
 
-    The slot in the key spreads a trace id that many senders share over the state store.
+    With both in the key, a trace id that many senders share is spread over tasks and the state store.
     """
     reach = f"INTERVAL {REACH_MINUTES} MINUTES"
     slot_length = 2 * REACH_MINUTES * MINUTE
@@ -32,34 +33,38 @@ def _join_to_roots(errors: DataFrame, spans: DataFrame) -> DataFrame:
         "duration_ms AS root_duration_ms",
         f"explode(IF(is_root, array({first_slot}, {first_slot} + 1), array())) AS root_slot",
     )
-    matches = f"""trace_id = root_trace_id AND project_id = root_project_id AND slot = root_slot
+    roots = roots.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS root_lane")
+    matches = f"""trace_id = root_trace_id AND project_id = root_project_id AND slot = root_slot AND lane = root_lane
         AND root_received_at >= received_at - {reach} AND root_received_at <= received_at + {reach}"""
-    slotted = errors.withColumn("slot", period_number("received_at", length=slot_length))
+    slotted = errors.withColumns(
+        {"slot": period_number("received_at", length=slot_length), "lane": F.pmod(F.xxhash64("capture_id"), lanes)}
+    )
     return slotted.join(roots, F.expr(matches), "left").select(
         "capture_id", "record_id", "trace_id", "root_name", "root_duration_ms"
     )
 
 
 def start_error_trace_link(
-    captures: DataFrame, spans: DataFrame, out_dir: str, every: str | None = None
+    captures: DataFrame, spans: DataFrame, out_dir: str, every: str | None = None, lanes: int = LANES
 ) -> StreamingQuery:
     """Append to `live/error_links` each match at once, and each error without one when time is up.
 
     Every error is also noted in `live/traced_errors`, so that `read_error_links` can show those
-    that are still waiting.
+    that are still waiting. The errors of one trace go to up to `lanes` tasks, and each root is held that
+    many times; a stream must keep the number that it started with.
     """
     spark = captures.sparkSession
     links = AppendTable(spark, f"{out_dir}/live/error_links")
     seen = AppendTable(spark, f"{out_dir}/live/traced_errors")
     traced = captures.where("trace_id IS NOT NULL").select("capture_id", "trace_id", "project_id", "received_at")
     errors = first_sightings(traced.withWatermark("received_at", "1 minute"), ["capture_id", "received_at"])
-    rows = side_by_side(_join_to_roots(errors, spans), traced.select("capture_id", "trace_id"))
+    rows = side_by_side(_join_to_roots(errors, spans, lanes), traced.select("capture_id", "trace_id"))
 
     def append(batch: DataFrame, number: int) -> None:
         decided, arrived = unpack_sides(batch)
         write_all({links: decided, seen: arrived}, number)
 
-    return start_stream(rows, out_dir, "error_links", append, every=every)
+    return start_stream(rows, out_dir, "error_links", append, every=every, lasting_state=False)
 
 
 def read_error_links(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -3,31 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemill.functions.times import MINUTE, SECOND, micros_between
-from telemill.session import cached, configure
-from telemill.sources.tables import Table
+from telemill.plans.joins import lookup
+from telemill.session import cached, configure, materialize
+from telemill.sources.tables import REMOVED, KeyedTable, Table
 
 MAX_DELAY = 10 * MINUTE
 
 _COPY_LANES = 64
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Spark turns it off for a stateful stream, but a handler's own joins need it to split hot keys."""
-    of_stream = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_ADAPTIVE, of_stream)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def start_stream(
@@ -38,25 +43,29 @@ def start_stream(
     *,
     every: str | None,
     mode: str = "append",
+    lasting_state: bool = True,
 ) -> StreamingQuery:
     """Call `on_batch(rows, number)` per batch. After a stop, the last batch may come a second time.
 
     Handlers pass the number as the `load` of their writes, so that each table takes it in once.
-    The rows are cached, and may be used any number of times.
+    The rows are cached, and may be used any number of times. `lasting_state`, which no watermark
+    clears, is kept in RocksDB rather than on the heap, unless the session names a store.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         # This merges nothing. It hides the batch's sort order, which Spark 4.1 can fail to cache.
         unordered = batch.coalesce(2**31 - 1)
-        with _adaptive_execution(batch.sparkSession), cached(unordered) as rows:
+        # A stateful stream has adaptive execution off, but a handler's own joins need it to split hot keys.
+        with _setting(batch.sparkSession, _ADAPTIVE, "true"), cached(unordered) as rows:
             # State is committed only by reading the batch, and a repeated one may write nothing.
             rows.count()
             on_batch(rows, number)
 
-    configure(stream.sparkSession)
+    spark = configure(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoints/{name}")
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    with _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)) if lasting_state else nullcontext():
+        return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -85,6 +94,17 @@ def with_carried(batch: DataFrame, carry: Table) -> DataFrame:
     return batch.unionByName(carry.read().select(*batch.columns)) if carry.exists() else batch
 
 
+def carried_for(keys: DataFrame, carry: KeyedTable, like: DataFrame) -> DataFrame:
+    """The rows that earlier batches left in `carry` for just these `keys`, with the columns of `like`."""
+    return materialize(carry.read(keys).select(*like.columns)) if carry.exists() else like.limit(0)
+
+
+def carry_changes(carry: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What to write to `carry` so that the rows `after` stand in for the rows `before`."""
+    added, gone = lookup(after, before, after.columns, "left_anti"), lookup(before, after, carry.key, "left_anti")
+    return added.withColumn(REMOVED, F.lit(False)).unionByName(gone.withColumn(REMOVED, F.lit(True)))
+
+
 def is_late(event_time: str) -> str:
     """SQL for whether a row arrived more than `MAX_DELAY` after its event."""
     return f"{micros_between.sql(event_time, 'received_at')} > {MAX_DELAY}"

@@ -2,7 +2,8 @@
 
 A stateful function would get all of a key's rows in a batch, unsorted, in one task, and one install
 or trace can be a third of a backlog. These jobs use the batch operators instead, which split such
-keys, and carry what is unfinished to the next batch in a table under `carry/`.
+keys, and carry what is unfinished to the next batch in a table under `carry/`. A batch takes up only
+the carried rows of its own keys, and writes only those that it adds or removes.
 
 A batch's tables become visible in an order in which none is computed from a table before it. If
 the batch is repeated after a stop, those that are left therefore still see the state it began with.
@@ -10,6 +11,8 @@ the batch is repeated after a stop, those that are left therefore still see the
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +26,17 @@ from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group, top_per_group
 from telemill.session import cached, output_folder
 from telemill.sources.inputs import stream_input
-from telemill.sources.tables import AppendTable, Table, read_table, write_all
-from telemill.streaming.runner import first_sightings, side_by_side, start_stream, unpack_sides, wait_for, with_carried
+from telemill.sources.tables import AppendTable, KeyedTable, Table, read_table, write_all
+from telemill.streaming.runner import (
+    carried_for,
+    carry_changes,
+    first_sightings,
+    side_by_side,
+    start_stream,
+    unpack_sides,
+    wait_for,
+    with_carried,
+)
 
 
 def _slow_flows(roots: DataFrame, members: DataFrame) -> DataFrame:
@@ -58,17 +70,19 @@ def start_trace_assembly(
     """
     spark = spans.sparkSession
     traces = AppendTable(spark, f"{out_dir}/live/slow_traces")
-    unfinished = Table(spark, f"{out_dir}/carry/unfinished_spans")
+    unfinished = KeyedTable(spark, f"{out_dir}/carry/unfinished_spans", [*FLOW, "span_id"])
     is_slow = f"root.duration_ms >= {threshold_ms}"
 
     def assemble(batch: DataFrame, number: int) -> None:
         roots, rows = unpack_sides(batch)
         children = rows.where("NOT is_root").select(*FLOW, "span_id", "arrival")
-        members = lookup(with_carried(children, unfinished), roots, FLOW)
+        carried = carried_for(rows.select(*FLOW), unfinished, children)
+        members = lookup(children.union(carried), roots, FLOW)
         waiting = first_per_group(members.where("root IS NULL").drop("root"), [*FLOW, "span_id"], ["arrival"])
         new_roots = rows.where("is_root").select("arrival.record_id")
         just_finished = roots.where(is_slow).join(new_roots, F.expr("root.arrival.record_id = record_id"), "semi")
-        write_all({traces: _slow_flows(just_finished, members.where(is_slow)), unfinished: waiting}, number)
+        slow = _slow_flows(just_finished, members.where(is_slow))
+        write_all({traces: slow, unfinished: carry_changes(unfinished, carried, waiting)}, number)
 
     timed = spans.where(HAS_DURATION).selectExpr(
         *FLOW, "span_id", "is_root", "duration_ms", "struct(received_at, record_id) AS arrival"
@@ -78,38 +92,52 @@ def start_trace_assembly(
     return start_stream(side_by_side(finished, timed), out_dir, "slow_traces", assemble, every=every, mode="update")
 
 
-def _passed_by(rows: DataFrame) -> str:
-    """SQL for whether a stream that has delivered `rows` is strictly past a row's time of arrival."""
-    newest = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    return "false" if newest is None else f"(unix_micros(received_at) < {newest})"
+def _arrived_before(*micros: int | None) -> str:
+    """SQL for whether a row arrived before any of the times that are known."""
+    known = [time for time in micros if time is not None]
+    return f"(unix_micros(received_at) < {max(known)})" if known else "false"
 
 
 def start_breadcrumb_trails(
-    breadcrumbs: DataFrame, captures: DataFrame, out_dir: str, every: str | None = None
+    breadcrumbs: DataFrame,
+    captures: DataFrame,
+    out_dir: str,
+    every: str | None = None,
+    trail_length: int = TRAIL_LENGTH,
+    max_error_lag: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each error to `live/error_trails` with the trail that its install had when it arrived.
 
     The two streams need not keep pace. An error waits until the breadcrumbs have passed its time,
-    and breadcrumbs are trimmed to a trail only once the errors have passed theirs.
+    and breadcrumbs are trimmed to a trail only once the errors have passed theirs. A quiet stream
+    of errors looks like a slow one; with `max_error_lag` it is taken to be at most that far behind.
     """
     spark = captures.sparkSession
     settled = AppendTable(spark, f"{out_dir}/live/error_trails")
     waiting = Table(spark, f"{out_dir}/carry/waiting_errors")
-    recent = Table(spark, f"{out_dir}/carry/recent_breadcrumbs")
+    recent = KeyedTable(spark, f"{out_dir}/carry/recent_breadcrumbs", ["crumb_id"])
+    progress = Table(spark, f"{out_dir}/carry/newest_arrivals")
 
     def attach(batch: DataFrame, number: int) -> None:
+        times = batch.selectExpr("unix_micros(first.received_at) AS crumb", "unix_micros(second.received_at) AS error")
+        newest = aggregate(with_carried(times, progress), [], "max(crumb) AS crumb", "max(error) AS error")
+        crumb_time, error_time = newest.first()
+        assumed = crumb_time and max_error_lag and crumb_time - max_error_lag // timedelta(microseconds=1)
+        is_final, is_history = _arrived_before(crumb_time), _arrived_before(error_time, assumed or None)
+
         new_crumbs, new_errors = unpack_sides(batch)
-        crumbs, errors = with_carried(new_crumbs, recent).distinct(), with_carried(new_errors, waiting)
-        is_final, is_history = _passed_by(crumbs), _passed_by(errors)
+        errors = with_carried(new_errors, waiting)
+        carried = carried_for(new_crumbs.select("install_id").union(errors.select("install_id")), recent, new_crumbs)
+        crumbs = new_crumbs.union(carried).distinct()
         newest_first = ["received_at DESC", "crumb_id DESC"]
-        history = top_per_group(crumbs.where(is_history), ["install_id"], newest_first, TRAIL_LENGTH)
-        needed = history.drop("rank").union(crumbs.where(f"NOT {is_history}"))
-        trails = attach_trails(errors, crumbs, "received_at", "received_at").selectExpr(
+        history = top_per_group(crumbs.where(is_history), ["install_id"], newest_first, trail_length)
+        changes = carry_changes(recent, carried, history.drop("rank").union(crumbs.where(f"NOT {is_history}")))
+        trails = attach_trails(errors, crumbs, "received_at", "received_at", trail_length).selectExpr(
             *errors.columns, "trail.crumb_id AS crumb_ids", "try_element_at(trail, -1).message AS last_message"
         )
         with cached(trails):
             done, undecided = trails.where(is_final), trails.where(f"NOT {is_final}")
-            write_all({settled: done, waiting: undecided, recent: needed}, number)
+            write_all({settled: done, waiting: undecided, recent: changes, progress: newest}, number)
 
     rows = side_by_side(
         breadcrumbs.select("install_id", "received_at", "crumb_id", "is_clear", "message"),
@@ -130,11 +158,12 @@ def start_delivery_give_ups(attempts: DataFrame, out_dir: str, every: str | None
     """Append to `live/give_ups` each attempt at which a sender lets a batch go after five failures."""
     spark = attempts.sparkSession
     give_ups = AppendTable(spark, f"{out_dir}/live/give_ups")
-    failing = Table(spark, f"{out_dir}/carry/recent_failures")
+    failing = KeyedTable(spark, f"{out_dir}/carry/recent_failures", ["attempt_id"])
 
     def count_failures(batch: DataFrame, number: int) -> None:
+        carried = carried_for(batch.select(*SENDER), failing, batch)
         # A series is the up to five failures of one batch; any other attempt is a series of its own.
-        classified = classify_attempts(with_carried(batch, failing)).selectExpr(
+        classified = classify_attempts(batch.union(carried)).selectExpr(
             "*", f"attempt_no - greatest(failure_streak - 1, 0) % {MAX_FAILURES} AS series"
         )
         tries = "sort_array(collect_list(struct(attempted_at, attempt_id, http_status))) AS tries"
@@ -148,26 +177,31 @@ def start_delivery_give_ups(attempts: DataFrame, out_dir: str, every: str | None
             )
             latest = first_per_group(series, SENDER, ["series DESC"])
             still_open = latest.where(f"outcome = 'failed' AND size(tries) < {MAX_FAILURES}")
-            write_all({give_ups: given_up, failing: still_open.selectExpr(*SENDER, "inline(tries)")}, number)
+            changes = carry_changes(failing, carried, still_open.selectExpr(*SENDER, "inline(tries)"))
+            write_all({give_ups: given_up, failing: changes}, number)
 
     rows = attempts.where(F.col("endpoint").isin(*RETRIED_ENDPOINTS))
     flushes = rows.select(*SENDER, "attempted_at", "attempt_id", "http_status")
     return start_stream(flushes, out_dir, "give_ups", count_failures, every=every)
 
 
-def stream_trace_assembly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trace_assembly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold_ms: float = SLOW_TRACE_MS
+) -> DataFrame:
     """Collect streamed spans until their root finishes; keep slow traces and let fast ones go."""
     out = output_folder(spark, out_dir)
-    wait_for(start_trace_assembly(stream_input(spark, data_dir, "spans"), out))
+    wait_for(start_trace_assembly(stream_input(spark, data_dir, "spans"), out, threshold_ms=threshold_ms))
     return read_table(spark, f"{out}/live/slow_traces")
 
 
-def stream_breadcrumb_trails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_breadcrumb_trails(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trail_length: int = TRAIL_LENGTH
+) -> DataFrame:
     """Attach the current breadcrumb trail to each error as both arrive."""
     out = output_folder(spark, out_dir)
     breadcrumbs = stream_input(spark, data_dir, "breadcrumbs")
     captures = stream_input(spark, data_dir, "error_captures")
-    wait_for(start_breadcrumb_trails(breadcrumbs, captures, out))
+    wait_for(start_breadcrumb_trails(breadcrumbs, captures, out, trail_length=trail_length))
     return read_error_trails(spark, out)
 
 

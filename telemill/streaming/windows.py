@@ -1,4 +1,4 @@
-"""Live jobs over time windows. A window's row is there from its first batch and is kept current."""
+"""Live jobs over time windows. A window can be read from its first batch on, and is kept current."""
 
 from __future__ import annotations
 
@@ -7,13 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemill.functions.numbers import is_finite
-from telemill.functions.times import utc_day
-from telemill.operators.latency.samples import TALLY
+from telemill.functions.times import MINUTE, utc_day
+from telemill.operators.latency.samples import TALLY, tracked_calls
+from telemill.operators.settings import FLUSH_SECONDS
 from telemill.plans.columns import aggregate
+from telemill.plans.ranking import first_per_group
 from telemill.session import output_folder
 from telemill.sources.inputs import stream_input
-from telemill.sources.tables import AppendTable, KeyedTable, read_table
-from telemill.streaming.runner import first_sightings, is_late, on_time, start_stream, wait_for
+from telemill.sources.tables import AppendTable, KeyedTable, Table, read_table, write_all
+from telemill.streaming.runner import (
+    MAX_DELAY,
+    first_sightings,
+    is_late,
+    on_time,
+    side_by_side,
+    start_stream,
+    unpack_sides,
+    wait_for,
+    with_carried,
+)
+
+_PLACE = ["project_id", "environment"]
+_ALERT = [*_PLACE, "window_start"]
 
 
 def _by_window_start(windows: DataFrame) -> DataFrame:
@@ -22,45 +37,78 @@ def _by_window_start(windows: DataFrame) -> DataFrame:
 
 
 def start_performance_windows(
-    timings: DataFrame, out_dir: str, every: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Keep one-minute latency samples in `live/samples`; late timings go to `live/late_timings`."""
+    timings: DataFrame,
+    out_dir: str,
+    every: str | None = None,
+    flush_seconds: int = FLUSH_SECONDS,
+    projects: DataFrame | None = None,
+) -> StreamingQuery:
+    """Keep latency samples current in `live/samples`; late timings go to `live/late_timings`.
+
+    With `projects`, only the timings that they track are taken, under strict privacy where it is on.
+    """
     spark, transaction = timings.sparkSession, ["project_id", "transaction_name"]
-    calls = timings.where(is_finite("duration_ms"))
+    calls = (timings if projects is None else tracked_calls(timings, projects)).where(is_finite("duration_ms"))
     tallies = aggregate(
         on_time(calls, "recorded_at", *transaction, "duration_ms"),
-        [*transaction, F.window("recorded_at", "1 minute")],
+        [*transaction, F.window("recorded_at", f"{flush_seconds} seconds")],
         *TALLY,
     )
     samples = KeyedTable(spark, f"{out_dir}/live/samples", [*transaction, "window_start"], by_day=True)
     late = AppendTable(spark, f"{out_dir}/live/late_timings")
-    return (
-        start_stream(_by_window_start(tallies), out_dir, "samples", samples.write, every=every, mode="update"),
-        start_stream(calls.where(is_late("recorded_at")), out_dir, "late_timings", late.write, every=every),
-    )
+
+    def store(batch: DataFrame, number: int) -> None:
+        write_all(dict(zip((late, samples), unpack_sides(batch))), number)
+
+    rows = side_by_side(calls.where(is_late("recorded_at")), _by_window_start(tallies))
+    return start_stream(rows, out_dir, "samples", store, every=every, mode="update", lasting_state=False)
 
 
 def start_error_bursts(
     captures: DataFrame, out_dir: str, every: str | None = None, min_events: int = 10
 ) -> StreamingQuery:
-    """Keep one row in `live/error_bursts` per sliding five minutes with at least `min_events` errors."""
-    place = ["project_id", "environment"]
-    errors = first_sightings(on_time(captures, "occurred_at", "capture_id", *place), ["capture_id", "occurred_at"])
-    bursts = aggregate(
-        errors,
-        [*place, F.window("occurred_at", "5 minutes", "1 minute")],
+    """Raise an alert per sliding five minutes with at least `min_events` errors.
+
+    An alert is in `carry/open_bursts` from the batch that raises it, and is appended to
+    `live/error_bursts`, once, when no error can join it any more. `read_error_bursts` shows both.
+    """
+    spark = captures.sparkSession
+    punctual = on_time(captures, "occurred_at", "capture_id", "received_at", *_PLACE)
+    windows = aggregate(
+        first_sightings(punctual, ["capture_id", "occurred_at"]),
+        [*_PLACE, F.window("occurred_at", "5 minutes", "1 minute")],
         "count(*) AS event_count",
         "min(occurred_at) AS first_at",
         "max(occurred_at) AS last_at",
-    ).where(f"event_count >= {min_events}")
-    alerts = KeyedTable(captures.sparkSession, f"{out_dir}/live/error_bursts", [*place, "window_start"], by_day=True)
-    return start_stream(_by_window_start(bursts), out_dir, "error_bursts", alerts.write, every=every, mode="update")
+        "max(unix_micros(received_at)) AS arrived",
+    )
+    closed = AppendTable(spark, f"{out_dir}/live/error_bursts", by_day=True)
+    still_open = Table(spark, f"{out_dir}/carry/open_bursts")
+
+    def alert(batch: DataFrame, number: int) -> None:
+        now = batch.agg(F.max("arrived")).first()[0]
+        is_over = "false" if now is None else f"unix_micros(window_start) + {5 * MINUTE + MAX_DELAY} <= {now}"
+        raised = with_carried(batch.where(f"event_count >= {min_events}").drop("arrived"), still_open)
+        alerts = first_per_group(raised, _ALERT, ["event_count DESC"])
+        write_all({closed: alerts.where(is_over), still_open: alerts.where(f"NOT ({is_over})")}, number)
+
+    rows = _by_window_start(windows)
+    return start_stream(rows, out_dir, "error_bursts", alert, every=every, mode="update", lasting_state=False)
+
+
+def read_error_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts so far. Those whose window is still open show the errors received to date."""
+    still_open = read_table(spark, f"{out_dir}/carry/open_bursts")
+    closed = read_table(spark, f"{out_dir}/live/error_bursts")
+    return closed.unionByName(still_open.join(closed, _ALERT, "left_anti")).drop("day")
 
 
-def stream_performance_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_performance_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, flush_seconds: int = FLUSH_SECONDS
+) -> DataFrame:
     """Tally a stream of timings into one-minute latency samples, setting late arrivals aside."""
     out = output_folder(spark, out_dir)
-    wait_for(*start_performance_windows(stream_input(spark, data_dir, "timings"), out))
+    wait_for(start_performance_windows(stream_input(spark, data_dir, "timings"), out, flush_seconds=flush_seconds))
     return read_table(spark, f"{out}/live/samples").drop("day")
 
 
@@ -68,4 +116,4 @@ def stream_error_bursts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Raise an alert whenever a project's errors pile up within five minutes."""
     out = output_folder(spark, out_dir)
     wait_for(start_error_bursts(stream_input(spark, data_dir, "error_captures"), out))
-    return read_table(spark, f"{out}/live/error_bursts").drop("day")
+    return read_error_bursts(spark, out)

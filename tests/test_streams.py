@@ -4,19 +4,22 @@ import itertools
 import json
 import os
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from telemill.sources.inputs import stream_folder, stream_input
+from telemill.sources.inputs import read_projects, stream_folder, stream_input
 from telemill.sources.tables import KeyedTable, read_table
 from telemill.streaming.runner import start_stream, wait_for
+from telemill.streaming.sequences import start_breadcrumb_trails
 from telemill.streaming.totals import start_host_latest
+from telemill.streaming.windows import start_performance_windows
 from tests.support.compare import assert_same_rows
 from tests.support.data import DEFAULTS, at, input_table
 from tests.support.expected import JOBS, expected_rows
-from tests.support.outputs import stopped_before_commit, table
+from tests.support.outputs import last_write, stopped_before_commit, table
 
 # Per job: its inputs, the column that they arrive by (None: any order), and a table to stop at.
 STREAMS = {
@@ -142,3 +145,54 @@ def test_state_survives_a_stop_between_the_last_write_and_the_end_of_the_batch(s
     JOBS["stream_host_latest"](spark, str(landing), out)
     arrive("host_readings", [reading])
     assert JOBS["stream_host_latest"](spark, str(landing), out).first().reading_count == 2
+
+
+def test_a_batch_writes_only_the_carry_of_its_own_flows_and_keeps_its_state_in_rocksdb(spark, landing, arrive, out):
+    arrive("spans", [{"record_id": n, "trace_id": str(n), "span_id": "child"} for n in range(50)])
+    JOBS["stream_trace_assembly"](spark, str(landing), out)
+    arrive("spans", [{"record_id": 50, "trace_id": "7", "span_id": "root", "is_root": True, "duration_ms": 2000.0}])
+    assert JOBS["stream_trace_assembly"](spark, str(landing), out).first().span_ids == ["child"]
+    assert [row.trace_id for row in last_write(spark, out, "carry/unfinished_spans")] == ["7"]
+    assert len(table(spark, out, "carry/unfinished_spans")) == 49
+    assert "RocksDBStateStoreProvider" in Path(out, "checkpoints/slow_traces/offsets/1").read_text()
+
+
+def test_breadcrumbs_are_trimmed_in_batches_without_errors(spark, landing, arrive, out):
+    def run(install, seconds, **options):
+        crumbs = [{"crumb_id": n, "install_id": install, "received_at": at(seconds=n)} for n in seconds]
+        arrive("breadcrumbs", crumbs)
+        streams = (stream_input(spark, str(landing), name) for name in ("breadcrumbs", "error_captures"))
+        wait_for(start_breadcrumb_trails(*streams, out, **options))
+        return [row.install_id for row in last_write(spark, out, "carry/recent_breadcrumbs")]
+
+    arrive("error_captures", [{"capture_id": 1, "received_at": at(seconds=1000)}])
+    assert run(1, range(5)) == [1] * 5
+    assert run(2, range(5, 500)) == [2] * 30
+    assert run(3, range(1000, 1500), max_error_lag=timedelta(seconds=9)) == [3] * 40
+
+
+def test_an_alert_is_stored_once_however_often_it_grew(spark, landing, arrive, out):
+    for first, minutes, stored in [(0, 0, 0), (10, 0, 0), (20, 30, 5), (30, 30, 5)]:
+        now = {"occurred_at": at(minutes=minutes), "received_at": at(minutes=minutes)}
+        arrive("error_captures", [{"capture_id": first + n} | now for n in range(10)])
+        alerts = JOBS["stream_error_bursts"](spark, str(landing), out)
+        files = Path(out, "live/error_bursts").rglob("*.parquet")
+        assert (sum(pq.read_metadata(file).num_rows for file in files), alerts.count()) == (stored, stored + 5)
+    assert {alert.event_count for alert in alerts.collect()} == {20}
+
+
+def test_the_errors_of_one_trace_are_joined_in_several_tasks(spark, landing, arrive, out):
+    arrive("error_captures", [{"capture_id": n, "trace_id": "t"} for n in range(400)])
+    arrive("spans", [{"record_id": 1, "trace_id": "t", "span_id": "s", "is_root": True}])
+    assert JOBS["stream_error_trace_link"](spark, str(landing), out).where("record_id = 1").count() == 400
+    assert max(pq.read_metadata(file).num_rows for file in Path(out, "live/error_links").rglob("*.parquet")) < 250
+
+
+def test_live_samples_can_follow_the_settings_of_projects(spark, build, out):
+    data = build(
+        projects=[{"strict_privacy": True}, {"project_id": 2, "track_performance": False}],
+        timings=[{"project_id": project, "transaction_name": "/carts/7"} for project in (1, 2)],
+    )
+    timings = stream_input(spark, data.folder, "timings")
+    wait_for(start_performance_windows(timings, out, projects=read_projects(spark, data.folder)))
+    assert [row["transaction_name"] for row in table(spark, out, "live/samples")] == ["/carts/:path"]

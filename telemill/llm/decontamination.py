@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from telemill.llm.arrays import offsets_of, ranges
 from telemill.llm.corpus import doc_id, prepare, read_corpus, row_key, store, unwrap, whole_row
 from telemill.llm.exchange import in_blocks
+from telemill.llm.memory import releasing
 from telemill.llm.templates import LITERAL, Canonicaliser
 from telemill.llm.texts import alphabet, text_chunks
 from telemill.plans.columns import aggregate
@@ -95,7 +96,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     windows_by_width = dict(wanted.groupBy("width").count().collect())
     bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, sum(windows_by_width.values())))
     seen = docs.select(doc_id(), row_key(), "text").mapInArrow(
-        lambda batches: in_blocks(_document_windows(batches, canonicaliser, list(windows_by_width), bloom.value)),
+        releasing(lambda rows: in_blocks(_document_windows(rows, canonicaliser, list(windows_by_width), bloom.value))),
         "key BIGINT, doc_id BIGINT, row_key BIGINT, position BIGINT, slots ARRAY<BIGINT>",
     )
 

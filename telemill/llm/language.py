@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from telemill.llm.arrays import as_structs, offsets_of
 from telemill.llm.corpus import prepare, read_corpus
+from telemill.llm.memory import releasing
 from telemill.llm.texts import IDEOGRAPH, LETTER, MARK, Alphabet, alphabet, map_texts, text_chunks
 
 UNDETERMINED = "und"
@@ -103,7 +104,7 @@ def train_language_model(
             np.add.at(counts, buckets.ravel(), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
 
-    totals = examples.mapInArrow(count, "cell BIGINT, grams BIGINT").groupBy("cell").sum("grams").toArrow()
+    totals = examples.mapInArrow(releasing(count), "cell BIGINT, grams BIGINT").groupBy("cell").sum("grams").toArrow()
     counts = np.full((len(languages), 1 << hash_bits), float(smoothing))
     counts.ravel()[totals[0].to_numpy()] += totals[1].to_numpy()
     prior = np.array(list(documents.values()), float)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from telemill.llm.arrays import offsets_of, slices
 from telemill.llm.hashing import slice_hashes
+from telemill.llm.memory import release_memory
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Texts are worked on in chunks whose arrays fit the processor's cache.
@@ -60,7 +61,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
 
     @F.arrow_udf(returns)
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(byte_lengths(texts), CHUNK_BYTES)])
+        results = [function(texts[part]) for part in slices(byte_lengths(texts), CHUNK_BYTES)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return in_chunks(F.col("text").cast("string"))
 

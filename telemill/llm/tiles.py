@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from telemill.llm.corpus import shuffle_partitions
 from telemill.llm.exchange import in_blocks, sorted_groups
+from telemill.llm.memory import releasing
 
 
 def map_tiles(
@@ -38,5 +39,5 @@ def map_tiles(
         .join(nodes, "node")
         .repartition(shuffle_partitions(members.sparkSession), "group", "tile")
         .sortWithinPartitions("group", "tile")
-        .mapInArrow(each_tile, schema)
+        .mapInArrow(releasing(each_tile), schema)
     )

@@ -16,7 +16,6 @@ import os
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from telemill.llm.arrays import as_binaries, offsets_of, slices
 from telemill.llm.corpus import doc_id, prepare, read_corpus, row_key, text_bytes
 from telemill.llm.encoding import TextEncoder, WordEncoder
 from telemill.llm.exchange import columns, in_blocks, sorted_groups
+from telemill.llm.memory import releasing
 from telemill.llm.seekable import FRAME_BYTES, SeekableReader, SeekableWriter
 from telemill.plans.columns import aggregate
 from telemill.plans.ordered import in_order, preceding
@@ -83,7 +83,7 @@ def write_token_store(
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(docs) / shard_text_bytes))
     order = [F.asc_nulls_last("doc_id"), F.asc("row_key")]
     ordered = docs.select(doc_id(), row_key(), "text").repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    ordered.mapInArrow(releasing(write), _INDEX).write.parquet(f"{folder}/index")
 
     sizes = aggregate(spark.read.schema(_INDEX).parquet(f"{folder}/index"), ["file"], "sum(n_tokens) AS ids")
     files = in_order(sizes.withColumn("store", F.lit(0)), ["store"], ["file"]).scan(before=preceding("sum", "ids"))
@@ -107,7 +107,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: DataFrame | None
         .repartition(tasks, "file", F.expr(f"offset DIV {_IDS_PER_READ}"))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(
-            lambda batches: _read_documents(batches, tokens_folder),
+            releasing(lambda batches: _read_documents(batches, tokens_folder)),
             "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY",
         )
     )
@@ -131,8 +131,7 @@ def tokenised_documents(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _tokens_folder(spark: SparkSession, folder: str) -> str:
-    """The URI under which PyArrow finds what Spark means by `folder`."""
-    return quote(StoragePath(spark, f"{folder}/tokens").qualified(), ":/@").replace("s3a://", "s3://", 1)
+    return StoragePath(spark, f"{folder}/tokens").arrow_uri()
 
 
 def _write_shard(

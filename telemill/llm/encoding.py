@@ -15,7 +15,7 @@ from telemill.llm.texts import CHUNK_BYTES, Words, as_strings, byte_lengths
 # A remembered word takes about 40 bytes.
 REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
@@ -44,6 +44,9 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         self._limit = remembered_words
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces, offsets = _pieces(texts)
@@ -60,13 +63,27 @@ class WordEncoder(TextEncoder):
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        new_ids = map(self._encode_words, itertools.batched(as_strings(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *new_ids])
-        self._words, self._ids = pa.concat_arrays([self._words, new])[: self._limit], ids[: self._limit]
+        new = np.flatnonzero(places < 0)
+        spelled = as_strings(words.take(new))
+        is_plain = np.fromiter(map(str.isalpha, spelled), bool)
+        plain, others = (
+            itertools.batched(itertools.compress(spelled, chosen), _WORDS_PER_CALL) for chosen in (is_plain, ~is_plain)
+        )
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        places[new] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_plain_words, plain), *map(self._encode_words, others)])
+        self._words, self._ids = pa.concat_arrays([self._words, words.take(new)])[: self._limit], ids[: self._limit]
         return ids.take(places)
 
+    def _encode_plain_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        """One text is quicker than many words, and can be cut at its word-ending tokens if there is one per word."""
+        if self._ends_word.any():
+            [encoded] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return as_lists(ids, np.diff(ends, prepend=-1))
+        return self._encode_words(words)
+
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))

@@ -35,7 +35,7 @@ def as_binary(texts: pa.Array) -> pa.BinaryArray:
 
 def as_strings(texts: pa.Array) -> list[str]:
     """Python strings, with the replacement character for bytes that are no UTF-8."""
-    return [text.decode(errors="replace") for text in as_binary(texts).to_pylist()]
+    return [text.decode(errors="replace") for text in as_binary(texts).to_numpy(zero_copy_only=False)]
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

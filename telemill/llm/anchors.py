@@ -73,7 +73,8 @@ class Anchors:
 def mark_segments(docs: DataFrame, anchors: Anchors, buckets: Buckets) -> DataFrame:
     """The documents that have an id and a repeated anchor: `doc_id`, `row_key`, `text` and `marked`.
 
-    They are hash-partitioned by `row_key`, one partition per bucket.
+    They are hash-partitioned by `row_key`, one partition per bucket, and sorted by it. What a task
+    combines depends on the order of its rows, and a repeated task must send just what the lost one did.
     """
     docs = docs.select(doc_id(), row_key(), "text").where("doc_id IS NOT NULL")
 
@@ -94,10 +95,11 @@ def mark_segments(docs: DataFrame, anchors: Anchors, buckets: Buckets) -> DataFr
         marked = entries.select(["row_key", "segment"]).filter(known | _repeats(anchor)[0])
         return buckets.pack(marked, marked["row_key"].to_numpy())
 
-    sent = docs.mapInArrow(send, packed(anchor="BIGINT", row_key="BIGINT", segment="INT", repeats="BOOLEAN"))
+    entries = packed(anchor="BIGINT", row_key="BIGINT", segment="INT", repeats="BOOLEAN")
+    sent = docs.sortWithinPartitions("row_key").mapInArrow(send, entries)
     answers = buckets.reduce(sent, answer, packed(row_key="BIGINT", segment="INT"))
     marks = store(buckets.reduce(answers, _marks_by_row, "row_key BIGINT, marked ARRAY<INT>"))
-    return docs.repartition(buckets.count, "row_key").join(marks, "row_key")
+    return docs.repartition(buckets.count, "row_key").join(marks, "row_key").sortWithinPartitions("row_key")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -56,7 +56,7 @@ def as_lists(values, lengths) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
-def as_binaries(data: np.ndarray, lengths) -> pa.BinaryArray:
+def as_binaries(data: np.ndarray | bytes, lengths) -> pa.BinaryArray:
     """The bytes of `data` as values of the given byte lengths."""
     offsets = pa.array(offsets_of(lengths), pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(data)])

@@ -13,21 +13,44 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
-from telemill.llm.arrays import as_lists, runs
+from telemill.llm.arrays import as_binaries, as_lists, as_structs, offsets_of, runs
 from telemill.llm.corpus import shuffle_partitions, text_bytes
 from telemill.llm.hashing import mix
+from telemill.llm.texts import flat_bytes
 
 # A bucket receives the entries of this much text, which bounds the memory of the task that reads it.
 BUCKET_TEXT_BYTES = 16 << 20
 # Entries are combined and packed in blocks of this size.
 BLOCK_BYTES = 8 << 20
 
+_COMPRESSED = "STRUCT<lengths: ARRAY<INT>, frame: BINARY>"
+
 
 def packed(**fields: str) -> str:
     """The schema of packed entries whose fields have the given SQL types."""
-    return ", ".join(["bucket INT", *(f"{name} ARRAY<{kind}>" for name, kind in fields.items())])
+    kinds = {name: _COMPRESSED if kind == "BINARY" else f"ARRAY<{kind}>" for name, kind in fields.items()}
+    return ", ".join(["bucket INT", *map(" ".join, kinds.items())])
+
+
+def _pack_field(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Binary values travel compressed: the shuffle's own codec gains little on short pieces of text."""
+    if values.type != pa.binary():
+        return as_lists(values, counts)
+    (data, offsets), compress = flat_bytes(values), zstandard.ZstdCompressor(1).compress
+    frames = [compress(data[start:end]) for start, end in itertools.pairwise(offsets[offsets_of(counts)])]
+    return as_structs(lengths=as_lists(pc.binary_length(values), counts), frame=pa.array(frames, pa.binary()))
+
+
+def _unpack_field(rows: pa.Array) -> pa.Array:
+    if pa.types.is_list(rows.type):
+        return rows.flatten()
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, rows.field("frame").to_pylist()))
+    lengths = rows.field("lengths").flatten()
+    return pc.if_else(lengths.is_valid(), as_binaries(data, lengths.fill_null(0)), None)
 
 
 def columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -76,14 +99,14 @@ class Buckets:
         bucket = (mix(keys) % self.count).astype(np.min_scalar_type(self.count))
         order = np.argsort(bucket, kind="stable")
         starts, lengths = runs(bucket[order])
-        fields = {name: as_lists(entries[name].take(order), lengths) for name in entries.schema.names}
+        fields = {name: _pack_field(entries[name].take(order), lengths) for name in entries.schema.names}
         return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **fields})
 
     def reduce(self, rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
         """Shuffle packed `rows`, and apply `function` to the entries of each bucket."""
 
         def unpacked(bucket: pa.Table) -> pa.Table:
-            fields = {name: bucket[name].combine_chunks().flatten() for name in bucket.column_names[1:]}
+            fields = {name: _unpack_field(bucket[name].combine_chunks()) for name in bucket.column_names[1:]}
             return pa.table(function(pa.record_batch(fields)))
 
         dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")

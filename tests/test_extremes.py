@@ -29,7 +29,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.data import at, frame
 from tests.support.expected import JOBS
 from tests.support.outputs import table
-from tests.test_rules import JSON_PIECES, apply, shuffled_texts
+from tests.support.values import JSON_PIECES, apply, shuffled_texts
 
 
 def scans(result, name: str) -> int:

@@ -2,7 +2,6 @@
 
 import json
 import math
-import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -26,6 +25,7 @@ from telemill.functions.tracing import parse_traceparent
 from tests.plain import rules
 from tests.support import awkward
 from tests.support.data import frame
+from tests.support.values import JSON_PIECES, apply, shuffled_texts
 
 CARD = "[CREDIT CARD FILTERED]"
 TRACE, SPAN = "1f" * 16, "2e" * 8
@@ -75,33 +75,6 @@ SQL_PIECES = [
     *"''\"\"\\$$.()`[] \neExU&_01", "$a$", "1.5", "0x", " FROM ", " join ", "SELECT ", "CALL ", "INTO ", "t",
     "TRIM(", "only",
 ]
-JSON_PIECES = [
-    '{"a":',
-    '{"pwd":1,"b":',
-    "{}",
-    "}",
-    "}",
-    "[",
-    "]",
-    ",",
-    "1",
-    '"ada@mail.example"',
-    "null",
-    "NaN",
-    " ",
-    "-",
-    "e",
-]
-
-
-def apply(spark, rule, values, ddl="value STRING") -> list:
-    rows = frame(spark, ddl, [value if isinstance(value, tuple) else (value,) for value in values])
-    return rows.select(rule(*rows.columns).alias("result")).toArrow()["result"].to_pylist()
-
-
-def shuffled_texts(pieces: list[str], count: int = 6000) -> list[str]:
-    draw = random.Random(7)
-    return ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("rule", EXAMPLES, ids=lambda rule: rule.__name__)

@@ -29,7 +29,7 @@ def sorted_windows(suffixes, data, depth):
     return windows
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(few_letters, st.integers(1, 50))
 def test_the_mergesort_alone_orders_suffixes(data, depth):
     with pytest.MonkeyPatch.context() as patch:
@@ -47,7 +47,7 @@ def test_colliding_hashes_are_caught_by_verification():
     assert windows == sorted(windows)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(few_letters, min_size=1, max_size=5))
 def test_every_window_is_in_one_segment_and_equal_windows_share_their_anchor(texts):
     found, anchors, places = Anchors(flat_bytes, 9, 4).segments(pa.array(texts)), {}, []

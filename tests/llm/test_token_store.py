@@ -68,7 +68,7 @@ def test_damage_fails_only_the_reads_that_touch_it():
             SeekableReader(io.BytesIO(cut_off))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
 def test_word_by_word_equals_whole_texts(texts):
     expected = [WORDS.encode(text, add_special_tokens=False).ids for text in texts]

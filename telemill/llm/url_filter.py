@@ -58,11 +58,14 @@ _AFFIXES = {
 _FEATURES = [*_LEXICAL_FEATURES, *(f"{affix}_{measure}" for affix in _AFFIXES for measure in ("urls", "blocked"))]
 # A part's blocked share starts from this many URLs at the overall share, so a rare one says little.
 _PRIOR_URLS = 20
+# A URL is described by the statistics of the other folds. Its own label would give a rare domain away.
+_FOLDS = 8
+_FOLD = f"int(pmod(xxhash64('fold', url), {_FOLDS})) AS fold"
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """`statistics` has the number of labelled `urls`, and of `blocked` ones, for each `affix` and `value`."""
+    """`statistics` counts, for each `affix` and `value`, the labelled `urls` and `blocked` ones `outside` each fold."""
 
     statistics: DataFrame
     blocked_share: float
@@ -78,16 +81,21 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from rows with a `url` and a boolean `blocked`; those with a null label are left out.
 
-    The statistics of suffixes cover all rows. The trees are fitted on at most `max_training_rows`
-    distinct ones, picked by hash. A model without any row to learn from allows everything.
+    The statistics of suffixes cover all rows, in folds, so that no URL's features hold its own label.
+    The trees are fitted on at most `max_training_rows` distinct rows, picked by hash. A model without
+    any row to learn from allows everything.
     """
     prepare(labelled.sparkSession)
     examples = labelled.where("blocked IS NOT NULL").select(*_parts(), "blocked")
     affixes = ", ".join(f"'{name}', {value}" for name, value in _AFFIXES.items())
-    counts = ("count(*) AS urls", "count_if(blocked) AS blocked")
-    sightings = examples.selectExpr("blocked", f"explode(map({affixes})) AS (affix, value)")
-    statistics = store(aggregate(sightings, ["affix", "value"], *counts))
-    urls, blocked, distinct = aggregate(examples, [], *counts, "approx_count_distinct(url)").first()
+    outside = ", ".join(
+        f"struct(count_if(fold != {fold}) AS urls, count_if(fold != {fold} AND blocked) AS blocked)"
+        for fold in range(_FOLDS)
+    )
+    sightings = examples.selectExpr("blocked", _FOLD, f"explode(map({affixes})) AS (affix, value)")
+    statistics = store(aggregate(sightings, ["affix", "value"], f"array({outside}) AS outside"))
+    totals = aggregate(examples, [], "count(*)", "count_if(blocked)", "approx_count_distinct(url)")
+    urls, blocked, distinct = totals.first()
     share = blocked / max(urls, 1)
 
     # Thinned first, the rows that compete for the sample are about twice its size.
@@ -142,9 +150,10 @@ def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
 
 def _with_features(rows: DataFrame, statistics: DataFrame, blocked_share: float) -> DataFrame:
     """Add the `_FEATURES`. Spark broadcasts the statistics if they are small, and else splits their hot keys."""
+    rows = rows.selectExpr("*", _FOLD)
+    urls, blocked = "coalesce(outside[fold].urls, 0)", "coalesce(outside[fold].blocked, 0)"
     for affix, value in _AFFIXES.items():
-        known = statistics.where(f"affix = '{affix}'").selectExpr(f"value AS {affix}", "struct(urls, blocked) AS seen")
-        urls, blocked = "coalesce(seen.urls, 0)", "coalesce(seen.blocked, 0)"
+        known = statistics.where(f"affix = '{affix}'").selectExpr(f"value AS {affix}", "outside")
         rows = (
             rows.withColumn(affix, F.expr(value))
             .join(known, affix, "left")

@@ -43,6 +43,19 @@ def test_trees_learn_lexical_patterns_from_a_bounded_sample(spark):
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_domain_seen_once_does_not_give_its_label_away(spark):
+    draw = random.Random(2)
+
+    def on_a_new_domain():
+        depth, parameters = draw.randint(1, 6), draw.randint(0, 5)
+        url = f"https://{samples.prose(draw, 5).replace(' ', '-')}.test{'/a' * depth}?{'&a=b' * parameters}"
+        return url, depth > 3 and parameters > 2
+
+    known, unseen = (spark.createDataFrame([on_a_new_domain() for _ in range(n)], LABELLED) for n in (2000, 500))
+    result = judge_urls(unseen, [], train_url_model(known))
+    assert result.where("blocked = (verdict = 'block')").count() >= 490
+
+
 def test_lexical_features(spark):
     url = "http://a.b.test/x/y1/?p=22&q#z"
     parts = spark.createDataFrame([(url,)], "url STRING").select(*url_filter._parts())

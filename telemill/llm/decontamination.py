@@ -3,6 +3,7 @@
 Items and documents are turned into templates, and their windows are joined by hash. Matches at one
 offset form an alignment. It is consistent if each value of the item is replaced by one value
 throughout, and different names by different names: a question asked again, not a similar phrasing.
+A name or number of several words fills one slot, so it does not shift the alignment.
 
 A Bloom filter of bounded size holds most windows of the corpus back from the join. A benchmark too
 large for it only lets more of them through.
@@ -10,7 +11,6 @@ large for it only lets more of them through.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +23,7 @@ from telemill.llm.arrays import offsets_of, ranges
 from telemill.llm.corpus import doc_id, prepare, read_corpus, row_key, store, unwrap, whole_row
 from telemill.llm.exchange import in_blocks
 from telemill.llm.memory import releasing
-from telemill.llm.templates import LITERAL, Canonicaliser
+from telemill.llm.templates import LITERAL, Canonicaliser, Tokens
 from telemill.llm.texts import alphabet, text_chunks
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
@@ -58,8 +58,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     """Find the items of `benchmark` (`item_id`, `text`) in documents, whatever their case and punctuation.
 
     Adds `contaminated` and `leaks`: per item its `item_id`, the `kind` ('verbatim', or
-    'reparameterised' if the template covers more) and the `coverage` of its tokens. Columns of these
-    names are replaced.
+    'reparameterised' if the template covers more with other values) and the `coverage` of its tokens.
+    Columns of these names are replaced.
 
     Every row gives one row and is judged by its own whole text, also where ids are null or repeat.
     A null or empty text holds nothing and is in nothing. Repeated items count once.
@@ -108,9 +108,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
         "flatten(collect_list(arrays_zip(item_slots, slots))) AS bindings",
     )
     covered = "size(array_distinct(flatten(collect_set(covered)))) AS tokens"
-    matches = aggregate(alignments.where(f"verbatim OR {_IS_CONSISTENT}"), match, covered).where(
+    changed = "bool_or(bindings.item_slots != bindings.slots) AS changed"
+    matches = aggregate(alignments.where(f"verbatim OR {_IS_CONSISTENT}"), match, covered, changed).where(
         f"""tokens >= least({rules.min_tokens}, item_tokens)
-            AND (verbatim OR tokens >= {rules.template_coverage} * item_tokens)"""
+            AND (verbatim OR changed AND tokens >= {rules.template_coverage} * item_tokens)"""
     )
     best = aggregate(
         matches, ["doc_id", "row_key", "item_id"], "max(struct(tokens / item_tokens AS coverage, verbatim)) AS best"
@@ -119,14 +120,23 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     return store(aggregate(best, ["doc_id", "row_key"], f"sort_array(collect_list({leak})) AS leaks"))
 
 
+def _readings(
+    batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser
+) -> Iterator[tuple[pa.RecordBatch, Tokens, bool]]:
+    """Each chunk of texts twice: with its tokens for verbatim matches, and with those for templates."""
+    for chunk in text_chunks(batches):
+        tokens = canonicaliser.tokens(chunk["text"])
+        yield chunk, tokens, True
+        yield chunk, tokens.with_whole_values(), False
+
+
 def _item_windows(
     batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, rules: LeakRules
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        tokens = canonicaliser.tokens(chunk["text"])
+    for chunk, tokens, verbatim in _readings(batches, canonicaliser):
         sizes, literals = np.diff(tokens.offsets), offsets_of(tokens.roles == LITERAL)
         widths = np.where(sizes >= rules.shortest_item, np.minimum(sizes, rules.window), 0)
-        for width, verbatim in itertools.product(set(widths.tolist()) - {0}, (True, False)):
+        for width in set(widths.tolist()) - {0}:
             position = ranges(tokens.offsets[:-1], np.where(widths == width, sizes - width + 1, 0))
             if not verbatim:
                 position = position[literals[position + width] - literals[position] >= rules.window_literals]
@@ -163,9 +173,8 @@ def _maybe_wanted(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 def _document_windows(
     batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, widths: list[int], bloom: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        tokens = canonicaliser.tokens(chunk["text"])
-        for width, verbatim in itertools.product(widths, (True, False)):
+    for chunk, tokens, verbatim in _readings(batches, canonicaliser):
+        for width in widths:
             keys = tokens.window_keys(width, verbatim)
             position = _maybe_wanted(keys, bloom)
             row = np.searchsorted(tokens.offsets, position, "right") - 1

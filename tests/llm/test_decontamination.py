@@ -51,6 +51,17 @@ def test_items_are_found_verbatim_and_with_consistent_other_values(spark):
     samples.assert_columns_survive(kept)
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    cases = {
+        QUESTION.format("Mary Ann Lee", "twenty-five", "grams", "3 dozen", "Jean-Luc Roy", 4, "Mary Ann Lee"): True,
+        QUESTION.format("Mary Ann Lee", "two hundred", "grams", 3, "Jean-Luc Roy", 4, "Mary Jo Lee"): False,
+        "Asked by Ada Quinn\n" + QUESTION.format("Amir", 30, "grams", 8, "Léa", 3, "Amir"): True,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), samples.TEXTS)
+    for row in mark_contamination(docs, spark.createDataFrame(BENCHMARK, ITEMS)).collect():
+        assert row.leaks == [(1, "reparameterised", 1.0)] * cases[row.text], row.text
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([(1, ORIGINAL)], samples.TEXTS), spark.createDataFrame(BENCHMARK, ITEMS)
     assert mark_contamination(docs.limit(0), benchmark).collect() == []

@@ -1,5 +1,6 @@
 """JSON that is nested too deeply for recursive parsers, Spark's and Python's alike."""
 
+import base64
 import json
 import re
 import sys
@@ -9,12 +10,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telemill.functions.json_values import DEEP_MARK
+from telemill.functions.rule import quote
+
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Spark's parser stops at a depth of 1,000, which a text with fewer opening brackets cannot reach.
 SAFE_BRACKETS = 900
 
+_WRAPPED_DEPTH = 100
+_OPENING = quote(r"[\[{]")
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]')
 
 
@@ -30,56 +36,55 @@ def _decode_level(text, containers=()):
     return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=next_container)
 
 
-def decode_deep(text, inner_as_slices=False):
-    """Decode strict JSON of any depth, innermost container first, or raise a ValueError.
-
-    With `inner_as_slices`, containers inside the outermost one are given as slices of the text.
-    """
-    unclosed, copied = [(0, [], [])], 0
+def decode_deep(text):
+    """Decode strict JSON of any depth, innermost container first, or raise a ValueError."""
+    unclosed, copied = [([], [])], 0
     for match in _STRING_OR_BRACKET.finditer(text):
         if match[0] in "[{":
-            unclosed[-1][1].append(f"{text[copied : match.start()]} NaN ")
-            unclosed.append((copied := match.start(), [], []))
+            unclosed[-1][0].append(f"{text[copied : match.start()]} NaN ")
+            unclosed.append(([], []))
+            copied = match.start()
         elif match[0] in "]}" and len(unclosed) > 1:
-            start, pieces, containers = unclosed.pop()
-            value = _decode_level("".join([*pieces, text[copied : match.end()]]), containers)
+            pieces, containers = unclosed.pop()
+            unclosed[-1][1].append(_decode_level("".join([*pieces, text[copied : match.end()]]), containers))
             copied = match.end()
-            unclosed[-1][2].append(slice(start, copied) if inner_as_slices and len(unclosed) > 1 else value)
     if len(unclosed) > 1:
         raise ValueError("A bracket is never closed.")
-    _, pieces, containers = unclosed.pop()
+    pieces, containers = unclosed.pop()
     return _decode_level("".join([*pieces, text[copied:]]), containers)
 
 
-def _outline(text, keep_as_strings):
-    def spell(value):
-        if not isinstance(value, slice):
-            return value.decode() if isinstance(value, bytes) else json.dumps(value)
-        if text[value].count("[") + text[value].count("{") < SAFE_BRACKETS:
-            return text[value]
-        return json.dumps(text[value]) if keep_as_strings else "[]"
-
+def _wrap_deep_parts(text):
+    """Strict JSON with each container at `_WRAPPED_DEPTH` as a marked string; None for any other text."""
     try:
-        members = decode_deep(text, inner_as_slices=True)
+        decode_deep(text)
     except ValueError:
         return None
-    if not isinstance(members, dict):
-        return None
-    return "{" + ",".join(f"{json.dumps(key)}:{spell(value)}" for key, value in members.items()) + "}"
+    pieces, copied, depth = [], 0, 0
+    for match in _STRING_OR_BRACKET.finditer(text):
+        if match[0] in "[{" and (depth := depth + 1) == _WRAPPED_DEPTH:
+            pieces.append(text[copied : match.start()])
+            copied = match.start()
+        elif match[0] in "]}" and (depth := depth - 1) == _WRAPPED_DEPTH - 1:
+            pieces.append(f'"{DEEP_MARK}{base64.b64encode(text[copied : match.end()].encode()).decode()}{DEEP_MARK}"')
+            copied = match.end()
+    return "".join([*pieces, text[copied:]])
 
 
-def within_parser_depth(text: str, *, keep_as_strings: bool = False) -> Column:
-    """The SQL expression `text`, such that Spark can parse it if it is a JSON object of any depth.
+def within_parser_depth(text: str) -> Column:
+    """The SQL expression `text`, such that Spark can parse it if it is JSON of any depth.
 
-    Members that may be too deep become empty arrays, or with `keep_as_strings` their own text as a
-    string. Only texts with enough brackets to need this leave the JVM.
+    What is nested too deeply becomes a string, which `restore_depth` turns back. Only texts that have
+    many brackets and that Spark's parser refuses leave the JVM.
     """
 
     @F.arrow_udf("STRING")
-    def outlines(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _outline(text, keep_as_strings) for text in texts.to_pylist()], pa.string())
-
-    may_be_deep = F.expr(f"octet_length({text}) >= {SAFE_BRACKETS}") & (
-        F.regexp_count(F.expr(text), F.lit(r"[\[{]")) >= SAFE_BRACKETS
-    )
-    return F.coalesce(outlines(F.when(may_be_deep, F.expr(text))), F.expr(text))
+    def wrapped(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        return pa.array([text and _wrap_deep_parts(text) for text in texts.to_pylist()], pa.string())
+
+    # Two more levels leave room for the array that the strict parser puts around a text.
+    is_refused = f"""octet_length({text}) >= {SAFE_BRACKETS} AND regexp_count({text}, {_OPENING}) >= {SAFE_BRACKETS}
+        AND try_parse_json(concat('[[', {text}, ']]')) IS NULL"""
+    return F.coalesce(wrapped(F.expr(f"IF({is_refused}, {text}, NULL)")), F.expr(text))

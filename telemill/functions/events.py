@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from telemill.functions.json_values import as_integer, as_object_text, as_string, or_json_null, record, with_member
+from telemill.functions.json_values import (
+    as_integer,
+    as_object_text,
+    as_string,
+    or_json_null,
+    record,
+    restore_depth,
+    with_member,
+)
 from telemill.functions.rule import each, let, rule
 from telemill.functions.times import format_seconds, parse_utc
 
@@ -67,6 +75,11 @@ def _stored_user(value: str) -> str:
     )
 
 
+def _stored_breadcrumb(crumb: str) -> str:
+    fields = ", ".join(f"{crumb}.{name}" for name in ("category", "message", "level", "timestamp"))
+    return f"IF({crumb} IS NULL, NULL, struct({fields}, {restore_depth.sql(f'{crumb}.data')}))"
+
+
 @rule
 def stored_event(document: str) -> str:
     """A JSON event as an event struct. A member of the wrong type becomes null and spoils no other."""
@@ -80,6 +93,7 @@ def stored_event(document: str) -> str:
             occurred_at=parse_utc.sql(as_string.sql(f"{fields}.occurred_at"), fraction=True),
             context=as_object_text.sql(f"{fields}.context"),
             tags=as_object_text.sql(f"{fields}.tags"),
+            breadcrumbs=f"transform({values['breadcrumbs']}, {each(_stored_breadcrumb)})",
             user=_stored_user(f"{fields}.user"),
         )
         return f"IF({fields} IS NULL, NULL, struct({', '.join(event_columns(**values))}))"

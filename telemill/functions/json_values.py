@@ -17,6 +17,8 @@ _PLAIN_TYPES = quote(r"\A(?:BIGINT|DOUBLE|DECIMAL|STRING|BOOLEAN)")
 _INTEGER_TYPES = quote(r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))")
 # No sender can know it, so no string of theirs is taken for a number.
 _NUMBER_MARK = uuid.uuid4().hex
+# Stands at both ends of a string that holds, in Base64, a part of a text too deep for Spark's parser.
+DEEP_MARK = uuid.uuid4().hex
 _NEXT_NUMBER = quote(r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)')
 
 
@@ -50,8 +52,26 @@ def parse_array(text: str) -> str:
 
 @rule
 def object_text(text: str) -> str:
-    """The text, unchanged, if all of it is one JSON object, else null."""
-    return let(text, lambda source: f"IF({parse_object.sql(source)} IS NULL, NULL, {source})")
+    """The text as it was written if all of it is one JSON object, else null."""
+    return let(text, lambda source: f"IF({parse_object.sql(source)} IS NULL, NULL, {restore_depth.sql(source)})")
+
+
+@rule
+def restore_depth(json_text: str) -> str:
+    """JSON with the parts that `within_parser_depth` took, exactly as they were written."""
+
+    def restore(text: str) -> str:
+        pieces = f"""split({text}, '"{DEEP_MARK}|{DEEP_MARK}"')"""
+        decoded = f"transform({pieces}, (_piece, _n) -> IF(_n % 2 = 0, _piece, string(unbase64(_piece))))"
+        return f"IF(contains({text}, '{DEEP_MARK}'), array_join({decoded}, ''), {text})"
+
+    return let(json_text, restore)
+
+
+@rule
+def json_line(value: str) -> str:
+    """A value as one line of JSON, with its deep parts restored."""
+    return rf"replace(replace({restore_depth.sql(f'to_json({value})')}, '\r', ' '), '\n', ' ')"
 
 
 @rule
@@ -127,7 +147,7 @@ def as_integer(value: str) -> str:
 @rule
 def as_object_text(value: str) -> str:
     """A JSON object as compact text."""
-    return let(f"to_json({value})", lambda text: f"IF(startswith({text}, '{{'), {text}, NULL)")
+    return let(json_line.sql(value), lambda text: f"IF(startswith({text}, '{{'), {text}, NULL)")
 
 
 @rule

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.json_values import object_text
 from telemill.functions.text import is_blank, known_or_other, trim_space
 from telemill.functions.times import utc_day
@@ -25,7 +26,8 @@ IDENTITY = ("project_id", "idempotency_key", "keyless_id")
 
 def clean_changes(records: DataFrame) -> DataFrame:
     """The records that have a title, with every field validated and their `IDENTITY`."""
-    return records.where(~is_blank("title")).selectExpr(
+    titled = records.where(~is_blank("title")).withColumn("details_json", within_parser_depth("details_json"))
+    return titled.selectExpr(
         "change_id",
         "project_id",
         "environment",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.statements import database_call, failing_statement, sql_objects
 from telemill.plans.columns import compute_once
 from telemill.plans.joins import lookup
@@ -20,7 +21,8 @@ def find_error_statements(captures: DataFrame, *columns: str) -> DataFrame:
 
 def mask_span_statements(spans: DataFrame) -> DataFrame:
     """Each database span's `db_system` and `masked` statement."""
-    calls = compute_once(spans.where("kind = 'database'"), call=database_call("db_system", "db_statement", "data_json"))
+    parsable = spans.where("kind = 'database'").withColumn("data_json", within_parser_depth("data_json"))
+    calls = compute_once(parsable, call=database_call("db_system", "db_statement", "data_json"))
     return calls.selectExpr("record_id", "call.system AS db_system", "call.masked")
 
 

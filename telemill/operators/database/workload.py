@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.numbers import finite_or_null
 from telemill.functions.statements import database_call, mask_sql, sql_objects
 from telemill.operators.database.statements import find_error_statements
@@ -16,7 +17,7 @@ from telemill.sources.inputs import read_input
 def _statement_spans(spans: DataFrame) -> DataFrame:
     """Spans with a `masked_statement`. Masking comes first, so that no raw literal is shuffled."""
     call = database_call.sql("db_system", "db_statement", "data_json")
-    masked = spans.selectExpr(
+    masked = spans.withColumn("data_json", within_parser_depth("data_json")).selectExpr(
         "*",
         f"IF(kind = 'database', {call}.masked, NULL) AS masked_statement",
         f"{finite_or_null.sql('duration_ms')} AS finite_ms",

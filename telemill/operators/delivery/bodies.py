@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.json_values import (
     as_integer,
     as_number,
     as_object_text,
     as_string,
+    json_line,
     member,
     members,
     object_elements,
@@ -106,7 +108,7 @@ def open_bodies(requests: DataFrame) -> DataFrame:
     """
     items = " ".join(f"WHEN '{name}' THEN {member.sql('body', key=e.items_key)}" for name, e in ENDPOINTS.items())
     opened = compute_once(
-        compute_once(requests, body=parse_object("body_text")),
+        compute_once(requests, body=parse_object(within_parser_depth("body_text"))),
         items=object_elements(f"CASE endpoint {items} END"),
         trace_id=as_string(member.sql("body", key="trace_id")),
     )
@@ -149,7 +151,7 @@ def skipped(items: DataFrame) -> DataFrame:
         "project_id",
         "endpoint",
         "'missing_or_mistyped_field' AS reason",
-        "to_json(item) AS text",
+        f"{json_line.sql('item')} AS text",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.events import event_columns, event_document, user_or_null
-from telemill.functions.json_values import members, parse_object
+from telemill.functions.json_values import members, parse_object, restore_depth
 from telemill.functions.times import utc_day
 from telemill.plans.columns import compute_once
 from telemill.plans.ranking import drop_copies
@@ -47,8 +47,7 @@ def bare_events(captures: DataFrame) -> DataFrame:
 
 def from_documents(lines: DataFrame) -> DataFrame:
     """Add each line's `document` and sorted `document_keys`; both are null if it is unreadable."""
-    parsed = parse_object(within_parser_depth("value", keep_as_strings=True))
-    return compute_once(lines, parsed=parsed).selectExpr(
+    return compute_once(lines, parsed=parse_object(within_parser_depth("value"))).selectExpr(
         *lines.columns,
         f"try_cast(parsed AS {DOCUMENT_SCHEMA}) AS document",
         f"sort_array(map_keys({members.sql('parsed')})) AS document_keys",
@@ -60,7 +59,8 @@ def read_event_store(spark: SparkSession, out_dir: str) -> DataFrame:
     lines = from_documents(Table(spark, f"{out_dir}/event_documents").read())
     unreadable = lines.where("document IS NULL").selectExpr("day", "value", "'not_a_json_object' AS reason")
     Table(spark, f"{out_dir}/quarantine/event_documents").write(unreadable)
-    return lines.where("document IS NOT NULL").select("document.*", "document_keys")
+    documents = lines.where("document IS NOT NULL").select("document.*", "document_keys")
+    return documents.withColumns({name: restore_depth(name) for name in ("context", "tags")})
 
 
 def event_store_round_trip(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.fingerprints import (
     IDS_AND_NUMBERS,
     hash_shape,
@@ -97,6 +98,7 @@ def break_down_by_context(captures: DataFrame, projects: DataFrame) -> DataFrame
     Only the plain values of a project's allow-list are used, so this works under strict privacy too.
     """
     known = with_settings(captures.where("context_json IS NOT NULL"), projects, "privacy_allowed_fields", how="inner")
+    known = known.withColumn("context_json", within_parser_depth("context_json"))
     fields = allowed_fields.sql(parse_object.sql("context_json"), "privacy_allowed_fields")
     allowed = compute_once(known, fields=F.expr(f"map_entries(CAST({fields} AS MAP<STRING, STRING>))"))
     values = (

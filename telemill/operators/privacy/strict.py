@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.events import SOURCE_LINE_FIELDS, frame, user_id_text
 from telemill.functions.fingerprints import keep_or_make_fingerprint
 from telemill.functions.json_values import (
     as_string,
     elements,
     is_plain,
+    json_line,
     member,
     members,
     parse_object,
@@ -58,13 +60,15 @@ def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
     reduced = {
         **dict.fromkeys(REMOVED_FIELDS, "NULL"),
         "message_fingerprint": keep_or_make_fingerprint.sql("message_fingerprint", "message"),
-        "context": _allowed_json("context"),
-        "tags": _allowed_json("tags"),
+        "context": _allowed_json("_context"),
+        "tags": _allowed_json("_tags"),
         "user": user,
         "backtrace": f"transform(backtrace, f -> {frame.sql('f.file', 'f.method', 'f.in_app', 'f.line')})",
     }
+    parsable = {f"_{name}": within_parser_depth(f"IF(strict_privacy, {name}, NULL)") for name in ("context", "tags")}
     return (
         with_settings(events, projects, *STRICT_SETTINGS)
+        .withColumns(parsable)
         .withColumns({name: F.expr(f"IF(strict_privacy, {value}, {name})") for name, value in reduced.items()})
         .select(*events.columns)
     )
@@ -112,13 +116,13 @@ def reduce_document(text: str, allow_list: str, user_key_pads: str) -> str:
 @rule
 def document_text(reduced: str) -> str:
     """The result of `reduce_document` as JSON, with every number as its sender wrote it."""
-    return restore_numbers.sql(f"to_json({reduced})")
+    return restore_numbers.sql(json_line.sql(reduced))
 
 
 def reduce_spans(spans: DataFrame) -> DataFrame:
     """Spans with their names reduced to routes, and of their data only statement and system."""
     parsed = compute_once(
-        spans,
+        spans.withColumn("data_json", within_parser_depth("data_json")),
         data=members(parse_object.sql("data_json")),
         call=F.when(F.expr("kind = 'database'"), database_call("db_system", "db_statement", "data_json")),
     )
@@ -141,7 +145,7 @@ def strict_event_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     files = read_input(spark, data_dir, "report_files", spread=True).where(IS_STORED_EVENT)
     known = with_settings(files, read_projects(spark, data_dir), *STRICT_SETTINGS, how="inner")
-    document = reduce_document("file_text", "privacy_allowed_fields", "user_key_pads")
+    document = reduce_document(within_parser_depth("file_text"), "privacy_allowed_fields", "user_key_pads")
     context, tags = (members.sql(f"document['{name}']") for name in ("context", "tags"))
     index = Table(spark, f"{out}/published_event_index")
     with cached(known.select("project_id", "file_id", "file_path", document.alias("document"))) as rows:

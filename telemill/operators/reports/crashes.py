@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.frames import app_frames, parse_frames
 from telemill.functions.json_values import as_object_text, as_string, member, object_elements, parse_array
 from telemill.functions.rule import quote
@@ -33,8 +34,9 @@ def read_trails(files: DataFrame) -> DataFrame:
     entry = f"""struct({category} AS category, {message} AS message, {level} AS level,
         {parse_utc.sql(time, fraction=True)} AS timestamp,
         {as_object_text.sql(member.sql("entry", key="data"))} AS data)"""
-    trail = f"transform({object_elements.sql(parse_array.sql('file_text'))}, entry -> {entry})"
-    return files.where(IS_TRAIL).selectExpr("*", f"explode(array({trail})) AS trail").where("size(trail) > 0")
+    trail = f"transform({object_elements.sql(parse_array.sql('parsable'))}, entry -> {entry})"
+    parsable = files.where(IS_TRAIL).withColumn("parsable", within_parser_depth("file_text"))
+    return parsable.selectExpr(*files.columns, f"explode(array({trail})) AS trail").where("size(trail) > 0")
 
 
 def recover_crashes(files: DataFrame, switches: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.events import event_columns, frame, stored_event
 from telemill.functions.json_values import parse_object
 from telemill.plans.columns import compute_once
@@ -13,7 +14,6 @@ IS_STORED_EVENT = "startswith(file_path, 'pending/') AND endswith(file_path, '.j
 IS_SIGNAL_REPORT = "startswith(file_path, 'pending/') AND endswith(file_path, '.txt')"
 IS_REPORT = f"({IS_STORED_EVENT} OR {IS_SIGNAL_REPORT})"
 IS_TRAIL = "file_path = 'pending.breadcrumbs.json'"
-IS_CORRUPT = f"(file_text IS NULL OR {IS_STORED_EVENT} AND {parse_object.sql('file_text')} IS NULL)"
 
 # A signal report is the signal's name on the first line, then one raw frame per line.
 SIGNAL_NAME = r"substring_index(file_text, '\n', 1)"
@@ -36,11 +36,18 @@ def signal_event_columns(**more: str) -> list[str]:
     )
 
 
+def _stored_document() -> Column:
+    return parse_object(within_parser_depth(f"IF({IS_STORED_EVENT}, file_text, NULL)"))
+
+
+def is_corrupt() -> Column:
+    """Whether a report is unreadable, or is a stored event and not one JSON object."""
+    return F.isnull("file_text") | F.expr(IS_STORED_EVENT) & _stored_document().isNull()
+
+
 def parse_reports(reports: DataFrame) -> DataFrame:
     """Add each report's `event` and its `report_kind`: 'event', 'signal', or 'corrupt' without one."""
-    event = F.expr(
-        f"""CASE WHEN {IS_STORED_EVENT} THEN {stored_event.sql(parse_object.sql("file_text"))}
-            WHEN file_text IS NOT NULL THEN struct({", ".join(signal_event_columns())}) END"""
-    )
+    signal_event = F.expr(f"IF(file_text IS NULL, NULL, struct({', '.join(signal_event_columns())}))")
+    event = F.when(F.expr(IS_STORED_EVENT), stored_event(_stored_document())).otherwise(signal_event)
     kind = f"CASE WHEN event IS NULL THEN 'corrupt' WHEN {IS_STORED_EVENT} THEN 'event' ELSE 'signal' END"
     return compute_once(reports, event=event).withColumn("report_kind", F.expr(kind))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.events import event_document
 from telemill.functions.outcomes import delivery_outcome
 from telemill.functions.times import DAY, micros_between, utc_day
 from telemill.operators.privacy.strict import document_text, reduce_document, reduce_events
-from telemill.operators.reports.files import IS_CORRUPT, IS_REPORT, parse_reports
+from telemill.operators.reports.files import IS_REPORT, is_corrupt, parse_reports
 from telemill.operators.settings import STRICT_SETTINGS, enabled, with_settings
 from telemill.plans.columns import aggregate
 from telemill.plans.ranking import first_per_group, top_per_group
@@ -32,7 +33,7 @@ def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) ->
         "*", f"coalesce({micros_between.sql('written_at', 'launched_at')} > {MAX_REPORT_AGE}, false) AS expired"
     )
     newest = top_per_group(
-        reports.where("NOT expired").selectExpr("*", f"{IS_CORRUPT} AS corrupt"),
+        reports.where("NOT expired").withColumn("corrupt", is_corrupt()),
         ["install_id", "launched_at"],
         ["written_at DESC NULLS LAST", "file_id DESC"],
         MAX_REPORTS,
@@ -65,10 +66,11 @@ def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) ->
 def _outgoing_events(sent: DataFrame, projects: DataFrame, *columns: str) -> DataFrame:
     """Reports as typed events, and as the JSON `document` to post, which keeps members of any name."""
     events = parse_reports(sent).select(*columns, "event.*", "report_kind", "file_text")
-    strict = document_text.sql(reduce_document.sql("file_text", "privacy_allowed_fields", "user_key_pads"))
+    strict = document_text.sql(reduce_document.sql("parsable", "privacy_allowed_fields", "user_key_pads"))
     document = f"""CASE WHEN report_kind = 'signal' THEN {event_document()}
         WHEN strict_privacy THEN {strict} ELSE file_text END AS document"""
     reduced = with_settings(reduce_events(events, projects), projects, *STRICT_SETTINGS)
+    reduced = reduced.withColumn("parsable", within_parser_depth("IF(strict_privacy, file_text, NULL)"))
     return reduced.selectExpr(*events.columns[:-2], document, f"{utc_day.sql('launched_at')} AS day")
 
 

@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.histogram import BOUNDS_MS
-from telemill.functions.json_values import members, or_json_null, parse_object, with_member
+from telemill.functions.json_values import json_line, members, or_json_null, parse_object, with_member
 from telemill.functions.numbers import to_hundredths
 from telemill.functions.routes import request_name, route_name
 from telemill.functions.rule import let
@@ -64,7 +65,8 @@ def _make_sendable(kept: DataFrame) -> DataFrame:
     database_data = f"""map_filter(
         map('{SYSTEM_KEY}', CAST(call.system AS VARIANT), '{STATEMENT_KEY}', CAST(call.masked AS VARIANT)),
         (key, value) -> value IS NOT NULL)"""
-    return compute_once(kept, call=database_call(system, statement, "data_json")).selectExpr(
+    parsable = kept.withColumn("data_json", within_parser_depth("data_json"))
+    return compute_once(parsable, call=database_call(system, statement, "data_json")).selectExpr(
         *FLOW,
         "position",
         "span_id",
@@ -75,7 +77,7 @@ def _make_sendable(kept: DataFrame) -> DataFrame:
         f"{to_hundredths.sql('duration_ms')} AS duration_ms",
         "environment",
         "release_version",
-        f"to_json(map_concat({other_data}, {database_data})) AS data",
+        f"{json_line.sql(f'map_concat({other_data}, {database_data})')} AS data",
         "day",
     )
 

@@ -6,6 +6,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.json_values import as_integer, member, parse_object
 from telemill.functions.numbers import finite_or_null
 from telemill.functions.routes import request_name, url_host
@@ -63,7 +64,7 @@ def propagate_headers(spans: DataFrame, projects: DataFrame) -> DataFrame:
 def host_health(spans: DataFrame) -> DataFrame:
     """Per project, called host and day: requests, their failures by kind, and their latency."""
     requests = compute_once(
-        first_spans(spans).where("kind = 'http'"),
+        first_spans(spans).where("kind = 'http'").withColumn("data_json", within_parser_depth("data_json")),
         status=as_integer(member.sql(parse_object.sql("data_json"), key="status")),
     ).selectExpr(
         "project_id",

@@ -31,6 +31,8 @@ from tests.support.expected import JOBS
 from tests.support.outputs import table
 from tests.support.values import JSON_PIECES, apply, shuffled_texts
 
+DEEP = '{"deep":' + "[" * 20_000 + '"é",1.50' + "]" * 20_000 + ',"n":1}'
+
 
 def scans(result, name: str) -> int:
     return result._jdf.queryExecution().sparkPlan().toString().count(f"{name}.parquet")
@@ -66,6 +68,56 @@ def test_contexts_of_any_depth_are_stored_listed_and_scrubbed(spark, build, out)
     assert_same_rows(scrubbed, enumerate(text.replace(":1}]", ':"[FILTERED]"}]') for text in nested))
 
 
+def test_report_files_of_any_depth_are_sent_published_and_recovered(spark, build, out):
+    event = f'{{"context":{DEEP},"other":{DEEP},"breadcrumbs":[{{"data":{DEEP}}}]}}'
+    files = [
+        (1, "pending/a.json", event),
+        (2, "pending/b.json", event),
+        (1, "pending/c.json", event.replace("1.50", "NaN")),
+        (1, "pending/signal-11-1.txt", "SIGSEGV"),
+        (1, "pending.breadcrumbs.json", f'[{{"data":{DEEP}}}]'),
+    ]
+    data = build(
+        projects=[{}, {"project_id": 2, "strict_privacy": True, "privacy_allowed_fields": ["n", "deep"]}],
+        report_files=[
+            {"file_id": n, "project_id": project, "file_path": path, "file_text": text, "written_at": at()}
+            for n, (project, path, text) in enumerate(files)
+        ],
+    )
+    fates = JOBS["pending_report_upload"](spark, data.folder, out).select("file_id", "fate")
+    assert_same_rows(fates, enumerate(["pending", "pending", "corrupt", "pending"]))
+    whole, strict, _ = sorted(table(spark, out, "outgoing_events"), key=lambda row: row["file_id"])
+    assert (whole["document"], whole["context"], whole["breadcrumbs"][0]["data"]) == (event, DEEP, DEEP)
+    assert strict["context"] == '{"n":1}' and strict["document"].count(DEEP) == 1
+    published = JOBS["strict_event_publish"](spark, data.folder, out).select("file_id", "context_keys")
+    assert_same_rows(published, [(0, []), (1, ["n"])])
+    JOBS["signal_crash_recovery"](spark, data.folder, out)
+    assert table(spark, out, "events")[0]["breadcrumbs"][0]["data"] == DEEP
+
+
+def test_posted_spans_changes_and_issue_contexts_of_any_depth_are_kept(spark, build, out):
+    body = f'{{"trace_id":"{"a" * 32}","spans":[{{"kind":"job","data":{DEEP}}}]}}'
+    data = build(
+        projects=[{"privacy_allowed_fields": ["n"]}],
+        request_bodies=[{"request_id": 1, "endpoint": "spans", "body_text": body}],
+        change_records=[{"change_id": 1, "title": "flag", "details_json": DEEP}],
+        error_captures=[{"capture_id": 1, "context_json": DEEP}],
+    )
+    assert JOBS["request_body_ingest"](spark, data.folder, out).first().outcome == "accepted"
+    assert table(spark, out, "received/spans")[0]["data_json"] == DEEP
+    assert JOBS["change_log_merge"](spark, data.folder, out).first().details_json == DEEP
+    assert JOBS["issue_context_breakdown"](spark, data.folder).first().context_value == "1"
+
+
+def test_span_data_of_any_depth_is_masked_and_exported(spark, build, out):
+    span = {"record_id": 1, "trace_id": "a" * 32, "span_id": "b" * 16, "is_root": True, "duration_ms": 5000.0}
+    data = build(spans=[span | {"kind": "database", "data_json": '{"db.statement":"SELECT 7",' + DEEP[1:]}])
+    assert JOBS["sql_literal_mask"](spark, data.folder).first().masked == "SELECT ?"
+    assert JOBS["strict_span_publish"](spark, data.folder, out).first().dropped_keys == 2
+    JOBS["slow_trace_export"](spark, data.folder, out)
+    assert DEEP[1:-1] in table(spark, out, "batches/spans")[0]["value"]
+
+
 def test_published_numbers_stay_as_they_were_written(spark, build, out):
     numbers = '{"a":1e999,"b":123456789012345678901234567890123456789012,"c":-0.50,"d":"7 \\" 8"}'
     text = f'{{"context":{numbers},"other":[{numbers}],"message":5,"user":{{"id":7}}}}'

@@ -26,6 +26,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Telemetry compresses well and is costly per row, so even a small shuffle partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # ICU's case tables take every new executor some ten seconds to build, while all its tasks wait.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 _CONFIGURED = "spark.telemill.configured"
 

@@ -169,6 +169,12 @@ def test_command_line_passes_settings_on_and_refuses_those_that_a_job_lacks(spar
         main(["issue_groups", "--data", data.folder, "--threshold-ms", "20"])
 
 
+def test_case_is_mapped_beyond_ascii_without_building_icu_tables(spark):
+    session, text = configure(spark.newSession()), "Straße İI ΟΔΟΣ É"
+    assert session.conf.get("spark.sql.icu.caseMappings.enabled") == "false"
+    assert session.sql("SELECT lower(:text), upper(:text)", {"text": text}).first() == (text.lower(), text.upper())
+
+
 def test_a_session_is_configured_only_once(spark):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.adaptive.enabled", "false")

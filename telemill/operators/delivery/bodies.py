@@ -25,9 +25,9 @@ from telemill.functions.times import parse_utc, utc_day
 from telemill.functions.tracing import is_span_kind, is_trace_id
 from telemill.plans.columns import compute_once
 from telemill.plans.ranking import drop_copies
-from telemill.session import materialize, output_folder
+from telemill.session import cached, output_folder
 from telemill.sources.inputs import read_input
-from telemill.sources.tables import KeyedTable, write_all
+from telemill.sources.tables import KeyedTable, Table, write_all
 
 
 def _field(key: str) -> str:
@@ -155,19 +155,8 @@ def skipped(items: DataFrame) -> DataFrame:
     )
 
 
-def ingest_bodies(requests: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert the items into one table per endpoint and quarantine the rest; return a receipt per request."""
-    spark = requests.sparkSession
-    bodies = materialize(open_bodies(drop_copies(requests, "request_id")))
-    item_key = ["request_id", "position"]
-    writes, quarantined = {}, refusals(bodies)
-    for name, endpoint in ENDPOINTS.items():
-        items = unpack_items(bodies, endpoint)
-        table = KeyedTable(spark, f"{out_dir}/received/{name}", item_key, by_day=True)
-        writes[table] = items.where("storable").drop("endpoint", "item", "storable")
-        quarantined = quarantined.union(skipped(items))
-    write_all({KeyedTable(spark, f"{out_dir}/quarantine/request_bodies", item_key): quarantined, **writes})
-
+def _receipts(bodies: DataFrame) -> DataFrame:
+    """Each request's outcome, and how many of its items are stored and skipped."""
     storable = " ".join(f"WHEN '{name}' THEN {endpoint.storable}" for name, endpoint in ENDPOINTS.items())
     accepted = bodies.selectExpr(
         "request_id", "endpoint", "outcome", "IF(outcome = 'accepted', items, array()) AS items"
@@ -176,6 +165,26 @@ def ingest_bodies(requests: DataFrame, out_dir: str) -> DataFrame:
     return counted.withColumn("skipped_count", F.expr("size(items) - stored_count")).drop("items")
 
 
+def ingest_bodies(requests: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert the items into one table per endpoint and quarantine the rest; return a receipt per request.
+
+    Raw bodies are written to the quarantine only, never to the shared working folder.
+    """
+    spark = requests.sparkSession
+    item_key = ["request_id", "position"]
+    quarantine = KeyedTable(spark, f"{out_dir}/quarantine/request_bodies", item_key)
+    receipts = Table(spark, f"{out_dir}/request_receipts")
+    with cached(open_bodies(drop_copies(requests, "request_id"))) as bodies:
+        writes, quarantined = {}, refusals(bodies)
+        for name, endpoint in ENDPOINTS.items():
+            items = unpack_items(bodies, endpoint)
+            table = KeyedTable(spark, f"{out_dir}/received/{name}", item_key, by_day=True)
+            writes[table] = items.where("storable").drop("endpoint", "item", "storable")
+            quarantined = quarantined.union(skipped(items))
+        write_all({quarantine: quarantined, **writes, receipts: _receipts(bodies)})
+    return receipts.read()
+
+
 def request_body_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack posted batches of samples, metrics and spans into typed tables."""
     return ingest_bodies(read_input(spark, data_dir, "request_bodies"), output_folder(spark, out_dir))

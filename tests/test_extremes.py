@@ -8,6 +8,7 @@ import random
 import re
 import time
 from fractions import Fraction
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -23,6 +24,7 @@ from telemill.operators.errors.documents import read_event_store
 from telemill.plans import forest
 from telemill.plans.ordered import BLOCK_ROWS_SETTING
 from telemill.plans.similarity import SimilarSets
+from telemill.session import shared_folder
 from telemill.sources.inputs import read_input, read_projects
 from tests.plain import rules
 from tests.support.compare import assert_same_rows
@@ -142,6 +144,14 @@ def test_scrubbed_copies_hold_no_raw_cause_context_or_data(spark, build, out):
     assert mail not in str(table(spark, out, "scrubbed_error_captures") + table(spark, out, "scrubbed_breadcrumbs"))
 
 
+def test_posted_bodies_do_not_pass_through_the_shared_folder(spark, build, out):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    data = build(request_bodies=[{"request_id": 1, "endpoint": "custom_metrics", "body_text": '{"metrics":[{}]}'}])
+    assert JOBS["request_body_ingest"](spark, data.folder, out).first().skipped_count == 1
+    assert shared.is_dir() and set(shared.rglob("*")) <= before
+
+
 def test_tokens_and_frames_agree_with_their_plain_patterns(spark):
     texts = shuffled_texts(["ey", "eyaaaaaaaaaa", ".bbbbbbbbbb", ".cccccccccc.dddddddddd", *"-_. é"], 20_000)
     assert apply(spark, scrub_text, texts) == list(map(rules.scrub, texts))

@@ -64,30 +64,33 @@ def critical_paths(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> Dat
     return on_paths.selectExpr("trace_id", "top_tag AS root_span_id", "depth AS step", *copied)
 
 
-def _family_intervals(spans: DataFrame) -> DataFrame:
-    """Each span's time twice: as the head of its own family and as a child in its parent's."""
+def _family_intervals(spans: DataFrame, *columns: str) -> DataFrame:
+    """Each span's time twice: as the head of its own family, with `columns`, and as a child in its parent's."""
     timed = spans.selectExpr(
         "*",
         "unix_micros(started_at) AS starts",
         f"IF({HAS_DURATION} AND duration_ms > 0, floor(duration_ms * 1000D), 0) AS total_us",
     )
-    return timed.selectExpr(
+    both = "stack(2, span_id, true, nullif(parent_span_id, span_id), false) AS (head_id, is_head)"
+    return timed.selectExpr("*", both).selectExpr(
         "trace_id",
         "record_id",
         "starts",
         f"coalesce(try_add(starts, total_us), {_MAX_MICROS}) AS ends",
         "total_us",
-        "stack(2, span_id, true, nullif(parent_span_id, span_id), false) AS (span_id, is_head)",
+        "head_id AS span_id",
+        "is_head",
+        *(f"IF(is_head, {name}, NULL) AS own_{name}" for name in columns),
     ).where("span_id IS NOT NULL")
 
 
-def self_times(spans: DataFrame) -> DataFrame:
-    """Each span's own time: the microseconds of it that none of its children covers.
+def self_times(spans: DataFrame, *columns: str) -> DataFrame:
+    """Each span with `columns` and its own time: the microseconds of it that none of its children covers.
 
     With a family's children in order of start, each covers anew only what lies beyond the latest
     end before it, and of that only the part inside the parent counts.
     """
-    intervals = _family_intervals(first_spans(spans))
+    intervals = _family_intervals(first_spans(spans), *columns)
     families = in_order(intervals, SPAN, ["starts", "record_id"], sample_from=_family_intervals(spans)).scan(
         covered_until=preceding("max", "IF(is_head, NULL, ends)"),
         head_starts=overall("max", "IF(is_head, starts, NULL)"),
@@ -102,7 +105,8 @@ def self_times(spans: DataFrame) -> DataFrame:
         "count_if(NOT is_head) AS child_count",
         "max(IF(is_head, total_us, 0)) AS total_us",
         "sum(IF(is_head OR new_until <= new_from, 0, new_until - new_from)) AS covered_us",
-    ).selectExpr(*SPAN, "child_count", "total_us", "total_us - covered_us AS self_us")
+        *(f"max(own_{name}) AS {name}" for name in columns),
+    ).selectExpr(*SPAN, "child_count", "total_us", "total_us - covered_us AS self_us", *columns)
 
 
 def span_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def spans_by_id(data) -> dict:
     return {(span.trace_id, span.span_id): span for span in firsts(data.spans, "trace_id span_id", "record_id")}
 
 
-def _name(span) -> str:
+def name_of(span) -> str:
     method = "GET" if span.http_method is None else span.http_method
     return f"{method} {rules.url_host(span.url) or 'unknown host'}" if span.span_name is None else span.span_name
 
@@ -40,7 +40,7 @@ def slow_trace_export(data):
         if root is None or root.duration_ms < 1000:
             continue
         for position, span in enumerate([root, *rows[: rows.index(root)]][:500]):
-            name = rules.route(_name(span)) if data.project[span.project_id].strict_privacy else _name(span)
+            name = rules.route(name_of(span)) if data.project[span.project_id].strict_privacy else name_of(span)
             kind = "controller" if span is root else span.kind if span.kind in rules.KINDS else "other"
             duration = float(Decimal(span.duration_ms * 100).to_integral_value(ROUND_HALF_UP)) / 100
             yield *flow, position, span.span_id, span.parent_span_id, name, kind, span.started_at, duration
@@ -62,7 +62,7 @@ def trace_header_propagation(data):
             host, project = rules.url_host(span.url), data.project.get(span.project_id)
             targets = project.propagation_targets if project and project.propagate_traces else []
             allowed = targets is None or host and any(_covers(rule, host.lower()) for rule in targets)
-            yield span.record_id, host, _name(span), f"00-{span.trace_id}-{span.span_id}-01" if allowed else None
+            yield span.record_id, host, name_of(span), f"00-{span.trace_id}-{span.span_id}-01" if allowed else None
 
 
 def outbound_host_health(data):
@@ -157,3 +157,19 @@ def stream_trace_assembly(data):
         if root and root.duration_ms >= 1000:
             ids = list(dict.fromkeys(row.span_id for row in rows[: rows.index(root)] if row.span_id != root.span_id))
             yield *flow, root.span_id, root.duration_ms, ids[:499], len(ids[499:])
+
+
+def slow_trace_attribution(data, threshold_ms=1000):
+    own = {(trace, span): self_us for trace, span, _, _, self_us in span_self_time(data)}
+    spans = list(spans_by_id(data).values())
+    flows = groups(spans, "trace_id project_id")
+    roots = _timed(firsts([span for span in spans if span.is_root], "trace_id project_id", "record_id"))
+    for route, members in groups(roots, lambda root: (root.project_id, rules.route(name_of(root)))).items():
+        slow = sum(root.duration_ms >= threshold_ms for root in members)
+        fast, steps = len(members) - slow, {}
+        for root in members if slow and fast else []:
+            for span in flows[root.trace_id, root.project_id]:
+                sums = steps.setdefault(rules.route(name_of(span)), [0, 0])
+                sums[root.duration_ms < threshold_ms] += own[span.trace_id, span.span_id]
+        for step, (slow_us, fast_us) in steps.items():
+            yield *route, step, slow, fast, slow_us, fast_us, (slow_us / slow - fast_us / fast) / 1000

@@ -11,7 +11,7 @@ from telemill.catalog import entry_points
 from telemill.session import create_session
 from telemill.sources.tables import Table
 
-_SETTINGS = ("run_name", "days", "through", "flush_seconds", "threshold_ms", "trail_length")
+_SETTINGS = ("run_name", "days", "through", "flush_seconds", "threshold_ms", "trail_length", "requests")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--flush-seconds", type=int, help="the period of samples and metric batches")
     parser.add_argument("--threshold-ms", type=float, help="the duration from which a trace is slow")
     parser.add_argument("--trail-length", type=int, help="the most breadcrumbs in a trail")
+    parser.add_argument("--requests", help="for user_data_erasure: a Parquet table of project_id and user_id")
     parser.add_argument("--master", help="Spark master, such as local[8]; under spark-submit, leave it out")
     options = parser.parse_args(arguments)
     if options.job is None:

@@ -51,6 +51,11 @@ class StoragePath:
             if not entry.getPath().getName().startswith(("_", ".")):
                 yield entry.getModificationTime(), entry.getPath().toString(), entry.getLen()
 
+    def remove(self) -> None:
+        """Delete the file, or the folder with all that is in it."""
+        if not self._system.delete(self._path, True) and self.exists():
+            raise OSError(f"{self} could not be deleted.")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -2,7 +2,7 @@
 
 Spark writes every load to a folder of its own. A small commit file, created last, lists the folders
 that make up the table from then on. A job that stops half-way therefore changes nothing that a
-reader sees, and nothing is ever overwritten or deleted: `unused_folders` names what a storage
+reader sees, and no write overwrites or deletes anything: `unused_folders` names what a storage
 lifecycle rule may remove. A table has one writer at a time.
 
     <table>/write=00000002-0-1f3a9c0e/day=2026-03-02/part-....parquet
@@ -80,6 +80,7 @@ class Table:
         self.path = path
         self.by_day = by_day
         self.file_format = "text" if text else "parquet"
+        self._own_folders: set[str] = set()
 
     def last_commit(self) -> Commit:
         # Commits are numbered without gaps, so a search finds the last without listing them all.
@@ -121,6 +122,12 @@ class Table:
         present = {folder for write in writes for folder in self._days_in(write) or [write]}
         return [f"{self.path}/{folder}" for folder in sorted(present - set(commit.folders))]
 
+    def remove_own_unused_folders(self) -> None:
+        """Delete the replaced folders that this very object wrote, and no others."""
+        for folder in self._own_folders - set(self.last_commit().folders):
+            self._at(folder).remove()
+            self._own_folders.remove(folder)
+
     def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
         """The folders that stay in the table when a run with rows of `days` writes to it."""
         return []
@@ -142,7 +149,9 @@ class Table:
         # Rebalancing gives each day few files, and still splits a heavy day over many tasks.
         writer = rows.hint("rebalance", "day").write.partitionBy("day") if self.by_day else rows.write
         writer.format(self.file_format).save(f"{self.path}/{write}")
-        return self._days_in(write) if self.by_day else [write]
+        folders = self._days_in(write) if self.by_day else [write]
+        self._own_folders.update(folders)
+        return folders
 
     def _commit(self, before: Commit, rows: DataFrame, folders: list[str], load: int | None = None) -> None:
         last_load = before.last_load if load is None else load

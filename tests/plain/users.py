@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests.plain.rules import by, groups, strip
+from tests.plain.rules import by, groups, parse, string, strip
 
 
 def signed_in(switches, time) -> dict:
@@ -31,3 +31,34 @@ def affected_identity_clusters(data):
     errors = groups(data.errors, "install_id")
     for install, cluster in merge_overlapping(installs, [{s.install_id for s in each} for each in accounts]).items():
         yield install, min(cluster), len(cluster), sum(len(errors[member]) for member in cluster)
+
+
+def owners(data) -> dict[str, dict[int, tuple]]:
+    """Per table, the project and user id behind each row id."""
+    switches, users = groups(data.user_switches, "install_id"), users_by_capture(data)
+
+    def stored_id(file):
+        user = (parse(file.file_text) or {}).get("user")
+        user_id = user.get("id") if isinstance(user, dict) else None
+        return str(user_id) if type(user_id) is int else string(user_id)
+
+    return {
+        "user_switches": {s.switch_id: (s.project_id, (s.new_user or {}).get("id")) for s in data.user_switches},
+        "error_captures": {e.capture_id: (e.project_id, users[e.capture_id].get("id")) for e in data.errors},
+        "breadcrumbs": {
+            c.crumb_id: (c.project_id, signed_in(switches[c.install_id], c.recorded_at).get("id"))
+            for c in data.crumbs
+            if not c.is_clear
+        },
+        "report_files": {file.file_id: (file.project_id, stored_id(file)) for file in data.report_files},
+    }
+
+
+def user_data_erasure(data):
+    owner, ordered = owners(data), sorted(data.user_switches, key=by("switched_at switch_id"))
+    installs = groups(ordered, "install_id").values()
+    following = {switch.switch_id: after for each in installs for switch, after in zip(each, each[1:])}
+    last_sign_in = {owner["user_switches"][switch.switch_id]: switch.switch_id for switch in ordered}
+    for person, last in last_sign_in.items():
+        if strip(person[1]) and last in following and set((following[last].new_user or {}).values()) <= {None}:
+            yield *person, *(list(rows.values()).count(person) for rows in owner.values())

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.functions.histogram import count_buckets, labelled_counts
+from telemill.functions.histogram import count_buckets, labelled_counts, merge_buckets, ordered_counts
 from telemill.functions.json_values import or_json_null
 from telemill.functions.numbers import is_finite
 from telemill.functions.routes import route_name
@@ -17,10 +17,12 @@ from telemill.operators.settings import FLUSH_SECONDS, enabled
 from telemill.plans.columns import aggregate
 from telemill.session import materialize, output_folder
 from telemill.sources.batches import pack_batches
+from telemill.sources.days import on_days_of
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.loads import Load, input_load
-from telemill.sources.tables import DailyTable, write_all
+from telemill.sources.tables import DailyTable, KeyedTable, write_all
 
+SAMPLE = ("project_id", "environment", "release_version", "transaction_name", "period_started_at", "period_ended_at")
 # What a sample says about its calls.
 TALLY = (
     "count(*) AS request_count",
@@ -37,26 +39,43 @@ def tracked_calls(timings: DataFrame, projects: DataFrame) -> DataFrame:
     return tracked.withColumn("transaction_name", name).select(*timings.columns)
 
 
+def with_period(calls: DataFrame, flush_seconds: int) -> DataFrame:
+    """Add the start and the end of the period that each call is tallied in."""
+    period = flush_seconds * SECOND
+    started = calls.withColumn("period_started_at", period_start("recorded_at", length=period))
+    return started.selectExpr("*", f"timestamp_micros(unix_micros(period_started_at) + {period}) AS period_ended_at")
+
+
+def _tally(calls: DataFrame, flush_seconds: int) -> DataFrame:
+    tallies = aggregate(with_period(calls, flush_seconds), SAMPLE, *TALLY)
+    return tallies.withColumn("histogram", labelled_counts("bucket_counts")).drop("bucket_counts")
+
+
 def tally_samples(timings: DataFrame, projects: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
     """One sample per project, environment, release, transaction and period, under project settings."""
-    period = flush_seconds * SECOND
-    calls = tracked_calls(timings, projects).selectExpr(
-        "project_id",
-        "environment",
-        "release_version",
-        "transaction_name",
-        f"{period_start.sql('recorded_at', length=period)} AS period_started_at",
-        "duration_ms",
-    )
-    sample = calls.columns[:-1]
-    return aggregate(calls, sample, *TALLY).selectExpr(
-        *sample,
-        f"timestamp_micros(unix_micros(period_started_at) + {period}) AS period_ended_at",
-        "request_count",
-        "duration_sum_ms",
-        "max_duration_ms",
-        f"{labelled_counts.sql('bucket_counts')} AS histogram",
+    return _tally(tracked_calls(timings, projects), flush_seconds)
+
+
+def sample_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table in which each sample stays one row, however many loads add to it."""
+    return KeyedTable(spark, path, SAMPLE, by_day=True)
+
+
+def merge_calls(stored: KeyedTable, calls: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
+    """The samples of a `sample_table` that `calls` begin or change, with those calls counted in."""
+    samples = _tally(calls, flush_seconds).withColumn("day", utc_day("period_started_at"))
+    if not stored.exists():
+        return samples
+    earlier = on_days_of(stored.read(among=samples.select(*SAMPLE)), samples)
+    merged = aggregate(
+        samples.unionByName(earlier).withColumn("bucket_counts", ordered_counts("histogram")),
+        [*SAMPLE, "day"],
+        "sum(request_count) AS request_count",
+        "sum(duration_sum_ms) AS duration_sum_ms",
+        "max(max_duration_ms) AS max_duration_ms",
+        f"{merge_buckets.sql('bucket_counts')} AS bucket_counts",
     )
+    return merged.withColumn("histogram", labelled_counts("bucket_counts")).select(*samples.columns)
 
 
 def flush_samples(

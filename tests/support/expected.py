@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from telemill.catalog import entry_points, sql_statements
-from tests.plain import changes, database, delivery, errors, latency, privacy, reports, traces, trails, users
+from tests.plain import changes, database, delivery, errors, latency, privacy, reports, stores, traces, trails, users
 
 JOBS = entry_points()
 STATEMENTS = sql_statements()
 BRUTE_FORCE = {
     name: function
-    for module in (changes, database, delivery, errors, latency, privacy, reports, traces, trails, users)
+    for module in (changes, database, delivery, errors, latency, privacy, reports, stores, traces, trails, users)
     for name, function in vars(module).items()
     if name in JOBS
 }

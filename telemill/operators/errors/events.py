@@ -22,7 +22,9 @@ from telemill.session import materialize_as_table, output_folder
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import KeyedTable
 
-SDK_NAME = "telemill"
+# The platform that the receiving side files captured events under.
+SDK_NAME = "swift"
+EVENT_SETTINGS = ("scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement")
 
 _CRASH_FIELDS = {"signal_number": "INT", "crashed_at": "TIMESTAMP"}
 
@@ -46,8 +48,8 @@ def as_event_rows(events: DataFrame, source: str, id_column: str) -> DataFrame:
     )
 
 
-def _describe(captures: DataFrame) -> DataFrame:
-    """Each capture as an event without trail and user, scrubbed if its project asks for it."""
+def describe_captures(captures: DataFrame) -> DataFrame:
+    """Captures with their `EVENT_SETTINGS` as events, scrubbed if asked for, without trail or signed-in user."""
     parsed = compute_once(
         captures,
         frames=parse_frames("call_stack"),
@@ -90,6 +92,7 @@ def _describe(captures: DataFrame) -> DataFrame:
             sdk_name=f"'{SDK_NAME}'",
             sql_objects="""IF(objects.operation IS NOT NULL OR size(procedures) > 0 OR size(relations) > 0,
                 struct(objects.operation, procedures, relations), NULL)""",
+            user=user_or_null.sql("explicit_user"),
             trace_id="trace_id",
         ),
     )
@@ -118,8 +121,7 @@ def build_events(
     Strict privacy comes last, so that the fingerprint is that of the scrubbed message. The user and
     the ids of the trail are found in one pass over narrow rows; texts are fetched only after that.
     """
-    settings = ("scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement")
-    accepted = enabled(captures, projects, *settings, f"{KEEPS_BREADCRUMBS} AS keeps_trail")
+    accepted = enabled(captures, projects, *EVENT_SETTINGS, f"{KEEPS_BREADCRUMBS} AS keeps_trail")
     errors = accepted.select("capture_id", "install_id", "occurred_at", "explicit_user", "scrub_pii", "keeps_trail")
     crumbs = breadcrumbs.select("install_id", "recorded_at", "crumb_id", "is_clear")
     owners = materialize_as_table(
@@ -131,7 +133,7 @@ def build_events(
         )
     )
     attached = owners.select("capture_id", "user").join(_trails(owners, breadcrumbs), "capture_id", "left")
-    described = _describe(drop_copies(accepted, "capture_id"))
+    described = describe_captures(drop_copies(accepted, "capture_id"))
     events = described.drop("user", "breadcrumbs").join(attached, "capture_id")
     return reduce_events(events, projects).select(*described.columns)
 

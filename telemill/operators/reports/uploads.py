@@ -22,12 +22,11 @@ MAX_REPORTS = 20
 MAX_REPORT_AGE = 7 * DAY
 
 
-def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Each report's `fate`, and its `upload_order` within its sweep if it gets as far as being sent.
+def sweep_reports(files: DataFrame, projects: DataFrame) -> DataFrame:
+    """Each report with its `upload_order` within its sweep, if it gets as far as being sent.
 
-    A sweep is one launch of one install. It drops the 'expired' reports, then those 'over_cap', then
-    the 'corrupt' ones, and sends the rest oldest first. The first answer that settles a report makes
-    it 'delivered' or 'rejected'; without one it stays 'pending'.
+    A sweep is one launch of one install. It drops the `expired` reports, then those over the cap,
+    then the `corrupt` ones, and sends the rest oldest first. `corrupt` is null for the first two.
     """
     reports = enabled(files.where(IS_REPORT), projects).selectExpr(
         "*", f"coalesce({micros_between.sql('written_at', 'launched_at')} > {MAX_REPORT_AGE}, false) AS expired"
@@ -42,6 +41,16 @@ def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) ->
         "corrupt",
         "count_if(NOT corrupt) OVER (PARTITION BY install_id, launched_at ORDER BY rank DESC) AS sent_so_far",
     )
+    order = "IF(corrupt, NULL, int(sent_so_far)) AS upload_order"
+    return reports.join(newest, "file_id", "left").selectExpr(*reports.columns, "corrupt", order)
+
+
+def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each report's `fate` and `upload_order`.
+
+    Its sweep may drop it as 'expired', 'over_cap' or 'corrupt'. Otherwise the first answer that
+    settles it makes it 'delivered' or 'rejected'; without one it stays 'pending'.
+    """
     answers = attempts.withColumn("outcome", delivery_outcome("http_status"))
     verdicts = aggregate(
         answers.where("file_id IS NOT NULL AND outcome != 'failed'"),
@@ -49,7 +58,7 @@ def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) ->
         "min_by(outcome, struct(attempted_at, attempt_id)) AS verdict",
     )
     return (
-        reports.join(newest, "file_id", "left")
+        sweep_reports(files, projects)
         .join(verdicts, "file_id", "left")
         .selectExpr(
             "file_id",
@@ -58,20 +67,29 @@ def report_fates(files: DataFrame, projects: DataFrame, attempts: DataFrame) ->
             "launched_at",
             """CASE WHEN expired THEN 'expired' WHEN corrupt IS NULL THEN 'over_cap' WHEN corrupt THEN 'corrupt'
                 ELSE coalesce(verdict, 'pending') END AS fate""",
-            "IF(corrupt, NULL, int(sent_so_far)) AS upload_order",
+            "upload_order",
         )
     )
 
 
+def with_stored_document(reports: DataFrame, projects: DataFrame) -> DataFrame:
+    """Add the JSON `document` to post for a stored event: its `file_text`, reduced under strict privacy."""
+    strict = document_text.sql(reduce_document.sql("parsable", "privacy_allowed_fields", "user_key_pads"))
+    return (
+        with_settings(reports, projects, *STRICT_SETTINGS)
+        .withColumn("parsable", within_parser_depth("IF(strict_privacy, file_text, NULL)"))
+        .selectExpr(*reports.columns, f"IF(strict_privacy, {strict}, file_text) AS document")
+    )
+
+
 def _outgoing_events(sent: DataFrame, projects: DataFrame, *columns: str) -> DataFrame:
     """Reports as typed events, and as the JSON `document` to post, which keeps members of any name."""
     events = parse_reports(sent).select(*columns, "event.*", "report_kind", "file_text")
-    strict = document_text.sql(reduce_document.sql("parsable", "privacy_allowed_fields", "user_key_pads"))
-    document = f"""CASE WHEN report_kind = 'signal' THEN {event_document()}
-        WHEN strict_privacy THEN {strict} ELSE file_text END AS document"""
-    reduced = with_settings(reduce_events(events, projects), projects, *STRICT_SETTINGS)
-    reduced = reduced.withColumn("parsable", within_parser_depth("IF(strict_privacy, file_text, NULL)"))
-    return reduced.selectExpr(*events.columns[:-2], document, f"{utc_day.sql('launched_at')} AS day")
+    return with_stored_document(reduce_events(events, projects), projects).selectExpr(
+        *events.columns[:-2],
+        f"IF(report_kind = 'signal', {event_document()}, document) AS document",
+        f"{utc_day.sql('launched_at')} AS day",
+    )
 
 
 def _still_pending(reports: DataFrame, stored: Table) -> DataFrame:

@@ -53,8 +53,8 @@ def keep_slow_flows(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> Da
     return finished_flows(lookup(spans, may_be_slow, FLOW, "left_semi")).where(f"root_ms >= {threshold_ms}")
 
 
-def _make_sendable(kept: DataFrame) -> DataFrame:
-    """Default names, known kinds, rounded durations, and data without any raw statement."""
+def redact_spans(spans: DataFrame) -> DataFrame:
+    """Spans with default names, and `data` without any raw statement; both reduced under `strict_privacy`."""
     system, statement = (f"IF(kind = 'database', {column}, NULL)" for column in ("db_system", "db_statement"))
     name = let(
         f"coalesce(span_name, {request_name.sql('http_method', 'url')})",
@@ -65,19 +65,28 @@ def _make_sendable(kept: DataFrame) -> DataFrame:
     database_data = f"""map_filter(
         map('{SYSTEM_KEY}', CAST(call.system AS VARIANT), '{STATEMENT_KEY}', CAST(call.masked AS VARIANT)),
         (key, value) -> value IS NOT NULL)"""
-    parsable = kept.withColumn("data_json", within_parser_depth("data_json"))
+    parsable = spans.withColumn("data_json", within_parser_depth("data_json"))
     return compute_once(parsable, call=database_call(system, statement, "data_json")).selectExpr(
+        *spans.drop("span_name", "db_system", "db_statement", "data_json").columns,
+        f"{name} AS span_name",
+        f"{json_line.sql(f'map_concat({other_data}, {database_data})')} AS data",
+    )
+
+
+def _make_sendable(kept: DataFrame) -> DataFrame:
+    """Redacted spans with known kinds and rounded durations."""
+    return redact_spans(kept).selectExpr(
         *FLOW,
         "position",
         "span_id",
         "parent_span_id",
-        f"{name} AS span_name",
+        "span_name",
         f"IF(position = 0, 'controller', {span_kind.sql('kind')}) AS kind",
         "started_at",
         f"{to_hundredths.sql('duration_ms')} AS duration_ms",
         "environment",
         "release_version",
-        f"{json_line.sql(f'map_concat({other_data}, {database_data})')} AS data",
+        "data",
         "day",
     )
 

@@ -34,6 +34,7 @@ STREAMS = {
     "stream_trace_assembly": (["spans"], "received_at", "carry/unfinished_spans"),
     "stream_breadcrumb_trails": (["breadcrumbs", "error_captures"], "received_at", "carry/recent_breadcrumbs"),
     "stream_delivery_give_ups": (["delivery_attempts"], "attempted_at", "carry/recent_failures"),
+    "stream_privacy_gate": (["timings", "spans", "breadcrumbs", "error_captures"], None, "live/clean/samples"),
 }
 
 
@@ -66,8 +67,9 @@ def test_batches_and_a_stop_do_not_change_the_result(spark, awkward, landing, ar
     inputs, order, stop_at = STREAMS[name]
     # Cuts fall between rows of one instant, and a second input is first ahead and then behind.
     cuts = [(0, 0.2, 0.8, 1), (0, 0.45, 0.5, 1)]
+    arrive("projects", awkward.arrow("projects"))
     for batch in range(3):
-        for source, shares in zip(inputs, cuts):
+        for source, shares in zip(inputs, itertools.cycle(cuts)):
             rows = awkward.arrow(source).sort_by(order) if order else awkward.arrow(source)
             arrive(source, rows[int(shares[batch] * len(rows)) : int(shares[batch + 1] * len(rows))])
         if batch == 1:

@@ -26,6 +26,7 @@ from telemill.functions.pseudonyms import pseudonym_from_pads
 from telemill.functions.routes import route_name
 from telemill.functions.rule import each, let, quote_all, rule
 from telemill.functions.statements import STATEMENT_KEY, SYSTEM_KEY, database_call, mask_sql
+from telemill.functions.text import trim_space
 from telemill.operators.reports.files import IS_STORED_EVENT
 from telemill.operators.settings import STRICT_SETTINGS, with_settings
 from telemill.plans.columns import compute_once
@@ -177,7 +178,8 @@ def strict_span_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     In the shareable table it is masked like any other.
     """
     reduced = reduce_spans(read_input(spark, data_dir, "spans", spread=True))
-    masked = F.expr(f"IF(kind = 'database', db_statement, {mask_sql.sql('db_statement', 'trim(db_system)')})")
+    other_kind = mask_sql.sql("db_statement", trim_space.sql("db_system"))
+    masked = F.expr(f"IF(kind = 'database', db_statement, {other_kind})")
     shareable = reduced.withColumn("db_statement", masked).drop("kind")
     Table(spark, f"{output_folder(spark, out_dir)}/shareable/spans").write(shareable)
     return reduced.drop("kind")

@@ -91,7 +91,8 @@ class PersonalStore:
         A table's old files are removed once its new ones are visible, provided that this object
         wrote them. Files of earlier runs are the owner's to delete: a warning names `stale_folders`.
         """
-        persons = materialize_as_table(requests.select(*PERSON).where(~is_blank("user_id")).distinct())
+        named = requests.selectExpr("bigint(project_id) AS project_id", "string(user_id) AS user_id")
+        persons = materialize_as_table(named.where(~is_blank("user_id")).distinct())
         owners = row_owners({name: table.read() for name, table in self.tables.items()})
         found = materialize_as_table(lookup(owners, persons, PERSON, "left_semi"))
         if not found.isEmpty():

@@ -60,6 +60,16 @@ def test_erasing_again_changes_nothing_and_nothing_passes_to_the_user_before(spa
     assert [row["switch_id"] for row in table(spark, out, "personal/user_switches") if not row["new_user"]] == [1]
 
 
+def test_a_table_of_requests_may_give_ids_as_numbers(spark, build, tmp_path):
+    frame(spark, "project_id INT, user_id INT", [(1, 7)]).write.parquet(str(tmp_path / "requests"))
+    files = [
+        {"file_id": number, "file_path": "pending/a.json", "file_text": f'{{"user": {{"id": {user_id}}}}}'}
+        for number, user_id in enumerate(["7", '"7"', '"07"', '"ann"'])
+    ]
+    result = user_data_erasure(spark, build(report_files=files).folder, requests=str(tmp_path / "requests"))
+    assert_same_rows(result, [(1, "7", 0, 0, 0, 2)])
+
+
 @pytest.mark.parametrize("stop_at", ["breadcrumbs", "user_switches"])
 def test_after_a_stop_the_next_run_finishes_and_names_the_folders_left(spark, shared_device, out, stop_at):
     with stopped_before_commit(f"personal/{stop_at}", after=1):

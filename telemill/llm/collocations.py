@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.llm.arrays import as_binaries, offsets_of
-from telemill.llm.corpus import prepare, read_corpus, store
+from telemill.llm.corpus import prepare, read_corpus, shuffle_partitions, store
 from telemill.llm.double_array import ROOT, DoubleArray
-from telemill.llm.exchange import in_blocks
+from telemill.llm.exchange import in_blocks, sorted_groups
 from telemill.llm.memory import Batches, releasing
-from telemill.llm.phrase_candidates import Pieces, candidate_phrases
+from telemill.llm.phrase_candidates import Pieces, candidate_phrases, pack_numbers, unpack_numbers
 from telemill.llm.texts import byte_lengths, flat_bytes
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
@@ -65,6 +65,7 @@ QUALIFY rank <= 2000
 """
 
 _PHRASE = ["lang", "phrase"]
+_SLICE_STATES = 1 << 14
 _LIMIT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -102,7 +103,7 @@ class PhraseTrie:
         return cls(as_binaries(data, lengths), DoubleArray(base, check, int(symbol_bytes)), accepting)
 
     def count(self, batches: Batches) -> Batches:
-        """How often the texts of a task reach each accepting `state`."""
+        """How often the texts of a task reach each accepting state, as one row of counts per slice of the states."""
         visits = np.zeros(len(self.accepting), np.int64)
         for pieces in map(Pieces, in_blocks(batches)):
             words, langs = self._numbers(pieces.vocabulary)[pieces.words], self._numbers(pieces.languages)
@@ -119,8 +120,8 @@ class PhraseTrie:
                 goes_on = pieces.goes_on[positions]
                 positions, states = positions[goes_on] + 1, states[goes_on]
             visits += np.bincount(np.concatenate(reached), minlength=len(visits))
-        accepted = np.flatnonzero(self.accepting & (visits > 0))
-        yield pa.record_batch({"state": accepted, "occurrences": visits[accepted]})
+        slices = np.split((visits * self.accepting).astype("<i8"), range(_SLICE_STATES, len(visits), _SLICE_STATES))
+        yield pa.record_batch({"slice": np.arange(len(slices), dtype=np.int32), "visits": [*map(pack_numbers, slices)]})
 
     def _numbers(self, values: pa.BinaryArray) -> np.ndarray:
         return pc.index_in(values, self.vocabulary).fill_null(-1).to_numpy()
@@ -133,6 +134,13 @@ def _compile(candidates: pa.Table) -> pa.Table:
     return candidates.append_column("state", pa.array(states)).append_column("trie", packed)
 
 
+def _add_up(batches: Batches) -> Batches:
+    for (number,), parts in sorted_groups(batches, "slice"):
+        totals = sum(unpack_numbers(packed, "<i8") for rows in parts for packed in rows["visits"].to_pylist())
+        reached = np.flatnonzero(totals)
+        yield pa.record_batch({"state": reached + int(number) * _SLICE_STATES, "occurrences": totals[reached]})
+
+
 def count_phrases(
     docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, trie_bytes: int = TRIE_BYTES
 ) -> DataFrame:
@@ -157,10 +165,10 @@ def count_phrases(
             return own.selectExpr("string(lang)", "string(phrase)", "0L AS occurrences")
         trie = spark.sparkContext.broadcast(found[0].trie)
         count = releasing(lambda batches: PhraseTrie.from_bytes(trie.value).count(batches))
-        visits = texts.mapInArrow(count, "state BIGINT, occurrences BIGINT")
-        totals = aggregate(visits, ["state"], "sum(occurrences) AS occurrences").where(f"occurrences >= {min_count}")
-        frequent = own.join(totals, "state").selectExpr("string(lang)", "string(phrase)", "occurrences")
-        stored = store(frequent)
+        visits = texts.mapInArrow(count, "slice INT, visits BINARY").repartitionById(shuffle_partitions(spark), "slice")
+        totals = visits.sortWithinPartitions("slice").mapInArrow(_add_up, "state BIGINT, occurrences BIGINT")
+        frequent = own.join(totals.where(f"occurrences >= {min_count}"), "state")
+        stored = store(frequent.selectExpr("string(lang)", "string(phrase)", "occurrences"))
         trie.destroy()
         return stored
 

@@ -32,6 +32,8 @@ BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 CELLS_PER_TEXT_BYTE = 2
 # The counters that a task of the census holds at one time.
 BUCKET_CELLS = 1 << 24
+# A task drops the repeats among this much of its candidates at a time.
+NOMINEE_BYTES = 16 << 20
 
 _IN_WORD, _BLANK, _BREAK = range(3)
 _KINDS = bytes(_BREAK if byte in BREAKS else _BLANK if byte in BLANKS else _IN_WORD for byte in range(256))
@@ -70,14 +72,24 @@ class Pieces:
             hashes = (hashes ^ (hashes >> 29) ^ words[length:]) * np.uint64(BASE)
             yield hashes
 
-    def distinct_phrases(self, positions: np.ndarray, length: int) -> pa.RecordBatch:
-        """The `lang` and space-joined `phrase` of `length` words from the positions, each once."""
-        columns = {str(step): self.words[positions + step] for step in range(length)}
-        numbers = pa.table({"lang": self.lang[positions], **columns})
+    def distinct_phrases(self, positions: np.ndarray, length: int, buckets: np.ndarray) -> pa.RecordBatch:
+        """The `bucket`, `lang` and space-joined `phrase` of `length` words from the positions, each once."""
+        steps = {str(step): self.words[positions + step] for step in range(length)}
+        numbers = pa.table({"bucket": buckets.astype(np.int32), "lang": self.lang[positions], **steps})
         distinct = numbers.group_by(numbers.column_names, use_threads=False).aggregate([])
-        words = [self.vocabulary.take(distinct[name].combine_chunks()) for name in columns]
-        lang = self.languages.take(distinct["lang"].combine_chunks())
-        return pa.record_batch({"lang": lang, "phrase": pc.binary_join_element_wise(*words, b" ")})
+        bucket, lang, *words = (column.combine_chunks() for column in distinct.columns)
+        phrase = pc.binary_join_element_wise(*map(self.vocabulary.take, words), b" ")
+        return pa.record_batch({"bucket": bucket, "lang": self.languages.take(lang), "phrase": phrase})
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Small numbers compressed with all their first bytes together, then all their second bytes, and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), dtype)
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
@@ -98,7 +110,6 @@ class _Census:
 
     def tallies(self, batches: Batches) -> Batches:
         """One row per block of texts and bucket, so a frequent phrase weighs no more than a rare one."""
-        compress = zstandard.ZstdCompressor(1).compress
         for pieces in map(Pieces, in_blocks(batches)):
             fits, found = np.ones(len(pieces.words), bool), []
             for length, hashes in enumerate(pieces.phrase_hashes(self.max_words)):
@@ -111,17 +122,14 @@ class _Census:
                 buckets.append(cells[start] // self.span)
                 first, counts = runs(cells[start : start + size])
                 gaps = np.diff(cells[start + first], prepend=buckets[-1] * self.span)
-                # Byte by byte, the gaps between cells and their counts compress to about a byte and a half.
-                numbers = np.stack([gaps, np.minimum(counts, self.min_count)], axis=1).astype("<u4")
-                tallies.append(compress(numbers.view(np.uint8).T.tobytes()))
+                tallies.append(pack_numbers(np.stack([gaps, np.minimum(counts, self.min_count)], axis=1).astype("<u4")))
             yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "tally": pa.array(tallies, pa.binary())})
 
     def heavy_cells(self, batches: Batches) -> Batches:
-        decompress = zstandard.ZstdDecompressor().decompress
         for (bucket,), parts in sorted_groups(batches, "bucket"):
             totals = np.zeros(self.span, np.min_scalar_type(self.min_count))
             for tally in (tally for rows in parts for tally in rows["tally"].to_pylist()):
-                gaps, counts = np.frombuffer(decompress(tally), np.uint8).reshape(8, -1).T.copy().view("<u4").T
+                gaps, counts = unpack_numbers(tally, "(2,)<u4").T
                 cells = np.cumsum(gaps, dtype=np.intp)
                 totals[cells] = np.minimum(totals[cells] + counts, self.min_count)
             yield pa.record_batch({"cell": np.flatnonzero(totals == self.min_count) + int(bucket) * self.span})
@@ -152,11 +160,28 @@ def _nominate(census: _Census, heavy: _HeavyCells, batches: Batches) -> Batches:
         for length, hashes in enumerate(pieces.phrase_hashes(census.max_words), 1):
             cells = census.cells(hashes[positions])
             in_range, is_heavy = (cells >= heavy.first) & (cells < heavy.end), heavy.may_hold(cells)
-            yield pieces.distinct_phrases(positions[in_range & is_heavy], length)
+            chosen = np.flatnonzero(in_range & is_heavy)
+            yield pieces.distinct_phrases(positions[chosen], length, cells[chosen] // census.span)
             possible = positions[is_heavy | ~in_range]
             positions = possible[:-1][(np.diff(possible) == 1) & pieces.goes_on[possible[:-1]]]
 
 
+def _as_lists(nominees: Batches) -> Batches:
+    """Most tasks name the same candidates, so these travel as one compressed list per bucket and language."""
+    for block in in_blocks(nominees, NOMINEE_BYTES):
+        groups = pa.table(block).group_by(["bucket", "lang"], use_threads=False).aggregate([("phrase", "distinct")])
+        lists = [zstandard.compress(lines, 1) for lines in pc.binary_join(groups["phrase_distinct"], b"\n").to_pylist()]
+        yield from groups.select(["bucket", "lang"]).append_column("phrases", pa.array(lists)).to_batches()
+
+
+def _merge_lists(batches: Batches) -> Batches:
+    for (_, lang), parts in sorted_groups(batches, "bucket", "lang"):
+        phrases = set()
+        for packed in (packed for rows in parts for packed in rows["phrases"].to_pylist()):
+            phrases.update(zstandard.decompress(packed).split(b"\n"))
+        yield pa.record_batch({"lang": pa.repeat(lang, len(phrases)), "phrase": pa.array(phrases, pa.binary())})
+
+
 def candidate_phrases(texts: DataFrame, min_count: int, max_words: int, broadcast_bytes: int) -> DataFrame:
     """A distinct `lang` and `phrase`, both binary, for all that may occur `min_count` times, single words included.
 
@@ -173,8 +198,10 @@ def candidate_phrases(texts: DataFrame, min_count: int, max_words: int, broadcas
     def nominees(first: int, end: int) -> DataFrame:
         in_range = heavy.where(f"cell >= {first} AND cell < {end}").toArrow()["cell"].to_numpy()
         shared = spark.sparkContext.broadcast(_HeavyCells(in_range, first, end))
-        nominate = releasing(lambda batches: _nominate(census, shared.value, batches))
-        found = store(texts.mapInArrow(nominate, "lang BINARY, phrase BINARY").distinct())
+        nominate = releasing(lambda batches: _as_lists(_nominate(census, shared.value, batches)))
+        lists = texts.mapInArrow(nominate, "bucket INT, lang BINARY, phrases BINARY")
+        together = lists.repartitionById(partitions, "bucket").sortWithinPartitions("bucket", "lang")
+        found = store(together.mapInArrow(lambda rows: in_blocks(_merge_lists(rows)), "lang BINARY, phrase BINARY"))
         shared.destroy()
         return found
 

@@ -11,7 +11,7 @@ from telemill.catalog import entry_points
 from telemill.session import create_session
 from telemill.sources.tables import Table
 
-_SETTINGS = ("run_name", "days", "through", "flush_seconds", "threshold_ms", "trail_length", "requests")
+_SETTINGS = ("run_name", "source", "days", "through", "flush_seconds", "threshold_ms", "trail_length", "requests")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -21,6 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", help="folder with the input tables")
     parser.add_argument("--out", help="folder for the job's tables and its result; without it the result is shown")
     parser.add_argument("--run-name", help="for telemetry_daily_run: the run to start or resume")
+    parser.add_argument("--source", help="who sent the input: equal rows of different sources all count")
     parser.add_argument("--days", nargs="+", type=date.fromisoformat, help="UTC days that the input holds whole")
     parser.add_argument("--through", type=date.fromisoformat, help="the last complete day of arrival")
     parser.add_argument("--flush-seconds", type=int, help="the period of samples and metric batches")

@@ -1,14 +1,13 @@
 """Each day's arrivals, late ones included, added to the stored metrics, readings and latency samples.
 
-Entries have no ids, and equal ones all count. Each is therefore stored with its `source` and time
-of arrival, and a run adds what its source holds beyond the entries already stored from it. That
+Entries have no ids, and equal ones all count. Each is therefore stored with its `source` and a digest
+of its row, and a run adds what its source holds beyond the entries already stored from it. That
 `addition` is one numbered commit. Samples and the report follow from the stored entries and
 remember the last addition that they cover, so a run may stop anywhere.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.functions.numbers import finite_or_null, metric_value
-from telemill.functions.times import DAY, SECOND, period_start, utc_day
+from telemill.functions.times import SECOND, period_start, utc_day
 from telemill.operators.latency.samples import SAMPLE, merge_calls, sample_table, tracked_calls, with_period
 from telemill.operators.metrics.hosts import valid_readings
 from telemill.operators.settings import FLUSH_SECONDS, enabled
 from telemill.plans.columns import aggregate, compute_once
-from telemill.session import concurrently, output_folder
-from telemill.sources.days import day_numbers, on_days_of
-from telemill.sources.files import StoragePath
-from telemill.sources.inputs import read_input, read_projects
+from telemill.session import concurrently, materialize_as_table, output_folder
+from telemill.sources.days import arrival_days, arrived_on, in_commits, on_days_of
+from telemill.sources.inputs import read_projects
+from telemill.sources.journal import balance, identified, surplus
+from telemill.sources.loads import DEFAULT_SOURCE, Load, unseen_input
 from telemill.sources.tables import AppendTable, KeyedTable, Table
 
 DAYS_PER_COMMIT = 7
@@ -60,21 +60,14 @@ STORES = {
 }
 
 
-def _arrival_ranges(rows: DataFrame, days_per_commit: int) -> list[str]:
-    """Filters that Parquet can apply for each commit's days of arrival, oldest first; at least one."""
-    days = day_numbers(rows.select(utc_day("received_at").alias("day")))
-    return [
-        f"received_at >= timestamp_micros({part[0] * DAY}) AND received_at < timestamp_micros({(part[-1] + 1) * DAY})"
-        for part in itertools.batched(days, days_per_commit)
-    ] or ["false"]
-
-
 def _add(table: AppendTable, entries: DataFrame, source: str, arrived: str) -> None:
-    """Append the entries in the range `arrived`, less those that are stored from this source."""
-    commit, new = table.last_commit(), entries.where(arrived).withColumn("source", F.lit(source))
+    """Append the entries that `arrived` selects, less those that are stored from this source."""
+    commit, new = table.last_commit(), entries.where(arrived)
     if commit.number:
-        known = table.read().where(arrived).where(F.col("source") == source).select(*new.columns)
-        new = new if known.isEmpty() else new.exceptAll(known)
+        known = on_days_of(table.read(), new).where(arrived).where(F.col("source") == source)
+        new = new if known.isEmpty() else materialize_as_table(surplus(balance(new, known)))
+        if new.isEmpty():
+            return
     addition = (commit.last_load or 0) + 1
     table.write(new.withColumn("addition", F.lit(addition)), addition)
 
@@ -82,7 +75,8 @@ def _add(table: AppendTable, entries: DataFrame, source: str, arrived: str) -> N
 def _catch_up(table: Table, entries: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
     """Write to `table` what `derive` makes of the additions to `entries` that it does not cover yet."""
     covered, latest = table.last_commit().last_load or 0, entries.last_commit().last_load
-    table.write(derive(entries.read().where(f"addition > {covered}")), latest)
+    if covered < latest:
+        table.write(derive(entries.read().where(f"addition > {covered}")), latest)
 
 
 def _sample_states(calls: DataFrame, flush_seconds: int) -> DataFrame:
@@ -134,7 +128,7 @@ def load_arrivals(
     rows: DataFrame,
     projects: DataFrame,
     out_dir: str,
-    source: str,
+    source: str = DEFAULT_SOURCE,
     flush_seconds: int = FLUSH_SECONDS,
     days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
@@ -145,13 +139,12 @@ def load_arrivals(
     report. Keep `flush_seconds` the same for one output folder.
     """
     spark, store = rows.sparkSession, STORES[family]
-    table = AppendTable(spark, f"{out_dir}/loaded/{family}", by_day=True)
+    table = AppendTable(spark, f"{out_dir}/loaded/{family}", split_by="day")
     samples = sample_table(spark, f"{out_dir}/loaded/samples")
     report = KeyedTable(spark, f"{out_dir}/load_reports/{family}", _LOAD)
-    days = {"day": utc_day("recorded_at"), "load_day": utc_day("received_at")}
-    entries = store.entries(rows, projects).withColumns(days)
-    for arrived in _arrival_ranges(rows, days_per_commit):
-        _add(table, entries, source, arrived)
+    entries = store.entries(identified(rows, Load(source)), projects).withColumn("load_day", utc_day("received_at"))
+    for days in in_commits(arrival_days(rows), days_per_commit):
+        _add(table, entries, source, arrived_on(days))
         if store.sampled:
             _catch_up(samples, table, lambda new: merge_calls(samples, new, flush_seconds))
     _catch_up(report, table, lambda new: _load_report(store, on_days_of(table.read(), new), flush_seconds))
@@ -159,13 +152,17 @@ def load_arrivals(
 
 
 def telemetry_incremental_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, flush_seconds: int = FLUSH_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    flush_seconds: int = FLUSH_SECONDS,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Add each day's arrivals to the stored metrics, readings and samples, and report every load."""
     out, projects = output_folder(spark, out_dir), read_projects(spark, data_dir)
-    source = StoragePath(spark, data_dir).qualified()
-    loads = [
-        partial(load_arrivals, family, read_input(spark, data_dir, family), projects, out, source, flush_seconds)
-        for family in STORES
-    ]
-    return reduce(DataFrame.union, concurrently(spark, loads))
+
+    def load(family: str) -> DataFrame:
+        with unseen_input(spark, data_dir, family, f"{out}/seen_files/loaded/{family}", Load(source)) as rows:
+            return load_arrivals(family, rows, projects, out, source, flush_seconds)
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(load, family) for family in STORES]))

@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.times import utc_day
 from telemill.operators.changes.log import merge_changes
-from telemill.operators.errors.events import store_events
-from telemill.operators.latency.samples import flush_samples
-from telemill.operators.metrics.business import flush_metrics
-from telemill.operators.metrics.hosts import flush_readings
+from telemill.operators.errors.events import error_event_build
+from telemill.operators.latency.samples import performance_sample_flush
+from telemill.operators.metrics.business import custom_metric_flush
+from telemill.operators.metrics.hosts import infrastructure_metric_flush
 from telemill.operators.settings import ENVIRONMENT_ENABLED, FLUSH_SECONDS, KEEPS_BREADCRUMBS, with_settings
-from telemill.operators.traces.export import export_slow_traces
+from telemill.operators.traces.export import slow_trace_export
 from telemill.operators.traces.spans import SLOW_TRACE_MS
 from telemill.operators.trails.entries import TRAIL_LENGTH
-from telemill.operators.trails.persist import store_trails
+from telemill.operators.trails.persist import breadcrumb_trail_persist
 from telemill.plans.columns import aggregate
 from telemill.session import concurrently, output_folder
 from telemill.sources.inputs import check_inputs, read_input, read_projects
-from telemill.sources.loads import input_load
+from telemill.sources.loads import DEFAULT_SOURCE, input_version
 from telemill.sources.schemas import EVENT_TIMES
 from telemill.sources.tables import Table
 
@@ -34,10 +34,10 @@ VERDICTS = ("unknown_project", "disabled", "switched_off", "accepted")
 
 @dataclass(frozen=True)
 class Family:
-    """An input table, its gate, and its job, which applies that gate to the rows that it is given.
+    """An input table, its gate, and its job, which applies that gate itself.
 
-    The job is called with the table, the projects, the tables in `also_reads` and the output folder,
-    and with the `load` and those of the run's settings for which it has a parameter.
+    The job is called with the session, the input and the output folder, and with those of the run's
+    settings for which it has a parameter.
     """
 
     name: str
@@ -48,14 +48,20 @@ class Family:
     switch: str = "true"
 
 
+def _merge_changes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    merge_changes(read_input(spark, data_dir, "change_records"), read_projects(spark, data_dir), out_dir)
+
+
 FAMILIES = (
-    Family("error_captures", store_events, also_reads=("breadcrumbs", "user_switches"), copy_id="capture_id"),
-    Family("breadcrumbs", store_trails, copy_id="crumb_id", environment_test="true", switch=KEEPS_BREADCRUMBS),
-    Family("timings", flush_samples, switch="track_performance"),
-    Family("metric_captures", flush_metrics),
-    Family("host_readings", flush_readings),
-    Family("spans", export_slow_traces, switch="track_tracing"),
-    Family("change_records", merge_changes),
+    Family("error_captures", error_event_build, also_reads=("breadcrumbs", "user_switches"), copy_id="capture_id"),
+    Family(
+        "breadcrumbs", breadcrumb_trail_persist, copy_id="crumb_id", environment_test="true", switch=KEEPS_BREADCRUMBS
+    ),
+    Family("timings", performance_sample_flush, switch="track_performance"),
+    Family("metric_captures", custom_metric_flush),
+    Family("host_readings", infrastructure_metric_flush),
+    Family("spans", slow_trace_export, switch="track_tracing"),
+    Family("change_records", _merge_changes),
 )
 
 
@@ -80,22 +86,18 @@ def account_for_rows(family: Family, rows: DataFrame, projects: DataFrame) -> Da
 
 
 def _run_family(
-    spark: SparkSession, data_dir: str, out_dir: str, run_dir: str, days: list[date], settings: dict, family: Family
+    spark: SparkSession, data_dir: str, out_dir: str, run_dir: str, settings: dict, family: Family
 ) -> DataFrame:
     """Run the family unless its counts are there: they are written last and mark it as finished.
 
     Their folder is named after the input files and settings, so a mark holds for nothing else.
     """
-    load, *others = (input_load(spark, data_dir, name, days) for name in (family.name, "projects", *family.also_reads))
-    covered = repr([load.name, *(other.name for other in others), days, settings])
+    covered = repr([input_version(spark, data_dir, [family.name, "projects", *family.also_reads]), settings])
     counts = Table(spark, f"{run_dir}/finished/{family.name}/{hashlib.sha256(covered.encode()).hexdigest()[:16]}")
     if not counts.exists():
-        rows, projects = read_input(spark, data_dir, family.name), read_projects(spark, data_dir)
         parameters = inspect.signature(family.job).parameters
-        options = {name: value for name, value in (settings | {"load": load}).items() if name in parameters}
-        also_read = (read_input(spark, data_dir, name) for name in family.also_reads)
-        family.job(rows, projects, *also_read, out_dir, **options)
-        counts.write(account_for_rows(family, rows, projects))
+        family.job(spark, data_dir, out_dir, **{name: settings[name] for name in settings.keys() & parameters})
+        counts.write(account_for_rows(family, read_input(spark, data_dir, family.name), read_projects(spark, data_dir)))
     return counts.read()
 
 
@@ -108,18 +110,20 @@ def telemetry_daily_run(
     flush_seconds: int = FLUSH_SECONDS,
     threshold_ms: float = SLOW_TRACE_MS,
     trail_length: int = TRAIL_LENGTH,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Run the job of every telemetry family, and report what became of every input row.
 
     Nothing is written unless all inputs match their schemas. Families run side by side. Starting a
     run of the same `run_name` again redoes only the families that are unfinished or whose input has
-    changed. Samples, metrics, readings and slow traces of `days` are replaced; those of others added.
+    changed. Samples, metrics, readings and slow traces of `days` are replaced. Of other days, what
+    `source` has not offered before is added.
     """
     tables = {"projects", *(name for family in FAMILIES for name in (family.name, *family.also_reads))}
     check_inputs(spark, data_dir, sorted(tables))
     out = output_folder(spark, out_dir)
     run_dir = f"{out}/runs/{run_name}"
     settings = {"flush_seconds": flush_seconds, "threshold_ms": threshold_ms, "trail_length": trail_length}
-    run = partial(_run_family, spark, data_dir, out, run_dir, sorted(days), settings)
+    run = partial(_run_family, spark, data_dir, out, run_dir, settings | {"days": sorted(days), "source": source})
     counts = concurrently(spark, [partial(run, family) for family in FAMILIES])
     return Table(spark, f"{run_dir}/report").write(reduce(DataFrame.union, counts)).read()

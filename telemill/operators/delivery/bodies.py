@@ -178,7 +178,7 @@ def ingest_bodies(requests: DataFrame, out_dir: str) -> DataFrame:
         writes, quarantined = {}, refusals(bodies)
         for name, endpoint in ENDPOINTS.items():
             items = unpack_items(bodies, endpoint)
-            table = KeyedTable(spark, f"{out_dir}/received/{name}", item_key, by_day=True)
+            table = KeyedTable(spark, f"{out_dir}/received/{name}", item_key, split_by="day")
             writes[table] = items.where("storable").drop("endpoint", "item", "storable")
             quarantined = quarantined.union(skipped(items))
         write_all({quarantine: quarantined, **writes, receipts: _receipts(bodies)})

@@ -14,8 +14,8 @@ from telemill.functions.times import utc_day
 from telemill.plans.columns import compute_once
 from telemill.plans.ranking import drop_copies
 from telemill.session import output_folder
-from telemill.sources.inputs import read_input
-from telemill.sources.loads import input_load
+from telemill.sources.days import day_names, on_days
+from telemill.sources.loads import Load, unseen_input
 from telemill.sources.schemas import USER
 from telemill.sources.tables import DailyTable, Table
 
@@ -54,6 +54,18 @@ def from_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_documents(captures: DataFrame, out_dir: str, load: Load = Load()) -> None:
+    """Add the captures that the store lacks. A copy has the day of its original, so only those days are read."""
+    store = DailyTable(captures.sparkSession, f"{out_dir}/event_documents", load.replaced_days, text=True)
+    if store.exists():
+        days = day_names(captures.select(utc_day("occurred_at").alias("day")))
+        if not days and not load.days:
+            return
+        stored = from_documents(on_days(store.read(), days - load.replaced_days))
+        captures = captures.join(stored.select("document.capture_id"), "capture_id", "left_anti")
+    store.write(to_documents(bare_events(captures)))
+
+
 def read_event_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """The readable documents of the store. Unreadable lines are set aside in its quarantine."""
     lines = from_documents(Table(spark, f"{out_dir}/event_documents").read())
@@ -67,10 +79,9 @@ def event_store_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Collection[date] = ()
 ) -> DataFrame:
     """Write captures to the JSON event store, and return what is read back from it."""
-    out = output_folder(spark, out_dir)
-    documents = to_documents(bare_events(read_input(spark, data_dir, "error_captures")))
-    load = input_load(spark, data_dir, "error_captures", days)
-    DailyTable(spark, f"{out}/event_documents", load, text=True).write(documents)
+    out, load = output_folder(spark, out_dir), Load(days=days)
+    with unseen_input(spark, data_dir, "error_captures", f"{out}/seen_files/event_documents", load) as captures:
+        store_documents(captures, out, load)
     return read_event_store(spark, out).selectExpr(
         "capture_id",
         "document_keys",

@@ -31,7 +31,7 @@ _CRASH_FIELDS = {"signal_number": "INT", "crashed_at": "TIMESTAMP"}
 
 def event_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The table of finished events, shared by captured errors and recovered crashes."""
-    return KeyedTable(spark, f"{out_dir}/events", ["source", "source_id"], by_day=True)
+    return KeyedTable(spark, f"{out_dir}/events", ["source", "source_id"], split_by="day")
 
 
 def as_event_rows(events: DataFrame, source: str, id_column: str) -> DataFrame:

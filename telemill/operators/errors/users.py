@@ -16,10 +16,11 @@ from telemill.plans.columns import aggregate
 from telemill.plans.components import connected_components
 from telemill.plans.joins import lookup
 from telemill.plans.ordered import as_of, running
-from telemill.session import output_folder
+from telemill.session import materialize_as_table, output_folder
+from telemill.sources.days import day_names, on_days
 from telemill.sources.inputs import read_input
-from telemill.sources.loads import input_load
-from telemill.sources.tables import DailyTable
+from telemill.sources.loads import Load, unseen_input
+from telemill.sources.tables import DailyTable, write_all
 
 # The greatest of these up to a time is the switch that is in force.
 SWITCH = "struct(switched_at, switch_id, new_user)"
@@ -42,18 +43,31 @@ def with_user(captures: DataFrame, switches: DataFrame, *columns: str) -> DataFr
     return signed_in.withColumn("user", user).drop("signed_in_user")
 
 
-def daily_user_summaries(captures: DataFrame, switches: DataFrame) -> DataFrame:
-    """Per project, class and day: the events, and a mergeable sketch of their users' hashed ids."""
-    return aggregate(
-        with_user(captures, switches, "project_id", "exception_class"),
-        ["project_id", "exception_class", utc_day("occurred_at").alias("day")],
-        "count(*) AS event_count",
-        f"{distinct_sketch.sql('user.id')} AS users",
-    )
+def store_user_summaries(captures: DataFrame, switches: DataFrame, out_dir: str, load: Load = Load()) -> DataFrame:
+    """Keep, per project, class and day, the events and a mergeable sketch of their users; return all days.
+
+    The captures counted so far are kept beside them, with hashed users, so that none counts twice.
+    """
+    spark, group = captures.sparkSession, ["project_id", "exception_class", "day"]
+    users = with_user(captures, switches, "project_id", "exception_class").withColumn("day", utc_day("occurred_at"))
+    hashed = users.selectExpr("capture_id", *group, "IF(user.id IS NULL, NULL, xxhash64(user.id)) AS user_hash")
+    added = whole_days = materialize_as_table(hashed)
+    days = day_names(added) | load.replaced_days
+    counted = DailyTable(spark, f"{out_dir}/journals/affected_users", load.replaced_days)
+    summaries = DailyTable(spark, f"{out_dir}/affected_user_summaries", days)
+    if counted.exists():
+        if not days:
+            return summaries.read()
+        stored = on_days(counted.read(), days - load.replaced_days)
+        added = added.join(stored, "capture_id", "left_anti")
+        whole_days = stored.unionByName(added)
+    sketched = aggregate(whole_days, group, "count(*) AS event_count", f"{distinct_sketch.sql('user_hash')} AS users")
+    write_all({summaries: sketched, counted: added})
+    return summaries.read()
 
 
 def trailing_week_users(summaries: DataFrame) -> DataFrame:
-    """Estimate from `daily_user_summaries` the users of each day, and of the week that it ends."""
+    """Estimate from the daily summaries the users of each day, and of the week that it ends."""
     spread = summaries.selectExpr("*", "explode(sequence(0, 6)) AS days_later")
     return aggregate(
         spread,
@@ -99,10 +113,10 @@ def approx_affected_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Collection[date] = ()
 ) -> DataFrame:
     """Estimated users per error class, by day and trailing week, from stored mergeable summaries."""
-    captures, switches = read_input(spark, data_dir, "error_captures"), read_input(spark, data_dir, "user_switches")
-    load = input_load(spark, data_dir, "error_captures", days)
-    summaries = DailyTable(spark, f"{output_folder(spark, out_dir)}/affected_user_summaries", load)
-    return trailing_week_users(summaries.write(daily_user_summaries(captures, switches)).read())
+    out, load = output_folder(spark, out_dir), Load(days=days)
+    switches, record = read_input(spark, data_dir, "user_switches"), f"{out}/seen_files/affected_user_summaries"
+    with unseen_input(spark, data_dir, "error_captures", record, load) as captures:
+        return trailing_week_users(store_user_summaries(captures, switches, out, load))
 
 
 def affected_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

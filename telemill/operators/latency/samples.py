@@ -18,9 +18,10 @@ from telemill.plans.columns import aggregate
 from telemill.session import materialize, output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.days import on_days_of
-from telemill.sources.inputs import read_input, read_projects
-from telemill.sources.loads import Load, input_load
-from telemill.sources.tables import DailyTable, KeyedTable, write_all
+from telemill.sources.inputs import read_projects
+from telemill.sources.journal import identified, take_in
+from telemill.sources.loads import DEFAULT_SOURCE, Load, unseen_input
+from telemill.sources.tables import KeyedTable, read_table
 
 SAMPLE = ("project_id", "environment", "release_version", "transaction_name", "period_started_at", "period_ended_at")
 # What a sample says about its calls.
@@ -58,7 +59,7 @@ def tally_samples(timings: DataFrame, projects: DataFrame, flush_seconds: int =
 
 def sample_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table in which each sample stays one row, however many loads add to it."""
-    return KeyedTable(spark, path, SAMPLE, by_day=True)
+    return KeyedTable(spark, path, SAMPLE, split_by="day")
 
 
 def merge_calls(stored: KeyedTable, calls: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
@@ -79,25 +80,26 @@ def merge_calls(stored: KeyedTable, calls: DataFrame, flush_seconds: int = FLUSH
 
 
 def flush_samples(
-    timings: DataFrame, projects: DataFrame, out_dir: str, load: Load, flush_seconds: int = FLUSH_SECONDS
+    timings: DataFrame, projects: DataFrame, out_dir: str, load: Load = Load(), flush_seconds: int = FLUSH_SECONDS
 ) -> DataFrame:
     """Write the samples as a table and as a JSON batch per project and minute; return the table.
 
-    JSON has no NaN or infinity, so a sample with such a sum is in the table only. Calls that come
-    in a later load give their minute a further sample, which adds up with the first.
+    JSON has no NaN or infinity, so a sample with such a sum is in the table only. The days of the
+    calls are tallied anew, with the calls that earlier loads brought for them.
     """
-    spark = timings.sparkSession
-    tallies = tally_samples(timings, projects, flush_seconds)
-    samples = materialize(tallies.withColumn("day", utc_day("period_started_at")))
     item = f"""to_json(struct(transaction_name, environment, {or_json_null.sql("release_version")} AS release,
         {format_seconds.sql("period_started_at")} AS period_started_at,
         {format_seconds.sql("period_ended_at")} AS period_ended_at,
         request_count, duration_sum_ms, max_duration_ms, histogram)) AS item"""
-    items = samples.where(is_finite("duration_sum_ms")).selectExpr("*", item)
-    batches = pack_batches(items, ["project_id", "period_started_at"], "samples", load)
-    table = DailyTable(spark, f"{out_dir}/performance_samples", load)
-    write_all({DailyTable(spark, f"{out_dir}/batches/performance_samples", load): batches, table: samples})
-    return table.read()
+
+    def derive(calls: DataFrame) -> dict[str, DataFrame]:
+        samples = materialize(_tally(calls, flush_seconds).withColumn("day", utc_day("period_started_at")))
+        items = samples.where(is_finite("duration_sum_ms")).selectExpr("*", item)
+        batches = pack_batches(items, ["project_id", "period_started_at"], "samples")
+        return {f"{out_dir}/batches/performance_samples": batches, f"{out_dir}/performance_samples": samples}
+
+    take_in(tracked_calls(identified(timings, load), projects), f"{out_dir}/journals/timings", load, derive)
+    return read_table(timings.sparkSession, f"{out_dir}/performance_samples")
 
 
 def performance_sample_flush(
@@ -106,8 +108,10 @@ def performance_sample_flush(
     out_dir: str | None = None,
     days: Collection[date] = (),
     flush_seconds: int = FLUSH_SECONDS,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Tally timed calls into per-minute samples with count, sum, maximum and histogram."""
-    timings = read_input(spark, data_dir, "timings", spread=True)
-    projects, load = read_projects(spark, data_dir), input_load(spark, data_dir, "timings", days)
-    return flush_samples(timings, projects, output_folder(spark, out_dir), load, flush_seconds).drop("day")
+    out, load = output_folder(spark, out_dir), Load(source, days)
+    record = f"{out}/seen_files/performance_samples"
+    with unseen_input(spark, data_dir, "timings", record, load, settings=flush_seconds, spread=True) as timings:
+        return flush_samples(timings, read_projects(spark, data_dir), out, load, flush_seconds).drop("day")

@@ -15,34 +15,35 @@ from telemill.plans.columns import aggregate, compute_once
 from telemill.session import output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
-from telemill.sources.loads import Load, input_load
-from telemill.sources.tables import DailyTable, write_all
+from telemill.sources.journal import identified, take_in
+from telemill.sources.loads import DEFAULT_SOURCE, Load, unseen_input
 
 _FLUSH = ["project_id", "install_id", "flush_minute"]
 
 
 def flush_metrics(
-    captures: DataFrame, projects: DataFrame, out_dir: str, load: Load, flush_seconds: int = FLUSH_SECONDS
+    captures: DataFrame, projects: DataFrame, out_dir: str, load: Load = Load(), flush_seconds: int = FLUSH_SECONDS
 ) -> DataFrame:
-    """Write valid entries as a table and as JSON batches, quarantine the rest, and sum up each flush."""
-    spark = captures.sparkSession
-    checked = compute_once(enabled(captures, projects), value=metric_value("value_text")).withColumns(
-        {"flush_minute": period_start("recorded_at", length=flush_seconds * SECOND), "day": utc_day("recorded_at")}
-    )
-    entries = checked.where("value IS NOT NULL").drop("value_text")
-    dropped = checked.where("value IS NULL").selectExpr(*captures.columns, "'not_a_finite_number' AS reason", "day")
+    """Write valid entries as a table and as JSON batches, quarantine the rest, and sum up each stored flush."""
     item = f"""to_json(struct(metric_name, value, environment, {or_json_null.sql("release_version")} AS release,
         {format_seconds.sql("recorded_at")} AS recorded_at)) AS item"""
-    batches = pack_batches(entries.selectExpr("*", item), _FLUSH, "metrics", load)
-    write_all(
-        {
-            DailyTable(spark, f"{out_dir}/quarantine/metric_captures", load): dropped,
-            DailyTable(spark, f"{out_dir}/batches/custom_metrics", load): batches,
-            DailyTable(spark, f"{out_dir}/custom_metrics", load): entries,
+
+    def checked(rows: DataFrame) -> DataFrame:
+        valued = compute_once(rows.drop("row_digest"), value=metric_value("value_text"))
+        return valued.withColumn("flush_minute", period_start("recorded_at", length=flush_seconds * SECOND))
+
+    def derive(rows: DataFrame) -> dict[str, DataFrame]:
+        entries = checked(rows).where("value IS NOT NULL").drop("value_text")
+        dropped = checked(rows).where("value IS NULL").drop("value", "flush_minute")
+        return {
+            f"{out_dir}/quarantine/metric_captures": dropped.selectExpr("*", "'not_a_finite_number' AS reason"),
+            f"{out_dir}/batches/custom_metrics": pack_batches(entries.selectExpr("*", item), _FLUSH, "metrics"),
+            f"{out_dir}/custom_metrics": entries,
         }
-    )
+
+    accepted = enabled(identified(captures, load), projects)
     return aggregate(
-        checked,
+        checked(take_in(accepted, f"{out_dir}/journals/metric_captures", load, derive)),
         _FLUSH,
         "count(value) AS entry_count",
         "count_if(value IS NULL) AS dropped_count",
@@ -72,11 +73,13 @@ def custom_metric_flush(
     out_dir: str | None = None,
     days: Collection[date] = (),
     flush_seconds: int = FLUSH_SECONDS,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Validate and store business metrics, packed into one batch per install and minute."""
-    captures = read_input(spark, data_dir, "metric_captures")
-    load = input_load(spark, data_dir, "metric_captures", days)
-    return flush_metrics(captures, read_projects(spark, data_dir), output_folder(spark, out_dir), load, flush_seconds)
+    out, load = output_folder(spark, out_dir), Load(source, days)
+    record = f"{out}/seen_files/custom_metrics"
+    with unseen_input(spark, data_dir, "metric_captures", record, load, settings=flush_seconds) as captures:
+        return flush_metrics(captures, read_projects(spark, data_dir), out, load, flush_seconds)
 
 
 def metric_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ from telemill.plans.ordered import as_of, running
 from telemill.session import output_folder
 from telemill.sources.batches import pack_batches
 from telemill.sources.inputs import read_input, read_projects
-from telemill.sources.loads import Load, input_load
-from telemill.sources.tables import DailyTable, write_all
+from telemill.sources.journal import identified, take_in
+from telemill.sources.loads import DEFAULT_SOURCE, Load, unseen_input
+from telemill.sources.tables import read_table
 
 SERIES = ("project_id", "host", "metric_name")
 LOAD_METRICS = ("cpu", "memory", "disk")
@@ -48,33 +49,29 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 
 def flush_readings(
-    readings: DataFrame, projects: DataFrame, out_dir: str, load: Load, flush_seconds: int = FLUSH_SECONDS
+    readings: DataFrame, projects: DataFrame, out_dir: str, load: Load = Load(), flush_seconds: int = FLUSH_SECONDS
 ) -> DataFrame:
     """Write valid readings as a table and as JSON batches and quarantine the rest; return the table."""
-    spark = readings.sparkSession
-    accepted = enabled(readings, projects).withColumn("day", utc_day("recorded_at"))
-    dropped = accepted.where(f"NOT ({_HAS_HOST} AND {_HAS_READING})").selectExpr(
-        "*", f"IF({_HAS_HOST}, 'not_a_finite_number', 'no_host') AS reason"
-    )
-    valid = valid_readings(accepted).select(
-        *SERIES, period_start("recorded_at", length=SECOND).alias("recorded_at"), "reading", "install_id", "day"
-    )
-    items = valid.selectExpr(
-        "*",
-        f"{period_start.sql('recorded_at', length=flush_seconds * SECOND)} AS flush_minute",
-        f"""to_json(struct(metric_name, reading AS value, host AS hostname,
-            {format_seconds.sql("recorded_at")} AS recorded_at)) AS item""",
-    )
-    batches = pack_batches(items, ["project_id", "install_id", "flush_minute"], "metrics", load)
-    table = DailyTable(spark, f"{out_dir}/infrastructure_metrics", load)
-    write_all(
-        {
-            DailyTable(spark, f"{out_dir}/quarantine/host_readings", load): dropped,
-            DailyTable(spark, f"{out_dir}/batches/infrastructure_metrics", load): batches,
-            table: valid,
+    minute = f"{period_start.sql('recorded_at', length=flush_seconds * SECOND)} AS flush_minute"
+    item = f"""to_json(struct(metric_name, reading AS value, host AS hostname,
+        {format_seconds.sql("recorded_at")} AS recorded_at)) AS item"""
+
+    def derive(rows: DataFrame) -> dict[str, DataFrame]:
+        dropped = rows.where(f"NOT ({_HAS_HOST} AND {_HAS_READING})").selectExpr(
+            "*", f"IF({_HAS_HOST}, 'not_a_finite_number', 'no_host') AS reason"
+        )
+        second = period_start("recorded_at", length=SECOND).alias("recorded_at")
+        valid = valid_readings(rows).select(*SERIES, second, "reading", "install_id", "input_file", "day")
+        flush = ["project_id", "install_id", "flush_minute"]
+        batches = pack_batches(valid.selectExpr("*", minute, item), flush, "metrics")
+        return {
+            f"{out_dir}/quarantine/host_readings": dropped.drop("row_digest"),
+            f"{out_dir}/batches/infrastructure_metrics": batches,
+            f"{out_dir}/infrastructure_metrics": valid,
         }
-    )
-    return table.read()
+
+    take_in(enabled(identified(readings, load), projects), f"{out_dir}/journals/host_readings", load, derive)
+    return read_table(readings.sparkSession, f"{out_dir}/infrastructure_metrics")
 
 
 def roll_up_hours(readings: DataFrame) -> DataFrame:
@@ -138,12 +135,14 @@ def infrastructure_metric_flush(
     out_dir: str | None = None,
     days: Collection[date] = (),
     flush_seconds: int = FLUSH_SECONDS,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Validate host readings, give each its host name and store them one by one."""
-    readings, projects = read_input(spark, data_dir, "host_readings"), read_projects(spark, data_dir)
-    load = input_load(spark, data_dir, "host_readings", days)
-    stored = flush_readings(readings, projects, output_folder(spark, out_dir), load, flush_seconds)
-    return stored.drop("install_id", "day")
+    out, load = output_folder(spark, out_dir), Load(source, days)
+    record = f"{out}/seen_files/infrastructure_metrics"
+    with unseen_input(spark, data_dir, "host_readings", record, load, settings=flush_seconds) as readings:
+        stored = flush_readings(readings, read_projects(spark, data_dir), out, load, flush_seconds)
+    return stored.select(*SERIES, "recorded_at", "reading")
 
 
 def host_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def upload_reports(files: DataFrame, projects: DataFrame, attempts: DataFrame, o
     write_all(
         {
             KeyedTable(spark, f"{out_dir}/quarantine/reports", ["file_id"]): reports.where("fate = 'corrupt'"),
-            KeyedTable(spark, f"{out_dir}/outgoing_events", ["file_id"], by_day=True): outgoing,
+            KeyedTable(spark, f"{out_dir}/outgoing_events", ["file_id"], split_by="day"): outgoing,
             pending: _still_pending(reports, pending).select(*files.columns),
         }
     )

@@ -22,9 +22,10 @@ from telemill.plans.columns import aggregate, compute_once
 from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group, top_per_group
 from telemill.session import materialize, output_folder
+from telemill.sources.days import day_names, on_days
 from telemill.sources.inputs import read_input, read_projects
-from telemill.sources.loads import Load, input_load
-from telemill.sources.tables import DailyTable, write_all
+from telemill.sources.loads import DEFAULT_SOURCE, Load, unseen_input
+from telemill.sources.tables import DailyTable, Table, write_all
 
 
 def traced_spans(spans: DataFrame, projects: DataFrame) -> DataFrame:
@@ -87,6 +88,7 @@ def _make_sendable(kept: DataFrame) -> DataFrame:
         "environment",
         "release_version",
         "data",
+        "record_id",
         "day",
     )
 
@@ -102,17 +104,37 @@ def flow_documents(exported: DataFrame) -> DataFrame:
     return flows.select("day", *FLOW, document.alias("value"))
 
 
+def _merge_flows(stored: DataFrame, exported: DataFrame, offered: DataFrame) -> DataFrame:
+    """Stored and exported flows as one: a span that is in both counts once, and positions are given anew.
+
+    A stored flow goes if its root is `offered` again but not exported, as when an earlier finish turns up.
+    """
+    row = [*FLOW, "span_id", "record_id"]
+    others = lookup(stored, exported, row, "left_anti")
+    revoked = lookup(others.where("position = 0"), offered.where("is_root").select(*row), row, "left_semi")
+    spans = exported.unionByName(lookup(others, revoked.select(*FLOW), FLOW, "left_anti"))
+    unplaced = spans.selectExpr("*", "position = 0 AS is_root").drop("position", "day")
+    return finished_flows(unplaced).select(*exported.columns)
+
+
 def export_slow_traces(
-    spans: DataFrame, projects: DataFrame, out_dir: str, load: Load, threshold_ms: float = SLOW_TRACE_MS
+    spans: DataFrame, projects: DataFrame, out_dir: str, load: Load = Load(), threshold_ms: float = SLOW_TRACE_MS
 ) -> DataFrame:
     """Write the slow flows as a span table and as JSON documents; return the table.
 
-    A flow is made of the spans of one load. For spans that straggle, see `start_trace_assembly`.
+    A flow that is stored already gains the spans that it lacked, and is never written twice. Its root
+    must be in the same load as these; for spans that straggle, see `start_trace_assembly`.
     """
     spark = spans.sparkSession
     exported = materialize(_make_sendable(keep_slow_flows(traced_spans(spans, projects), threshold_ms)))
-    table = DailyTable(spark, f"{out_dir}/slow_spans", load)
-    write_all({DailyTable(spark, f"{out_dir}/batches/spans", load): flow_documents(exported), table: exported})
+    table, days = Table(spark, f"{out_dir}/slow_spans"), day_names(exported) | load.replaced_days
+    if table.exists():
+        days |= day_names(table.read(among=spans.where("is_root").select(*FLOW)))
+        if not days:
+            return table.read()
+        exported = materialize(_merge_flows(on_days(table.read(), days - load.replaced_days), exported, spans))
+    documents = DailyTable(spark, f"{out_dir}/batches/spans", days)
+    write_all({documents: flow_documents(exported), DailyTable(spark, table.path, days): exported})
     return table.read()
 
 
@@ -146,9 +168,11 @@ def slow_trace_export(
     out_dir: str | None = None,
     days: Collection[date] = (),
     threshold_ms: float = SLOW_TRACE_MS,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Assemble spans into finished traces and export the slow ones, bounded and safe to send."""
-    spans, projects = read_input(spark, data_dir, "spans"), read_projects(spark, data_dir)
-    load = input_load(spark, data_dir, "spans", days)
-    exported = export_slow_traces(spans, projects, output_folder(spark, out_dir), load, threshold_ms)
-    return exported.drop("environment", "release_version", "data", "day")
+    out, load = output_folder(spark, out_dir), Load(source, days)
+    record = f"{out}/seen_files/slow_spans"
+    with unseen_input(spark, data_dir, "spans", record, load, settings=float(threshold_ms), together=FLOW) as spans:
+        exported = export_slow_traces(spans, read_projects(spark, data_dir), out, load, threshold_ms)
+    return exported.drop("environment", "release_version", "data", "record_id", "day")

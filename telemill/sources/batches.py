@@ -8,17 +8,14 @@ from pyspark.sql import DataFrame
 
 from telemill.plans.columns import aggregate
 from telemill.plans.ordered import in_order, overall, running
-from telemill.sources.loads import Load
 
 ITEMS_PER_PART = 10_000
 
 
-def pack_batches(
-    items: DataFrame, by: Sequence[str], field: str, load: Load, part_items: int = ITEMS_PER_PART
-) -> DataFrame:
+def pack_batches(items: DataFrame, by: Sequence[str], field: str, part_items: int = ITEMS_PER_PART) -> DataFrame:
     """Pack the JSON texts in `item` into one document per `day` and group, however many there are.
 
-    Gives the group's columns, `day`, `load`, `part` and `value`. A document is its values in the
+    Gives the group's columns, `day`, `part` and `value`. A document is its values in the
     order of their parts, which count from 0 and hold at most `part_items` items each. So it can be
     streamed to its receiver, and no task ever holds a large one whole.
     """
@@ -34,4 +31,4 @@ def pack_batches(
         f"array_join(flatten(sort_array(collect_list(array_repeat(item, {in_part})))), ',') AS items",
     )
     opening, closing = f"""IF(part = 0, '{{"{field}":[', ',')""", f"IF(total <= (part + 1) * {part_items}, ']}}', '')"
-    return packed.selectExpr(*batch, f"'{load.name}' AS load", "part", f"concat({opening}, items, {closing}) AS value")
+    return packed.selectExpr(*batch, "part", f"concat({opening}, items, {closing}) AS value")

@@ -1,16 +1,47 @@
-"""Reading only those days of a table that new rows touch."""
+"""Reading only those days of a table that new rows touch.
+
+Days are passed around as numbers or as text, because a wrong clock can exceed Python's dates.
+"""
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemill.functions.times import DAY, period_number, utc_day
+
 
-def day_numbers(rows: DataFrame) -> list[int]:
-    """The distinct values of `day` in order, as days since the epoch: a wrong clock can exceed Python's dates."""
-    return sorted(number for (number,) in rows.select(F.unix_date("day")).distinct().collect())
+def day_names(rows: DataFrame) -> set[str]:
+    """The distinct values of `day`, like 2026-03-02."""
+    return {name for (name,) in rows.selectExpr("string(day)").distinct().collect()}
+
+
+def on_days(stored: DataFrame, days: Collection[str]) -> DataFrame:
+    """The part of `stored` whose `day` is named. The folders of other days are not read."""
+    return stored.where(F.col("day").cast("string").isin(sorted(days)))
 
 
 def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of `stored` whose `day` occurs in `rows`. The folders of other days are not read."""
-    return stored.where(F.unix_date("day").isin(day_numbers(rows)))
+    """The part of `stored` whose `day` occurs in `rows`."""
+    return on_days(stored, day_names(rows))
+
+
+def arrival_days(rows: DataFrame, time: str = "received_at") -> list[int]:
+    """The UTC days on which rows arrived, in order, as days since the epoch."""
+    return sorted(number for (number,) in rows.select(F.unix_date(utc_day(time))).distinct().collect())
+
+
+def arrived_on(days: Sequence[int], time: str = "received_at") -> str:
+    """SQL for whether a row arrived on one of the ordered `days`, with a range that a scan can skip files by."""
+    if not days:
+        return "false"
+    return f"""{time} >= timestamp_micros({days[0] * DAY}) AND {time} < timestamp_micros({(days[-1] + 1) * DAY})
+        AND {period_number.sql(time, length=DAY)} IN ({", ".join(map(str, days))})"""
+
+
+def in_commits(days: Sequence[int], days_per_commit: int) -> list[Sequence[int]]:
+    """A backlog of `days` in portions, oldest first. Without any there is one empty portion, to create tables."""
+    return list(itertools.batched(days, days_per_commit)) or [()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -43,14 +42,6 @@ class StoragePath:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def data_files(self) -> Iterator[tuple[int, str, int]]:
-        """The time of change, path and size of the file, or of each file below the folder that is not hidden."""
-        entries = self._system.listFiles(self._path, True)
-        while entries.hasNext():
-            entry = entries.next()
-            if not entry.getPath().getName().startswith(("_", ".")):
-                yield entry.getModificationTime(), entry.getPath().toString(), entry.getLen()
-
     def remove(self) -> None:
         """Delete the file, or the folder with all that is in it."""
         if not self._system.delete(self._path, True) and self.exists():

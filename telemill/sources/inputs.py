@@ -14,19 +14,27 @@ from telemill.sources.schemas import INPUT_SCHEMAS
 MAX_BROADCAST_SETTINGS_BYTES = 16 << 20
 # Below the first size, spreading rows costs more than it gains; above the second, files split well.
 SPREAD_BYTES = range(512 << 10, 256 << 20)
+INPUT_FILE = "STRUCT<path: STRING, size: BIGINT, modified_at: TIMESTAMP>"
+
+_OWN_FILE = """struct(_metadata.file_path AS path, _metadata.file_size AS size,
+    _metadata.file_modification_time AS modified_at) AS input_file"""
 
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, with_file: bool = False
+) -> DataFrame:
+    """Read an input table with its declared schema, and if `with_file` each row's `input_file`.
 
     `spread` is for jobs that do heavy work per row: a small table with fewer files than there
     are cores is dealt out over them first. A large table is never shuffled for this.
     """
     rows = configure(spark).read.schema(INPUT_SCHEMAS[name]).parquet(_path(data_dir, name))
+    if with_file:
+        rows = rows.selectExpr("*", _OWN_FILE)
     if spread:
         files, cores = StoragePath(spark, _path(data_dir, name)), spark.sparkContext.defaultParallelism
         if files.size() in SPREAD_BYTES and files.file_count() < cores:
@@ -34,6 +42,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return rows
 
 
+def list_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One row per `input_file` of a table. No file is opened."""
+    return configure(spark).read.format("binaryFile").load(_path(data_dir, name)).selectExpr(_OWN_FILE)
+
+
 def read_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project settings, marked for broadcast if their measured size allows it."""
     projects = read_input(spark, data_dir, "projects")

@@ -1,55 +1,91 @@
-"""What a run took in, so that tables can tell a repeated run from one with new rows."""
+"""Which input a run has to look at: that of the files which no earlier run has seen.
+
+This only saves work. Whether a row is new is decided by the row, as in `journal`, so a file that
+is renamed, compacted or back-dated is read again but adds nothing.
+"""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from telemill.plans.joins import lookup
+from telemill.session import materialize_as_table
+from telemill.sources.days import arrival_days, arrived_on
+from telemill.sources.inputs import list_input, read_input
+from telemill.sources.tables import AppendTable
 
-from pyspark.sql import SparkSession
+DEFAULT_SOURCE = "default"
 
-from telemill.sources.files import StoragePath
+# A scan can skip files only by constants, so it is told the lanes of the new files' names: at most this many.
+_FILE_LANES = 1 << 14
+_LANE = f"pmod(xxhash64(input_file.path), {_FILE_LANES})"
 
 
 @dataclass(frozen=True)
 class Load:
-    """One portion of input, named in letters, digits and underscores.
+    """What a caller says about the input of a run.
 
-    Its rows are added to what is stored, except that they replace the rows of its own earlier runs,
-    those of the loads that it `includes`, and all rows of the UTC `days` that it holds whole.
+    Rows that one `source` offers again are repeats, whatever their files are called; equal rows of
+    different sources all count. `days` are UTC days that the input holds whole: it replaces them.
     """
 
-    name: str
+    source: str = DEFAULT_SOURCE
     days: Collection[date] = ()
-    includes: Collection[str] = ()
-
-    def __post_init__(self) -> None:
-        if not self.name.replace("_", "").isalnum():
-            raise ValueError(f"A load is named in letters, digits and underscores, not {self.name!r}.")
-
-    def replaces(self, stored: str, day: date) -> bool:
-        return stored == self.name or stored in self.includes or day in self.days
 
-    def may_repeat(self, stored: str) -> bool:
-        """Whether it is unknown if this load holds the rows of the `stored` one again."""
-        return False
-
-
-@dataclass(frozen=True)
-class FileLoad(Load):
-    """A load named `<digest of its files' paths>_<digest of their sizes and times>`."""
-
-    def may_repeat(self, stored: str) -> bool:
-        paths = stored.partition("_")[0]
-        return not self.days and any(name.partition("_")[0] == paths for name in self.includes)
-
-
-def input_load(spark: SparkSession, data_dir: str, name: str, days: Collection[date] = ()) -> Load:
-    """The load of an input table's present files. It includes those made when the table had fewer."""
-    paths, versions, names = hashlib.sha256(), hashlib.sha256(), ["no_files"]
-    for modified, path, size in sorted(StoragePath(spark, f"{data_dir}/{name}.parquet").data_files()):
-        paths.update(f"{path}\n".encode())
-        versions.update(f"{modified} {size}\n".encode())
-        names.append(f"{paths.hexdigest()[:12]}_{versions.hexdigest()[:12]}")
-    return FileLoad(names[-1], frozenset(days), frozenset(names))
+    @property
+    def replaced_days(self) -> set[str]:
+        return {str(day) for day in self.days}
+
+
+@contextmanager
+def unseen_input(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    record: str,
+    load: Load,
+    *,
+    settings: object = None,
+    together: Sequence[str] = (),
+    spread: bool = False,
+) -> Iterator[DataFrame]:
+    """The rows of an input table that a job has to look at, each with its `input_file`.
+
+    These are the rows of files that the table at `record` does not list under the same source and
+    `settings`. With them come those of other files that arrived on the same days, which may be equal
+    to them, or else those that share the columns `together`. A load that replaces days gives all rows.
+    The files are recorded once the block has succeeded.
+    """
+    seen = AppendTable(spark, record)
+    run = {"source": F.lit(load.source), "settings": F.lit(repr(settings))}
+    files = list_input(spark, data_dir, name).withColumns(run)
+    rows = read_input(spark, data_dir, name, spread=spread, with_file=True)
+    if not seen.exists():
+        yield rows
+        seen.write(files)
+        return
+
+    files = materialize_as_table(files.join(seen.read(), files.columns, "left_anti"))
+    lanes = [lane for (lane,) in files.selectExpr(_LANE).distinct().collect()]
+    unseen = rows.where(F.expr(_LANE).isin(lanes)).join(files, "input_file", "left_semi")
+    if load.days:
+        yield rows
+    elif together:
+        yield lookup(rows, unseen.select(*together).distinct(), together, "left_semi")
+    else:
+        yield rows.where(arrived_on(arrival_days(unseen)))
+    if lanes:
+        seen.write(files)
+
+
+def input_version(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
+    """A number that changes when any file of the named tables is added, changed or removed."""
+    files = reduce(DataFrame.union, (list_input(spark, data_dir, name) for name in names))
+    return files.selectExpr("coalesce(bit_xor(xxhash64(input_file)), 0)").first()[0]

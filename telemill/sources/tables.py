@@ -16,9 +16,8 @@ import itertools
 import json
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group
 from telemill.session import concurrently
 from telemill.sources.files import StoragePath
-from telemill.sources.loads import Load
 
 # A row of a keyed table in which this column is true takes its key out of the table.
 REMOVED = "_removed"
@@ -49,7 +47,7 @@ class Commit:
         return load is not None and self.last_load is not None and load <= self.last_load
 
 
-def _day_of(folder: str) -> str:
+def _part_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
@@ -57,10 +55,6 @@ def _merges_of(folder: str) -> int:
     return int(folder.split("-")[1])
 
 
-def _load_of(folder: str) -> str:
-    return "".join(folder.partition("/")[0].split("-")[3:])
-
-
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {REMOVED}") if REMOVED in rows.columns else rows
 
@@ -68,17 +62,16 @@ def _present(rows: DataFrame) -> DataFrame:
 class Table:
     """A table that every write replaces whole.
 
-    With `by_day`, files are split by the rows' `day` column. With `text`, rows have one other
-    column, `value`, and are stored as lines.
+    With `split_by`, each value of that column, such as a day, is a part with folders of its own.
+    With `text`, rows have one other column, `value`, and are stored as lines.
     """
 
     key: Sequence[str] = ()
-    _folder_suffix = ""
 
-    def __init__(self, spark: SparkSession, path: str, *, by_day: bool = False, text: bool = False):
+    def __init__(self, spark: SparkSession, path: str, *, split_by: str | None = None, text: bool = False):
         self.spark = spark
         self.path = path
-        self.by_day = by_day
+        self.split_by = split_by
         self.file_format = "text" if text else "parquet"
         self._own_folders: set[str] = set()
 
@@ -119,7 +112,7 @@ class Table:
         """Folders that were replaced, or left by a write that a later one has overtaken."""
         commit = self.last_commit()
         writes = [name for name in self._at(".").names() if "write=" < name < f"write={commit.number + 1:08d}"]
-        present = {folder for write in writes for folder in self._days_in(write) or [write]}
+        present = {folder for write in writes for folder in self._parts_in(write) or [write]}
         return [f"{self.path}/{folder}" for folder in sorted(present - set(commit.folders))]
 
     def remove_own_unused_folders(self) -> None:
@@ -128,8 +121,8 @@ class Table:
             self._at(folder).remove()
             self._own_folders.remove(folder)
 
-    def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
-        """The folders that stay in the table when a run with rows of `days` writes to it."""
+    def _surviving(self, folders: list[str]) -> list[str]:
+        """The folders that stay in the table when it is written to."""
         return []
 
     def _after_write(self) -> None:
@@ -141,15 +134,15 @@ class Table:
     def _commit_file(self, number: int) -> StoragePath:
         return self._at(f"_commits/{number:08d}.json")
 
-    def _days_in(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._at(write).names() if name.startswith("day=")]
+    def _parts_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._at(write).names() if "=" in name]
 
     def _stage(self, before: Commit, rows: DataFrame, merges: int = 0) -> list[str]:
-        write = f"write={before.number + 1:08d}-{merges}-{uuid.uuid4().hex[:8]}{self._folder_suffix}"
-        # Rebalancing gives each day few files, and still splits a heavy day over many tasks.
-        writer = rows.hint("rebalance", "day").write.partitionBy("day") if self.by_day else rows.write
+        write = f"write={before.number + 1:08d}-{merges}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing gives each part few files, and still splits a heavy part over many tasks.
+        writer = rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by) if self.split_by else rows.write
         writer.format(self.file_format).save(f"{self.path}/{write}")
-        folders = self._days_in(write) if self.by_day else [write]
+        folders = self._parts_in(write) if self.split_by else [write]
         self._own_folders.update(folders)
         return folders
 
@@ -161,18 +154,19 @@ class Table:
         self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
 
     def _read(self, commit: Commit, folders: list[str], among: DataFrame | None = None) -> DataFrame:
-        """Only days with several writes can hold a key twice, so only they are shuffled."""
+        """Only parts with several writes can hold a key twice, so only they are shuffled."""
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(commit, folders)
             return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
 
-        writes = Counter(map(_day_of, folders))
-        rewritten = [folder for folder in folders if commit.key and writes[_day_of(folder)] > 1]
+        writes = Counter(map(_part_of, folders))
+        rewritten = [folder for folder in folders if commit.key and writes[_part_of(folder)] > 1]
         rows = scan(sorted(set(folders) - set(rewritten)))
         if rewritten:
-            # With the day in the grouping, a filter on it still prunes folders.
-            key = [*commit.key, "day"] if _day_of(rewritten[0]) else commit.key
+            # With the part's column in the grouping, a filter on it still prunes folders.
+            column = _part_of(rewritten[0]).partition("=")[0]
+            key = [*commit.key, column] if column else commit.key
             rows = rows.union(first_per_group(scan(rewritten), key, ["write DESC"]))
         return rows.drop("write")
 
@@ -184,56 +178,52 @@ class Table:
         return self.spark.read.load(paths, commit.file_format, schema, basePath=self.path).select(*schema.names)
 
 
-class DailyTable(Table):
-    """A table of rows without a key, by UTC day, which takes in each `Load` once."""
-
-    def __init__(self, spark: SparkSession, path: str, load: Load, *, text: bool = False):
-        super().__init__(spark, path, by_day=True, text=text)
-        self._load, self._folder_suffix = load, f"-{load.name}"
-
-    def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
-        kept = [f for f in folders if not self._load.replaces(_load_of(f), date.fromisoformat(f.rpartition("=")[2]))]
-        if unsure := {_day_of(f) for f in kept if _day_of(f) in days and self._load.may_repeat(_load_of(f))}:
-            raise ValueError(
-                f"{self.path} holds {', '.join(sorted(unsure))} from input files that were rewritten since. "
-                "Name the days that the input holds whole."
-            )
-        return kept
-
-
 class AppendTable(Table):
     """A table that every write adds to. Number the loads to make a repeated one harmless.
 
-    So that a stream does not leave ever more small folders, `merge_every` writes to a day are
+    So that a stream does not leave ever more small folders, `merge_every` writes to a part are
     merged into one, as many of those into one again, and so on.
     """
 
     merge_every = 24
 
-    def _surviving(self, folders: list[str], days: set[str]) -> list[str]:
+    def _surviving(self, folders: list[str]) -> list[str]:
         return folders
 
     def _after_write(self) -> None:
         for merges in itertools.count():
             before = self.last_commit()
             newest = [folder for folder in before.folders if _merges_of(folder) <= merges]
-            per_day = Counter(map(_day_of, newest))
-            crowded = [folder for folder in newest if per_day[_day_of(folder)] >= self.merge_every]
+            writes = Counter(map(_part_of, newest))
+            crowded = [folder for folder in newest if writes[_part_of(folder)] >= self.merge_every]
             if not crowded:
                 return
             others = [folder for folder in before.folders if folder not in crowded]
-            rows = self._read(before, crowded) if others else _present(self._read(before, crowded))
+            rows = self._read(before, crowded)
+            if set(map(_part_of, others)).isdisjoint(map(_part_of, crowded)):
+                rows = _present(rows)
             self._commit(before, rows, others + self._stage(before, rows, merges + 1))
 
 
+class DailyTable(AppendTable):
+    """A table by UTC `day`, in which a write takes the place of the named `days` and adds to the others."""
+
+    def __init__(self, spark: SparkSession, path: str, days: Collection[str] = (), *, text: bool = False):
+        super().__init__(spark, path, split_by="day", text=text)
+        self._replaced = {f"day={day}" for day in days}
+
+    def _surviving(self, folders: list[str]) -> list[str]:
+        return [folder for folder in folders if _part_of(folder) not in self._replaced]
+
+
 class KeyedTable(AppendTable):
     """A table with one row per `key`, in which a write is an upsert. A key must keep its day.
 
     A write costs only the rows that change; readers take the newest row of each key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, by_day: bool = False):
-        super().__init__(spark, path, by_day=by_day)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, split_by: str | None = None):
+        super().__init__(spark, path, split_by=split_by)
         self.key = key
 
 
@@ -243,10 +233,8 @@ def write_all(writes: Mapping[Table, DataFrame], load: int | None = None) -> Non
     commits = {table: table.last_commit() for table in writes}
     due = [table for table in writes if not commits[table].includes(load)]
     staged = concurrently(spark, [lambda t=table: t._stage(commits[t], writes[t]) for table in due])
-    days = {_day_of(folder) for folders in staged for folder in folders}
-    surviving = [table._surviving(commits[table].folders, days) for table in due]
-    for table, earlier, folders in zip(due, surviving, staged):
-        table._commit(commits[table], writes[table], earlier + folders, load)
+    for table, folders in zip(due, staged):
+        table._commit(commits[table], writes[table], table._surviving(commits[table].folders) + folders, load)
     for table in due:
         table._after_write()
 

@@ -24,7 +24,7 @@ _FILE = ["install_id", "file_path"]
 def start_metric_ingest(requests: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the valid entries of posted metric batches to `live/metrics`, and quarantine the rest."""
     spark = requests.sparkSession
-    entries = AppendTable(spark, f"{out_dir}/live/metrics", by_day=True)
+    entries = AppendTable(spark, f"{out_dir}/live/metrics", split_by="day")
     quarantine = AppendTable(spark, f"{out_dir}/quarantine/live_metrics")
 
     def unpack(batch: DataFrame, number: int) -> None:

@@ -80,7 +80,7 @@ def start_privacy_gate(
     samples = sample_table(spark, f"{out_dir}/live/clean/samples")
 
     def start(family: str, stream: DataFrame) -> StreamingQuery:
-        gate, table = GATES[family], AppendTable(spark, f"{out_dir}/live/clean/{family}", by_day=True)
+        gate, table = GATES[family], AppendTable(spark, f"{out_dir}/live/clean/{family}", split_by="day")
 
         def store(batch: DataFrame, number: int) -> None:
             rows = gate.clean(batch, projects).withColumn("day", utc_day(EVENT_TIMES[family]))

@@ -54,7 +54,7 @@ def start_performance_windows(
         [*transaction, F.window("recorded_at", f"{flush_seconds} seconds")],
         *TALLY,
     )
-    samples = KeyedTable(spark, f"{out_dir}/live/samples", [*transaction, "window_start"], by_day=True)
+    samples = KeyedTable(spark, f"{out_dir}/live/samples", [*transaction, "window_start"], split_by="day")
     late = AppendTable(spark, f"{out_dir}/live/late_timings")
 
     def store(batch: DataFrame, number: int) -> None:
@@ -82,7 +82,7 @@ def start_error_bursts(
         "max(occurred_at) AS last_at",
         "max(unix_micros(received_at)) AS arrived",
     )
-    closed = AppendTable(spark, f"{out_dir}/live/error_bursts", by_day=True)
+    closed = AppendTable(spark, f"{out_dir}/live/error_bursts", split_by="day")
     still_open = Table(spark, f"{out_dir}/carry/open_bursts")
 
     def alert(batch: DataFrame, number: int) -> None:

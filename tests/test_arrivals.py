@@ -18,7 +18,7 @@ def test_the_split_into_loads_does_not_matter(spark, awkward, build, out):
         part = build(projects=awkward.arrow("projects").to_pylist())
         for name in STORES:
             pq.write_table(awkward.arrow(name)[half::2], f"{part.folder}/{name}.parquet")
-        report = telemetry_incremental_load(spark, part.folder, out)
+        report = telemetry_incremental_load(spark, part.folder, out, source=f"half {half}")
     assert_same_rows(report, expected_rows("telemetry_incremental_load", awkward))
     samples = read_table(spark, f"{out}/loaded/samples").drop("day")
     assert_same_rows(samples, expected_rows("performance_sample_flush", awkward))

@@ -34,7 +34,7 @@ def test_late_rows_join_a_stored_day_and_a_rerun_doubles_nothing(spark, build, o
     for _ in range(2):
         custom_metric_flush(spark, second.folder, out)
         assert stored_values(spark, out) == [1] * 100 + [2, 3]
-    assert sorted(len(batch["metrics"]) for batch in documents(spark, out, "batches/custom_metrics")) == [1, 1, 100]
+    assert sorted(len(batch["metrics"]) for batch in documents(spark, out, "batches/custom_metrics")) == [1, 101]
 
     custom_metric_flush(spark, build(metric_captures=[{"value_text": "9"}]).folder, out, days=[MONDAY])
     assert stored_values(spark, out) == [3, 9] and table(spark, out, "quarantine/metric_captures") == []

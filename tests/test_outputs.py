@@ -268,7 +268,7 @@ def test_the_event_store_keeps_context_as_written_and_sets_damage_aside(spark, b
     assert document["context"] == json.loads(context, parse_float=str)
     assert document["release"] is None and document["tags"] == {} and "user" not in document
     damaged = frame(spark, "value STRING, day DATE", [(line["value"][:-5], line["day"])])
-    AppendTable(spark, f"{out}/event_documents", by_day=True, text=True).write(damaged)
+    AppendTable(spark, f"{out}/event_documents", split_by="day", text=True).write(damaged)
     assert read_event_store(spark, out).count() == 1
     assert len(table(spark, out, "quarantine/event_documents")) == 1
 

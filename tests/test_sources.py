@@ -14,7 +14,6 @@ from telemill.session import configure, output_folder, shared_folder
 from telemill.sources import inputs
 from telemill.sources.batches import pack_batches
 from telemill.sources.files import StoragePath
-from telemill.sources.loads import Load
 from telemill.sources.report_folders import read_report_folder
 from telemill.sources.tables import REMOVED, AppendTable, DailyTable, KeyedTable, Table, read_table, write_all
 from tests.support.compare import assert_same_rows
@@ -30,19 +29,19 @@ def rows(spark):
 
 
 def test_a_rerun_replaces_only_the_days_that_it_covers(spark, out, rows):
-    good, bad = (DailyTable(spark, f"{out}/{name}", Load("first")) for name in ("good", "bad"))
+    good, bad = (DailyTable(spark, f"{out}/{name}") for name in ("good", "bad"))
     both_days = rows((MONDAY, 1, "old"), (TUESDAY, 2, "old"))
     write_all({good: both_days, bad: both_days})
-    good, bad = (DailyTable(spark, f"{out}/{name}", Load("second", [TUESDAY])) for name in ("good", "bad"))
+    good, bad = (DailyTable(spark, f"{out}/{name}", [str(TUESDAY)]) for name in ("good", "bad"))
     write_all({good: rows((TUESDAY, 3, "new")), bad: rows()})
     assert_same_rows(good.read(), [(MONDAY, 1, "old"), (TUESDAY, 3, "new")])
     assert_same_rows(bad.read(), [(MONDAY, 1, "old")])
     assert [Path(folder).name for folder in good.unused_folders()] == ["day=2026-03-03"]
 
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_upserts_keep_the_newest_row_and_are_merged_in_time(spark, out, rows, by_day):
-    table = KeyedTable(spark, out, ["id"], by_day=by_day).write(rows((MONDAY, 1, "kept")))
+@pytest.mark.parametrize("split_by", [None, "day"])
+def test_upserts_keep_the_newest_row_and_are_merged_in_time(spark, out, rows, split_by):
+    table = KeyedTable(spark, out, ["id"], split_by=split_by).write(rows((MONDAY, 1, "kept")))
     table.merge_every = 2
     for load in range(6):
         table.write(rows((TUESDAY, 2, f"v{load}")), load)
@@ -92,7 +91,7 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, out):
 def test_a_batch_of_any_size_is_one_document_in_bounded_parts(spark, small_blocks):
     item = "string(IF(id < 450, 7, id)) AS item"
     items = spark.range(1010).selectExpr("DATE'2026-03-02' AS day", "id < 1000 AS busy", item)
-    parts = pack_batches(items, ["busy"], "metrics", Load("only"), 100).toArrow().to_pylist()
+    parts = pack_batches(items, ["busy"], "metrics", 100).toArrow().to_pylist()
     batches = sorted(sorted(batch["metrics"]) for batch in whole_documents(parts))
     assert batches == [[7] * 450 + list(range(450, 1000)), list(range(1000, 1010))]
     assert len(parts) == 11 and max(part["value"].count(",") for part in parts) == 100

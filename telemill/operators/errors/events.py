@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +13,28 @@ from telemill.functions.pii import scrub_text
 from telemill.functions.pii_json import object_or_empty
 from telemill.functions.statements import failing_statement, mask_sql, sql_objects
 from telemill.functions.times import utc_day
-from telemill.operators.privacy.strict import reduce_events
-from telemill.operators.settings import KEEPS_BREADCRUMBS, enabled
+from telemill.operators.privacy.strict import hashed_user, reduce_events
+from telemill.operators.settings import KEEPS_BREADCRUMBS, STRICT_SETTINGS, enabled, with_settings
 from telemill.operators.trails.attach import attach_trails
+from telemill.operators.trails.context import ContextStore
 from telemill.operators.trails.entries import TRAIL_LENGTH, trail_entries
 from telemill.plans.columns import aggregate, compute_once
 from telemill.plans.joins import lookup
-from telemill.plans.ranking import drop_copies
+from telemill.plans.ranking import drop_copies, first_per_group
 from telemill.session import materialize_as_table, output_folder
+from telemill.sources.days import on_days_of
 from telemill.sources.inputs import read_input, read_projects
-from telemill.sources.tables import KeyedTable
+from telemill.sources.tables import KeyedTable, write_all
 
 # The platform that the receiving side files captured events under.
 SDK_NAME = "swift"
 EVENT_SETTINGS = ("scrub_pii", "executable_name", "capture_sql_objects", "capture_sql_statement")
 
 _CRASH_FIELDS = {"signal_number": "INT", "crashed_at": "TIMESTAMP"}
+# What it takes to find a capture's user and trail.
+_OWNER = ("capture_id", "install_id", "occurred_at", "has_own_user", "scrub_pii", "keeps_trail")
+# A breadcrumb's texts, each with its name in a trail's entry.
+_CRUMB_TEXTS = {"category": "category", "severity": "level", "message": "message", "data_json": "data"}
 
 
 def event_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -100,14 +108,34 @@ def describe_captures(captures: DataFrame) -> DataFrame:
 
 def _trails(owners: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
     """The `breadcrumbs` behind each capture's `crumb_ids`. Each is scrubbed once, and only if a trail asks for it."""
-    crumb = ["crumb_id", "scrub_pii"]
-    places = owners.selectExpr("capture_id", "scrub_pii", "posexplode(crumb_ids) AS (position, crumb_id)")
-    content = breadcrumbs.select("crumb_id", "recorded_at", "category", "severity", "message", "data_json")
-    wanted = drop_copies(content, "crumb_id").join(places.select(*crumb).distinct(), "crumb_id")
-    entries = lookup(places, trail_entries(wanted).select(*crumb, "entry"), crumb, "inner")
+    crumb = ["crumb_id", "asks_scrub"]
+    places = owners.where("keeps_trail").selectExpr(
+        "capture_id", "scrub_pii AS asks_scrub", "posexplode(crumb_ids) AS (position, crumb_id)"
+    )
+    content = breadcrumbs.select("crumb_id", "recorded_at", "is_scrubbed", *_CRUMB_TEXTS)
+    wanted = first_per_group(content.join(places.select(*crumb).distinct(), "crumb_id"), crumb, crumb)
+    scrubbed = trail_entries(wanted.selectExpr("*", "asks_scrub AND NOT is_scrubbed AS scrub_pii"))
+    entries = lookup(places, scrubbed.select(*crumb, "entry"), crumb, "inner")
     return aggregate(entries, ["capture_id"], "sort_array(collect_list(struct(position, entry))).entry AS breadcrumbs")
 
 
+def _finish(
+    described: DataFrame, owners: DataFrame, breadcrumbs: DataFrame, switches: DataFrame, projects: DataFrame
+) -> DataFrame:
+    """Give events the user and trail behind their `switch_id` and `crumb_ids` in `owners`, then reduce them."""
+    users = lookup(owners, switches.select("switch_id", "new_user"), ["switch_id"])
+    trails = _trails(owners, breadcrumbs)
+    attached = users.select("capture_id", "has_own_user", "new_user").join(trails, "capture_id", "left")
+    events = described.drop("breadcrumbs").join(attached, "capture_id")
+    user = F.expr(f"IF(has_own_user, user, {user_or_null.sql('new_user')})")
+    return reduce_events(events.withColumn("user", user), projects).select(*described.columns)
+
+
+def _accepted(captures: DataFrame, projects: DataFrame) -> DataFrame:
+    accepted = enabled(captures, projects, *EVENT_SETTINGS, f"{KEEPS_BREADCRUMBS} AS keeps_trail")
+    return accepted.selectExpr("*", "explicit_user IS NOT NULL AS has_own_user")
+
+
 def build_events(
     captures: DataFrame,
     projects: DataFrame,
@@ -118,52 +146,76 @@ def build_events(
     """One event per capture from an enabled environment, under its project's settings.
 
     The order matters. Scrubbing spares the user, who is meant to be identifiable, and the trace id.
-    Strict privacy comes last, so that the fingerprint is that of the scrubbed message. The user and
-    the ids of the trail are found in one pass over narrow rows; texts are fetched only after that.
+    Strict privacy comes last, so that the fingerprint is that of the scrubbed message. The ids of the
+    sign-in and of the trail are found in one pass over narrow rows. Users and texts are fetched only
+    after that, and so never reach the shared folder.
     """
-    accepted = enabled(captures, projects, *EVENT_SETTINGS, f"{KEEPS_BREADCRUMBS} AS keeps_trail")
-    errors = accepted.select("capture_id", "install_id", "occurred_at", "explicit_user", "scrub_pii", "keeps_trail")
-    crumbs = breadcrumbs.select("install_id", "recorded_at", "crumb_id", "is_clear")
-    owners = materialize_as_table(
-        attach_trails(errors.distinct(), crumbs.distinct(), length=trail_length, switches=switches).selectExpr(
-            "capture_id",
-            "scrub_pii",
-            f"{user_or_null.sql('coalesce(explicit_user, signed_in_user)')} AS user",
-            "IF(keeps_trail, trail.crumb_id, NULL) AS crumb_ids",
-        )
-    )
-    attached = owners.select("capture_id", "user").join(_trails(owners, breadcrumbs), "capture_id", "left")
+    accepted = _accepted(captures, projects)
+    errors = accepted.select(*_OWNER).distinct()
+    crumbs = breadcrumbs.select("install_id", "recorded_at", "crumb_id", "is_clear").distinct()
+    attached = attach_trails(errors, crumbs, length=trail_length, switches=switches)
+    owners = materialize_as_table(attached.selectExpr(*_OWNER, "switch.switch_id", "trail.crumb_id AS crumb_ids"))
     described = describe_captures(drop_copies(accepted, "capture_id"))
-    events = described.drop("user", "breadcrumbs").join(attached, "capture_id")
-    return reduce_events(events, projects).select(*described.columns)
+    return _finish(described, owners, breadcrumbs.withColumn("is_scrubbed", F.lit(False)), switches, projects)
+
 
+def _protect_crumbs(projects: DataFrame, crumbs: DataFrame) -> DataFrame:
+    """Breadcrumbs as their project lets them be kept: scrubbed if it scrubs, without texts if it keeps none."""
+    known = with_settings(crumbs, projects, f"{KEEPS_BREADCRUMBS} AS keeps", "scrub_pii").fillna(False, ["scrub_pii"])
+    allowed = known.withColumns({name: F.expr(f"IF(keeps, {name}, NULL)") for name in _CRUMB_TEXTS})
+    kept = {name: F.col(f"entry.{field}") for name, field in _CRUMB_TEXTS.items()}
+    return trail_entries(allowed).withColumns(kept | {"is_scrubbed": F.col("scrub_pii")})
 
-def store_events(
+
+def _protect_switches(projects: DataFrame, switches: DataFrame) -> DataFrame:
+    """Switches with only a pseudonym for the users of projects under strict privacy."""
+    user = F.expr(f"IF(strict_privacy, {hashed_user.sql('new_user', 'user_key_pads')}, new_user)")
+    return with_settings(switches, projects, *STRICT_SETTINGS).withColumn("new_user", user).select(*switches.columns)
+
+
+def load_events(
     captures: DataFrame,
     projects: DataFrame,
     breadcrumbs: DataFrame,
     switches: DataFrame,
     out_dir: str,
     trail_length: int = TRAIL_LENGTH,
-) -> DataFrame:
-    """Upsert the captures' events into the event table, and return its captured events."""
-    built = build_events(captures, projects, breadcrumbs, switches, trail_length)
-    events = as_event_rows(built, "capture", "capture_id")
-    return event_table(captures.sparkSession, out_dir).write(events).read().where("source = 'capture'")
+) -> None:
+    """Upsert events as `build_events` makes them, with the sign-ins and breadcrumbs of all loads so far.
+
+    These are carried in `event_context/`, scrubbed and pseudonymised as their projects ask. Stored
+    events whose user or trail is changed by late rows are corrected.
+    """
+    spark, accepted = captures.sparkSession, _accepted(captures, projects)
+    protections = partial(_protect_crumbs, projects), partial(_protect_switches, projects)
+    update = ContextStore(spark, f"{out_dir}/event_context", trail_length, *protections).merge(
+        accepted.select(*_OWNER, "received_at"), breadcrumbs.withColumn("is_scrubbed", F.lit(False)), switches
+    )
+    table, described = event_table(spark, out_dir), describe_captures(drop_copies(accepted, "capture_id"))
+    if table.exists():
+        corrected = update.errors.join(accepted, "capture_id", "left_anti")
+        keys = corrected.selectExpr("'capture' AS source", "capture_id AS source_id")
+        stored = on_days_of(table.read(keys), corrected)
+        described = described.union(stored.withColumnRenamed("source_id", "capture_id").select(*described.columns))
+    events = _finish(described, update.errors, update.crumbs, update.switches, projects)
+    write_all({table: as_event_rows(events, "capture", "capture_id"), **update.writes})
 
 
 def error_event_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trail_length: int = TRAIL_LENGTH
 ) -> DataFrame:
-    """Build captures into finished events in the event table, and return a digest of each."""
-    events = store_events(
-        read_input(spark, data_dir, "error_captures"),
-        read_projects(spark, data_dir),
-        read_input(spark, data_dir, "breadcrumbs"),
-        read_input(spark, data_dir, "user_switches"),
-        output_folder(spark, out_dir),
-        trail_length,
-    )
+    """Build captures into finished events in the event table, and return a digest of each.
+
+    Runs into one `out_dir` carry users and trails from each to the next. Without one, there is no next run.
+    """
+    captures, projects = read_input(spark, data_dir, "error_captures"), read_projects(spark, data_dir)
+    context = read_input(spark, data_dir, "breadcrumbs"), read_input(spark, data_dir, "user_switches")
+    table = event_table(spark, output_folder(spark, out_dir))
+    if out_dir:
+        load_events(captures, projects, *context, out_dir, trail_length)
+    else:
+        table.write(as_event_rows(build_events(captures, projects, *context, trail_length), "capture", "capture_id"))
+    events = table.read().where("source = 'capture'")
     return events.selectExpr(
         "source_id AS capture_id",
         "project_id",

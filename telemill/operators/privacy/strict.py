@@ -52,18 +52,23 @@ def _allowed_json(column: str) -> str:
     return restore_numbers.sql(f"to_json({allowed})")
 
 
-def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
-    """Apply strict privacy to the events of projects that ask for it. Other events stay as they are."""
-    user = let(
-        pseudonym_from_pads.sql("user.id", "user_key_pads"),
+@rule
+def hashed_user(user: str, key_pads: str) -> str:
+    """A user reduced to the pseudonym of their id; null if they cannot be given one."""
+    return let(
+        pseudonym_from_pads.sql(f"{user}.id", key_pads),
         lambda hashed: f"IF({hashed} IS NULL, NULL, struct({hashed} AS id, NULL AS email, NULL AS username))",
     )
+
+
+def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
+    """Apply strict privacy to the events of projects that ask for it. Other events stay as they are."""
     reduced = {
         **dict.fromkeys(REMOVED_FIELDS, "NULL"),
         "message_fingerprint": keep_or_make_fingerprint.sql("message_fingerprint", "message"),
         "context": _allowed_json("_context"),
         "tags": _allowed_json("_tags"),
-        "user": user,
+        "user": hashed_user.sql("user", "user_key_pads"),
         "backtrace": f"transform(backtrace, f -> {frame.sql('f.file', 'f.method', 'f.in_app', 'f.line')})",
     }
     parsable = {f"_{name}": within_parser_depth(f"IF(strict_privacy, {name}, NULL)") for name in ("context", "tags")}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from telemill.functions.events import DEFAULT_CATEGORY, user_or_null
-from telemill.operators.errors.users import SWITCH
+from telemill.functions.events import DEFAULT_CATEGORY
 from telemill.operators.trails.entries import TRAIL_LENGTH, after_last_clear
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
@@ -18,54 +19,71 @@ PROBLEM_SEVERITIES = "('warning', 'error')"
 
 
 def _timeline(
-    errors: DataFrame, crumbs: DataFrame, error_at: str, crumb_at: str, switches: DataFrame | None = None
+    errors: DataFrame,
+    crumbs: DataFrame,
+    error_at: str,
+    crumb_at: str,
+    switches: DataFrame | None = None,
+    by: Sequence[str] = ("install_id",),
 ) -> OrderedGroups:
     """Each install's errors, breadcrumbs (`_crumb`) and user switches (`_switch`); at one time, errors last."""
-    fields = ", ".join(name for name in crumbs.columns if name not in ("install_id", crumb_at))
+    fields = ", ".join(name for name in crumbs.columns if name not in (*by, crumb_at))
     crumb_rows = crumbs.selectExpr(
-        "install_id", f"{crumb_at} AS _at", "false AS _is_error", "crumb_id AS _id", f"struct({fields}) AS _crumb"
+        *by, f"{crumb_at} AS _at", "false AS _is_error", "crumb_id AS _id", f"struct({fields}) AS _crumb"
     )
     error_rows = errors.selectExpr("*", f"{error_at} AS _at", "true AS _is_error", "capture_id AS _id")
     rows = crumb_rows.unionByName(error_rows, allowMissingColumns=True)
     if switches is not None:
-        switch_rows = switches.selectExpr(
-            "install_id", "switched_at AS _at", "false AS _is_error", "switch_id AS _id", f"{SWITCH} AS _switch"
-        )
+        switch = "struct(switched_at, switch_id) AS _switch"
+        switch_rows = switches.selectExpr(*by, "switched_at AS _at", "false AS _is_error", "switch_id AS _id", switch)
         rows = rows.unionByName(switch_rows, allowMissingColumns=True)
-    return in_order(rows, ["install_id"], ["_at", "_is_error", "_id"])
+    return in_order(rows, by, ["_at", "_is_error", "_id"])
 
 
-def attach_trails(
+def attach_recent(
     errors: DataFrame,
     crumbs: DataFrame,
     error_at: str = "occurred_at",
     crumb_at: str = "recorded_at",
     length: int = TRAIL_LENGTH,
     switches: DataFrame | None = None,
+    by: Sequence[str] = ("install_id",),
 ) -> DataFrame:
-    """Add each error's `trail`: its install's last `length` breadcrumbs since a clear, oldest first.
+    """Add each error's `recent` breadcrumbs: the last `length` of its group, clears included, oldest first.
 
-    Both inputs must be free of copies. A trail's structs hold the other columns of `crumbs`.
-    Breadcrumbs are numbered and packed into overlapping pages of twice the length. Any trail lies
-    within one page, so an error joins a single bounded row, however busy its install is. With
-    `switches`, the same pass also adds each error's `signed_in_user`.
+    The inputs must be free of copies. The structs hold the other columns of `crumbs`. Breadcrumbs
+    are numbered and packed into overlapping pages of twice the length. Any trail lies within one
+    page, so an error joins a single bounded row, however busy its install is. With `switches`, the
+    same pass also adds the time and id of the `switch` that is in force.
     """
     scans, added = {"_number": running("sum", "int(_crumb IS NOT NULL)")}, []
     if switches is not None:
-        scans["_latest"] = running("max", "_switch")
-        added = [f"{user_or_null.sql('_latest.new_user')} AS signed_in_user"]
-    numbered = _timeline(errors, crumbs, error_at, crumb_at, switches).scan(**scans).rows
+        scans["switch"], added = running("max", "_switch"), ["switch"]
+    numbered = _timeline(errors, crumbs, error_at, crumb_at, switches, by).scan(**scans).rows
     page = f"_number DIV {length}"
     pages = aggregate(
         numbered.where("_crumb IS NOT NULL").selectExpr("*", f"explode(array({page}, {page} + 1)) AS _page"),
-        ["install_id", "_page"],
+        [*by, "_page"],
         "sort_array(collect_list(struct(_number, _crumb)))._crumb AS _crumbs",
         "min(_number) AS _first",
     )
     count = f"int(least(_number, {length}))"
     recent = f"slice(_crumbs, int(_number - _first) + 2 - {count}, {count})"
-    paged = lookup(numbered.where("_is_error").selectExpr("*", f"{page} AS _page"), pages, ["install_id", "_page"])
-    return paged.selectExpr(*errors.columns, f"coalesce({after_last_clear.sql(recent)}, array()) AS trail", *added)
+    paged = lookup(numbered.where("_is_error").selectExpr("*", f"{page} AS _page"), pages, [*by, "_page"])
+    return paged.selectExpr(*errors.columns, f"coalesce({recent}, array()) AS recent", *added)
+
+
+def attach_trails(
+    errors: DataFrame,
+    crumbs: DataFrame,
+    error_at: str = "occurred_at",
+    crumb_at: str = "recorded_at",
+    length: int = TRAIL_LENGTH,
+    switches: DataFrame | None = None,
+) -> DataFrame:
+    """As `attach_recent`, but with each error's `trail`: those of its recent breadcrumbs that follow the last clear."""
+    attached = attach_recent(errors, crumbs, error_at, crumb_at, length, switches)
+    return attached.withColumn("recent", after_last_clear("recent")).withColumnRenamed("recent", "trail")
 
 
 def split_work_units(breadcrumbs: DataFrame, captures: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, deque
+from datetime import date
 
 import regex
 
 from tests.plain.rules import by, groups, scrub
+from tests.plain.users import signed_in
 
 
 def _replay(crumbs) -> list:
@@ -70,3 +72,21 @@ def error_precursors(data):
             for rank, step in enumerate(sorted(sorted(counts), key=counts.get, reverse=True)[:5], 1):
                 share = counts[step] / len(members)
                 yield project, error_class, rank, step, counts[step], share, share / (usual[step] / len(errors))
+
+
+def error_context_load(data):
+    crumbs = groups(sorted(data.crumbs, key=by("recorded_at crumb_id")), "install_id")
+    switches = groups(data.user_switches, "install_id")
+
+    def context(error, last_load: date) -> tuple:
+        known = [switch for switch in switches[error.install_id] if switch.switched_at.date() <= last_load]
+        arrived = [crumb for crumb in crumbs[error.install_id] if crumb.received_at.date() <= last_load]
+        trail = _replay(crumb for crumb in arrived if crumb.recorded_at <= error.occurred_at)
+        user = error.explicit_user or signed_in(known, error.occurred_at)
+        return (user.get("id"), [crumb.crumb_id for crumb in trail]), trail
+
+    for error in data.errors:
+        day = error.received_at.date()
+        (first, _), (final, trail) = context(error, day), context(error, date.max)
+        carried = sum(crumb.received_at.date() < day for crumb in trail)
+        yield error.capture_id, error.install_id, day, *first, *final, first != final, carried

@@ -31,7 +31,8 @@ def whole_documents(rows: list[dict]) -> list:
 
 def last_write(spark, out: str, name: str) -> list:
     """The rows in the files of a table's newest write."""
-    return spark.read.parquet(f"{out}/{name}/{Table(spark, f'{out}/{name}').last_commit().folders[-1]}").collect()
+    write = Table(spark, f"{out}/{name}").last_commit().folders[-1].partition("/")[0]
+    return spark.read.parquet(f"{out}/{name}/{write}").collect()
 
 
 @contextmanager

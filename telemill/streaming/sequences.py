@@ -11,6 +11,7 @@ the batch is repeated after a stop, those that are left therefore still see the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,31 +27,24 @@ from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group, top_per_group
 from telemill.session import cached, output_folder
 from telemill.sources.inputs import stream_input
-from telemill.sources.tables import AppendTable, KeyedTable, Table, read_table, write_all
-from telemill.streaming.runner import (
-    carried_for,
-    carry_changes,
-    first_sightings,
-    side_by_side,
-    start_stream,
-    unpack_sides,
-    wait_for,
-    with_carried,
-)
-
-
-def _slow_flows(roots: DataFrame, members: DataFrame) -> DataFrame:
+from telemill.sources.tables import AppendTable, Table, read_table, write_all
+from telemill.streaming.carry import Carry, with_carried
+from telemill.streaming.expiry import FIRST_ROOT, STRETCH, OpenFlows, arriving_spans
+from telemill.streaming.runner import first_sightings, side_by_side, start_stream, unpack_sides, wait_for
+
+
+def _slow_flows(roots: DataFrame, members: DataFrame, by: Sequence[str] = FLOW) -> DataFrame:
     """One row per root in `roots`, with the spans among `members` that arrived before it."""
     earlier = members.where("arrival < root.arrival AND span_id != root.span_id")
-    once = aggregate(earlier, [*FLOW, "span_id"], "min(arrival) AS arrival")
+    once = aggregate(earlier, [*by, "span_id"], "min(arrival) AS arrival")
     listed = aggregate(
-        top_per_group(once, FLOW, ["arrival"], MAX_FLOW_SPANS - 1),
-        FLOW,
+        top_per_group(once, by, ["arrival"], MAX_FLOW_SPANS - 1),
+        by,
         "sort_array(collect_list(struct(rank, span_id))).span_id AS span_ids",
     )
     return (
-        roots.join(listed, list(FLOW), "left")
-        .join(once.groupBy(*FLOW).count(), list(FLOW), "left")
+        roots.join(listed, list(by), "left")
+        .join(once.groupBy(*by).count(), list(by), "left")
         .selectExpr(
             *FLOW,
             "root.span_id AS root_span_id",
@@ -62,34 +56,48 @@ def _slow_flows(roots: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def start_trace_assembly(
-    spans: DataFrame, out_dir: str, every: str | None = None, threshold_ms: float = SLOW_TRACE_MS
+    spans: DataFrame,
+    out_dir: str,
+    every: str | None = None,
+    threshold_ms: float = SLOW_TRACE_MS,
+    timeout_seconds: float | None = None,
 ) -> StreamingQuery:
     """Collect each flow's spans until its root arrives, and append the slow flows to `live/slow_traces`.
 
-    The state store remembers every flow's first root, so that a straggler never starts it again.
+    Without a timeout, spans wait for ever, and the state store remembers every flow's first root, so
+    that a straggler never starts it again. With one, a flow is forgotten once it has been silent for
+    that long, and reported in `live/rootless_traces` if it had no root; what is carried then stays
+    level. Keep to one of the two ways for an output folder.
     """
     spark = spans.sparkSession
     traces = AppendTable(spark, f"{out_dir}/live/slow_traces")
-    unfinished = KeyedTable(spark, f"{out_dir}/carry/unfinished_spans", [*FLOW, "span_id"])
-    is_slow = f"root.duration_ms >= {threshold_ms}"
+    is_slow, timed = f"root.duration_ms >= {threshold_ms}", arriving_spans(spans.where(HAS_DURATION))
+    if timeout_seconds is not None:
+        flows = OpenFlows(spark, out_dir, "rootless_traces", timeout_seconds)
+
+        def assemble_or_expire(batch: DataFrame, number: int) -> None:
+            step = flows.step(batch)
+            members = step.finished.where(is_slow)
+            slow = _slow_flows(members.select(*STRETCH, "root").distinct(), members, STRETCH)
+            write_all({traces: slow, **step.writes}, number)
+
+        return start_stream(timed, out_dir, "slow_traces", assemble_or_expire, every=every, lasting_state=False)
+
+    unfinished = Carry(spark, f"{out_dir}/carry/unfinished_spans", FLOW, [*FLOW, "span_id"])
 
     def assemble(batch: DataFrame, number: int) -> None:
         roots, rows = unpack_sides(batch)
         children = rows.where("NOT is_root").select(*FLOW, "span_id", "arrival")
-        carried = carried_for(rows.select(*FLOW), unfinished, children)
+        carried = unfinished.rows_of(rows, children)
         members = lookup(children.union(carried), roots, FLOW)
         waiting = first_per_group(members.where("root IS NULL").drop("root"), [*FLOW, "span_id"], ["arrival"])
         new_roots = rows.where("is_root").select("arrival.record_id")
         just_finished = roots.where(is_slow).join(new_roots, F.expr("root.arrival.record_id = record_id"), "semi")
         slow = _slow_flows(just_finished, members.where(is_slow))
-        write_all({traces: slow, unfinished: carry_changes(unfinished, carried, waiting)}, number)
+        write_all({traces: slow, unfinished: unfinished.changes(carried, waiting)}, number)
 
-    timed = spans.where(HAS_DURATION).selectExpr(
-        *FLOW, "span_id", "is_root", "duration_ms", "struct(received_at, record_id) AS arrival"
-    )
-    first_root = "min(struct(arrival, span_id, duration_ms)) FILTER (WHERE is_root) AS root"
-    finished = aggregate(timed, FLOW, first_root).where("root IS NOT NULL")
-    return start_stream(side_by_side(finished, timed), out_dir, "slow_traces", assemble, every=every, mode="update")
+    rows = side_by_side(aggregate(timed, FLOW, FIRST_ROOT).where("root IS NOT NULL"), timed.drop("span_name"))
+    return start_stream(rows, out_dir, "slow_traces", assemble, every=every, mode="update")
 
 
 def _arrived_before(*micros: int | None) -> str:
@@ -115,7 +123,7 @@ def start_breadcrumb_trails(
     spark = captures.sparkSession
     settled = AppendTable(spark, f"{out_dir}/live/error_trails")
     waiting = Table(spark, f"{out_dir}/carry/waiting_errors")
-    recent = KeyedTable(spark, f"{out_dir}/carry/recent_breadcrumbs", ["crumb_id"])
+    recent = Carry(spark, f"{out_dir}/carry/recent_breadcrumbs", ["install_id"], ["crumb_id"])
     progress = Table(spark, f"{out_dir}/carry/newest_arrivals")
 
     def attach(batch: DataFrame, number: int) -> None:
@@ -127,11 +135,11 @@ def start_breadcrumb_trails(
 
         new_crumbs, new_errors = unpack_sides(batch)
         errors = with_carried(new_errors, waiting)
-        carried = carried_for(new_crumbs.select("install_id").union(errors.select("install_id")), recent, new_crumbs)
+        carried = recent.rows_of(new_crumbs.select("install_id").union(errors.select("install_id")), new_crumbs)
         crumbs = new_crumbs.union(carried).distinct()
         newest_first = ["received_at DESC", "crumb_id DESC"]
         history = top_per_group(crumbs.where(is_history), ["install_id"], newest_first, trail_length)
-        changes = carry_changes(recent, carried, history.drop("rank").union(crumbs.where(f"NOT {is_history}")))
+        changes = recent.changes(carried, history.drop("rank").union(crumbs.where(f"NOT {is_history}")))
         trails = attach_trails(errors, crumbs, "received_at", "received_at", trail_length).selectExpr(
             *errors.columns, "trail.crumb_id AS crumb_ids", "try_element_at(trail, -1).message AS last_message"
         )
@@ -158,10 +166,10 @@ def start_delivery_give_ups(attempts: DataFrame, out_dir: str, every: str | None
     """Append to `live/give_ups` each attempt at which a sender lets a batch go after five failures."""
     spark = attempts.sparkSession
     give_ups = AppendTable(spark, f"{out_dir}/live/give_ups")
-    failing = KeyedTable(spark, f"{out_dir}/carry/recent_failures", ["attempt_id"])
+    failing = Carry(spark, f"{out_dir}/carry/recent_failures", SENDER, ["attempt_id"])
 
     def count_failures(batch: DataFrame, number: int) -> None:
-        carried = carried_for(batch.select(*SENDER), failing, batch)
+        carried = failing.rows_of(batch, batch)
         # A series is the up to five failures of one batch; any other attempt is a series of its own.
         classified = classify_attempts(batch.union(carried)).selectExpr(
             "*", f"attempt_no - greatest(failure_streak - 1, 0) % {MAX_FAILURES} AS series"
@@ -177,7 +185,7 @@ def start_delivery_give_ups(attempts: DataFrame, out_dir: str, every: str | None
             )
             latest = first_per_group(series, SENDER, ["series DESC"])
             still_open = latest.where(f"outcome = 'failed' AND size(tries) < {MAX_FAILURES}")
-            changes = carry_changes(failing, carried, still_open.selectExpr(*SENDER, "inline(tries)"))
+            changes = failing.changes(carried, still_open.selectExpr(*SENDER, "inline(tries)"))
             write_all({give_ups: given_up, failing: changes}, number)
 
     rows = attempts.where(F.col("endpoint").isin(*RETRIED_ENDPOINTS))
@@ -186,11 +194,15 @@ def start_delivery_give_ups(attempts: DataFrame, out_dir: str, every: str | None
 
 
 def stream_trace_assembly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold_ms: float = SLOW_TRACE_MS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold_ms: float = SLOW_TRACE_MS,
+    timeout_seconds: float | None = None,
 ) -> DataFrame:
     """Collect streamed spans until their root finishes; keep slow traces and let fast ones go."""
-    out = output_folder(spark, out_dir)
-    wait_for(start_trace_assembly(stream_input(spark, data_dir, "spans"), out, threshold_ms=threshold_ms))
+    out, spans = output_folder(spark, out_dir), stream_input(spark, data_dir, "spans")
+    wait_for(start_trace_assembly(spans, out, threshold_ms=threshold_ms, timeout_seconds=timeout_seconds))
     return read_table(spark, f"{out}/live/slow_traces")
 
 

@@ -15,6 +15,7 @@ from telemill.plans.ranking import first_per_group
 from telemill.session import output_folder
 from telemill.sources.inputs import stream_input
 from telemill.sources.tables import AppendTable, KeyedTable, Table, read_table, write_all
+from telemill.streaming.carry import with_carried
 from telemill.streaming.runner import (
     MAX_DELAY,
     first_sightings,
@@ -24,7 +25,6 @@ from telemill.streaming.runner import (
     start_stream,
     unpack_sides,
     wait_for,
-    with_carried,
 )
 
 _PLACE = ["project_id", "environment"]

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import itertools
 import os
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from telemill import create_session
 from tests.support.awkward import SMALL_BLOCKS, awkward_tables
-from tests.support.data import Data
+from tests.support.data import Data, input_table
 
 
 @pytest.fixture(scope="session")
@@ -90,3 +93,23 @@ def build(spark, tmp_path_factory):
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return tmp_path / "landing"
+
+
+@pytest.fixture
+def arrive(landing):
+    """Drop one more file into an input table's folder."""
+    numbers = itertools.count()
+
+    def drop(name, rows):
+        number = next(numbers)
+        file = landing / f"{name}.parquet" / f"{number}.parquet"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(input_table(name, rows) if isinstance(rows, list) else rows, file)
+        os.utime(file, (time.time(), time.time() + number))
+
+    return drop

@@ -2,8 +2,6 @@
 
 import itertools
 import json
-import os
-import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +15,7 @@ from telemill.streaming.sequences import start_breadcrumb_trails
 from telemill.streaming.totals import start_host_latest
 from telemill.streaming.windows import start_performance_windows
 from tests.support.compare import assert_same_rows
-from tests.support.data import DEFAULTS, at, input_table
+from tests.support.data import DEFAULTS, at
 from tests.support.expected import JOBS, expected_rows
 from tests.support.outputs import last_write, stopped_before_commit, table
 
@@ -32,32 +30,13 @@ STREAMS = {
     "stream_change_dedupe": (["change_records"], "received_at", "live/changes"),
     "stream_error_trace_link": (["error_captures", "spans"], "received_at", "live/traced_errors"),
     "stream_trace_assembly": (["spans"], "received_at", "carry/unfinished_spans"),
+    "stream_flow_expiry": (["spans"], "received_at", "carry/expired_flows/stretches"),
     "stream_breadcrumb_trails": (["breadcrumbs", "error_captures"], "received_at", "carry/recent_breadcrumbs"),
     "stream_delivery_give_ups": (["delivery_attempts"], "attempted_at", "carry/recent_failures"),
     "stream_privacy_gate": (["timings", "spans", "breadcrumbs", "error_captures"], None, "live/clean/samples"),
 }
 
 
-@pytest.fixture
-def landing(tmp_path):
-    return tmp_path / "landing"
-
-
-@pytest.fixture
-def arrive(landing):
-    """Drop one more file into an input table's folder."""
-    numbers = itertools.count()
-
-    def drop(name, rows):
-        number = next(numbers)
-        file = landing / f"{name}.parquet" / f"{number}.parquet"
-        file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(input_table(name, rows) if isinstance(rows, list) else rows, file)
-        os.utime(file, (time.time(), time.time() + number))
-
-    return drop
-
-
 def test_every_stream_is_covered():
     assert set(STREAMS) == {name for name in JOBS if name.startswith("stream_")}
 

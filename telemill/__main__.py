@@ -10,12 +10,13 @@ from datetime import date
 from telemill.catalog import entry_points
 from telemill.session import create_session
 from telemill.sources.tables import Table
+from telemill.streaming.folders import take_in_files
 
-_SETTINGS = ("run_name", "source", "days", "through", "flush_seconds", "threshold_ms", "trail_length", "requests")
+_NO_SETTINGS = ("job", "data", "out", "master")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = entry_points()
+    jobs = entry_points() | {"take_in_files": take_in_files}
     parser = argparse.ArgumentParser(prog="telemill", description="Run a telemetry job or report on Spark.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB", help="leave out to list the jobs")
     parser.add_argument("--data", help="folder with the input tables")
@@ -28,6 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--threshold-ms", type=float, help="the duration from which a trace is slow")
     parser.add_argument("--trail-length", type=int, help="the most breadcrumbs in a trail")
     parser.add_argument("--requests", help="for user_data_erasure: a Parquet table of project_id and user_id")
+    parser.add_argument("--timeout-seconds", type=float, help="the silence after which a live flow is let go")
+    parser.add_argument("--stages", nargs="+", help="for metric_funnel: the metric names, in order")
+    parser.add_argument("--reports", help="for take_in_files: a folder of report files to take in as well")
     parser.add_argument("--master", help="Spark master, such as local[8]; under spark-submit, leave it out")
     options = parser.parse_args(arguments)
     if options.job is None:
@@ -38,7 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = jobs[options.job]
     parameters = inspect.signature(job).parameters
-    settings = {name: getattr(options, name) for name in _SETTINGS if getattr(options, name) is not None}
+    given = {name: getattr(options, name) for name in vars(options).keys() - set(_NO_SETTINGS)}
+    settings = {name: value for name, value in given.items() if value is not None}
     if unknown := sorted(settings.keys() - parameters):
         parser.error(f"{options.job} takes no --{unknown[0].replace('_', '-')}")
 

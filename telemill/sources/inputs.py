@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from telemill.plans.columns import compute_once
 from telemill.session import concurrently, configure
 from telemill.sources.files import StoragePath
+from telemill.sources.json_lines import ANY_FILE_AGE, line_fault, read_lines, typed_line
 from telemill.sources.schemas import INPUT_SCHEMAS
 
 MAX_BROADCAST_SETTINGS_BYTES = 16 << 20
@@ -55,13 +57,28 @@ def read_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, name: str, *, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    *,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    skip_broken: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet or JSON-lines files that a collector drops in `folder` as rows of `name`."""
-    reader = configure(spark).readStream.schema(INPUT_SCHEMAS[name]).format(file_format)
+    """Stream the Parquet or JSON-lines files that a collector drops in `folder` as rows of `name`.
+
+    A line that is no JSON object stops the stream, which names its file. `skip_broken` is for callers
+    that keep such lines themselves, as `streaming.folders.stream_json_lines` does.
+    """
+    reader = configure(spark).readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    if file_format != "json":
+        return reader.schema(INPUT_SCHEMAS[name]).format(file_format).load(folder)
+    broken = "false" if skip_broken else "raise_error(concat('A line of ', file_name, ' is not a JSON object.'))"
+    objects = read_lines(reader, folder).where(f"IF({line_fault.sql('line')} IS NULL, true, {broken})")
+    typed = compute_once(objects, row=typed_line("line", schema=INPUT_SCHEMAS[name]))
+    return typed.select("row.*").drop("mistyped_line")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Report files as devices leave them, read into the shape of the `report_files` table.
 
 Spark's file sources skip empty files, which is just what a crash tends to leave, and they list all
-files in one place. Here tasks list the installs of each project, and then read each install's files.
+files in one place. This data source deals the installs out to tasks, which list their folders.
+Listing and reading are separate steps, so that a stream opens only the files that are new to it.
 """
 
-from __future__ import annotations
-
+import itertools
 import re
 import sys
+import time
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
 from telemill.session import configure
 from telemill.sources.files import StoragePath
@@ -24,9 +27,114 @@ from telemill.sources.files import StoragePath
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# However short a stream's trigger is, the folders are not swept again sooner.
+MIN_SWEEP_SECONDS = 10
+
 _ID = re.compile("-?[0-9]+")
 _REPORT_PATH = re.compile(r"pending/[^/]+|pending\.breadcrumbs\.json")
-_FILES = pa.schema({"install": pa.string(), "file_path": pa.string(), "micros": pa.int64(), "content": pa.binary()})
+_LISTING = pa.schema({"install": pa.string(), "file_path": pa.string(), "written": pa.int64(), "swept": pa.int64()})
+_FILES_PER_BATCH = 10_000
+
+
+def _now_micros() -> int:
+    return time.time_ns() // 1000
+
+
+class _Lister:
+    """Lists the files of every install whose name hashes to a partition's lane."""
+
+    def __init__(self, options):
+        self._uri, self._lanes = options["uri"], int(options["lanes"])
+        self._settle_micros = float(options["settle_seconds"]) * 1e6
+        self._swept = 0
+
+    def _sweep(self, swept: int) -> list[InputPartition]:
+        return [InputPartition((lane, swept)) for lane in range(self._lanes)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for files in itertools.batched(self._files(*partition.value), _FILES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*files))), _LISTING)
+
+    def _files(self, lane: int, swept: int) -> Iterator[tuple]:
+        system, root = fs.FileSystem.from_uri(self._uri)
+        root = root.rstrip("/")
+
+        def below(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+            return system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+
+        def ids_in(folder: str) -> list[str]:
+            return [entry.base_name for entry in below(folder) if not entry.is_file and _ID.fullmatch(entry.base_name)]
+
+        installs = (f"{project}/{name}" for project in ids_in(root) for name in ids_in(f"{root}/{project}"))
+        for install in (name for name in installs if zlib.crc32(name.encode()) % self._lanes == lane):
+            for entry in below(f"{root}/{install}", recursive=True):
+                file_path = entry.path.removeprefix(f"{root}/{install}/")
+                if entry.is_file and _REPORT_PATH.fullmatch(file_path):
+                    written = entry.mtime_ns // 1000
+                    if abs(swept - written) >= self._settle_micros:
+                        yield install, file_path, written, swept
+
+
+class _Listing(_Lister, DataSourceReader):
+    def partitions(self) -> list[InputPartition]:
+        return self._sweep(_now_micros())
+
+
+class _Sweeps(_Lister, DataSourceStreamReader):
+    """An offset is the time of a sweep. No file's date could serve: a device can deliver an old file at any time."""
+
+    def initialOffset(self) -> dict:
+        return {"swept": 0}
+
+    def latestOffset(self) -> dict:
+        if abs(_now_micros() - self._swept) >= MIN_SWEEP_SECONDS * 1e6:
+            self._swept = _now_micros()
+        return {"swept": self._swept}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return self._sweep(end["swept"])
+
+
+class ReportFolders(DataSource):
+    """The report files below a folder: once as a batch, or in every batch of a stream."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "telemill_report_folders"
+
+    def schema(self) -> str:
+        return "install STRING, file_path STRING, written BIGINT, swept BIGINT"
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _Listing(self.options)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _Sweeps(self.options)
+
+
+def _list_reports(spark: SparkSession, folder: str, streaming: bool, settle_seconds: float = 0) -> DataFrame:
+    root = StoragePath(configure(spark), folder)
+    if not root.exists():
+        raise FileNotFoundError(f"No folder of reports at {folder}.")
+    spark.dataSource.register(ReportFolders)
+    reader = (spark.readStream if streaming else spark.read).format(ReportFolders.name())
+    lanes = spark.conf.get("spark.sql.shuffle.partitions")
+    return reader.load(uri=root.arrow_uri(), lanes=lanes, settle_seconds=settle_seconds).selectExpr(
+        "install",
+        "bigint(substring_index(install, '/', 1)) AS project_id",
+        "bigint(substring_index(install, '/', -1)) AS install_id",
+        "file_path",
+        "timestamp_micros(written) AS written_at",
+        "timestamp_micros(swept) AS swept_at",
+    )
+
+
+def sweep_report_folder(spark: SparkSession, folder: str, settle_seconds: float = 0) -> DataFrame:
+    """A stream in which every batch lists the files that `read_report_folder` would read, with its `swept_at`.
+
+    Where files are written in place, `settle_seconds` leaves those just written for a later sweep.
+    """
+    return _list_reports(spark, folder, streaming=True, settle_seconds=settle_seconds)
 
 
 def read_report_folder(
@@ -44,42 +152,45 @@ def read_report_folder(
     the launch that found the files. A file's id is a hash of its place below `folder`, so it stays
     the same from run to run. An empty file gives an empty text, and one that is not UTF-8 a null.
     """
-    root = StoragePath(configure(spark), folder)
-    if not root.exists():
-        raise FileNotFoundError(f"No folder of reports at {folder}.")
-    uri, tasks = root.arrow_uri(), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    projects = spark.createDataFrame(pa.table({"project": pa.array(filter(_ID.fullmatch, root.names()), pa.string())}))
-    installs = projects.mapInArrow(lambda batches: _list_installs(batches, uri), "install STRING")
-    files = installs.repartition(tasks, "install").mapInArrow(
-        lambda batches: _read_installs(batches, uri), from_arrow_schema(_FILES)
+    listed = _list_reports(spark, folder, streaming=False)
+    return read_listed_reports(listed, folder, launched_at, environment, release_version, server_name)
+
+
+def read_listed_reports(
+    listed: DataFrame,
+    folder: str,
+    launched_at: datetime | Column,
+    environment: str,
+    release_version: str | None = None,
+    server_name: str | None = None,
+) -> DataFrame:
+    """The files of a listing as `report_files` rows. One that has gone since has a null text."""
+    spark = listed.sparkSession
+    uri, tasks = StoragePath(spark, folder).arrow_uri(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = listed.repartition(tasks, "install", "file_path").mapInArrow(
+        lambda batches: _with_contents(batches, uri), StructType(list(listed.schema)).add("content", "binary")
     )
     return files.select(
         F.xxhash64(F.concat_ws("/", F.lit(""), "install", "file_path")).alias("file_id"),
-        F.substring_index("install", "/", 1).cast("bigint").alias("project_id"),
-        F.substring_index("install", "/", -1).cast("bigint").alias("install_id"),
+        "project_id",
+        "install_id",
         F.lit(launched_at).alias("launched_at"),
         F.lit(environment).alias("environment"),
         F.lit(release_version).cast("string").alias("release_version"),
         F.lit(server_name).cast("string").alias("server_name"),
         "file_path",
-        F.timestamp_micros("micros").alias("written_at"),
+        "written_at",
         F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
-def _list_installs(projects: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(uri)
-    for project in (name for batch in projects for name in batch["project"].to_pylist()):
-        entries = system.get_file_info(fs.FileSelector(f"{root}/{project}"))
-        names = [entry.base_name for entry in entries if not entry.is_file and _ID.fullmatch(entry.base_name)]
-        yield pa.record_batch({"install": pa.array([f"{project}/{name}" for name in names], pa.string())})
-
-
-def _read_installs(installs: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _with_contents(listings: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(uri)
-    for install in (name for batch in installs for name in batch["install"].to_pylist()):
-        for entry in system.get_file_info(fs.FileSelector(f"{root}/{install}", recursive=True)):
-            file_path = entry.path.removeprefix(f"{root}/{install}/")
-            if entry.is_file and _REPORT_PATH.fullmatch(file_path):
-                with system.open_input_file(entry.path) as file:
-                    yield pa.record_batch([[install], [file_path], [entry.mtime_ns // 1000], [file.read()]], _FILES)
+    for listing in listings:
+        for row, place in enumerate(zip(listing["install"].to_pylist(), listing["file_path"].to_pylist())):
+            try:
+                with system.open_input_file("/".join([root.rstrip("/"), *place])) as file:
+                    content = file.read()
+            except FileNotFoundError:
+                content = None
+            yield listing.slice(row, 1).append_column("content", pa.array([content], pa.binary()))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.json_values import as_integer, member, parse_object
 from telemill.functions.numbers import finite_or_null
+from telemill.functions.patterns import pattern_found
 from telemill.functions.routes import request_name, url_host
 from telemill.functions.times import utc_day
 from telemill.functions.tracing import traceparent
@@ -23,36 +23,28 @@ def _targets(kind: str) -> str:
     return f"filter(propagation_targets, rule -> rule.kind = '{kind}' AND rule.target IS NOT NULL).target"
 
 
-def invalid_patterns(projects: DataFrame) -> list[str]:
-    """The projects' target patterns that Spark's regex engine refuses; one would fail a whole job."""
-    compile_pattern = getattr(projects.sparkSession._jvm, "java.util.regex.Pattern").compile
-    invalid = []
-    for row in projects.selectExpr(f"explode({_targets('pattern')}) AS pattern").distinct().toLocalIterator():
-        try:
-            compile_pattern(row.pattern)
-        except IllegalArgumentException:
-            invalid.append(row.pattern)
-    return invalid
-
-
 def propagate_headers(spans: DataFrame, projects: DataFrame) -> DataFrame:
     """Each outgoing request's host, name and `traceparent`, which is null if it may not be sent.
 
     A project without targets sends it everywhere. A 'host' target covers that host and its
-    subdomains, and a 'pattern' any host in which it is found. An invalid pattern covers nothing.
+    subdomains, and a 'pattern' any host in which it is found. A pattern that is invalid, or too
+    costly for a host (see `pattern_found`), does not cover it: when in doubt, the header stays home.
     """
     requests = compute_once(spans.where("kind = 'http'"), host=url_host("url"))
-    # A pattern from a column is compiled for every row, so each host of a project is judged only once.
+    # Each host of a project is judged only once.
     hosts = with_settings(
         requests.select("project_id", "host").distinct(),
-        projects.where("propagate_traces").withColumn("invalid", F.lit(invalid_patterns(projects))),
+        projects.where("propagate_traces"),
         "propagation_targets IS NULL AS everywhere",
         f"array_remove(transform({_targets('host')}, name -> regexp_replace(lower(name), '^[.]', '')), '') AS domains",
-        f"array_except({_targets('pattern')}, invalid) AS patterns",
+        f"array_distinct({_targets('pattern')}) AS patterns",
+    )
+    listed = "everywhere OR exists(domains, domain -> endswith(concat('.', lower(host)), concat('.', domain)))"
+    tries = hosts.selectExpr("*", f"{listed} AS listed").selectExpr(
+        "project_id", "host", "listed", "explode_outer(IF(listed, NULL, patterns)) AS pattern"
     )
-    allowed = """everywhere OR exists(domains, domain -> endswith(concat('.', lower(host)), concat('.', domain)))
-        OR exists(patterns, pattern -> lower(host) RLIKE pattern)"""
-    verdicts = hosts.selectExpr("project_id", "host", f"{allowed} AS allowed")
+    judged = tries.withColumn("found", pattern_found(F.lower("host"), "pattern"))
+    verdicts = aggregate(judged, ["project_id", "host"], "bool_or(listed OR found) AS allowed")
     return lookup(requests, verdicts, ["project_id", "host"]).selectExpr(
         "record_id",
         "host",

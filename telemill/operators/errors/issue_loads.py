@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +12,18 @@ from telemill.operators.errors.issues import ISSUE_KEY, issue_events
 from telemill.plans.columns import aggregate
 from telemill.plans.ranking import first_per_group
 from telemill.session import materialize, output_folder
+from telemill.sources.days import arrival_days, arrived_on, in_commits
 from telemill.sources.inputs import read_input
-from telemill.sources.tables import KeyedTable, write_all
+from telemill.sources.tables import AppendTable, KeyedTable, Table, write_all
 
 # Tells one set of captures from another.
 _CHECKSUM = "bit_xor(xxhash64(capture_id)) AS checksum"
+_LOAD = ["project_id", "load_day"]
 
 
-def _merge_days(loads: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _merge_days(loads: DataFrame, stored: DataFrame) -> DataFrame:
     """Each loaded issue as it stands after each of its loads, and when it was first seen before."""
-    history = loads if stored is None else loads.unionByName(stored, allowMissingColumns=True)
+    history = loads.unionByName(stored, allowMissingColumns=True)
     so_far = f"PARTITION BY {', '.join(ISSUE_KEY)} ORDER BY load_day NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return history.selectExpr(
         *ISSUE_KEY,
@@ -58,50 +59,53 @@ def _ledger_rows(merged: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return totalled.where("is_new").drop("is_new")
 
 
-def _refuse_changed_days(arrivals: DataFrame, ledger: DataFrame) -> None:
-    load = ["project_id", "load_day"]
-    given = aggregate(arrivals.select(*load, "capture_id").distinct(), load, _CHECKSUM)
-    if changed := given.join(ledger, [*load, "checksum"], "left_anti").orderBy("load_day").first():
-        raise ValueError(
-            f"The captures of project {changed.project_id} that arrived on {changed.load_day} are not those that "
-            "were loaded. Load a day only once it is complete, or build the table anew in another folder."
-        )
+def _stored(table: Table, like: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    return table.read(among).select(*like.columns) if table.exists() else like.limit(0)
+
+
+def _unfinished_days(arrivals: DataFrame, ledger: KeyedTable) -> list[int]:
+    """The days of arrival on which a project's captures are not just those that the ledger has recorded."""
+    if ledger.exists():
+        ids = arrivals.select(*_LOAD, "capture_id", "received_at").distinct()
+        given = aggregate(ids, _LOAD, _CHECKSUM, "min(received_at) AS received_at")
+        arrivals = given.join(ledger.read(), [*_LOAD, "checksum"], "left_anti")
+    return arrival_days(arrivals)
 
 
 def load_issues(captures: DataFrame, out_dir: str, days_per_commit: int = 7, through: date = date.max) -> DataFrame:
-    """Merge every day of arrival after the last finished one into the issue table; return the ledger.
+    """Merge the captures that the issue table lacks into it, oldest arrivals first; return the ledger.
 
-    Days after `through` are left for a later run. A finished day may be given again; if its captures
-    have changed, a ValueError is raised and nothing is written. A backlog is worked off oldest first,
-    `days_per_commit` days at a time, which gives the same table and ledger as one day at a time.
+    Days after `through` are left for a later run. Further captures of a loaded day are merged too, and
+    the ledger is corrected from that day on. A backlog is worked off `days_per_commit` days at a time,
+    which gives the same table and ledger as one day at a time.
     """
     spark = captures.sparkSession
+    counted = AppendTable(spark, f"{out_dir}/journals/issue_captures", split_by="load_day")
+    issue_days = KeyedTable(spark, f"{out_dir}/issue_days", ISSUE_KEY, split_by="load_day")
     issues = KeyedTable(spark, f"{out_dir}/issue_totals", ISSUE_KEY)
-    ledger = KeyedTable(spark, f"{out_dir}/issue_loads", ["project_id", "load_day"])
-    finished = date.fromordinal(issues.last_commit().last_load or 1)
-    arrivals = captures.withColumn("load_day", utc_day("received_at"))
-    if issues.exists():
-        _refuse_changed_days(arrivals.where(f"load_day <= DATE'{finished}'"), ledger.read())
-    loads = materialize(
-        aggregate(
-            issue_events(arrivals.where(f"load_day > DATE'{finished}' AND load_day <= DATE'{through}'"), "load_day"),
-            [*ISSUE_KEY, "load_day"],
-            _CHECKSUM,
-            "count(*) AS event_count",
-            "min(occurred_at) AS first_seen",
-            "max(occurred_at) AS last_seen",
+    ledger = KeyedTable(spark, f"{out_dir}/issue_loads", _LOAD)
+    arrivals = captures.withColumn("load_day", utc_day("received_at")).where(f"load_day <= DATE'{through}'")
+    due = _unfinished_days(arrivals, ledger)
+    for days in in_commits(due, days_per_commit) if due or not ledger.exists() else ():
+        is_due, is_earlier = F.unix_date("load_day").isin(*days), F.unix_date("load_day") < min(days, default=0)
+        events = issue_events(arrivals.where(arrived_on(days)), "load_day")
+        known = _stored(counted, events).where(is_due)
+        added = materialize(events.join(known, "capture_id", "left_anti"))
+        seen = "min(occurred_at) AS first_seen", "max(occurred_at) AS last_seen"
+        loads = aggregate(known.union(added), [*ISSUE_KEY, "load_day"], _CHECKSUM, "count(*) AS event_count", *seen)
+        onwards = loads.union(_stored(issue_days, loads).where(~is_due & ~is_earlier))
+        before = aggregate(
+            _stored(issue_days, loads, onwards.select(*ISSUE_KEY)).where(is_earlier),
+            ISSUE_KEY,
+            "sum(event_count) AS event_count",
+            "min(first_seen) AS first_seen",
+            "max(last_seen) AS last_seen",
         )
-    )
-    due = sorted(row.load_day for row in loads.select("load_day").distinct().collect())
-    # A first run without input still creates both tables.
-    for days in itertools.batched(due if due or issues.exists() else [finished], days_per_commit):
-        step = loads.where(f"load_day BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'")
-        started = issues.exists()
-        merged = _merge_days(step, issues.read() if started else None)
-        earlier = ledger.read().where(f"load_day < DATE'{days[0]}'") if started else None
-        latest = first_per_group(merged, ISSUE_KEY, ["load_day DESC"]).select(step.drop("load_day", "checksum").columns)
-        # The issue table becomes visible last: its load number is what marks the days as finished.
-        write_all({ledger: _ledger_rows(merged, earlier), issues: latest}, load=days[-1].toordinal())
+        merged = materialize(_merge_days(onwards, before))
+        latest = first_per_group(merged, ISSUE_KEY, ["load_day DESC"]).select(*before.columns)
+        changes = _ledger_rows(merged, ledger.read().where(is_earlier) if ledger.exists() else None)
+        # The ledger becomes visible last: its checksums are what marks the days as finished.
+        write_all({counted: added, issue_days: loads, issues: latest, ledger: changes})
     return ledger.read().drop("checksum")
 
 

@@ -11,13 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from telemill.operators.daily_run import telemetry_daily_run
-from telemill.operators.errors.issue_loads import issue_table_upsert
+from telemill.operators.errors.issue_loads import issue_table_upsert, load_issues
 from telemill.operators.metrics.business import custom_metric_flush
 from telemill.operators.reports.crashes import store_crashes
 from telemill.operators.reports.uploads import pending_report_upload, upload_reports
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.report_folders import read_report_folder
+from tests.support.compare import assert_same_rows
 from tests.support.data import Data, at, input_table
+from tests.support.expected import expected_rows
 from tests.support.outputs import documents, table
 
 MONDAY = date(2026, 3, 2)
@@ -65,7 +67,7 @@ def test_a_very_large_batch_is_one_document_that_names_its_owner(spark, build, o
     assert {(part["project_id"], part["install_id"], part["flush_minute"]) for part in parts} == {(1, 7, at())}
 
 
-def test_issue_loads_wait_for_an_open_day_and_refuse_a_finished_one_that_changed(spark, build, out):
+def test_issue_loads_wait_for_an_open_day_and_merge_further_captures_of_a_loaded_one(spark, build, out):
     def load(monday_ids, tuesday_ids, **options):
         rows = [{"capture_id": n, "received_at": at(days=n // 10)} for n in (*monday_ids, *tuesday_ids)]
         ledger = issue_table_upsert(spark, build(error_captures=rows).folder, out, **options)
@@ -73,9 +75,15 @@ def test_issue_loads_wait_for_an_open_day_and_refuse_a_finished_one_that_changed
 
     assert load([1], [10], through=MONDAY) == 1
     assert load([1], [10, 11]) == 3
-    for changed in ([10, 11, 12], [12, 13]):
-        with pytest.raises(ValueError, match="2026-03-03"):
-            load([1], changed)
+    assert load([1], [10, 11, 12]) == 4
+    assert load([2], [12, 13]) == 6
+
+
+def test_the_issue_ledger_does_not_depend_on_how_captures_are_split(spark, awkward, out):
+    captures = read_input(spark, awkward.folder, "error_captures")
+    for part in ("capture_id % 2 = 0 OR day(received_at) > 5", "day(received_at) <= 5"):
+        ledger = load_issues(captures.where(part), out, days_per_commit=30)
+    assert_same_rows(ledger, expected_rows("issue_table_upsert", awkward))
 
 
 def test_a_daily_run_takes_in_new_input_and_passes_its_settings_on(spark, build, out):

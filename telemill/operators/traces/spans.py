@@ -13,6 +13,7 @@ SLOW_TRACE_MS = 1000.0
 MAX_FLOW_SPANS = 500
 
 HAS_DURATION = is_finite.sql("duration_ms")
+LENGTH_US = f"IF({HAS_DURATION} AND duration_ms > 0, floor(duration_ms * 1000D), 0)"
 
 
 def first_spans(spans: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.numbers import finite_or_null
 from telemill.functions.routes import route_name
-from telemill.operators.traces.spans import HAS_DURATION, SLOW_TRACE_MS, SPAN, first_spans
+from telemill.operators.traces.spans import HAS_DURATION, LENGTH_US, SLOW_TRACE_MS, SPAN, first_spans
 from telemill.plans.columns import aggregate
 from telemill.plans.forest import climb
 from telemill.plans.ordered import in_order, overall, preceding
@@ -69,7 +69,7 @@ def _family_intervals(spans: DataFrame, *columns: str) -> DataFrame:
     timed = spans.selectExpr(
         "*",
         "unix_micros(started_at) AS starts",
-        f"IF({HAS_DURATION} AND duration_ms > 0, floor(duration_ms * 1000D), 0) AS total_us",
+        f"{LENGTH_US} AS total_us",
     )
     both = "stack(2, span_id, true, nullif(parent_span_id, span_id), false) AS (head_id, is_head)"
     return timed.selectExpr("*", both).selectExpr(

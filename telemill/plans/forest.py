@@ -9,7 +9,7 @@ task; its passes are Spark joins.
 import hashlib
 import sys
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -35,7 +35,11 @@ _FIRST_ROOT = "min_by(span_id, IF(is_root, record_id, NULL))"
 
 
 def climb(
-    spans: DataFrame, to_nodes: Callable[[DataFrame], DataFrame], adopt_orphans: bool, with_paths: bool = False
+    spans: DataFrame,
+    to_nodes: Callable[[DataFrame], DataFrame],
+    adopt_orphans: bool,
+    with_paths: bool = False,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """Follow every node's parents to the top of its tree.
 
@@ -51,14 +55,15 @@ def climb(
     All but the first are null for nodes in or below a loop. `with_paths` leaves those nodes out, and
     gives the others a `path_id`: the SHA-256 of the `label`s from the top down, joined. That text is the
     `path` of at least one node per `top_tag`, `depth` and `path_id`, and may be null in the others.
+    Each BIGINT column in `sums`, which must have no nulls, becomes its sum over the node and its ancestors.
     """
     limit = int(spans.sparkSession.conf.get(LOCAL_TRACE_ROWS_SETTING, str(DEFAULT_LOCAL_TRACE_ROWS)))
     oversized = crowded_keys(spans, ["trace_id"], limit)
     ordinary = spans if oversized is None else lookup(spans, oversized, ["trace_id"], "left_anti")
-    climbed = _climb_in_tasks(to_nodes(ordinary.repartition("trace_id")), adopt_orphans, with_paths)
+    climbed = _climb_in_tasks(to_nodes(ordinary.repartition("trace_id")), adopt_orphans, with_paths, sums)
     if oversized is not None:
         nodes = materialize_as_table(to_nodes(lookup(spans, oversized, ["trace_id"], "left_semi")))
-        joined = _climb_by_joins(nodes, adopt_orphans, "string(NULL)").drop("path")
+        joined = _climb_by_joins(nodes, adopt_orphans, "string(NULL)", sums).drop("path")
         if with_paths:
             # Only now that the loops are known do the passes carry any text.
             rooted = materialize_as_table(joined.where("depth IS NOT NULL").select(nodes.columns))
@@ -68,7 +73,7 @@ def climb(
     return climbed
 
 
-def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool, with_paths: bool) -> DataFrame:
+def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool, with_paths: bool, sums: Sequence[str]) -> DataFrame:
     adopter = f"IF(is_root, NULL, {_FIRST_ROOT} OVER (PARTITION BY trace_id, project_id))"
     nodes = nodes.selectExpr("*", f"{adopter if adopt_orphans else 'string(NULL)'} AS _adopter")
     schema = (
@@ -82,7 +87,8 @@ def _climb_in_tasks(nodes: DataFrame, adopt_orphans: bool, with_paths: bool) ->
         schema.add("path_id", "binary").add("path", "string")
 
     def solve(batches):
-        for climbed, parents in map(_climb_batch, _whole_traces(batches)):
+        for traces in _whole_traces(batches):
+            climbed, parents = _climb_batch(traces, sums)
             yield from _descend(climbed, parents) if with_paths else [climbed]
 
     return nodes.repartition("trace_id").sortWithinPartitions("trace_id").mapInArrow(solve, schema).drop("_adopter")
@@ -100,7 +106,7 @@ def _whole_traces(batches):
     yield from held
 
 
-def _climb_batch(nodes):
+def _climb_batch(nodes, sums):
     trace = nodes["trace_id"].dictionary_encode().indices.cast(nodes["span_id"].type)
     own, parent, adopter = (
         pc.binary_join_element_wise(trace, nodes[name], ":") for name in ("span_id", "parent_span_id", "_adopter")
@@ -111,11 +117,13 @@ def _climb_batch(nodes):
     top = np.arange(len(nodes))
     length = np.ones(len(nodes), np.int32)
     size = np.ones(len(nodes), np.int64)
+    totals = {name: nodes[name].to_numpy().copy() for name in sums}
     climbing = np.flatnonzero(above >= 0)
     while len(climbing):
         ancestor = above[climbing]
         np.add.at(size, ancestor, size[climbing])
-        length[climbing] += length[ancestor]
+        for total in (length, *totals.values()):
+            total[climbing] += total[ancestor]
         top[climbing] = top[ancestor]
         above[climbing] = above[ancestor]
         if (above[climbing] >= 0).all():
@@ -124,8 +132,9 @@ def _climb_batch(nodes):
 
     rooted = pa.array(np.arange(len(nodes)), mask=above >= 0)
     results = (pa.array(length - 1), nodes["tag"].take(top), pa.array(size))
+    columns = [pa.array(totals[name]).take(rooted) if name in totals else nodes[name] for name in nodes.schema.names]
     climbed = pa.record_batch(
-        [*nodes.columns, nodes["span_id"].take(parent_row), *(column.take(rooted) for column in results)],
+        [*columns, nodes["span_id"].take(parent_row), *(column.take(rooted) for column in results)],
         names=[*nodes.schema.names, "tree_parent_id", "depth", "top_tag", "subtree_size"],
     )
     return climbed, parent_row.to_pylist()
@@ -168,10 +177,11 @@ def _link_by_joins(nodes: DataFrame, adopt_orphans: bool) -> DataFrame:
     return linked.selectExpr(*nodes.columns, f"IF(_has_parent, parent_span_id, {adopter}) AS tree_parent_id")
 
 
-def _climb_by_joins(nodes: DataFrame, adopt_orphans: bool, label: str) -> DataFrame:
+def _climb_by_joins(nodes: DataFrame, adopt_orphans: bool, label: str, sums: Sequence[str] = ()) -> DataFrame:
     """Each pass takes on only the nodes that are still climbing, so passes shrink quickly."""
     linked = _link_by_joins(nodes, adopt_orphans)
-    start = f"struct(tree_parent_id AS above, 1 AS length, tag AS top_tag, {label} AS path) AS _reach"
+    start = f"""struct(tree_parent_id AS above, 1 AS length, tag AS top_tag, {label} AS path,
+        CAST(array({", ".join(sums)}) AS ARRAY<BIGINT>) AS sums) AS _reach"""
     state = materialize_as_table(linked.selectExpr("*", start, "1L AS _size"))
     arrived, handed_up, climbing_before = [], [], None
     while True:
@@ -189,10 +199,12 @@ def _climb_by_joins(nodes: DataFrame, adopt_orphans: bool, label: str) -> DataFr
         "top_tag": "_reach.top_tag",
         "path": "_reach.path",
         "subtree_size": "1 + coalesce(_below, 0)",
+        **{name: f"_reach.sums[{index}]" for index, name in enumerate(sums)},
     }
     everyone = reduce(DataFrame.union, [*arrived, climbing])
     return _with_sizes_below(everyone, reduce(DataFrame.union, handed_up)).selectExpr(
-        *linked.columns, *(f"IF(_reach.above IS NULL, {value}, NULL) AS {name}" for name, value in results.items())
+        *linked.drop(*sums).columns,
+        *(f"IF(_reach.above IS NULL, {value}, NULL) AS {name}" for name, value in results.items()),
     )
 
 
@@ -207,6 +219,7 @@ def _double_reach(climbing: DataFrame, everyone: DataFrame, handed_up: DataFrame
     return lookup(pointing, ancestors, ["_above", "trace_id"], "inner").selectExpr(
         *climbing.drop("_reach", "_size").columns,
         f"""struct(_next.above, _reach.length + _next.length AS length, _next.top_tag,
-            concat(_next.path, '{PATH_SEPARATOR}', _reach.path) AS path) AS _reach""",
+            concat(_next.path, '{PATH_SEPARATOR}', _reach.path) AS path,
+            zip_with(_reach.sums, _next.sums, (own, above) -> own + above) AS sums) AS _reach""",
         "_size + coalesce(_below, 0) AS _size",
     )

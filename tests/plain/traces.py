@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -173,3 +174,25 @@ def slow_trace_attribution(data, threshold_ms=1000):
                 sums[root.duration_ms < threshold_ms] += own[span.trace_id, span.span_id]
         for step, (slow_us, fast_us) in steps.items():
             yield *route, step, slow, fast, slow_us, fast_us, (slow_us / slow - fast_us / fast) / 1000
+
+
+def trace_waterfall(data):
+    def length(span) -> int:
+        return math.floor(span.duration_ms * 1000) if 0 <= span.duration_ms < math.inf else 0
+
+    def correction(parent, span) -> int:
+        if parent.project_id == span.project_id or 0 <= _start(span) - _start(parent) <= length(parent):
+            return 0
+        return _start(parent) + max(0, (length(parent) - length(span)) // 2) - _start(span)
+
+    def shifts(chain) -> list[int]:
+        return list(itertools.accumulate(itertools.starmap(correction, itertools.pairwise(chain)), initial=0))
+
+    def reading_order(chain) -> list[tuple]:
+        return [(_start(span) + shift, span.record_id) for span, shift in zip(chain, shifts(chain))]
+
+    for chains in groups([chain for _, _, chain in _lineages(data) if chain], lambda c: c[0].record_id).values():
+        for position, chain in enumerate(sorted(chains, key=reading_order)):
+            top, span, shift = chain[0], chain[-1], shifts(chain)[-1]
+            offset = _start(span) + shift - _start(top)
+            yield span.trace_id, span.span_id, top.span_id, len(chain) - 1, position, shift, offset

@@ -68,6 +68,11 @@ def merge_changes(records: DataFrame, projects: DataFrame, out_dir: str) -> Keye
     return log
 
 
+def merge_input_changes(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Merge all changes of an input folder as one load."""
+    merge_changes(read_input(spark, folder, "change_records"), read_projects(spark, folder), out_dir)
+
+
 def weekly_loads(records: DataFrame) -> list[DataFrame]:
     """The records by UTC week of arrival, as ranges that a scan can skip files by."""
     mondays = records.selectExpr(f"trunc({utc_day.sql('received_at')}, 'week')").distinct().collect()

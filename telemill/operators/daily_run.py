@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.times import utc_day
-from telemill.operators.changes.log import merge_changes
+from telemill.operators.changes.log import merge_input_changes
 from telemill.operators.errors.events import error_event_build
 from telemill.operators.latency.samples import performance_sample_flush
 from telemill.operators.metrics.business import custom_metric_flush
@@ -48,10 +48,6 @@ class Family:
     switch: str = "true"
 
 
-def _merge_changes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    merge_changes(read_input(spark, data_dir, "change_records"), read_projects(spark, data_dir), out_dir)
-
-
 FAMILIES = (
     Family("error_captures", error_event_build, also_reads=("breadcrumbs", "user_switches"), copy_id="capture_id"),
     Family(
@@ -61,7 +57,7 @@ FAMILIES = (
     Family("metric_captures", custom_metric_flush),
     Family("host_readings", infrastructure_metric_flush),
     Family("spans", slow_trace_export, switch="track_tracing"),
-    Family("change_records", _merge_changes),
+    Family("change_records", merge_input_changes),
 )
 
 

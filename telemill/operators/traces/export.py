@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.histogram import BOUNDS_MS
-from telemill.functions.json_values import json_line, members, or_json_null, parse_object, with_member
+from telemill.functions.json_values import (
+    json_line,
+    members,
+    or_json_null,
+    parse_object,
+    restore_numbers,
+    shield_numbers,
+    with_member,
+)
 from telemill.functions.numbers import to_hundredths
 from telemill.functions.routes import request_name, route_name
 from telemill.functions.rule import let
@@ -55,13 +63,17 @@ def keep_slow_flows(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> Da
 
 
 def redact_spans(spans: DataFrame) -> DataFrame:
-    """Spans with default names, and `data` without any raw statement; both reduced under `strict_privacy`."""
+    """Spans with default names, and `data` without any raw statement; both reduced under `strict_privacy`.
+
+    The numbers in the data keep their text.
+    """
     system, statement = (f"IF(kind = 'database', {column}, NULL)" for column in ("db_system", "db_statement"))
     name = let(
         f"coalesce(span_name, {request_name.sql('http_method', 'url')})",
         lambda text: f"IF(strict_privacy, {route_name.sql(text)}, {text})",
     )
-    other_data = f"""map_filter(coalesce({members.sql(parse_object.sql("IF(strict_privacy, NULL, data_json)"))}, map()),
+    kept = f"IF(strict_privacy OR {parse_object.sql('data_json')} IS NULL, NULL, {shield_numbers.sql('data_json')})"
+    other_data = f"""map_filter(coalesce({members.sql(f"try_parse_json({kept})")}, map()),
         (key, value) -> key NOT IN ('{SYSTEM_KEY}', '{STATEMENT_KEY}'))"""
     database_data = f"""map_filter(
         map('{SYSTEM_KEY}', CAST(call.system AS VARIANT), '{STATEMENT_KEY}', CAST(call.masked AS VARIANT)),
@@ -70,7 +82,7 @@ def redact_spans(spans: DataFrame) -> DataFrame:
     return compute_once(parsable, call=database_call(system, statement, "data_json")).selectExpr(
         *spans.drop("span_name", "db_system", "db_statement", "data_json").columns,
         f"{name} AS span_name",
-        f"{json_line.sql(f'map_concat({other_data}, {database_data})')} AS data",
+        f"{restore_numbers.sql(json_line.sql(f'map_concat({other_data}, {database_data})'))} AS data",
     )
 
 

@@ -81,7 +81,7 @@ class Table:
         while self._commit_file(beyond).exists():
             beyond *= 2
         last = bisect.bisect_left(range(1, beyond), True, key=lambda number: not self._commit_file(number).exists())
-        return Commit(**json.loads(self._commit_file(last).read_text())) if last else Commit()
+        return self._commit_at(last)
 
     def exists(self) -> bool:
         return self._commit_file(1).exists()
@@ -134,6 +134,9 @@ class Table:
     def _commit_file(self, number: int) -> StoragePath:
         return self._at(f"_commits/{number:08d}.json")
 
+    def _commit_at(self, number: int) -> Commit:
+        return Commit(**json.loads(self._commit_file(number).read_text())) if number else Commit()
+
     def _parts_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._at(write).names() if "=" in name]
 
@@ -212,12 +215,17 @@ class DailyTable(AppendTable):
         super().__init__(spark, path, split_by="day", text=text)
         self._replaced = {f"day={day}" for day in days}
 
+    def days_changed_since(self, number: int) -> set[str]:
+        """The days that were written or dropped after the commit of this number."""
+        changed = set(self._commit_at(number).folders) ^ set(self.last_commit().folders)
+        return {folder.rpartition("=")[2] for folder in changed}
+
     def _surviving(self, folders: list[str]) -> list[str]:
         return [folder for folder in folders if _part_of(folder) not in self._replaced]
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per `key`, in which a write is an upsert. A key must keep its day.
+    """A table with one row per `key`, in which a write is an upsert. A key must keep its part.
 
     A write costs only the rows that change; readers take the newest row of each key.
     """

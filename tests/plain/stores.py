@@ -7,7 +7,8 @@ from collections import Counter
 
 import regex
 
-from tests.plain import errors, privacy, reports, rules, traces
+from telemill.catalog import sql_statements
+from tests.plain import changes, errors, latency, privacy, reports, rules, traces
 from tests.plain.database import statement_of
 from tests.plain.rules import by, groups, parse, string
 from tests.plain.users import signed_in, users_by_capture
@@ -40,12 +41,17 @@ def stream_privacy_gate(data):
     return [(*key, count) for key, count in Counter(rows).items()]
 
 
+def _metric_value(row) -> float | None:
+    text = "1" if row.value_text is None else row.value_text
+    is_number = regex.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", text)
+    return float(text) if is_number and math.isfinite(float(text)) else None
+
+
 def _entries(data):
     """Each entry's family, its row, the stored row that it belongs to, and its value."""
     for number, row in enumerate(filter(data.is_enabled, data.metric_captures)):
-        text = "1" if row.value_text is None else row.value_text
-        if regex.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", text) and math.isfinite(float(text)):
-            yield "metric_captures", row, number, float(text)
+        if _metric_value(row) is not None:
+            yield "metric_captures", row, number, _metric_value(row)
     for number, row in enumerate(filter(data.is_enabled, data.host_readings)):
         host = row.server_name if row.hostname is None else row.hostname
         if host and row.reading is not None and math.isfinite(row.reading):
@@ -116,3 +122,61 @@ def outbox_contents(data):
         texts = [string(event.get(name)) for name in ("message", "message_fingerprint", "occurred_at", "sdk_name")]
         sizes = [len(value) if isinstance(value, list) else 0 for value in map(event.get, ("backtrace", "breadcrumbs"))]
         yield "report", file.file_id, file.project_id, keys, *texts, *sizes
+
+
+def _items(data):
+    """Every outgoing item: the key of its body, its member names, its time as text and its number."""
+
+    def millis(time) -> str:
+        return f"{time:%Y-%m-%dT%H:%M:%S}.{time.microsecond // 1000:03}Z"
+
+    for project, _, _, _, minute, _, _, total, *_ in latency.performance_sample_flush(data):
+        if math.isfinite(total):
+            names = """transaction_name environment release period_started_at period_ended_at request_count
+                duration_sum_ms max_duration_ms histogram"""
+            yield ("performance_samples", project, None, minute, None, None), names, f"{minute:{WIRE_TIME}}", total
+    kinds = {
+        "metric_captures": ("custom_metrics", "metric_name value environment release recorded_at"),
+        "host_readings": ("infrastructure_metrics", "metric_name value hostname recorded_at"),
+    }
+    for family, row, _, value in _entries(data):
+        if family in kinds:
+            (endpoint, names), minute = kinds[family], row.recorded_at.replace(second=0, microsecond=0)
+            key = endpoint, row.project_id, row.install_id, minute, None, None
+            yield key, names, f"{row.recorded_at:{WIRE_TIME}}", value
+    for trace, project, *_, started_at, duration in traces.slow_trace_export(data):
+        names = "span_id parent_span_id name kind started_at duration_ms environment release data"
+        yield ("spans", project, None, None, trace, None), names, millis(started_at), duration
+    for change, project, _, occurred_at, _, _, *optional in changes.change_log_merge(data):
+        present = [name for name, value in zip("details service actor url id".split(), optional) if value is not None]
+        names = " ".join(["kind title environment occurred_at", *present])
+        yield ("changes", project, None, None, None, change), names, millis(occurred_at), None
+
+
+def batch_outbox_export(data):
+    for key, items in groups(_items(data), lambda item: item[0]).items():
+        _, names, times, values = zip(*items)
+        yield *key, len(items), sorted(names[0].split()), min(times), None if None in values else sum(values)
+
+
+def metric_funnel(data, stages=("screen_view", "item_added", "order_total")):
+    valid = groups([row for row in data.metric_captures if _metric_value(row) is not None], "project_id install_id")
+
+    def stage_times(session) -> list:
+        times = []
+        for row in sorted(valid[session["project_id"], session["install_id"]], key=by("recorded_at")):
+            is_next = stages[len(times) : len(times) + 1] == (row.metric_name,) and row.recorded_at not in times
+            if is_next and session["started_at"] <= row.recorded_at <= session["ended_at"]:
+                times.append(row.recorded_at)
+        return times
+
+    sessions = data.sql(sql_statements()["install_sessions"]).to_pylist()
+    cohorts = groups(sessions, lambda s: (s["project_id"], s["error_count"] + s["crash_count"] > 0))
+    for cohort, members in cohorts.items():
+        before = list(map(stage_times, members))
+        for index, name in enumerate(stages):
+            reaching = [times for times in before if len(times) > index]
+            seconds = [(times[index] - times[0]).total_seconds() for times in reaching]
+            shares = len(reaching) / len(before) if before else None, sum(seconds) / len(seconds) if seconds else None
+            yield *cohort, index + 1, name, len(members), len(reaching), *shares
+            before = reaching

@@ -74,7 +74,12 @@ def build_sessions(activity: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame
     ).drop("session")
 
 
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions in all the tables of an input folder."""
+    tables = {name: read_input(spark, folder, name) for name in (*ACTIVITY_TABLES, "report_files")}
+    return build_sessions(activities(tables))
+
+
 def install_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each install's sessions of use, with their release, errors and fatal crashes."""
-    tables = {name: read_input(spark, data_dir, name) for name in (*ACTIVITY_TABLES, "report_files")}
-    return Table(spark, f"{output_folder(spark, out_dir)}/sessions").write(build_sessions(activities(tables))).read()
+    return Table(spark, f"{output_folder(spark, out_dir)}/sessions").write(read_sessions(spark, data_dir)).read()

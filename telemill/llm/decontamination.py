@@ -6,11 +6,19 @@ throughout, and different names by different names: a question asked again, not
 A name or number of several words fills one slot, so it does not shift the alignment.
 
 A Bloom filter of bounded size holds most windows of the corpus back from the join. A benchmark too
-large for it only lets more of them through.
+large for it only lets more of them through. Phrases that many items and documents share, such as the
+opening of a question, do not make every such item meet every such document:
+
+- Items that the corpus touches in just the same windows have one *shape*, and are searched as one.
+- A shape's commonest windows, as many as cannot make a leak on their own, nominate no document. They
+  count like all others once a rarer window has nominated it, so no leak is lost.
 """
 
 from __future__ import annotations
 
+import heapq
+import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.llm.arrays import offsets_of, ranges
+from telemill.llm.arrays import as_lists, offsets_of, ranges, runs
 from telemill.llm.corpus import doc_id, prepare, read_corpus, row_key, store, unwrap, whole_row
 from telemill.llm.exchange import in_blocks
 from telemill.llm.memory import releasing
@@ -27,14 +35,15 @@ from telemill.llm.templates import LITERAL, Canonicaliser, Tokens
 from telemill.llm.texts import alphabet, text_chunks
 from telemill.plans.columns import aggregate
 from telemill.plans.joins import lookup
+from telemill.plans.ranking import first_per_group
 
 # The Bloom filter has a 64-bit word per window of the benchmark, within these bounds: 0.5 to 64 MB.
 MIN_FILTER_WORDS, MAX_FILTER_WORDS = 1 << 16, 1 << 23
 
-_IS_CONSISTENT = """
-    size(array_distinct(bindings.item_slots)) = size(array_distinct(transform(bindings, pair -> xxhash64(pair))))
-    AND size(array_distinct(filter(bindings.item_slots, value -> value % 2 != 0)))
-      = size(array_distinct(filter(bindings.slots, value -> value % 2 != 0)))"""
+_DOCUMENT = ["doc_id", "row_key"]
+_READING = ["item_id", "item_key", "item_tokens", "verbatim", "width"]
+_SHAPE_WINDOWS = pa.list_(pa.struct({"key": pa.int64(), "covers": pa.list_(pa.int64()), "nominates": pa.bool_()}))
+_OUTCOME = pa.struct({"tokens": pa.int64(), "changed": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -43,15 +52,21 @@ class LeakRules:
 
     Verbatim, its matching windows must cover `min_tokens` of the item, or all of a shorter one. As a
     template they must also cover the share `template_coverage`, and each needs `window_literals`
-    tokens that are no placeholders. An item shorter than `window` is matched whole; one shorter than
-    `shortest_item` cannot be told from ordinary text, and matches nothing.
+    tokens that are no placeholders. An item shorter than `window` is matched whole. One shorter than
+    `shortest_inline` could not be told from ordinary text, and must make up whole lines, verbatim.
     """
 
     window: int = 8
     min_tokens: int = 13
     template_coverage: float = 0.7
     window_literals: int = 3
-    shortest_item: int = 5
+    shortest_inline: int = 5
+
+    @property
+    def needed_tokens(self) -> str:
+        """SQL for how many of its `item_tokens` a match must cover, `verbatim` or not."""
+        share = f"IF(verbatim, 0, ceil({self.template_coverage} * item_tokens))"
+        return f"bigint(greatest(least({self.min_tokens}, item_tokens), {share}))"
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -62,7 +77,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     Columns of these names are replaced.
 
     Every row gives one row and is judged by its own whole text, also where ids are null or repeat.
-    A null or empty text holds nothing and is in nothing. Repeated items count once.
+    A null or empty text holds nothing and is in nothing. Repeated items count once. Without
+    documents there are no rows, and without items no leaks. A very long text is read whole. Where both
+    it and an item repeat one template, time grows with the product of their lengths, and memory with the sum.
     """
     rows = lookup(docs.select(whole_row(), doc_id(), row_key()), _leaks(docs, benchmark, rules), ["doc_id", "row_key"])
     rows = rows.selectExpr("row", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
@@ -75,49 +92,148 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return unwrap(lookup(docs.select(whole_row(), doc_id(), row_key()), leaks, ["doc_id", "row_key"], "left_anti"))
 
 
+def describe_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """How each distinct `item_id` and `text` can be found, to tell which items a clean result says little about.
+
+    `verbatim` is 'anywhere', 'whole_lines', or 'never' for a text without a token. `reparameterised`
+    is false if too few words are left between its numbers, names and units to know it by.
+    """
+    prepare(benchmark.sparkSession)
+    items = _items(benchmark)
+    covered = "size(array_distinct(flatten(collect_list(sequence(item_position, item_position + width - 1)))))"
+    readings = aggregate(_wanted(items, Canonicaliser(alphabet()), rules), _READING, f"{covered} AS tokens")
+    ways = aggregate(
+        readings,
+        _READING[:2],
+        "max(width) FILTER (WHERE verbatim) AS width",
+        f"bool_or(NOT verbatim AND tokens >= {rules.needed_tokens}) AS as_template",
+    )
+    return lookup(items, ways, _READING[:2]).selectExpr(
+        "item_id",
+        "text",
+        f"""CASE WHEN width IS NULL THEN 'never' WHEN width < {rules.shortest_inline} THEN 'whole_lines'
+            ELSE 'anywhere' END AS verbatim""",
+        "coalesce(as_template, false) AS reparameterised",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, verbatim or with other values, and which."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return mark_contamination(docs, read_corpus(spark, data_dir, "benchmark")).drop("text")
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.selectExpr("bigint(item_id)", "string(text)", "xxhash64(text) AS item_key").distinct()
+
+
+def _wanted(items: DataFrame, canonicaliser: Canonicaliser, rules: LeakRules) -> DataFrame:
+    return items.mapInArrow(
+        lambda batches: in_blocks(_item_windows(batches, canonicaliser, rules)),
+        """key BIGINT, item_id BIGINT, item_key BIGINT, item_tokens BIGINT, item_position BIGINT,
+           width BIGINT, verbatim BOOLEAN, item_slots ARRAY<BIGINT>""",
+    )
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The `leaks` of every `doc_id` and `row_key` that has any."""
     spark = prepare(docs.sparkSession)
     canonicaliser = Canonicaliser(alphabet())
-    items = benchmark.selectExpr("bigint(item_id)", "string(text)", "xxhash64(text) AS item_key").distinct()
-    wanted = store(
-        items.mapInArrow(
-            lambda batches: in_blocks(_item_windows(batches, canonicaliser, rules)),
-            """key BIGINT, item_id BIGINT, item_key BIGINT, item_tokens BIGINT, item_position BIGINT,
-               width BIGINT, verbatim BOOLEAN, item_slots ARRAY<BIGINT>""",
-        )
-    )
-    windows_by_width = dict(wanted.groupBy("width").count().collect())
-    bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, sum(windows_by_width.values())))
-    seen = docs.select(doc_id(), row_key(), "text").mapInArrow(
-        releasing(lambda rows: in_blocks(_document_windows(rows, canonicaliser, list(windows_by_width), bloom.value))),
-        "key BIGINT, doc_id BIGINT, row_key BIGINT, position BIGINT, slots ARRAY<BIGINT>",
+    wanted = store(_wanted(_items(benchmark), canonicaliser, rules))
+    widths = dict(wanted.groupBy("width").count().collect())
+    bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, sum(widths.values())))
+    passed = docs.select(doc_id(), row_key(), "text").mapInArrow(
+        releasing(lambda rows: in_blocks(_document_windows(rows, canonicaliser, list(widths), bloom.value, rules))),
+        "key BIGINT, doc_id BIGINT, row_key BIGINT, positions ARRAY<BIGINT>, slots ARRAY<ARRAY<BIGINT>>",
     )
+    held = lookup(passed, wanted.select("key").distinct(), ["key"], "left_semi")
+    seen = store(first_per_group(held, [*_DOCUMENT, "key"], ["key"]))
+
+    items = store(_shaped_items(wanted, seen, rules))
+    shapes = first_per_group(items, ["shape"], ["shape"]).selectExpr("shape", "needed", "inline(shape_windows)")
+    matches = _judged(lookup(_covering(_nominated(seen, shapes), seen, shapes), items, ["shape"], "inner"))
+    coverage = "max(struct(tokens / item_tokens AS coverage, verbatim)) AS best"
+    best = aggregate(matches, [*_DOCUMENT, "item_id"], coverage)
+    leak = "struct(item_id, IF(best.verbatim, 'verbatim', 'reparameterised') AS kind, best.coverage)"
+    return store(aggregate(best, _DOCUMENT, f"sort_array(collect_list({leak})) AS leaks"))
 
-    match = ["doc_id", "row_key", "item_id", "item_key", "item_tokens", "verbatim"]
-    alignments = aggregate(
-        seen.join(wanted, "key").repartition("row_key", "item_id"),
-        [*match, F.expr("position - item_position")],
-        "array_distinct(flatten(collect_list(sequence(item_position, item_position + width - 1)))) AS covered",
-        "flatten(collect_list(arrays_zip(item_slots, slots))) AS bindings",
-    )
-    covered = "size(array_distinct(flatten(collect_set(covered)))) AS tokens"
-    changed = "bool_or(bindings.item_slots != bindings.slots) AS changed"
-    matches = aggregate(alignments.where(f"verbatim OR {_IS_CONSISTENT}"), match, covered, changed).where(
-        f"""tokens >= least({rules.min_tokens}, item_tokens)
-            AND (verbatim OR changed AND tokens >= {rules.template_coverage} * item_tokens)"""
-    )
-    best = aggregate(
-        matches, ["doc_id", "row_key", "item_id"], "max(struct(tokens / item_tokens AS coverage, verbatim)) AS best"
+
+def _shaped_items(wanted: DataFrame, seen: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each reading of an item with those of its `windows` that any document has, and the `shape` that they make."""
+
+    @F.arrow_udf("ARRAY<STRUCT<key: BIGINT, covers: ARRAY<BIGINT>, nominates: BOOLEAN>>")
+    def shape_windows(windows: pa.Array, width: pa.Array, needed: pa.Array) -> pa.Array:
+        return pa.array(map(_shape, windows.to_pylist(), width.to_pylist(), needed.to_pylist()), _SHAPE_WINDOWS)
+
+    occurring = lookup(wanted, aggregate(seen, ["key"], "count(*) AS holders"), ["key"], "inner")
+    windows = "sort_array(collect_list(struct(item_position, key, holders, item_slots))) AS windows"
+    items = aggregate(occurring, _READING, windows).withColumn("needed", F.expr(rules.needed_tokens))
+    shaped = items.withColumn("shape_windows", shape_windows("windows", "width", "needed"))
+    return shaped.selectExpr("*", "unhex(sha2(to_json(struct(needed, shape_windows)), 256)) AS shape")
+
+
+def _shape(windows: list[dict], width: int, needed: int) -> list[tuple]:
+    """Each key with the tokens that it covers, numbered without the gaps between windows, and whether it nominates."""
+    numbers, covers = {}, defaultdict(set)
+    for window in windows:
+        tokens = range(window["item_position"], window["item_position"] + width)
+        covers[-window["holders"], window["key"]].update(numbers.setdefault(token, len(numbers)) for token in tokens)
+    so_far, shape = set(), []
+    for (_, key), tokens in sorted(covers.items()):
+        so_far |= tokens
+        shape.append((key, sorted(tokens), len(so_far) >= needed))
+    return shape
+
+
+def _nominated(seen: DataFrame, shapes: DataFrame) -> DataFrame:
+    nominating = shapes.where("nominates").select("key", "shape")
+    return lookup(seen, nominating, ["key"], "inner").select(*_DOCUMENT, "shape").distinct()
+
+
+def _covering(nominated: DataFrame, seen: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The nominated documents whose windows cover enough `tokens` of their shape, with these windows as `hits`."""
+    hits = lookup(lookup(nominated, shapes, ["shape"], "inner"), seen, [*_DOCUMENT, "key"], "inner")
+    covering = aggregate(
+        hits,
+        [*_DOCUMENT, "shape", "needed"],
+        "size(array_distinct(flatten(collect_list(covers)))) AS tokens",
+        "collect_list(struct(key, positions, slots)) FILTER (WHERE size(positions) > 0) AS hits",
     )
-    leak = "struct(item_id, IF(best.verbatim, 'verbatim', 'reparameterised') AS kind, best.coverage)"
-    return store(aggregate(best, ["doc_id", "row_key"], f"sort_array(collect_list({leak})) AS leaks"))
+    return covering.where("tokens >= needed").drop("needed")
+
+
+def _judged(matches: DataFrame) -> DataFrame:
+    """The verbatim matches, and those of templates whose consistent alignments cover enough with other values."""
+
+    @F.arrow_udf("STRUCT<tokens: BIGINT, changed: BOOLEAN>")
+    def aligned(windows: pa.Array, hits: pa.Array, width: pa.Array) -> pa.Array:
+        rows = zip(windows, hits, width)
+        return pa.array((_align(*(value.as_py() for value in row)) if len(row[1]) else None for row in rows), _OUTCOME)
+
+    judged = matches.withColumn("aligned", aligned.asNondeterministic()("windows", "hits", "width"))
+    leaks = judged.where("verbatim OR aligned.changed AND aligned.tokens >= needed")
+    return leaks.withColumn("tokens", F.coalesce("aligned.tokens", "tokens"))
+
+
+def _align(windows: list[dict], hits: list[dict], width: int) -> tuple[int, bool]:
+    """The tokens of an item that consistent alignments cover, and whether any of these has other values."""
+    found = {hit["key"]: hit for hit in hits}
+
+    def matches(window: dict) -> Iterator[tuple]:
+        start, hit = window["item_position"], found[window["key"]]
+        for position, slots in zip(hit["positions"], hit["slots"]):
+            yield position - start, start, zip(window["item_slots"], slots)
+
+    covered, changed = set(), False
+    by_offset = heapq.merge(*(matches(window) for window in windows if window["key"] in found))
+    for _, alignment in itertools.groupby(by_offset, lambda match: match[0]):
+        _, starts, pairs = zip(*alignment)
+        bindings = set(itertools.chain(*pairs))
+        names = [theirs for ours, theirs in bindings if ours % 2]
+        if len(dict(bindings)) == len(bindings) and len(set(names)) == len(names):
+            covered.update(*(range(start, start + width) for start in starts))
+            changed |= any(ours != theirs for ours, theirs in bindings)
+    return len(covered), changed
 
 
 def _readings(
@@ -135,7 +251,7 @@ def _item_windows(
 ) -> Iterator[pa.RecordBatch]:
     for chunk, tokens, verbatim in _readings(batches, canonicaliser):
         sizes, literals = np.diff(tokens.offsets), offsets_of(tokens.roles == LITERAL)
-        widths = np.where(sizes >= rules.shortest_item, np.minimum(sizes, rules.window), 0)
+        widths = np.where(verbatim | (sizes >= rules.shortest_inline), np.minimum(sizes, rules.window), 0)
         for width in set(widths.tolist()) - {0}:
             position = ranges(tokens.offsets[:-1], np.where(widths == width, sizes - width + 1, 0))
             if not verbatim:
@@ -171,21 +287,31 @@ def _maybe_wanted(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
 
 
 def _document_windows(
-    batches: Iterator[pa.RecordBatch], canonicaliser: Canonicaliser, widths: list[int], bloom: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    canonicaliser: Canonicaliser,
+    widths: list[int],
+    bloom: np.ndarray,
+    rules: LeakRules,
 ) -> Iterator[pa.RecordBatch]:
+    """One row per text and key that may be wanted; for a template, with its positions and their slots."""
     for chunk, tokens, verbatim in _readings(batches, canonicaliser):
-        for width in widths:
+        for width in (width for width in widths if verbatim or width >= rules.shortest_inline):
             keys = tokens.window_keys(width, verbatim)
             position = _maybe_wanted(keys, bloom)
+            if width < rules.shortest_inline:
+                position = position[np.isin(position, tokens.lines) & np.isin(position + width, tokens.lines)]
+            position = position[np.argsort(keys[position], kind="stable")]
             row = np.searchsorted(tokens.offsets, position, "right") - 1
             within_one_text = position + width <= tokens.offsets[row + 1]
             position, row = position[within_one_text], row[within_one_text]
+            first, counts = runs(keys[position], row)
+            listed, counts = (slice(0), 0 * counts) if verbatim else (slice(None), counts)
             yield pa.record_batch(
                 {
-                    "key": keys[position].view(np.int64),
-                    "doc_id": chunk["doc_id"].take(row),
-                    "row_key": chunk["row_key"].take(row),
-                    "position": position - tokens.offsets[row],
-                    "slots": tokens.slots(position, width),
+                    "key": keys[position[first]].view(np.int64),
+                    "doc_id": chunk["doc_id"].take(row[first]),
+                    "row_key": chunk["row_key"].take(row[first]),
+                    "positions": as_lists((position - tokens.offsets[row])[listed], counts),
+                    "slots": as_lists(tokens.slots(position[listed], width), counts),
                 }
             )

@@ -29,7 +29,7 @@ SENTENCE_OPENERS = """a after all an and are as at before but by calculate can c
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some texts end to end: a hash of each, its role, and the offsets of the texts.
+    """The tokens of some texts end to end: a hash of each, its role, and the offsets of texts and of lines.
 
     A token `continues` a name or number if it is a further word of it, as in "Mary Ann" or "twenty-five".
     """
@@ -38,6 +38,7 @@ class Tokens:
     roles: np.ndarray
     continues: np.ndarray
     offsets: np.ndarray
+    lines: np.ndarray
 
     def with_whole_values(self) -> Tokens:
         """The same texts with every name and number as one token, however many words it has."""
@@ -45,7 +46,8 @@ class Tokens:
         values, ends = self.values[first], np.append(first, len(self.values))[1:]
         several = np.flatnonzero(ends - first > 1)
         values[several] = slice_hashes(self.values, first[several], ends[several])
-        return Tokens(values, self.roles[first], self.continues[first], np.searchsorted(first, self.offsets))
+        offsets, lines = np.searchsorted(first, self.offsets), np.searchsorted(first, self.lines)
+        return Tokens(values, self.roles[first], self.continues[first], offsets, lines)
 
     def window_keys(self, width: int, verbatim: bool) -> np.ndarray:
         """A key for the `width` tokens from each position: of the tokens themselves, or of their template."""
@@ -97,7 +99,8 @@ class Canonicaliser:
         # Two spaces part one text from the next, so no value reaches across.
         adjoins = (starts == np.roll(ends, 1) + 1) & np.isin(characters[starts - 1], (ord(" "), ord("-")))
         continues = adjoins & (roles == np.roll(roles, 1)) & ((roles == NAME) | (roles == NUMBER) & is_listed)
-        return Tokens(values, roles, continues, np.searchsorted(starts, bounds))
+        breaks = np.append(bounds, np.flatnonzero((lower == ord("\n")) | (lower == ord("\r"))))
+        return Tokens(values, roles, continues, np.searchsorted(starts, bounds), np.searchsorted(starts, breaks))
 
     def _kinds(self, characters: np.ndarray) -> np.ndarray:
         """A point or comma between digits is part of the number, and a sign is a unit only beside one."""

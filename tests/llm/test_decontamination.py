@@ -1,7 +1,8 @@
 import random
 import re
 
-from telemill.llm.decontamination import benchmark_contamination, drop_contaminated, mark_contamination
+from telemill.llm import decontamination
+from telemill.llm.decontamination import benchmark_contamination, describe_items, drop_contaminated, mark_contamination
 from tests.llm import samples
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -33,9 +34,10 @@ def test_items_are_found_verbatim_and_with_consistent_other_values(spark):
         (" ".join(PASSAGE.split()[17:29]), []),
         ("Name the longest river on Earth.", [(3, "verbatim")]),
         ("问题：一个篮子里有十二个苹果，小明吃了三个，还剩几个？", [(None, "verbatim")]),
-        *((text, []) for text in (filler, "the end", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "", None)),
+        *((text, [(4, "verbatim")]) for text in ("the end", "They left.\r\nThe End.\nCredits")),
+        *((text, []) for text in (filler, "in the end", "the end of it", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "", None)),
     ]
-    rows = [*enumerate(text for text, _ in cases), (0, cases[0][0]), (0, "the end"), (None, cases[2][0])]
+    rows = [*enumerate(text for text, _ in cases), (0, cases[0][0]), (0, "in the end"), (None, cases[2][0])]
     docs = samples.with_clashing_columns(spark.createDataFrame(rows, samples.TEXTS).coalesce(2))
     benchmark, expected = spark.createDataFrame(BENCHMARK, ITEMS), dict(cases)
 
@@ -62,6 +64,76 @@ def test_a_name_or_number_of_several_words_fills_one_slot(spark):
         assert row.leaks == [(1, "reparameterised", 1.0)] * cases[row.text], row.text
 
 
+def plain_leak(text, item):
+    """The kind and coverage of an item in a text, both of plain words, names and numbers, by trying every offset."""
+
+    def template(word):
+        return "<number>" if word.isdigit() else "<name>" if word.istitle() else word
+
+    ours, theirs, found = item.split(", "), text.split(", "), []
+    for verbatim, form in ((True, str), (False, template)):
+        covered, changed, shapes = set(), verbatim, [list(map(form, words)) for words in (ours, theirs)]
+        for offset in range(-len(ours), len(theirs)):
+            windows = [(at, shapes[0][at : at + 8]) for at in range(max(0, -offset), len(ours) - 7)]
+            windows = [(at, own) for at, own in windows if own == shapes[1][at + offset : at + offset + 8]]
+            starts = [at for at, own in windows if verbatim or sum(word[0] != "<" for word in own) >= 3]
+            places = {at + step for at in starts for step in range(8)}
+            pairs = {(ours[at], theirs[at + offset]) for at in places}
+            names = [other for own, other in pairs if own.istitle()]
+            if len({own for own, _ in pairs}) == len(pairs) and len(set(names)) == len(names):
+                covered, changed = covered | places, changed or any(own != other for own, other in pairs)
+        if changed and len(covered) >= min(13, len(ours)) and (verbatim or 10 * len(covered) >= 7 * len(ours)):
+            found.append((len(covered) / len(ours), "verbatim" if verbatim else "reparameterised"))
+    return max(found)[::-1] if found else None
+
+
+def test_verbatim_and_template_matches_equal_brute_force(spark):
+    draw, values = random.Random(4), [["Ann", "Bob", "Cyd", "Dee", "Eve", "Flo"], ["1", "2", "3"]]
+
+    def words(count):
+        return [draw.choice(draw.choice([*values, *[["ka", "lo", "ren"]] * 5])) for _ in range(count)]
+
+    def asked_again(item):
+        swap = {old: new for kind in values for old, new in zip(kind, draw.sample(kind, len(kind)))}
+        swap = draw.choice([{}, swap, swap])
+        return [words(1)[0] if draw.random() < 0.03 else swap.get(word, word) for word in item[draw.randrange(5) :]]
+
+    opening, closing = words(9), words(9)
+    items = [words(10), ["ka", "lo", "1"] * 9, *(opening + words(draw.randrange(20)) + closing for _ in range(8))]
+    texts = [words(draw.randrange(4)) + asked_again(draw.choice(items)) * draw.randint(1, 2) for _ in range(120)]
+    items, texts = ([", ".join(own) for own in side] for side in (items, [*texts, opening, closing]))
+    docs = spark.createDataFrame(list(enumerate(texts)), samples.TEXTS)
+    result = mark_contamination(docs, spark.createDataFrame(list(enumerate(items)), ITEMS)).collect()
+    assert {leak.kind for row in result for leak in row.leaks} == {"verbatim", "reparameterised"}
+    for row in result:
+        assert row.leaks == [(n, *leak) for n, item in enumerate(items) if (leak := plain_leak(row.text, item))]
+
+
+def test_shared_phrases_and_periodic_texts_make_no_flood_of_pairs(spark, monkeypatch):
+    draw, nominations, covering = random.Random(5), [], decontamination._covering
+    monkeypatch.setattr(
+        decontamination, "_covering", lambda pairs, *rest: nominations.append(pairs.count()) or covering(pairs, *rest)
+    )
+    opening, closing = samples.prose(draw, 9), samples.prose(draw, 9)
+    items = [*(f"{opening} x{n}y {samples.prose(draw, 20)} z {closing}" for n in range(500)), "0 " * 100]
+    texts = [f"{samples.prose(draw, 5)} {draw.choice([opening, closing])} {samples.prose(draw, 5)}" for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate([*texts, items[7], "0 " * 20_000])), samples.TEXTS)
+    result = mark_contamination(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    flagged = {row.doc_id: row.leaks for row in result.where("contaminated").collect()}
+    assert flagged.keys() == {500, 501} and (7, "verbatim", 1.0) in flagged[500]
+    assert flagged[501] == [(500, "verbatim", 1.0)] and nominations[0] < 2 * len(texts)
+
+
+def test_items_that_are_hard_or_impossible_to_find_are_reported(spark):
+    described = describe_items(spark.createDataFrame([*BENCHMARK[:-1], (7, "1 2 3 4 5 6 7 8 9")], ITEMS)).collect()
+    assert sorted((row.item_id, row.verbatim, row.reparameterised) for row in described) == [
+        *((number, "anywhere", True) for number in (1, 2, 3)),
+        (4, "whole_lines", False),
+        *((number, "never", False) for number in (5, 6)),
+        (7, "anywhere", False),
+    ]
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([(1, ORIGINAL)], samples.TEXTS), spark.createDataFrame(BENCHMARK, ITEMS)
     assert mark_contamination(docs.limit(0), benchmark).collect() == []

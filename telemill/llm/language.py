@@ -2,31 +2,38 @@
 
 Training counts n-grams inside each task and adds the counts up by language and bucket. The matrix of
 log-probabilities, whose size does not depend on the corpus, is broadcast, and each batch of texts is
-scored as a sparse matrix against it.
+scored as a sparse matrix against it. Languages that do not fit one matrix of bounded size are taken in
+blocks, each with a pass over the texts; the result is the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass, replace
+import itertools
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.llm.arrays import as_structs, offsets_of
-from telemill.llm.corpus import prepare, read_corpus
+from telemill.llm.corpus import prepare, read_corpus, store, unwrap, whole_row
 from telemill.llm.memory import releasing
 from telemill.llm.texts import IDEOGRAPH, LETTER, MARK, Alphabet, alphabet, map_texts, text_chunks
 
 UNDETERMINED = "und"
-# Languages times buckets. It bounds the counts of a task, the collected counts and the broadcast.
-MAX_MODEL_CELLS = 1 << 24
+# A block's languages times buckets. It bounds the counts of a task, the collected counts and the broadcast.
+BLOCK_CELLS = 1 << 24
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = np.uint32(ord(" "))
+# A guess is the best language, its log-probability, and the probabilities of all languages as a multiple of its own.
+_GUESS = "STRUCT<lang: STRING, joint: DOUBLE, mass: DOUBLE>"
+_BOTH_GUESSES = """IF(next.joint > guess.joint,
+    struct(next.lang, next.joint, next.mass + guess.mass * exp(guess.joint - next.joint) AS mass),
+    struct(guess.lang, guess.joint, guess.mass + next.mass * exp(next.joint - guess.joint) AS mass))"""
 
 
 @dataclass(frozen=True)
@@ -57,59 +64,68 @@ class CharacterGrams:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The log-probability of each language, and of each bucket of n-grams in it."""
+class LanguageBlock:
+    """For some languages, the log-probability of each, and of each bucket of n-grams in it."""
 
     grams: CharacterGrams
     languages: tuple[str, ...]
     log_prior: np.ndarray
     log_likelihood: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The most probable language of each text, and its posterior probability."""
-        if not self.languages:
-            return as_structs(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+    def guess(self, texts: pa.Array) -> pa.StructArray:
+        """The `_GUESS` among these languages for each text. Its language is null if the text has no letter."""
         buckets, offsets, has_letters = self.grams.sparse_rows(texts)
         evidence = np.stack(
             [np.add.reduceat(row.take(buckets).sum(axis=0), offsets[:-1], dtype=float) for row in self.log_likelihood]
         )
         # Every order tells of the same characters again, so the evidence is their mean.
         joint = evidence / self.grams.orders + self.log_prior[:, None]
-        best = np.where(has_letters, joint.argmax(axis=0), len(self.languages))
-        score = has_letters / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        return as_structs(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        best = pa.array(self.languages).take(pa.array(joint.argmax(axis=0), mask=~has_letters))
+        return as_structs(lang=best, joint=joint.max(axis=0), mass=np.exp(joint - joint.max(axis=0)).sum(axis=0))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The number of documents in each language, and per block of languages a table of its n-gram counts."""
+
+    grams: CharacterGrams
+    smoothing: float
+    documents: Mapping[str, int]
+    counts: Mapping[tuple[str, ...], DataFrame]
+
+    def blocks(self) -> Iterator[LanguageBlock]:
+        for languages, table in self.counts.items():
+            counts, totals = np.full((len(languages), 1 << self.grams.hash_bits), self.smoothing), table.toArrow()
+            counts.ravel()[totals["cell"].to_numpy()] += totals["grams"].to_numpy()
+            counts /= counts.sum(axis=1, keepdims=True)
+            prior = np.array([self.documents[language] for language in languages]) / sum(self.documents.values())
+            yield LanguageBlock(self.grams, languages, np.log(prior), np.log(counts).astype(np.float32))
 
 
 def train_language_model(
     labelled: DataFrame, orders: int = 4, hash_bits: int = 17, smoothing: float = 0.1
 ) -> LanguageModel:
-    """Learn from the whole `text` of every row that has one and a `lang`. Repeated rows count again.
-
-    Raises a ValueError if the languages times 2 ** `hash_bits` exceed `MAX_MODEL_CELLS`.
-    """
+    """Learn any number of languages from the whole `text` of every row with one and a `lang`. Repeats count again."""
     prepare(labelled.sparkSession)
     examples = labelled.selectExpr("string(text)", "string(lang)").dropna()
-    most = MAX_MODEL_CELLS >> hash_bits
-    documents = dict(examples.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
-    if len(documents) > most:
-        raise ValueError(f"With {hash_bits} hash bits a model holds {most} languages; take fewer bits.")
-    grams, languages = CharacterGrams(alphabet(), orders, hash_bits), tuple(documents)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(languages) << hash_bits, np.int64)
-        for chunk in text_chunks(batches):
-            buckets, offsets, _ = grams.sparse_rows(chunk["text"])
-            language = pc.index_in(chunk["lang"], pa.array(languages)).to_numpy()
-            buckets += np.repeat(language << hash_bits, np.diff(offsets))
-            np.add.at(counts, buckets.ravel(), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
-
-    totals = examples.mapInArrow(releasing(count), "cell BIGINT, grams BIGINT").groupBy("cell").sum("grams").toArrow()
-    counts = np.full((len(languages), 1 << hash_bits), float(smoothing))
-    counts.ravel()[totals[0].to_numpy()] += totals[1].to_numpy()
-    prior = np.array(list(documents.values()), float)
-    likelihood = counts / counts.sum(axis=1, keepdims=True)
-    return LanguageModel(grams, languages, np.log(prior / prior.sum()), np.log(likelihood).astype(np.float32))
+    documents = dict(sorted(examples.groupBy("lang").count().collect()))
+    grams = CharacterGrams(alphabet(), orders, hash_bits)
+
+    def count_block(languages: tuple[str, ...]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(len(languages) << hash_bits, np.int64)
+            for chunk in text_chunks(batches):
+                buckets, offsets, _ = grams.sparse_rows(chunk["text"])
+                language = pc.index_in(chunk["lang"], pa.array(languages)).to_numpy()
+                buckets += np.repeat(language << hash_bits, np.diff(offsets))
+                np.add.at(counts, buckets.ravel(), 1)
+            yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
+
+        own = examples.where(F.col("lang").isin(*languages)).mapInArrow(releasing(count), "cell BIGINT, grams BIGINT")
+        return store(own.groupBy("cell").agg(F.sum("grams").alias("grams")))
+
+    blocks = itertools.batched(documents, max(1, BLOCK_CELLS >> hash_bits))
+    return LanguageModel(grams, float(smoothing), documents, {block: count_block(block) for block in blocks})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,10 +133,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row gives one row, and columns of these names are replaced. A text that is null or has no
     letter is 'und' with a score of 0, as is every text under a model that had nothing to learn from.
-    Of equally probable languages the first by name wins.
+    Of equally probable languages the first by name wins. A very long text counts whole, and a task's
+    memory grows with it. An empty table gives no rows.
     """
-    prediction = _prediction(docs.sparkSession, model)
-    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return unwrap(_predictions(docs, model), "lang_pred", "score")
 
 
 def keep_languages(
@@ -130,11 +146,10 @@ def keep_languages(
 
     A model that has learnt no language can reject only the texts without a letter.
     """
-    if not model.languages:
+    if not model.documents:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction = _prediction(docs.sparkSession, model)
-    wanted = list(model.languages if languages is None else languages)
-    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    wanted = F.col("lang_pred").isin(list(model.documents if languages is None else languages))
+    return unwrap(_predictions(docs, model).where(wanted & (F.col("score") >= min_score)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +159,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, train_language_model(docs.where("NOT held_out"))).drop("text", "lang")
 
 
-def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    matrix, rest = prepare(spark).sparkContext.broadcast(model.log_likelihood), replace(model, log_likelihood=None)
-    return map_texts(
-        lambda texts: replace(rest, log_likelihood=matrix.value).predict(texts),
-        "STRUCT<lang_pred: STRING, score: DOUBLE>",
-    )
+def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `whole_row` with `lang_pred` and `score`. Executors hold one block at a time."""
+    context = prepare(docs.sparkSession).sparkContext
+    rows, shared = docs.select(whole_row(), F.lit(None).cast(_GUESS).alias("guess")), None
+    for block in model.blocks():
+        if shared:
+            rows = store(rows)
+            shared.destroy()
+        guess, shared = _BOTH_GUESSES if shared else "next", context.broadcast(block)
+        own = map_texts(lambda texts, shared=shared: shared.value.guess(texts), _GUESS)
+        rows = rows.select("*", "row.text").withColumn("next", own).selectExpr("row", f"{guess} AS guess")
+    score = "IF(guess.lang IS NULL, 0D, 1 / guess.mass) AS score"
+    return rows.selectExpr("row", f"coalesce(guess.lang, '{UNDETERMINED}') AS lang_pred", score)

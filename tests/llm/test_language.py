@@ -6,6 +6,7 @@ import pytest
 
 from telemill.llm.language import document_languages, identify_languages, keep_languages, train_language_model
 from tests.llm import samples
+from tests.support.compare import assert_same_rows
 
 LABELLED = "text STRING, lang STRING"
 EXAMPLES = [
@@ -59,9 +60,20 @@ def test_a_model_without_examples_determines_nothing_and_keeps_what_has_letters(
     assert [row.doc_id for row in keep_languages(docs, blank).collect()] == [1]
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="fewer bits"):
-        train_language_model(spark.createDataFrame(EXAMPLES, LABELLED), hash_bits=23)
+def test_blocks_of_languages_change_nothing_and_ties_go_to_the_first_name(spark, monkeypatch):
+    labelled = spark.createDataFrame([*EXAMPLES, (EXAMPLES[2][0], "de twin")], LABELLED)
+    docs = spark.createDataFrame(list(enumerate(["wind", "die kinder", "дети", "x", "1", None])), samples.TEXTS)
+    whole = identify_languages(docs, train_language_model(labelled)).collect()
+    monkeypatch.setattr("telemill.llm.language.BLOCK_CELLS", 1)
+    assert_same_rows(identify_languages(docs, train_language_model(labelled)), whole)
+    assert whole[1].lang_pred == "de" and whole[1].score <= 0.5
+
+
+def test_two_hundred_languages_are_learnt(spark):
+    rows = [(chr(0x4E00 + number) * 9, f"l{number:03}") for number in range(200)]
+    docs = spark.createDataFrame(rows, LABELLED).coalesce(2)
+    model = train_language_model(docs)
+    assert len(model.counts) == 2 and identify_languages(docs, model).where("lang_pred = lang").count() == 200
 
 
 def test_held_out_documents_of_the_sample_are_recognised_and_their_labels_unused(spark, sample, out):

@@ -14,7 +14,29 @@ from telemill.llm.feistel import Feistel
 
 FIRST_DATE, LAST_DATE = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 MONTHS = "January February March April May June July August September October November December".split()
+# The countries whose IBANs have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+# The calling codes whose phone numbers have a fixed count of digits, the code's own included.
+CALLING_CODES = {10: "45 47 65", 11: "7 27 31 33 34 41 48 61", 12: "30 44 52 90 91 351 420"}
 
+_MONTH_NUMBERS = {name[:length]: number for number, name in enumerate(MONTHS, 1) for length in (3, None)}
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
@@ -60,6 +82,20 @@ def _iban_digits(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(character, 36)) for character in account + country + '00')) % 97:02}"
 
 
+def readings(kind: str, written: str) -> list[str]:
+    """The beginnings of a candidate that may be the value itself, the likeliest first.
+
+    A number in groups can take in a short word or number that follows it. Its country tells where it ends.
+    """
+    if kind not in ("iban", "phone"):
+        return [written]
+    lengths = IBAN_COUNTRIES if kind == "iban" else CALLING_CODES
+    usual = [length for length, codes in lengths.items() if written.lstrip("+").startswith(tuple(codes.split()))]
+    beginnings = [written[: group.end()] for group in re.finditer(r"\w+", written)][::-1]
+    fitting = [text for text in beginnings if sum(map(str.isalnum, text)) in usual]
+    return fitting or (beginnings if kind == "iban" else [written])
+
+
 def card(written: str, cipher: Feistel) -> str | None:
     """Keeps the network's two digits, and passes the Luhn check."""
     digits = _digits(written)
@@ -99,7 +135,7 @@ def phone(written: str, cipher: Feistel) -> str | None:
     digits = _digits(written)
     if written[0] == "+" and digits[0] != "1":
         return _refill(written, digits[:3] + _scramble(cipher, digits[3:], f"phone|{digits[:3]}"))
-    if written[0] not in "+(" and not fits_the_plan(digits):
+    if written[0] not in "+(" and not fits_the_plan(digits[-10:]):
         return None
     number = _walk(digits[-10:], lambda value: _scramble(cipher, value, "phone"), fits_the_plan)
     return _refill(written, digits[:-10] + number)
@@ -115,12 +151,13 @@ def ip_address(written: str, cipher: Feistel) -> str | None:
 
 
 def date(written: str, cipher: Feistel) -> str | None:
-    """Is another day of the calendar, written alike. With slashes the month is first unless it cannot be."""
+    """Is another day of the calendar, written alike. With slashes or dashes the month is first if it can be."""
     fields = re.findall(r"\w+", written)
-    numbers = [MONTHS.index(field) + 1 if field.isalpha() else int(field) for field in fields]
+    either_order = "/" in written or "-" in written
+    numbers = [_MONTH_NUMBERS[field] if field.isalpha() else int(field) for field in fields]
     if fields[0].isdigit() and len(fields[0]) == 4:
         layout = ("year", "month", "day")
-    elif fields[0].isalpha() or ("/" in written and numbers[0] <= 12):
+    elif fields[0].isalpha() or (either_order and numbers[0] <= 12):
         layout = ("month", "day", "year")
     else:
         layout = ("day", "month", "year")
@@ -134,9 +171,11 @@ def date(written: str, cipher: Feistel) -> str | None:
         return FIRST_DATE + datetime.timedelta(days)
 
     def spell(field: str, number: int) -> str:
-        return MONTHS[number - 1] if field.isalpha() else str(number).zfill(1 if " " in written else len(field))
+        if field.isalpha():
+            return MONTHS[number - 1][: None if field in MONTHS else 3]
+        return str(number).zfill(1 if " " in written and field[0] != "0" else len(field))
 
-    day = _walk(day, step, lambda day: day.day > 12) if "/" in written and layout[0] == "day" else step(day)
+    day = _walk(day, step, lambda day: day.day > 12) if either_order and layout[0] == "day" else step(day)
     spelled = map(spell, fields, (getattr(day, part) for part in layout))
     return re.sub(r"\w+", lambda _: next(spelled), written)
 
@@ -159,7 +198,7 @@ def secret(written: str, cipher: Feistel) -> str | None:
     return _walk(written, lambda value: _scramble(cipher, value, "secret", letters), is_hexadecimal)
 
 
-_YEAR, _MONTH = "(?:19|20)[0-9]{2}", f"(?:{'|'.join(MONTHS)})"
+_YEAR, _MONTH = "(?:19|20)[0-9]{2}", f"(?:{'|'.join(_MONTH_NUMBERS)})"
 _NUMBER_END = r"(?![0-9A-Za-z]|[.-][0-9])"
 # A group is named after the function for its kind. No repeat can backtrack over more than a bounded stretch.
 CANDIDATES = re.compile(
@@ -171,13 +210,14 @@ CANDIDATES = re.compile(
         {_NUMBER_END}
       | (?=[0-9+(A-S]) (?<![0-9][.-]) (?:
             (?P<date> {_YEAR} (?P<dash>[-/]) [0-9]{{2}} (?P=dash) [0-9]{{2}}
-              | [0-9]{{1,2}} (?P<dot>[./]) [0-9]{{1,2}} (?P=dot) {_YEAR}
-              | {_MONTH} [ ] [1-9][0-9]? ,?[ ] {_YEAR} | [1-9][0-9]? [ ] {_MONTH} [ ] {_YEAR} )
+              | [0-9]{{1,2}} (?P<dot>[./-]) [0-9]{{1,2}} (?P=dot) {_YEAR}
+              | {_MONTH} [ ] [0-9]{{1,2}} ,?[ ] {_YEAR} | [0-9]{{1,2}} [ ] {_MONTH} [ ] {_YEAR} )
             (?: (?=T[0-9]) | {_NUMBER_END} )
-          | (?: (?P<card> [2-6][0-9]{{3}} (?: [0-9]{{9,15}} | (?P<gap>[ -])
-                    (?: [0-9]{{4}} (?P=gap) [0-9]{{4}} (?P=gap) [0-9]{{4}} | [0-9]{{6}} (?P=gap) [0-9]{{4,5}} ) ) )
-              | (?P<social_security_number> [0-9]{{3}} - [0-9]{{2}} - [0-9]{{4}} )
-              | (?P<phone> (?:\+1[ .-]?)? (?: \([0-9]{{3}}\)[ ]? | [0-9]{{3}}[ .-] ) [0-9]{{3}} [ .-] [0-9]{{4}}
+          | (?P<card> [2-6][0-9]{{3}} (?: [0-9]{{9,15}} | (?P<gap>[ -])
+                (?: [0-9]{{4}} (?P=gap) [0-9]{{4}} (?P=gap) [0-9]{{4}} | [0-9]{{6}} (?P=gap) [0-9]{{4,5}} ) ) )
+            (?: (?=-[01]?[0-9]/[0-9]{{2}}) | {_NUMBER_END} )
+          | (?: (?P<social_security_number> [0-9]{{3}} - [0-9]{{2}} - [0-9]{{4}} )
+              | (?P<phone> (?:\+1[ .-]? | 1[.-])? (?: \([0-9]{{3}}\)[ ]? | [0-9]{{3}}[ .-] ) [0-9]{{3}} [ .-] [0-9]{{4}}
                   | \+1[0-9]{{10}} | \+[2-9] (?:[ -]?[0-9]){{8,14}} )
               | (?P<ip_address> [0-9]{{1,3}} (?:\.[0-9]{{1,3}}){{3}} )
             ) {_NUMBER_END} ) )""",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemill.llm.corpus import prepare, read_corpus
 from telemill.llm.feistel import Feistel
-from telemill.llm.private_values import CANDIDATES, PSEUDONYMS
+from telemill.llm.private_values import CANDIDATES, PSEUDONYMS, readings
 from telemill.llm.texts import as_binary, map_texts
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
@@ -30,10 +30,10 @@ def pseudonymise(docs: DataFrame, key: bytes, *, undo: bool = False) -> DataFram
 
     Replaces `text` and adds `pseudonyms`: the `kind`, `start` and `end` of each, in characters of the
     new text. Look-alikes that fail their check stay. With `undo`, the same key gives the values
-    back; a day or month that was written with one digit can come back with two.
+    back; a day or month can come back in a shorter or longer spelling.
 
     Every row gives one row, and only `text` is read. A null text stays null and has no pseudonyms.
-    A column named `pseudonyms` is replaced. Time is linear in the length of a text.
+    A column named `pseudonyms` is replaced. Time is linear in the length of a text. An empty table gives no rows.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
@@ -61,15 +61,17 @@ def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]
     pieces, spans, copied, position, length = [], [], 0, 0, 0
     while match := CANDIDATES.search(text, position):
         kind = match.lastgroup
-        start, end = match.span(kind)
-        pseudonym = PSEUDONYMS[kind](match[kind], cipher)
-        if pseudonym is None:
+        start = match.start(kind)
+        for written in readings(kind, match[kind]):
+            if (pseudonym := PSEUDONYMS[kind](written, cipher)) is not None:
+                break
+        else:
             position = start + 1
             continue
         pieces += [text[copied:start], pseudonym]
         length += start - copied + len(pseudonym)
         spans.append((kind, length - len(pseudonym), length))
-        copied = position = end
+        copied = position = start + len(written)
     return "".join([*pieces, text[copied:]]), spans
 
 

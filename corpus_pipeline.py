@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/telemill corpus_pipeline.py DATA_DIR OUT_DIR
 
 Every stage takes the documents that the one before it kept. All but the last return their columns as
-they are, extra ones included, and an empty input gives an empty result.
+they are, extra ones included, and an empty input gives an empty result. Texts of any length are read
+whole; a task's memory grows with the longest.
 """
 
 from __future__ import annotations
@@ -30,22 +31,34 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies, near copies and repeated rows."""
+    """Keep the document with the lowest id of each group of copies, near copies and repeated rows.
+
+    A text that is null or has no word is a copy of nothing, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the folder's benchmark, verbatim or with other values."""
+    """Keep the documents that hold no item of the folder's benchmark, verbatim or with other values.
+
+    A null or empty text stays, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources, null last, 3, 1, 2 in turn in 150% of the words. A document taken twice is two rows."""
+    """Weigh the sources, null last, 3, 1, 2 in turn in 150% of the words. A document taken twice is two rows.
+
+    A null text has no words, and repeated rows all count. The draw goes by hashes of the rows, so reruns agree.
+    """
     return mix_sources(docs, rotating_weights(docs))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every row's token ids, and give its place, length and checksum as read back from the files."""
+    """Write every row's token ids, and give its place, length and checksum as read back from the files.
+
+    A null text is an empty one. Rows that tie in `doc_id` are all written, one after the other.
+    """
     return export_tokens(docs, out_dir)
 
 

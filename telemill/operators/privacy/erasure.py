@@ -5,7 +5,6 @@ A person is one `project_id` and `user_id`.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -23,7 +22,7 @@ from telemill.plans.ordered import in_order, preceding
 from telemill.plans.ranking import first_per_group
 from telemill.session import concurrently, materialize_as_table, output_folder
 from telemill.sources.inputs import read_input
-from telemill.sources.tables import AppendTable
+from telemill.sources.tables import AppendTable, Table
 
 PERSON = ["project_id", "user_id"]
 # The stored tables, each with its id column and the name under which its erased rows are counted.
@@ -35,6 +34,14 @@ PERSONAL_TABLES = {
 }
 
 
+class IncompleteErasure(RuntimeError):
+    """No table shows the persons any more, but `folders` of earlier runs hold their rows until they are deleted."""
+
+    def __init__(self, folders: list[str], counts: DataFrame):
+        super().__init__(f"Erasure is incomplete until these folders are deleted: {', '.join(folders)}")
+        self.folders, self.counts = folders, counts
+
+
 def departed_users(switches: DataFrame) -> DataFrame:
     """The persons whose last sign-in anywhere was directly followed on its install by a sign-out."""
     order = ["switched_at", "switch_id"]
@@ -69,6 +76,20 @@ def row_owners(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, owners).where("user_id IS NOT NULL")
 
 
+def _within_reach(tables: Mapping[str, DataFrame], persons: DataFrame) -> dict[str, DataFrame]:
+    """The rows that can be those of the persons: all of the installs that they used, and their projects' files."""
+
+    def installs_naming(name: str, user: str) -> DataFrame:
+        # In any project: a sign-in holds for all projects of its install.
+        named = tables[name].selectExpr("install_id", f"{user}.id AS user_id")
+        return named.join(persons, "user_id", "left_semi").select("install_id")
+
+    used = installs_naming("user_switches", "new_user").union(installs_naming("error_captures", "explicit_user"))
+    installs, projects = materialize_as_table(used.distinct()), persons.select("project_id").distinct()
+    scopes = {name: projects if name == "report_files" else installs for name in tables}
+    return {name: lookup(tables[name], scope, scope.columns, "left_semi") for name, scope in scopes.items()}
+
+
 def _ids_in(name: str, rows: DataFrame) -> DataFrame:
     return rows.where(f"table_name = '{name}'").selectExpr(f"row_id AS {PERSONAL_TABLES[name][0]}")
 
@@ -80,6 +101,7 @@ class PersonalStore:
         self.spark = spark
         self.tables = {name: AppendTable(spark, f"{folder}/{name}") for name in PERSONAL_TABLES}
         self._erased = AppendTable(spark, f"{folder}/erased_ids")
+        self._to_delete = Table(spark, f"{folder}/folders_to_delete")
 
     def add(self, tables: Mapping[str, DataFrame]) -> None:
         """Store the rows with ids that are new. An erased row does not come back."""
@@ -89,21 +111,26 @@ class PersonalStore:
         """Erase the persons in `requests`, and count for each the rows that this call found.
 
         A table's old files are removed once its new ones are visible, provided that this object
-        wrote them. Files of earlier runs are the owner's to delete: a warning names `stale_folders`.
+        wrote them. Files of earlier runs are the owner's to delete. While any is left, they are listed
+        in `folders_to_delete` and every call raises `IncompleteErasure`, after it has done its own part.
         """
         named = requests.selectExpr("bigint(project_id) AS project_id", "string(user_id) AS user_id")
         persons = materialize_as_table(named.where(~is_blank("user_id")).distinct())
-        owners = row_owners({name: table.read() for name, table in self.tables.items()})
+        owners = row_owners(_within_reach({name: table.read() for name, table in self.tables.items()}, persons))
         found = materialize_as_table(lookup(owners, persons, PERSON, "left_semi"))
         if not found.isEmpty():
             self._erased.write(found.select("table_name", "row_id"))
         # Switches go last: after a stop, they still tell whose the rows of the other tables are.
         concurrently(self.spark, [partial(self._erase, name, found) for name in self.tables if name != "user_switches"])
         self._erase("user_switches", found)
-        if stale := self.stale_folders():
-            warnings.warn(f"Erasure is incomplete until these folders are deleted: {', '.join(stale)}", stacklevel=2)
-        counts = [f"count_if(table_name = '{name}') AS {count}" for name, (_, count) in PERSONAL_TABLES.items()]
-        return aggregate(found.unionByName(persons, allowMissingColumns=True), PERSON, *counts)
+        measures = [f"count_if(table_name = '{name}') AS {count}" for name, (_, count) in PERSONAL_TABLES.items()]
+        counts = aggregate(found.unionByName(persons, allowMissingColumns=True), PERSON, *measures)
+        stale = self.stale_folders()
+        if stale or self._to_delete.exists():
+            self._to_delete.write(self.spark.createDataFrame([(folder,) for folder in stale], "folder STRING"))
+        if stale:
+            raise IncompleteErasure(stale, counts)
+        return counts
 
     def stale_folders(self) -> list[str]:
         """Folders that no table reads any more, but which may still hold erased rows."""

@@ -1,12 +1,13 @@
 """Erasure takes a person's rows out of the store's files and leaves all others as they were."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from telemill.operators.privacy.erasure import PERSONAL_TABLES, PersonalStore, user_data_erasure
+from telemill.operators.privacy.erasure import PERSONAL_TABLES, IncompleteErasure, user_data_erasure
 from tests.plain.users import owners
 from tests.support.compare import assert_same_rows
 from tests.support.data import at, frame
@@ -71,11 +72,17 @@ def test_a_table_of_requests_may_give_ids_as_numbers(spark, build, tmp_path):
 
 
 @pytest.mark.parametrize("stop_at", ["breadcrumbs", "user_switches"])
-def test_after_a_stop_the_next_run_finishes_and_names_the_folders_left(spark, shared_device, out, stop_at):
+def test_after_a_stop_the_next_run_erases_but_fails_while_old_folders_are_left(spark, shared_device, out, stop_at):
     with stopped_before_commit(f"personal/{stop_at}", after=1):
         user_data_erasure(spark, shared_device.folder, out, persons(spark, "bo"))
     assert stored_crumbs(spark, out)[:2] == [0, 0]
-    with pytest.warns(UserWarning, match=f"incomplete until .*/{stop_at}/"):
+    with pytest.raises(IncompleteErasure, match=f"incomplete until .*/{stop_at}/") as incomplete:
         user_data_erasure(spark, shared_device.folder, out, persons(spark, "bo"))
     assert stored_crumbs(spark, out) == [0, 0]
-    assert all(Path(folder).exists() for folder in PersonalStore(spark, f"{out}/personal").stale_folders())
+    listed = [row["folder"] for row in table(spark, out, "personal/folders_to_delete")]
+    assert sorted(listed) == sorted(incomplete.value.folders)
+    for folder in listed:
+        shutil.rmtree(folder)
+    user_data_erasure(spark, shared_device.folder, out, persons(spark, "bo"))
+    assert table(spark, out, "personal/folders_to_delete") == [] and stored_crumbs(spark, out) == [0, 0]
+    assert not any("'bo'" in str(pq.ParquetFile(file).read().to_pylist()) for file in files_in(out))

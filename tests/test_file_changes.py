@@ -35,7 +35,8 @@ def add_file(folder: Path, name: str, file: str, rows: pa.Table | list[dict], da
 
 
 def commits(out: Path) -> set[Path]:
-    return set(out.rglob("_commits/*.json"))
+    """All commits but those of the event store's quarantine, which every reading of that store renews."""
+    return set(out.rglob("_commits/*.json")) - set(out.glob("quarantine/event_documents/_commits/*.json"))
 
 
 @pytest.fixture(scope="module")

@@ -25,6 +25,18 @@ def to_hundredths(number: str) -> str:
     return f"round({number} * 100D) / 100D"
 
 
+@rule
+def steady_sum(number: str) -> str:
+    """Aggregate doubles to a sum whose last digits do not change with the order of the rows.
+
+    Whole parts, the next 26 bits and the rest are added up apart. For measurements of ordinary
+    size and count none of these sums rounds. NaN and infinity carry through.
+    """
+    fraction = f"nanvl({number} - rint({number}), 0D)"
+    coarse = f"rint({fraction} * {2**26}) / {2**26}"
+    return f"sum(rint({number})) + (sum({coarse}) + sum({fraction} - {coarse}))"
+
+
 @rule
 def metric_value(text: str) -> str:
     """The value of a metric call: 1 for a bare counter, null unless it is one finite JSON number."""

@@ -88,24 +88,25 @@ def export_bodies(spark: SparkSession, out_dir: str, endpoint: str) -> None:
     before, revision = index.last_commit(), batches.last_commit().number
     if before.includes(revision):
         return
-    stored = index.read() if before.number else None
     if is_log:
-        parts = _parts(change_documents(batches.read()), endpoint)
+        parts, stored = _parts(change_documents(batches.read()), endpoint), index.read() if before.number else None
     else:
         days = DailyTable(spark, batches.path).days_changed_since(before.last_load or 0)
         parts, index = _parts(on_days(batches.read(), days), endpoint), DailyTable(spark, index.path, days)
-        stored = stored and on_days(stored, days)
+        stored = on_days(index.read(), days) if before.number else None
 
     bodies = aggregate(parts, _KEY, "count(*) AS parts", "bit_xor(xxhash64(part, value)) AS checksum")
     version = [*_KEY, "checksum"]
-    due = lookup(bodies, stored.where("part = 0"), version, "left_anti") if stored else bodies
+    due = bodies if stored is None else lookup(bodies, stored.where("part = 0"), version, "left_anti")
     write = f"bodies/endpoint={endpoint}/write={uuid.uuid4().hex}"
     filed = lookup(parts, due, _KEY, "inner").selectExpr(
         "*", f"{revision}L AS revision", f"concat('{write}/project_id=', project_id) AS folder"
     )
     places = write_documents(filed, _KEY, root)
+    if stored is not None:
+        places = places.unionByName(lookup(stored, bodies, version, "left_semi"))
     try:
-        index.write(places.unionByName(lookup(stored, bodies, version, "left_semi")) if stored else places, revision)
+        index.write(places, revision)
     finally:
         if index.last_commit().number == before.number:
             StoragePath(spark, f"{root}/{write}").remove()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from telemill.functions.histogram import count_buckets, labelled_counts, merge_buckets, ordered_counts
 from telemill.functions.json_values import or_json_null
-from telemill.functions.numbers import is_finite
+from telemill.functions.numbers import is_finite, steady_sum
 from telemill.functions.routes import route_name
 from telemill.functions.times import SECOND, format_seconds, period_start, utc_day
 from telemill.operators.settings import FLUSH_SECONDS, enabled
@@ -48,15 +48,13 @@ def with_period(calls: DataFrame, flush_seconds: int) -> DataFrame:
 
 
 def _tally(calls: DataFrame, flush_seconds: int) -> DataFrame:
-    tallies = aggregate(with_period(calls, flush_seconds), SAMPLE, *TALLY)
+    # A day that is tallied again must give the very same samples, or their batches would be sent again.
+    count, _, *others = TALLY
+    total = f"{steady_sum.sql('duration_ms')} AS duration_sum_ms"
+    tallies = aggregate(with_period(calls, flush_seconds), SAMPLE, count, total, *others)
     return tallies.withColumn("histogram", labelled_counts("bucket_counts")).drop("bucket_counts")
 
 
-def tally_samples(timings: DataFrame, projects: DataFrame, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
-    """One sample per project, environment, release, transaction and period, under project settings."""
-    return _tally(tracked_calls(timings, projects), flush_seconds)
-
-
 def sample_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table in which each sample stays one row, however many loads add to it."""
     return KeyedTable(spark, path, SAMPLE, split_by="day")

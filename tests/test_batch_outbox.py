@@ -1,12 +1,14 @@
 """The outbox of request bodies. The statements and keys are made up for the tests."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from telemill.operators.delivery.outbox import batch_outbox_export, describe_bodies, export_bodies, read_outbox
+from telemill.operators.latency.samples import performance_sample_flush
 from telemill.operators.metrics.business import custom_metric_flush
 from telemill.sources.document_files import read_parts, write_documents
 from tests.support.compare import assert_same_rows
@@ -87,6 +89,16 @@ def test_late_rows_renew_only_their_body_and_a_failed_export_leaves_nothing(spar
     assert held() == [(2, 2), (1, 1)]
 
 
+def test_samples_that_are_tallied_again_in_another_order_are_not_sent_again(spark, build, out):
+    draw = random.Random(1)
+    calls = [{"recorded_at": at(minutes=n % 20), "duration_ms": draw.lognormvariate(4, 2)} for n in range(2000)]
+    late = {"recorded_at": at(minutes=19), "received_at": at(days=2)}
+    for timings, days in ((calls, []), ([late, *calls[::-1]], [date(2026, 3, 2)])):
+        performance_sample_flush(spark, build(timings=timings).folder, out, days=days)
+        export_bodies(spark, out, "performance_samples")
+    assert [row.revision for row, _ in bodies(spark, out)] == [1] * 19 + [2]
+
+
 def test_a_file_appears_whole_or_not_at_all(spark, tmp_path):
     parts = spark.range(6).selectExpr("1 AS id", "'f' AS folder", "id AS part", "6 AS parts", "string(id) AS value")
     with pytest.raises(Exception, match="_write_files"):

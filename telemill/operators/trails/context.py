@@ -149,7 +149,8 @@ class ContextStore:
         """Work out what these rows change. Copies count once, and so do rows that are stored already."""
         errors, crumbs = _dated(captures, "occurred_at", "capture_id"), _dated(breadcrumbs, "recorded_at", "crumb_id")
         switches = switches.withColumn("load_day", utc_day("switched_at"))
-        new_crumbs, new_switches = crumbs, switches.join(_stored(self._periods, switches), "switch_id", "left_anti")
+        known_switches = _stored(self._periods, switches, switches.select("switch_id"))
+        new_crumbs, new_switches = crumbs, switches.join(known_switches, "switch_id", "left_anti")
         if self._crumbs.exists():
             new_crumbs = crumbs.join(on_days_of(self._crumbs.read(), crumbs), "crumb_id", "left_anti")
 
@@ -159,9 +160,7 @@ class ContextStore:
             due = materialize_as_table(_with_others(errors, reopened, "capture_id"))
         snapshot_day = self._snapshot_day()
         all_crumbs = _with_others(crumbs, self._crumbs_for(due, crumbs, snapshot_day), "crumb_id")
-        installs = due.select("install_id").union(new_switches.select("install_id"))
-        stored_switches = _stored(self._periods, switches, installs)
-        all_switches = _with_others(switches, stored_switches, "switch_id")
+        all_switches = _with_others(switches, _stored(self._periods, switches, due.select("install_id")), "switch_id")
         resolved = self._mark_news(resolve_context(due, all_crumbs, all_switches, self._length), due)
 
         kept_crumbs = self._protect_crumbs(new_crumbs).select(*crumbs.columns)
@@ -169,7 +168,7 @@ class ContextStore:
             self._errors: resolved.where("is_news").drop("is_news"),
             **self._next_snapshot(kept_crumbs, new_crumbs, snapshot_day),
             self._crumbs: kept_crumbs,
-            self._periods: self._changed_periods(self._protect_switches(new_switches), stored_switches),
+            self._periods: self._changed_periods(self._protect_switches(new_switches)),
         }
         offered = resolved.where("NOT is_news").join(errors, "capture_id", "left_semi")
         return ContextUpdate(resolved.where("is_news").unionByName(offered), all_crumbs, all_switches, writes)
@@ -216,11 +215,12 @@ class ContextStore:
         last = top_per_group(drop_copies(crumbs, "crumb_id"), trail, newest_first, self._length)
         return {self._snapshot: last.drop("rank").withColumn("before_day", F.lit(next_day))}
 
-    def _changed_periods(self, new_switches: DataFrame, stored: DataFrame) -> DataFrame:
+    def _changed_periods(self, new_switches: DataFrame) -> DataFrame:
         """The periods of the new switches, and the stored ones that they end or shorten."""
-        switches = new_switches.unionByName(stored)
+        installs = new_switches.select("install_id")
+        switches = new_switches.unionByName(_stored(self._periods, new_switches, installs))
         periods = user_periods(switches.select(*_SWITCH)).select("switch_id", "current_until")
-        changed = lookup(periods, _stored(self._periods, periods), periods.columns, "left_anti")
+        changed = lookup(periods, _stored(self._periods, periods, installs), periods.columns, "left_anti")
         return switches.join(changed, "switch_id")
 
     def _mark_news(self, resolved: DataFrame, due: DataFrame) -> DataFrame:

@@ -173,6 +173,10 @@ def _protect_switches(projects: DataFrame, switches: DataFrame) -> DataFrame:
     return with_settings(switches, projects, *STRICT_SETTINGS).withColumn("new_user", user).select(*switches.columns)
 
 
+def _captured(table: KeyedTable) -> DataFrame:
+    return table.read().where("source = 'capture'").withColumnRenamed("source_id", "capture_id")
+
+
 def load_events(
     captures: DataFrame,
     projects: DataFrame,
@@ -180,11 +184,11 @@ def load_events(
     switches: DataFrame,
     out_dir: str,
     trail_length: int = TRAIL_LENGTH,
-) -> None:
+) -> DataFrame:
     """Upsert events as `build_events` makes them, with the sign-ins and breadcrumbs of all loads so far.
 
     These are carried in `event_context/`, scrubbed and pseudonymised as their projects ask. Stored
-    events whose user or trail is changed by late rows are corrected.
+    events whose user or trail is changed by late rows are corrected. Returns all captured events.
     """
     spark, accepted = captures.sparkSession, _accepted(captures, projects)
     protections = partial(_protect_crumbs, projects), partial(_protect_switches, projects)
@@ -199,6 +203,7 @@ def load_events(
         described = described.union(stored.withColumnRenamed("source_id", "capture_id").select(*described.columns))
     events = _finish(described, update.errors, update.crumbs, update.switches, projects)
     write_all({table: as_event_rows(events, "capture", "capture_id"), **update.writes})
+    return _captured(table)
 
 
 def error_event_build(
@@ -210,14 +215,13 @@ def error_event_build(
     """
     captures, projects = read_input(spark, data_dir, "error_captures"), read_projects(spark, data_dir)
     context = read_input(spark, data_dir, "breadcrumbs"), read_input(spark, data_dir, "user_switches")
-    table = event_table(spark, output_folder(spark, out_dir))
     if out_dir:
-        load_events(captures, projects, *context, out_dir, trail_length)
+        events = load_events(captures, projects, *context, out_dir, trail_length)
     else:
-        table.write(as_event_rows(build_events(captures, projects, *context, trail_length), "capture", "capture_id"))
-    events = table.read().where("source = 'capture'")
+        built = as_event_rows(build_events(captures, projects, *context, trail_length), "capture", "capture_id")
+        events = _captured(event_table(spark, output_folder(spark, None)).write(built))
     return events.selectExpr(
-        "source_id AS capture_id",
+        "capture_id",
         "project_id",
         "occurred_at",
         "exception_class",

@@ -106,7 +106,7 @@ def _whole_traces(batches):
     yield from held
 
 
-def _climb_batch(nodes, sums):
+def _climb_batch(nodes, sums=()):
     trace = nodes["trace_id"].dictionary_encode().indices.cast(nodes["span_id"].type)
     own, parent, adopter = (
         pc.binary_join_element_wise(trace, nodes[name], ":") for name in ("span_id", "parent_span_id", "_adopter")

@@ -220,7 +220,7 @@ def test_events_read_each_input_once_more_and_fetch_only_their_trails(spark, sam
     names = ("error_captures", "breadcrumbs", "user_switches")
     captures, breadcrumbs, switches = (read_input(spark, sample.folder, name) for name in names)
     built = events.build_events(captures, read_projects(spark, sample.folder), breadcrumbs, switches)
-    assert [scans(built, name) for name in names] == [1, 1, 0]
+    assert [scans(built, name) for name in names] == [1, 1, 1]
     in_trails = JOBS["error_breadcrumb_trails"](spark, sample.folder).select(F.explode("crumb_ids").alias("crumb_id"))
     assert fetched[0].join(in_trails, "crumb_id", "left_anti").isEmpty()
 

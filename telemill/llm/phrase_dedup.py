@@ -14,9 +14,11 @@ corpus times passages. Words go only where they equal the words that the earlier
 from __future__ import annotations
 
 import itertools
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -31,6 +33,8 @@ from telemill.llm.corpus import doc_id, prepare, read_corpus, row_key, shuffle_p
 from telemill.llm.exchange import BUCKET_TEXT_BYTES, Buckets, columns, in_blocks, packed, sorted_groups
 from telemill.llm.hashing import BASE, INVERSE_BASE, mix, powers, window_hashes
 from telemill.llm.texts import CHUNK_BYTES, WORD_PATTERN, Words, byte_lengths, text_chunks
+from telemill.plans.columns import aggregate
+from telemill.plans.joins import lookup
 
 # An automaton takes about 80 bytes a word. A shard with more words of passages gets several.
 AUTOMATON_WORDS = 500_000
@@ -54,23 +58,12 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 13, automaton_words:
 
     Every row gives one row. A null text has no words. A repeat within one document stays, rows
     with the same id are not earlier than each other, and a row without an id is neither earlier
-    nor later than any. A task's memory grows with the longest text, not with the corpus.
+    nor later than any. A task's memory grows with the longest text, not with the corpus. An empty
+    table gives no rows.
     """
     spark = prepare(docs.sparkSession)
     shards = Buckets.for_texts(docs)
-    texts = docs.select(doc_id(), row_key(), "text")
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words")
-    excerpts = (
-        texts.join(_recurring_passages(docs, window, shards), "row_key")
-        .select("shard", "doc_id", "excerpts", words)
-        .selectExpr(
-            "shard",
-            "doc_id",
-            f"""inline(transform(excerpts, excerpt -> struct(
-                array_join(slice(words, excerpt.start + 1, excerpt.windows + {window - 1}), ' ') AS excerpt,
-                excerpt.passages AS passages)))""",
-        )
-    )
+    excerpts = _excerpts(docs, _recurring_passages(docs, window, shards), window)
     rows = docs.select(_shard(row_key(), shards), doc_id(), whole_row())
     both = rows.unionByName(excerpts, allowMissingColumns=True).withColumn("is_document", F.isnull("excerpt"))
     searched = (
@@ -99,14 +92,31 @@ def _shard(key: Column, shards: Buckets) -> Column:
     return F.pmod(F.hash(key), F.lit(shards.count)).alias("shard")
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _excerpts(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """The words that each shard needs. A first holder is split and cut once, however many shards ask it."""
+    place = ["row_key", "start", "windows"]
+    wanted = passages.selectExpr("row_key", "shard", "inline(excerpts)")
+    cuts = aggregate(wanted, ["row_key"], "collect_set(struct(start, windows)) AS cuts")
+    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words")
+    holders = docs.select(doc_id(), row_key(), "text").join(store(cuts), "row_key")
+    cut = holders.select("row_key", "doc_id", "cuts", words).selectExpr(
+        "row_key",
+        "doc_id",
+        f"""inline(transform(cuts, cut -> struct(cut.start, cut.windows,
+            array_join(slice(words, cut.start + 1, cut.windows + {window - 1}), ' ') AS excerpt)))""",
+    )
+    return lookup(wanted, cut, place, "inner").select("shard", "doc_id", "excerpt", "passages")
+
+
+def _word_hashes(seed: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
-    return words.hashes(), words.offsets
+    return words.hashes(seed), words.offsets
 
 
 def _recurring_passages(docs: DataFrame, window: int, shards: Buckets) -> DataFrame:
     """Per first holder and shard, the runs of windows to send, and the number of windows in each passage."""
-    anchors = Anchors(_word_hashes, window, (window + 1) // 2)
+    # The result does not depend on the seed. Nobody knows it beforehand, so no text can be written to collide.
+    anchors = Anchors(partial(_word_hashes, secrets.randbits(64)), window, (window + 1) // 2)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(_occurrences(chunk, anchors) for chunk in text_chunks(batches)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -14,8 +15,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from telemill.llm.arrays import offsets_of, slices
-from telemill.llm.hashing import slice_hashes
+from telemill.llm.arrays import as_binaries, offsets_of, slices
 from telemill.llm.memory import release_memory
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -25,8 +25,7 @@ CHUNK_BYTES = 1 << 18
 OTHER, LETTER, MARK, DIGIT, IDEOGRAPH, UNIT_SIGN = range(6)
 # The planes from here on hold no letters, digits or signs.
 _CHARACTERS = 0x34000
-# Words this long can be made to share a polynomial hash.
-_LONG_WORD_BYTES = 128
+_BLANKS = b" \t\n\x0b\x0c\r"
 
 
 def as_binary(texts: pa.Array) -> pa.BinaryArray:
@@ -82,11 +81,16 @@ class Words:
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.offsets = np.searchsorted(edges, bounds) // 2
 
-    def hashes(self) -> np.ndarray:
-        hashes = slice_hashes(self.data, self.starts, self.ends)
-        for word in np.flatnonzero(self.ends - self.starts >= _LONG_WORD_BYTES):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+    def numbered(self) -> pa.DictionaryArray:
+        """Every word as its place among the distinct ones."""
+        return as_binaries(self.data.tobytes().translate(None, _BLANKS), self.ends - self.starts).dictionary_encode()
+
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A hash of every word. Unlike a polynomial one, it cannot be made to collide by solving an equation."""
+        words = self.numbered()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct, itertools.repeat(seed)), np.uint64, len(distinct))
+        return hashes[words.indices.to_numpy()]
 
 
 def word_count() -> Column:

@@ -15,6 +15,9 @@ CLASHING = """row row_key key digest node bucket shard marked spans size class s
     excerpt sketch component kept score leaks host verdict copies n_words kept_bytes pseudonyms
     start odd.name""".split()
 
+# Made up for the tests: two words with the same polynomial hash modulo 2**64.
+COLLIDING = ("mmmmmmmmmmmmmmmmmmmm", "lnlorjglommkpnlnoilh")
+
 _SYLLABLES = "ka lo mi ren tu vas ö né zu pa dor ish el qua ny".split()
 
 

@@ -9,7 +9,7 @@ Texts that share a band are candidates, but a bucket's pairs are never listed:
    family no more shingles than it has in common with all other families together, which rules out
    texts that merely carry the same boilerplate.
 4. What is left of the buckets around one family is verified once, in tiles that intersect full sets
-   as a matrix product and return a spanning forest.
+   of word tuples as a matrix product and return a spanning forest.
 
 So every candidate pair that is similar ends up in one component, and no other link is made.
 """
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.llm.arrays import as_lists, as_structs, owners, runs
+from telemill.llm.arrays import as_binaries, as_lists, as_structs, owners, ranges, runs
 from telemill.llm.corpus import doc_id, prepare, read_corpus, store, unwrap, whole_row, with_components
 from telemill.llm.exchange import columns
 from telemill.llm.hashing import mix, window_hashes
@@ -36,8 +36,8 @@ from telemill.plans.components import spanning_stars
 from telemill.plans.joins import lookup
 from telemill.plans.ranking import first_per_group
 
-# A side of a tile has about this many shingles, and at most about this many texts.
-TILE_SHINGLES, TILE_TEXTS = 250_000, 500
+# A side of a tile has about this many bytes of text, and at most about this many texts.
+TILE_BYTES, TILE_TEXTS = 1_500_000, 500
 
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -58,7 +58,21 @@ class CirculantMinHash:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The distinct shingle hashes of every text."""
-        words = Words(pa.array([text.lower() for text in as_binary(texts).to_pylist()], pa.binary()))
+        return self._hashed_sets(_lower_words(texts))
+
+    def numbered_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's row beside the number of each of its distinct shingles. Only equal words give equal numbers."""
+        words, width = _lower_words(texts), self.shingle_words
+        lengths = np.diff(words.offsets)
+        counts = np.maximum(lengths - width + 1, lengths > 0)
+        row, inside = owners(counts), ranges(words.offsets[:-1], counts)[:, None] + np.arange(width)
+        numbers = words.numbered().indices.to_numpy().take(inside, mode="clip")
+        numbers[inside >= words.offsets[row + 1, None]] = -1
+        shingles = as_binaries(numbers.tobytes(), np.full(len(row), width * numbers.itemsize)).dictionary_encode()
+        pairs = np.sort(row << 32 | shingles.indices.to_numpy())
+        return np.divmod(pairs[runs(pairs)[0]], 1 << 32)
+
+    def _hashed_sets(self, words: Words) -> list[np.ndarray]:
         hashes = words.hashes()
         windows, sets = window_hashes(hashes, self.shingle_words), []
         for start, end in itertools.pairwise(words.offsets.tolist()):
@@ -85,8 +99,12 @@ class CirculantMinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The size of each text's set and its bucket in every band. An empty set is in no bucket."""
-        sets = self.shingle_sets(texts)
+        words = _lower_words(texts)
+        sets = self._hashed_sets(words)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
+        # Only where hashes repeat can the words tell more shingles apart.
+        if len(repeating := np.flatnonzero(sizes <= np.diff(words.offsets) - self.shingle_words)):
+            sizes[repeating] = np.bincount(self.numbered_shingles(texts.take(repeating))[0])
         buckets = mix(np.arange(self.bands))
         for row in np.moveaxis(self.signatures(sets).reshape(-1, self.bands, self.band_rows), 2, 0):
             buckets = mix(buckets + row)
@@ -107,6 +125,10 @@ class CirculantMinHash:
         return set(zip(*(words[skipped:] for skipped in range(min(len(words), self.shingle_words)))))
 
 
+def _lower_words(texts: pa.Array) -> Words:
+    return Words(pa.array([text.lower() for text in as_binary(texts).to_pylist()], pa.binary()))
+
+
 def _permute(places: np.ndarray, inner: np.uint32, outer: np.uint32) -> np.ndarray:
     places = places * inner
     places ^= places >> 15
@@ -123,6 +145,7 @@ def mark_near_duplicates(docs: DataFrame, method: CirculantMinHash = CirculantMi
 
     Every row gives one row and is linked by its own text, also where ids repeat. A text that is
     null or has no words is linked with nothing. A null id names a group only if it has no other.
+    A very long text counts whole, and a task's memory grows with it. An empty table gives no rows.
     """
     groups = _text_groups(docs, method).select("digest", "n_shingles", "component_id")
     rows = docs.select(whole_row(), doc_id(), _digest()).join(groups, "digest")
@@ -165,7 +188,7 @@ def _text_groups(docs: DataFrame, method: CirculantMinHash) -> DataFrame:
     links = _verified(partners.where("node != partner"), texts, method)
     undecided = _undecided_members(members, links)
     if not undecided.isEmpty():
-        links = links.union(_links_across_families(undecided, _hopeful_sets(undecided, texts, method), method))
+        links = links.union(_links_across_families(undecided, _hopeful_texts(undecided, texts, method), method))
     return with_components(nodes.drop("buckets"), links)
 
 
@@ -202,8 +225,8 @@ def _undecided_members(members: DataFrame, links: DataFrame) -> DataFrame:
     return store(mixed.select("group", "node", "family").distinct())
 
 
-def _hopeful_sets(members: DataFrame, texts: DataFrame, method: CirculantMinHash) -> DataFrame:
-    """The `shingles` and `size` of the nodes that have enough of them in common with other families."""
+def _hopeful_texts(members: DataFrame, texts: DataFrame, method: CirculantMinHash) -> DataFrame:
+    """The `text` and its `size` in bytes of the nodes that have enough shingles in common with other families."""
 
     def listed(texts: pa.Array) -> pa.Array:
         sets = method.shingle_sets(texts)
@@ -214,24 +237,26 @@ def _hopeful_sets(members: DataFrame, texts: DataFrame, method: CirculantMinHash
     sets = store(sets.selectExpr("*", "bigint(size(shingles)) AS size"))
     shingles = sets.selectExpr("node", "family", "size", "explode(shingles) AS shingle")
     spread = aggregate(shingles, ["shingle"], "min(family) != max(family) AS spread").where("spread")
-    bounds = aggregate(shingles.join(store(spread), "shingle"), ["node", "size"], "count(*) AS overlap")
-    return sets.join(store(bounds.where(f"100 * overlap >= {method.percent} * size").select("node")), "node")
+    bounds = aggregate(shingles.join(store(spread), "shingle"), ["node", "family", "size"], "count(*) AS overlap")
+    hopeful = store(bounds.where(f"100 * overlap >= {method.percent} * size").select("node", "family"))
+    return texts.selectExpr("*", "octet_length(text) AS size").join(hopeful, "node")
 
 
-def _links_across_families(members: DataFrame, sets: DataFrame, method: CirculantMinHash) -> DataFrame:
-    members = members.join(sets.select("node", "size"), "node").selectExpr(
-        "*", "family != group AS is_outsider", f"least(1, greatest(size / {TILE_SHINGLES}, 1 / {TILE_TEXTS})) AS share"
+def _links_across_families(members: DataFrame, texts: DataFrame, method: CirculantMinHash) -> DataFrame:
+    members = members.join(texts.select("node", "size"), "node").selectExpr(
+        "*", "family != group AS is_outsider", f"least(1, greatest(size / {TILE_BYTES}, 1 / {TILE_TEXTS})) AS share"
     )
     grids = aggregate(
         members, ["group"], "ceil(sum(share) FILTER (WHERE is_outsider)) AS height", "ceil(sum(share)) AS width"
     )
     members = lookup(members, grids.where("height > 0"), ["group"], "inner")
-    return store(map_tiles(members, sets, lambda tile: _join_families(tile, method), "node BIGINT, component BIGINT"))
+    return store(map_tiles(members, texts, lambda tile: _join_families(tile, method), "node BIGINT, component BIGINT"))
 
 
 def _join_families(tile: pa.RecordBatch, method: CirculantMinHash) -> Iterator[pa.RecordBatch]:
-    family, size, down, along = columns(tile, "family", "size", "down", "along")
-    row, shingle = owners(size), tile["shingles"].flatten().dictionary_encode().indices.to_numpy()
+    family, down, along = columns(tile, "family", "down", "along")
+    row, shingle = method.numbered_shingles(tile["text"])
+    size = np.bincount(row, minlength=len(tile))
     can_meet = (np.bincount(shingle) > 1) & (np.bincount(shingle, down[row]) > 0)
     row, column = row[can_meet[shingle]], (np.cumsum(can_meet) - 1)[shingle[can_meet[shingle]]]
     common = np.zeros((down.sum(), along.sum()))

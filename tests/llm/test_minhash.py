@@ -90,6 +90,17 @@ def test_exactly_one_row_of_each_group_stays(spark):
     samples.assert_columns_survive(kept)
 
 
+def test_links_and_sizes_go_by_the_words_even_if_all_hashes_collide(spark):
+    class Colliding(CirculantMinHash):
+        def _hashed_sets(self, words):
+            return [hashes[:1] * 0 for hashes in CirculantMinHash._hashed_sets(self, words)]
+
+    text = samples.prose(random.Random(7), 60)
+    rows = list(enumerate([*samples.COLLIDING, text, f"{text} more", "a b " * 9, "A B a b a b", "a b", "a", ""]))
+    result = mark_near_duplicates(spark.createDataFrame(rows, samples.TEXTS), Colliding()).collect()
+    assert verdicts(result) == Counter(brute_force(rows))
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_near_duplicates(spark.createDataFrame([], samples.TEXTS)).collect() == []
 

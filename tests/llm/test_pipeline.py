@@ -35,6 +35,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, out):
     assert set(taken) <= set(clean) and max(taken.values()) == 2
     samples.assert_columns_survive(mixed)
     assert Counter(row.doc_id for row in written) == Counter(row.doc_id for row in mixed)
+    assert Counter(row[:4] for row in corpus_pipeline.run(spark, out).collect()) == Counter(row[:4] for row in written)
 
 
 def test_an_empty_corpus_gives_an_empty_store(spark, out):

@@ -49,7 +49,7 @@ def mark_similar_vectors(
 
     Every row gives one row, and repeated rows are linked with each other. A vector that is null,
     empty or zero, or has a null or non-finite component, is linked with nothing, nor are vectors of
-    different lengths. A null id names a group only if it has no other.
+    different lengths. A null id names a group only if it has no other. An empty table gives no rows.
     """
     prepare(vectors.sparkSession)
     usable = vectors.where(_IS_USABLE).selectExpr("bigint(vec_id)", "embedding")

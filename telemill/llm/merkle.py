@@ -71,7 +71,8 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, root: str) -> DataFra
     if they agree, 'missing' if rows lack, else 'unexpected'. So a changed document gives both of
     the latter. Null ids match each other.
     """
-    sound = manifest.where(fold_proof("leaf") == root).selectExpr("leaf", "doc_id", "sha2(to_json(proof), 256) AS place")
+    place = "sha2(to_json(proof), 256) AS place"
+    sound = manifest.where(fold_proof("leaf") == root).selectExpr("leaf", "doc_id", place)
     promised = aggregate(sound, ["leaf"], "min(doc_id) AS listed_id", "count(DISTINCT place) AS proven")
     present = aggregate(docs.select("doc_id", leaf_digest().alias("leaf")), ["leaf", "doc_id"], "count(*) AS rows")
     return (

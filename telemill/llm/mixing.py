@@ -56,6 +56,7 @@ def plan_mix(
     Every row gives one row, and repeated rows are separate documents. Null is a source like any other,
     and one without a positive weight gets nothing. A text that is null or has no words has size 0 and
     gets only whole copies. The draw depends on `seed`, ids and texts, not on partitions or retries.
+    A very long text counts whole, and is taken whole or not at all. An empty table gives no rows.
     """
     planned = _draw(docs, weights, budget, max_copies, length_bias, seed)
     return unwrap(planned, "size", "source_size", "target", "copies")

@@ -49,7 +49,8 @@ def remove_repeated_bytes(
 
     Every row gives one row. A null text is empty. A repeat within one document stays, rows with
     the same id are not earlier than each other, and a row without an id is neither earlier nor
-    later than any. A task's memory grows with the longest text, not with the corpus.
+    later than any. A task's memory grows with the longest text, not with the corpus. An empty
+    table gives no rows.
     """
     spark = prepare(docs.sparkSession)
     anchors, buckets = Anchors(flat_bytes, length, max(1, 2 * length // 5)), Buckets.for_texts(docs)

@@ -118,7 +118,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     rules the one with the longer host wins, and then the one that blocks.
 
     Every row gives one row. A URL that is null or has no '://' has an empty host and path, and is
-    judged by the model.
+    judged by the model. Repeated rows are judged alike, and a very long URL is read whole.
     """
     rows = _with_features(pages.select(whole_row(), *_parts()), model.statistics, model.blocked_share)
     rows = rows.withColumns({"fit": _fitting_rule(rules), "block_probability": F.expr(model.trees.probability_sql())})

@@ -55,7 +55,8 @@ def test_runs_of_pieces_and_broken_bytes_count_as_in_the_library(counter, tokens
 
 def test_odd_rows_keep_their_columns_and_count_whole(spark, model_file, tokens):
     rows = [*overlapping_documents(), (1, "ab" * 200_000), (2, "<s> </s> <unk> <0x41>")]
-    counted = count_tokens(with_clashing_columns(frame(spark, TEXTS, rows)).selectExpr("*", "0 AS n_tokens"), model_file, 2)
+    clashing = with_clashing_columns(frame(spark, TEXTS, rows)).selectExpr("*", "0 AS n_tokens")
+    counted = count_tokens(clashing, model_file, 2)
     result = counted.collect()
     assert_columns_survive(result)
     assert_same_rows(

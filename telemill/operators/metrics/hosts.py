@@ -9,16 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.functions.numbers import is_finite
-from telemill.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    format_seconds,
-    micros_between,
-    period_number,
-    period_start,
-    utc_day,
-)
+from telemill.functions.times import HOUR, MINUTE, SECOND, format_seconds, micros_between, period_number, period_start
 from telemill.operators.settings import FLUSH_SECONDS, enabled
 from telemill.plans.columns import aggregate
 from telemill.plans.ordered import as_of, running

@@ -19,7 +19,7 @@ from telemill.plans.joins import lookup
 from telemill.session import materialize_as_table
 from telemill.sources.days import arrival_days, arrived_on
 from telemill.sources.inputs import list_input, read_input
-from telemill.sources.tables import AppendTable
+from telemill.sources.tables import KeyedTable
 
 DEFAULT_SOURCE = "default"
 
@@ -63,7 +63,7 @@ def unseen_input(
     to them, or else those that share the columns `together`. A load that replaces days gives all rows.
     The files are recorded once the block has succeeded.
     """
-    seen = AppendTable(spark, record)
+    seen = KeyedTable(spark, record, ["input_file", "source"])
     run = {"source": F.lit(load.source), "settings": F.lit(repr(settings))}
     files = list_input(spark, data_dir, name).withColumns(run)
     rows = read_input(spark, data_dir, name, spread=spread, with_file=True)

@@ -14,7 +14,7 @@ from tests.support.outputs import stopped_before_commit, table
 
 
 def span(number: int, trace: str, seconds: float, **fields) -> dict:
-    return {"record_id": number, "trace_id": trace, "span_id": str(number), "received_at": at(seconds=seconds), **fields}
+    return dict(record_id=number, trace_id=trace, span_id=str(number), received_at=at(seconds=seconds), **fields)
 
 
 def test_a_stretch_expires_just_after_the_timeout_although_its_flow_is_silent(spark, landing, arrive, out):

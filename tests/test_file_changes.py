@@ -97,6 +97,13 @@ def test_an_equal_row_counts_in_a_further_file_and_from_another_source(spark, tm
     assert Path(min(row["input_file"]["path"] for row in table(spark, out, "journals/timings"))).name == "a.parquet"
 
 
+def test_a_changed_threshold_takes_effect_on_the_same_files_and_can_be_changed_back(spark, build, out):
+    root = {"span_id": "s", "is_root": True}
+    data = build(spans=[root | {"record_id": n, "trace_id": str(n), "duration_ms": 600.0 * n} for n in (1, 2)])
+    for threshold, kept in [(1000, 1), (500, 2), (1000, 1)]:
+        assert JOBS["slow_trace_export"](spark, data.folder, out, threshold_ms=threshold).count() == kept
+
+
 def test_files_that_were_seen_are_not_opened_again(spark, tmp_path, out):
     def offered() -> list[float]:
         with unseen_input(spark, str(tmp_path), "timings", out, Load()) as rows:

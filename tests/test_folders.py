@@ -9,7 +9,13 @@ import pytest
 
 from telemill.__main__ import main
 from telemill.sources.inputs import stream_folder
-from telemill.streaming.folders import read_intake, start_report_folders, stream_json_lines, take_in_files
+from telemill.streaming.folders import (
+    read_intake,
+    start_file_intake,
+    start_report_folders,
+    stream_json_lines,
+    take_in_files,
+)
 from telemill.streaming.runner import wait_for
 from telemill.streaming.totals import start_host_latest
 from tests.support.compare import assert_same_rows
@@ -118,8 +124,8 @@ def test_a_live_job_keeps_a_cut_off_line_or_stops_at_it(spark, landing, drop, ou
 def test_report_files_are_taken_once_across_stops_whatever_their_date_or_size(spark, landing, drop, out):
     def sweep(**options) -> dict:
         wait_for(start_report_folders(spark, str(landing), out, **options))
-        reports = table(spark, out, "intake/reports")
-        return {(r["install_id"], Path(r["file_path"]).name): (r["event"] or {}).get("exception_class") for r in reports}
+        events = {(r["install_id"], Path(r["file_path"]).name): r["event"] for r in table(spark, out, "intake/reports")}
+        return {report: event and event["exception_class"] for report, event in events.items()}
 
     taken = drop("3/44/pending/a.json", '{"exception_class":"First"}')
     for name in ("3/44/pending/empty.json", "3/44/pending/signal-6-1.txt", "3/44/pending/a.JSON", "3/x/pending/a.txt"):
@@ -135,3 +141,23 @@ def test_report_files_are_taken_once_across_stops_whatever_their_date_or_size(sp
     drop("4/46/pending/still-written.txt", "SIG")
     assert sweep(settle_seconds=600) == expected | {(45, "a.json"): None, (46, "b.txt"): "Signal: SIGBUS"}
     assert sorted(row["file_text"] for row in table(spark, out, "quarantine/intake/reports")) == ["", "{"]
+
+
+def test_running_streams_take_in_both_kinds_of_folder(spark, landing, drop, out):
+    for name, reading in [("a", 1), ("b", 2), ("c", 1)]:
+        drop(f"lines/host_readings/{name}", line(reading))
+    drop("devices/1/1/pending/signal-6-1.txt")
+    queries = [
+        start_file_intake(spark, f"{landing}/lines", out, every="1 second", files_per_batch=2),
+        start_report_folders(spark, f"{landing}/devices", out, every="1 hour"),
+    ]
+    try:
+        queries[0].processAllAvailable()
+        while queries[1].lastProgress is None:
+            queries[1].awaitTermination(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert_same_rows(read_intake(spark, out), [("host_readings", MONDAY, 2, 0, 1, 3.0)])
+    assert [row["report_kind"] for row in table(spark, out, "intake/reports")] == ["signal"]
+    assert len(list(Path(out, "carry/intake_batch").glob("write=*"))) == 1

@@ -1,37 +1,39 @@
 """Near-duplicate embeddings: list-decode every vector to its cap filters, join on filters, verify.
 
-No bucket's pairs are listed as rows:
+What a bucket returns grows with its size, never with its pairs:
 
 1. Equal vectors become one node with a weight.
 2. A node within half the linking angle of the leader of its largest bucket joins that leader's ball.
    By the triangle inequality all members of a ball are linked, so their links are simply counted.
-3. Buckets that hold several balls are cut into tiles of bounded size. A tile verifies its pairs
-   across balls, and returns a count per node and a spanning forest. A pair counts only in the
-   lowest filter that it shares.
+3. Buckets that hold several balls are cut into tiles of bounded size. A tile with few links across
+   balls lists them, and a pair that met in several filters then counts once.
+4. A tile with many links returns only a spanning forest. The nodes that such forests join form a
+   knot, whose links are counted in one more pass of tiles, where every pair meets once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.llm.arrays import as_lists, owners
 from telemill.llm.cap_filters import CapFilters, padded_dimension, unit
 from telemill.llm.corpus import prepare, read_corpus, store, unwrap, whole_row, with_components
 from telemill.llm.exchange import columns
-from telemill.llm.tiles import map_tiles
+from telemill.llm.filter_join import Links, TileVerifier, as_matrix, by_length, shared_filters
 from telemill.plans.columns import aggregate
-from telemill.plans.components import spanning_stars
+from telemill.plans.components import connected_components, spanning_stars
 from telemill.plans.joins import lookup
 
-TILE_VECTORS = 256
+TILE_VECTORS = 1024
+# A tile lists its links if they are at most this many for each of its vectors.
+LISTED_LINKS = 8
 
-_DECODED_AT_ONCE = 1024
 # Keeps rounding errors from putting a vector into a ball that it is just outside of.
 _BALL_MARGIN = 1e-9
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('infinity')) AND exists(embedding, x -> x != 0)"
@@ -49,19 +51,24 @@ def mark_similar_vectors(
 
     Every row gives one row, and repeated rows are linked with each other. A vector that is null,
     empty or zero, or has a null or non-finite component, is linked with nothing, nor are vectors of
-    different lengths. A null id names a group only if it has no other. An empty table gives no rows.
+    different lengths, however long. A null id names a group only if it has no other.
+    An empty table gives no rows.
     """
     prepare(vectors.sparkSession)
     usable = vectors.where(_IS_USABLE).selectExpr("bigint(vec_id)", "embedding")
     distinct = aggregate(usable, ["embedding"], "min(vec_id) AS first_id", "count(*) AS weight")
-    filters = _filters(usable, threshold, recall, seed).alias("filters")
     # Once written, the numbers of the nodes no longer depend on any task.
-    nodes = store(distinct.select("*", filters, F.monotonically_increasing_id().alias("node")))
-    balls = _balls(nodes, threshold)
-    nodes = nodes.join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
-    across = _links_across_balls(nodes, threshold, tile_vectors)
+    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    counts = nodes.groupBy(F.size("embedding")).count().collect()
+    dimensions, total = {padded_dimension(length) for length, _ in counts}, sum(count for _, count in counts)
+    codes = {dimension: CapFilters.tuned(dimension, total, threshold, recall, seed) for dimension in dimensions}
+
+    members = shared_filters(nodes, total, codes)
+    balls = _balls(members, nodes, threshold)
+    verifier = TileVerifier(threshold, tile_vectors, max(dimensions, default=1))
+    edges, across = _links_across_balls(members, balls, nodes.drop("first_id"), verifier)
 
-    links = balls.union(across.where("partner IS NOT NULL").select("node", "partner"))
+    nodes, links = _with_ball(nodes, balls), balls.union(edges)
     found = with_components(nodes.select("node", "first_id"), links).join(nodes, "node")
     found = lookup(found, aggregate(nodes, ["ball"], "sum(weight) - 1 AS inside"), ["ball"])
     found = found.join(aggregate(across, ["node"], "sum(links) AS outside"), "node", "left")
@@ -81,108 +88,71 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_similar_vectors(vectors).drop("embedding")
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows, each scaled by a power of two so that its squares stay finite."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _by_length(vectors: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each length that the vectors have, with the rows that have it."""
-    lengths = vectors.value_lengths().to_numpy()
-    return ((length, np.flatnonzero(lengths == length)) for length in set(lengths.tolist()))
-
-
-def _filters(vectors: DataFrame, threshold: float, recall: float, seed: int) -> Column:
-    """The filters that the column `embedding` passes, under codes tuned to the number of `vectors`."""
-    counts = vectors.groupBy(F.size("embedding")).count().collect()
-    dimensions, total = {padded_dimension(length) for length, _ in counts}, sum(count for _, count in counts)
-    codes = {dimension: CapFilters.tuned(dimension, total, threshold, recall, seed) for dimension in dimensions}
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def passed(embeddings: pa.Array) -> pa.Array:
-        found = []
-        for length, rows in _by_length(embeddings):
-            for some in np.array_split(rows, math.ceil(len(rows) / _DECODED_AT_ONCE)):
-                row, filters = codes[padded_dimension(length)].decode(unit(_matrix(embeddings.take(some))))
-                found.append((some[row], filters))
-        row, filters = map(np.concatenate, zip(*found))
-        return as_lists(filters[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(embeddings)))
-
-    return passed("embedding")
-
-
-def _balls(nodes: DataFrame, threshold: float) -> DataFrame:
+def _balls(members: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The nodes that lie close to the leader of their largest bucket, with that leader as `ball`."""
     half_angle = math.sqrt((1 + threshold) / 2) + _BALL_MARGIN
 
     @F.arrow_udf("BOOLEAN")
     def is_inside(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
         inside = np.zeros(len(embeddings), bool)
-        for _, rows in _by_length(embeddings):
-            ours, theirs = (unit(_matrix(side.take(rows))) for side in (embeddings, centres))
+        for _, rows in by_length(embeddings):
+            ours, theirs = (unit(as_matrix(side.take(rows))) for side in (embeddings, centres))
             inside[rows] = (ours * theirs).sum(axis=1) >= half_angle
         return pa.array(inside)
 
-    members = nodes.selectExpr("node", "explode(filters) AS filter")
-    shared = store(aggregate(members, ["filter"], "count(*) AS members", "min(node) AS leader").where("members > 1"))
-    chosen = aggregate(members.join(shared, "filter"), ["node"], "max(struct(members, leader)).leader AS ball")
+    # A bucket of two is mostly a chance meeting, and a ball would save it nothing.
+    crowded = store(aggregate(members, ["group"], "count(*) AS members", "min(node) AS leader").where("members > 2"))
+    chosen = aggregate(members.join(crowded, "group"), ["node"], "max(struct(members, leader)).leader AS ball")
     centres = nodes.selectExpr("node AS ball", "embedding AS centre")
     pairs = chosen.where("node != ball").join(nodes, "node").join(centres, "ball")
     pairs = pairs.where("size(embedding) = size(centre)").where(is_inside("embedding", "centre"))
     return store(pairs.select("node", "ball"))
 
 
-def _links_across_balls(nodes: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
-    """Rows of a `node` with either a number of `links` or a `partner` in a spanning forest."""
-    members = nodes.selectExpr("node", "ball", "explode(filters) AS filter")
-    grids = aggregate(
-        aggregate(members, ["filter", "ball"], "count(*) AS members"),
-        ["filter"],
-        "max_by(ball, members) AS main",
-        f"ceil((sum(members) - max(members)) / {tile_vectors}) AS height",
-        f"ceil(sum(members) / {tile_vectors}) AS width",
-    )
-    mixed = members.join(store(grids.where("height > 0")), "filter")
-    return store(
-        map_tiles(
-            mixed.selectExpr("filter AS group", "node", "ball != main AS is_outsider", "height", "width"),
-            nodes.drop("first_id"),
-            lambda tile: _verify_tile(tile, threshold),
-            "node BIGINT, links BIGINT, partner BIGINT",
-        )
-    )
-
-
-def _verify_tile(tile: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
-    node, weight = columns(tile, "node", "weight")
-    for _, rows in _by_length(tile["embedding"]):
-        left, right = _linked_pairs(tile, rows, tile["group"][0].as_py(), threshold)
-        if len(left):
-            links = np.bincount(left, weight[right], len(tile)) + np.bincount(right, weight[left], len(tile))
-            stars = spanning_stars(pa.record_batch({"left": node[left], "right": node[right]}))
-            yield _link_rows(node[links > 0], links=links[links > 0].astype(np.int64))
-            yield _link_rows(stars["node"], partner=stars["component"])
-
-
-def _link_rows(node, **given) -> pa.RecordBatch:
-    nothing = pa.nulls(len(node), pa.int64())
-    return pa.record_batch({"node": node, "links": nothing, "partner": nothing} | given)
-
-
-def _linked_pairs(tile: pa.RecordBatch, rows: np.ndarray, key: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs among `rows` that reach the threshold and are this tile's to count."""
-    node, ball, is_outsider, down, along = columns(tile, "node", "ball", "is_outsider", "down", "along")
-    matrix = _matrix(tile["embedding"].take(rows))
-    ours, theirs, left, right = matrix[down[rows]], matrix[along[rows]], rows[down[rows]], rows[along[rows]]
-    linked = ours @ theirs.T / np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1)) >= threshold
-    linked &= (ball[left, None] != ball[right]) & (~is_outsider[right] | (node[left, None] < node[right]))
-    if linked.any():
-        row, filters = owners(tile["filters"].value_lengths()), tile["filters"].flatten().to_numpy()
-        lower, column = np.unique(filters[filters < key], return_inverse=True)
-        passes = np.zeros((len(tile), len(lower)), bool)
-        passes[row[filters < key], column] = True
-        passes = passes[:, passes.sum(axis=0) > 1].astype(np.float32)
-        linked &= passes[left] @ passes[right].T == 0
-    down_at, along_at = np.nonzero(linked)
-    return left[down_at], right[along_at]
+def _with_ball(rows: DataFrame, balls: DataFrame) -> DataFrame:
+    return rows.join(balls, "node", "left").withColumn("ball", F.coalesce("ball", "node"))
+
+
+def _links_across_balls(
+    members: DataFrame, balls: DataFrame, nodes: DataFrame, verifier: TileVerifier
+) -> tuple[DataFrame, DataFrame]:
+    """Edges (`node`, `partner`) that connect what the links do, and rows that add up to each node's `links`."""
+    find, schema = partial(_edges, listed_links=LISTED_LINKS), "node BIGINT, partner BIGINT, is_listed BOOLEAN"
+    edges = verifier.map_links(_with_ball(members, balls), nodes, find, schema)
+    listed = edges.where("is_listed").select("node", "partner").distinct()
+    forests = edges.where("NOT is_listed").select("node", "partner")
+    if forests.isEmpty():
+        return listed, _weighted_ends(listed, nodes)
+
+    stars = connected_components(forests).toDF("node", "group")
+    knots = store(stars.union(stars.select("group", "group").distinct()))
+    inside = verifier.map_links(_with_ball(knots, balls), nodes, _link_counts, "node BIGINT, links BIGINT")
+    placed = listed.join(knots, "node", "left").join(knots.toDF("partner", "other"), "partner", "left")
+    between = placed.where("coalesce(group != other, true)").select("node", "partner")
+    return between.union(stars), inside.union(_weighted_ends(between, nodes))
+
+
+def _weighted_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    ends = links.selectExpr("stack(2, node, partner, partner, node) AS (node, partner)")
+    return ends.join(nodes.selectExpr("node AS partner", "weight AS links"), "partner").select("node", "links")
+
+
+def _edges(shard: pa.RecordBatch, tiles: Iterator[tuple[Links, int]], listed_links: int) -> Iterator[pa.RecordBatch]:
+    node, found = shard["node"].to_numpy(), {True: [], False: []}
+    for (left, right), size in tiles:
+        is_listed = len(left) <= listed_links * size
+        if not is_listed:
+            left, right = columns(spanning_stars(pa.record_batch({"left": left, "right": right})), "node", "component")
+        found[is_listed].append(np.minimum(left, right) * len(shard) + np.maximum(left, right))
+    for is_listed, pairs in found.items():
+        if pairs:
+            low, high = np.sort(node[np.stack(np.divmod(np.unique(np.concatenate(pairs)), len(shard)))], axis=0)
+            yield pa.record_batch({"node": high, "partner": low, "is_listed": np.full(len(low), is_listed)})
+
+
+def _link_counts(shard: pa.RecordBatch, tiles: Iterator[tuple[Links, int]]) -> Iterator[pa.RecordBatch]:
+    (node, weight), links = columns(shard, "node", "weight"), np.zeros(len(shard), np.int64)
+    for (left, right), _ in tiles:
+        np.add.at(links, left, weight[right])
+        np.add.at(links, right, weight[left])
+    yield pa.record_batch({"node": node[links > 0], "links": links[links > 0]})

@@ -16,6 +16,15 @@ from telemill.llm.exchange import in_blocks, sorted_groups
 from telemill.llm.memory import releasing
 
 
+def place_in_tiles(members: DataFrame) -> DataFrame:
+    """A row for each `tile` of each member, which says whether it lies `down` its side and `along` its top."""
+    placed = members.selectExpr("*", "pmod(xxhash64(node), height) AS y", "pmod(xxhash64(node), width) AS x")
+    own_column = "sequence(x, height * width - 1, width)"
+    own_row = "IF(is_outsider, sequence(y * width, (y + 1) * width - 1), array())"
+    sides = ("is_outsider AND tile DIV width = y AS down", "tile % width = x AS along")
+    return placed.selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile").selectExpr("*", *sides)
+
+
 def map_tiles(
     members: DataFrame, nodes: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -29,13 +38,9 @@ def map_tiles(
         tiles = (pa.concat_batches(list(pieces)) for _, pieces in sorted_groups(batches, "group", "tile"))
         return in_blocks(result for tile in tiles for result in function(tile))
 
-    placed = members.selectExpr("*", "pmod(xxhash64(node), height) AS y", "pmod(xxhash64(node), width) AS x")
-    own_column = "sequence(x, height * width - 1, width)"
-    own_row = "IF(is_outsider, sequence(y * width, (y + 1) * width - 1), array())"
-    sides = ("is_outsider AND tile DIV width = y AS down", "tile % width = x AS along")
     return (
-        placed.selectExpr("*", f"explode(array_union({own_column}, {own_row})) AS tile")
-        .selectExpr("group", "tile", "node", "is_outsider", *sides)
+        place_in_tiles(members)
+        .select("group", "tile", "node", "is_outsider", "down", "along")
         .join(nodes, "node")
         .repartition(shuffle_partitions(members.sparkSession), "group", "tile")
         .sortWithinPartitions("group", "tile")

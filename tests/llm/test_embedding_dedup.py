@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from telemill.llm import embedding_dedup, filter_join
 from telemill.llm.cap_filters import CapFilters, list_decode, unit
 from telemill.llm.embedding_dedup import mark_similar_vectors, near_duplicate_embeddings
 from tests.llm import samples
@@ -49,7 +50,23 @@ def test_sparse_pairs_right_at_the_threshold_meet_and_unrelated_ones_rarely_do(c
     assert len(passed) - len(set(passed)) <= 50 * len(passed) / corpus_size + 3
 
 
-def test_links_equal_brute_force_on_clusters_and_odd_rows(spark):
+def test_exactly_the_filters_with_several_nodes_are_kept(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((300, 64))
+    vectors[::3] = vectors[0] + 0.2 * draw.standard_normal((100, 64))
+    vectors[-1] = vectors[1]
+    filters = CapFilters.tuned(64, len(vectors), 0.9, 0.999, seed=0)
+    nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), "node BIGINT, embedding ARRAY<DOUBLE>")
+    node, group = (side.tolist() for side in filters.decode(unit(vectors)))
+    sizes = Counter(group)
+    shared = filter_join.shared_filters(nodes, len(vectors), {64: filters}).collect()
+    assert sorted(map(tuple, shared)) == sorted(entry for entry in zip(group, node) if sizes[entry[0]] > 1)
+
+
+@pytest.mark.parametrize(("listed_links", "shard_values"), [(8, 1 << 23), (2, 1 << 18)])
+def test_links_equal_brute_force_on_clusters_and_odd_rows(spark, monkeypatch, listed_links, shard_values):
+    monkeypatch.setattr(embedding_dedup, "LISTED_LINKS", listed_links)
+    monkeypatch.setattr(filter_join, "SHARD_VALUES", shard_values)
     draw = np.random.default_rng(1)
     centres = unit(draw.standard_normal((6, 64)))
     spreads = [(0, 0.002, 120), (0, 0.05, 40), (1, 0.03, 60), (2, 0.042, 60), (3, 0, 30), (4, 0.06, 30)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from telemill.llm.boosting import BoostedTrees, fit_boosted_trees
 from telemill.llm.corpus import prepare, read_corpus, store, unwrap, whole_row
 from telemill.plans.columns import aggregate
+from telemill.sources.files import StoragePath
 
 MAX_TRAINING_ROWS = 100_000
 
@@ -36,11 +37,21 @@ SITE_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 
+# Words in a host name that mark adult, gambling, drug, piracy and advertising sites.
+BLOCKED_HOST_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("bet", "bets", "betting", "casino", "gambling", "lottery", "poker"),
+    *("pills", "viagra"),
+    *("torrent", "warez"),
+    *("ads", "adserver", "spam"),
+)
+
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _LEXICAL_FEATURES = {
     "url_length": "length(url)",
     "host_length": "length(host)",
     "host_depth": "regexp_count(host, '[^.]+')",
+    "host_hyphens": "regexp_count(host, '-')",
     "path_depth": "regexp_count(path, '[^/]+')",
     "parameters": "regexp_count(query, '[^&;]+')",
     "digit_ratio": "(length(url) - length(translate(url, '0123456789', ''))) / greatest(length(url), 1)",
@@ -52,6 +63,7 @@ _LEXICAL_FEATURES = {
 _AFFIXES = {
     "host_suffix": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
+    "site": "substring_index(host, '.', -3)",
     "path_suffix": "regexp_extract(path, '[.]([0-9A-Za-z]{1,8})$', 1)",
     "first_folder": "regexp_extract(path, '^/([^/]*)/', 1)",
 }
@@ -105,9 +117,35 @@ def train_url_model(
     return UrlModel(statistics, share, fit_boosted_trees(sample, _FEATURES, "blocked", trees, depth, learning_rate))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Every `url`, with whether `rules` have it `blocked`; null where none fits."""
-    return pages.select(*_parts()).select("url", (_fitting_rule(rules)["verdict"] == "block").alias("blocked"))
+def weak_labels(pages: DataFrame, rules: Sequence[UrlRule], words: Sequence[str] = BLOCKED_HOST_WORDS) -> DataFrame:
+    """Every `url` with a stand-in for a label: `blocked` by a rule, or by one of the `words` in its host.
+
+    All others count as allowed. From the ruled URLs alone, a model would learn to block whatever no rule allows.
+    """
+    has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("ARRAY<STRING>"))
+    blocked = _fitting_rule(rules)["verdict"].eqNullSafe("block") | has_word
+    return pages.select(*_parts()).select("url", blocked.alias("blocked"))
+
+
+def held_out_quality(labelled: DataFrame, held_out_share: float = 0.25, **training) -> DataFrame:
+    """Train on some hosts and judge the labelled URLs of the others, which is what a new crawl will bring.
+
+    Gives one row: `urls`, `accuracy`, `precision`, `recall`, and the `labelled_share` and `blocked_share`
+    of blocked ones. A measure over no URL is null. `training` is passed to `train_url_model`.
+    """
+    rows = labelled.where("blocked IS NOT NULL").select(*_parts(), "blocked")
+    is_held_out = F.abs(F.xxhash64("host") / 2.0**63) < held_out_share
+    judged = judge_urls(rows.where(is_held_out), [], train_url_model(rows.where(~is_held_out), **training))
+    return aggregate(
+        judged.selectExpr("blocked", "verdict = 'block' AS blocks"),
+        [],
+        "count(*) AS urls",
+        "avg(int(blocks = blocked)) AS accuracy",
+        "avg(int(blocked)) FILTER (WHERE blocks) AS precision",
+        "avg(int(blocks)) FILTER (WHERE blocked) AS recall",
+        "avg(int(blocked)) AS labelled_share",
+        "avg(int(blocks)) AS blocked_share",
+    )
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
@@ -126,10 +164,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     return unwrap(rows.selectExpr("*", "fit.rule", verdict), "host", "path", "rule", "verdict", "block_probability")
 
 
-def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page allowed or blocked, by the site rules or by a model learnt from the URLs that they decide."""
+def page_url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Every page allowed or blocked, by the site rules or else by a model learnt from `labelled` URLs.
+
+    They default to the folder's table `url_labels` (`url`, `blocked`), or if it has none to `weak_labels`.
+    """
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, SITE_RULES, train_url_model(label_by_rules(pages, SITE_RULES))).drop("url")
+    if labelled is None:
+        has_labels = StoragePath(spark, f"{data_dir}/url_labels.parquet").exists()
+        labelled = read_corpus(spark, data_dir, "url_labels") if has_labels else weak_labels(pages, SITE_RULES)
+    return judge_urls(pages, SITE_RULES, train_url_model(labelled)).drop("url")
 
 
 def _parts() -> list[Column]:

@@ -6,7 +6,14 @@ from collections import Counter
 import pytest
 
 from telemill.llm import url_filter
-from telemill.llm.url_filter import SITE_RULES, judge_urls, page_url_verdicts, train_url_model
+from telemill.llm.url_filter import (
+    SITE_RULES,
+    UrlRule,
+    held_out_quality,
+    judge_urls,
+    page_url_verdicts,
+    train_url_model,
+)
 from tests.llm import samples
 
 LABELLED = "url STRING, blocked BOOLEAN"
@@ -61,7 +68,7 @@ def test_lexical_features(spark):
     parts = spark.createDataFrame([(url,)], "url STRING").select(*url_filter._parts())
     entropy = -sum(count / len(url) * math.log2(count / len(url)) for count in Counter(url).values())
     features = parts.selectExpr(*url_filter._LEXICAL_FEATURES.values()).first()
-    assert list(features) == pytest.approx([30, 8, 3, 2, 2, 0.1, entropy])
+    assert list(features) == pytest.approx([30, 8, 3, 0, 2, 2, 0.1, entropy])
 
 
 def test_rules_on_odd_urls_under_a_model_that_learnt_nothing(spark):
@@ -90,9 +97,36 @@ def test_examples_of_one_class_give_that_verdict(spark):
 
 def test_the_sample_follows_the_rules_and_the_model_agrees_with_them(spark, sample):
     urls = dict(spark.read.parquet(f"{sample.folder}/pages.parquet").select("page_id", "url").collect())
-    result = page_url_verdicts(spark, sample.folder).collect()
+    verdicts = [(url, by_the_rules(url)[-1]) for url in urls.values()]
+    ruled = spark.createDataFrame([(url, verdict == "block") for url, verdict in verdicts if verdict], LABELLED)
+    result = page_url_verdicts(spark, sample.folder, ruled).collect()
     assert len(result) == len(urls)
     for row in result:
         assert_follows_the_rules(row, urls[row.page_id])
     agree = [(row.block_probability > 0.5) == (row.verdict == "block") for row in result if row.rule]
     assert sum(agree) >= 0.95 * len(agree)
+
+
+def test_without_labels_ordinary_sites_that_no_rule_fits_are_allowed(spark, sample):
+    urls = dict(spark.read.parquet(f"{sample.folder}/pages.parquet").select("page_id", "url").collect())
+    blocks = {True: [], False: []}
+    for row in page_url_verdicts(spark, sample.folder).collect():
+        assert_follows_the_rules(row, urls[row.page_id])
+        if not row.rule:
+            is_ordinary = set(re.split("[^a-z]+", row.host)).isdisjoint(url_filter.BLOCKED_HOST_WORDS)
+            blocks[is_ordinary].append(row.verdict == "block")
+    assert sum(blocks[True]) <= 0.05 * len(blocks[True]) and sum(blocks[False]) >= 0.9 * len(blocks[False]) > 0
+
+
+def test_the_model_holds_on_hosts_that_it_has_not_seen(spark):
+    draw = random.Random(3)
+    quality = held_out_quality(spark.createDataFrame([made_up_url(draw) for _ in range(3000)], LABELLED)).first()
+    assert 400 < quality.urls < 1100 and min(quality.accuracy, quality.precision, quality.recall) >= 0.9
+
+
+def test_of_equally_long_rules_the_longer_host_wins_and_then_the_block(spark):
+    rules = [UrlRule("block", "test", "/xy"), UrlRule("allow", "a.test", "/")]
+    rules += [UrlRule("allow", "b.test", "/"), UrlRule("block", "b.test", "/")]
+    urls = spark.createDataFrame([("http://a.test/xy",), ("http://b.test/",)], "url STRING")
+    fits = urls.select(*url_filter._parts()).select(url_filter._fitting_rule(rules)).collect()
+    assert [tuple(fit) for (fit,) in fits] == [("a.test/", "allow"), ("b.test/", "block")]

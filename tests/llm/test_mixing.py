@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -78,3 +79,17 @@ def test_the_mix_of_the_sample_meets_its_targets(spark, sample):
     result = source_mix(spark, sample.folder).collect()
     assert_meets_targets(result, 0.01)
     assert all(row.taken == row.size * row.copies for row in result)
+
+
+def test_a_stratum_takes_its_lowest_pareto_ranks(spark):
+    sizes = {number: 64 + number % 26 for number in range(100)}
+    docs = spark.createDataFrame([(number, "word " * size, "one") for number, size in sizes.items()], SOURCED)
+    hashes = docs.selectExpr("doc_id", "xxhash64(xxhash64(doc_id, text), 0L, 'draw')").collect()
+    draws = {number: bits % 2**64 / 2**64 for number, bits in hashes}
+    # After one whole copy, half of the words are left to draw, with chances that grow with the squared length.
+    level = 0.5 * sum(sizes.values()) / sum(size**3 for size in sizes.values())
+    chances = {number: level * size**2 for number, size in sizes.items()}
+    ranked = sorted(sizes, key=lambda n: draws[n] / (1 - draws[n]) / (chances[n] / (1 - chances[n])))
+    sampled = ranked[: math.floor(sum(chances.values()) + 0.5)]
+    copies = dict(plan_mix(docs, rotating_weights(docs), length_bias=2).select("doc_id", "copies").collect())
+    assert copies == {number: 1 + (number in sampled) for number in sizes}

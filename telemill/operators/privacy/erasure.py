@@ -21,6 +21,8 @@ from telemill.plans.joins import lookup
 from telemill.plans.ordered import in_order, preceding
 from telemill.plans.ranking import first_per_group
 from telemill.session import concurrently, materialize_as_table, output_folder
+from telemill.sources.buckets import BucketedTable
+from telemill.sources.files import StoragePath
 from telemill.sources.inputs import read_input
 from telemill.sources.tables import AppendTable, Table
 
@@ -54,7 +56,7 @@ def departed_users(switches: DataFrame) -> DataFrame:
 
 
 def row_owners(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The person behind each `table_name` and `row_id` of the `PERSONAL_TABLES` that has one."""
+    """The person and install behind each `table_name` and `row_id` of the `PERSONAL_TABLES` that has one."""
     switches = tables["user_switches"]
     crumbs = tables["breadcrumbs"].where("NOT is_clear").select("crumb_id", "project_id", "install_id", "recorded_at")
     stored_id = member(member(parse_object(within_parser_depth("file_text")), key="user"), key="id")
@@ -69,37 +71,30 @@ def row_owners(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     owners = [
         rows.selectExpr(
-            "project_id", f"{owner} AS user_id", f"'{name}' AS table_name", f"{PERSONAL_TABLES[name][0]} AS row_id"
+            "project_id",
+            f"{owner} AS user_id",
+            "install_id",
+            f"'{name}' AS table_name",
+            f"{PERSONAL_TABLES[name][0]} AS row_id",
         )
         for name, (rows, owner) in with_owner.items()
     ]
     return reduce(DataFrame.union, owners).where("user_id IS NOT NULL")
 
 
-def _within_reach(tables: Mapping[str, DataFrame], persons: DataFrame) -> dict[str, DataFrame]:
-    """The rows that can be those of the persons: all of the installs that they used, and their projects' files."""
-
-    def installs_naming(name: str, user: str) -> DataFrame:
-        # In any project: a sign-in holds for all projects of its install.
-        named = tables[name].selectExpr("install_id", f"{user}.id AS user_id")
-        return named.join(persons, "user_id", "left_semi").select("install_id")
-
-    used = installs_naming("user_switches", "new_user").union(installs_naming("error_captures", "explicit_user"))
-    installs, projects = materialize_as_table(used.distinct()), persons.select("project_id").distinct()
-    scopes = {name: projects if name == "report_files" else installs for name in tables}
-    return {name: lookup(tables[name], scope, scope.columns, "left_semi") for name, scope in scopes.items()}
-
-
 def _ids_in(name: str, rows: DataFrame) -> DataFrame:
     return rows.where(f"table_name = '{name}'").selectExpr(f"row_id AS {PERSONAL_TABLES[name][0]}")
 
 
 class PersonalStore:
-    """Copies of the `PERSONAL_TABLES` in one folder, and the ids of the rows that were erased from them."""
+    """Copies of the `PERSONAL_TABLES` in one folder, and the ids of the rows that were erased from them.
+
+    The copies are bucketed by install, so an erasure rewrites only the buckets that hold a person's rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.tables = {name: AppendTable(spark, f"{folder}/{name}") for name in PERSONAL_TABLES}
+        self.tables = {name: BucketedTable(spark, f"{folder}/{name}", ["install_id"]) for name in PERSONAL_TABLES}
         self._erased = AppendTable(spark, f"{folder}/erased_ids")
         self._to_delete = Table(spark, f"{folder}/folders_to_delete")
 
@@ -116,7 +111,7 @@ class PersonalStore:
         """
         named = requests.selectExpr("bigint(project_id) AS project_id", "string(user_id) AS user_id")
         persons = materialize_as_table(named.where(~is_blank("user_id")).distinct())
-        owners = row_owners(_within_reach({name: table.read() for name, table in self.tables.items()}, persons))
+        owners = row_owners(self._within_reach(persons))
         found = materialize_as_table(lookup(owners, persons, PERSON, "left_semi"))
         if not found.isEmpty():
             self._erased.write(found.select("table_name", "row_id"))
@@ -134,7 +129,22 @@ class PersonalStore:
 
     def stale_folders(self) -> list[str]:
         """Folders that no table reads any more, but which may still hold erased rows."""
-        return [folder for table in self.tables.values() for folder in table.unused_folders()]
+        unused = [folder for table in self.tables.values() for folder in table.unused_folders()]
+        return [folder for folder in unused if set(StoragePath(self.spark, folder).names()) - {"_SUCCESS"}]
+
+    def _within_reach(self, persons: DataFrame) -> dict[str, DataFrame]:
+        """The rows that can be those of the persons: all of the installs that they used, and their projects' files."""
+
+        def installs_naming(name: str, user: str) -> DataFrame:
+            # In any project: a sign-in holds for all projects of its install.
+            named = self.tables[name].read().selectExpr("install_id", f"{user}.id AS user_id")
+            return named.join(persons, "user_id", "left_semi").select("install_id")
+
+        used = installs_naming("user_switches", "new_user").union(installs_naming("error_captures", "explicit_user"))
+        installs = materialize_as_table(used.distinct())
+        by_install = {name: table for name, table in self.tables.items() if name != "report_files"}
+        reached = {name: table.read_buckets(table.buckets_of(installs), installs) for name, table in by_install.items()}
+        return reached | {"report_files": self.tables["report_files"].read(persons.select("project_id"))}
 
     def _add(self, name: str, rows: DataFrame) -> None:
         table, (row_id, _) = self.tables[name], PERSONAL_TABLES[name]
@@ -145,20 +155,22 @@ class PersonalStore:
             rows = rows.join(known, row_id, "left_anti").select(*rows.columns)
             if rows.isEmpty():
                 return
-        table.write(rows)
+        table.write(table.with_bucket(rows))
 
     def _erase(self, name: str, found: DataFrame) -> None:
         table, (row_id, _), ids = self.tables[name], PERSONAL_TABLES[name], _ids_in(name, found)
-        if ids.isEmpty():
+        buckets = table.buckets_of(found.where(f"table_name = '{name}'"))
+        if not buckets:
             return
-        rows = table.read()
+        rows = table.read_buckets(buckets)
         if name == "user_switches":
             # A sign-out stays in the place of a sign-in, so that nothing passes to the user before it.
             marked = rows.join(ids.withColumn("erased", F.lit(True)), row_id, "left")
             kept = marked.withColumn("new_user", F.expr("IF(erased, NULL, new_user)"))
         else:
             kept = rows.join(ids, row_id, "left_anti")
-        table.replace(kept.select(*rows.columns)).remove_own_unused_folders()
+        table.replace_buckets(buckets, kept.select(*rows.columns))
+        table.remove_own_unused_folders()
 
 
 def user_data_erasure(

@@ -102,12 +102,6 @@ class Table:
         write_all({self: rows}, load)
         return self
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make `rows` the whole content, whatever `write` does for this kind of table."""
-        before = self.last_commit()
-        self._commit(before, rows, self._stage(before, rows))
-        return self
-
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, or left by a write that a later one has overtaken."""
         commit = self.last_commit()

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.plans.joins import lookup
 from telemill.session import materialize
-from telemill.sources.tables import REMOVED, KeyedTable, Table
-
-MAX_BUCKETS = 1024
-
-_BUCKET_OF = "bucket_of_"
+from telemill.sources.buckets import BucketedTable
+from telemill.sources.tables import REMOVED, Table
 
 
 def with_carried(batch: DataFrame, carry: Table) -> DataFrame:
@@ -21,36 +18,28 @@ def with_carried(batch: DataFrame, carry: Table) -> DataFrame:
     return batch.unionByName(carry.read().select(*batch.columns)) if carry.exists() else batch
 
 
-class Carry(KeyedTable):
+class Carry(BucketedTable):
     """Carried rows by `key`, partitioned by a hash of their `owner`, such as their install or flow.
 
     A batch reads the buckets of its own owners only, and writes only the rows that it adds or removes.
-    As with Spark's own state, there is a bucket per shuffle partition of the stream's first start.
-    Their number stands in the name of the partition column.
     """
 
     merge_every = 8
 
     def __init__(self, spark: SparkSession, path: str, owner: Sequence[str], key: Sequence[str]):
-        super().__init__(spark, path, key)
-        self._owner = list(owner)
-        columns = [field["name"] for field in (self.last_commit().schema or {}).get("fields", [])]
-        at_first = f"{_BUCKET_OF}{min(int(spark.conf.get('spark.sql.shuffle.partitions')), MAX_BUCKETS)}"
-        self.split_by = next((name for name in columns if name.startswith(_BUCKET_OF)), at_first)
+        super().__init__(spark, path, owner)
+        self.key = key
 
     def rows_of(self, owners: DataFrame, like: DataFrame) -> DataFrame:
         """The rows that earlier batches left for these `owners`, with the columns of `like`."""
-        owners = owners.select(*self._owner)
-        buckets = [number for (number,) in owners.select(self._bucket()).distinct().collect()] if self.exists() else []
+        owners = owners.select(*self.owner)
+        buckets = self.buckets_of(owners) if self.exists() else []
         if not buckets:
             return like.limit(0)
-        return materialize(self.read(owners).where(F.col(self.split_by).isin(buckets)).select(*like.columns))
+        return materialize(self.read_buckets(buckets, owners).select(*like.columns))
 
     def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """What to write so that the rows `after` stand in for the rows `before`."""
         added, gone = lookup(after, before, after.columns, "left_anti"), lookup(before, after, self.key, "left_anti")
         marked = added.withColumn(REMOVED, F.lit(False)).unionByName(gone.withColumn(REMOVED, F.lit(True)))
-        return marked.withColumn(self.split_by, self._bucket())
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._owner), int(self.split_by.removeprefix(_BUCKET_OF)))
+        return self.with_bucket(marked)

@@ -7,7 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from telemill.operators.privacy.erasure import PERSONAL_TABLES, IncompleteErasure, user_data_erasure
+from telemill.operators.privacy.erasure import PERSONAL_TABLES, IncompleteErasure, PersonalStore, user_data_erasure
+from telemill.sources.inputs import read_input
 from tests.plain.users import owners
 from tests.support.compare import assert_same_rows
 from tests.support.data import at, frame
@@ -86,3 +87,21 @@ def test_after_a_stop_the_next_run_erases_but_fails_while_old_folders_are_left(s
     user_data_erasure(spark, shared_device.folder, out, persons(spark, "bo"))
     assert table(spark, out, "personal/folders_to_delete") == [] and stored_crumbs(spark, out) == [0, 0]
     assert not any("'bo'" in str(pq.ParquetFile(file).read().to_pylist()) for file in files_in(out))
+
+
+def test_only_the_bucket_of_the_person_is_rewritten(spark, build, out, settings):
+    # One user per install, made up for the test.
+    data = build(
+        user_switches=[{"switch_id": n, "install_id": n, "new_user": {"id": f"user {n}"}} for n in range(60)],
+        breadcrumbs=[{"crumb_id": n, "install_id": n} for n in range(60)],
+    )
+    tables = {name: read_input(spark, data.folder, name) for name in PERSONAL_TABLES}
+    PersonalStore(spark, f"{out}/personal").add(tables)
+    before = set(files_in(f"{out}/personal/breadcrumbs"))
+    settings({"spark.sql.shuffle.partitions": 3})
+    with pytest.raises(IncompleteErasure) as incomplete:
+        PersonalStore(spark, f"{out}/personal").erase(persons(spark, "user 7"))
+    (rewritten,) = {file.parent.name for file in set(files_in(f"{out}/personal/breadcrumbs")) - before}
+    assert len({file.parent for file in before}) == 8
+    assert [Path(folder).name for folder in incomplete.value.folders] == [rewritten] * 2
+    assert stored_crumbs(spark, out) == [n for n in range(60) if n != 7]

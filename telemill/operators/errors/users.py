@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemill.functions.events import user_or_null
+from telemill.functions.rule import rule
 from telemill.functions.sketches import distinct_sketch
 from telemill.functions.text import is_blank
 from telemill.functions.times import utc_day
@@ -20,7 +21,7 @@ from telemill.session import materialize_as_table, output_folder
 from telemill.sources.days import day_names, on_days
 from telemill.sources.inputs import read_input
 from telemill.sources.loads import Load, unseen_input
-from telemill.sources.tables import DailyTable, write_all
+from telemill.sources.tables import DailyTable, KeyedTable, write_all
 
 # The greatest of these up to a time is the switch that is in force.
 SWITCH = "struct(switched_at, switch_id, new_user)"
@@ -43,26 +44,58 @@ def with_user(captures: DataFrame, switches: DataFrame, *columns: str) -> DataFr
     return signed_in.withColumn("user", user).drop("signed_in_user")
 
 
+@rule
+def _user_hash(user: str) -> str:
+    return f"IF({user}.id IS NULL, NULL, xxhash64({user}.id))"
+
+
+def _days_reopened(errors: DataFrame, new_sign_ins: DataFrame) -> set[str]:
+    """The days of the stored `errors` that may owe their user to one of the new switches."""
+    earliest = materialize_as_table(aggregate(new_sign_ins, ["install_id"], "min(switched_at) AS since"))
+    first_day = earliest.select(F.min(F.unix_date(utc_day("since")))).first()[0]
+    if first_day is None:
+        return set()
+    later = errors.where(f"NOT has_own_user AND unix_date(day) >= {first_day}")
+    return day_names(lookup(later, earliest, ["install_id"], "inner").where("occurred_at >= since"))
+
+
+def _daily_sketches(errors: DataFrame, sign_ins: DataFrame) -> DataFrame:
+    latest = running("max", "struct(switched_at, switch_id, user_hash)")
+    matched = as_of(errors, sign_ins, ["install_id"], "occurred_at", "switched_at", "capture_id", latest=latest)
+    users = distinct_sketch.sql("IF(has_own_user, own_hash, latest.user_hash)")
+    return aggregate(matched, ["project_id", "exception_class", "day"], "count(*) AS event_count", f"{users} AS users")
+
+
 def store_user_summaries(captures: DataFrame, switches: DataFrame, out_dir: str, load: Load = Load()) -> DataFrame:
     """Keep, per project, class and day, the events and a mergeable sketch of their users; return all days.
 
-    The captures counted so far are kept beside them, with hashed users, so that none counts twice.
+    The captures and switches seen so far are kept beside them, with hashed users. So no capture counts
+    twice, a sign-in holds beyond its load, and one that comes late has the days after it sketched anew.
     """
-    spark, group = captures.sparkSession, ["project_id", "exception_class", "day"]
-    users = with_user(captures, switches, "project_id", "exception_class").withColumn("day", utc_day("occurred_at"))
-    hashed = users.selectExpr("capture_id", *group, "IF(user.id IS NULL, NULL, xxhash64(user.id)) AS user_hash")
-    added = whole_days = materialize_as_table(hashed)
+    spark = captures.sparkSession
+    facts = ["capture_id", "project_id", "exception_class", "install_id", "occurred_at"]
+    own_user = ["explicit_user IS NOT NULL AS has_own_user", f"{_user_hash.sql('explicit_user')} AS own_hash"]
+    errors = captures.selectExpr(*facts, *own_user).withColumn("day", utc_day("occurred_at"))
+    added = whole_days = materialize_as_table(errors.distinct())
     days = day_names(added) | load.replaced_days
+
+    known = KeyedTable(spark, f"{out_dir}/journals/affected_sign_ins", ["switch_id"])
+    sign_ins = switches.select("switch_id", "install_id", "switched_at", _user_hash("new_user").alias("user_hash"))
+    new_sign_ins = lookup(sign_ins, known.read(), sign_ins.columns, "left_anti") if known.exists() else sign_ins
     counted = DailyTable(spark, f"{out_dir}/journals/affected_users", load.replaced_days)
-    summaries = DailyTable(spark, f"{out_dir}/affected_user_summaries", days)
     if counted.exists():
-        if not days:
-            return summaries.read()
+        days |= _days_reopened(counted.read(), new_sign_ins)
         stored = on_days(counted.read(), days - load.replaced_days)
         added = added.join(stored, "capture_id", "left_anti")
         whole_days = stored.unionByName(added)
-    sketched = aggregate(whole_days, group, "count(*) AS event_count", f"{distinct_sketch.sql('user_hash')} AS users")
-    write_all({summaries: sketched, counted: added})
+    if known.exists():
+        earlier = known.read(whole_days.select("install_id")).join(sign_ins, "switch_id", "left_anti")
+        sign_ins = sign_ins.unionByName(earlier)
+
+    summaries = DailyTable(spark, f"{out_dir}/affected_user_summaries", days)
+    if days or not known.exists() or not new_sign_ins.isEmpty():
+        # The journals go last, so that a stopped run finds the same news again.
+        write_all({summaries: _daily_sketches(whole_days, sign_ins), counted: added, known: new_sign_ins})
     return summaries.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from telemill.functions.json_values import DEEP_MARK
-from telemill.functions.rule import quote
+from telemill.functions.rule import let, quote, rule
 
 # The worker-side code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,6 +22,7 @@ SAFE_BRACKETS = 900
 _WRAPPED_DEPTH = 100
 _OPENING = quote(r"[\[{]")
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]')
+_BRACKET_OR_TEXT_BETWEEN = quote(r'[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++')
 
 
 def _decode_level(text, containers=()):
@@ -71,6 +72,30 @@ def _wrap_deep_parts(text):
     return "".join([*pieces, text[copied:]])
 
 
+def _is_refused(text: str) -> str:
+    # Two more levels leave room for the array that the strict parser puts around a text.
+    return f"""octet_length({text}) >= {SAFE_BRACKETS} AND regexp_count({text}, {_OPENING}) >= {SAFE_BRACKETS}
+        AND try_parse_json(concat('[[', {text}, ']]')) IS NULL"""
+
+
+@rule
+def parsable_top_level(text: str) -> str:
+    """Valid JSON whose top level Spark can parse: if it is too deep, its inner containers are emptied.
+
+    For readers of plain top-level values, this spares the Python step of `within_parser_depth`.
+    """
+    outside = "_state.depth - int(_token IN (']', '}'))"
+    step = f"""(_state, _token) -> struct({outside} + int(_token IN ('[', '{{')) AS depth,
+        IF({outside} <= 1, concat(_state.kept, _token), _state.kept) AS kept)"""
+
+    def emptied(json_text: str) -> str:
+        tokens = f"regexp_extract_all({json_text}, {_BRACKET_OR_TEXT_BETWEEN}, 0)"
+        top_level = f"aggregate({tokens}, struct(0 AS depth, '' AS kept), {step}).kept"
+        return f"IF({_is_refused(json_text)}, {top_level}, {json_text})"
+
+    return let(text, emptied)
+
+
 def within_parser_depth(text: str) -> Column:
     """The SQL expression `text`, such that Spark can parse it if it is JSON of any depth.
 
@@ -84,7 +109,4 @@ def within_parser_depth(text: str) -> Column:
             return texts
         return pa.array([text and _wrap_deep_parts(text) for text in texts.to_pylist()], pa.string())
 
-    # Two more levels leave room for the array that the strict parser puts around a text.
-    is_refused = f"""octet_length({text}) >= {SAFE_BRACKETS} AND regexp_count({text}, {_OPENING}) >= {SAFE_BRACKETS}
-        AND try_parse_json(concat('[[', {text}, ']]')) IS NULL"""
-    return F.coalesce(wrapped(F.expr(f"IF({is_refused}, {text}, NULL)")), F.expr(text))
+    return F.coalesce(wrapped(F.expr(f"IF({_is_refused(text)}, {text}, NULL)")), F.expr(text))

@@ -19,9 +19,9 @@ from telemill.operators.trails.attach import attach_trails
 from telemill.operators.trails.context import ContextStore
 from telemill.operators.trails.entries import TRAIL_LENGTH, trail_entries
 from telemill.plans.columns import aggregate, compute_once
-from telemill.plans.joins import lookup
+from telemill.plans.joins import lookup, sieved
 from telemill.plans.ranking import drop_copies, first_per_group
-from telemill.session import materialize_as_table, output_folder
+from telemill.session import concurrently, materialize_as_table, output_folder
 from telemill.sources.days import on_days_of
 from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.tables import KeyedTable, write_all
@@ -112,8 +112,11 @@ def _trails(owners: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
     places = owners.where("keeps_trail").selectExpr(
         "capture_id", "scrub_pii AS asks_scrub", "posexplode(crumb_ids) AS (position, crumb_id)"
     )
-    content = breadcrumbs.select("crumb_id", "recorded_at", "is_scrubbed", *_CRUMB_TEXTS)
-    wanted = first_per_group(content.join(places.select(*crumb).distinct(), "crumb_id"), crumb, crumb)
+    content = sieved(breadcrumbs.select("crumb_id", "recorded_at", "is_scrubbed", *_CRUMB_TEXTS), places, "crumb_id")
+    # A fixed number of partitions: scrubbing is costly per byte, and small ones would be merged into one task.
+    partitions = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = content.repartition(partitions, "crumb_id").join(places.select(*crumb).distinct(), "crumb_id")
+    wanted = first_per_group(asked, crumb, crumb)
     scrubbed = trail_entries(wanted.selectExpr("*", "asks_scrub AND NOT is_scrubbed AS scrub_pii"))
     entries = lookup(places, scrubbed.select(*crumb, "entry"), crumb, "inner")
     return aggregate(entries, ["capture_id"], "sort_array(collect_list(struct(position, entry))).entry AS breadcrumbs")
@@ -122,13 +125,15 @@ def _trails(owners: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
 def _finish(
     described: DataFrame, owners: DataFrame, breadcrumbs: DataFrame, switches: DataFrame, projects: DataFrame
 ) -> DataFrame:
-    """Give events the user and trail behind their `switch_id` and `crumb_ids` in `owners`, then reduce them."""
+    """Give events the user and trail behind their `switch_id` and `crumb_ids` in `owners`, as privacy allows."""
     users = lookup(owners, switches.select("switch_id", "new_user"), ["switch_id"])
     trails = _trails(owners, breadcrumbs)
     attached = users.select("capture_id", "has_own_user", "new_user").join(trails, "capture_id", "left")
-    events = described.drop("breadcrumbs").join(attached, "capture_id")
-    user = F.expr(f"IF(has_own_user, user, {user_or_null.sql('new_user')})")
-    return reduce_events(events.withColumn("user", user), projects).select(*described.columns)
+    events = with_settings(described.drop("breadcrumbs").join(attached, "capture_id"), projects, *STRICT_SETTINGS)
+    user = f"""CASE WHEN has_own_user THEN user WHEN strict_privacy THEN {hashed_user.sql("new_user", "user_key_pads")}
+        ELSE {user_or_null.sql("new_user")} END"""
+    given = {"user": F.expr(user), "breadcrumbs": F.expr("IF(strict_privacy, NULL, breadcrumbs)")}
+    return events.withColumns(given).select(*described.columns)
 
 
 def _accepted(captures: DataFrame, projects: DataFrame) -> DataFrame:
@@ -136,6 +141,18 @@ def _accepted(captures: DataFrame, projects: DataFrame) -> DataFrame:
     return accepted.selectExpr("*", "explicit_user IS NOT NULL AS has_own_user")
 
 
+def _described_once(accepted: DataFrame, projects: DataFrame) -> DataFrame:
+    """One event per capture, scrubbed and reduced where it is read, so that raw stacks and texts do not travel."""
+    return drop_copies(reduce_events(describe_captures(accepted), projects), "capture_id")
+
+
+def _owners(accepted: DataFrame, breadcrumbs: DataFrame, switches: DataFrame, trail_length: int) -> DataFrame:
+    errors = accepted.select(*_OWNER).distinct()
+    crumbs = breadcrumbs.select("install_id", "recorded_at", "crumb_id", "is_clear").distinct()
+    attached = attach_trails(errors, crumbs, length=trail_length, switches=switches)
+    return materialize_as_table(attached.selectExpr(*_OWNER, "switch.switch_id", "trail.crumb_id AS crumb_ids"))
+
+
 def build_events(
     captures: DataFrame,
     projects: DataFrame,
@@ -151,11 +168,9 @@ def build_events(
     after that, and so never reach the shared folder.
     """
     accepted = _accepted(captures, projects)
-    errors = accepted.select(*_OWNER).distinct()
-    crumbs = breadcrumbs.select("install_id", "recorded_at", "crumb_id", "is_clear").distinct()
-    attached = attach_trails(errors, crumbs, length=trail_length, switches=switches)
-    owners = materialize_as_table(attached.selectExpr(*_OWNER, "switch.switch_id", "trail.crumb_id AS crumb_ids"))
-    described = describe_captures(drop_copies(accepted, "capture_id"))
+    # Analysing the text rules takes seconds, during which the executors can find the owners.
+    find_owners = partial(_owners, accepted, breadcrumbs, switches, trail_length)
+    described, owners = concurrently(captures.sparkSession, [partial(_described_once, accepted, projects), find_owners])
     return _finish(described, owners, breadcrumbs.withColumn("is_scrubbed", F.lit(False)), switches, projects)
 
 
@@ -173,8 +188,9 @@ def _protect_switches(projects: DataFrame, switches: DataFrame) -> DataFrame:
     return with_settings(switches, projects, *STRICT_SETTINGS).withColumn("new_user", user).select(*switches.columns)
 
 
-def _captured(table: KeyedTable) -> DataFrame:
-    return table.read().where("source = 'capture'").withColumnRenamed("source_id", "capture_id")
+def captured_events(table: KeyedTable) -> DataFrame:
+    """The events of the `event_table` that come from captures, by `capture_id`."""
+    return table.read().where("source = 'capture'").drop("source").withColumnRenamed("source_id", "capture_id")
 
 
 def load_events(
@@ -195,15 +211,15 @@ def load_events(
     update = ContextStore(spark, f"{out_dir}/event_context", trail_length, *protections).merge(
         accepted.select(*_OWNER, "received_at"), breadcrumbs.withColumn("is_scrubbed", F.lit(False)), switches
     )
-    table, described = event_table(spark, out_dir), describe_captures(drop_copies(accepted, "capture_id"))
+    table, described = event_table(spark, out_dir), _described_once(accepted, projects)
     if table.exists():
         corrected = update.errors.join(accepted, "capture_id", "left_anti")
         keys = corrected.selectExpr("'capture' AS source", "capture_id AS source_id")
-        stored = on_days_of(table.read(keys), corrected)
+        stored = reduce_events(on_days_of(table.read(keys), corrected), projects)
         described = described.union(stored.withColumnRenamed("source_id", "capture_id").select(*described.columns))
     events = _finish(described, update.errors, update.crumbs, update.switches, projects)
     write_all({table: as_event_rows(events, "capture", "capture_id"), **update.writes})
-    return _captured(table)
+    return captured_events(table)
 
 
 def error_event_build(
@@ -213,13 +229,13 @@ def error_event_build(
 
     Runs into one `out_dir` carry users and trails from each to the next. Without one, there is no next run.
     """
-    captures, projects = read_input(spark, data_dir, "error_captures"), read_projects(spark, data_dir)
+    captures, projects = read_input(spark, data_dir, "error_captures", spread=True), read_projects(spark, data_dir)
     context = read_input(spark, data_dir, "breadcrumbs"), read_input(spark, data_dir, "user_switches")
     if out_dir:
         events = load_events(captures, projects, *context, out_dir, trail_length)
     else:
         built = as_event_rows(build_events(captures, projects, *context, trail_length), "capture", "capture_id")
-        events = _captured(event_table(spark, output_folder(spark, None)).write(built))
+        events = captured_events(event_table(spark, output_folder(spark, None)).write(built))
     return events.selectExpr(
         "capture_id",
         "project_id",

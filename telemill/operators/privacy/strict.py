@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemill.functions.deep_json import within_parser_depth
+from telemill.functions.deep_json import parsable_top_level, within_parser_depth
 from telemill.functions.events import SOURCE_LINE_FIELDS, frame, user_id_text
 from telemill.functions.fingerprints import keep_or_make_fingerprint
 from telemill.functions.json_values import (
@@ -48,7 +48,8 @@ def allowed_fields(fields: str, allow_list: str) -> str:
 
 
 def _allowed_json(column: str) -> str:
-    allowed = allowed_fields.sql(f"try_parse_json({shield_numbers.sql(column)})", "privacy_allowed_fields")
+    shielded = let(parsable_top_level.sql(column), shield_numbers.sql)
+    allowed = allowed_fields.sql(f"try_parse_json({shielded})", "privacy_allowed_fields")
     return restore_numbers.sql(f"to_json({allowed})")
 
 
@@ -66,15 +67,13 @@ def reduce_events(events: DataFrame, projects: DataFrame) -> DataFrame:
     reduced = {
         **dict.fromkeys(REMOVED_FIELDS, "NULL"),
         "message_fingerprint": keep_or_make_fingerprint.sql("message_fingerprint", "message"),
-        "context": _allowed_json("_context"),
-        "tags": _allowed_json("_tags"),
+        "context": _allowed_json("context"),
+        "tags": _allowed_json("tags"),
         "user": hashed_user.sql("user", "user_key_pads"),
         "backtrace": f"transform(backtrace, f -> {frame.sql('f.file', 'f.method', 'f.in_app', 'f.line')})",
     }
-    parsable = {f"_{name}": within_parser_depth(f"IF(strict_privacy, {name}, NULL)") for name in ("context", "tags")}
     return (
         with_settings(events, projects, *STRICT_SETTINGS)
-        .withColumns(parsable)
         .withColumns({name: F.expr(f"IF(strict_privacy, {value}, {name})") for name, value in reduced.items()})
         .select(*events.columns)
     )

@@ -12,6 +12,8 @@ from telemill.plans.columns import aggregate
 from telemill.session import concurrently, materialize_as_table
 
 TILE_ROWS = 2000
+# A sieve is broadcast as at most this many rows of two numbers.
+SIEVE_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,6 +28,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(packed, F.expr(f"struct({key}) = _key"), how).drop("_key")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """All `rows` whose `key` is `wanted` and few others, without a shuffle of `rows`. Join them afterwards.
+
+    The wanted keys set three bits each in a Bloom filter of 64-bit `words`. Its size does not depend
+    on the data. With eight keys a word, one in thirty other rows passes; with ever more, all do.
+    """
+    word = f"pmod(shiftright(xxhash64({key}), 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = aggregate(wanted, [F.expr(f"{word} AS _word")], f"bit_or({bits}) AS _bits")
+    return rows.join(sieve.hint("broadcast"), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def crowded_keys(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than `limit` rows and their `key_rows`; None if there are none, as is usual."""
     crowded = aggregate(rows, by, "count(*) AS key_rows").where(f"key_rows > {limit}")

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from telemill.functions.deep_json import within_parser_depth
 from telemill.functions.events import EVENT_FIELDS, event_document
 from telemill.functions.json_values import as_string, elements, members, parse_object
-from telemill.operators.errors.events import build_events
+from telemill.operators.errors.events import build_events, captured_events, event_table, load_events
 from telemill.operators.privacy.strict import reduce_events
 from telemill.operators.reports.crashes import recover_crashes
 from telemill.operators.reports.files import IS_STORED_EVENT, IS_TRAIL
 from telemill.operators.reports.uploads import sweep_reports, with_stored_document
+from telemill.operators.trails.context import ContextStore
 from telemill.operators.trails.entries import TRAIL_LENGTH
 from telemill.plans.columns import compute_once
 from telemill.plans.ranking import first_per_group
 from telemill.session import materialize_as_table, output_folder
+from telemill.sources.days import on_days
 from telemill.sources.inputs import read_input, read_projects
-from telemill.sources.tables import KeyedTable, write_all
+from telemill.sources.tables import DailyTable, KeyedTable, write_all
 
 # A capture is named by its id. A report is named by its path, since every launch gives it a new id.
 _KEY = ["source", "install_id", "name"]
@@ -47,6 +49,28 @@ def _not_yet_in(outbox: KeyedTable, documents: DataFrame) -> DataFrame:
     return documents.join(known, _KEY, "left").where(is_news).select(*documents.columns)
 
 
+def _outbox(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/outbox", _KEY)
+
+
+def _post(
+    events: DataFrame, files: DataFrame, projects: DataFrame, switches: DataFrame, out_dir: str, load: int | None = None
+) -> DataFrame:
+    spark = events.sparkSession
+    swept = sweep_reports(files, projects).select("file_id", "install_id", "file_path", "corrupt")
+    swept = materialize_as_table(swept.where("corrupt IS NOT NULL"))
+    latest = first_per_group(swept.where("NOT corrupt"), ["install_id", "file_path"], ["file_id DESC"])
+    sent, corrupt = (files.join(ids, "file_id", "left_semi") for ids in (latest, swept.where("corrupt")))
+    documents = (
+        _capture_documents(events)
+        .union(_report_documents(sent, files.where(IS_TRAIL), projects, switches))
+        .selectExpr("*", "xxhash64(document) AS checksum")
+    )
+    outbox, quarantine = _outbox(spark, out_dir), KeyedTable(spark, f"{out_dir}/quarantine/outbox_reports", ["file_id"])
+    write_all({quarantine: corrupt, outbox: _not_yet_in(outbox, documents)}, load)
+    return outbox.read()
+
+
 def export_events(
     captures: DataFrame,
     files: DataFrame,
@@ -59,36 +83,34 @@ def export_events(
     """Add the documents of captures and sendable reports to the outbox, and return all that it holds.
 
     `files` is the `report_files` table or the result of `read_report_folder`. Corrupt ones are quarantined.
+    Captures pass through the event table of `load_events`, so they get the users and trails of earlier
+    loads, as crashes get their users. The outbox follows the days of that table that have changed
+    since its last export, whichever job changed them, and replaces the documents that late rows correct.
     """
     spark = captures.sparkSession
-    swept = sweep_reports(files, projects).select("file_id", "install_id", "file_path", "corrupt")
-    swept = materialize_as_table(swept.where("corrupt IS NOT NULL"))
-    latest = first_per_group(swept.where("NOT corrupt"), ["install_id", "file_path"], ["file_id DESC"])
-    sent, corrupt = (files.join(ids, "file_id", "left_semi") for ids in (latest, swept.where("corrupt")))
-    documents = (
-        _capture_documents(build_events(captures, projects, breadcrumbs, switches, trail_length))
-        .union(_report_documents(sent, files.where(IS_TRAIL), projects, switches))
-        .selectExpr("*", "xxhash64(document) AS checksum")
-    )
-    outbox = KeyedTable(spark, f"{out_dir}/outbox", _KEY)
-    quarantine = KeyedTable(spark, f"{out_dir}/quarantine/outbox_reports", ["file_id"])
-    write_all({quarantine: corrupt, outbox: _not_yet_in(outbox, documents)})
-    return outbox.read()
+    load_events(captures, projects, breadcrumbs, switches, out_dir, trail_length)
+    table, exported = event_table(spark, out_dir), _outbox(spark, out_dir).last_commit().last_load or 0
+    changed = on_days(captured_events(table), DailyTable(spark, table.path).days_changed_since(exported))
+    earlier = ContextStore(spark, f"{out_dir}/event_context").switches().join(switches, "switch_id", "left_anti")
+    all_switches = switches.union(earlier.select(*switches.columns))
+    return _post(changed, files, projects, all_switches, out_dir, load=table.last_commit().number)
 
 
 def event_outbox_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trail_length: int = TRAIL_LENGTH
 ) -> DataFrame:
-    """Write every outgoing event to the outbox as the JSON to post, and list what each document holds."""
-    outbox = export_events(
-        read_input(spark, data_dir, "error_captures"),
-        read_input(spark, data_dir, "report_files"),
-        read_projects(spark, data_dir),
-        read_input(spark, data_dir, "breadcrumbs"),
-        read_input(spark, data_dir, "user_switches"),
-        output_folder(spark, out_dir),
-        trail_length,
-    )
+    """Write every outgoing event to the outbox as the JSON to post, and list what each document holds.
+
+    Runs into one `out_dir` carry users and trails from each to the next. Without one, there is no next run.
+    """
+    captures, projects = read_input(spark, data_dir, "error_captures", spread=True), read_projects(spark, data_dir)
+    names = "report_files", "breadcrumbs", "user_switches"
+    files, breadcrumbs, switches = (read_input(spark, data_dir, name) for name in names)
+    if out_dir:
+        outbox = export_events(captures, files, projects, breadcrumbs, switches, out_dir, trail_length)
+    else:
+        events = build_events(captures, projects, breadcrumbs, switches, trail_length)
+        outbox = _post(events, files, projects, switches, output_folder(spark, None))
     texts = ("message", "message_fingerprint", "occurred_at", "sdk_name")
     lengths = {"frame_count": "fields.backtrace", "crumb_count": "fields.breadcrumbs"}
     return compute_once(outbox, fields=members(parse_object(within_parser_depth("document")))).selectExpr(

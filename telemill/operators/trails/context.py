@@ -145,6 +145,10 @@ class ContextStore:
         self._crumbs = AppendTable(spark, f"{folder}/breadcrumbs", split_by="day")
         self._periods = KeyedTable(spark, f"{folder}/user_periods", ["switch_id"])
 
+    def switches(self) -> DataFrame:
+        """The switches of all loads so far, as they were protected."""
+        return self._periods.read()
+
     def merge(self, captures: DataFrame, breadcrumbs: DataFrame, switches: DataFrame) -> ContextUpdate:
         """Work out what these rows change. Copies count once, and so do rows that are stored already."""
         errors, crumbs = _dated(captures, "occurred_at", "capture_id"), _dated(breadcrumbs, "recorded_at", "crumb_id")

@@ -53,3 +53,30 @@ def test_reruns_keep_other_installs_and_write_nothing_twice(spark, build, out):
     assert sorted((row["install_id"], row["source_id"]) for row in table(spark, out, "outbox")) == [(1, 4), (2, 2)]
     assert last_write(spark, out, "outbox") == []
     assert [row["file_id"] for row in table(spark, out, "quarantine/outbox_reports")] == [3]
+
+
+def test_documents_get_the_user_and_trail_of_earlier_loads_and_late_rows_correct_them(spark, build, out):
+    # Users and crash text made up for the test.
+    def sign_in(switch_id: int, hours: int, name: str) -> dict:
+        return {"switch_id": switch_id, "switched_at": at(hours=hours), "new_user": {"id": name}}
+
+    def capture(capture_id: int, hours: int) -> dict:
+        return {"capture_id": capture_id, "occurred_at": at(hours=hours), "received_at": at(hours=hours)}
+
+    crash = {"file_path": "pending/signal-11-1772500000.txt", "written_at": at(hours=30), "launched_at": at(hours=31)}
+    monday = build(
+        user_switches=[sign_in(1, 0, "ada"), sign_in(2, 10, "grace")],
+        breadcrumbs=[{"crumb_id": 1, "message": "opened"}],
+        error_captures=[capture(1, 1), capture(2, 3)],
+    )
+    tuesday = build(
+        user_switches=[sign_in(3, 2, "alan")],
+        error_captures=[capture(3, 30)],
+        report_files=[report(4, "SIGSEGV", **crash)],
+    )
+    for data in (monday, tuesday):
+        event_outbox_export(spark, data.folder, out)
+    posted = {row["source_id"]: json.loads(row["document"]) for row in table(spark, out, "outbox")}
+    assert [posted[number]["user"]["id"] for number in sorted(posted)] == ["ada", "alan", "grace", "grace"]
+    assert [crumb["message"] for crumb in posted[3]["breadcrumbs"]] == ["opened"]
+    assert sorted(row.source_id for row in last_write(spark, out, "outbox")) == [2, 3, 4]

@@ -1,7 +1,8 @@
 """Report files as devices leave them, read into the shape of the `report_files` table.
 
 Spark's file sources skip empty files, which is just what a crash tends to leave, and they list all
-files in one place. This data source deals the installs out to tasks, which list their folders.
+files in one place. Here a data source deals the projects out to tasks, which name their installs, and
+a shuffle deals these out in turn, so a folder is listed once however many tasks there are.
 Listing and reading are separate steps, so that a stream opens only the files that are new to it.
 """
 
@@ -19,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from telemill.session import configure
@@ -32,47 +34,57 @@ MIN_SWEEP_SECONDS = 10
 
 _ID = re.compile("-?[0-9]+")
 _REPORT_PATH = re.compile(r"pending/[^/]+|pending\.breadcrumbs\.json")
+_INSTALLS = pa.schema({"install": pa.string(), "swept": pa.int64()})
 _LISTING = pa.schema({"install": pa.string(), "file_path": pa.string(), "written": pa.int64(), "swept": pa.int64()})
-_FILES_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 
 
 def _now_micros() -> int:
     return time.time_ns() // 1000
 
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in itertools.batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*batch))), schema)
+
+
+def _ids_in(system: fs.FileSystem, folder: str) -> list[str]:
+    entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return [entry.base_name for entry in entries if not entry.is_file and _ID.fullmatch(entry.base_name)]
+
+
+def _files_of(installs: Iterator[pa.RecordBatch], uri: str, settle_seconds: float) -> Iterator[tuple]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for batch in installs:
+        for install, swept in zip(batch["install"].to_pylist(), batch["swept"].to_pylist()):
+            folder = f"{root.rstrip('/')}/{install}"
+            for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True)):
+                file_path = entry.path.removeprefix(f"{folder}/")
+                if entry.is_file and _REPORT_PATH.fullmatch(file_path):
+                    written = entry.mtime_ns // 1000
+                    if abs(swept - written) >= settle_seconds * 1e6:
+                        yield install, file_path, written, swept
+
+
 class _Lister:
-    """Lists the files of every install whose name hashes to a partition's lane."""
+    """Lists the installs of every project whose name hashes to a partition's lane."""
 
     def __init__(self, options):
         self._uri, self._lanes = options["uri"], int(options["lanes"])
-        self._settle_micros = float(options["settle_seconds"]) * 1e6
         self._swept = 0
 
     def _sweep(self, swept: int) -> list[InputPartition]:
         return [InputPartition((lane, swept)) for lane in range(self._lanes)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for files in itertools.batched(self._files(*partition.value), _FILES_PER_BATCH):
-            yield pa.record_batch(list(map(list, zip(*files))), _LISTING)
+        return _batches(self._installs(*partition.value), _INSTALLS)
 
-    def _files(self, lane: int, swept: int) -> Iterator[tuple]:
+    def _installs(self, lane: int, swept: int) -> Iterator[tuple]:
         system, root = fs.FileSystem.from_uri(self._uri)
         root = root.rstrip("/")
-
-        def below(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
-            return system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
-
-        def ids_in(folder: str) -> list[str]:
-            return [entry.base_name for entry in below(folder) if not entry.is_file and _ID.fullmatch(entry.base_name)]
-
-        installs = (f"{project}/{name}" for project in ids_in(root) for name in ids_in(f"{root}/{project}"))
-        for install in (name for name in installs if zlib.crc32(name.encode()) % self._lanes == lane):
-            for entry in below(f"{root}/{install}", recursive=True):
-                file_path = entry.path.removeprefix(f"{root}/{install}/")
-                if entry.is_file and _REPORT_PATH.fullmatch(file_path):
-                    written = entry.mtime_ns // 1000
-                    if abs(swept - written) >= self._settle_micros:
-                        yield install, file_path, written, swept
+        for project in _ids_in(system, root):
+            if zlib.crc32(project.encode()) % self._lanes == lane:
+                yield from ((f"{project}/{name}", swept) for name in _ids_in(system, f"{root}/{project}"))
 
 
 class _Listing(_Lister, DataSourceReader):
@@ -96,14 +108,14 @@ class _Sweeps(_Lister, DataSourceStreamReader):
 
 
 class ReportFolders(DataSource):
-    """The report files below a folder: once as a batch, or in every batch of a stream."""
+    """The installs that have a folder of reports: once as a batch, or in every batch of a stream."""
 
     @classmethod
     def name(cls) -> str:
         return "telemill_report_folders"
 
     def schema(self) -> str:
-        return "install STRING, file_path STRING, written BIGINT, swept BIGINT"
+        return "install STRING, swept BIGINT"
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return _Listing(self.options)
@@ -118,8 +130,12 @@ def _list_reports(spark: SparkSession, folder: str, streaming: bool, settle_seco
         raise FileNotFoundError(f"No folder of reports at {folder}.")
     spark.dataSource.register(ReportFolders)
     reader = (spark.readStream if streaming else spark.read).format(ReportFolders.name())
-    lanes = spark.conf.get("spark.sql.shuffle.partitions")
-    return reader.load(uri=root.arrow_uri(), lanes=lanes, settle_seconds=settle_seconds).selectExpr(
+    uri, lanes = root.arrow_uri(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    installs = reader.load(uri=uri, lanes=lanes).repartition(lanes, "install")
+    files = installs.mapInArrow(
+        lambda batches: _batches(_files_of(batches, uri, settle_seconds), _LISTING), from_arrow_schema(_LISTING)
+    )
+    return files.selectExpr(
         "install",
         "bigint(substring_index(install, '/', 1)) AS project_id",
         "bigint(substring_index(install, '/', -1)) AS install_id",

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from telemill.__main__ import main
+from telemill.sources import report_folders
 from telemill.sources.inputs import stream_folder
 from telemill.streaming.folders import (
     read_intake,
@@ -161,3 +162,15 @@ def test_running_streams_take_in_both_kinds_of_folder(spark, landing, drop, out)
     assert_same_rows(read_intake(spark, out), [("host_readings", MONDAY, 2, 0, 1, 3.0)])
     assert [row["report_kind"] for row in table(spark, out, "intake/reports")] == ["signal"]
     assert len(list(Path(out, "carry/intake_batch").glob("write=*"))) == 1
+
+
+def test_a_project_folder_is_listed_once_however_many_tasks_there_are(tmp_path, monkeypatch):
+    installs = [f"{project}/{install}" for project in range(3) for install in range(5)]
+    for install in installs:
+        (tmp_path / install / "pending").mkdir(parents=True)
+    listed, ids_in = [], report_folders._ids_in
+    monkeypatch.setattr(report_folders, "_ids_in", lambda system, path: listed.append(path) or ids_in(system, path))
+    reader = report_folders.ReportFolders({"uri": tmp_path.as_uri(), "lanes": "50"}).reader(None)
+    found = [row["install"] for lane in reader.partitions() for batch in reader.read(lane) for row in batch.to_pylist()]
+    assert sorted(found) == installs
+    assert [listed.count(f"{tmp_path}/{project}") for project in range(3)] == [1, 1, 1]

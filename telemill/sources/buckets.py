@@ -36,8 +36,8 @@ class BucketedTable(AppendTable):
         return [number for (number,) in self.with_bucket(owners).select(self.split_by).distinct().collect()]
 
     def read_buckets(self, buckets: Collection[int], among: DataFrame | None = None) -> DataFrame:
-        """As `read`, without opening the files of other buckets and without the partition column."""
-        return self.read(among).where(F.col(self.split_by).isin(list(buckets))).drop(self.split_by)
+        """As `read`, without touching the folders of other buckets and without the partition column."""
+        return self.read(among, {f"{self.split_by}={bucket}" for bucket in buckets}).drop(self.split_by)
 
     def replace_buckets(self, buckets: Collection[int], rows: DataFrame) -> None:
         """Make `rows` the whole content of these buckets. The files of all others stay as they are."""

@@ -86,16 +86,18 @@ class Table:
     def exists(self) -> bool:
         return self._commit_file(1).exists()
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change what the result holds.
 
         `among` keeps the rows that match one of its own, before anything else is done with them.
-        Its columns must be ones that never change for a key.
+        Its columns must be ones that never change for a key. With `parts`, like `day=2026-03-02`,
+        the folders of all others are not even listed.
         """
         commit = self.last_commit()
         if commit.number == 0:
             raise FileNotFoundError(f"No finished write at {self.path}.")
-        return _present(self._read(commit, commit.folders, among)).drop(REMOVED)
+        folders = [folder for folder in commit.folders if parts is None or _part_of(folder) in parts]
+        return _present(self._read(commit, folders, among)).drop(REMOVED)
 
     def write(self, rows: DataFrame, load: int | None = None) -> Table:
         """Write `rows`. Loads are numbered in rising order, and one already taken in is skipped."""

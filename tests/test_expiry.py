@@ -59,6 +59,14 @@ def test_a_timeout_that_never_runs_out_changes_no_trace(spark, awkward, out):
         stream_flow_expiry(spark, awkward.folder, out, timeout_seconds=0)
 
 
+def test_the_folders_of_other_buckets_are_not_listed(spark, out):
+    rows = spark.range(200).selectExpr("id % 50 AS install_id", "id")
+    carry = Carry(spark, out, ["install_id"], ["id"])
+    carry.write(carry.changes(rows.limit(0), rows))
+    assert {Path(file).parent.name for file in carry.read_buckets([3]).inputFiles()} == {"bucket_of_8=3"}
+    assert carry.read_buckets([]).collect() == []
+
+
 def test_one_owner_reads_one_bucket_also_under_other_settings(spark, settings, out):
     rows = spark.range(200).selectExpr("id % 50 AS install_id", "id")
     carry = Carry(spark, out, ["install_id"], ["id"])

@@ -23,17 +23,18 @@ from telemill.plans.joins import lookup
 from telemill.plans.ordered import in_order, preceding
 from telemill.plans.ranking import drop_copies, top_per_group
 from telemill.session import concurrently, materialize_as_table, output_folder
-from telemill.sources.days import arrival_days, arrived_on, in_commits, on_days_of
+from telemill.sources.days import arrival_days, arrived_on, day_names, in_commits, on_days, on_days_of
 from telemill.sources.loads import Load, unseen_input
 from telemill.sources.tables import AppendTable, KeyedTable, Table, write_all
 
-# The snapshot of the trails lies this far behind the newest load. Only older errors read all breadcrumbs.
+# The snapshot of the trails lies this far behind the newest load. Only older errors read the days behind it.
 SNAPSHOT_LAG_DAYS = 7
 # An install's breadcrumbs are looked at once per load of a commit, so a backlog is taken in portions.
 DAYS_PER_COMMIT = 31
 
 _CRUMB = ("install_id", "recorded_at", "crumb_id", "is_clear", "day", "load_day")
 _SWITCH = ("install_id", "switched_at", "switch_id", "load_day")
+_TRAIL_DAY = ("install_id", "day", "load_day")
 _GIVEN = ("first_switch_id", "first_crumb_ids", "switch_id", "crumb_ids", "carried_crumbs", "user_since", "trail_since")
 _BEFORE_ALL_DAYS = -(2**31)
 
@@ -117,6 +118,20 @@ def resolve_context(errors: DataFrame, crumbs: DataFrame, switches: DataFrame, l
     )
 
 
+def _days_in_trails(errors: DataFrame, counts: DataFrame, length: int) -> set[str]:
+    """The days that can hold breadcrumbs of the errors' trails, by the `counts` of each install, day and load.
+
+    An error looks back until whole days hold a trail's length of the breadcrumbs that had arrived by
+    its own load. A count may be listed twice or be too low, which only makes it look back further.
+    """
+    view = ["install_id", "error_day", "known_by"]
+    views = errors.select(*_TRAIL_DAY).distinct().toDF(*view)
+    earlier = aggregate(counts, _TRAIL_DAY, "max(crumbs) AS crumbs").join(views, "install_id").where("day <= error_day")
+    days = aggregate(earlier, [*view, "day"], "sum(IF(day < error_day AND load_day <= known_by, crumbs, 0)) AS known")
+    nearer = f"sum(known) OVER (PARTITION BY {', '.join(view)} ORDER BY day DESC) - known AS nearer"
+    return day_names(days.selectExpr("day", nearer).where(f"nearer < {length}"))
+
+
 def user_periods(switches: DataFrame) -> DataFrame:
     """Add to each switch `current_until`: the time of its install's next one, null for the last."""
     backwards = switches.selectExpr("*", "~unix_micros(switched_at) AS _age", "~switch_id AS _tie")
@@ -143,6 +158,7 @@ class ContextStore:
         self._errors = KeyedTable(spark, f"{folder}/errors", ["capture_id"], split_by="day")
         self._snapshot = Table(spark, f"{folder}/trail_snapshot")
         self._crumbs = AppendTable(spark, f"{folder}/breadcrumbs", split_by="day")
+        self._counts = AppendTable(spark, f"{folder}/breadcrumb_counts")
         self._periods = KeyedTable(spark, f"{folder}/user_periods", ["switch_id"])
 
     def switches(self) -> DataFrame:
@@ -171,6 +187,7 @@ class ContextStore:
         writes = {
             self._errors: resolved.where("is_news").drop("is_news"),
             **self._next_snapshot(kept_crumbs, new_crumbs, snapshot_day),
+            self._counts: self._new_counts(new_crumbs.select(*_TRAIL_DAY)),
             self._crumbs: kept_crumbs,
             self._periods: self._changed_periods(self._protect_switches(new_switches)),
         }
@@ -201,10 +218,19 @@ class ContextStore:
             return like.limit(0)
         installs, is_recent = errors.select("install_id"), F.unix_date("day") >= snapshot_day
         crumbs = _stored(self._snapshot, like, installs).union(_stored(self._crumbs, like, installs).where(is_recent))
-        older = errors.where(F.unix_date(F.least("day", "load_day")) < snapshot_day).select("install_id")
+        older = errors.where(F.unix_date(F.least("day", "load_day")) < snapshot_day)
         if older.isEmpty():
             return crumbs
-        return drop_copies(crumbs.union(_stored(self._crumbs, like, older).where(~is_recent)), "crumb_id")
+        installs = older.select("install_id")
+        behind = _stored(self._crumbs, like, installs).where(~is_recent)
+        if self._counts.exists():
+            behind = on_days(behind, _days_in_trails(older, self._counts.read(installs), self._length))
+        return drop_copies(crumbs.union(behind), "crumb_id")
+
+    def _new_counts(self, crumbs: DataFrame) -> DataFrame:
+        """Counts of the breadcrumbs that have none yet. Commit them first, so that no stored day is ever unlisted."""
+        uncounted = crumbs if self._counts.exists() else crumbs.union(_stored(self._crumbs, crumbs))
+        return aggregate(uncounted, _TRAIL_DAY, "count(*) AS crumbs")
 
     def _next_snapshot(self, kept: DataFrame, new_crumbs: DataFrame, snapshot_day: int) -> dict[Table, DataFrame]:
         """Each install's last breadcrumbs before the new snapshot day; those of every later load apart."""

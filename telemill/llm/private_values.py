@@ -93,7 +93,9 @@ def readings(kind: str, written: str) -> list[str]:
     usual = [length for length, codes in lengths.items() if written.lstrip("+").startswith(tuple(codes.split()))]
     beginnings = [written[: group.end()] for group in re.finditer(r"\w+", written)][::-1]
     fitting = [text for text in beginnings if sum(map(str.isalnum, text)) in usual]
-    return fitting or (beginnings if kind == "iban" else [written])
+    if kind == "iban":
+        return fitting if usual else beginnings
+    return fitting or [written]
 
 
 def card(written: str, cipher: Feistel) -> str | None:

@@ -6,7 +6,7 @@ Projects cannot add patterns of their own: one badly written expression would st
 from __future__ import annotations
 
 from telemill.functions.rule import each, let, quote, rule
-from telemill.functions.text import Replacement, containing, replace_in_order, standalone
+from telemill.functions.text import Replacement, containing, matching, replace_in_order, standalone
 
 # What stands in place of the value of a sensitive field.
 HIDDEN = "[FILTERED]"
@@ -41,10 +41,10 @@ FORMS = (
     ("SSN", r"(?U)\b\d{3}-\d{2}-\d{4}\b", None),
     ("CREDIT CARD", r"(?U)\b(?:\d{4}[ -]){3}\d{1,4}\b", None),
     ("BEARER TOKEN", r"(?iU)\bBearer\s+[A-Za-z0-9._~+/-]+=*", "contains(lower({0}), 'bearer')"),
-    ("JWT", _JWT, containing("ey", ".")),
+    ("JWT", _JWT, matching(r"\.[\w-]{10,}+\.[\w-]{10}", "ey")),
     ("AWS KEY", r"(?U)\bAKIA[0-9A-Z]{16}\b", containing("AKIA")),
-    ("STRIPE KEY", r"(?U)\b[sr]k_(?:live|test)_[A-Za-z0-9]{10,}\b", containing("k_")),
-    ("GITHUB TOKEN", r"(?U)\bgh[pousr]_[A-Za-z0-9]{20,}\b", containing("gh", "_")),
+    ("STRIPE KEY", r"(?U)\b[sr]k_(?:live|test)_[A-Za-z0-9]{10,}\b", matching("k_(?:live|test)_", "k_")),
+    ("GITHUB TOKEN", r"(?U)\bgh[pousr]_[A-Za-z0-9]{20,}\b", matching("gh[pousr]_", "gh")),
 )
 LABELS = ("IBAN", *(label for label, _, _ in FORMS))
 
@@ -123,15 +123,26 @@ _PASSES = (
 )
 
 
+def _may_be_private(text: str) -> str:
+    """SQL that holds if any pass would change the text, or any one of several texts that are joined by line feeds."""
+    return " OR ".join([*(step.applies_to(text) for step in _PASSES if step.only_if), f"{text} RLIKE {_NUMBER_HINT}"])
+
+
 @rule
 def scrub_text(text: str) -> str:
     """Replace personal data and secrets by markers like [EMAIL FILTERED]; null stays null.
 
     Account and card numbers must pass their check digits, so that harmless long ids stay readable.
     """
+    return let(text, lambda source: f"IF({_may_be_private(source)}, {replace_in_order(source, _PASSES)}, {source})")
+
+
+@rule
+def scrub_texts(texts: str) -> str:
+    """`scrub_text` for each text of an array. Most arrays hold nothing private, which one search of the whole shows."""
 
     def scrub(source: str) -> str:
-        hints = [*(step.applies_to(source) for step in _PASSES if step.only_if), f"{source} RLIKE {_NUMBER_HINT}"]
-        return f"IF({' OR '.join(hints)}, {replace_in_order(source, _PASSES)}, {source})"
+        suspect = let(rf"array_join({source}, '\n')", _may_be_private)
+        return f"IF({suspect}, transform({source}, {each(scrub_text.sql)}), {source})"
 
-    return let(text, scrub)
+    return let(texts, scrub)

@@ -66,6 +66,11 @@ def containing(*parts: str) -> str:
     return " AND ".join(f"contains({{0}}, {quote(part)})" for part in parts)
 
 
+def matching(piece: str, part: str) -> str:
+    """The `only_if` of a pattern whose matches hold `part` and a match of the quicker pattern `piece`."""
+    return f"{containing(part)} AND {{0}} RLIKE " + quote(piece).replace("{", "{{").replace("}", "}}")
+
+
 def replace_in_order(text: str, replacements: Sequence[Replacement]) -> str:
     """SQL that applies the replacements one after another, each to the whole text."""
     passes = " ".join(

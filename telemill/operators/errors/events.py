@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemill.functions.events import EVENT_FIELDS, event_columns, frame, user_or_null
 from telemill.functions.frames import in_app, parse_frames
-from telemill.functions.pii import scrub_text
+from telemill.functions.pii import scrub_texts
 from telemill.functions.pii_json import object_or_empty
 from telemill.functions.statements import failing_statement, mask_sql, sql_objects
 from telemill.functions.times import utc_day
@@ -80,7 +80,7 @@ def describe_captures(captures: DataFrame) -> DataFrame:
         "relations": "objects.relations",
     }
     # All texts go through one copy of the scrubbing expression, which keeps the plan small.
-    scrub = f"list -> IF(scrub_pii, transform(list, text -> {scrub_text.sql('text')}), list)"
+    scrub = f"list -> IF(scrub_pii, {scrub_texts.sql('list')}, list)"
     scrubbed = compute_once(
         named,
         lists=F.expr(f"transform(array({', '.join(lists.values())}), {scrub})"),
@@ -118,7 +118,8 @@ def _trails(owners: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
     asked = content.repartition(partitions, "crumb_id").join(places.select(*crumb).distinct(), "crumb_id")
     wanted = first_per_group(asked, crumb, crumb)
     scrubbed = trail_entries(wanted.selectExpr("*", "asks_scrub AND NOT is_scrubbed AS scrub_pii"))
-    entries = lookup(places, scrubbed.select(*crumb, "entry"), crumb, "inner")
+    # A trail's entries lie in different tasks, so collecting them before the shuffle too would only add a sort.
+    entries = lookup(places, scrubbed.select(*crumb, "entry"), crumb, "inner").repartition("capture_id")
     return aggregate(entries, ["capture_id"], "sort_array(collect_list(struct(position, entry))).entry AS breadcrumbs")
 
 

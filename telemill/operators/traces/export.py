@@ -27,7 +27,7 @@ from telemill.functions.tracing import span_kind
 from telemill.operators.settings import enabled
 from telemill.operators.traces.spans import FLOW, HAS_DURATION, MAX_FLOW_SPANS, SLOW_TRACE_MS
 from telemill.plans.columns import aggregate, compute_once
-from telemill.plans.joins import lookup
+from telemill.plans.joins import lookup, sieved
 from telemill.plans.ranking import first_per_group, top_per_group
 from telemill.session import materialize, output_folder
 from telemill.sources.days import day_names, on_days
@@ -35,6 +35,9 @@ from telemill.sources.inputs import read_input, read_projects
 from telemill.sources.loads import DEFAULT_SOURCE, Load, unseen_input
 from telemill.sources.tables import DailyTable, Table, write_all
 
+# Enough for a sieve to hold back nearly all fast flows among four million slow ones.
+_SLOW_FLOW_WORDS = 1 << 19
+
 
 def traced_spans(spans: DataFrame, projects: DataFrame) -> DataFrame:
     """The spans with a duration that their projects track, and each project's `strict_privacy`."""
@@ -57,9 +60,11 @@ def finished_flows(spans: DataFrame) -> DataFrame:
 
 
 def keep_slow_flows(spans: DataFrame, threshold_ms: float = SLOW_TRACE_MS) -> DataFrame:
-    """The `finished_flows` whose root took at least `threshold_ms`. Rows of fast flows pass one join only."""
-    may_be_slow = spans.where(f"is_root AND duration_ms >= {threshold_ms}").select(*FLOW).distinct()
-    return finished_flows(lookup(spans, may_be_slow, FLOW, "left_semi")).where(f"root_ms >= {threshold_ms}")
+    """The `finished_flows` whose root took at least `threshold_ms`. Most others are dropped where they are read."""
+    slow_roots = spans.where(f"is_root AND duration_ms >= {threshold_ms}")
+    # A flow passes the sieve whole or not at all, so a fast one that slips through is still told by its root.
+    may_be_slow = sieved(spans, slow_roots, ", ".join(FLOW), _SLOW_FLOW_WORDS)
+    return finished_flows(may_be_slow).where(f"root_ms >= {threshold_ms}")
 
 
 def redact_spans(spans: DataFrame) -> DataFrame:
@@ -78,11 +83,16 @@ def redact_spans(spans: DataFrame) -> DataFrame:
     database_data = f"""map_filter(
         map('{SYSTEM_KEY}', CAST(call.system AS VARIANT), '{STATEMENT_KEY}', CAST(call.masked AS VARIANT)),
         (key, value) -> value IS NOT NULL)"""
+    merged = restore_numbers.sql(json_line.sql(f"map_concat({other_data}, {database_data})"))
+    # Most spans bring no data of their own, and so have nothing to parse or restore.
+    data = f"""CASE WHEN data_json IS NOT NULL THEN {merged} WHEN coalesce(call.system, call.masked) IS NULL THEN '{{}}'
+        ELSE to_json(named_struct('{SYSTEM_KEY}', call.system, '{STATEMENT_KEY}', call.masked),
+            map('ignoreNullFields', 'true')) END"""
     parsable = spans.withColumn("data_json", within_parser_depth("data_json"))
     return compute_once(parsable, call=database_call(system, statement, "data_json")).selectExpr(
         *spans.drop("span_name", "db_system", "db_statement", "data_json").columns,
         f"{name} AS span_name",
-        f"{restore_numbers.sql(json_line.sql(f'map_concat({other_data}, {database_data})'))} AS data",
+        f"{data} AS data",
     )
 
 
@@ -138,15 +148,18 @@ def export_slow_traces(
     must be in the same load as these; for spans that straggle, see `start_trace_assembly`.
     """
     spark = spans.sparkSession
-    exported = materialize(_make_sendable(keep_slow_flows(traced_spans(spans, projects), threshold_ms)))
-    table, days = Table(spark, f"{out_dir}/slow_spans"), day_names(exported) | load.replaced_days
+    exported = _make_sendable(keep_slow_flows(traced_spans(spans, projects), threshold_ms))
+    table, days = Table(spark, f"{out_dir}/slow_spans"), load.replaced_days
     if table.exists():
-        days |= day_names(table.read(among=spans.where("is_root").select(*FLOW)))
+        exported = materialize(exported)
+        days |= day_names(exported) | day_names(table.read(among=spans.where("is_root").select(*FLOW)))
         if not days:
             return table.read()
-        exported = materialize(_merge_flows(on_days(table.read(), days - load.replaced_days), exported, spans))
-    documents = DailyTable(spark, f"{out_dir}/batches/spans", days)
-    write_all({documents: flow_documents(exported), DailyTable(spark, table.path, days): exported})
+        exported = _merge_flows(on_days(table.read(), days - load.replaced_days), exported, spans)
+    renewed = DailyTable(spark, table.path, days)
+    written = renewed.draft(exported)
+    documents = DailyTable(spark, f"{out_dir}/batches/spans", days | day_names(written.rows))
+    write_all({documents: flow_documents(written.rows), renewed: written})
     return table.read()
 
 

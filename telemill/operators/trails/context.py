@@ -25,7 +25,7 @@ from telemill.plans.ranking import drop_copies, top_per_group
 from telemill.session import concurrently, materialize_as_table, output_folder
 from telemill.sources.days import arrival_days, arrived_on, day_names, in_commits, on_days, on_days_of
 from telemill.sources.loads import Load, unseen_input
-from telemill.sources.tables import AppendTable, KeyedTable, Table, write_all
+from telemill.sources.tables import AppendTable, Draft, KeyedTable, Table, write_all
 
 # The snapshot of the trails lies this far behind the newest load. Only older errors read the days behind it.
 SNAPSHOT_LAG_DAYS = 7
@@ -43,23 +43,27 @@ Protection = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class ContextUpdate:
-    """What a load changes. Nothing is stored until `writes` are passed to `write_all`.
+    """What a load changes. No table changes until `writes` are passed to `write_all`.
 
     `errors` are those of the load and the stored ones that it corrects, each with its `switch_id`
     and `crumb_ids`, their `first_` values by its own and earlier loads alone, and whether any of
-    this `is_news`. `crumbs` and `switches` hold the rows behind these ids. Tables that are derived
+    this `is_news`. `crumbs` and `switches` hold the rows behind these ids; `crumbs` with their
+    copies, so that a reader can pick those it needs before any shuffle. Tables that are derived
     from the update go before the `writes`, so that a stopped run finds the same news again.
     """
 
     errors: DataFrame
     crumbs: DataFrame
     switches: DataFrame
-    writes: dict[Table, DataFrame]
+    writes: dict[Table, DataFrame | Draft]
+
+
+def _with_days(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"day": utc_day(time), "load_day": utc_day("received_at")}).drop("received_at")
 
 
 def _dated(rows: DataFrame, time: str, row_id: str) -> DataFrame:
-    days = {"day": utc_day(time), "load_day": utc_day("received_at")}
-    return drop_copies(rows, row_id).withColumns(days).drop("received_at")
+    return _with_days(drop_copies(rows, row_id), time)
 
 
 def _stored(table: Table, like: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -179,19 +183,22 @@ class ContextStore:
             reopened = self._reopened(new_crumbs, new_switches).select(*errors.columns)
             due = materialize_as_table(_with_others(errors, reopened, "capture_id"))
         snapshot_day = self._snapshot_day()
-        all_crumbs = _with_others(crumbs, self._crumbs_for(due, crumbs, snapshot_day), "crumb_id")
+        earlier_crumbs = self._crumbs_for(due, crumbs, snapshot_day)
         all_switches = _with_others(switches, _stored(self._periods, switches, due.select("install_id")), "switch_id")
-        resolved = self._mark_news(resolve_context(due, all_crumbs, all_switches, self._length), due)
+        # Copies are dropped and texts protected once; whatever else is kept of breadcrumbs comes from this write.
+        kept = self._crumbs.draft(self._protect_crumbs(new_crumbs).select(*crumbs.columns))
+        timeline = _with_others(crumbs, earlier_crumbs, "crumb_id") if self._crumbs.exists() else kept.rows
+        resolved = self._mark_news(resolve_context(due, timeline, all_switches, self._length), due)
 
-        kept_crumbs = self._protect_crumbs(new_crumbs).select(*crumbs.columns)
         writes = {
             self._errors: resolved.where("is_news").drop("is_news"),
-            **self._next_snapshot(kept_crumbs, new_crumbs, snapshot_day),
-            self._counts: self._new_counts(new_crumbs.select(*_TRAIL_DAY)),
-            self._crumbs: kept_crumbs,
+            **self._next_snapshot(kept.rows, snapshot_day),
+            self._counts: self._new_counts(kept.rows.select(*_TRAIL_DAY)),
+            self._crumbs: kept,
             self._periods: self._changed_periods(self._protect_switches(new_switches)),
         }
         offered = resolved.where("NOT is_news").join(errors, "capture_id", "left_semi")
+        all_crumbs = _with_others(_with_days(breadcrumbs, "recorded_at"), earlier_crumbs, "crumb_id")
         return ContextUpdate(resolved.where("is_news").unionByName(offered), all_crumbs, all_switches, writes)
 
     def _reopened(self, new_crumbs: DataFrame, new_switches: DataFrame) -> DataFrame:
@@ -232,17 +239,20 @@ class ContextStore:
         uncounted = crumbs if self._counts.exists() else crumbs.union(_stored(self._crumbs, crumbs))
         return aggregate(uncounted, _TRAIL_DAY, "count(*) AS crumbs")
 
-    def _next_snapshot(self, kept: DataFrame, new_crumbs: DataFrame, snapshot_day: int) -> dict[Table, DataFrame]:
+    def _next_snapshot(self, kept: DataFrame, snapshot_day: int) -> dict[Table, DataFrame]:
         """Each install's last breadcrumbs before the new snapshot day; those of every later load apart."""
-        newest_load = new_crumbs.selectExpr("max(unix_date(load_day))").first()[0]
+        newest_load = kept.selectExpr("max(unix_date(load_day))").first()[0]
         if newest_load is None:
             return {}
         next_day = max(snapshot_day, newest_load - SNAPSHOT_LAG_DAYS)
         passed = _stored(self._crumbs, kept).where(F.unix_date("day") >= snapshot_day).union(kept)
         crumbs = _stored(self._snapshot, kept).union(passed.where(F.unix_date("day") < next_day))
+        if self._snapshot.exists():
+            # A stopped run can have left these very breadcrumbs in the snapshot.
+            crumbs = drop_copies(crumbs, "crumb_id")
         trail = ["install_id", f"greatest(unix_date(load_day), {next_day})"]
         newest_first = ["recorded_at DESC", "crumb_id DESC"]
-        last = top_per_group(drop_copies(crumbs, "crumb_id"), trail, newest_first, self._length)
+        last = top_per_group(crumbs, trail, newest_first, self._length)
         return {self._snapshot: last.drop("rank").withColumn("before_day", F.lit(next_day))}
 
     def _changed_periods(self, new_switches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions.events import DEFAULT_CATEGORY, DEFAULT_SEVERITY
-from telemill.functions.pii import scrub_text
+from telemill.functions.pii import scrub_texts
 from telemill.functions.pii_json import object_or_empty
 from telemill.functions.rule import let, rule
 from telemill.plans.columns import compute_once
@@ -33,7 +33,7 @@ def trail_entries(breadcrumbs: DataFrame) -> DataFrame:
     texts = f"array(coalesce(category, '{DEFAULT_CATEGORY}'), message, coalesce(severity, '{DEFAULT_SEVERITY}'))"
     cleaned = compute_once(
         breadcrumbs,
-        texts=F.expr(f"transform({texts}, text -> IF(scrub_pii, {scrub_text.sql('text')}, text))"),
+        texts=F.expr(f"IF(scrub_pii, {scrub_texts.sql(texts)}, {texts})"),
         data=object_or_empty("data_json", "scrub_pii"),
     )
     entry = "struct(texts[0] AS category, texts[1] AS message, texts[2] AS level, recorded_at AS timestamp, data)"

@@ -83,7 +83,7 @@ def take_in(
     spark = entries.sparkSession
     journal = DailyTable(spark, path, load.replaced_days)
     arrivals = "min(unix_micros(received_at))", "max(unix_micros(received_at))"
-    offered_days, first, last = entries.selectExpr("collect_set(string(day))", *arrivals).first()
+    offered_days, first, last = entries.selectExpr("CAST(collect_set(day) AS ARRAY<STRING>)", *arrivals).first()
     days = {*offered_days, *load.replaced_days}
     added = whole_days = entries
     if journal.exists():

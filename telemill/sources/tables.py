@@ -47,6 +47,14 @@ class Commit:
         return load is not None and self.last_load is not None and load <= self.last_load
 
 
+@dataclass(frozen=True)
+class Draft:
+    """A write that is in its `folders` but not yet part of its table. Its `rows` are read from there."""
+
+    rows: DataFrame
+    folders: list[str]
+
+
 def _part_of(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -104,6 +112,12 @@ class Table:
         write_all({self: rows}, load)
         return self
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write costly `rows` ahead of `write_all`, so that other tables can be derived from the written files."""
+        folders = self._stage(self.last_commit(), rows)
+        layout = Commit(schema=rows.schema.jsonValue(), file_format=self.file_format)
+        return Draft(self._scan(layout, folders).drop("write"), folders)
+
     def replace(self, rows: DataFrame) -> Table:
         """Make `rows` the whole content, whatever `write` does for this kind of table."""
         before = self.last_commit()
@@ -237,14 +251,19 @@ class KeyedTable(AppendTable):
         self.key = key
 
 
-def write_all(writes: Mapping[Table, DataFrame], load: int | None = None) -> None:
+def write_all(writes: Mapping[Table, DataFrame | Draft], load: int | None = None) -> None:
     """Write the tables of one run side by side, then make them visible in the given order."""
     spark = next(iter(writes)).spark
     commits = {table: table.last_commit() for table in writes}
     due = [table for table in writes if not commits[table].includes(load)]
-    staged = concurrently(spark, [lambda t=table: t._stage(commits[t], writes[t]) for table in due])
-    for table, folders in zip(due, staged):
-        table._commit(commits[table], writes[table], table._surviving(commits[table].folders) + folders, load)
+
+    def stage(table: Table) -> tuple[DataFrame, list[str]]:
+        write = writes[table]
+        return (write.rows, write.folders) if isinstance(write, Draft) else (write, table._stage(commits[table], write))
+
+    staged = concurrently(spark, [lambda t=table: stage(t) for table in due])
+    for table, (rows, folders) in zip(due, staged):
+        table._commit(commits[table], rows, table._surviving(commits[table].folders) + folders, load)
     for table in due:
         table._after_write()
 

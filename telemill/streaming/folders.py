@@ -46,7 +46,12 @@ from telemill.streaming.runner import start_stream, wait_for
 UNKNOWN_FAMILY = "unknown"
 # The number that the summary adds up, for the families that have one.
 NUMBERS = {"timings": "duration_ms", "metric_captures": metric_value.sql("value_text"), "host_readings": "reading"}
+# A task parses and keeps about so many bytes of lines, however large the batch is.
+TASK_BYTES = 64 << 20
 
+_LINES_PER_RUN = 1000
+# What a kept line takes besides its text, so that empty ones count too.
+_LINE_OVERHEAD = 32
 _FAMILY_IN_PATH = quote(f"(?s).*(?<![A-Za-z])({'|'.join(EVENT_TIMES)})(?![A-Za-z])")
 _DAY_IN_PATH = quote(r"(?s).*([0-9]{4}-[0-9]{2}-[0-9]{2})")
 _ARRIVAL_IN_LINE = quote(r'"received_at"\s*+:\s*+(?:"[^"]*+"|[0-9]++(?=[\s,}]))')
@@ -63,8 +68,9 @@ def _day_of_line() -> str:
 
 
 def _judge_files(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Each file with its `digest` and `status`: 'taken', a 'repeat', or 'refused' if its path names no family."""
-    files = aggregate(lines, _FILE, f"{file_digest.sql('line', 'line_number', 'file_size')} AS digest")
+    """Each file's `line_bytes`, `digest` and `status`: 'taken', 'repeat', or 'refused' if its path names no family."""
+    digest = f"{file_digest.sql('line', 'line_number', 'file_size')} AS digest"
+    files = aggregate(lines, _FILE, f"sum(octet_length(line) + {_LINE_OVERHEAD}L) AS line_bytes", digest)
     known = files.limit(0) if earlier is None else earlier
     first = f"min(IF(family = '{UNKNOWN_FAMILY}', NULL, file_name)) OVER (PARTITION BY digest)"
     status = f"""CASE WHEN is_known OR file_name != {first} THEN 'repeat'
@@ -73,6 +79,17 @@ def _judge_files(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return materialize_as_table(compared.selectExpr(*files.columns, status))
 
 
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of these files, dealt out in short runs over tasks of about `TASK_BYTES`.
+
+    A scan is split by compressed bytes, and lines compress so well that one task would get gigabytes.
+    """
+    total = files.selectExpr("coalesce(sum(line_bytes), 0)").first()[0]
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 1 + total // TASK_BYTES)
+    wanted = lookup(lines, files.select("file_name"), ["file_name"], "left_semi")
+    return wanted.repartition(tasks, "file_name", F.expr(f"line_number DIV {_LINES_PER_RUN}"))
+
+
 def _file_records(files: DataFrame, judged: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Each file's line counts by day. A repeat is not parsed: it has the lines of its original."""
     counts = aggregate(
@@ -103,7 +120,7 @@ def _store_lines(lines: DataFrame, out_dir: str, number: int | None = None, repl
         f"coalesce(nullif(regexp_extract(file_name, {_FAMILY_IN_PATH}), ''), '{UNKNOWN_FAMILY}') AS family",
     )
     files = _judge_files(numbered, earlier)
-    fresh = lookup(numbered, files.where("status != 'repeat'").select("file_name"), ["file_name"], "left_semi")
+    fresh = _lines_of(files.where("status != 'repeat'"), numbered)
     reason = F.expr(f"IF(family = '{UNKNOWN_FAMILY}', 'unknown_family', {line_fault.sql('line')})")
     origin = ["file_name", "line_number", "day"]
     judged = compute_once(fresh, reason=reason, day=F.expr(_day_of_line())).select("family", "line", "reason", *origin)
@@ -119,7 +136,7 @@ def _store_lines(lines: DataFrame, out_dir: str, number: int | None = None, repl
                 rows = compute_once(own.where("reason IS NULL"), row=typed_line("line", schema=INPUT_SCHEMAS[family]))
                 table = DailyTable(spark, f"{out_dir}/intake/{family}", days if replace else ())
                 writes[table] = rows.select("row.*", *origin)
-        write_all(writes | {record: _file_records(files, judged, earlier)}, number)
+        write_all(writes | {record: _file_records(files.drop("line_bytes"), judged, earlier)}, number)
 
 
 def start_file_intake(

@@ -6,10 +6,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from telemill.__main__ import main
 from telemill.sources import report_folders
 from telemill.sources.inputs import stream_folder
+from telemill.streaming import folders
 from telemill.streaming.folders import (
     read_intake,
     start_file_intake,
@@ -63,6 +65,24 @@ def test_every_line_is_stored_or_quarantined_with_its_origin(spark, landing, dro
     assert take_in_files(spark, str(landing), out).where("family = 'host_readings'").first().value_sum == 7
 
 
+@pytest.mark.parametrize("count", [20_000, 80_000])
+def test_no_task_keeps_more_lines_when_a_well_compressed_batch_grows(spark, landing, drop, out, monkeypatch, count):
+    shares, cached, task_bytes = [], folders.cached, 300_000
+
+    def measure(rows):
+        by_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("line")))
+        shares.extend(size for _, size in by_task.collect())
+        return cached(rows)
+
+    monkeypatch.setattr(folders, "cached", measure)
+    monkeypatch.setattr(folders, "TASK_BYTES", task_bytes)
+    drop("host_readings/a", *[line(1)] * count)
+    assert_same_rows(take_in_files(spark, str(landing), out), [("host_readings", MONDAY, count, 0, 0, float(count))])
+    assert sorted(row["line_number"] for row in table(spark, out, "intake/host_readings")) == list(range(1, count + 1))
+    # Runs of lines are dealt out by a hash, so some tasks get several times the mean.
+    assert max(shares) < 7 * task_bytes
+
+
 def test_only_files_with_the_same_bytes_are_repeats_however_they_are_named_dated_or_split(
     spark, landing, drop, settings, out
 ):

@@ -158,7 +158,7 @@ def export_slow_traces(
         exported = _merge_flows(on_days(table.read(), days - load.replaced_days), exported, spans)
     renewed = DailyTable(spark, table.path, days)
     written = renewed.draft(exported)
-    documents = DailyTable(spark, f"{out_dir}/batches/spans", days | day_names(written.rows))
+    documents = DailyTable(spark, f"{out_dir}/batches/spans", days | day_names(written))
     write_all({documents: flow_documents(written.rows), renewed: written})
     return table.read()
 

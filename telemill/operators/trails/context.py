@@ -99,9 +99,10 @@ def resolve_context(errors: DataFrame, crumbs: DataFrame, switches: DataFrame, l
     """Give each error its switch and trail, by all rows and by those that had arrived by its `load_day`.
 
     Rows of days before its `user_since` and `trail_since` cannot change these; null means that any can.
+    The `crumbs` are read several times, so they should come straight from files.
     """
-    narrow = errors, crumbs.select(*_CRUMB), switches.select(*_SWITCH)
-    errors, crumbs, switches = concurrently(errors.sparkSession, [partial(materialize_as_table, n) for n in narrow])
+    crumbs, narrow = crumbs.select(*_CRUMB), (errors, switches.select(*_SWITCH))
+    errors, switches = concurrently(errors.sparkSession, [partial(materialize_as_table, n) for n in narrow])
     final = materialize_as_table(attach_recent(errors, crumbs, length=length, switches=switches))
     came_later = f"array_max(recent.load_day) > load_day OR {utc_day.sql('switch.switched_at')} > load_day"
     first = _as_first_known(final.where(came_later).select(*errors.columns), crumbs, switches, length)
@@ -187,19 +188,25 @@ class ContextStore:
         all_switches = _with_others(switches, _stored(self._periods, switches, due.select("install_id")), "switch_id")
         # Copies are dropped and texts protected once; whatever else is kept of breadcrumbs comes from this write.
         kept = self._crumbs.draft(self._protect_crumbs(new_crumbs).select(*crumbs.columns))
-        timeline = _with_others(crumbs, earlier_crumbs, "crumb_id") if self._crumbs.exists() else kept.rows
+        counts = self._counts.draft(self._new_counts(kept.rows.select(*_TRAIL_DAY)))
+        timeline = kept.rows
+        if self._crumbs.exists():
+            timeline = materialize_as_table(_with_others(crumbs, earlier_crumbs, "crumb_id").select(*_CRUMB))
         resolved = self._mark_news(resolve_context(due, timeline, all_switches, self._length), due)
 
         writes = {
             self._errors: resolved.where("is_news").drop("is_news"),
-            **self._next_snapshot(kept.rows, snapshot_day),
-            self._counts: self._new_counts(kept.rows.select(*_TRAIL_DAY)),
+            **self._next_snapshot(kept.rows, counts.rows, snapshot_day),
+            self._counts: counts,
             self._crumbs: kept,
             self._periods: self._changed_periods(self._protect_switches(new_switches)),
         }
-        offered = resolved.where("NOT is_news").join(errors, "capture_id", "left_semi")
+        # Without stored errors, every one is news.
+        if self._errors.exists():
+            offered = resolved.where("NOT is_news").join(errors, "capture_id", "left_semi")
+            resolved = resolved.where("is_news").unionByName(offered)
         all_crumbs = _with_others(_with_days(breadcrumbs, "recorded_at"), earlier_crumbs, "crumb_id")
-        return ContextUpdate(resolved.where("is_news").unionByName(offered), all_crumbs, all_switches, writes)
+        return ContextUpdate(resolved, all_crumbs, all_switches, writes)
 
     def _reopened(self, new_crumbs: DataFrame, new_switches: DataFrame) -> DataFrame:
         """The stored errors that a new row precedes, unless it is older than all that they were given."""
@@ -239,9 +246,9 @@ class ContextStore:
         uncounted = crumbs if self._counts.exists() else crumbs.union(_stored(self._crumbs, crumbs))
         return aggregate(uncounted, _TRAIL_DAY, "count(*) AS crumbs")
 
-    def _next_snapshot(self, kept: DataFrame, snapshot_day: int) -> dict[Table, DataFrame]:
+    def _next_snapshot(self, kept: DataFrame, counts: DataFrame, snapshot_day: int) -> dict[Table, DataFrame]:
         """Each install's last breadcrumbs before the new snapshot day; those of every later load apart."""
-        newest_load = kept.selectExpr("max(unix_date(load_day))").first()[0]
+        newest_load = counts.selectExpr("max(unix_date(load_day))").first()[0]
         if newest_load is None:
             return {}
         next_day = max(snapshot_day, newest_load - SNAPSHOT_LAG_DAYS)

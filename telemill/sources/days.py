@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemill.functions.times import DAY, period_number, utc_day
+from telemill.sources.tables import Draft
 
+# What Spark calls the folder of the rows without a day.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-def day_names(rows: DataFrame) -> set[str]:
-    """The distinct values of `day`, like 2026-03-02."""
+
+def day_names(rows: DataFrame | Draft) -> set[str]:
+    """The distinct values of `day`, like 2026-03-02. The draft of a daily table tells them by its folders, unread."""
+    if isinstance(rows, Draft):
+        return {folder.rpartition("=")[2] for folder in rows.folders} - {_NO_DAY}
     return {name for (name,) in rows.selectExpr("string(day)").distinct().collect()}
 
 

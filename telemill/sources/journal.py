@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from telemill.functions.times import utc_day
 from telemill.plans.columns import aggregate
 from telemill.session import materialize_as_table
-from telemill.sources.days import on_days
+from telemill.sources.days import day_names, on_days
 from telemill.sources.inputs import INPUT_FILE
 from telemill.sources.loads import Load
 from telemill.sources.tables import DailyTable, write_all
@@ -82,11 +82,10 @@ def take_in(
     """
     spark = entries.sparkSession
     journal = DailyTable(spark, path, load.replaced_days)
-    arrivals = "min(unix_micros(received_at))", "max(unix_micros(received_at))"
-    offered_days, first, last = entries.selectExpr("CAST(collect_set(day) AS ARRAY<STRING>)", *arrivals).first()
-    days = {*offered_days, *load.replaced_days}
-    added = whole_days = entries
     if journal.exists():
+        arrivals = "min(unix_micros(received_at))", "max(unix_micros(received_at))"
+        offered_days, first, last = entries.selectExpr("CAST(collect_set(day) AS ARRAY<STRING>)", *arrivals).first()
+        days = {*offered_days, *load.replaced_days}
         if not days:
             return journal.read()
         stored = on_days(journal.read(), days - load.replaced_days)
@@ -95,6 +94,10 @@ def take_in(
         _refuse_corrections(balanced)
         added = surplus(balanced)
         whole_days = stored.unionByName(added)
+    else:
+        # The input is read and gated once; the job's tables come from this write.
+        added = journal.draft(entries)
+        days, whole_days = day_names(added) | load.replaced_days, added.rows
     derived = {DailyTable(spark, table, days): rows for table, rows in derive(whole_days).items()}
     write_all(derived | {journal: added})
     return journal.read()

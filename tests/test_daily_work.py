@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from telemill.functions.pii import scrub_texts
 from telemill.operators.traces import export
+from telemill.operators.trails import context
 from telemill.operators.trails.context import ContextStore
+from telemill.sources.days import day_names
 from telemill.sources.inputs import read_input
-from telemill.sources.tables import DailyTable, write_all
+from telemill.sources.journal import identified, take_in
+from telemill.sources.loads import Load
+from telemill.sources.tables import DailyTable, Draft, write_all
 from tests.plain import rules
 from tests.support.data import at
-from tests.support.outputs import table
+from tests.support.outputs import stopped_before_commit, table
 from tests.support.values import apply, shuffled_texts
 
 
@@ -67,3 +71,45 @@ def test_a_draft_can_be_read_but_joins_its_table_only_with_the_other_writes(spar
     write_all({stored: draft})
     assert sorted(stored.read().collect()) == sorted(draft.rows.collect())
     assert stored.read().columns == ["day", "id"] and not stored.unused_folders()
+
+
+def test_a_first_load_is_read_once_for_its_journal_and_all_derived_tables(spark, build, out):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "BOOLEAN")
+    timings = [{}, {}, {"recorded_at": at(days=1)}, {"recorded_at": None, "transaction_name": None}]
+    entries = identified(read_input(spark, build(timings=timings).folder, "timings"), Load())
+    names = "first", "second"
+    take_in(entries.where(counted("day")), f"{out}/journal", Load(), lambda rows: {f"{out}/{n}": rows for n in names})
+    assert reads.value == len(timings)
+    for name in ("journal", *names):
+        assert sorted(table(spark, out, name), key=repr) == sorted(entries.toArrow().to_pylist(), key=repr)
+
+
+def test_a_first_load_that_stops_before_its_journal_doubles_no_derived_row(spark, build, out):
+    folder = build(timings=[{}, {}, {"recorded_at": at(days=1)}]).folder
+    entries = identified(read_input(spark, folder, "timings"), Load())
+    with stopped_before_commit("journal"):
+        take_in(entries, f"{out}/journal", Load(), lambda rows: {f"{out}/derived": rows})
+    take_in(entries, f"{out}/journal", Load(), lambda rows: {f"{out}/derived": rows})
+    assert len(table(spark, out, "derived")) == len(table(spark, out, "journal")) == 3
+
+
+@pytest.mark.parametrize("days", [[], [None], [0, 0, None, 20_000, -719_162, 3_000_000]])
+def test_the_days_of_a_draft_are_known_without_its_rows(spark, out, days):
+    rows = spark.createDataFrame([(day,) for day in days], "n INT").selectExpr("n", "date_from_unix_date(n) AS day")
+    draft = DailyTable(spark, out).draft(rows)
+    assert day_names(Draft(draft.rows.limit(0), draft.folders)) == day_names(rows) - {None}
+
+
+def test_a_first_load_of_context_copies_no_breadcrumbs_and_reads_its_errors_from_one_table(
+    spark, build, out, monkeypatch
+):
+    copied, materialize = [], context.materialize_as_table
+    monkeypatch.setattr(context, "materialize_as_table", lambda rows: copied.append(rows.columns) or materialize(rows))
+    captures = [{"capture_id": 1}, {"capture_id": 1}, {"capture_id": 2, "install_id": None}]
+    folder = build(breadcrumbs=[{"crumb_id": 7}, {"crumb_id": 7}], error_captures=captures).folder
+    inputs = (read_input(spark, folder, name) for name in ("error_captures", "breadcrumbs", "user_switches"))
+    errors = ContextStore(spark, out).merge(*inputs).errors
+    assert {row.capture_id: row.crumb_ids for row in errors.collect()} == {1: [7], 2: []} and errors.count() == 2
+    assert not any(folder in file for file in errors.inputFiles())
+    assert list(context._CRUMB) not in copied

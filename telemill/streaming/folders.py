@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemill.functions.numbers import finite_or_null, metric_value
-from telemill.functions.rule import quote
+from telemill.functions.rule import let, quote
 from telemill.functions.times import utc_day
 from telemill.operators.reports.files import IS_REPORT, parse_reports
 from telemill.plans.columns import aggregate, compute_once
@@ -64,7 +64,14 @@ def _day_of_line() -> str:
     member = f"concat('{{', regexp_extract(line, {_ARRIVAL_IN_LINE}, 0), '}}')"
     received = f"{typed_line.sql(member, schema='received_at TIMESTAMP')}.received_at"
     in_path = f"try_cast(concat(regexp_extract(file_name, {_DAY_IN_PATH}), 'T00:00:00Z') AS TIMESTAMP)"
-    return utc_day.sql(f"coalesce({received}, IF(file_name RLIKE {_DAY_IN_PATH}, {in_path}, NULL), modified_at)")
+    return let(f"coalesce({received}, IF(file_name RLIKE {_DAY_IN_PATH}, {in_path}, NULL), modified_at)", utc_day.sql)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Lines `with_serials`, with their `line_number` and `family`. A path is searched once per block, not per line."""
+    family = f"coalesce(nullif(regexp_extract(file_name, {_FAMILY_IN_PATH}), ''), '{UNKNOWN_FAMILY}') AS family"
+    blocks = materialize_as_table(block_shifts(lines).selectExpr("*", family))
+    return lookup(lines, blocks, ["file_name", "block"], "inner").selectExpr("*", "serial + shift AS line_number")
 
 
 def _judge_files(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -90,12 +97,16 @@ def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     return wanted.repartition(tasks, "file_name", F.expr(f"line_number DIV {_LINES_PER_RUN}"))
 
 
-def _file_records(files: DataFrame, judged: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _line_counts(judged: DataFrame) -> DataFrame:
+    """The lines to store and to quarantine, per file and day."""
+    measures = "count_if(reason IS NULL) AS stored_count", "count(reason) AS quarantined_count"
+    return materialize_as_table(aggregate(judged, ["family", "file_name", "day"], *measures))
+
+
+def _file_records(files: DataFrame, counts: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Each file's line counts by day. A repeat is not parsed: it has the lines of its original."""
-    counts = aggregate(
-        judged, ["file_name", "day"], "count_if(reason IS NULL) AS stored_count", "count(reason) AS quarantined_count"
-    )
-    read = files.join(counts, "file_name").selectExpr("*", "0L AS repeated_count", "string(NULL) AS repeat_of")
+    counted = files.join(counts.drop("family"), "file_name")
+    read = counted.selectExpr("*", "0L AS repeated_count", "string(NULL) AS repeat_of")
     originals = read.where("status = 'taken'").unionByName(read.limit(0) if earlier is None else earlier)
     as_repeated = first_per_group(originals, ["digest", "day"], ["file_name"]).selectExpr(
         "digest",
@@ -114,19 +125,15 @@ def _store_lines(lines: DataFrame, out_dir: str, number: int | None = None, repl
     spark = lines.sparkSession
     record = AppendTable(spark, f"{out_dir}/intake/files")
     earlier = record.read().where("status = 'taken'") if record.exists() and not replace else None
-    numbered = lookup(lines, materialize_as_table(block_shifts(lines)), ["file_name", "block"], "inner").selectExpr(
-        "*",
-        "serial + shift AS line_number",
-        f"coalesce(nullif(regexp_extract(file_name, {_FAMILY_IN_PATH}), ''), '{UNKNOWN_FAMILY}') AS family",
-    )
+    numbered = _numbered(lines)
     files = _judge_files(numbered, earlier)
     fresh = _lines_of(files.where("status != 'repeat'"), numbered)
     reason = F.expr(f"IF(family = '{UNKNOWN_FAMILY}', 'unknown_family', {line_fault.sql('line')})")
     origin = ["file_name", "line_number", "day"]
     judged = compute_once(fresh, reason=reason, day=F.expr(_day_of_line())).select("family", "line", "reason", *origin)
     with cached(judged):
-        writes = {}
-        for family, days in aggregate(judged, ["family"], "collect_set(string(day))").collect():
+        counts, writes = _line_counts(judged), {}
+        for family, days in aggregate(counts, ["family"], "collect_set(string(day))").collect():
             if replace and (family == UNKNOWN_FAMILY or set(days) - set(replace)):
                 raise ValueError(f"Files of the family {family} hold {sorted(days)}; they cannot replace {replace}.")
             own = judged.where(F.col("family") == family)
@@ -136,7 +143,7 @@ def _store_lines(lines: DataFrame, out_dir: str, number: int | None = None, repl
                 rows = compute_once(own.where("reason IS NULL"), row=typed_line("line", schema=INPUT_SCHEMAS[family]))
                 table = DailyTable(spark, f"{out_dir}/intake/{family}", days if replace else ())
                 writes[table] = rows.select("row.*", *origin)
-        write_all(writes | {record: _file_records(files.drop("line_bytes"), judged, earlier)}, number)
+        write_all(writes | {record: _file_records(files.drop("line_bytes"), counts, earlier)}, number)
 
 
 def start_file_intake(
@@ -159,7 +166,7 @@ def start_file_intake(
 
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     lines = read_lines(spark.readStream.options(ignoreMissingFiles=True, **limit), folder)
-    return start_stream(lines, out_dir, "intake", take_in, every=every, lasting_state=False)
+    return start_stream(lines, out_dir, "intake", take_in, every=every, lasting_state=False, cache=False)
 
 
 def replace_days(spark: SparkSession, folder: str, out_dir: str, days: Collection[date]) -> None:

@@ -33,6 +33,15 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def _cached_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    # This merges nothing. It hides the batch's sort order, which Spark 4.1 can fail to cache.
+    with cached(batch.coalesce(2**31 - 1)) as rows:
+        # State is committed only by reading the batch, and a repeated one may write nothing.
+        rows.count()
+        yield rows
+
+
 def start_stream(
     stream: DataFrame,
     out_dir: str,
@@ -42,22 +51,23 @@ def start_stream(
     every: str | None,
     mode: str = "append",
     lasting_state: bool = True,
+    cache: bool = True,
 ) -> StreamingQuery:
     """Call `on_batch(rows, number)` per batch. After a stop, the last batch may come a second time.
 
     Handlers pass the number as the `load` of their writes, so that each table takes it in once.
     The rows are cached, and may be used any number of times. `lasting_state`, which no watermark
     clears, is kept in RocksDB rather than on the heap, unless the session names a store.
+
+    A handler that uses the rows only once does without the `cache`. If its stream has state, it
+    must then see to it that every batch is read.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        # This merges nothing. It hides the batch's sort order, which Spark 4.1 can fail to cache.
-        unordered = batch.coalesce(2**31 - 1)
         # A stateful stream has adaptive execution off, but a handler's own joins need it to split hot keys.
-        with _setting(batch.sparkSession, _ADAPTIVE, "true"), cached(unordered) as rows:
-            # State is committed only by reading the batch, and a repeated one may write nothing.
-            rows.count()
-            on_batch(rows, number)
+        with _setting(batch.sparkSession, _ADAPTIVE, "true"):
+            with _cached_batch(batch) if cache else nullcontext(batch) as rows:
+                on_batch(rows, number)
 
     spark = configure(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}

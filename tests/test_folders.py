@@ -83,6 +83,32 @@ def test_no_task_keeps_more_lines_when_a_well_compressed_batch_grows(spark, land
     assert max(shares) < 7 * task_bytes
 
 
+def test_a_batch_is_copied_without_a_cache_and_paths_are_not_searched_per_line(spark, landing, drop, out, monkeypatch):
+    plans, with_serials, judge_files = {}, folders.with_serials, folders._judge_files
+
+    def planned(name, rows):
+        plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return rows
+
+    monkeypatch.setattr(folders, "with_serials", lambda rows: with_serials(planned("batch", rows)))
+    monkeypatch.setattr(folders, "_judge_files", lambda rows, earlier: judge_files(planned("lines", rows), earlier))
+    drop("host_readings/a", line(1), line(1))
+    assert_same_rows(take_in_files(spark, str(landing), out), [("host_readings", MONDAY, 2, 0, 0, 2.0)])
+    assert "InMemoryRelation" not in plans["batch"] and "regexp_extract" not in plans["lines"]
+
+
+def test_a_line_without_an_arrival_has_the_day_in_its_path_or_that_of_its_file(spark, landing, drop, out):
+    # Made-up lines: one with a null arrival, an empty object, a blank one and a cut-off one.
+    lines = '{"received_at":null,"reading":null}', "{}", "", '{"received_at":"never"'
+    drop("timings/host_readings/2026-03-03/a", *lines, line(1))
+    drop("host_readings/timings/b", *lines, modified=at().timestamp())
+    drop("host_readings/empty")
+    counts = [("host_readings", MONDAY, 1, 0, 0, 1.0), ("host_readings", TUESDAY, 2, 2, 0, 0.0)]
+    assert_same_rows(take_in_files(spark, str(landing), out), [*counts, ("timings", MONDAY, 2, 2, 0, 0.0)])
+    files = [(row["family"], row["day"], row["stored_count"]) for row in table(spark, out, "intake/files")]
+    assert sorted(files) == [("host_readings", MONDAY, 1), ("host_readings", TUESDAY, 2), ("timings", MONDAY, 2)]
+
+
 def test_only_files_with_the_same_bytes_are_repeats_however_they_are_named_dated_or_split(
     spark, landing, drop, settings, out
 ):

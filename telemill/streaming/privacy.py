Clean stream_privacy_gate's batches without caching them raw

Symptom: Every raw batch was cached and counted before it was cleaned, although it is used only once, and timings were cached a second time after cleaning.
Evidence: At 10 times sf0.1 the gate ran 36 stages with 11 cache scans, and read 628 MB, nearly all of it from those caches.
Fix: Batches flow straight from the stream through cleaning into their tables. Only the cleaned timings, which feed two tables, are cached. A deduplicated batch that writes nothing is still read, so its ids are remembered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2143 -> 1666 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 1.45 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 7728 -> 7013 s, shuffle 22.20 -> 22.21 GB, spill 0.00 -> 0.00 GB, read 43.81 -> 8.88 GB, longest task 57 -> 58 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2294 -> 1882 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 1.45 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -86,12 +86,18 @@ def start_privacy_gate(
             rows = gate.clean(batch, projects).withColumn("day", utc_day(EVENT_TIMES[family]))
             if family == "timings":
                 with cached(rows) as calls:
+                    # Filled first, or both writes would read and clean the batch, on different executors.
+                    calls.count()
                     write_all({table: calls, samples: merge_calls(samples, calls, flush_seconds)}, number)
-            else:
-                table.write(rows, number)
+                return
+            before = table.last_commit().folders
+            table.write(rows, number)
+            if gate.copy_id and table.last_commit().folders == before:
+                # The ids are remembered only by reading the batch, which a repeated or empty write may skip.
+                batch.count()
 
         originals = first_sightings(stream, [gate.copy_id]) if gate.copy_id else stream
-        return start_stream(originals, out_dir, f"clean_{family}", store, every=every)
+        return start_stream(originals, out_dir, f"clean_{family}", store, every=every, cache=False)
 
     return [start(family, stream) for family, stream in streams.items()]
 

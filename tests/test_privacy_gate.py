@@ -1,13 +1,16 @@
 """What the live privacy gate must keep out of its files, and the samples that it tallies."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from telemill.sources.inputs import read_projects, stream_input
 from telemill.sources.tables import read_table
-from telemill.streaming.privacy import stream_privacy_gate
+from telemill.streaming.privacy import GATES, start_privacy_gate, stream_privacy_gate
+from telemill.streaming.runner import wait_for
 from tests.support.compare import assert_same_rows
 from tests.support.data import at
 from tests.support.expected import expected_rows
@@ -56,3 +59,38 @@ def test_samples_have_the_chosen_period(spark, build, out):
     data = build(timings=[{"recorded_at": at(minutes=minute)} for minute in (0, 4, 5)])
     stream_privacy_gate(spark, data.folder, out, flush_seconds=300)
     assert sorted(row["request_count"] for row in table(spark, out, "live/clean/samples")) == [1, 2]
+
+
+def test_raw_rows_are_cleaned_without_being_cached_first(spark, build, out, monkeypatch):
+    plans = []
+    for name, gate in GATES.items():
+
+        def clean(batch, projects, gate=gate):
+            plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+            return gate.clean(batch, projects)
+
+        monkeypatch.setitem(GATES, name, replace(gate, clean=clean))
+    crumbs = [CRUMB, CRUMB, {"crumb_id": 2}, {"crumb_id": None}, {"crumb_id": 3, "project_id": None}]
+    stored = stream_privacy_gate(spark, build(breadcrumbs=crumbs, timings=[{}, {}]).folder, out).collect()
+    counts = {(row.family, row.stored_text is None): row.row_count for row in stored}
+    assert counts == {("breadcrumbs", False): 1, ("breadcrumbs", True): 2, ("timings", False): 2}
+    assert len(plans) == len(GATES) and not any("InMemoryRelation" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("first_batch", ["repeated", "turned away"])
+def test_ids_are_remembered_from_a_batch_that_writes_nothing(spark, build, landing, arrive, out, first_batch):
+    def run(**project):
+        streams = {"breadcrumbs": stream_input(spark, str(landing), "breadcrumbs")}
+        wait_for(*start_privacy_gate(streams, read_projects(spark, build(projects=[project]).folder), out))
+
+    arrive("breadcrumbs", [{"crumb_id": 1}])
+    run(track_breadcrumbs=first_batch == "repeated")
+    if first_batch == "repeated":
+        # As after a stop between the write and the end of the batch, with its state lost.
+        checkpoint = Path(out, "checkpoints/clean_breadcrumbs")
+        for file in [*checkpoint.glob("commits/*"), *checkpoint.glob("state/*/*/*.zip*")]:
+            file.unlink()
+    arrive("breadcrumbs", [{"crumb_id": 1}, {"crumb_id": 2}])
+    run()
+    stored = sorted(row["crumb_id"] for row in table(spark, out, "live/clean/breadcrumbs"))
+    assert stored == ([1, 2] if first_batch == "repeated" else [2])
